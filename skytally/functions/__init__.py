@@ -1 +1 @@
-"""Column expressions. Their string arguments are column names or SQL expressions."""
+"""Column expressions, whose string arguments are column names or SQL, and a few NumPy helpers."""
