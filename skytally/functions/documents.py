@@ -17,13 +17,14 @@ _PARSED_AS = {"string": "variant", "timestamp": "string", CODES: "array<bigint>"
 
 
 def parse_document(text: str, schema: str) -> Column:
-    """A struct of `body`, the parsed text, and `complete`, true only if all of it is well-formed JSON.
+    """Text parsed with a schema; null unless all of it is one well-formed JSON value."""
+    whole = F.filter(F.array(_parse_to_the_end(text, schema)), lambda values: F.size(values) == 2)
+    return F.get(whole, 0)[0]
 
-    `from_json` stops after the first value and reports a wrong type like a syntax error. Parsing the text
-    inside an object that ends in a marker tells the cases apart without a second pass.
-    """
-    marked = F.concat(F.lit('{"body":'), F.expr(text), F.lit(',"complete":true}'))
-    return F.from_json(marked, f"body {schema}, complete boolean", _STRICT)
+
+def is_well_formed(text: str) -> Column:
+    """Whether text is one JSON value of any type; never null."""
+    return F.array_size(_parse_to_the_end(text, "string")).eqNullSafe(2)
 
 
 def array_elements(text: str, key: str | None = None) -> Column:
@@ -34,8 +35,7 @@ def array_elements(text: str, key: str | None = None) -> Column:
 
     def elements(kind: str) -> Column:
         document = parse_document(text, f"struct<`{key}`: array<{kind}>>" if key else f"array<{kind}>")
-        body = F.get(F.filter(F.array(document), lambda parsed: parsed["complete"]), 0)["body"]
-        return body[key] if key else body
+        return document[key] if key else document
 
     # Read as strings, text elements lose their quotes. Where one might then pass for an object, the slower
     # route through variants keeps them.
@@ -81,6 +81,11 @@ def field_value(parsed: str, field: Field) -> Column:
     return column.alias(field.name)
 
 
+def _parse_to_the_end(text: str, schema: str) -> Column:
+    """`from_json` ignores whatever follows the first value. As the first of two elements, nothing may follow."""
+    return F.from_json(F.expr(f"concat('[', {text}, ',null]')"), f"array<{schema}>", _STRICT)
+
+
 def _struct_type(tree: dict | str) -> str:
     if isinstance(tree, str):
         return tree

@@ -47,8 +47,11 @@ def train(positions: DataFrame, aircraft_refs: DataFrame, seed: int = 0) -> Trai
     if measured["examples"]:
         examples = aircraft.where("split = 'train'")
         classes = StringIndexer(inputCol="label", outputCol="class").fit(examples)
+        # A forest of fewer than three classes keeps a summary that Spark 4.1 fails to send to executors.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes.labels), 3)}}
+        numbered = classes.transform(examples).withMetadata("class", declared)
         forest = RandomForestClassifier(labelCol="class", numTrees=30, maxDepth=6, seed=seed).fit(
-            in_fixed_order(classes.transform(examples), ["icao24"], measured["examples"])
+            in_fixed_order(numbered, ["icao24"], measured["examples"])
         )
         model = PipelineModel([forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)])
         classified, commonest = model.transform(aircraft), classes.labels[0]

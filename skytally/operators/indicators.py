@@ -39,10 +39,7 @@ def altitudes_disagree(limit_m: float = ALTITUDE_MISMATCH_M) -> Column:
 
 
 def inconsistent_altitudes(
-    positions: DataFrame,
-    mismatch_m: float = ALTITUDE_MISMATCH_M,
-    highest_ground_m: float = 5000.0,
-    floor_m: float = -500.0,
+    positions: DataFrame, mismatch_m: float, highest_ground_m: float, floor_m: float
 ) -> DataFrame:
     """Each position once for every altitude rule that it breaks, with the rule as `reason`."""
     baro, geo = finite("baro_altitude"), finite("geo_altitude")

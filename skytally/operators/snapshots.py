@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import from_epoch_seconds, seconds_between
-from skytally.functions.documents import parse_document
+from skytally.functions.documents import is_well_formed, parse_document
 from skytally.functions.values import whole_number
 from skytally.operators.lookup import Lookup
 from skytally.schemas import POSITIONS, REPORT_TIME_PLACE, STATE_FIELDS, STATE_LENGTH, Field, ddl
@@ -31,7 +31,7 @@ def decode_states(messages: DataFrame) -> DataFrame:
     return _raw_states(messages).select(
         *carried,
         F.expr("bigint(state_index) AS state_index"),
-        from_epoch_seconds(F.col("snapshot.body.time")).alias("snapshot_time"),
+        from_epoch_seconds(F.col("snapshot.time")).alias("snapshot_time"),
         from_epoch_seconds(whole_number(f"get(state, {REPORT_TIME_PLACE})")).alias("report_time"),
         *(_converted(field).alias(field.name) for field in STATE_FIELDS),
     )
@@ -56,18 +56,18 @@ def decode_reports(messages: DataFrame, *carried: str) -> DataFrame:
 
 def audit_messages(messages: DataFrame) -> DataFrame:
     """One row per message: `status`, counts of its states, `first_copy_id`, and the payload unless it is ok."""
-    status = """CASE
-        WHEN coalesce(json_value, '') = '' THEN 'empty'
-        WHEN snapshot.complete IS NULL THEN 'not_json'
-        WHEN size(snapshot.body.states) > 0 THEN 'ok'
-        WHEN size(snapshot.body.states) = 0 THEN 'no_states'
-        WHEN from_json(json_value, 'states string').states IS NULL THEN 'no_states'
-        ELSE 'wrong_type' END"""
-    states = "coalesce(if(status = 'ok', snapshot.body.states, NULL), array())"
+    status = (
+        F.when(F.expr("coalesce(json_value, '') = ''"), "empty")
+        .when(F.expr("size(snapshot.states) > 0"), "ok")
+        .when(~is_well_formed("json_value"), "not_json")
+        .when(F.expr("size(snapshot.states) = 0 OR from_json(json_value, 'states string').states IS NULL"), "no_states")
+        .otherwise("wrong_type")
+    )
+    states = "coalesce(snapshot.states, array())"
     # Copies are found by digest, so good payloads, which can be huge, are parsed once and never shuffled.
     judged = materialize(
         _parsed(messages)
-        .selectExpr("*", f"{status} AS status")
+        .withColumn("status", status)
         .selectExpr(
             "message_id",
             "status",
@@ -110,13 +110,12 @@ def count_field_errors(messages: DataFrame) -> DataFrame:
 
 def message_vitals(messages: DataFrame) -> DataFrame:
     """Per message: `received_at`, its number of `states` and its `delay_seconds`."""
-    sent = from_epoch_seconds(F.expr("if(snapshot.complete, snapshot.body.time, NULL)"))
     return (
         _parsed(messages)
-        .withColumn("sent_at", sent)
+        .withColumn("sent_at", from_epoch_seconds(F.col("snapshot.time")))
         .select(
             "received_at",
-            F.expr("coalesce(if(snapshot.complete, array_size(snapshot.body.states), NULL), 0) AS states"),
+            F.expr("coalesce(array_size(snapshot.states), 0) AS states"),
             seconds_between("sent_at", "received_at").alias("delay_seconds"),
         )
     )
@@ -140,8 +139,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _raw_states(messages: DataFrame) -> DataFrame:
-    states = "if(snapshot.complete, snapshot.body.states, NULL)"
-    return _parsed(messages).selectExpr("*", f"posexplode({states}) AS (state_index, state)")
+    # Given a bare field, Spark would put a filter for empty arrays in front and parse the payload again for it.
+    return _parsed(messages).selectExpr("*", "posexplode(coalesce(snapshot.states, array())) AS (state_index, state)")
 
 
 def _converted(field: Field) -> Column:

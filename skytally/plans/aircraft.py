@@ -43,9 +43,9 @@ def track_simplify(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
     return simplification.simplify(read_table(spark, data_dir, "positions"), tolerance)
 
 
-def position_jumps(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
+def position_jumps(spark: SparkSession, data_dir: str, min_km: float = 20.0, max_speed: float = 700.0) -> DataFrame:
     """Impossible jumps in tracks, which betray bad coordinates or a shared address."""
-    return tracks.jumps(read_table(spark, data_dir, "positions"), **limits)
+    return tracks.jumps(read_table(spark, data_dir, "positions"), min_km, max_speed)
 
 
 def flight_legs(spark: SparkSession, data_dir: str, max_gap: int = tracks.CONTACT_GAP_SECONDS) -> DataFrame:
@@ -63,6 +63,11 @@ def emergency_episodes(spark: SparkSession, data_dir: str, max_gap: int = 600) -
     return flights.emergencies(read_table(spark, data_dir, "positions"), max_gap)
 
 
-def close_encounters(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
+def close_encounters(
+    spark: SparkSession,
+    data_dir: str,
+    within_km: float = encounters.SEPARATION_KM,
+    within_m: float = encounters.SEPARATION_M,
+) -> DataFrame:
     """The pairs of airborne aircraft that undercut the separation minima."""
-    return encounters.close_pairs(read_table(spark, data_dir, "positions"), **limits)
+    return encounters.close_pairs(read_table(spark, data_dir, "positions"), within_km, within_m)

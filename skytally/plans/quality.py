@@ -78,9 +78,16 @@ def ingestion_gaps(spark: SparkSession, data_dir: str, longer_than: float = 60)
     return coverage.outages(read_table(spark, data_dir, "positions"), longer_than)
 
 
-def altitude_anomalies(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
+def altitude_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    mismatch_m: float = indicators.ALTITUDE_MISMATCH_M,
+    highest_ground_m: float = 5000.0,
+    floor_m: float = -500.0,
+) -> DataFrame:
     """Positions whose altitudes contradict each other, the ground flag or the earth's surface."""
-    return indicators.inconsistent_altitudes(read_table(spark, data_dir, "positions"), **limits)
+    positions = read_table(spark, data_dir, "positions")
+    return indicators.inconsistent_altitudes(positions, mismatch_m, highest_ground_m, floor_m)
 
 
 def frequent_identifiers(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from skytally.functions.values import finite
 from skytally.sources.delivery import Delivery, TargetUnreachable
 from skytally.workspace import cached
 
@@ -29,6 +30,11 @@ _LEDGER_COLUMNS = (
 _STAGING_ATTEMPTS = 3
 _WIDEST_BOUND = 2**61
 
+# These databases refuse NaN and the infinities, so one such value would stop a job for good. The tables
+# created there get a text column that carries those values, and is null for all ordinary rows.
+_FINITE_ONLY = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:", "jdbc:db2:")
+_SPECIAL_DOUBLES = "special_doubles"
+
 
 @dataclass(frozen=True)
 class DatabaseSettings:
@@ -133,7 +139,10 @@ class DatabaseTable:
         with self._connect() as connection:
             if not connection.has_table(self.name):
                 nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-                self._save(self.spark.range(0).select(*nulls), self.name, "ignore")
+                empty = self.spark.range(0).select(*nulls)
+                if self.settings.url.startswith(_FINITE_ONLY):
+                    empty = _set_special_doubles_aside(empty)
+                self._save(empty, self.name, "ignore")
             if not connection.has_table(_LEDGER):
                 try:
                     connection.update(f"CREATE TABLE {_LEDGER} ({_LEDGER_COLUMNS})")
@@ -165,6 +174,9 @@ class DatabaseTable:
 
         The outer ranges are open and the first takes the nulls, so the bounds only balance the work.
         """
+        return _restore_special_doubles(self._scan(split_by, ranges or self.settings.connections))
+
+    def _scan(self, split_by: str | None, ranges: int) -> DataFrame:
         whole = self._load(self.name)
         if split_by is None:
             return whole
@@ -176,11 +188,12 @@ class DatabaseTable:
             return whole
         if not isinstance(whole.schema[split_by].dataType, TimestampType):
             low, high = _whole_bound(low), _whole_bound(high) + 1
-        ranges = ranges or self.settings.connections
         return self._load(self.name, partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=ranges)
 
     def _write(self, rows: DataFrame, delivery: Delivery | None, replace: bool) -> int:
         self.create(rows.schema)
+        if _SPECIAL_DOUBLES in self._load(self.name).columns:
+            rows = _set_special_doubles_aside(rows)
         # A writer reuses its staging table, so a crash leaves nothing behind once the writer is back.
         owner = f"{self.name}/{delivery.writer if delivery else uuid.uuid4()}"
         staging = f"skytally_staged_{hashlib.sha256(owner.encode()).hexdigest()[:16]}"
@@ -252,6 +265,27 @@ class DatabaseTable:
         return closing(_Connection(jdbc))
 
 
+def _set_special_doubles_aside(rows: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    if not doubles:
+        return rows
+    special = [f"NOT abs(`{name}`) < double('inf') OR `{name}` = 0 AND string(`{name}`) = '-0.0'" for name in doubles]
+    as_text = ", ".join(f"string(`{name}`) AS `{name}`" for name in doubles)
+    aside = F.expr(f"if({' OR '.join(special)}, to_json(struct({as_text})), NULL)")
+    return rows.withColumns({_SPECIAL_DOUBLES: aside, **{name: finite(f"`{name}`") for name in doubles}})
+
+
+def _restore_special_doubles(rows: DataFrame) -> DataFrame:
+    if _SPECIAL_DOUBLES not in rows.columns:
+        return rows
+    restored = {
+        name: F.expr(f"if({_SPECIAL_DOUBLES} IS NULL, `{name}`, double(get_json_object({_SPECIAL_DOUBLES}, '$.{name}')))")
+        for name, kind in rows.dtypes
+        if kind == "double"
+    }
+    return rows.withColumns(restored).drop(_SPECIAL_DOUBLES)
+
+
 def _whole_bound(number: str) -> int:
     """A range bound as the integer that Spark asks for. Databases sort NaN above every number."""
     value = float(number)

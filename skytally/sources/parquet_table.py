@@ -11,6 +11,7 @@ subfolders that make up the table:
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections import deque
 from collections.abc import Callable, Iterable
@@ -160,7 +161,8 @@ class ParquetTable:
         """Put `rows` in place of the stored rows with the same keys, which must decide the partition."""
         if not self.partitions():
             return self.append(rows, gather=True)
-        with cached(rows):
+        # Spark 4.1 cannot cache a batch straight from a sorted streaming aggregate; after a shuffle it can.
+        with cached(rows.hint("rebalance")) as rows:
             fresh = rows.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
             same_keys = F.expr(" AND ".join(f"`{key}` <=> `_new_{key}`" for key in keys))
             return self.rewrite(
@@ -170,7 +172,8 @@ class ParquetTable:
     def unused_folders(self) -> list[str]:
         """Subfolders that hold no current rows: replaced ones, failed writes and writes still under way."""
         used = {_write_of(folder) for folder in self._current().folders}
-        return [self._folder.child(name) for name in self._folder.names() if name not in used]
+        written = (name for name in self._folder.names() if re.fullmatch(r"\w+-[0-9a-f]{32}", name))
+        return [self._folder.child(name) for name in written if name not in used]
 
     def _current(self) -> _Version:
         names = self._folder.names(_VERSIONS)

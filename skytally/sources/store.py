@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.schemas import TABLES, ddl
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.folder import Folder
+from skytally.sources.messages import read_delivered_files
 from skytally.sources.parquet_table import ParquetTable, Partitioning
 from skytally.workspace import fresh_folder, run_together
 
@@ -22,7 +23,10 @@ _SPLIT_COLUMNS = {"positions": "ingestion_time", "airports": "longitude", "runwa
 
 
 class FolderStore:
-    """Tables under one folder: `NAME/` as the jobs write them, or a plain `NAME.parquet` file or folder."""
+    """Tables under one folder: `NAME/` as the jobs write them, or a plain `NAME.parquet` file or folder.
+
+    `aircraft_files/` and `contact_files/` may also simply hold the delivered CSV and JSON files.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -32,18 +36,20 @@ class FolderStore:
         return ParquetTable(self.spark, self.folder.child(name), partitioning)
 
     def has(self, name: str) -> bool:
-        return self._is_written(name) or self.folder.exists(f"{name}.parquet")
+        return self._is_written(name) or self._is_delivered(name) or self.folder.exists(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         if self._is_written(name):
             return self.table(name).read()
+        if self._is_delivered(name):
+            return read_delivered_files(self.spark, self.folder.child(name)).select(*TABLES[name])
+        self._require(f"{name}.parquet")
         reader = self.spark.read.schema(ddl(TABLES[name])) if name in TABLES else self.spark.read
         return reader.parquet(self.folder.child(f"{name}.parquet"))
 
     def replay(self, name: str) -> DataFrame:
         """The files of the plain table `NAME.parquet` as a stream."""
-        if not self.folder.exists(f"{name}.parquet"):
-            raise FileNotFoundError(f"there is no {name}.parquet in {self.folder.path}")
+        self._require(f"{name}.parquet")
         batch_bytes = REPLAY_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
         # As a pattern the path may name a single file, which the file source otherwise refuses.
@@ -52,6 +58,13 @@ class FolderStore:
     def _is_written(self, name: str) -> bool:
         return self.folder.exists(name) and self.table(name).exists()
 
+    def _is_delivered(self, name: str) -> bool:
+        return "content" in TABLES.get(name, ()) and self.folder.exists(name)
+
+    def _require(self, entry: str) -> None:
+        if not self.folder.exists(entry):
+            raise FileNotFoundError(f"there is no {entry} in {self.folder.path}")
+
 
 class DatabaseStore:
     """Tables in one database, which divides them as it sees fit."""

@@ -51,10 +51,10 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
-def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+def write_tables(folder: Path, without: str | None = None, **tables: Iterable[dict]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in TABLES:
+    for name in TABLES.keys() - {without}:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -64,7 +64,7 @@ def query_duckdb(folder: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def records(rows: DataFrame) -> list[dict]:
