@@ -162,7 +162,7 @@ class ParquetTable:
         if not self.partitions():
             return self.append(rows, gather=True)
         # Spark 4.1 cannot cache a batch straight from a sorted streaming aggregate; after a shuffle it can.
-        with cached(rows.hint("rebalance")) as rows:
+        with cached(rows.repartition(F.xxhash64(*keys))) as rows:
             fresh = rows.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
             same_keys = F.expr(" AND ".join(f"`{key}` <=> `_new_{key}`" for key in keys))
             return self.rewrite(
