@@ -41,12 +41,13 @@ def zone(degrees: int) -> list[Column]:
     ]
 
 
-def unit_vector() -> dict[str, Column]:
-    """`x`, `y` and `z` of a row's place on the unit sphere, where means ignore the date line."""
+def unit_vector(place: str = "") -> dict[str, Column]:
+    """`x`, `y` and `z` of a place on the unit sphere, where means ignore the date line."""
+    north, east = f"radians({place}latitude)", f"radians({place}longitude)"
     return {
-        "x": F.expr("cos(radians(latitude)) * cos(radians(longitude))"),
-        "y": F.expr("cos(radians(latitude)) * sin(radians(longitude))"),
-        "z": F.expr("sin(radians(latitude))"),
+        "x": F.expr(f"cos({north}) * cos({east})"),
+        "y": F.expr(f"cos({north}) * sin({east})"),
+        "z": F.expr(f"sin({north})"),
     }
 
 

@@ -35,7 +35,9 @@ def flying_habits(positions: DataFrame) -> DataFrame:
 
 def train(positions: DataFrame, aircraft_refs: DataFrame, seed: int = 0) -> Trained:
     """Learn from the listed aircraft that are not held out, and classify all aircraft."""
-    listed = addressed(aircraft_refs).where("category IS NOT NULL").selectExpr("icao24", "updated_at", "category AS label")
+    listed = addressed(aircraft_refs).where("category IS NOT NULL").selectExpr(
+        "icao24", "updated_at", "category AS label"
+    )
     labels = greatest_per_key(listed, ["icao24"], ["updated_at"]).drop("updated_at")
     split = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
     aircraft, measured = materialize_and_measure(
@@ -53,7 +55,9 @@ def train(positions: DataFrame, aircraft_refs: DataFrame, seed: int = 0) -> Trai
         forest = RandomForestClassifier(labelCol="class", numTrees=30, maxDepth=6, seed=seed).fit(
             in_fixed_order(numbered, ["icao24"], measured["examples"])
         )
-        model = PipelineModel([forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)])
+        model = PipelineModel(
+            [forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)]
+        )
         classified, commonest = model.transform(aircraft), classes.labels[0]
 
     def accuracy(guess):

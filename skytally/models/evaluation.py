@@ -36,7 +36,9 @@ def keep(trained: Trained, store: FolderStore, name: str) -> DataFrame:
     if trained.model is not None:
         path = store.folder.child(store.folder.new_name(f"models/{name}"))
         trained.model.save(path)
-    log.info("%s: %s is %s on the test rows and %s for the baseline", name, trained.metric, trained.test, trained.baseline)
+    log.info(
+        "%s: %s is %s on the test rows and %s for the baseline", name, trained.metric, trained.test, trained.baseline
+    )
     entry = store.spark.range(1, numPartitions=1).select(
         F.lit(name).alias("model"),
         F.current_timestamp().alias("trained_at"),
@@ -51,7 +53,9 @@ def keep(trained: Trained, store: FolderStore, name: str) -> DataFrame:
 
 def with_features(rows: DataFrame, expressions: list[str]) -> DataFrame:
     """Add `features`, a vector of SQL expressions."""
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in expressions)})")))
+    return rows.withColumn(
+        "features", array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in expressions)})"))
+    )
 
 
 def in_fixed_order(rows: DataFrame, keys: list[str], count: int) -> DataFrame:

@@ -29,7 +29,9 @@ def train(positions: DataFrame, degrees: int = 5, test_periods: int = 6) -> Trai
         counts.where(f"period < {first_test}")
         .select(*_ZONE)
         .distinct()
-        .selectExpr("*", f"explode(sequence({first_test}L, {first_test + test_periods - 1}L)) AS period", "true AS asked")
+        .selectExpr(
+            "*", f"explode(sequence({first_test}L, {first_test + test_periods - 1}L)) AS period", "true AS asked"
+        )
     )
     is_example = f"period < {first_test} AND usual > 0"
     cases, measured = materialize_and_measure(_with_past(counts, asked), examples=F.expr(f"count_if({is_example})"))
@@ -37,7 +39,9 @@ def train(positions: DataFrame, degrees: int = 5, test_periods: int = 6) -> Trai
     model, forecasts = None, cases.where("asked").withColumn("prediction", F.lit(0.0))
     if measured["examples"]:
         # The variance of a count grows with its size.
-        examples = cases.where(is_example).selectExpr("features", "actual - previous AS label", "1 / (usual + 1) AS weight")
+        examples = cases.where(is_example).selectExpr(
+            "features", "actual - previous AS label", "1 / (usual + 1) AS weight"
+        )
         model = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight", regParam=0.02).fit(examples)
         forecasts = model.transform(cases.where("asked"))
     forecasts, errors = materialize_and_measure(

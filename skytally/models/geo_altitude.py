@@ -48,7 +48,9 @@ def fit(rows: DataFrame) -> LinearRegressionModel | None:
     bins, measured = materialize_and_measure(
         rows.withColumn("label", F.expr("greatest(least(geo_altitude - baro_altitude, 1e5), -1e5)"))
         .groupBy(*map(F.expr, ("floor(baro_altitude / 250)", "floor(latitude / 2)", "floor(label / 10)")))
-        .agg(F.count("*").alias("reports"), *(F.avg(name).alias(name) for name in ("baro_altitude", "latitude", "label")))
+        .agg(
+            F.count("*").alias("reports"), *(F.avg(name).alias(name) for name in ("baro_altitude", "latitude", "label"))
+        )
         .select("reports", "baro_altitude", "latitude", "label"),
         bins=F.count("*"),
     )
@@ -67,4 +69,6 @@ def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     """Add `predicted` to rows that have a latitude and a barometric altitude."""
     if model is None:
         return rows.withColumn("predicted", F.col("baro_altitude"))
-    return model.transform(with_features(rows, _FEATURES)).selectExpr(*rows.columns, "baro_altitude + prediction AS predicted")
+    return model.transform(with_features(rows, _FEATURES)).selectExpr(
+        *rows.columns, "baro_altitude + prediction AS predicted"
+    )

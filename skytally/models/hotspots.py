@@ -33,7 +33,9 @@ def find_hotspots(positions: DataFrame, count: int = 12, seed: int = 0) -> DataF
     masses, plain = cells[["x", "y", "z"]].to_numpy(), _fullest_zones(cells, count)
     random = np.random.default_rng(seed)
     starts = [plain, *(_spread_start(masses, count, random) for _ in range(_STARTS))]
-    learned = max((_settle(masses, start) for start in starts), key=lambda centres: (masses @ centres.T).max(axis=1).sum())
+    learned = max(
+        (_settle(masses, start) for start in starts), key=lambda centres: (masses @ centres.T).max(axis=1).sum()
+    )
 
     proposals = [learned, plain]
     measured = _measure(points, proposals)
@@ -41,7 +43,9 @@ def find_hotspots(positions: DataFrame, count: int = 12, seed: int = 0) -> DataF
     chosen = measured[measured["proposal"] == winner].sort_values(["reports", "centre"], ascending=[False, True])
     latitude, longitude = coordinates(proposals[winner][chosen["centre"]])
     chosen = chosen.assign(cluster=np.arange(len(chosen)) + 1, latitude=latitude, longitude=longitude)
-    return positions.sparkSession.createDataFrame(chosen[["cluster", "latitude", "longitude", "reports", "cost"]], _SCHEMA)
+    return positions.sparkSession.createDataFrame(
+        chosen[["cluster", "latitude", "longitude", "reports", "cost"]], _SCHEMA
+    )
 
 
 def _fullest_zones(cells: pd.DataFrame, count: int) -> np.ndarray:
@@ -82,7 +86,9 @@ def _measure(points: DataFrame, proposals: list[np.ndarray]) -> pd.DataFrame:
         for centres in proposals
     )
     return (
-        points.selectExpr(f"posexplode(array({', '.join(f'array({each})' for each in distances)})) AS (proposal, squares)")
+        points.selectExpr(
+            f"posexplode(array({', '.join(f'array({each})' for each in distances)})) AS (proposal, squares)"
+        )
         .selectExpr("*", "array_min(squares) AS cost")
         .groupBy("proposal", F.expr("array_position(squares, cost) - 1 AS centre"))
         .agg(F.expr("count(*) AS reports"), F.expr("sum(cost) AS cost"))

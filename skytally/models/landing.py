@@ -47,7 +47,9 @@ def situations(positions: DataFrame) -> DataFrame:
     )
     in_slice = Window.partitionBy("icao24", "_slice").orderBy("ingestion_time")
     in_flight = Window.partitionBy("icao24", "_slice", "flight_began").orderBy("ingestion_time")
-    goes_on = ~F.col("on_ground").eqNullSafe(True) & (seconds_between("seen_before", "ingestion_time") <= CONTACT_GAP_SECONDS)
+    goes_on = ~F.col("on_ground").eqNullSafe(True) & (
+        seconds_between("seen_before", "ingestion_time") <= CONTACT_GAP_SECONDS
+    )
     described = (
         with_margins(snapshots, "ingestion_time", HORIZON_SECONDS, HORIZON_SECONDS)
         .withColumn("seen_before", F.lag("ingestion_time").over(in_slice))
@@ -63,7 +65,12 @@ def situations(positions: DataFrame) -> DataFrame:
     return (
         with_next_ground(described, HORIZON_SECONDS)
         .where("_own AND unambiguous AND NOT on_ground")
-        .select("icao24", "ingestion_time", seconds_between("ingestion_time", "ground_time").alias("actual_seconds"), *_SITUATION)
+        .select(
+            "icao24",
+            "ingestion_time",
+            seconds_between("ingestion_time", "ground_time").alias("actual_seconds"),
+            *_SITUATION,
+        )
     )
 
 
@@ -77,7 +84,9 @@ def train(positions: DataFrame, seed: int = 0) -> Trained:
     model = None
     if measured["examples"]:
         examples = in_fixed_order(cases.where(f"NOT {HELD_OUT}"), ["icao24", "ingestion_time"], measured["examples"])
-        forest = RandomForestRegressor(numTrees=12, maxDepth=8, minInstancesPerNode=20, featureSubsetStrategy="0.5", seed=seed)
+        forest = RandomForestRegressor(
+            numTrees=12, maxDepth=8, minInstancesPerNode=20, featureSubsetStrategy="0.5", seed=seed
+        )
         # Means of square roots lie near the median wait, which is what a small absolute error asks for.
         model = forest.fit(with_features(examples, _FEATURES).withColumn("label", F.sqrt("actual_seconds")))
     predictions, errors = materialize_and_measure(

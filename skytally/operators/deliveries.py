@@ -22,7 +22,9 @@ def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
     lines = files.selectExpr("file_id", r"posexplode(split(content, r'\r?\n')) AS (line_no, line)")
     record = F.from_csv("line", ", ".join(f"{name} string" for name in [*columns, "misfit"]), _CSV)
     # Behind a generator the parse cannot be copied into later filters, so each line is parsed once.
-    return lines.where("line_no > 0 AND line != ''").select("file_id", "line", F.explode(F.array(record)).alias("record"))
+    return lines.where("line_no > 0 AND line != ''").select(
+        "file_id", "line", F.explode(F.array(record)).alias("record")
+    )
 
 
 def aircraft_records(files: DataFrame) -> DataFrame:

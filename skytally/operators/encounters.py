@@ -31,7 +31,8 @@ def close_pairs(positions: DataFrame, within_km: float = SEPARATION_KM, within_m
         .distinct()
     )
     at_home = reports.withColumns({"cell": grid_cell(size), "layer": F.expr(f"floor(baro_altitude / {layer_m})")})
-    layers = f"sequence(floor((baro_altitude - {within_m}) / {layer_m}), floor((baro_altitude + {within_m}) / {layer_m}))"
+    lowest, highest = (f"floor((baro_altitude {side} {within_m}) / {layer_m})" for side in "-+")
+    layers = f"sequence({lowest}, {highest})"
     in_reach = with_cells_in_reach(reports, within_km, size).selectExpr("*", f"explode({layers}) AS layer")
     return (
         at_home.alias("a")

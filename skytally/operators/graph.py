@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = materialize(edges.distinct().mapInArrow(_contract, "child bigint, parent bigint"))
         ends = forest.selectExpr("inline(array(struct(child, parent), struct(parent AS child, NULL AS parent)))")
         nodes, measured = materialize_and_measure(
-            ends.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("parent"), F.count("*").alias("links")),
+            ends.groupBy(F.col("child").alias("node")).agg(
+                F.min("parent").alias("parent"), F.count("*").alias("links")
+            ),
             unsettled=F.expr("count_if(parent IS NOT NULL AND links > 1)"),
         )
         if not measured["unsettled"]:
@@ -96,7 +98,9 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
     smallest = Lookup(edges.groupBy("child").agg(F.min("parent").alias("smallest")), ["child"])
-    return smallest.join(edges, "inner").selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent")
+    return smallest.join(edges, "inner").selectExpr(
+        "if(parent = smallest, child, parent) AS child", "smallest AS parent"
+    )
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

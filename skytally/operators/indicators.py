@@ -162,7 +162,9 @@ def speed_quantiles(positions: DataFrame, band_m: int = 1000, ceiling_m: int = 2
     return (
         flying.where(is_finite("velocity"))
         .groupBy(F.expr(f"floor(baro_altitude / {band_m:d}) * {band_m:d} AS band_m"))
-        .agg(F.expr("count(*) AS reports"), F.expr("percentile_approx(velocity, array(0.1, 0.5, 0.9, 0.99), 2000) AS q"))
+        .agg(
+            F.expr("count(*) AS reports"), F.expr("percentile_approx(velocity, array(0.1, 0.5, 0.9, 0.99), 2000) AS q")
+        )
         .selectExpr("band_m", "reports", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90", "q[3] AS p99")
     )
 

@@ -76,7 +76,9 @@ def field_usage(messages: DataFrame) -> DataFrame:
     keys = objects.selectExpr(
         "received_at", "explode(array_union(json_object_keys(item_json), array(string(NULL)))) AS field"
     )
-    usage = materialize(keys.groupBy("field").agg(F.expr("count(*) AS items"), F.expr("min(received_at) AS first_seen")))
+    usage = materialize(
+        keys.groupBy("field").agg(F.expr("count(*) AS items"), F.expr("min(received_at) AS first_seen"))
+    )
     object_count = usage.agg(F.max("items")).scalar()
     return usage.where("field IS NOT NULL").select(
         "field",

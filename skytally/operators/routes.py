@@ -9,10 +9,10 @@ from skytally.functions.clock import HOUR, period_start, seconds_between
 from skytally.functions.geo import is_located
 from skytally.operators.airports import places, with_long_runway
 from skytally.operators.graph import hops_from, page_rank
+from skytally.operators.nearest import k_nearest, nearest_within
 from skytally.operators.panels import newest_snapshot
 from skytally.operators.ranking import greatest_per_key
 from skytally.operators.sequences import steps, with_previous
-from skytally.operators.spatial import k_nearest, nearest_within
 from skytally.operators.tracks import CONTACT_GAP_SECONDS, track_points
 from skytally.workspace import materialize
 
@@ -36,7 +36,9 @@ def hourly_movements(
         ["icao24", "ingestion_time"],
         ["on_ground"],
     )
-    on_the_ground = (f"if(on_ground, {name}, previous.{name}) AS {name}" for name in ("ingestion_time", "latitude", "longitude"))
+    on_the_ground = (
+        f"if(on_ground, {name}, previous.{name}) AS {name}" for name in ("ingestion_time", "latitude", "longitude")
+    )
     movements = (
         steps(states, ["icao24"], "ingestion_time", max_gap)
         .where("on_ground != previous.on_ground")

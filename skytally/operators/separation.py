@@ -101,7 +101,9 @@ def _shared_addresses(reports: DataFrame) -> Lookup:
 def _split(reports: DataFrame) -> DataFrame:
     columns = reports.columns
     numbered = reports.distinct().withColumn("report", F.xxhash64(*columns))
-    blocks = with_margins(with_cells_in_reach(numbered, _MARGIN_KM, _BLOCK_DEGREES), "ingestion_time", CONTACT_GAP_SECONDS)
+    blocks = with_margins(
+        with_cells_in_reach(numbered, _MARGIN_KM, _BLOCK_DEGREES), "ingestion_time", CONTACT_GAP_SECONDS
+    )
     blocks = blocks.withColumns(
         {
             "_own": F.col("_own") & (F.col("cell") == grid_cell(_BLOCK_DEGREES)),
@@ -119,7 +121,9 @@ def _split(reports: DataFrame) -> DataFrame:
     pieces = materialize(
         map_ordered_groups(blocks, ["icao24", "cell", "_slice"], ["ingestion_time", "report"], follow, schema)
     )
-    entries = pieces.where("report = node AND continues != report").selectExpr("continues AS report", "node AS entering")
+    entries = pieces.where("report = node AND continues != report").selectExpr(
+        "continues AS report", "node AS entering"
+    )
     links = entries.join(pieces, "report").select("entering", "node")
     tracks = (
         pieces.join(connected_components(links), "node", "left")
@@ -167,29 +171,50 @@ class _Tracker:
         self.velocity = np.nan_to_num(velocity)
         self.altitude = frame["baro_altitude"].to_numpy()
         self.callsign, self.squawk = (pd.factorize(frame[name])[0] for name in ("callsign", "squawk"))
+        self.previous, self.piece = np.arange(len(frame)), np.arange(len(frame))
 
     def follow(self) -> tuple[np.ndarray, np.ndarray]:
         """For each row, the row it continues and the row at which its track last entered the block proper."""
         rows = np.arange(len(self.time))
-        previous, piece = rows.copy(), rows.copy()
         for snapshot in np.split(rows, np.flatnonzero(self.first | (np.diff(self.time, prepend=0) != 0))[1:]):
             if self.first[snapshot[0]]:
                 ends = rows[:0]
             ends = ends[self.time[snapshot[0]] - self.time[ends] <= CONTACT_GAP_SECONDS]
-            choices, misfits = self._best(snapshot, ends)
-            for turn in np.argsort(misfits, kind="stable"):
-                row, choice, misfit = snapshot[turn], choices[turn], misfits[turn]
-                if misfit >= 1 or self.time[ends[choice]] == self.time[row]:
-                    (choice,), (misfit,) = self._best(snapshot[turn : turn + 1], ends)
-                if misfit >= 1:
-                    ends = np.append(ends, row)
-                    continue
-                previous[row], ends[choice] = ends[choice], row
-                if self.own[previous[row]]:
-                    piece[row] = piece[previous[row]]
-                if (self.place[row] == self.place[previous[row]]).all():
-                    self.placed_at[row] = self.placed_at[previous[row]]
-        return previous, piece
+            waiting = self._continue_by_callsign(snapshot, ends) if len(ends) else snapshot
+            ends = self._continue_by_motion(waiting, ends) if len(waiting) else ends
+        return self.previous, self.piece
+
+    def _continue_by_callsign(self, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Settle the rows that fit the one track with their callsign, as nearly all do, and return the rest."""
+        order = np.argsort(self.callsign[ends])
+        names, wanted = self.callsign[ends][order], self.callsign[rows]
+        found = np.searchsorted(names, wanted)
+        named = np.flatnonzero((wanted >= 0) & (np.searchsorted(names, wanted, "right") == found + 1))
+        named = named[self._misfit(rows[named], ends[order[found[named]]]) < 1]
+        choices, firsts = np.unique(order[found[named]], return_index=True)
+        self._link(rows[named[firsts]], ends, choices)
+        return np.delete(rows, named[firsts])
+
+    def _continue_by_motion(self, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Let each row, the surest first, continue its best track or begin one. Returns the new track ends."""
+        choices, misfits = self._best(rows, ends)
+        for turn in np.argsort(misfits, kind="stable"):
+            row, choice, misfit = rows[turn : turn + 1], choices[turn : turn + 1], misfits[turn]
+            if misfit >= 1 or self.time[ends[choice]] == self.time[row]:
+                choice, (misfit,) = self._best(row, ends)
+            if misfit < 1:
+                self._link(row, ends, choice)
+            else:
+                ends = np.append(ends, row)
+        return ends
+
+    def _link(self, rows: np.ndarray, ends: np.ndarray, choices: np.ndarray) -> None:
+        """Make `rows` the new ends of the chosen tracks."""
+        before = ends[choices]
+        self.previous[rows], ends[choices] = before, rows
+        self.piece[rows] = np.where(self.own[before], self.piece[before], rows)
+        stale = (self.place[rows] == self.place[before]).all(axis=1)
+        self.placed_at[rows[stale]] = self.placed_at[before[stale]]
 
     def _best(self, rows: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row, which of the track ends it fits best, and how badly."""
@@ -203,7 +228,9 @@ class _Tracker:
     def _misfit(self, new: np.ndarray, old: np.ndarray) -> np.ndarray:
         seconds = self.time[new] - self.placed_at[old]
         moved = self.place[new] - self.place[old]
-        miss = lengths(moved - (self.velocity[new] + self.velocity[old]) * (seconds / 2)[..., None]) * moved.any(axis=-1)
+        miss = lengths(
+            moved - (self.velocity[new] + self.velocity[old]) * (seconds / 2)[..., None]
+        ) * moved.any(axis=-1)
         # Room for a report that is some seconds old, for a turn, and for a change of speed.
         possible = 500 + np.maximum(self.speed[new], self.speed[old]) * (20 + seconds / 2)
         possible += np.minimum(seconds * seconds / 10, 50 * seconds)

@@ -58,7 +58,9 @@ def _line_points(positions: DataFrame, max_gap: int) -> DataFrame:
     parts = (
         points.groupBy(*part)
         .count()
-        .withColumn("line_no", F.count_if(F.col("begun") > 0).over(Window.partitionBy("icao24").orderBy("_slice", "begun")))
+        .withColumn(
+            "line_no", F.count_if(F.col("begun") > 0).over(Window.partitionBy("icao24").orderBy("_slice", "begun"))
+        )
         .withColumn("line_points", F.sum("count").over(Window.partitionBy(*_LINE)))
         .groupBy("icao24", "_slice")
         .agg(F.expr("min(begun) AS lowest"), F.expr("sort_array(collect_list(struct(line_no, line_points))) AS lines"))
@@ -75,10 +77,15 @@ def _split_long_lines(points: DataFrame, tolerance: float, points_per_task: int)
     """Cut lines into pieces that fit a task. A piece `borrowed` its last point if the next begins with it."""
     points = points.selectExpr(*_LINE, f"struct({', '.join(_POINT)}) AS point", f"micros div {_SLICE_MICROS} AS slice")
     segments = points.groupBy(*_LINE).agg(
-        F.expr("min(point) AS head"), F.expr("max(point) AS tail"), F.expr("true AS ends_line"), F.expr("'open' AS state")
+        F.expr("min(point) AS head"),
+        F.expr("max(point) AS tail"),
+        F.expr("true AS ends_line"),
+        F.expr("'open' AS state"),
     )
     while True:
-        segments, measured = materialize_and_measure(segments.hint("rebalance"), open=F.expr("count_if(state = 'open')"))
+        segments, measured = materialize_and_measure(
+            segments.hint("rebalance"), open=F.expr("count_if(state = 'open')")
+        )
         if not measured["open"]:
             break
         examined = _split_once(_points_on(segments.where("state = 'open'"), points), tolerance, points_per_task)
@@ -86,7 +93,9 @@ def _split_long_lines(points: DataFrame, tolerance: float, points_per_task: int)
     return (
         _points_on(segments, points)
         .where("state = 'fits' OR point.micros IN (head.micros, tail.micros)")
-        .selectExpr(*_LINE, "point.*", "head.micros AS piece", "point.micros = tail.micros AND NOT ends_line AS borrowed")
+        .selectExpr(
+            *_LINE, "point.*", "head.micros AS piece", "point.micros = tail.micros AND NOT ends_line AS borrowed"
+        )
     )
 
 

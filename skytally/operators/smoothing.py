@@ -66,7 +66,9 @@ def _estimate(frame: pd.DataFrame) -> pd.DataFrame:
     stray[~stale] = _stand_out(offset[~stale], np.cumsum(drift)[~stale], noise[~stale], first[~stale])
     weight = np.where(stale | stray, 0, 1 / noise)
     past_sum, past_weight = _evidence_so_far(offset, weight, drift, first)
-    future_sum, future_weight = _evidence_so_far(offset[::-1], weight[::-1], np.roll(drift, -1)[::-1], np.roll(first, -1)[::-1])
+    future_sum, future_weight = _evidence_so_far(
+        offset[::-1], weight[::-1], np.roll(drift, -1)[::-1], np.roll(first, -1)[::-1]
+    )
     total = past_weight + weight + future_weight[::-1]
     best_offset = (past_sum + weight[:, None] * offset + future_sum[::-1]) / total[:, None]
 

@@ -2,12 +2,12 @@
 
 The grid cuts the globe into bands of latitude, and each band into as many columns as keep a cell no wider
 than it is high. Columns wrap around, so the date line and the poles need no special cases. A cell's size is
-in degrees of latitude; sizes and radii may be numbers or SQL expressions.
+in degrees of latitude.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import KM_PER_DEGREE, distance_km
@@ -15,28 +15,24 @@ from skytally.operators.graph import connected_components
 from skytally.operators.lookup import Lookup
 from skytally.workspace import materialize
 
-# The cell sizes of `k_nearest` halve from level to level, from the whole globe to about ten kilometres.
-_FINEST_LEVEL = 12
-_LEVEL_SIZE = "(360 / pow(2, level))"
 
-
-def grid_cell(size: float | str) -> Column:
+def grid_cell(size: float) -> Column:
     """The number of the cell that holds a row's valid coordinates."""
-    band = f"floor(latitude / {size})"
+    band = f"floor(latitude / {size!r}D)"
     columns = _columns_of(band, size)
     return F.expr(_cell_number(band, _column_at("longitude", columns), columns))
 
 
-def with_cells_in_reach(rows: DataFrame, radius_km: float | str, size: float | str) -> DataFrame:
+def with_cells_in_reach(rows: DataFrame, radius_km: float, size: float) -> DataFrame:
     """Repeat each row once for every `cell` that may hold a place within `radius_km` of it."""
     # The slack keeps floating-point error from losing a place that lies exactly on the circle.
-    reach = f"({radius_km} / {KM_PER_DEGREE}D + 1e-6)"
+    reach = f"{radius_km / KM_PER_DEGREE + 1e-6!r}D"
     sideways = f"degrees(asin(least(sin(radians({reach})) / cos(radians(latitude)), 1)))"
     sideways = f"if(abs(latitude) + {reach} >= 90, 180, {sideways})"
     south, north = f"greatest(latitude - {reach}, -90)", f"least(latitude + {reach}, 90)"
     return (
         rows.selectExpr("*", f"{sideways} AS _sideways")
-        .selectExpr("*", f"explode(sequence(floor({south} / {size}), floor({north} / {size}))) AS _band")
+        .selectExpr("*", f"explode(sequence(floor({south} / {size!r}D), floor({north} / {size!r}D))) AS _band")
         .selectExpr("*", f"{_columns_of('_band', size)} AS _columns")
         .selectExpr(
             "*",
@@ -48,50 +44,9 @@ def with_cells_in_reach(rows: DataFrame, radius_km: float | str, size: float | s
     )
 
 
-def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_km: float) -> DataFrame:
-    """Each distinct point with the id of its nearest site and `distance_km`, null beyond `radius_km`.
-
-    Ties go to the smallest id. Only the sites are copied to the cells around them.
-    """
-    size = radius_km / KM_PER_DEGREE
-    distinct_sites = sites.groupBy("latitude", "longitude").agg(F.min(site_id).alias(site_id))
-    index = Lookup(_as_sites(with_cells_in_reach(distinct_sites, radius_km, size)), ["cell"])
-    distance = distance_km("site_")
-    return (
-        index.join(points.withColumn("cell", grid_cell(size)), where=distance <= radius_km)
-        .groupBy(*points.columns)
-        .agg(F.min(F.struct(distance.alias("distance_km"), site_id)).alias("_nearest"))
-        .selectExpr(*points.columns, f"_nearest.{site_id}", "_nearest.distance_km")
-    )
-
-
-def k_nearest(points: DataFrame, sites: DataFrame, site_id: str, k: int) -> DataFrame:
-    """Each of the unique points with its `k` nearest sites at any distance: `choice`, id and `distance_km`.
-
-    A first join meets up to `k` sites of each nearby cell at every level. The `k`-th nearest of these is
-    an upper bound, and a second join meets all sites within it, so the result is exact.
-    """
-    levels = F.expr(f"explode(sequence(0, {_FINEST_LEVEL}))")
-    distance = distance_km("site_").alias("distance_km")
-    # Of sites in the very same place, only the k smallest ids can win a tie.
-    sites = _first_few(sites.select(site_id, "latitude", "longitude"), ["latitude", "longitude"], [site_id], k)
-    placed = sites.drop("choice").withColumn("level", levels).withColumn("cell", grid_cell(_LEVEL_SIZE))
-    index = Lookup(_as_sites(placed), ["level", "cell"])
-    landmarks = Lookup(_first_few(index.table, ["level", "cell"], [site_id], k).drop("choice"), ["level", "cell"])
-
-    around = with_cells_in_reach(points.withColumn("level", levels), f"{_LEVEL_SIZE} * {KM_PER_DEGREE / 2}D", _LEVEL_SIZE)
-    bounded = (
-        landmarks.join(around, "inner")
-        .groupBy(*points.columns)
-        .agg(F.sort_array(F.collect_set(F.struct(distance, site_id))).alias("_met"))
-        .selectExpr(*points.columns, f"_met[least(size(_met), {k}) - 1].distance_km AS _bound")
-    )
-    # Cells of a quarter to half the bound follow its circle closely without being many.
-    level = f"int(least(floor(log2({4 * 360 * KM_PER_DEGREE}D / greatest(_bound, 1))), {_FINEST_LEVEL}))"
-    inside = with_cells_in_reach(bounded.selectExpr("*", f"{level} AS level"), "_bound", _LEVEL_SIZE)
-    met = index.join(inside, "inner", where=distance_km("site_") <= F.col("_bound") + 1e-9)
-    ranked = _first_few(met.select(*points.columns, site_id, distance), points.columns, ["distance_km", site_id], k)
-    return ranked.select(*points.columns, "choice", site_id, "distance_km")
+def as_sites(rows: DataFrame) -> DataFrame:
+    """Rename the coordinates of the side of a join that is searched, for `distance_km("site_")`."""
+    return rows.withColumnsRenamed({"latitude": "site_latitude", "longitude": "site_longitude"})
 
 
 def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
@@ -103,7 +58,7 @@ def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
     size = link_km / KM_PER_DEGREE / 2
     sites = materialize(sites.withColumn("node", grid_cell(size)))
     places = sites.select("node", "latitude", "longitude").distinct()
-    index = Lookup(_as_sites(places.withColumnRenamed("node", "cell")), ["cell"])
+    index = Lookup(as_sites(places.withColumnRenamed("node", "cell")), ["cell"])
     around = with_cells_in_reach(places, link_km, size).where("cell > node")
     links = index.join(around, "semi", where=distance_km("site_") <= link_km).select("node", "cell")
     return (
@@ -114,9 +69,9 @@ def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
     )
 
 
-def _columns_of(band: str, size: float | str) -> str:
-    widest_parallel = f"least(abs({band}), abs({band} + 1)) * double({size})"
-    return f"greatest(ceil(360 * cos(radians({widest_parallel})) / {size}), 1)"
+def _columns_of(band: str, size: float) -> str:
+    widest_parallel = f"least(abs({band}), abs({band} + 1)) * {size!r}D"
+    return f"greatest(ceil(360 * cos(radians({widest_parallel})) / {size!r}D), 1)"
 
 
 def _column_at(longitude: str, columns: str) -> str:
@@ -125,13 +80,3 @@ def _column_at(longitude: str, columns: str) -> str:
 
 def _cell_number(band: str, column: str, columns: str) -> str:
     return f"shiftleft({band}, 32) + pmod({column}, {columns})"
-
-
-def _as_sites(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"latitude": "site_latitude", "longitude": "site_longitude"})
-
-
-def _first_few(rows: DataFrame, keys: list[str], order: list[str], k: int) -> DataFrame:
-    """Spark applies such a limit before the shuffle too, so large groups do not reach one task."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("choice", place).where(f"choice <= {k}").withColumn("choice", F.expr("bigint(choice)"))

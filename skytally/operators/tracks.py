@@ -107,6 +107,7 @@ def resample(positions: DataFrame, step_seconds: int = MINUTE, max_gap: int = 30
             f"{longitude} AS longitude",
         )
         .withColumn(
-            "longitude", F.expr("longitude + CASE WHEN longitude >= 180 THEN -360 WHEN longitude < -180 THEN 360 ELSE 0 END")
+            "longitude",
+            F.expr("longitude + CASE WHEN longitude >= 180 THEN -360 WHEN longitude < -180 THEN 360 ELSE 0 END"),
         )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import minute_label
 from skytally.operators import panels
 from skytally.operators.panels import ALL
-from skytally.sources.store import open_store, read_table, read_tables, replace_tables
+from skytally.sources.store import open_store, read_recent_positions, read_table, read_tables, replace_tables
 from skytally.workspace import materialize
 
 HOME_COUNTRY = "Veldoria"
@@ -25,18 +25,22 @@ def positions_latest_snapshot(
     spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, plane: str = ALL
 ) -> DataFrame:
     """The map's aircraft layer: the selection's rows in the newest snapshot of the whole table."""
-    newest = panels.newest_snapshot(read_table(spark, data_dir, "positions"))
+    newest = panels.newest_snapshot(read_recent_positions(spark, data_dir))
     return panels.by_address(panels.selected(newest, country, plane))
 
 
-def positions_selection(spark: SparkSession, data_dir: str, country: str = ALL, plane: str = FOLLOWED_PLANE) -> DataFrame:
+def positions_selection(
+    spark: SparkSession, data_dir: str, country: str = ALL, plane: str = FOLLOWED_PLANE
+) -> DataFrame:
     """The map's route layer: the selection's whole history."""
     return panels.by_address(panels.selected(read_table(spark, data_dir, "positions"), country, plane))
 
 
-def positions_latest_per_aircraft(spark: SparkSession, data_dir: str, country: str = ALL, plane: str = ALL) -> DataFrame:
+def positions_latest_per_aircraft(
+    spark: SparkSession, data_dir: str, country: str = ALL, plane: str = ALL
+) -> DataFrame:
     """The map's table: one row for each selected aircraft of the newest snapshot."""
-    newest = panels.newest_snapshot(read_table(spark, data_dir, "positions"))
+    newest = panels.newest_snapshot(read_recent_positions(spark, data_dir))
     return panels.by_address(panels.latest_per_aircraft(panels.selected(newest, country, plane)))
 
 
@@ -100,7 +104,8 @@ def map_dashboard_refresh(
     positions, airports = read_tables(spark, data_dir, "positions", "airports")
     # Three panels ignore repeats, so they share one scan of the history.
     identities = materialize(positions.select("origin_country", "icao24", "callsign").distinct())
-    latest = materialize(panels.selected(panels.newest_snapshot(positions), country, plane))
+    newest = panels.newest_snapshot(read_recent_positions(spark, data_dir))
+    latest = materialize(panels.selected(newest, country, plane))
     written = replace_tables(
         open_store(spark, output),
         map_selection=panels.selected(positions, country, plane),

@@ -12,7 +12,9 @@ from skytally.streaming.replay import replay_through
 def live_indicators_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole chain: decode, clean, add the continent, and keep indicators per minute and country."""
     countries = read_table(spark, data_dir, "countries")
-    store = replay_through(spark, data_dir, "position_messages", revised.start_live_indicators, output, countries=countries)
+    store = replay_through(
+        spark, data_dir, "position_messages", revised.start_live_indicators, output, countries=countries
+    )
     return store.read("live_indicators")
 
 
@@ -79,4 +81,6 @@ def stream_emergency_to_ground(spark: SparkSession, data_dir: str, output: str |
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The position feed's volume, useless answers and delays per minute."""
-    return replay_through(spark, data_dir, "position_messages", aggregates.start_feed_health, output).read("feed_health")
+    return replay_through(
+        spark, data_dir, "position_messages", aggregates.start_feed_health, output
+    ).read("feed_health")

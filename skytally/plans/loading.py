@@ -51,7 +51,9 @@ def runways_stream_load(spark: SparkSession, data_dir: str, output: str | None =
     return replay_through(spark, data_dir, "airport_messages", loads.start_airport_load, output).read("runways")
 
 
-def table_row_counts(spark: SparkSession, data_dir: str, endpoints: Sequence[str] = tuple(loads.ENDPOINTS)) -> DataFrame:
+def table_row_counts(
+    spark: SparkSession, data_dir: str, endpoints: Sequence[str] = tuple(loads.ENDPOINTS)
+) -> DataFrame:
     """The number of rows in each table that the endpoints fill; an unknown endpoint has none."""
     return _row_counts(open_store(spark, data_dir), _tables_of(endpoints))
 
@@ -67,7 +69,9 @@ def endpoint_load_and_count(
     tables = _tables_of(endpoints)
     run_together(spark, {name: partial(_seeded, store, source, name) for name in tables})
     before = dict(_row_counts(store, tables).collect())
-    loads.run_endpoints(endpoints, lambda name: source.replay(loads.ENDPOINTS[name].feed), store, catch_up_settings(store))
+    loads.run_endpoints(
+        endpoints, lambda name: source.replay(loads.ENDPOINTS[name].feed), store, catch_up_settings(store)
+    )
     rows_before = F.create_map(*(F.lit(value) for pair in before.items() for value in pair))[F.col("table_name")]
     return (
         _row_counts(store, tables)

@@ -27,7 +27,9 @@ def positions_retention_thinning(
     positions = read_table(spark, data_dir, "positions")
     target = open_store(spark, output).table("positions", BY_INGESTION_DATE)
     stored = positions.count()
-    kept = target.replace(cleaning.thin_history(positions, cleaning.retention_cutoff(positions, full_hours), interval_seconds))
+    kept = target.replace(
+        cleaning.thin_history(positions, cleaning.retention_cutoff(positions, full_hours), interval_seconds)
+    )
     log.info("thinning: kept %d rows, removed %d", kept, stored - kept)
     return target.read()
 

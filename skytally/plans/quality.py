@@ -35,7 +35,9 @@ def airport_item_quarantine(spark: SparkSession, data_dir: str, output: str | No
     judged = materialize(judged.selectExpr("* EXCEPT (item_json)", "if(reason IS NULL, NULL, item_json) AS item_json"))
     rejected = judged.where("reason IS NOT NULL").select("message_id", "item_index", "api_id", "reason", "item_json")
     store = open_store(spark, output)
-    replace_tables(store, accepted_airports=judged.where("reason IS NULL").selectExpr(*AIRPORTS), airport_quarantine=rejected)
+    replace_tables(
+        store, accepted_airports=judged.where("reason IS NULL").selectExpr(*AIRPORTS), airport_quarantine=rejected
+    )
     return store.read("airport_quarantine").drop("item_json")
 
 
@@ -53,7 +55,9 @@ def positions_clean(spark: SparkSession, data_dir: str, output: str | None = Non
         clean_positions=cleaning.usable_positions(positions).distinct(),
         position_quarantine=cleaning.rejected_positions(positions),
     ).values()
-    log.info("cleaning: kept %d rows, rejected %d, dropped %d repeats", kept, rejected, positions.count() - kept - rejected)
+    log.info(
+        "cleaning: kept %d rows, rejected %d, dropped %d repeats", kept, rejected, positions.count() - kept - rejected
+    )
     return store.read("clean_positions")
 
 

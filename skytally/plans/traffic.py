@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from skytally.operators import fleet, indicators, sketches, zones
 from skytally.sources.parquet_table import Partitioning
-from skytally.sources.store import read_table, read_tables, saved
+from skytally.sources.store import read_recent_positions, read_table, read_tables, saved
 
 _BY_ZOOM = Partitioning("zoom_level", lambda: F.col("zoom"))
 
 
 def active_flights_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights in the air now, per country of origin."""
-    return indicators.active_by_country(read_table(spark, data_dir, "positions"))
+    return indicators.active_by_country(read_recent_positions(spark, data_dir))
 
 
 def active_flights_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flights in the air now."""
-    return indicators.active_total(read_table(spark, data_dir, "positions"))
+    return indicators.active_total(read_recent_positions(spark, data_dir))
 
 
 def last_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft, active flights and mean speed for each of the last sixty minutes, silent ones too."""
-    return indicators.recent_minutes(read_table(spark, data_dir, "positions"))
+    return indicators.recent_minutes(read_recent_positions(spark, data_dir, dates=2))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +58,13 @@ def density_grid(spark: SparkSession, data_dir: str, degrees: int = 1) -> DataFr
     return zones.densities(read_table(spark, data_dir, "positions"), degrees)
 
 
-def density_tile_pyramid(spark: SparkSession, data_dir: str, output: str | None = None, max_zoom: int = 12) -> DataFrame:
+def density_tile_pyramid(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_zoom: int = 12
+) -> DataFrame:
     """Write `density_tiles`, divided by zoom: the reports in every web map tile."""
-    return saved(zones.tile_pyramid(read_table(spark, data_dir, "positions"), max_zoom), output, "density_tiles", _BY_ZOOM)
+    return saved(
+        zones.tile_pyramid(read_table(spark, data_dir, "positions"), max_zoom), output, "density_tiles", _BY_ZOOM
+    )
 
 
 def heatmap_weighted_sample(spark: SparkSession, data_dir: str, per_zone: int = 50, seed: int = 0) -> DataFrame:

@@ -14,11 +14,23 @@ _CONTEXT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For folders of many small files: list them in a few tasks, not one each, and read many in one task.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 _SQL_DEFAULTS = {
+    **SMALL_FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default INT96, these carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # State without a watermark grows with the calendar, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

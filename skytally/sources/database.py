@@ -279,7 +279,9 @@ def _restore_special_doubles(rows: DataFrame) -> DataFrame:
     if _SPECIAL_DOUBLES not in rows.columns:
         return rows
     restored = {
-        name: F.expr(f"if({_SPECIAL_DOUBLES} IS NULL, `{name}`, double(get_json_object({_SPECIAL_DOUBLES}, '$.{name}')))")
+        name: F.expr(
+            f"if({_SPECIAL_DOUBLES} IS NULL, `{name}`, double(get_json_object({_SPECIAL_DOUBLES}, '$.{name}')))"
+        )
         for name, kind in rows.dtypes
         if kind == "double"
     }

@@ -117,6 +117,10 @@ class ParquetTable:
     def has_taken(self, delivery: Delivery) -> bool:
         return self._current().holds(delivery)
 
+    def divided_by(self) -> str | None:
+        """The name of the partitioning with which the table was written."""
+        return self._current().divided_by
+
     def partitions(self, not_written_by: str | None = None) -> list[str]:
         """In order, the labels of the partitions that hold rows, or rows from other than one kind of rewrite."""
         folders = (name for name in self._current().folders if name.partition("-")[0] != not_written_by)

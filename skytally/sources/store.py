@@ -10,7 +10,7 @@ from skytally.schemas import TABLES, ddl
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.folder import Folder
 from skytally.sources.messages import read_delivered_files
-from skytally.sources.parquet_table import ParquetTable, Partitioning
+from skytally.sources.parquet_table import BY_INGESTION_DATE, ParquetTable, Partitioning
 from skytally.workspace import fresh_folder, run_together
 
 Table = ParquetTable | DatabaseTable
@@ -107,6 +107,15 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return open_store(spark, location).read(name)
 
 
+def read_recent_positions(spark: SparkSession, location: str, dates: int = 1) -> DataFrame:
+    """At least the positions of the newest `dates`. Of a table divided by date, nothing else is opened."""
+    store = open_store(spark, location)
+    table = store.table("positions")
+    if isinstance(table, ParquetTable) and table.divided_by() == BY_INGESTION_DATE.name:
+        return table.read(table.partitions()[-dates:])
+    return store.read("positions")
+
+
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
     """Several tables of the store at `location`, in the order of their names."""
     store = open_store(spark, location)

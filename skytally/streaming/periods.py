@@ -63,4 +63,6 @@ class Period:
     def replace(self, table: ParquetTable, time: str, rows: DataFrame) -> int:
         """Put those of `rows` that lie in this period in place of the table's rows there."""
         inside = self.contains(time)
-        return table.rewrite(self.partitions(table), lambda stored: stored.where(~inside).unionByName(rows.where(inside)))
+        return table.rewrite(
+            self.partitions(table), lambda stored: stored.where(~inside).unionByName(rows.where(inside))
+        )

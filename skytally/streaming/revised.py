@@ -126,7 +126,9 @@ def start_altitude_alerts(
     def add(batch: DataFrame, delivery: Delivery) -> None:
         with cached(flights.altitude_readings(batch)) as new:
             altitudes = new.select("baro_altitude").unionByName(extremes.read())
-            extremes.replace(altitudes.selectExpr("explode(array(min(baro_altitude), max(baro_altitude))) AS baro_altitude"))
+            extremes.replace(
+                altitudes.selectExpr("explode(array(min(baro_altitude), max(baro_altitude))) AS baro_altitude")
+            )
             # Readings farther apart than the time it takes to cross the whole range cannot raise an alert.
             (span_m,) = extremes.read().selectExpr("coalesce(max(baro_altitude) - min(baro_altitude), 0)").first()
             alerts.add(new, delivery, looks_back=span_m / max_rate + 2)
@@ -186,7 +188,9 @@ def start_contact_sessions(
 
         def joined(stored: DataFrame) -> DataFrame:
             spans = stored.drop("closed").unionByName(flights.contact_spans(batch, max_gap))
-            return flights.join_contacts(spans, max_gap).withColumn("closed", seconds_between("last_seen", now) > max_gap)
+            return flights.join_contacts(spans, max_gap).withColumn(
+                "closed", seconds_between("last_seen", now) > max_gap
+            )
 
         reachable = Period(((earliest - max_gap, newest // 1_000_000),)).partitions(sessions)
         report(sessions, delivery, sessions.rewrite(reachable, joined, delivery))

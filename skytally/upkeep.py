@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from skytally.operators import indicators, pages, snapshots
 from skytally.operators.lookup import Lookup
 from skytally.sources.delivery import Delivery
+from skytally.sources.messages import spread
 from skytally.sources.parquet_table import ParquetTable
 from skytally.workspace import materialize
 
@@ -52,8 +54,9 @@ def merge_hourly_totals(summary: ParquetTable, messages: DataFrame) -> bool:
     delivery = Delivery.of_backlog(messages)
     if summary.has_taken(delivery):
         return False
-    added = materialize(indicators.hourly_totals(snapshots.decode_positions(messages)))
-    summary.rewrite(summary.partitions_of(added), lambda stored: indicators.add_hourly_totals(stored, added), delivery)
+    added = indicators.hourly_totals(snapshots.decode_positions(spread(messages)))
+    touched = summary.partitions_of(messages.selectExpr("received_at AS hour"))
+    summary.rewrite(touched, lambda stored: indicators.add_hourly_totals(stored, added), delivery)
     return True
 
 
@@ -69,6 +72,7 @@ def sync_runways(table: ParquetTable, messages: DataFrame) -> None:
 
 
 def _files_and_rows(table: ParquetTable, partitions: list[str]) -> dict[str, tuple[int, int]]:
-    rows = table.read(partitions).select(table.partitioning.label().cast("string").alias("label"), "_metadata.file_path")
-    sizes = rows.groupBy("label").agg(F.count_distinct("file_path"), F.count("*"))
-    return {label: (files, count) for label, files, count in sizes.collect()}
+    rows = table.read(partitions)
+    files = Counter(path.split("/")[-2].partition("=")[2] for path in rows.inputFiles())
+    counts = rows.groupBy(table.partitioning.label()).count().collect()
+    return {str(label): (files[str(label)], count) for label, count in counts}

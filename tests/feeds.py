@@ -34,7 +34,9 @@ def message(number: int, payload: dict, seconds: float = 0) -> dict:
 
 
 def snapshot(*addresses: str, reported: int = 1741996800) -> dict:
-    states = [[address, "VQA101  ", "Veldoria", reported, reported, 7.5, 45.5, 900.0, False, 80.0] for address in addresses]
+    states = [
+        [address, "VQA101  ", "Veldoria", reported, reported, 7.5, 45.5, 900.0, False, 80.0] for address in addresses
+    ]
     return {"time": reported, "states": states}
 
 

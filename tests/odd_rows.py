@@ -21,7 +21,25 @@ COUNTRIES = ["Veldoria", "Veldoria", "veldoria", "Žarnovec", "Côte d'Or", "\U0
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 # Steps between snapshots that sit on, just below and just above every limit that a job applies.
-STEPS = [0.000001, 10, 10, 10, 20, 59.999999, 60, 60.000001, 300, 300.000001, 600, 600.5, 899.5, 900, 900.000001, 3600, 7300]
+STEPS = [
+    0.000001,
+    10,
+    10,
+    10,
+    20,
+    59.999999,
+    60,
+    60.000001,
+    300,
+    300.000001,
+    600,
+    600.5,
+    899.5,
+    900,
+    900.000001,
+    3600,
+    7300,
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -34,10 +52,14 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "airport_messages": messages(choose, page_payloads(choose)),
         "aircraft_refs": aircraft_refs(choose),
         "aircraft_files": [
-            {"file_id": number, "received_at": at(number), "content": content} for number, content in enumerate(AIRCRAFT_FILES)
+            {
+                "file_id": number, "received_at": at(number), "content": content
+            } for number, content in enumerate(AIRCRAFT_FILES)
         ],
         "contact_files": [
-            {"file_id": number, "file_type": kind, "content": content} for number, (kind, content) in enumerate(CONTACT_FILES)
+            {
+                "file_id": number, "file_type": kind, "content": content
+            } for number, (kind, content) in enumerate(CONTACT_FILES)
         ],
         "airlines": [
             {"airline_code": code, "airline_name": name, "active": active}
@@ -78,7 +100,9 @@ def position_values(choose: random.Random) -> dict:
         "callsign": choose.choice(CALLSIGNS),
         "origin_country": choose.choice(COUNTRIES),
         **place(choose, choose.choice([0.02, 0.3])),
-        "baro_altitude": choose.choice([*NOT_NUMBERS, -500.0, -501.0, 0.0, 900.0, 1199.0, 1200.0, 5000.5, 20000.0, 4e5]),
+        "baro_altitude": choose.choice(
+            [*NOT_NUMBERS, -500.0, -501.0, 0.0, 900.0, 1199.0, 1200.0, 5000.5, 20000.0, 4e5]
+        ),
         "on_ground": choose.choice([True, False, False, None]),
         "velocity": choose.choice([*NOT_NUMBERS, 0.0, 61.25, 240.5, 3900.0]),
         "true_track": choose.choice([*NOT_NUMBERS, 0.0, 181.5]),
@@ -153,15 +177,38 @@ def messages(choose: random.Random, payloads: list[str | None]) -> list[dict]:
 
 def broken_payloads(key: str, element: str) -> list[str | None]:
     whole = f'{{"time":1741996800,"{key}":[{element}]}}'
-    holding = [f'{{"{key}":{value},"time":1741996700}}' for value in ("null", "[]", "{}", '{"time":1}', '""', '"text"', "5")]
-    damaged = [whole[:-1], whole[:-2], whole[:25], whole + " trailing", whole + "}", whole + ',"more":1', whole.replace('"', "'")]
-    others = [None, "", " ", "<html>503</html>", "null", "5", '"text"', f"[{whole}]", f'{{"inner":{whole}}}', '{"status":429}']
+    holding = [
+        f'{{"{key}":{value},"time":1741996700}}' for value in ("null", "[]", "{}", '{"time":1}', '""', '"text"', "5")
+    ]
+    damaged = [
+        whole[:-1],
+        whole[:-2],
+        whole[:25],
+        whole + " trailing",
+        whole + "}",
+        whole + ',"more":1',
+        whole.replace('"', "'"),
+    ]
+    others = [
+        None,
+        "",
+        " ",
+        "<html>503</html>",
+        "null",
+        "5",
+        '"text"',
+        f"[{whole}]",
+        f'{{"inner":{whole}}}',
+        '{"status":429}',
+    ]
     return [*holding, *damaged, *others, whole.replace(key, key.upper())]
 
 
 def snapshot_payloads(choose: random.Random) -> list[str | None]:
     def state() -> list | None:
-        values = [None if isinstance(it, float) and not math.isfinite(it) else it for it in position_values(choose).values()]
+        values = [
+            None if isinstance(it, float) and not math.isfinite(it) else it for it in position_values(choose).values()
+        ]
         reported = choose.choice([1741996790, 1741996800, 1741990000, "1741996790", 1741996790.5, 10**18, None])
         full = [*values[:3], reported, 0, *values[3:10], [1, 2], *values[10:], 99]
         odd = choose.choice([5, 6, 7, 8, 9, 10, 11, 13, 15, 16])
@@ -172,13 +219,21 @@ def snapshot_payloads(choose: random.Random) -> list[str | None]:
     repeated = [state() for _ in range(4)]
     good = [
         json.dumps(
-            {"time": choose.choice([1741996800, 1741996800, "1741996800", 1.5, None]), "states": [state() for _ in range(9)] + repeated},
+            {
+                "time": choose.choice([1741996800, 1741996800, "1741996800", 1.5, None]),
+                "states": [state() for _ in range(9)] + repeated,
+            },
             indent=choose.choice([None, 1]),
             ensure_ascii=choose.random() < 0.5,
         )
         for _ in range(30)
     ]
-    mixed = ['{"states":[["a"],5],"time":1741996000}', '{"states":[{"a":[1]},["b"]]}', '{"states":[null]}', '{"states":[[]]}']
+    mixed = [
+        '{"states":[["a"],5],"time":1741996000}',
+        '{"states":[{"a":[1]},["b"]]}',
+        '{"states":[null]}',
+        '{"states":[[]]}',
+    ]
     return good + mixed + broken_payloads("states", '["abc123","X",null,1,1,2.5,3.5]')
 
 
@@ -205,7 +260,13 @@ def page_payloads(choose: random.Random) -> list[str | None]:
         }
 
     def item() -> dict:
-        times = ["2025-03-15T00:00:00.000Z", "2025-03-15T02:30:00+02:00", "2020-01-01T00:00:00.123456Z", "2025-02-30T00:00:00Z", "2025"]
+        times = [
+            "2025-03-15T00:00:00.000Z",
+            "2025-03-15T02:30:00+02:00",
+            "2020-01-01T00:00:00.123456Z",
+            "2025-02-30T00:00:00Z",
+            "2025",
+        ]
         return {
             "_id": _airport_id(choose),
             "name": choose.choice(['TRÉITH "OLD"', "{braced", "x" * 5000]),
@@ -213,7 +274,10 @@ def page_payloads(choose: random.Random) -> list[str | None]:
             "trafficType": choose.choice([[0, 1], []]),
             "magneticDeclination": -1.787,
             "country": "XA",
-            "geometry": {"type": "Point", "coordinates": choose.choice([[7.7, 45.3], [180, -90, 12], [7.7], [], [7.7, 91]])},
+            "geometry": {
+                "type": "Point",
+                "coordinates": choose.choice([[7.7, 45.3], [180, -90, 12], [7.7], [], [7.7, 91]]),
+            },
             "elevation": {"value": 148, "unit": 0, "referenceDatum": 1},
             "private": False,
             "runways": [runway() for _ in range(choose.randrange(4))],
@@ -223,7 +287,10 @@ def page_payloads(choose: random.Random) -> list[str | None]:
             choose.choice(["remarks", "Name", "a.b"]): "extra",
         }
 
-    good = [json.dumps({"page": 1, "items": [spoiled(item()) for _ in range(6)]}, indent=choose.choice([None, 2])) for _ in range(30)]
+    good = [
+        json.dumps({"page": 1, "items": [spoiled(item()) for _ in range(6)]}, indent=choose.choice([None, 2]))
+        for _ in range(30)
+    ]
     disguised = json.dumps({"items": [json.dumps({"_id": "in text"}), None, 5, "withheld", [item()]]})
     return [*good, disguised, *broken_payloads("items", '{"_id":"lost","runways":[{}]}')]
 
@@ -234,11 +301,17 @@ AIRCRAFT_FILES = [
     _HEADER,
     f'{_HEADER}\r\n A1B2C0 ,XA-9,"JV-250, long ""range""",jet,VQA,101,2031-01-01T00:00:00Z\r\n\r\nnew001,,"",,,,\r\n',
     f"{_HEADER}\nffff04,XA-0,old,jet,,1,2001-01-01T01:00:00+01:00\n\nnew002,a,b\n   \nnew002,a,b,c,d,1,,\n,a,b,c,d,1,",
-    f"{_HEADER}\n  ,a,b,c,d,many,\nnew003,a,b,c,d,many,\nnew003,a,b,c,d,2.5,\nnew003,a,b,c,d,3,last spring\nnew003,a,b,c,d,3,2024",
-    f"{_HEADER}\n#new04,back\\slash, padded ,c,d,-3,2024-12-24T02:17:07.5Z\n{_HEADER}\nnew001,XA-5,,,,,\nnew001,XA-5,,,,,\n",
+    f"{_HEADER}\n  ,a,b,c,d,many,\nnew003,a,b,c,d,many,\nnew003,a,b,c,d,2.5,\n"
+    "new003,a,b,c,d,3,last spring\nnew003,a,b,c,d,3,2024",
+    f"{_HEADER}\n#new04,back\\slash, padded ,c,d,-3,2024-12-24T02:17:07.5Z\n"
+    f"{_HEADER}\nnew001,XA-5,,,,,\nnew001,XA-5,,,,,\n",
 ]
 CONTACT_FILES = [
-    ("json", '[\n {"id":1,"nom":"Ång","prenom":"","email":"one@example.invalid","age":51,"ville":"Yra"},\n {"id":1},\n {}\n]'),
+    (
+        "json",
+        '[\n {"id":1,"nom":"Ång","prenom":"","email":"one@example.invalid","age":51,"ville":"Yra"},\n'
+        ' {"id":1},\n {}\n]',
+    ),
     ("json", '[{"id":2,"age":"adult","nom":7,"ville":"Ost"},{"id":"3","prenom":"{Ith"},{"id":null},{"id":4},{"id":5}]'),
     ("json", '[{"id":1,"nom":"cut off"},{"id":'),
     ("json", '{"id":1,"nom":"not in an array"}'),
@@ -246,6 +319,9 @@ CONTACT_FILES = [
     ("json", ""),
     ("JSON", '[{"id":1}]'),
     ("csv", "id,email\n1,zz@example.invalid\n2,old@example.invalid\n4,kept@example.invalid\n"),
-    ("csv", "id,email\r\n1,a@example.invalid\r\n\r\n1,b@example.invalid\r\n2,\r\n4,x,y\r\nfive,x\r\n,x\r\n5.0,x\r\n5\r\n"),
+    (
+        "csv",
+        "id,email\r\n1,a@example.invalid\r\n\r\n1,b@example.invalid\r\n2,\r\n4,x,y\r\nfive,x\r\n,x\r\n5.0,x\r\n5\r\n",
+    ),
     ("txt", "id,email\n5,ignored@example.invalid\n"),
 ]

@@ -109,7 +109,11 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [str(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        str(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [f"{value + 0.0:.6f}" if isinstance(value, float) else "" for value in row]
 
 

@@ -53,7 +53,9 @@ def test_nameless_aircraft_under_one_address_are_told_apart_by_their_motion(spar
 
 
 def test_a_stray_report_goes_to_the_track_with_its_callsign(spark):
-    rows = flight("000001", 0, 10.0, 20.0, 90, 30, callsign="ONE") + flight("000001", 0, 10.0, 20.01, 90, 30, callsign="TWO")
+    rows = flight("000001", 0, 10.0, 20.0, 90, 30, callsign="ONE") + flight(
+        "000001", 0, 10.0, 20.01, 90, 30, callsign="TWO"
+    )
     rows[10]["latitude"] = -50.0
     rows[45]["callsign"] = None
     found = records(separation.split_shared_addresses(frame(spark, "positions", rows)))
@@ -155,7 +157,10 @@ def test_a_flight_is_unusual_only_among_its_own_kind(spark):
     rows, refs = [], []
     for kind, (speed, altitude) in kinds.items():
         for number in range(20):
-            habits = {"speed": speed * choose.uniform(0.95, 1.05), "baro_altitude": altitude * choose.uniform(0.95, 1.05)}
+            habits = {
+                "speed": speed * choose.uniform(0.95, 1.05),
+                "baro_altitude": altitude * choose.uniform(0.95, 1.05),
+            }
             rows += flight(f"{kind}{number}", 0, 10.0, number, 0, 150, **habits)
             refs.append({"icao24": f"{kind}{number}", "category": kind})
     for row in rows:
@@ -165,7 +170,9 @@ def test_a_flight_is_unusual_only_among_its_own_kind(spark):
             row["baro_altitude"] = 36_000.0
         if row["icao24"] == "glider5":
             row["velocity"] = 100.0
-    scored = unusual.score_flights(profiles.flight_profiles(tracks_of(spark, rows)), frame(spark, "aircraft_refs", refs))
+    scored = unusual.score_flights(
+        profiles.flight_profiles(tracks_of(spark, rows)), frame(spark, "aircraft_refs", refs)
+    )
     assert scored.count() == 40
     remarkable = sorted(tuples(scored.where("score > 3").select("icao24", "worst_measure")))
     assert remarkable == [("glider5", "speed"), ("jet3", "altitude")]

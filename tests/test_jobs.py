@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, at, data_folder, frame, position, qu
 def test_every_position_is_kept_rejected_or_a_repeat(spark, odd_data, store, reports):
     clean = quality.positions_clean(spark, odd_data, store.folder.path)
     rejected = store.read("position_quarantine")
-    assert {reason for (reason,) in rejected.select("reason").collect()} == {"no_address", "bad_latitude", "bad_longitude"}
+    assert {
+        reason for (reason,) in rejected.select("reason").collect()
+    } == {"no_address", "bad_latitude", "bad_longitude"}
     repeats = len(odd_rows.tables()["positions"]) - clean.count() - rejected.count()
     assert repeats > 0
     assert f"kept {clean.count()} rows, rejected {rejected.count()}, dropped {repeats} repeats" in reports.text
@@ -23,12 +25,19 @@ def test_quarantines_keep_the_text_that_was_rejected(spark, odd_data, store):
     output, tables = store.folder.path, odd_rows.tables()
     audit = quality.position_message_audit(spark, odd_data, output)
     payloads = {row["message_id"]: row["json_value"] for row in tables["position_messages"]}
-    expected = [(row["message_id"], row["status"], payloads[row["message_id"]]) for row in records(audit.where("status != 'ok'"))]
+    expected = [
+        (row["message_id"], row["status"], payloads[row["message_id"]])
+        for row in records(audit.where("status != 'ok'"))
+    ]
     assert_same_rows(tuples(store.read("message_quarantine")), expected)
 
     rejected = quality.airport_item_quarantine(spark, odd_data, output)
-    assert rejected.count() + store.read("accepted_airports").count() == loading.airports_decode(spark, odd_data).count()
-    assert all(row["item_json"].startswith("{") for row in records(store.read("airport_quarantine").where("reason = 'no_id'")))
+    assert rejected.count() + store.read(
+        "accepted_airports"
+    ).count() == loading.airports_decode(spark, odd_data).count()
+    assert all(
+        row["item_json"].startswith("{") for row in records(store.read("airport_quarantine").where("reason = 'no_id'"))
+    )
 
     lines = quality.aircraft_csv_load(spark, odd_data, output)
     assert store.read("aircraft_records").count() == lines.where("status = 'ok'").count()
@@ -45,7 +54,13 @@ def test_delivered_files_can_be_read_from_a_folder(spark, odd_data, tmp_path):
 
 
 def test_reruns_change_nothing(spark, odd_data, tmp_path):
-    for name in ["positions_backfill", "hourly_rollup_merge", "runways_sync", "traffic_dashboard_refresh", "airport_history"]:
+    for name in [
+        "positions_backfill",
+        "hourly_rollup_merge",
+        "runways_sync",
+        "traffic_dashboard_refresh",
+        "airport_history",
+    ]:
         first = tuples(JOBS[name](spark, odd_data, str(tmp_path / name)))
         assert_same_rows(tuples(JOBS[name](spark, odd_data, str(tmp_path / name))), first)
 
@@ -94,7 +109,8 @@ def test_the_weighted_sample_stands_for_every_zone(spark):
         tuples(
             query_duckdb(
                 folder,
-                "SELECT floor(latitude / 10) * 10, floor(longitude / 10) * 10, icao24, ingestion_time, longitude, latitude"
+                "SELECT floor(latitude / 10) * 10, floor(longitude / 10) * 10,"
+                " icao24, ingestion_time, longitude, latitude"
                 " FROM positions WHERE abs(latitude) <= 90 AND abs(longitude) <= 180",
             )
         )
@@ -135,7 +151,8 @@ def test_summaries_estimate_any_countries_and_period(spark, store):
     ((reports, aircraft),) = tuples(
         query_duckdb(
             folder,
-            "SELECT count(icao24), count(DISTINCT icao24) FROM positions WHERE origin_country IN ('Veldoria', 'Kestrany')"
+            "SELECT count(icao24), count(DISTINCT icao24) FROM positions"
+            " WHERE origin_country IN ('Veldoria', 'Kestrany')"
             " AND ingestion_time >= '2025-03-14 20:00:00Z' AND ingestion_time < '2025-03-15 00:00:00Z'",
         )
     )

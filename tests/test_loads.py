@@ -104,7 +104,10 @@ def test_the_failure_of_any_endpoint_stops_all(spark, feed, store, tmp_path, mon
     fail_once(monkeypatch, ParquetTable, "append", lambda table, *_: table.name.endswith("airports"))
     with pytest.raises(StreamingQueryException):
         loads.run_endpoints(
-            ["positions", "weather", "airports"], lambda _: feed.stream(), store, StreamSettings(str(tmp_path / "c"), 0.2)
+            ["positions", "weather", "airports"],
+            lambda _: feed.stream(),
+            store,
+            StreamSettings(str(tmp_path / "c"), 0.2),
         )
     assert not spark.streams.active
     assert "no load job for the endpoint 'weather'" in reports.text
@@ -113,7 +116,9 @@ def test_the_failure_of_any_endpoint_stops_all(spark, feed, store, tmp_path, mon
 def test_payloads_may_be_bytes(spark, tmp_path, store, settings):
     rows = arrow_table("position_messages", [message(1, snapshot("é"))])
     (tmp_path / "feed").mkdir()
-    pq.write_table(rows.set_column(2, "json_value", rows["json_value"].cast(pa.binary())), tmp_path / "feed" / "1.parquet")
+    pq.write_table(
+        rows.set_column(2, "json_value", rows["json_value"].cast(pa.binary())), tmp_path / "feed" / "1.parquet"
+    )
     await_all([loads.start_position_load(messages.stream_messages(spark, str(tmp_path / "feed")), store, settings)])
     assert column(store, "positions", "icao24") == ["é"]
 
@@ -124,7 +129,9 @@ def test_each_landed_file_is_one_message_and_is_read_once(spark, tmp_path, store
 
     def load():
         await_all([loads.start_traced_load(messages.stream_messages(spark, f"landing:{landing}"), store, settings)])
-        return sorted(tuples(store.read("traced_states").select("message_id", "state_index", "snapshot_time", "icao24")))
+        return sorted(
+            tuples(store.read("traced_states").select("message_id", "state_index", "snapshot_time", "icao24"))
+        )
 
     (landing / "poll-7.json").write_text(json.dumps(snapshot("a", "b"), indent=2))
     (landing / "poll-8.json").write_text("")

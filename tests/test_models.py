@@ -25,8 +25,8 @@ LANDING_CASES = """
     WHERE wait <= 3600"""
 
 ZONE_COUNTS = f"""
-    SELECT floor(latitude / 5)::BIGINT * 5, floor(longitude / 5)::BIGINT * 5, floor(epoch(ingestion_time) / 600)::BIGINT,
-           count(DISTINCT icao24)
+    SELECT floor(latitude / 5)::BIGINT * 5, floor(longitude / 5)::BIGINT * 5,
+           floor(epoch(ingestion_time) / 600)::BIGINT, count(DISTINCT icao24)
     FROM positions WHERE icao24 IS NOT NULL AND {LOCATED} GROUP BY ALL"""
 
 
@@ -52,7 +52,9 @@ def test_geometric_altitude(spark, folder, odd_data, store):
     assert_same_rows([row[:-1] for row in rows], tuples(asked))
     assert all(math.isfinite(row[-1]) for row in rows)
     (entry,) = records(store.read("model_scores"))
-    assert_same_rows(tuples(geo_altitude.predict(LinearRegressionModel.load(entry["path"]), predicted.drop("predicted"))), rows)
+    assert_same_rows(
+        tuples(geo_altitude.predict(LinearRegressionModel.load(entry["path"]), predicted.drop("predicted"))), rows
+    )
     if folder != odd_data:
         known = [row[-3:] for row in rows if row[-2] is not None]
         error = median(abs(geo - guess) for _, geo, guess in known)
@@ -95,21 +97,32 @@ def test_time_to_landing(spark, folder, odd_data):
     assert all(0 <= guess <= 3600 for *_, guess in rows)
     if folder != odd_data:
         usual = median(wait for address, _, wait in cases if not address.endswith(tuple("0123")))
-        assert mean(abs(wait - guess) for *_, wait, guess in rows) < 0.7 * mean(abs(wait - usual) for *_, wait, _ in rows)
+        assert mean(
+            abs(wait - guess) for *_, wait, guess in rows
+        ) < 0.7 * mean(abs(wait - usual) for *_, wait, _ in rows)
 
 
 def test_a_situation_is_described_by_its_past_alone(positions):
     past = F.col("ingestion_time") <= at(-3000)
-    with_future, without = (landing.situations(rows).where(past).drop("actual_seconds") for rows in (positions, positions.where(past)))
+    with_future, without = (
+        landing.situations(rows).where(past).drop("actual_seconds") for rows in (positions, positions.where(past))
+    )
     assert_same_rows(tuples(with_future), tuples(without))
 
 
 def test_zone_forecast(spark, folder, odd_data):
     counts = {row[:3]: row[3] for row in tuples(query_duckdb(folder, ZONE_COUNTS))}
-    ((running,),) = tuples(query_duckdb(folder, "SELECT floor(epoch(max(ingestion_time)) / 600)::BIGINT FROM positions"))
+    ((running,),) = tuples(
+        query_duckdb(folder, "SELECT floor(epoch(max(ingestion_time)) / 600)::BIGINT FROM positions")
+    )
     zones = {key[:2] for key in counts if key[2] < running - 6}
-    rows = [(*row[:2], int(row[2].timestamp()) // 600, *row[3:]) for row in tuples(learning.zone_traffic_forecast(spark, folder))]
-    asked = [(*zone, period, counts.get((*zone, period), 0)) for zone in zones for period in range(running - 6, running)]
+    rows = [
+        (*row[:2], int(row[2].timestamp()) // 600, *row[3:])
+        for row in tuples(learning.zone_traffic_forecast(spark, folder))
+    ]
+    asked = [
+        (*zone, period, counts.get((*zone, period), 0)) for zone in zones for period in range(running - 6, running)
+    ]
     assert_same_rows([row[:4] for row in rows], asked)
     assert all(0 <= guess < math.inf for *_, guess in rows)
     if folder != odd_data:
@@ -120,7 +133,9 @@ def test_zone_forecast(spark, folder, odd_data):
 def test_a_forecast_does_not_see_its_own_period(positions):
     later = F.col("ingestion_time") >= at(3600)
     emptied = positions.withColumn("icao24", F.when(~later, F.col("icao24")))
-    one, other = (forecast.train(rows).predictions.where(F.col("period_start") <= at(3600)) for rows in (positions, emptied))
+    one, other = (
+        forecast.train(rows).predictions.where(F.col("period_start") <= at(3600)) for rows in (positions, emptied)
+    )
     assert_same_rows(tuples(one.drop("actual")), tuples(other.drop("actual")))
 
 
@@ -136,10 +151,14 @@ def test_hotspots_beat_the_fullest_zones(spark, folder):
     assert [row[0] for row in found] == list(range(1, 13))
     assert [row[3] for row in found] == sorted(np.bincount(distances.argmin(axis=1)), reverse=True)
     assert [row[4] for row in found] == pytest.approx(np.bincount(distances.argmin(axis=1), distances.min(axis=1)))
-    fullest = Counter((latitude // 10 * 10 + 5, longitude // 10 * 10 + 5) for latitude, longitude in places).most_common(12)
+    fullest = Counter(
+        (latitude // 10 * 10 + 5, longitude // 10 * 10 + 5) for latitude, longitude in places
+    ).most_common(12)
     assert sum(row[4] for row in found) < squares([middle for middle, _ in fullest]).min(axis=1).sum()
 
 
 def test_one_place_is_one_hotspot(spark):
-    found = hotspots.find_hotspots(frame(spark, "positions", [position("a", second, 12.5, -40.25) for second in range(5)]))
+    found = hotspots.find_hotspots(
+        frame(spark, "positions", [position("a", second, 12.5, -40.25) for second in range(5)])
+    )
     assert_same_rows(tuples(found), [(1, 12.5, -40.25, 5, 0.0)])

@@ -68,7 +68,9 @@ def test_lines_longer_than_a_batch_or_a_task_give_the_same_points(spark, configu
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=15), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=1, max_size=15), min_size=1, max_size=4)
+)
 def test_lines_side_by_side_do_not_disturb_each_other(lines):
     x, y = np.array([point for line in lines for point in line], float).T
     first = np.array([place == 0 for line in lines for place in range(len(line))])

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from skytally.operators import graph, spatial
+from skytally.operators import graph, nearest, spatial
 from tests import odd_rows
 from tests.support import assert_same_rows, great_circle_km, tuples
 
@@ -18,7 +18,9 @@ def scattered(seed, count, spread):
 
 
 def numbered(spark, places, name):
-    return spark.createDataFrame([(i, *place) for i, place in enumerate(places)], f"{name} bigint, latitude double, longitude double")
+    return spark.createDataFrame(
+        [(i, *place) for i, place in enumerate(places)], f"{name} bigint, latitude double, longitude double"
+    )
 
 
 def by_distance(point, sites):
@@ -39,19 +41,24 @@ def components_of(edges):
     return label
 
 
+@pytest.mark.parametrize("crowd", [nearest.CROWD, 12])
 @pytest.mark.parametrize(("spread", "radius_km"), [(0.02, 0.5), (0.5, 20.0), (30, 1500.0), (60, 19_000.0)])
-def test_nearest_within(spark, spread, radius_km):
-    points, sites = scattered(1, 500, spread), scattered(2, 120, spread)
-    found = spatial.nearest_within(numbered(spark, points, "point"), numbered(spark, sites, "site"), "site", radius_km)
-    nearest = [by_distance(point, sites)[0] for point in points]
-    expected = [(i, site, km) if km <= radius_km else (i, None, None) for i, (km, site) in enumerate(nearest)]
+def test_nearest_within(spark, spread, radius_km, crowd):
+    points, sites = scattered(1, 500, spread), scattered(2, 120, spread) + scattered(3, 150, spread / 10)
+    found = nearest.nearest_within(
+        numbered(spark, points, "point"), numbered(spark, sites, "site"), "site", radius_km, crowd
+    )
+    closest = [by_distance(point, sites)[0] for point in points]
+    expected = [(i, site, km) if km <= radius_km else (i, None, None) for i, (km, site) in enumerate(closest)]
     assert_same_rows(tuples(found.drop("latitude", "longitude")), expected)
 
 
-@pytest.mark.parametrize(("site_count", "spread"), [(2, 1), (12, 0.001), (400, 0.05), (400, 40)])
-def test_k_nearest_at_any_distance(spark, site_count, spread):
+@pytest.mark.parametrize(
+    ("site_count", "spread", "crowd"), [(2, 1, 200), (12, 0.001, 200), (400, 0.05, 200), (400, 0.05, 10), (400, 40, 10)]
+)
+def test_k_nearest_at_any_distance(spark, site_count, spread, crowd):
     points, sites = scattered(3, 150, 80) + scattered(4, 50, 0.1), scattered(5, site_count, spread)
-    found = spatial.k_nearest(numbered(spark, points, "point"), numbered(spark, sites, "site"), "site", 3)
+    found = nearest.k_nearest(numbered(spark, points, "point"), numbered(spark, sites, "site"), "site", 3, crowd)
     expected = [
         (i, choice, site, km)
         for i, point in enumerate(points)

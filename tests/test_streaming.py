@@ -79,7 +79,10 @@ def test_a_late_row_joins_two_sessions_and_time_closes_them(positions, store, se
         await_all([revised.start_contact_sessions(positions.stream(), store, settings)])
         return sorted(tuples(store.read("contact_sessions").select("first_seen", "last_seen", "reports", "closed")))
 
-    assert sessions(position("a", -1800), position("a", -1)) == [(at(-1800), at(-1800), 1, True), (at(-1), at(-1), 1, False)]
+    assert sessions(position("a", -1800), position("a", -1)) == [
+        (at(-1800), at(-1800), 1, True),
+        (at(-1), at(-1), 1, False),
+    ]
     assert sessions(position("a", -900)) == [(at(-1800), at(-1), 3, False)]
     assert sessions(position(None, 300_000)) == [(at(-1800), at(-1), 3, True)]
 
@@ -126,7 +129,8 @@ def test_a_scattered_batch_is_covered_by_a_few_spans(spark):
 def test_estimates_stay_close_to_the_exact_counts(spark):
     folder = data_folder("sf0.1")
     exact = query_duckdb(
-        folder, "SELECT date_trunc('minute', ingestion_time), count(*), count(DISTINCT icao24) FROM positions GROUP BY 1"
+        folder,
+        "SELECT date_trunc('minute', ingestion_time), count(*), count(DISTINCT icao24) FROM positions GROUP BY 1",
     )
     estimated = JOBS["stream_aircraft_per_minute_approx"](spark, folder)
     for got, wanted in zip(sorted(tuples(estimated)), sorted(tuples(exact)), strict=True):
@@ -139,7 +143,10 @@ def test_an_aircraft_of_an_earlier_batch_is_not_estimated_again(positions, store
     positions.send(position(f"{number:06x}", 6) for number in range(10_000, 30_000))
     positions.send([position(None, 70)])
     await_all([aggregates.start_aircraft_estimates(positions.stream(), store, settings)])
-    assert sorted(tuples(store.read("aircraft_estimates"))) == [(at(0), 40_000, pytest.approx(30_000, rel=0.03)), (at(60), 1, 0)]
+    assert sorted(tuples(store.read("aircraft_estimates"))) == [
+        (at(0), 40_000, pytest.approx(30_000, rel=0.03)),
+        (at(60), 1, 0),
+    ]
 
 
 def test_a_watermark_makes_running_aggregates_ignore_old_rows(positions, store, settings):

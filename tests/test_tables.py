@@ -106,8 +106,12 @@ def test_compaction_merges_closed_dates_and_resumes_after_a_crash(spark, table,
 def test_an_interrupted_runway_sync_changes_no_airport(spark, store, monkeypatch):
     table = store.table("runways", by_bucket("airport_api_id", 8))
     before = [("kept", "1"), ("x", "1"), ("x", "2"), ("y", "1")]
-    table.append(frame(spark, "runways", [{"airport_api_id": airport, "runway_api_id": runway} for airport, runway in before]))
-    pages = frame(spark, "airport_messages", [message(1, {"items": [airport_item("x", runways="233"), airport_item("y")]})])
+    table.append(
+        frame(spark, "runways", [{"airport_api_id": airport, "runway_api_id": runway} for airport, runway in before])
+    )
+    pages = frame(
+        spark, "airport_messages", [message(1, {"items": [airport_item("x", runways="233"), airport_item("y")]})]
+    )
 
     def stored():
         return sorted(tuples(table.read().select("airport_api_id", "runway_api_id")))
@@ -123,7 +127,9 @@ def test_an_interrupted_runway_sync_changes_no_airport(spark, store, monkeypatch
 
 @pytest.mark.parametrize("name", ["positions", "airports"])
 def test_every_value_survives_the_database(spark, database, name):
-    rows = frame(spark, name, [*odd_rows.tables()[name], {"name": "x" * 40_000, "longitude": -0.0, "ingestion_time": at(0)}])
+    rows = frame(
+        spark, name, [*odd_rows.tables()[name], {"name": "x" * 40_000, "longitude": -0.0, "ingestion_time": at(0)}]
+    )
     database.table(name).append(rows)
     stored = database.read(name)
     assert stored.dtypes == rows.dtypes
@@ -132,7 +138,9 @@ def test_every_value_survives_the_database(spark, database, name):
 
 @pytest.mark.parametrize(("split_by", "ranges"), [("longitude", 7), ("updated_at", 3), ("version", 2)])
 def test_ranges_neither_lose_nor_double_rows(spark, database, split_by, ranges):
-    rows = frame(spark, "airports", [row for row in odd_rows.tables()["airports"] if math.isfinite(row["longitude"] or 0)])
+    rows = frame(
+        spark, "airports", [row for row in odd_rows.tables()["airports"] if math.isfinite(row["longitude"] or 0)]
+    )
     table = database.table("airports")
     table.append(rows)
     scan = table.read(split_by, ranges)
