@@ -1 +1,5 @@
-"""Column expressions, whose string arguments are column names or SQL, and a few NumPy helpers."""
+"""Column expressions for time, geography, JSON and identifiers, and a few NumPy helpers."""
+
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

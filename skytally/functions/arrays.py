@@ -5,12 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from skytally.functions.geo import EARTH_RADIUS_KM
-
-EARTH_RADIUS_M = 1000 * EARTH_RADIUS_KM
-
-# No civil aircraft is faster over the ground, in metres a second; a higher reading is an error.
-TOP_SPEED = 400.0
+from skytally.functions.geo import EARTH_RADIUS_M
+from skytally.functions.values import TOP_SPEED
 
 
 def places_in_space(reports: pd.DataFrame) -> np.ndarray:
@@ -36,6 +32,7 @@ def velocities_in_space(reports: pd.DataFrame) -> np.ndarray:
 
 
 def lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each vector along the last axis."""
     return np.sqrt((vectors * vectors).sum(axis=-1))
 
 

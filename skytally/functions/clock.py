@@ -5,41 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions import ColumnOrName
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+MICROS_PER_SECOND = 1_000_000
 
 # Epoch seconds of the first and last instant of the years 1 to 9999.
 EARLIEST_SECOND = -62_135_596_800
 LATEST_SECOND = 253_402_300_799
 
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_TIME_WITHOUT_SECONDS = r"(T\d\d:\d\d)(?!:)"
 
 
-def period_number(time: str, seconds: int) -> Column:
+def period_number(time: ColumnOrName, seconds: int) -> Column:
     """How many whole periods of the given length lie between the epoch and `time`."""
-    return F.expr(f"floor(unix_seconds({time}) / {seconds})")
+    return F.floor(F.unix_seconds(time) / seconds)
 
 
-def period_start(time: str, seconds: int) -> Column:
+def period_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the minute, hour or other period of the clock that holds `time`."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({time}) / {seconds}) * {seconds})")
+    return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
-def utc_date(time: str) -> Column:
+def utc_date(time: ColumnOrName) -> Column:
     """The UTC date of an instant."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))")
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def minute_label(time: str) -> Column:
+def minute_label(time: ColumnOrName) -> Column:
     """The UTC minute of an instant as text, such as `2025-03-15 01:07`."""
-    wall_clock = f"timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    return F.expr(f"substring_index(string({wall_clock}), ':', 2)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), epoch)
+    return F.substring_index(wall_clock.cast("string"), ":", 2)
 
 
-def seconds_between(earlier: str, later: str) -> Column:
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed seconds, with fractions."""
-    return F.expr(f"(unix_micros({later}) - unix_micros({earlier})) / 1e6")
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
+
+
+def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
+    """The instant a whole number of seconds after `time`, or before it for a negative number."""
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS_PER_SECOND)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
@@ -47,7 +57,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(seconds.between(EARLIEST_SECOND, LATEST_SECOND), F.timestamp_seconds(seconds))
 
 
-def from_iso_text(text: str) -> Column:
-    """The instant of ISO 8601 text with `Z` or an offset; null for any other text."""
-    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)(?!:)', '$1:00')"
-    return F.expr(f"if({text} rlike r'{_ISO_INSTANT}', try_cast({with_seconds} AS timestamp), NULL)")
+def from_iso_text(text: Column) -> Column:
+    """The instant of ISO 8601 text with `Z` or an offset; null for any other text.
+
+    A plain cast would also accept a bare year, and would read a time without a zone as local.
+    """
+    with_seconds = F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions import ColumnOrName
 from skytally.functions.clock import from_iso_text
 from skytally.schemas import CODES, Field
 
@@ -16,32 +17,33 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSED_AS = {"string": "variant", "timestamp": "string", CODES: "array<bigint>"}
 
 
-def parse_document(text: str, schema: str) -> Column:
+def parse_document(text: Column, schema: str) -> Column:
     """Text parsed with a schema; null unless all of it is one well-formed JSON value."""
+    # Testing the parsed value inside a lambda, rather than with `when`, parses the text only once.
     whole = F.filter(F.array(_parse_to_the_end(text, schema)), lambda values: F.size(values) == 2)
     return F.get(whole, 0)[0]
 
 
-def is_well_formed(text: str) -> Column:
+def is_well_formed(text: Column) -> Column:
     """Whether text is one JSON value of any type; never null."""
     return F.array_size(_parse_to_the_end(text, "string")).eqNullSafe(2)
 
 
-def array_elements(text: str, key: str | None = None) -> Column:
+def array_elements(text: Column, key: str | None = None) -> Column:
     """The elements of a document's array, at its top or under `key`, each as text; null without one.
 
     Exactly the elements that are objects begin with `{`.
     """
 
     def elements(kind: str) -> Column:
-        document = parse_document(text, f"struct<`{key}`: array<{kind}>>" if key else f"array<{kind}>")
-        return document[key] if key else document
+        if key is None:
+            return parse_document(text, f"array<{kind}>")
+        return parse_document(text, f"struct<`{key}`: array<{kind}>>")[key]
 
     # Read as strings, text elements lose their quotes. Where one might then pass for an object, the slower
     # route through variants keeps them.
-    plain = elements("string")
-    quoted = F.when(F.expr(text).contains('"{'), F.transform(elements("variant"), lambda v: F.to_json(v)))
-    return F.coalesce(quoted, plain)
+    quoted = F.when(text.contains('"{'), F.transform(elements("variant"), lambda value: F.to_json(value)))
+    return F.coalesce(quoted, elements("string"))
 
 
 def is_object(element: Column) -> Column:
@@ -49,41 +51,36 @@ def is_object(element: Column) -> Column:
     return F.coalesce(element.startswith("{"), F.lit(False))
 
 
-def parse_object(text: str, fields: Iterable[Field]) -> Column:
+def parse_object(text: ColumnOrName, fields: Iterable[Field]) -> Column:
     """Parse the paths of `fields` from a JSON object, for `field_value`. Other keys are skipped."""
     tree: dict = {}
     for field in fields:
-        path, indexed, _ = field.source.partition("[")
-        *parents, leaf = path.split(".")
+        *parents, leaf = field.path.split(".")
         node = tree
         for parent in parents:
             node = node.setdefault(parent, {})
-        node[leaf] = "array<variant>" if indexed else _PARSED_AS.get(field.kind, field.kind)
+        node[leaf] = _PARSED_AS.get(field.kind, field.kind) if field.element is None else "array<variant>"
     return F.from_json(text, _struct_type(tree), _STRICT)
 
 
 def field_value(parsed: str, field: Field) -> Column:
-    """A field of an object read by `parse_object`; null if it is missing or of the wrong type."""
-    path, indexed, index = field.source.partition("[")
-    value = f"{parsed}.{path}"
-    if indexed:
-        element = f"get({value}, {index.rstrip(']')})"
-        is_number = f"schema_of_variant({element}) NOT IN ('STRING', 'BOOLEAN')"
-        column = F.expr(f"if({is_number}, try_cast({element} AS {field.kind}), NULL)")
+    """A field of the column that `parse_object` gave; null if it is missing or of the wrong type."""
+    value = F.col(f"{parsed}.{field.path}")
+    if field.element is not None:
+        element = F.get(value, field.element)
+        value = F.when(~F.schema_of_variant(element).isin("STRING", "BOOLEAN"), element.try_cast(field.kind))
     elif field.kind == "string":
-        column = F.expr(f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
+        value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     elif field.kind == "timestamp":
-        column = from_iso_text(value)
+        value = from_iso_text(value)
     elif field.kind == CODES:
-        column = F.to_json(value)
-    else:
-        column = F.expr(value)
-    return column.alias(field.name)
+        value = F.to_json(value)
+    return value.alias(field.name)
 
 
-def _parse_to_the_end(text: str, schema: str) -> Column:
+def _parse_to_the_end(text: Column, schema: str) -> Column:
     """`from_json` ignores whatever follows the first value. As the first of two elements, nothing may follow."""
-    return F.from_json(F.expr(f"concat('[', {text}, ',null]')"), f"array<{schema}>", _STRICT)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
 
 
 def _struct_type(tree: dict | str) -> str:

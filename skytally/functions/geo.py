@@ -1,4 +1,8 @@
-"""Places on a spherical earth. Coordinates are degrees."""
+"""Places on a spherical earth. A place is a `latitude` and a `longitude` in degrees.
+
+Where a function takes the name of a place, that is the struct column or join side that holds the two.
+None stands for the row's own coordinates.
+"""
 
 from __future__ import annotations
 
@@ -8,52 +12,72 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_M = 1000 * EARTH_RADIUS_KM
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
+AXES = ("x", "y", "z")
+
 
 def is_located() -> Column:
     """Whether a row's coordinates lie on the globe, the limits included. NaN does not."""
-    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def distance_km(one: str, other: str = "") -> Column:
-    """The great-circle distance between two places of a row, null if either is missing.
-
-    A place is named by the prefix of its `latitude` and `longitude` columns, such as `previous.` or
-    `site_`; the empty prefix is the row's own place.
-    """
-    haversine = (
-        f"pow(sin(radians({other}latitude - {one}latitude) / 2), 2)"
-        f" + cos(radians({one}latitude)) * cos(radians({other}latitude))"
-        f" * pow(sin(radians({other}longitude - {one}longitude) / 2), 2)"
-    )
+def distance_km(one: str, other: str | None = None) -> Column:
+    """The great-circle distance between two places of a row, null if either is missing."""
+    latitude, longitude = _coordinates(one)
+    other_latitude, other_longitude = _coordinates(other)
+    north = F.sin(F.radians(other_latitude - latitude) / 2) ** 2
+    east = F.sin(F.radians(other_longitude - longitude) / 2) ** 2
+    haversine = north + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * east
     # Floating-point error can push the haversine of antipodes just above 1.
-    return F.expr(f"2 * {EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
 def zone(degrees: int) -> list[Column]:
     """`zone_lat` and `zone_lon`: the south-west corner of the square zone that holds a row."""
     if degrees < 1 or degrees != int(degrees):
         raise ValueError(f"a zone is a whole number of degrees wide, not {degrees}")
+    width = int(degrees)
     return [
-        F.expr(f"floor(latitude / {int(degrees)}) * {int(degrees)} AS zone_lat"),
-        F.expr(f"floor(longitude / {int(degrees)}) * {int(degrees)} AS zone_lon"),
+        (F.floor(F.col("latitude") / width) * width).alias("zone_lat"),
+        (F.floor(F.col("longitude") / width) * width).alias("zone_lon"),
     ]
 
 
-def unit_vector(place: str = "") -> dict[str, Column]:
-    """`x`, `y` and `z` of a place on the unit sphere, where means ignore the date line."""
-    north, east = f"radians({place}latitude)", f"radians({place}longitude)"
-    return {
-        "x": F.expr(f"cos({north}) * cos({east})"),
-        "y": F.expr(f"cos({north}) * sin({east})"),
-        "z": F.expr(f"sin({north})"),
-    }
+def unit_vector(place: str | None = None) -> dict[str, Column]:
+    """`x`, `y` and `z` of a place on the unit sphere, where the date line and the poles are nothing special."""
+    north, east = map(F.radians, _coordinates(place))
+    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
 
 
-def vector_place() -> dict[str, Column]:
-    """`latitude` and `longitude` of the direction in which a row's `x`, `y` and `z` point."""
+def heading_vector(heading: Column) -> dict[str, Column]:
+    """`x`, `y` and `z` of the direction that a compass heading has at a row's place."""
+    north, east = map(F.radians, _coordinates(None))
+    northward, eastward = F.cos(F.radians(heading)), F.sin(F.radians(heading))
     return {
-        "latitude": F.expr("degrees(atan2(z, hypot(x, y)))"),
-        "longitude": F.expr("degrees(atan2(y, x))"),
+        "x": -eastward * F.sin(east) - northward * F.sin(north) * F.cos(east),
+        "y": eastward * F.cos(east) - northward * F.sin(north) * F.sin(east),
+        "z": northward * F.cos(north),
     }
+
+
+def vector_place(x: Column, y: Column, z: Column) -> dict[str, Column]:
+    """`latitude` and `longitude` of the place that a vector of any length points at."""
+    return {"latitude": F.degrees(F.atan2(z, F.hypot(x, y))), "longitude": F.degrees(F.atan2(y, x))}
+
+
+def as_struct(vector: dict[str, Column]) -> Column:
+    """The parts of a vector as one struct column."""
+    return F.struct(*(part.alias(axis) for axis, part in vector.items()))
+
+
+def squared_distance(one: Column, other: Column) -> Column:
+    """The squared length of the straight line between two structs of `x`, `y` and `z`."""
+    x, y, z = ((one[axis] - other[axis]) ** 2 for axis in AXES)
+    return x + y + z
+
+
+def _coordinates(place: str | None) -> tuple[Column, Column]:
+    prefix = f"{place}." if place else ""
+    return F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")

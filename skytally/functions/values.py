@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions import ColumnOrName
+
 # Transponder codes for a hijacking, a radio failure and a general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 
 METRES_PER_FOOT = 0.3048
 
+# No civil aircraft is faster over the ground, in metres a second; a higher reading is an error.
+TOP_SPEED = 400.0
+
 
-def trimmed(text: str) -> Column:
+def trimmed(text: ColumnOrName) -> Column:
     """Text without its padding; null if nothing else is left."""
-    return F.expr(f"nullif(trim({text}), '')")
+    return F.nullif(F.trim(text), F.lit(""))
 
 
-def address(text: str = "icao24") -> Column:
+def address(text: ColumnOrName = "icao24") -> Column:
     """A transponder address as it is matched: trimmed and lower-cased, null if empty."""
     return F.lower(trimmed(text))
 
 
-def is_finite(number: str) -> Column:
+def is_airborne() -> Column:
+    """Whether a row says that it is not on the ground. A missing flag says nothing, and gives null."""
+    return ~F.col("on_ground")
+
+
+def is_finite(number: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.expr(f"abs({number}) < double('inf')")
+    return F.abs(number) < math.inf
 
 
-def finite(number: str) -> Column:
-    """The number itself, or null in place of NaN and the infinities."""
-    return F.when(is_finite(number), F.expr(number))
+def finite(name: str) -> Column:
+    """A column of numbers with null in place of NaN and the infinities."""
+    return F.when(is_finite(name), F.col(name))
 
 
-def whole_number(text: str) -> Column:
+def whole_number(text: Column) -> Column:
     """The integer that text such as `3` or `3.0` stands for; null for `3.5` and for words."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(
-        f"coalesce(try_cast({text} AS bigint), if({number} = rint({number}), try_cast({number} AS bigint), NULL))"
-    )
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("bigint"), F.when(number == F.rint(number), number.try_cast("bigint")))
 
 
 def length_in_metres(value: str, unit: str) -> Column:
     """A positive, finite length in unit 0 (metres) or 1 (feet) as metres; otherwise null."""
-    metres = F.expr(f"CASE {unit} WHEN 0 THEN {value} WHEN 1 THEN {value} * {METRES_PER_FOOT}D END")
-    return F.when(is_finite(value) & F.expr(f"{value} > 0"), metres)
+    length = F.when(F.col(value) > 0, finite(value))
+    return F.when(F.col(unit) == 0, length).when(F.col(unit) == 1, length * METRES_PER_FOOT)

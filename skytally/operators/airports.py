@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import is_located
 from skytally.functions.values import length_in_metres
 from skytally.operators.lookup import Lookup
-from skytally.operators.ranking import greatest_per_key
+from skytally.operators.ranking import greatest_per_key, merge_greatest
 from skytally.operators.sequences import with_following, with_previous
 from skytally.operators.spatial import with_clusters
-from skytally.schemas import AIRPORTS
 from skytally.workspace import materialize
 
+# Of two rows of an airport, the one that is greater in these columns is the newer.
 _REVISION = ["updated_at", "version"]
 
+# A change in any of these begins a new period of an airport's history.
+_TRACKED = ["name", "country", "private", "longitude", "latitude"]
+
 
 def current(airports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each airport's newest revision, whole or only `api_id` and `columns`, which also settle ties."""
     known = airports.where("api_id IS NOT NULL")
     if columns is None:
         return greatest_per_key(known, ["api_id"], _REVISION)
-    newest = greatest_per_key(known.selectExpr("api_id", *_REVISION, *columns), ["api_id"], _REVISION)
-    return newest.drop(*_REVISION)
+    return greatest_per_key(known.select("api_id", *_REVISION, *columns), ["api_id"], _REVISION).drop(*_REVISION)
 
 
 def places(airports: DataFrame) -> DataFrame:
@@ -32,49 +34,43 @@ def places(airports: DataFrame) -> DataFrame:
 
 
 def changed_airports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered airports that beat their stored row, with `is_new` for those that have none."""
-    values = [name for name in AIRPORTS if name not in ("api_id", *_REVISION)]
-    revision = f"struct({', '.join(_REVISION + values)}) AS revision"
-    return (
-        stored.selectExpr("api_id", revision, "true AS is_stored")
-        .unionByName(delivered.selectExpr("api_id", revision, "false AS is_stored"))
-        .groupBy("api_id")
-        .agg(F.expr("max(revision) AS best"), F.expr("max(if(is_stored, revision, NULL)) AS held"))
-        .where("api_id IS NOT NULL AND (held IS NULL OR best > held)")
-        .selectExpr("api_id", "best.*", "held IS NULL AS is_new")
-        .selectExpr(*AIRPORTS, "is_new")
-    )
+    """The delivered airports that are new or beat their stored row, with `action` `inserted` or `updated`."""
+    merged = merge_greatest(stored, delivered.where("api_id IS NOT NULL"), "api_id", _REVISION)
+    return merged.where("action != 'kept'")
 
 
 def history(airports: DataFrame) -> DataFrame:
     """The periods in which an airport's name, country, privacy and place stayed the same."""
-    tracked = ["name", "country", "private", "longitude", "latitude"]
-    dated = airports.where("api_id IS NOT NULL AND updated_at IS NOT NULL")
-    revisions = greatest_per_key(
-        dated.selectExpr("api_id", "updated_at AS valid_from", "version", f"struct({', '.join(tracked)}) AS state"),
-        ["api_id", "valid_from"],
-        ["version"],
+    dated = airports.where("api_id IS NOT NULL AND updated_at IS NOT NULL").select(
+        "api_id", F.col("updated_at").alias("valid_from"), "version", F.struct(*_TRACKED).alias("state")
     )
-    changes = with_previous(revisions, ["api_id"], "valid_from").where("NOT state <=> previous.state").drop("previous")
-    return with_following(materialize(changes), ["api_id"], "valid_from").selectExpr(
-        "api_id", "valid_from", "`following`.valid_from AS valid_to", "`following` IS NULL AS is_current", "state.*"
+    revisions = with_previous(greatest_per_key(dated, ["api_id", "valid_from"], ["version"]), ["api_id"], "valid_from")
+    changes = materialize(revisions.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous"))
+    return with_following(changes, ["api_id"], "valid_from").select(
+        "api_id",
+        "valid_from",
+        F.col("following.valid_from").alias("valid_to"),
+        F.col("following").isNull().alias("is_current"),
+        "state.*",
     )
 
 
 def runways_and_airports(runways: DataFrame, airports: DataFrame) -> DataFrame:
     """The distinct runway rows with their airport's current name and place; `has_airport` if it is known."""
-    known = current(airports, ["name", "country", "longitude", "latitude"]).selectExpr(
-        "api_id AS airport_api_id", "name AS airport_name", "country", "longitude", "latitude", "true AS has_airport"
+    known = (
+        current(airports, ["name", "country", "longitude", "latitude"])
+        .withColumnsRenamed({"api_id": "airport_api_id", "name": "airport_name"})
+        .withColumn("has_airport", F.lit(True))
     )
     return Lookup(known, ["airport_api_id"]).join(runways.distinct()).fillna({"has_airport": False})
 
 
 def runway_summary(airports: DataFrame, runways: DataFrame) -> DataFrame:
     """Each airport with its number of runways, its longest one and whether any is lighted."""
-    per_airport = runways.groupBy(F.expr("airport_api_id AS api_id")).agg(
-        F.expr("count(DISTINCT runway_api_id) AS runway_count"),
+    per_airport = runways.groupBy(F.col("airport_api_id").alias("api_id")).agg(
+        F.count_distinct("runway_api_id").alias("runway_count"),
         F.max(length_in_metres("length_value", "length_unit")).alias("longest_m"),
-        F.expr("any(pilot_ctrl_lighting) AS lighted"),
+        F.bool_or("pilot_ctrl_lighting").alias("lighted"),
     )
     named = current(airports, ["name", "country"])
     return named.join(per_airport, "api_id", "left").fillna({"runway_count": 0, "lighted": False})
@@ -83,11 +79,11 @@ def runway_summary(airports: DataFrame, runways: DataFrame) -> DataFrame:
 def with_long_runway(sites: DataFrame, runways: DataFrame, min_length_m: float) -> DataFrame:
     """The `places` that have a runway of at least `min_length_m`."""
     long_enough = runways.where(length_in_metres("length_value", "length_unit") >= min_length_m)
-    return sites.join(long_enough.selectExpr("airport_api_id AS api_id").distinct(), "api_id")
+    return sites.join(long_enough.select(F.col("airport_api_id").alias("api_id")).distinct(), "api_id")
 
 
 def duplicate_groups(airports: DataFrame, link_km: float = 1.0) -> DataFrame:
     """Each placed airport with the group of entries that chains of at most `link_km` connect it to."""
     clustered = with_clusters(places(airports), link_km)
-    groups = clustered.groupBy("cluster").agg(F.expr("min(api_id) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = clustered.groupBy("cluster").agg(F.min("api_id").alias("group_id"), F.count("*").alias("group_size"))
     return Lookup(groups, ["cluster"]).join(clustered).select("api_id", "group_id", "group_size")

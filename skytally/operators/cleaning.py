@@ -11,12 +11,16 @@ from skytally.functions.values import address, trimmed
 
 def judge_positions(positions: DataFrame) -> DataFrame:
     """Normalise address and callsign, and add `reason`: why the row is unusable, or null."""
-    reason = """CASE
-        WHEN icao24 IS NULL THEN 'no_address'
-        WHEN (latitude BETWEEN -90 AND 90) IS NOT TRUE THEN 'bad_latitude'
-        WHEN (longitude BETWEEN -180 AND 180) IS NOT TRUE THEN 'bad_longitude' END"""
-    normalised = positions.withColumns({"icao24": address(), "callsign": trimmed("callsign")})
-    return normalised.withColumn("reason", F.expr(reason))
+
+    def is_outside(name: str, limit: int) -> Column:
+        return F.col(name).isNull() | ~F.col(name).between(-limit, limit)
+
+    reason = (
+        F.when(F.col("icao24").isNull(), "no_address")
+        .when(is_outside("latitude", 90), "bad_latitude")
+        .when(is_outside("longitude", 180), "bad_longitude")
+    )
+    return positions.withColumns({"icao24": address(), "callsign": trimmed("callsign")}).withColumn("reason", reason)
 
 
 def usable_positions(positions: DataFrame) -> DataFrame:
@@ -29,10 +33,9 @@ def rejected_positions(positions: DataFrame) -> DataFrame:
     return judge_positions(positions).where("reason IS NOT NULL")
 
 
-def retention_cutoff(positions: DataFrame, full_hours: int = 1) -> Column:
-    """The start of the newest row's hour, less `full_hours`."""
-    newest_hour = f"floor(unix_seconds(max(ingestion_time)) / {HOUR})"
-    return positions.agg(F.expr(f"timestamp_seconds(({newest_hour} - {full_hours}) * {HOUR})")).scalar()
+def retention_cutoff(newest: Column, full_hours: int = 1) -> Column:
+    """The instant from which rows are kept in full: the start of the `newest` time's hour, less `full_hours`."""
+    return F.timestamp_seconds((period_number(newest, HOUR) - full_hours) * HOUR)
 
 
 def thin_history(positions: DataFrame, cutoff: Column, interval_seconds: int = 5 * MINUTE) -> DataFrame:

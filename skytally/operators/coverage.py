@@ -11,33 +11,31 @@ from skytally.operators.sequences import with_previous
 
 def per_snapshot(positions: DataFrame) -> DataFrame:
     """Rows and distinct aircraft of each snapshot."""
-    return positions.groupBy("ingestion_time").agg(
-        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT icao24) AS aircraft")
-    )
+    snapshots = positions.groupBy("ingestion_time")
+    return snapshots.agg(F.count("*").alias("row_count"), F.count_distinct("icao24").alias("aircraft"))
 
 
 def per_hour(positions: DataFrame) -> DataFrame:
     """Rows, distinct aircraft and rows with both coordinates of each hour."""
-    hours = positions.groupBy(period_start("ingestion_time", HOUR).alias("hour")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT icao24) AS aircraft"),
-        F.expr("count(latitude, longitude) AS located"),
+    return (
+        positions.groupBy(period_start("ingestion_time", HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("icao24").alias("aircraft"),
+            F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("located"),
+        )
+        .select("hour", utc_date("hour").alias("ingestion_date"), "row_count", "aircraft", "located")
     )
-    return hours.select("hour", utc_date("hour").alias("ingestion_date"), *hours.columns[1:])
 
 
 def outages(positions: DataFrame, longer_than: float = 60) -> DataFrame:
     """Consecutive snapshots more than `longer_than` seconds apart, with their numbers of rows."""
-    snapshots = positions.groupBy("ingestion_time").agg(F.expr("count(*) AS row_count"))
-    return (
-        with_previous(snapshots, [], "ingestion_time")
-        .withColumn("gap_seconds", seconds_between("previous.ingestion_time", "ingestion_time"))
-        .where(F.col("gap_seconds") > longer_than)
-        .selectExpr(
-            "previous.ingestion_time AS gap_start",
-            "ingestion_time AS gap_end",
-            "gap_seconds",
-            "previous.row_count AS rows_before",
-            "row_count AS rows_after",
-        )
+    snapshots = positions.groupBy("ingestion_time").agg(F.count("*").alias("row_count"))
+    gaps = with_previous(snapshots, [], "ingestion_time").select(
+        F.col("previous.ingestion_time").alias("gap_start"),
+        F.col("ingestion_time").alias("gap_end"),
+        seconds_between("previous.ingestion_time", "ingestion_time").alias("gap_seconds"),
+        F.col("previous.row_count").alias("rows_before"),
+        F.col("row_count").alias("rows_after"),
     )
+    return gaps.where(F.col("gap_seconds") > longer_than)

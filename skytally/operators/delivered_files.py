@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import from_iso_text
 from skytally.functions.documents import array_elements, field_value, is_object, parse_object
+from skytally.functions.values import trimmed
 from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import greatest_per_key
 from skytally.schemas import AIRCRAFT_REFS, CONTACT_FIELDS
@@ -19,29 +20,27 @@ def csv_records(files: DataFrame, columns: list[str]) -> DataFrame:
 
     `record.misfit` is null exactly if the line has as many fields as there are columns.
     """
-    lines = files.selectExpr("file_id", r"posexplode(split(content, r'\r?\n')) AS (line_no, line)")
+    lines = files.select("file_id", F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
     record = F.from_csv("line", ", ".join(f"{name} string" for name in [*columns, "misfit"]), _CSV)
     # Behind a generator the parse cannot be copied into later filters, so each line is parsed once.
-    return lines.where("line_no > 0 AND line != ''").select(
-        "file_id", "line", F.explode(F.array(record)).alias("record")
-    )
+    parsed_once = F.explode(F.array(record))
+    return lines.where("line_no > 0 AND line != ''").select("file_id", "line", parsed_once.alias("record"))
 
 
 def aircraft_records(files: DataFrame) -> DataFrame:
     """Each line of the aircraft files with its `status`, its typed fields if it is ok, and its text."""
-    records = csv_records(files, list(AIRCRAFT_REFS)).select(
-        "*", F.expr("try_cast(record.seats AS bigint) AS seats"), from_iso_text("record.updated_at").alias("updated_at")
-    )
-    status = """CASE
-        WHEN record.misfit IS NOT NULL THEN 'field_count'
-        WHEN coalesce(trim(record.icao24), '') = '' THEN 'no_address'
-        WHEN record.seats IS NOT NULL AND seats IS NULL THEN 'bad_value'
-        WHEN record.updated_at IS NOT NULL AND updated_at IS NULL THEN 'bad_value'
-        ELSE 'ok' END"""
-    values = {name: f"record.{name}" if kind == "string" else name for name, kind in AIRCRAFT_REFS.items()}
-    return records.selectExpr("*", f"{status} AS status").selectExpr(
-        "file_id", "status", *(f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()), "line"
+    text = {name: F.col(f"record.{name}") for name in AIRCRAFT_REFS}
+    typed = text | {"seats": text["seats"].try_cast("bigint"), "updated_at": from_iso_text(text["updated_at"])}
+    status = (
+        F.when(F.col("record.misfit").isNotNull(), "field_count")
+        .when(trimmed(text["icao24"]).isNull(), "no_address")
+        .when(text["seats"].isNotNull() & typed["seats"].isNull(), "bad_value")
+        .when(text["updated_at"].isNotNull() & typed["updated_at"].isNull(), "bad_value")
+        .otherwise("ok")
     )
+    fields = (F.when(F.col("status") == "ok", value).alias(name) for name, value in typed.items())
+    records = csv_records(files, list(AIRCRAFT_REFS)).withColumn("status", status)
+    return records.select("file_id", "status", *fields, "line")
 
 
 def bad_lines(records: DataFrame) -> DataFrame:
@@ -51,12 +50,14 @@ def bad_lines(records: DataFrame) -> DataFrame:
 
 def people(files: DataFrame) -> DataFrame:
     """One row per person of the JSON files. A file that is not an array of objects gives none."""
-    arrays = files.where("file_type = 'json'").select("file_id", array_elements("content").alias("elements"))
     objects = F.when(F.forall("elements", is_object), F.col("elements"))
-    parsed = arrays.select("file_id", F.explode(objects).alias("text")).withColumn(
-        "person", parse_object("text", CONTACT_FIELDS)
+    return (
+        files.where("file_type = 'json'")
+        .select("file_id", array_elements(F.col("content")).alias("elements"))
+        .select("file_id", F.explode(objects).alias("text"))
+        .withColumn("person", parse_object("text", CONTACT_FIELDS))
+        .select("file_id", *(field_value("person", field) for field in CONTACT_FIELDS))
     )
-    return parsed.select("file_id", *(field_value("person", field) for field in CONTACT_FIELDS))
 
 
 def newest_emails(files: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def newest_emails(files: DataFrame) -> DataFrame:
     emails = (
         csv_records(files.where("file_type = 'csv'"), ["id", "email"])
         .where("record.misfit IS NULL")
-        .selectExpr("try_cast(record.id AS bigint) AS id", "file_id", "record.email AS csv_email")
+        .select(F.col("record.id").try_cast("bigint").alias("id"), "file_id", F.col("record.email").alias("csv_email"))
         .dropna()
     )
     return greatest_per_key(emails, ["id"], ["file_id"]).drop("file_id")

@@ -5,46 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import KM_PER_DEGREE, distance_km, is_located
-from skytally.functions.values import is_finite
+from skytally.functions.geo import distance_km, is_located
+from skytally.functions.values import is_airborne, is_finite
 from skytally.operators.fleet import addressed
-from skytally.operators.spatial import grid_cell, with_cells_in_reach
+from skytally.operators.spatial import with_cells_in_reach
 
 # The usual separation minima: five nautical miles and about a thousand feet.
 SEPARATION_KM = 9.26
 SEPARATION_M = 300.0
 
-# Boxes four separations wide copy a report about three times; smaller ones would shuffle far more.
-_BOX_TO_SEPARATION = 4
+# Boxes five separations wide copy a report 1.7 times. Smaller ones would shuffle more, larger ones compare more.
+_BOX_TO_SEPARATION = 5
 
 
 def close_pairs(positions: DataFrame, within_km: float = SEPARATION_KM, within_m: float = SEPARATION_M) -> DataFrame:
     """Per pair of addresses: when and how closely both limits were undercut in one snapshot.
 
-    Reports meet only if they share a snapshot and a box of airspace, so a crowded snapshot or a shared
-    address is spread over as many join keys as it has occupied boxes.
+    Each report is entered in the boxes of airspace within half the limits of it, so two close reports both
+    reach the box that holds the point between them. Reports meet only within a snapshot and a box, which
+    spreads a crowded snapshot or a shared address over as many join keys as it has occupied boxes. Both
+    sides of the join are the same rows and share one shuffle. A pair found in two boxes still counts once.
     """
-    size, layer_m = _BOX_TO_SEPARATION * within_km / KM_PER_DEGREE, _BOX_TO_SEPARATION * within_m
     reports = (
-        addressed(positions.where(is_located() & ~F.col("on_ground") & is_finite("baro_altitude")))
+        addressed(positions.where(is_located() & is_airborne() & is_finite("baro_altitude")))
         .select("ingestion_time", "icao24", "latitude", "longitude", "baro_altitude")
         .distinct()
     )
-    at_home = reports.withColumns({"cell": grid_cell(size), "layer": F.expr(f"floor(baro_altitude / {layer_m})")})
-    lowest, highest = (f"floor((baro_altitude {side} {within_m}) / {layer_m})" for side in "-+")
-    layers = f"sequence({lowest}, {highest})"
-    in_reach = with_cells_in_reach(reports, within_km, size).selectExpr("*", f"explode({layers}) AS layer")
+    altitude, layer_m = F.col("baro_altitude"), _BOX_TO_SEPARATION * within_m
+    layers = F.sequence(F.floor((altitude - within_m / 2) / layer_m), F.floor((altitude + within_m / 2) / layer_m))
+    boxed = with_cells_in_reach(reports, within_km / 2, cell_km=_BOX_TO_SEPARATION * within_km)
+    boxed = boxed.withColumn("layer", F.explode(layers))
     return (
-        at_home.alias("a")
-        .join(in_reach.alias("b").hint("merge"), ["ingestion_time", "cell", "layer"])
-        .where(f"a.icao24 < b.icao24 AND abs(a.baro_altitude - b.baro_altitude) < {within_m}")
-        .withColumn("distance_km", distance_km("a.", "b."))
+        boxed.alias("a")
+        .join(boxed.alias("b").hint("merge"), ["ingestion_time", "cell", "layer"])
+        .where("a.icao24 < b.icao24")
+        .where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) < within_m)
+        .withColumn("distance_km", distance_km("a", "b"))
         .where(F.col("distance_km") < within_km)
-        .groupBy(F.expr("a.icao24 AS icao24_a"), F.expr("b.icao24 AS icao24_b"))
+        .groupBy(F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"))
         .agg(
-            F.expr("count(DISTINCT ingestion_time) AS snapshots"),
-            F.expr("min(ingestion_time) AS first_time"),
-            F.expr("max(ingestion_time) AS last_time"),
-            F.expr("min(distance_km) AS min_distance_km"),
+            F.count_distinct("ingestion_time").alias("snapshots"),
+            F.min("ingestion_time").alias("first_time"),
+            F.max("ingestion_time").alias("last_time"),
+            F.min("distance_km").alias("min_distance_km"),
         )
     )

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from skytally.functions.values import address
 from skytally.operators.indicators import continents
 from skytally.operators.lookup import Lookup
-from skytally.operators.ranking import greatest_per_key
+from skytally.operators.ranking import greatest_per_key, merge_greatest
 from skytally.operators.sequences import as_of_join
 from skytally.schemas import AIRCRAFT_REFS
 
+# An airline's callsign is its three-letter code followed by a flight number.
+_AIRLINE_CALLSIGN = "^[A-Z]{3}[0-9]"
+
 
 def addressed(rows: DataFrame) -> DataFrame:
     """The rows that have an address, with `icao24` in the form in which addresses are matched."""
@@ -25,7 +28,7 @@ def current_entries(aircraft_refs: DataFrame) -> DataFrame:
 
 def aircraft_details(aircraft_refs: DataFrame, columns: list[str]) -> Lookup:
     """Some columns of the current entries, for `with_details`."""
-    return Lookup(current_entries(aircraft_refs).selectExpr("icao24 AS address", *columns), ["address"])
+    return Lookup(current_entries(aircraft_refs).select(F.col("icao24").alias("address"), *columns), ["address"])
 
 
 def with_details(rows: DataFrame, details: Lookup) -> DataFrame:
@@ -34,17 +37,20 @@ def with_details(rows: DataFrame, details: Lookup) -> DataFrame:
 
 
 def airline_names(airlines: DataFrame) -> Lookup:
-    """`airline_name` by `airline_code`. Of several airlines with one code, an active one wins."""
-    preferred = "min(struct(active IS NOT TRUE, airline_name IS NULL, airline_name)).airline_name AS airline_name"
-    return Lookup(airlines.groupBy("airline_code").agg(F.expr(preferred)), ["airline_code"])
+    """`airline_name` by `airline_code`. Of several airlines with one code, an active one wins, then a named one."""
+    preference = F.struct(~F.col("active").eqNullSafe(True), F.col("airline_name").isNull(), "airline_name")
+    names = airlines.groupBy("airline_code").agg(F.min(preference)["airline_name"].alias("airline_name"))
+    return Lookup(names, ["airline_code"])
 
 
 def enrich(positions: DataFrame, aircraft_refs: DataFrame, airlines: DataFrame, countries: DataFrame) -> DataFrame:
     """Every position with its aircraft, airline and continent."""
-    entries = current_entries(aircraft_refs).selectExpr(
-        "icao24 AS address", "registration", "model", "category", "operator_code", "operator_code AS airline_code"
+    entries = current_entries(aircraft_refs).select(
+        F.col("icao24").alias("address"), "registration", "model", "category", "operator_code"
     )
-    details = Lookup(airline_names(airlines).join(entries).drop("airline_code"), ["address"])
+    # The airline is added to the list, not to the positions, which saves the large table one join.
+    operated = airline_names(airlines).join(entries.withColumn("airline_code", F.col("operator_code")))
+    details = Lookup(operated.drop("airline_code"), ["address"])
     return continents(countries).join(with_details(positions, details))
 
 
@@ -52,25 +58,25 @@ def entries_at_report_time(positions: DataFrame, aircraft_refs: DataFrame) -> Da
     """Each sighting of an address with the registration and operator that held at that moment."""
     sightings = addressed(positions).select("icao24", "ingestion_time").distinct()
     entries = addressed(aircraft_refs).select("icao24", "updated_at", "registration", "operator_code")
-    return as_of_join(sightings, entries, "icao24", "ingestion_time", "updated_at").selectExpr(
-        "icao24", "ingestion_time", "entry.registration", "entry.operator_code", "entry.updated_at AS entry_time"
+    return as_of_join(sightings, entries, "icao24", "ingestion_time", "updated_at").select(
+        *sightings.columns, "entry.registration", "entry.operator_code", F.col("entry.updated_at").alias("entry_time")
     )
 
 
 def reconcile(positions: DataFrame, aircraft_refs: DataFrame) -> DataFrame:
     """Each address that was seen or is listed, and which of the two holds."""
-    seen = addressed(positions).selectExpr("icao24", "ingestion_time", "false AS listed")
-    listed = addressed(aircraft_refs).selectExpr("icao24", "true AS listed")
-    status = "CASE WHEN entries = 0 THEN 'unlisted' WHEN reports = 0 THEN 'never_seen' ELSE 'matched' END AS status"
+    seen = addressed(positions).select("icao24", "ingestion_time", F.lit(False).alias("listed"))
+    listed = addressed(aircraft_refs).select("icao24", F.lit(True).alias("listed"))
+    status = F.when(F.col("entries") == 0, "unlisted").when(F.col("reports") == 0, "never_seen").otherwise("matched")
     return (
         seen.unionByName(listed, allowMissingColumns=True)
         .groupBy("icao24")
         .agg(
-            F.expr("count_if(NOT listed) AS reports"),
-            F.expr("count_if(listed) AS entries"),
-            F.expr("max(ingestion_time) AS last_seen"),
+            F.count_if(~F.col("listed")).alias("reports"),
+            F.count_if("listed").alias("entries"),
+            F.max("ingestion_time").alias("last_seen"),
         )
-        .selectExpr("icao24", status, "reports", "entries", "last_seen")
+        .select("icao24", status.alias("status"), "reports", "entries", "last_seen")
     )
 
 
@@ -78,32 +84,23 @@ def rank_airlines(positions: DataFrame, airlines: DataFrame) -> DataFrame:
     """Traffic per airline code, the three letters before a callsign's flight number, ranked by aircraft."""
     per_code = (
         positions.groupBy("callsign", "icao24")
-        .agg(F.expr("count(*) AS reports"))
-        .withColumn("callsign", F.expr("upper(trim(callsign))"))
-        .where("callsign rlike '^[A-Z]{3}[0-9]'")
-        .groupBy(F.expr("left(callsign, 3) AS airline_code"))
+        .agg(F.count("*").alias("reports"))
+        .withColumn("callsign", F.upper(F.trim("callsign")))
+        .where(F.col("callsign").rlike(_AIRLINE_CALLSIGN))
+        .groupBy(F.substring("callsign", 1, 3).alias("airline_code"))
         .agg(
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(DISTINCT callsign) AS callsigns"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
+            F.sum("reports").alias("reports"),
+            F.count_distinct("callsign").alias("callsigns"),
+            F.count_distinct("icao24").alias("aircraft"),
         )
     )
     # There are at most 26**3 codes, so one task can rank them all.
     ranked = per_code.withColumn("fleet_rank", F.rank().over(Window.orderBy(F.desc("aircraft"))).cast("bigint"))
-    return airline_names(airlines).join(ranked).selectExpr("airline_code", "airline_name", *ranked.columns[1:])
+    named = airline_names(airlines).join(ranked)
+    return named.select("airline_code", "airline_name", "reports", "callsigns", "aircraft", "fleet_rank")
 
 
 def merge_entries(aircraft_refs: DataFrame, delivered: DataFrame) -> DataFrame:
     """The newest of the stored and delivered entries per address, with the `action` that led to it."""
-    candidates = aircraft_refs.selectExpr(*AIRCRAFT_REFS, "true AS is_stored").unionByName(
-        delivered.selectExpr(*AIRCRAFT_REFS, "false AS is_stored")
-    )
-    values = [name for name in AIRCRAFT_REFS if name not in ("icao24", "updated_at")]
-    entry = f"struct(updated_at, {', '.join(values)})"
-    action = "CASE WHEN held IS NULL THEN 'inserted' WHEN best > held THEN 'updated' ELSE 'kept' END AS action"
-    return (
-        addressed(candidates)
-        .groupBy("icao24")
-        .agg(F.expr(f"max({entry}) AS best"), F.expr(f"max(if(is_stored, {entry}, NULL)) AS held"))
-        .selectExpr("icao24", *(f"best.{name}" for name in values), "best.updated_at", action)
-    )
+    stored = addressed(aircraft_refs).select(*AIRCRAFT_REFS)
+    return merge_greatest(stored, addressed(delivered), "icao24", ["updated_at"])

@@ -7,42 +7,35 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, seconds_between
 from skytally.functions.geo import distance_km, is_located
-from skytally.functions.values import EMERGENCY_SQUAWKS, finite, is_finite, trimmed
-from skytally.operators.sequences import number_sessions, session_slot, steps, with_margins, with_previous
+from skytally.functions.values import EMERGENCY_SQUAWKS, finite, is_airborne, is_finite, trimmed
+from skytally.operators.sequences import number_sessions, session_slot, span, steps, with_margins, with_previous
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
 from skytally.workspace import materialize
 
-_SPAN = ("min(ingestion_time) AS first_seen", "max(ingestion_time) AS last_seen")
-_JOINED_SPANS = ("min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
+_LEG = ["icao24", "leg_no"]
 
 
 def legs(positions: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) -> DataFrame:
-    """Cut each address's history at its silences, and describe every leg."""
-    leg = ["icao24", "leg_no"]
+    """Cut each address's history at its silences, and describe every leg.
+
+    Reports are summarised per slot of the clock first, and only those summaries are joined into legs.
+    """
     reports = positions.where("icao24 IS NOT NULL")
     slots = materialize(number_sessions(_leg_slots(reports, max_gap), ["icao24"], max_gap, "leg_no"))
-    earlier = Window.partitionBy(*leg).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    bridge = F.coalesce(distance_km("came_from.", "first_point."), F.lit(0.0))
+    earlier = Window.partitionBy(*_LEG).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    between_slots_km = F.coalesce(distance_km("came_from", "first_point"), F.lit(0.0))
     figures = (
         slots.withColumn("came_from", F.last("last_point", ignorenulls=True).over(earlier))
-        .groupBy(*leg)
+        .groupBy(*_LEG)
         .agg(
-            *map(F.expr, (*_JOINED_SPANS, "sum(snapshots) AS snapshots", "max(max_altitude) AS max_altitude")),
-            F.sum(F.col("distance_km") + bridge).alias("distance_km"),
+            *span("first_seen", "last_seen"),
+            F.sum("snapshots").alias("snapshots"),
+            F.max("max_altitude").alias("max_altitude"),
+            F.sum(F.col("distance_km") + between_slots_km).alias("distance_km"),
         )
     )
-    callsigns = (
-        reports.select("icao24", "ingestion_time", trimmed("callsign").alias("callsign"))
-        .where("callsign IS NOT NULL")
-        .groupBy("icao24", session_slot("ingestion_time", max_gap), "callsign")
-        .agg(F.expr("count(DISTINCT ingestion_time) AS seen"))
-        .join(slots.select("slot", *leg), ["icao24", "slot"])
-        .groupBy(*leg, "callsign")
-        .agg(F.expr("sum(seen) AS seen"))
-        .groupBy(*leg)
-        .agg(F.expr("min(struct(-seen, callsign)).callsign AS callsign"))
-    )
-    return figures.join(callsigns, leg, "left").selectExpr("* EXCEPT (distance_km)", "distance_km")
+    described = figures.join(_leg_callsigns(reports, slots, max_gap), _LEG, "left")
+    return described.select(*_LEG, "first_seen", "last_seen", "snapshots", "max_altitude", "callsign", "distance_km")
 
 
 def ground_changes(positions: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) -> DataFrame:
@@ -50,16 +43,16 @@ def ground_changes(positions: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) ->
     flags = (
         positions.where("icao24 IS NOT NULL AND on_ground IS NOT NULL")
         .groupBy("icao24", "ingestion_time")
-        .agg(F.expr("any(on_ground) AS on_ground"))
+        .agg(F.bool_or("on_ground").alias("on_ground"))
     )
     return (
         steps(flags, ["icao24"], "ingestion_time", max_gap)
         .where("on_ground != previous.on_ground")
-        .selectExpr(
+        .select(
             "icao24",
-            "ingestion_time AS event_time",
-            "previous.ingestion_time AS previous_time",
-            "if(on_ground, 'landing', 'takeoff') AS event",
+            F.col("ingestion_time").alias("event_time"),
+            F.col("previous.ingestion_time").alias("previous_time"),
+            F.when(F.col("on_ground"), "landing").otherwise("takeoff").alias("event"),
         )
     )
 
@@ -68,11 +61,11 @@ def emergencies(positions: DataFrame, max_gap: int = 600) -> DataFrame:
     """The periods in which an address kept sending one emergency code."""
     keys = ["icao24", "squawk"]
     slots = (
-        positions.where(F.col("squawk").isin(*EMERGENCY_SQUAWKS) & F.expr("icao24 IS NOT NULL"))
+        positions.where(F.col("squawk").isin(*EMERGENCY_SQUAWKS) & F.col("icao24").isNotNull())
         .groupBy(*keys, session_slot("ingestion_time", max_gap))
         .agg(
-            *map(F.expr, _SPAN),
-            F.expr("count(DISTINCT ingestion_time) AS snapshots"),
+            *span("ingestion_time"),
+            F.count_distinct("ingestion_time").alias("snapshots"),
             F.min(finite("baro_altitude")).alias("min_altitude"),
         )
     )
@@ -80,10 +73,10 @@ def emergencies(positions: DataFrame, max_gap: int = 600) -> DataFrame:
         number_sessions(slots, keys, max_gap, "episode")
         .groupBy(*keys, "episode")
         .agg(
-            F.expr("min(first_seen) AS started"),
-            F.expr("max(last_seen) AS ended"),
-            F.expr("sum(snapshots) AS snapshots"),
-            F.expr("min(min_altitude) AS min_altitude"),
+            F.min("first_seen").alias("started"),
+            F.max("last_seen").alias("ended"),
+            F.sum("snapshots").alias("snapshots"),
+            F.min("min_altitude").alias("min_altitude"),
         )
         .drop("episode")
     )
@@ -94,51 +87,62 @@ def contact_spans(positions: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) -> D
     return (
         positions.where("icao24 IS NOT NULL")
         .groupBy("icao24", session_slot("ingestion_time", max_gap))
-        .agg(*map(F.expr, (*_SPAN, "count(*) AS reports", "count_if(NOT on_ground) AS airborne_reports")))
+        .agg(
+            *span("ingestion_time"),
+            F.count("*").alias("reports"),
+            F.count_if(is_airborne()).alias("airborne_reports"),
+        )
         .drop("slot")
     )
 
 
 def join_contacts(spans: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) -> DataFrame:
     """Join spans into sessions. Sessions are spans too, so earlier results can be joined with new spans."""
-    counts = ("sum(reports) AS reports", "sum(airborne_reports) AS airborne_reports")
-    numbered = number_sessions(spans, ["icao24"], max_gap, "session")
-    return numbered.groupBy("icao24", "session").agg(*map(F.expr, (*_JOINED_SPANS, *counts))).drop("session")
+    return (
+        number_sessions(spans, ["icao24"], max_gap, "session")
+        .groupBy("icao24", "session")
+        .agg(
+            *span("first_seen", "last_seen"),
+            F.sum("reports").alias("reports"),
+            F.sum("airborne_reports").alias("airborne_reports"),
+        )
+        .drop("session")
+    )
 
 
 def altitude_readings(positions: DataFrame) -> DataFrame:
     """One finite `baro_altitude` per address and snapshot, the greatest of several."""
-    usable = positions.where(is_finite("baro_altitude") & F.expr("icao24 IS NOT NULL"))
-    return usable.groupBy("icao24", "ingestion_time").agg(F.expr("max(baro_altitude) AS baro_altitude"))
+    usable = positions.where(is_finite("baro_altitude") & F.col("icao24").isNotNull())
+    return usable.groupBy("icao24", "ingestion_time").agg(F.max("baro_altitude").alias("baro_altitude"))
 
 
 def altitude_jumps(positions: DataFrame, min_change_m: float = 500.0, max_rate: float = 50.0) -> DataFrame:
     """Consecutive readings that differ by more than `min_change_m` and `max_rate` metres a second."""
-    pairs = with_previous(altitude_readings(positions), ["icao24"], "ingestion_time").selectExpr(
+    pairs = with_previous(altitude_readings(positions), ["icao24"], "ingestion_time").select(
         "icao24",
-        "ingestion_time AS alert_time",
-        "previous.ingestion_time AS previous_time",
-        "baro_altitude AS altitude",
-        "previous.baro_altitude AS previous_altitude",
+        F.col("ingestion_time").alias("alert_time"),
+        F.col("previous.ingestion_time").alias("previous_time"),
+        F.col("baro_altitude").alias("altitude"),
+        F.col("previous.baro_altitude").alias("previous_altitude"),
     )
-    change = F.expr("abs(altitude - previous_altitude)")
+    change = F.abs(F.col("altitude") - F.col("previous_altitude"))
     return pairs.where((change > min_change_m) & (change > max_rate * seconds_between("previous_time", "alert_time")))
 
 
 def signals_and_ground_reports(positions: DataFrame) -> DataFrame:
     """Airborne emergency signals with their `squawk`, and reports from the ground with a null one."""
-    signal = ~F.col("on_ground") & F.col("squawk").isin(*EMERGENCY_SQUAWKS)
-    relevant = positions.where(F.expr("icao24 IS NOT NULL") & (F.col("on_ground") | signal))
-    return relevant.selectExpr("icao24", "ingestion_time", "if(on_ground, NULL, squawk) AS squawk")
+    is_signal = is_airborne() & F.col("squawk").isin(*EMERGENCY_SQUAWKS)
+    relevant = positions.where(F.col("icao24").isNotNull() & (F.col("on_ground") | is_signal))
+    return relevant.select("icao24", "ingestion_time", F.when(is_signal, F.col("squawk")).alias("squawk"))
 
 
 def ground_after_signals(reports: DataFrame, max_wait: int = HOUR) -> DataFrame:
     """Each signal of `signals_and_ground_reports` with the next ground report within `max_wait` seconds."""
-    flagged = reports.distinct().withColumn("on_ground", F.expr("squawk IS NULL"))
+    flagged = reports.distinct().withColumn("on_ground", F.col("squawk").isNull())
     return (
         with_next_ground(with_margins(flagged, "ingestion_time", after=max_wait), max_wait)
         .where("_own AND NOT on_ground")
-        .selectExpr("icao24", "ingestion_time AS signal_time", "squawk", "ground_time")
+        .select("icao24", F.col("ingestion_time").alias("signal_time"), "squawk", "ground_time")
     )
 
 
@@ -148,32 +152,49 @@ def with_next_ground(sliced: DataFrame, max_wait: int) -> DataFrame:
     The rows must be in slices with a margin of that length after them.
     """
     # Among rows of one time the airborne come first, so they see only ground rows that are strictly later.
-    later = Window.partitionBy("icao24", "_slice").orderBy(F.desc("ingestion_time"), "on_ground")
-    next_ground = F.expr("min(if(on_ground, ingestion_time, NULL))").over(
-        later.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = (
+        Window.partitionBy("icao24", "_slice")
+        .orderBy(F.desc("ingestion_time"), "on_ground")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    next_ground = F.min(F.when(F.col("on_ground"), F.col("ingestion_time"))).over(later)
     soon = F.when(seconds_between("ingestion_time", "ground_time") <= max_wait, F.col("ground_time"))
     return sliced.withColumn("ground_time", next_ground).withColumn("ground_time", soon)
 
 
 def _leg_slots(reports: DataFrame, max_gap: int) -> DataFrame:
     """Per address and slot: its span, its top altitude, its end points and the distance flown between them."""
-    snapshots = (
-        reports.groupBy("icao24", "ingestion_time")
-        .agg(
-            F.min(F.when(is_located(), F.struct("ingestion_time", "latitude", "longitude"))).alias("point"),
-            F.max(finite("baro_altitude")).alias("altitude"),
-        )
-        .select("*", session_slot("ingestion_time", max_gap))
+    snapshots = reports.groupBy("icao24", "ingestion_time").agg(
+        F.min(F.when(is_located(), F.struct("ingestion_time", "latitude", "longitude"))).alias("point"),
+        F.max(finite("baro_altitude")).alias("altitude"),
     )
     earlier = Window.partitionBy("icao24", "slot").orderBy("ingestion_time").rowsBetween(Window.unboundedPreceding, -1)
-    figures = ("count(*) AS snapshots", "max(altitude) AS max_altitude")
-    ends = ("min(point) AS first_point", "max(point) AS last_point")
     return (
-        snapshots.withColumn("previous", F.last("point", ignorenulls=True).over(earlier))
+        snapshots.select("*", session_slot("ingestion_time", max_gap))
+        .withColumn("previous", F.last("point", ignorenulls=True).over(earlier))
         .groupBy("icao24", "slot")
         .agg(
-            *map(F.expr, (*_SPAN, *figures, *ends)),
-            F.coalesce(F.sum(distance_km("previous.", "point.")), F.lit(0.0)).alias("distance_km"),
+            *span("ingestion_time"),
+            F.count("*").alias("snapshots"),
+            F.max("altitude").alias("max_altitude"),
+            F.min("point").alias("first_point"),
+            F.max("point").alias("last_point"),
+            F.coalesce(F.sum(distance_km("previous", "point")), F.lit(0.0)).alias("distance_km"),
         )
     )
+
+
+def _leg_callsigns(reports: DataFrame, slots: DataFrame, max_gap: int) -> DataFrame:
+    """The callsign that most of a leg's snapshots carry; of equally common ones, the smallest."""
+    commonest = F.min(F.struct(-F.col("seen"), "callsign"))["callsign"]
+    return (
+        reports.select("icao24", "ingestion_time", trimmed("callsign").alias("callsign"))
+        .where("callsign IS NOT NULL")
+        .groupBy("icao24", session_slot("ingestion_time", max_gap), "callsign")
+        .agg(F.count_distinct("ingestion_time").alias("seen"))
+        .join(slots.select("slot", *_LEG), ["icao24", "slot"])
+        .groupBy(*_LEG, "callsign")
+        .agg(F.sum("seen").alias("seen"))
+        .groupBy(*_LEG)
+        .agg(commonest.alias("callsign"))
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from skytally.operators.lookup import Lookup
 from skytally.workspace import materialize, materialize_and_measure
 
+# A task holds this many Arrow batches of edges at a time: five million edges at Spark's default batch size.
+_BATCHES_PER_CONTRACTION = 500
+
 _LEVELS_PER_MERGE = 8
 
 
@@ -21,21 +25,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass contracts what every partition can see by itself, then applies the large-star and small-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-    grows with the logarithm of a component's size, not with the length of its chains.
+    grows with the logarithm of a component's size, not with the length of its chains, and is smallest if
+    neighbouring edges arrive in the same partition.
     """
     edges = edges.toDF("child", "parent")
     while True:
-        forest = materialize(edges.distinct().mapInArrow(_contract, "child bigint, parent bigint"))
-        ends = forest.selectExpr("inline(array(struct(child, parent), struct(parent AS child, NULL AS parent)))")
+        forest = materialize(edges.mapInArrow(_contract, "child bigint, parent bigint"))
+        as_child = forest.select(F.col("child").alias("node"), "parent")
+        as_parent = forest.select(F.col("parent").alias("node"))
         nodes, measured = materialize_and_measure(
-            ends.groupBy(F.col("child").alias("node")).agg(
-                F.min("parent").alias("parent"), F.count("*").alias("links")
-            ),
-            unsettled=F.expr("count_if(parent IS NOT NULL AND links > 1)"),
+            as_child.unionByName(as_parent, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("parent").alias("parent"), F.count("*").alias("links")),
+            unsettled=F.count_if(F.col("parent").isNotNull() & (F.col("links") > 1)),
         )
+        # Once every node that has a parent has no other link, each component is one star around its root.
         if not measured["unsettled"]:
-            return nodes.selectExpr("node", "coalesce(parent, node) AS component")
-        edges = _small_star(_large_star(forest, nodes))
+            return nodes.select("node", F.coalesce("parent", "node").alias("component"))
+        edges = _small_star(_large_star(forest, nodes)).distinct()
+
+
+def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`. A node without edges is a component of its own."""
+    components = Lookup(connected_components(edges), ["node"])
+    return components.join(rows).withColumn("component", F.coalesce("component", "node"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -44,76 +57,76 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without outgoing edges shares its score evenly among all nodes.
     """
     edges = materialize(edges.toDF("node", "target", "weight"))
-    ends = edges.select("node", "weight").unionByName(edges.selectExpr("target AS node", "0 AS weight"))
-    outgoing = Lookup(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), ["node"], nodes=F.count("*"))
-    node_count = outgoing.measured["nodes"]
+    targets = edges.select(F.col("target").alias("node"), F.lit(0).alias("weight"))
+    totals = edges.select("node", "weight").unionByName(targets).groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    nodes = Lookup(totals, ["node"], count=F.count("*"))
+    node_count = nodes.measured["count"]
     if not node_count:
-        return outgoing.table.selectExpr("node", "0D AS score")
+        return nodes.table.select("node", F.lit(0.0).alias("score"))
+
+    shares = nodes.join(edges, "inner").select("node", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
     # An idle link to itself keeps a node that nothing leads to in every iteration.
-    links = materialize(
-        outgoing.join(edges, "inner")
-        .selectExpr("node", "target", "weight / outgoing AS share")
-        .unionByName(outgoing.table.selectExpr("node", "node AS target", "0D AS share"))
-        .hint("rebalance")
-    )
-    scored, result, score = links, outgoing.table, f"{1 / node_count!r}D"
+    idle = nodes.table.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    links = materialize(shares.unionByName(idle).hint("rebalance"))
+
+    scored_links, scored_nodes, score = links, nodes.table, F.lit(1 / node_count)
     for _ in range(iterations):
-        passed_on = scored.selectExpr("target AS node", f"share * ({score}) AS flow")
-        inflows = Lookup(
-            passed_on.groupBy("node").agg(F.expr("sum(flow) AS inflow")), ["node"], total=F.expr("sum(inflow)")
-        )
+        inflow = F.sum(F.col("share") * score).alias("inflow")
+        arrived = scored_links.groupBy(F.col("target").alias("node")).agg(inflow)
+        inflows = Lookup(arrived, ["node"], total=F.sum("inflow"))
         # What did not flow along a link, by damping or for lack of one, is shared evenly.
         even_share = (1 - damping * inflows.measured["total"]) / node_count
-        scored, result, score = inflows.join(links, "inner"), inflows.table, f"{even_share!r}D + {damping!r}D * inflow"
-    return result.selectExpr("node", f"{score} AS score")
+        score = even_share + damping * F.col("inflow")
+        scored_links, scored_nodes = inflows.join(links, "inner"), inflows.table
+    return scored_nodes.select("node", score.alias("score"))
 
 
 def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """`node` and `hops`, the fewest directed edges that lead to it from a start, for all reachable nodes."""
+    """`node` and `hops`, the fewest directed edges that lead to it from a start, for all reachable nodes.
+
+    This is a breadth-first search in which each level joins only its newly found nodes with the edges.
+    """
     edges = materialize(edges.toDF("node", "target"))
     found = starts.toDF("node")
-    reached: list[DataFrame] = []
-    hops = 0
-    while True:
-        frontier = Lookup(found, ["node"], nodes=F.count("*"))
-        reached.append(frontier.table.selectExpr("node", f"{hops}L AS hops"))
-        seen = reduce(DataFrame.unionByName, reached)
-        if not frontier.measured["nodes"]:
-            return seen
-        if len(reached) > _LEVELS_PER_MERGE:
-            seen = materialize(seen.hint("rebalance"))
-            reached = [seen]
-        hops += 1
-        offered = frontier.join(edges, "semi").selectExpr("target AS node", f"{hops}L AS hops")
-        shortest = offered.unionByName(seen).groupBy("node").agg(F.expr("min(hops) AS hops"))
-        found = shortest.where(f"hops = {hops}").select("node")
+    levels: list[DataFrame] = []
+    for hops in count():
+        frontier = Lookup(found, ["node"], count=F.count("*"))
+        levels.append(frontier.table.withColumn("hops", F.lit(hops).cast("bigint")))
+        reached = reduce(DataFrame.unionByName, levels)
+        if not frontier.measured["count"]:
+            return reached
+        if len(levels) > _LEVELS_PER_MERGE:
+            reached = materialize(reached.hint("rebalance"))
+            levels = [reached]
+        offered = frontier.join(edges, "semi").select(F.col("target").alias("node"))
+        known = offered.unionByName(reached, allowMissingColumns=True).groupBy("node").agg(F.min("hops").alias("hops"))
+        found = known.where("hops IS NULL").select("node")
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
-    smallest = Lookup(nodes.where("parent IS NOT NULL").selectExpr("node AS parent", "parent AS smallest"), ["parent"])
-    return materialize(smallest.join(edges).selectExpr("child", "coalesce(smallest, parent) AS parent"))
+    parents = nodes.where("parent IS NOT NULL").select(F.col("node").alias("parent"), F.col("parent").alias("smallest"))
+    handed = Lookup(parents, ["parent"]).join(edges)
+    return materialize(handed.select("child", F.coalesce("smallest", "parent").alias("parent")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
     smallest = Lookup(edges.groupBy("child").agg(F.min("parent").alias("smallest")), ["child"])
-    return smallest.join(edges, "inner").selectExpr(
-        "if(parent = smallest, child, parent) AS child", "smallest AS parent"
-    )
+    handed = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
+    return smallest.join(edges, "inner").select(handed.alias("child"), F.col("smallest").alias("parent"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by edges from each node to the smallest node they connect it with."""
-    pieces = [np.stack([batch["child"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
-    if not pieces:
-        return
-    nodes, ends = np.unique(np.hstack(pieces), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    has_parent = nodes != nodes[root]
-    yield pa.record_batch({"child": nodes[has_parent], "parent": nodes[root][has_parent]})
+    """Replace edges by edges from each node to the smallest node that they connect it with."""
+    while held := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+        edges = pa.Table.from_batches(held)
+        nodes, ends = np.unique([edges["child"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
+        ends = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        has_parent = nodes != nodes[root]
+        yield pa.record_batch({"child": nodes[has_parent], "parent": nodes[root][has_parent]})

@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, MINUTE, period_start
-from skytally.functions.values import finite, is_finite
+from skytally.functions.clock import HOUR, MINUTE, period_start, plus_seconds
+from skytally.functions.values import finite, is_airborne, is_finite
 from skytally.operators.lookup import Lookup
-from skytally.operators.panels import newest_snapshot, newest_time
+from skytally.operators.panels import newest_snapshot
 
 ALTITUDE_MISMATCH_M = 300.0
 
-# A flight is active when a row says that it is not on the ground; a missing flag says nothing.
-_ACTIVE_FLIGHTS = "count(DISTINCT if(NOT on_ground, icao24, NULL)) AS active_flights"
+_MOVING_MEAN_MINUTES = 5
+_SPEED_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
+_QUANTILE_ACCURACY = 2000
 
 
 def continents(countries: DataFrame) -> Lookup:
     """`continent` by `origin_country`."""
-    names = countries.groupBy(F.expr("country_name AS origin_country"))
-    return Lookup(names.agg(F.expr("min(continent) AS continent")), ["origin_country"])
+    names = countries.groupBy(F.col("country_name").alias("origin_country"))
+    return Lookup(names.agg(F.min("continent").alias("continent")), ["origin_country"])
 
 
 def active_by_country(positions: DataFrame) -> DataFrame:
     """The airborne aircraft of the newest snapshot per country of origin."""
-    airborne = newest_snapshot(positions).where("NOT on_ground AND icao24 IS NOT NULL")
-    return airborne.groupBy("origin_country").agg(F.expr(_ACTIVE_FLIGHTS))
+    airborne = newest_snapshot(positions).where(is_airborne() & F.col("icao24").isNotNull())
+    return airborne.groupBy("origin_country").agg(_active_flights())
 
 
 def active_total(positions: DataFrame) -> DataFrame:
     """The time of the newest snapshot and its number of airborne aircraft."""
-    return newest_snapshot(positions).agg(F.expr("max(ingestion_time) AS snapshot_time"), F.expr(_ACTIVE_FLIGHTS))
+    return newest_snapshot(positions).agg(F.max("ingestion_time").alias("snapshot_time"), _active_flights())
 
 
 def altitudes_disagree(limit_m: float = ALTITUDE_MISMATCH_M) -> Column:
@@ -52,44 +53,39 @@ def inconsistent_altitudes(
 
 def recent_minutes(positions: DataFrame, minutes: int = 60) -> DataFrame:
     """Aircraft, active flights and mean airborne speeds for each of the last minutes, silent ones too."""
-    smoothing = 5
-    last_minute = period_start("newest", MINUTE)
-    newest = newest_time(positions)
-    first_needed = positions.agg(
-        F.expr(f"timestamp_seconds((floor(unix_seconds(max(ingestion_time)) / 60) - {minutes + smoothing - 2}) * 60)")
-    ).scalar()
-    speed = F.when(~F.col("on_ground"), finite("velocity"))
+    lead_in = _MOVING_MEAN_MINUTES - 1
+    last_minute = period_start(F.max("ingestion_time"), MINUTE)
+    first_needed = positions.agg(plus_seconds(last_minute, -MINUTE * (minutes + lead_in - 1))).scalar()
     per_minute = (
         positions.where(F.col("ingestion_time") >= first_needed)
         .groupBy(period_start("ingestion_time", MINUTE).alias("minute"), "icao24")
-        .agg(F.expr("any(NOT on_ground) AS flew"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
+        .agg(F.bool_or(is_airborne()).alias("flew"), *_speed_parts(_airborne_speed()))
         .groupBy("minute")
         .agg(
-            F.expr("count(icao24) AS aircraft"),
-            F.expr("count(if(flew, icao24, NULL)) AS active_flights"),
-            F.expr("sum(speed_sum) AS speed_sum"),
-            F.expr("sum(speeds) AS speeds"),
+            F.count("icao24").alias("aircraft"),
+            F.count(F.when(F.col("flew"), F.col("icao24"))).alias("active_flights"),
+            *_sums("speed_sum", "speeds"),
         )
     )
     # Each minute also counts towards the moving mean of the minutes after it.
-    shares = per_minute.selectExpr("*", f"explode(sequence(0, {smoothing - 1})) AS age").selectExpr(
-        "*", "timestamp_seconds(unix_seconds(minute) + 60 * age) AS time_bucket"
-    )
-    shown = (
-        positions.sparkSession.range(minutes, numPartitions=1)
-        .withColumn("newest", newest)
-        .withColumn("last_minute", last_minute)
-        .selectExpr("timestamp_seconds(unix_seconds(last_minute) - 60 * id) AS time_bucket", "true AS shown")
+    shares = per_minute.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lead_in))))
+    shares = shares.withColumn("time_bucket", plus_seconds("minute", MINUTE * F.col("age")))
+    shown = positions.sparkSession.range(lead_in, lead_in + minutes, numPartitions=1).select(
+        plus_seconds(first_needed, MINUTE * F.col("id")).alias("time_bucket"), F.lit(True).alias("shown")
     )
+
+    def own(name: str) -> Column:
+        return F.sum(F.when(F.col("age") == 0, F.col(name)).otherwise(0))
+
     return (
         shares.unionByName(shown, allowMissingColumns=True)
         .groupBy("time_bucket")
         .agg(
-            F.expr("sum(if(age = 0, aircraft, 0)) AS aircraft"),
-            F.expr("sum(if(age = 0, active_flights, 0)) AS active_flights"),
-            F.expr("try_divide(sum(if(age = 0, speed_sum, 0)), sum(if(age = 0, speeds, 0))) AS avg_velocity"),
-            F.expr("try_divide(sum(speed_sum), sum(speeds)) AS avg_velocity_5min"),
-            F.expr("any(shown) AS shown"),
+            own("aircraft").alias("aircraft"),
+            own("active_flights").alias("active_flights"),
+            F.try_divide(own("speed_sum"), own("speeds")).alias("avg_velocity"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_velocity_5min"),
+            F.bool_or("shown").alias("shown"),
         )
         .where("shown AND time_bucket IS NOT NULL")
         .drop("shown")
@@ -98,74 +94,71 @@ def recent_minutes(positions: DataFrame, minutes: int = 60) -> DataFrame:
 
 def rollup_by_continent(positions: DataFrame, countries: DataFrame) -> DataFrame:
     """Traffic per country, per continent and in total; `level` tells subtotals from null groups."""
-    speed = finite("velocity")
     # One row per country and aircraft is all that the join and the threefold rollup have to handle.
     per_aircraft = positions.groupBy("origin_country", "icao24").agg(
-        F.expr("count(*) AS reports"),
-        F.expr("count_if(on_ground) AS on_ground"),
-        F.sum(speed).alias("speed_sum"),
-        F.count(speed).alias("speeds"),
+        F.count("*").alias("reports"), F.count_if("on_ground").alias("on_ground"), *_speed_parts(finite("velocity"))
     )
+    level = F.when(F.grouping_id() == 0, "country").when(F.grouping_id() == 1, "continent").otherwise("total")
     return (
         continents(countries)
         .join(per_aircraft)
         .rollup("continent", "origin_country")
         .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'country' WHEN 1 THEN 'continent' ELSE 'total' END AS level"),
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
-            F.expr("100D * sum(on_ground) / sum(reports) AS on_ground_pct"),
-            F.expr("try_divide(sum(speed_sum), sum(speeds)) AS avg_velocity"),
+            level.alias("level"),
+            F.sum("reports").alias("reports"),
+            F.count_distinct("icao24").alias("aircraft"),
+            (100.0 * F.sum("on_ground") / F.sum("reports")).alias("on_ground_pct"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_velocity"),
         )
-        .selectExpr("level", "* EXCEPT (level)")
+        .select("level", "continent", "origin_country", "reports", "aircraft", "on_ground_pct", "avg_velocity")
     )
 
 
 def minute_indicators(clean_positions: DataFrame, continent_of: Lookup) -> DataFrame:
     """Reports, active flights, mean airborne speed and altitude conflicts per minute and country."""
     figures = clean_positions.groupBy(period_start("ingestion_time", MINUTE).alias("minute"), "origin_country").agg(
-        F.expr("count(*) AS reports"),
-        F.expr(_ACTIVE_FLIGHTS),
-        F.avg(F.when(~F.col("on_ground"), finite("velocity"))).alias("avg_velocity"),
+        F.count("*").alias("reports"),
+        _active_flights(),
+        F.avg(_airborne_speed()).alias("avg_velocity"),
         F.count_if(altitudes_disagree()).alias("altitude_conflicts"),
     )
-    return continent_of.join(figures).selectExpr("minute", "origin_country", "continent", *figures.columns[2:])
+    return continent_of.join(figures).select(
+        "minute", "origin_country", "continent", "reports", "active_flights", "avg_velocity", "altitude_conflicts"
+    )
 
 
 def hourly_totals(positions: DataFrame) -> DataFrame:
     """Sums and counts per hour and country. Unlike means, they can be added up later."""
-    speed = finite("velocity")
     return positions.groupBy(period_start("ingestion_time", HOUR).alias("hour"), "origin_country").agg(
-        F.expr("count(*) AS reports"),
-        F.expr("count_if(on_ground) AS on_ground_reports"),
-        F.sum(speed).alias("speed_sum"),
-        F.count(speed).alias("speeds"),
-        F.expr("max(ingestion_time) AS last_seen"),
+        F.count("*").alias("reports"),
+        F.count_if("on_ground").alias("on_ground_reports"),
+        *_speed_parts(finite("velocity")),
+        F.max("ingestion_time").alias("last_seen"),
     )
 
 
 def add_hourly_totals(one: DataFrame, other: DataFrame) -> DataFrame:
     """The `hourly_totals` of two sets of positions together."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("reports", "on_ground_reports", "speed_sum", "speeds"))
-    return one.unionByName(other).groupBy("hour", "origin_country").agg(*sums, F.expr("max(last_seen) AS last_seen"))
+    return (
+        one.unionByName(other)
+        .groupBy("hour", "origin_country")
+        .agg(*_sums("reports", "on_ground_reports", "speed_sum", "speeds"), F.max("last_seen").alias("last_seen"))
+    )
 
 
 def hourly_figures(totals: DataFrame) -> DataFrame:
     """`hourly_totals` with the mean speed in place of its parts."""
-    mean = "try_divide(speed_sum, speeds) AS avg_velocity"
-    return totals.selectExpr("hour", "origin_country", "reports", "on_ground_reports", mean, "last_seen")
+    mean = F.try_divide("speed_sum", "speeds").alias("avg_velocity")
+    return totals.select("hour", "origin_country", "reports", "on_ground_reports", mean, "last_seen")
 
 
 def speed_quantiles(positions: DataFrame, band_m: int = 1000, ceiling_m: int = 20_000) -> DataFrame:
     """Four quantiles of airborne speed per altitude band, each within 0.0005 of its rank."""
-    flying = positions.where(f"NOT on_ground AND baro_altitude >= 0 AND baro_altitude < {ceiling_m:d}")
-    return (
-        flying.where(is_finite("velocity"))
-        .groupBy(F.expr(f"floor(baro_altitude / {band_m:d}) * {band_m:d} AS band_m"))
-        .agg(
-            F.expr("count(*) AS reports"), F.expr("percentile_approx(velocity, array(0.1, 0.5, 0.9, 0.99), 2000) AS q")
-        )
-        .selectExpr("band_m", "reports", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90", "q[3] AS p99")
+    altitude = F.col("baro_altitude")
+    flying = positions.where(is_airborne() & is_finite("velocity") & (altitude >= 0) & (altitude < ceiling_m))
+    quantiles = F.percentile_approx("velocity", list(_SPEED_QUANTILES.values()), _QUANTILE_ACCURACY)
+    return flying.groupBy((F.floor(altitude / band_m) * band_m).alias("band_m")).agg(
+        F.count("*").alias("reports"), *(quantiles[place].alias(name) for place, name in enumerate(_SPEED_QUANTILES))
     )
 
 
@@ -175,5 +168,22 @@ def frequent_values(positions: DataFrame, columns: list[str], min_share: float)
     Identifiers repeat so much that exact counts shrink to almost nothing before the shuffle.
     """
     values = positions.select(*columns).unpivot([], columns, "field", "value").where("value IS NOT NULL")
-    counts = values.groupBy("field", "value").agg(F.expr("count(*) AS reports"))
+    counts = values.groupBy("field", "value").agg(F.count("*").alias("reports"))
     return counts.where(F.col("reports") > min_share * positions.agg(F.count("*")).scalar())
+
+
+def _active_flights() -> Column:
+    return F.count_distinct(F.when(is_airborne(), F.col("icao24"))).alias("active_flights")
+
+
+def _airborne_speed() -> Column:
+    return F.when(is_airborne(), finite("velocity"))
+
+
+def _speed_parts(speed: Column) -> list[Column]:
+    """The sum and the count that make up a mean speed."""
+    return [F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds")]
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

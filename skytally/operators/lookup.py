@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from skytally.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 _RAREST_HOT_SHARE = 1e-3
 
 
@@ -27,43 +31,50 @@ class Lookup:
         self.table, self.measured = materialize_and_measure(table, bytes=_total_bytes(table), **metrics)
         turned_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.is_broadcast = not turned_off and self.measured["bytes"] <= BROADCAST_BYTES
+        self._table_keys = [f"_match_{key}" for key in keys]
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """`rows` with the table's other columns, matched on equal keys and, if given, on `where`."""
-        table = self.table.withColumnsRenamed({key: f"_match_{key}" for key in self.keys})
-        matches = F.expr(" AND ".join(f"`{key}` = `_match_{key}`" for key in self.keys))
+        table = self.table.withColumnsRenamed(dict(zip(self.keys, self._table_keys)))
+        matches = [F.col(key) == F.col(table_key) for key, table_key in zip(self.keys, self._table_keys)]
         if where is not None:
-            matches &= where
+            matches.append(where)
         if self.is_broadcast:
             joined = rows.join(F.broadcast(table), matches, how)
         elif rows.isStreaming:
             joined = rows.join(table, matches, how)
         else:
             joined = self._salted_join(rows, table, matches, how)
-        return joined.drop(*(f"_match_{key}" for key in self.keys))
+        return joined.drop(*self._table_keys)
 
-    def _salted_join(self, rows: DataFrame, table: DataFrame, matches: Column, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, table: DataFrame, matches: list[Column], how: str) -> DataFrame:
+        """Spread the rows of each hot key over all tasks, and copy the table's rows for that key to each."""
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        row_key = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
-        table_key = f"xxhash64({', '.join(f'`_match_{key}`' for key in self.keys)})"
+        row_key, table_key = F.xxhash64(*self.keys), F.xxhash64(*self._table_keys)
         hot_share = max(_RAREST_HOT_SHARE, 0.5 / salts)
-        (hot,) = rows.selectExpr(f"{row_key} AS key").freqItems(["key"], hot_share).first()
+        (hot,) = rows.select(row_key.alias("key")).freqItems(["key"], hot_share).first()
         if not hot:
             return rows.join(table, matches, how)
-        is_hot = f"IN ({', '.join(f'{key}L' for key in hot)})"
         # The input partition is the salt: it parts identical rows and, unlike a random one, survives a retry.
-        salted = rows.withColumn("_salt", F.expr(f"if({row_key} {is_hot}, pmod(spark_partition_id(), {salts}), 0)"))
-        copies = F.expr(f"explode(sequence(0, if({table_key} {is_hot}, {salts - 1}, 0)))")
-        joined = salted.join(table.withColumn("_copy", copies), matches & F.expr("_salt = _copy"), how)
+        salt = F.when(row_key.isin(hot), F.spark_partition_id() % salts).otherwise(0)
+        copies = F.explode(F.sequence(F.lit(0), F.when(table_key.isin(hot), salts - 1).otherwise(0)))
+        same_salt = F.col("_salt") == F.col("_copy")
+        joined = rows.withColumn("_salt", salt).join(table.withColumn("_copy", copies), [*matches, same_salt], how)
         return joined.drop("_salt", "_copy")
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    sizes = [f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"]
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif not isinstance(column.dataType, AtomicType):
-            # An eight-byte element takes at least two characters of JSON.
-            sizes.append(f"coalesce(4L * octet_length(to_json(`{column.name}`)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+    """The aggregate that estimates, from above, the memory that a table takes in a hash join."""
+    row_bytes = reduce(add, (_value_bytes(F.col(field.name), field.dataType) for field in table.schema))
+    return F.coalesce(F.sum(F.lit(row_bytes + _ROW_OVERHEAD_BYTES)), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        return _FIELD_BYTES + F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
+    if isinstance(kind, StructType):
+        return 2 * _FIELD_BYTES + reduce(add, (_value_bytes(value[field.name], field.dataType) for field in kind))
+    if isinstance(kind, AtomicType):
+        return _FIELD_BYTES
+    # An eight-byte element of a list takes at least two characters of JSON.
+    return 4 * _value_bytes(F.to_json(value), StringType())

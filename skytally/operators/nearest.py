@@ -3,6 +3,8 @@
 A point is joined with the candidate sites of its cell. Where a cell has too many, the space that its points
 occupy is cut into ever smaller boxes, and each box inherits only those candidates that can be among the
 nearest somewhere inside it. A crowd of sites is thus never paired with a crowd of points.
+
+Boxes are cubes in the space around the unit sphere. Those of depth `d` are `2 / 4**d` wide.
 """
 
 from __future__ import annotations
@@ -10,11 +12,12 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_km, unit_vector
+from skytally.functions.geo import EARTH_RADIUS_KM, as_struct, distance_km, squared_distance, unit_vector
 from skytally.operators.lookup import Lookup
+from skytally.operators.ranking import first_per_key
 from skytally.operators.spatial import as_sites, grid_cell, with_cells_in_reach
 from skytally.workspace import materialize, materialize_and_measure
 
@@ -32,29 +35,26 @@ def nearest_within(
 
     Ties go to the smallest id. Only the sites are copied to the cells around them.
     """
-    size = radius_km / KM_PER_DEGREE
     distinct_sites = sites.groupBy("latitude", "longitude").agg(F.min(site_id).alias(site_id))
-    index = Lookup(as_sites(with_cells_in_reach(distinct_sites, radius_km, size)), ["cell"])
-    probes = points.withColumn("cell", grid_cell(size))
+    index = Lookup(as_sites(with_cells_in_reach(distinct_sites, radius_km, cell_km=radius_km)), ["cell"])
+    probes = points.withColumn("cell", grid_cell(radius_km))
 
-    crowded_cells = index.table.groupBy("cell").agg(F.expr(f"count(*) > {crowd:d} AS crowded")).where("crowded")
+    crowded_cells = index.table.groupBy("cell").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
     if not crowded_cells.isEmpty():
         crowded = Lookup(crowded_cells, ["cell"])
-        first_depth = min(max(1, math.ceil(math.log(4 * EARTH_RADIUS_KM / radius_km, 4))), _DEEPEST)
-        boxed, boxes = _refine(
-            crowded.join(probes, "semi"), crowded.join(index.table, "semi"), 1, first_depth, crowd
-        )
+        depth = min(max(1, math.ceil(math.log(4 * EARTH_RADIUS_KM / radius_km, 4))), _DEEPEST)
+        boxed, boxes = _refine(crowded.join(probes, "semi"), crowded.join(index.table, "semi"), 1, depth, crowd)
         index = Lookup(crowded.join(index.table, "anti").unionByName(boxed), ["cell"])
         cells = F.when(F.col("crowded"), boxes).otherwise(F.array("cell"))
         probes = crowded.join(probes).withColumn("cell", F.explode(cells))
 
-    distance = distance_km("site_")
-    match = F.when(F.expr("site_latitude IS NOT NULL"), F.struct(distance.alias("distance_km"), site_id))
+    distance = distance_km("site")
+    match = F.when(F.col("site").isNotNull(), F.struct(distance.alias("distance_km"), site_id))
     return (
         index.join(probes, where=distance <= radius_km)
         .groupBy(*points.columns)
         .agg(F.min(match).alias("_nearest"))
-        .selectExpr(*points.columns, f"_nearest.{site_id}", "_nearest.distance_km")
+        .select(*points.columns, f"_nearest.{site_id}", "_nearest.distance_km")
     )
 
 
@@ -63,20 +63,19 @@ def k_nearest(points: DataFrame, sites: DataFrame, site_id: str, k: int, crowd:
 
     Ties go to the smallest id. The search starts from the whole globe as one cell.
     """
-    probes = materialize(points).withColumn("cell", F.lit(0).cast("bigint"))
+    globe = F.lit(0).cast("bigint")
+    probes = materialize(points).withColumn("cell", globe)
     # Of sites in the very same place, only the k smallest ids can be chosen.
-    sites = _first_few(sites.select(site_id, "latitude", "longitude"), ["latitude", "longitude"], [site_id], k)
-    everywhere = as_sites(sites.drop("choice")).withColumn("cell", F.lit(0).cast("bigint"))
-    boxed, boxes = _refine(probes, materialize(everywhere), k, 1, k * crowd)
+    sites = first_per_key(sites.select(site_id, "latitude", "longitude"), ["latitude", "longitude"], [site_id], k)
+    candidates = materialize(as_sites(sites.drop("rank")).withColumn("cell", globe))
+    boxed, boxes = _refine(probes, candidates, k, 1, k * crowd)
     met = Lookup(boxed, ["cell"]).join(probes.withColumn("cell", F.explode(boxes)), "inner")
-    measured = met.select(*points.columns, site_id, distance_km("site_").alias("distance_km"))
-    ranked = _first_few(measured, points.columns, ["distance_km", site_id], k)
-    return ranked.selectExpr(*points.columns, "bigint(choice) AS choice", site_id, "distance_km")
+    measured = met.select(*points.columns, site_id, distance_km("site").alias("distance_km"))
+    ranked = first_per_key(measured, points.columns, ["distance_km", site_id], k)
+    return ranked.select(*points.columns, F.col("rank").cast("bigint").alias("choice"), site_id, "distance_km")
 
 
-def _refine(
-    probes: DataFrame, candidates: DataFrame, k: int, first_depth: int, crowd: int
-) -> tuple[DataFrame, Column]:
+def _refine(probes: DataFrame, candidates: DataFrame, k: int, first_depth: int, crowd: int) -> tuple[DataFrame, Column]:
     """Hand the candidates of cells down to the boxes in which `probes` lie.
 
     Returns the candidates with their box as `cell`, and the list of the nested boxes around a probe, of
@@ -84,23 +83,23 @@ def _refine(
     """
     site_columns = [name for name in candidates.columns if name != "cell"]
     occupied = materialize(probes.select("cell", "latitude", "longitude").distinct())
-    keys, settled = [F.col("cell")], []
+    nested, settled = [F.col("cell")], []
     for depth in range(first_depth, _DEEPEST + 1):
         width = 2 / 4**depth
-        middle = F.struct(*(((F.floor(at / width) + 0.5) * width).alias(axis) for axis, at in unit_vector().items()))
-        keys.append(F.xxhash64("cell", middle))
-        boxes = occupied.select(keys[-2].alias("cell"), keys[-1].alias("box"), middle.alias("middle")).distinct()
+        middle = as_struct({axis: (F.floor(at / width) + 0.5) * width for axis, at in unit_vector().items()})
+        nested.append(F.xxhash64("cell", middle))
+        boxes = occupied.select(nested[-2].alias("cell"), nested[-1].alias("box"), middle.alias("middle")).distinct()
         inherited = Lookup(boxes, ["cell"]).join(candidates, "inner")
         kept, measured = materialize_and_measure(
-            _contenders(inherited, k, width, crowd).selectExpr("box AS cell", *site_columns, "crowded"),
-            crowded=F.expr("any(crowded)"),
+            _contenders(inherited, k, width, crowd).select(F.col("box").alias("cell"), *site_columns, "crowded"),
+            crowded=F.bool_or("crowded"),
         )
         if not measured["crowded"] or depth == _DEEPEST:
             settled.append(kept)
             break
         settled.append(kept.where("NOT crowded"))
         candidates = kept.where("crowded").drop("crowded")
-    return reduce(DataFrame.unionByName, settled).drop("crowded"), F.array(*keys[1:])
+    return reduce(DataFrame.unionByName, settled).drop("crowded"), F.array(*nested[1:])
 
 
 def _contenders(inherited: DataFrame, k: int, width: float, crowd: int) -> DataFrame:
@@ -109,28 +108,22 @@ def _contenders(inherited: DataFrame, k: int, width: float, crowd: int) -> DataF
     A rival beats a site everywhere if the box lies wholly on the rival's side of the plane halfway between
     the two. `crowded` says whether the box inherited more than `crowd` candidates.
     """
-    site = F.struct(*(at.alias(axis) for axis, at in unit_vector("site_").items()))
-    pairs = inherited.withColumn("vector", site).withColumn("square", F.expr(_square("vector", "middle")))
+    vector, square = F.col("vector"), F.col("square")
+    pairs = inherited.withColumn("vector", as_struct(unit_vector("site")))
+    pairs = pairs.withColumn("square", squared_distance(vector, F.col("middle")))
     rivals = (
-        _first_few(pairs, ["box", "middle"], ["square"], crowd + 1)
+        first_per_key(pairs, ["box", "middle"], ["square"], crowd + 1)
         .groupBy("box", "middle")
         .agg(
-            F.expr(f"collect_list(if(choice <= {k:d}, struct(vector, square), NULL)) AS rivals"),
-            F.expr(f"count(*) > {crowd:d} AS crowded"),
+            F.collect_list(F.when(F.col("rank") <= k, F.struct("vector", "square"))).alias("rivals"),
+            (F.count("*") > crowd).alias("crowded"),
         )
     )
-    reach = f"{width * math.sqrt(3)!r}D * sqrt({_square('vector', 'rival.vector')})"
+    diagonal = width * math.sqrt(3)
     # The slack keeps floating-point error from settling a tie.
-    slack = f"1e-12 * (sqrt(square) + {width!r}D)"
-    beaten = f"forall(rivals, rival -> square - rival.square > {reach} + {slack})"
-    return Lookup(rivals, ["box", "middle"]).join(pairs, "inner").where(f"NOT {beaten}")
-
-
-def _square(one: str, other: str) -> str:
-    return " + ".join(f"pow({one}.{axis} - {other}.{axis}, 2)" for axis in "xyz")
+    slack = 1e-12 * (F.sqrt(square) + width)
 
+    def is_beaten_by(rival: Column) -> Column:
+        return square - rival["square"] > diagonal * F.sqrt(squared_distance(vector, rival["vector"])) + slack
 
-def _first_few(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
-    """Spark applies such a limit before the shuffle too, so large groups do not reach one task."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("choice", place).where(f"choice <= {count:d}")
+    return Lookup(rivals, ["box", "middle"]).join(pairs, "inner").where(~F.forall("rivals", is_beaten_by))

@@ -1,4 +1,8 @@
-"""Airport pages: decoding airports and runways from them, and accounting for what does not fit."""
+"""Airport pages: decoding airports and runways from them, and accounting for what does not fit.
+
+A payload is `{"items": [airport, ...]}`. An airport is an object with the paths of `schemas.AIRPORT_FIELDS`
+and `runways`, a list of objects with the paths of `schemas.RUNWAY_FIELDS`.
+"""
 
 from __future__ import annotations
 
@@ -9,20 +13,21 @@ from skytally.functions.documents import array_elements, field_value, is_object,
 from skytally.functions.geo import is_located
 from skytally.operators.ranking import greatest_per_key
 from skytally.schemas import AIRPORT_FIELDS, AIRPORTS, RUNWAY_FIELDS, Field
-from skytally.workspace import materialize
+from skytally.workspace import materialize_and_measure
 
 # Runways stay text until they are exploded, so that one bad runway does not take the others with it.
 _RUNWAY_LIST = Field("runways", "array<string>", "runways")
 _ITEM_FIELDS = (*AIRPORT_FIELDS, _RUNWAY_LIST)
 
-DECLARED_KEYS = sorted({field.source.partition(".")[0] for field in _ITEM_FIELDS})
+DECLARED_KEYS = sorted({field.path.partition(".")[0] for field in _ITEM_FIELDS})
 
 
 def page_items(messages: DataFrame) -> DataFrame:
     """One row per element of a page's `items`: the message's other columns, `item_index` and `item_json`."""
     carried = [name for name in messages.columns if name != "json_value"]
-    items = F.posexplode(array_elements("string(json_value)", "items")).alias("item_index", "item_json")
-    return messages.select(*carried, items).withColumn("item_index", F.expr("bigint(item_index)"))
+    items = array_elements(F.col("json_value").cast("string"), "items")
+    exploded = messages.select(*carried, F.posexplode(items).alias("item_index", "item_json"))
+    return exploded.withColumn("item_index", F.col("item_index").cast("bigint"))
 
 
 def decode_items(messages: DataFrame, only: list[str] | None = None) -> DataFrame:
@@ -36,12 +41,12 @@ def decode_items(messages: DataFrame, only: list[str] | None = None) -> DataFram
 
 def decode_airports(messages: DataFrame) -> DataFrame:
     """Items as rows of the airports table. An item that is no object gives a row of nulls."""
-    return decode_items(messages, list(AIRPORTS)).selectExpr(*AIRPORTS)
+    return decode_items(messages, list(AIRPORTS)).select(*AIRPORTS)
 
 
 def runways_of(items: DataFrame) -> DataFrame:
     """The `runways` of decoded items as rows of the runways table."""
-    runways = items.selectExpr("api_id AS airport_api_id", "explode(runways) AS runway_json")
+    runways = items.select(F.col("api_id").alias("airport_api_id"), F.explode("runways").alias("runway_json"))
     parsed = runways.withColumn("runway", parse_object("runway_json", RUNWAY_FIELDS))
     return parsed.select("airport_api_id", *(field_value("runway", field) for field in RUNWAY_FIELDS))
 
@@ -59,31 +64,37 @@ def newest_runway_lists(messages: DataFrame) -> DataFrame:
     return newest.select("api_id", "runways")
 
 
-def item_fault() -> Column:
-    """Why a decoded item cannot be identified, placed or dated; null if it can."""
-    return (
-        F.when(~is_object(F.col("item_json")), "not_object")
-        .when(F.expr("coalesce(api_id, '') = ''"), "no_id")
-        .when(~is_located().eqNullSafe(True), "bad_coordinates")
-        .when(F.expr("updated_at IS NULL"), "bad_updated_at")
-    )
+def judge_items(messages: DataFrame) -> DataFrame:
+    """Decoded items with the `reason` why they cannot be used, or null. Only those with one keep `item_json`."""
+    judged = decode_items(messages, list(AIRPORTS)).withColumn("reason", _item_fault())
+    return judged.withColumn("item_json", F.when(F.col("reason").isNotNull(), F.col("item_json")))
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Per top-level key that items really carry: whether it is decoded, how often it comes and since when."""
     objects = page_items(messages).where(is_object(F.col("item_json")))
     # Every object also yields a null key, whose count is the number of objects.
-    keys = objects.selectExpr(
-        "received_at", "explode(array_union(json_object_keys(item_json), array(string(NULL)))) AS field"
-    )
-    usage = materialize(
-        keys.groupBy("field").agg(F.expr("count(*) AS items"), F.expr("min(received_at) AS first_seen"))
+    keys = F.array_union(F.json_object_keys("item_json"), F.array(F.lit(None).cast("string")))
+    usage, measured = materialize_and_measure(
+        objects.select("received_at", F.explode(keys).alias("field"))
+        .groupBy("field")
+        .agg(F.count("*").alias("items"), F.min("received_at").alias("first_seen")),
+        objects=F.max("items"),
     )
-    object_count = usage.agg(F.max("items")).scalar()
     return usage.where("field IS NOT NULL").select(
         "field",
         F.col("field").isin(DECLARED_KEYS).alias("declared"),
         "items",
-        (F.col("items") / object_count).alias("share"),
+        (F.col("items") / F.lit(measured["objects"])).alias("share"),
         "first_seen",
     )
+
+
+def _item_fault() -> Column:
+    api_id = F.col("api_id")
+    return (
+        F.when(~is_object(F.col("item_json")), "not_object")
+        .when(api_id.isNull() | (api_id == ""), "no_id")
+        .when(~is_located().eqNullSafe(True), "bad_coordinates")
+        .when(F.col("updated_at").isNull(), "bad_updated_at")
+    )

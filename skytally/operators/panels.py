@@ -41,22 +41,34 @@ def selected(positions: DataFrame, country: str = ALL, plane: str = ALL) -> Data
     return positions
 
 
+def history_of(positions: DataFrame, country: str = ALL, plane: str = ALL) -> DataFrame:
+    """The `selected` rows in the order of `by_address`."""
+    rows = selected(positions, country, plane)
+    if (country, plane) != (ALL, ALL):
+        # A sort reads its input twice, first to sample it. Behind a shuffle that is the selection, not the table.
+        rows = rows.hint("rebalance")
+    return by_address(rows)
+
+
 def latest_per_aircraft(positions: DataFrame) -> DataFrame:
     """The map table's columns from each address's latest row; ties go to the greatest row."""
-    return greatest_per_key(positions.selectExpr(*AIRCRAFT_COLUMNS), ["icao24"], ["ingestion_time"])
+    return greatest_per_key(positions.select(*AIRCRAFT_COLUMNS), ["icao24"], ["ingestion_time"])
 
 
 def by_address(rows: DataFrame) -> DataFrame:
-    """Rows in the order in which the map lists them."""
-    return rows.orderBy(F.asc_nulls_last("icao24"))
+    """Rows in the order in which the map lists them.
+
+    Sorting on by time and place lets Spark cut a shared address, with its many rows, into several ranges.
+    """
+    return rows.orderBy(F.asc_nulls_last("icao24"), "ingestion_time", "latitude", "longitude")
 
 
 def top_countries(positions: DataFrame, count: int = 20) -> DataFrame:
     """The countries of origin with the most distinct aircraft."""
     return (
         positions.where("origin_country IS NOT NULL")
-        .groupBy(F.expr("origin_country AS pays_origine"))
-        .agg(F.expr("count(DISTINCT icao24) AS nombre_avions"))
+        .groupBy(F.col("origin_country").alias("pays_origine"))
+        .agg(F.count_distinct("icao24").alias("nombre_avions"))
         .orderBy(F.desc("nombre_avions"), "pays_origine")
         .limit(count)
     )
@@ -75,26 +87,22 @@ def callsign_choices(positions: DataFrame) -> DataFrame:
 def aircraft_per_minute(positions: DataFrame) -> DataFrame:
     """The distinct aircraft of each minute that has rows."""
     minute = period_start("ingestion_time", MINUTE).alias("time_bucket")
-    return positions.groupBy(minute).agg(F.expr("count(DISTINCT icao24) AS nb_avions"))
+    return positions.groupBy(minute).agg(F.count_distinct("icao24").alias("nb_avions"))
 
 
 def on_ground_percentage(positions: DataFrame) -> DataFrame:
     """The percentage of rows that are on the ground; a null flag counts as not."""
-    return positions.agg(F.expr("try_divide(100D * count_if(on_ground), count(*)) AS avg_onground_ratio"))
+    return positions.agg(F.try_divide(100.0 * F.count_if("on_ground"), F.count("*")).alias("avg_onground_ratio"))
 
 
 def airport_rows_by(airports: DataFrame, column: str) -> DataFrame:
     """The stored airport rows per value of a column, repeated polls included, largest group first."""
-    counts = airports.groupBy(column).agg(F.expr("count(*) AS total_airports"))
+    counts = airports.groupBy(column).agg(F.count("*").alias("total_airports"))
     return counts.orderBy(F.desc("total_airports"), F.asc_nulls_last(column))
 
 
 def airport_pie(airports: DataFrame, slices: int = 8) -> DataFrame:
     """The countries with the most airport rows, each with its share of the pie that they make up."""
     largest = airport_rows_by(airports, "country").limit(slices)
-    pie = largest.agg(F.expr("collect_list(struct(*)) AS slices"), F.expr("sum(total_airports) AS shown"))
-    return (
-        pie.selectExpr("inline(slices)", "shown")
-        .selectExpr("country", "total_airports", "total_airports / shown AS share")
-        .orderBy(F.desc("total_airports"), F.asc_nulls_last("country"))
-    )
+    whole_pie = largest.agg(F.sum("total_airports")).scalar()
+    return largest.withColumn("share", F.col("total_airports") / whole_pie)

@@ -1,8 +1,10 @@
-"""Picking one row out of many."""
+"""Picking a few rows out of many, without gathering a large group in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,5 +15,32 @@ def greatest_per_key(rows: DataFrame, keys: list[str], first_by: list[str]) -> D
     works on streams.
     """
     order = first_by + [name for name in rows.columns if name not in keys + first_by]
-    best = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(order)})) AS _best"))
-    return best.selectExpr(*(name if name in keys else f"_best.{name}" for name in rows.columns))
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Each key's first `count` rows in ascending `order`, numbered from 1 as `rank`.
+
+    Up to a count of 1000, Spark applies the limit before the shuffle too.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def merge_greatest(stored: DataFrame, delivered: DataFrame, key: str, first_by: list[str]) -> DataFrame:
+    """`greatest_per_key` of two tables together, with the `action` that takes the stored row there.
+
+    The action is `inserted` for a key that was not stored, `updated` if a delivered row is greater than
+    every stored one, and `kept` otherwise.
+    """
+    row = F.struct(*first_by, *(name for name in stored.columns if name not in (key, *first_by)))
+    action = F.when(F.col("_held").isNull(), "inserted").when(F.col("_best") > F.col("_held"), "updated")
+    return (
+        stored.select(key, row.alias("_best"), row.alias("_held"))
+        .unionByName(delivered.select(key, row.alias("_best")), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max("_best").alias("_best"), F.max("_held").alias("_held"))
+        .select(key, "_best.*", action.otherwise("kept").alias("action"))
+        .select(*stored.columns, "action")
+    )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, period_start, seconds_between
-from skytally.functions.geo import is_located
+from skytally.functions.values import is_airborne
 from skytally.operators.airports import places, with_long_runway
 from skytally.operators.graph import hops_from, page_rank
 from skytally.operators.nearest import k_nearest, nearest_within
 from skytally.operators.panels import newest_snapshot
 from skytally.operators.ranking import greatest_per_key
 from skytally.operators.sequences import steps, with_previous
-from skytally.operators.tracks import CONTACT_GAP_SECONDS, track_points
+from skytally.operators.tracks import CONTACT_GAP_SECONDS, sightings, track_points
 from skytally.workspace import materialize
 
 # An aircraft on the ground is at an airport if it is no farther from it than this.
@@ -22,33 +22,30 @@ FIELD_RADIUS_KM = 5.0
 
 def nearest_airports(positions: DataFrame, airports: DataFrame, radius_km: float = 20.0) -> DataFrame:
     """Each distinct sighting with the nearest airport within `radius_km`, if there is one."""
-    sightings = _sightings(positions).select("icao24", "ingestion_time", "latitude", "longitude")
-    return nearest_within(sightings, places(airports), "api_id", radius_km)
+    points = sightings(positions).select("icao24", "ingestion_time", "latitude", "longitude")
+    return nearest_within(points, places(airports), "api_id", radius_km)
 
 
 def hourly_movements(
     positions: DataFrame, airports: DataFrame, radius_km: float = FIELD_RADIUS_KM, max_gap: int = CONTACT_GAP_SECONDS
 ) -> DataFrame:
     """Departures and arrivals per airport and hour, placed and timed by their report from the ground."""
-    flagged = _sightings(positions).where("on_ground IS NOT NULL")
-    states = greatest_per_key(
-        flagged.select("icao24", "ingestion_time", "on_ground", "latitude", "longitude"),
-        ["icao24", "ingestion_time"],
-        ["on_ground"],
-    )
-    on_the_ground = (
-        f"if(on_ground, {name}, previous.{name}) AS {name}" for name in ("ingestion_time", "latitude", "longitude")
-    )
+    flagged = sightings(positions).select("icao24", "ingestion_time", "on_ground", "latitude", "longitude")
+    states = greatest_per_key(flagged.where("on_ground IS NOT NULL"), ["icao24", "ingestion_time"], ["on_ground"])
+    on_the_ground = [
+        F.when(F.col("on_ground"), F.col(name)).otherwise(F.col(f"previous.{name}")).alias(name)
+        for name in ("ingestion_time", "latitude", "longitude")
+    ]
     movements = (
         steps(states, ["icao24"], "ingestion_time", max_gap)
         .where("on_ground != previous.on_ground")
-        .selectExpr("icao24", "on_ground AS arrived", *on_the_ground)
+        .select("icao24", F.col("on_ground").alias("arrived"), *on_the_ground)
     )
     return (
         nearest_within(movements, places(airports), "api_id", radius_km)
         .where("api_id IS NOT NULL")
         .groupBy("api_id", period_start("ingestion_time", HOUR).alias("hour"))
-        .agg(F.expr("count_if(NOT arrived) AS departures"), F.expr("count_if(arrived) AS arrivals"))
+        .agg(F.count_if(~F.col("arrived")).alias("departures"), F.count_if("arrived").alias("arrivals"))
     )
 
 
@@ -62,18 +59,21 @@ def trips(
         .select("icao24", "ingestion_time", "api_id")
         .distinct()
     )
-    return (
-        with_previous(visits, ["icao24"], "ingestion_time", then_by=["api_id"])
-        .withColumn("seconds", seconds_between("previous.ingestion_time", "ingestion_time"))
-        .where(f"api_id != previous.api_id AND seconds >= {min_seconds:d}")
-        .selectExpr("icao24", "previous.api_id AS from_api_id", "api_id AS to_api_id", "seconds")
+    moves = with_previous(visits, ["icao24"], "ingestion_time", then_by=["api_id"]).select(
+        "icao24",
+        F.col("previous.api_id").alias("from_api_id"),
+        F.col("api_id").alias("to_api_id"),
+        seconds_between("previous.ingestion_time", "ingestion_time").alias("seconds"),
     )
+    return moves.where((F.col("from_api_id") != F.col("to_api_id")) & (F.col("seconds") >= min_seconds))
 
 
 def route_figures(flown: DataFrame) -> DataFrame:
     """`trips` counted per directed pair of airports."""
     return flown.groupBy("from_api_id", "to_api_id").agg(
-        F.expr("count(*) AS trips"), F.expr("count(DISTINCT icao24) AS aircraft"), F.expr("avg(seconds) AS avg_seconds")
+        F.count("*").alias("trips"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.avg("seconds").alias("avg_seconds"),
     )
 
 
@@ -94,10 +94,6 @@ def diversions(
     positions: DataFrame, airports: DataFrame, runways: DataFrame, choices: int = 3, min_length_m: float = 1500.0
 ) -> DataFrame:
     """For each aircraft now in the air, the nearest airports with a runway of `min_length_m`."""
-    flying = track_points(newest_snapshot(positions).where("NOT on_ground")).drop("ingestion_time")
+    flying = track_points(newest_snapshot(positions).where(is_airborne())).drop("ingestion_time")
     suitable = with_long_runway(places(airports), runways, min_length_m)
     return k_nearest(flying, suitable, "api_id", choices).drop("latitude", "longitude")
-
-
-def _sightings(positions: DataFrame) -> DataFrame:
-    return positions.where(is_located() & F.expr("icao24 IS NOT NULL"))

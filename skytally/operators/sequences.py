@@ -8,16 +8,13 @@ per slice, whose number depends on the calendar and not on the traffic.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import TYPE_CHECKING
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, period_number, seconds_between
 
-if TYPE_CHECKING:
-    import pandas as pd
-
 SLICE_SECONDS = HOUR
 
 # Slices are this many times as long as their margins, which limits the share of copied rows.
@@ -31,18 +28,17 @@ def with_margins(rows: DataFrame, time: str, before: int = 0, after: int = 0) ->
     up to `before` seconds earlier and `after` seconds later.
     """
     width = max(SLICE_SECONDS, _SLICE_TO_MARGIN * (before + after))
-    second = f"unix_seconds({time})"
-    slices = f"sequence(floor(({second} - {after}) / {width}), floor(({second} + {before}) / {width}))"
-    return rows.selectExpr("*", f"explode({slices}) AS _slice").selectExpr(
-        "*", f"_slice = floor({second} / {width}) AS _own"
-    )
+    second = F.unix_seconds(time)
+    slices = F.sequence(F.floor((second - after) / width), F.floor((second + before) / width))
+    return rows.withColumn("_slice", F.explode(slices)).withColumn("_own", F.col("_slice") == F.floor(second / width))
 
 
-def with_recent(
-    rows: DataFrame, keys: list[str], time: str, max_gap: int, then_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add `previous`, the key's preceding row if it is at most `max_gap` seconds older, and `_slice`."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time, *then_by)
+def with_recent(rows: DataFrame, keys: list[str], time: str, max_gap: int) -> DataFrame:
+    """Add `previous`, the key's preceding row if it is at most `max_gap` seconds older, and `_slice`.
+
+    Times must be unique per key.
+    """
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
     linked = with_margins(rows, time, before=max_gap).withColumn("previous", F.lag(_body(rows, keys)).over(in_slice))
     recent = F.when(seconds_between(f"previous.{time}", time) <= max_gap, F.col("previous"))
     return linked.where("_own").drop("_own").withColumn("previous", recent)
@@ -68,6 +64,11 @@ def session_slot(time: str, max_gap: int) -> Column:
     return period_number(time, max_gap).alias("slot")
 
 
+def span(first: str, last: str | None = None) -> list[Column]:
+    """The aggregates `first_seen` and `last_seen`, of one column of times or of shorter spans."""
+    return [F.min(first).alias("first_seen"), F.max(last or first).alias("last_seen")]
+
+
 def number_sessions(spans: DataFrame, keys: list[str], max_gap: int, name: str) -> DataFrame:
     """Number from 1 the runs of a key's spans that leave no gap above `max_gap` seconds.
 
@@ -86,20 +87,24 @@ def as_of_join(events: DataFrame, entries: DataFrame, key: str, event_time: str,
     Entries of one time are ranked by their other columns. Events and entries are merged in time order, so
     no event is paired with more than one entry. Each slice starts from the entry that held at its beginning.
     """
-    others = [name for name in entries.columns if name not in (key, entry_time)]
-    changes = entries.where(f"{entry_time} IS NOT NULL").select(
-        key, period_number(entry_time, SLICE_SECONDS).alias("_slice"), F.struct(entry_time, *others).alias("entry")
+    entry = F.struct(entry_time, *(name for name in entries.columns if name not in (key, entry_time)))
+    changes = (
+        entries.where(F.col(entry_time).isNotNull())
+        .groupBy(key, F.col(entry_time).alias("_time"))
+        .agg(F.max(entry).alias("entry"))
+    )
+    merged = (
+        events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumn("_slice", period_number("_time", SLICE_SECONDS))
     )
-    changes = changes.groupBy(key, "_slice", F.expr(f"entry.{entry_time} AS _time")).agg(F.max("entry").alias("entry"))
-    events = events.withColumns({"_slice": period_number(event_time, SLICE_SECONDS), "_time": F.col(event_time)})
-    merged = events.withColumn("_is_event", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         merged.groupBy(key, "_slice")
         .agg(F.max("entry").alias("entry"))
         .withColumn("entry", F.max("entry").over(earlier_slices))
     )
+    # Nulls sort first: an opening, which has no time, leads its slice, and an entry leads the events of its time.
     so_far = (
         Window.partitionBy(key, "_slice")
         .orderBy("_time", "_is_event")
@@ -114,11 +119,7 @@ def as_of_join(events: DataFrame, entries: DataFrame, key: str, event_time: str,
 
 
 def map_ordered_groups(
-    rows: DataFrame,
-    keys: list[str],
-    order: list[str],
-    transform: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
+    rows: DataFrame, keys: list[str], order: list[str], transform: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Apply `transform` to frames of whole groups in order; `_first` marks each group's first row.
 
@@ -127,8 +128,7 @@ def map_ordered_groups(
     """
 
     def over_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pandas as pd
-
+        # A frame's last group may go on in the next frame, so it waits until another group begins.
         unfinished: list[pd.DataFrame] = []
         for frame in frames:
             starts = frame["_first"].to_numpy().nonzero()[0]
@@ -144,7 +144,7 @@ def map_ordered_groups(
 
 
 def _body(rows: DataFrame, keys: list[str]) -> Column:
-    return F.expr(f"struct({', '.join(name for name in rows.columns if name not in keys)})")
+    return F.struct(*(name for name in rows.columns if name not in keys))
 
 
 def _with_neighbour(rows: DataFrame, keys: list[str], time: str, order: list[Column], name: str) -> DataFrame:
@@ -154,10 +154,11 @@ def _with_neighbour(rows: DataFrame, keys: list[str], time: str, order: list[Col
         *rows.columns, F.lag(body).over(in_slice).alias(name), F.lead(time).over(in_slice).isNull().alias("_closes")
     )
     # A slice's opening row finds its neighbour among the opening and closing rows of the other slices.
+    opens = F.col(name).isNull()
     openings = (
-        linked.where(f"`{name}` IS NULL OR _closes")
+        linked.where(opens | F.col("_closes"))
         .withColumn("_across", F.lag(body).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(f"`{name}` IS NULL")
-        .selectExpr(*rows.columns, f"_across AS `{name}`")
+        .where(opens)
+        .select(*rows.columns, F.col("_across").alias(name))
     )
-    return linked.where(f"`{name}` IS NOT NULL").drop("_closes").unionByName(openings)
+    return linked.where(~opens).drop("_closes").unionByName(openings)

@@ -13,13 +13,11 @@ from skytally.functions.clock import HOUR, period_start
 # A HyperLogLog sketch of 2**14 registers takes at most 16 kB and has a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
-_FIGURES = ("sum(reports) AS reports", "hll_sketch_estimate(hll_union_agg(sketch)) AS aircraft")
-
 
 def aircraft_sketch() -> Column:
     """The aggregate that sketches the distinct addresses of a group."""
     # The sketch ignores empty text, which is an address like any other here.
-    return F.expr(f"hll_sketch_agg(concat('#', icao24), {_REGISTER_BITS})")
+    return F.hll_sketch_agg(F.concat(F.lit("#"), "icao24"), _REGISTER_BITS)
 
 
 def hourly_summaries(positions: DataFrame) -> DataFrame:
@@ -27,17 +25,17 @@ def hourly_summaries(positions: DataFrame) -> DataFrame:
     return (
         positions.where("icao24 IS NOT NULL")
         .groupBy(period_start("ingestion_time", HOUR).alias("hour"), "origin_country")
-        .agg(F.expr("count(*) AS reports"), aircraft_sketch().alias("sketch"))
+        .agg(F.count("*").alias("reports"), aircraft_sketch().alias("sketch"))
     )
 
 
 def estimate_levels(summaries: DataFrame) -> DataFrame:
     """Reports and estimated aircraft per hour, per country and in total."""
-    level = "CASE grouping_id() WHEN 1 THEN 'hour' WHEN 2 THEN 'country' ELSE 'total' END AS level"
+    level = F.when(F.grouping("hour") == 0, "hour").when(F.grouping("origin_country") == 0, "country")
     return (
         summaries.groupingSets([["hour"], ["origin_country"], []], "hour", "origin_country")
-        .agg(*map(F.expr, (level, *_FIGURES)))
-        .selectExpr("level", "* EXCEPT (level)")
+        .agg(level.otherwise("total").alias("level"), *_merged_figures())
+        .select("level", "hour", "origin_country", "reports", "aircraft")
     )
 
 
@@ -54,4 +52,8 @@ def estimate(
         summaries = summaries.where(F.col("hour") >= since)
     if until is not None:
         summaries = summaries.where(F.col("hour") < until)
-    return summaries.agg(*map(F.expr, _FIGURES)).fillna(0)
+    return summaries.agg(*_merged_figures()).fillna(0)
+
+
+def _merged_figures() -> list[Column]:
+    return [F.sum("reports").alias("reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft")]

@@ -1,6 +1,7 @@
 """Snapshot messages: decoding the aircraft states in them, and accounting for what cannot be decoded.
 
-The decoders are plain projections, so they work alike on batches and streams.
+A payload is `{"time": epoch seconds, "states": [state, ...]}`, and a state is an array laid out as
+`schemas.STATE_FIELDS` says. The decoders are plain projections, so they work alike on batches and streams.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from skytally.functions.clock import from_epoch_seconds, seconds_between
 from skytally.functions.documents import is_well_formed, parse_document
 from skytally.functions.values import whole_number
 from skytally.operators.lookup import Lookup
-from skytally.schemas import POSITIONS, REPORT_TIME_PLACE, STATE_FIELDS, STATE_LENGTH, Field, ddl
+from skytally.schemas import POSITIONS, REPORT_TIME_PLACE, STATE_FIELDS, STATE_LENGTH, StateField, ddl
 from skytally.workspace import materialize
 
 REPORT_COLUMNS = ["icao24", "report_time", "longitude", "latitude", "baro_altitude"]
@@ -27,12 +28,11 @@ def decode_states(messages: DataFrame) -> DataFrame:
     A payload without an array of states gives no row. A value that is missing or does not convert is null,
     and its row stays.
     """
-    carried = [name for name in messages.columns if name != "json_value"]
     return _raw_states(messages).select(
-        *carried,
-        F.expr("bigint(state_index) AS state_index"),
+        *(name for name in messages.columns if name != "json_value"),
+        F.col("state_index").cast("bigint"),
         from_epoch_seconds(F.col("snapshot.time")).alias("snapshot_time"),
-        from_epoch_seconds(whole_number(f"get(state, {REPORT_TIME_PLACE})")).alias("report_time"),
+        from_epoch_seconds(whole_number(F.get("state", REPORT_TIME_PLACE))).alias("report_time"),
         *(_converted(field).alias(field.name) for field in STATE_FIELDS),
     )
 
@@ -56,93 +56,96 @@ def decode_reports(messages: DataFrame, *carried: str) -> DataFrame:
 
 def audit_messages(messages: DataFrame) -> DataFrame:
     """One row per message: `status`, counts of its states, `first_copy_id`, and the payload unless it is ok."""
-    status = (
-        F.when(F.expr("coalesce(json_value, '') = ''"), "empty")
-        .when(F.expr("size(snapshot.states) > 0"), "ok")
-        .when(~is_well_formed("json_value"), "not_json")
-        .when(F.expr("size(snapshot.states) = 0 OR from_json(json_value, 'states string').states IS NULL"), "no_states")
-        .otherwise("wrong_type")
-    )
-    states = "coalesce(snapshot.states, array())"
+    states = F.coalesce("snapshot.states", F.array())
+    counted = {
+        "state_count": states,
+        "null_states": F.filter(states, lambda state: state.isNull()),
+        "short_states": F.filter(states, lambda state: F.array_size(state) < STATE_LENGTH),
+    }
     # Copies are found by digest, so good payloads, which can be huge, are parsed once and never shuffled.
     judged = materialize(
         _parsed(messages)
-        .withColumn("status", status)
-        .selectExpr(
+        .withColumn("status", _status())
+        .select(
             "message_id",
             "status",
-            f"bigint(size({states})) AS state_count",
-            f"bigint(size(filter({states}, state -> state IS NULL))) AS null_states",
-            f"bigint(size(filter({states}, state -> array_size(state) < {STATE_LENGTH}))) AS short_states",
-            "if(status = 'ok', NULL, json_value) AS json_value",
-            "sha2(json_value, 256) AS digest",
+            *(F.size(elements).cast("bigint").alias(name) for name, elements in counted.items()),
+            F.when(F.col("status") != "ok", F.col("json_value")).alias("json_value"),
+            F.sha2("json_value", 256).alias("digest"),
         )
     )
     resent = (
         judged.groupBy("digest")
-        .agg(F.expr("min(message_id) AS original"), F.expr("count(*) AS copies"))
+        .agg(F.min("message_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    first_copy = F.expr("if(digest IS NULL, NULL, coalesce(original, message_id))")
+    first_copy = F.when(F.col("digest").isNotNull(), F.coalesce("original", "message_id"))
     return Lookup(resent, ["digest"]).join(judged).withColumn("first_copy_id", first_copy).drop("digest", "original")
 
 
 def count_field_errors(messages: DataFrame) -> DataFrame:
     """Per field that is not text: how many states lack it, hold null, convert, or fail to convert."""
-    fields = [field for field in STATE_FIELDS if field.kind != "string"]
-    counts = [F.expr("count(*) AS states")]
-    outcomes = []
-    for field in fields:
-        name = field.name
-        counts += [
-            F.expr(f"count_if(size(state) > {field.source}) AS {name}_present"),
-            F.expr(f"count(get(state, {field.source})) AS {name}_filled"),
-            F.count(_converted(field)).alias(f"{name}_converted"),
-        ]
-        outcomes.append(
-            f"struct('{name}' AS field, states - {name}_present AS absent, {name}_present - {name}_filled AS `nulls`,"
-            f" {name}_converted AS converted, {name}_filled - {name}_converted AS unconvertible)"
+
+    def outcomes(field: StateField) -> Column:
+        present = F.count_if(F.size("state") > field.place)
+        filled, converted = F.count(F.get("state", field.place)), F.count(_converted(field))
+        return F.struct(
+            F.lit(field.name).alias("field"),
+            (F.count("*") - present).alias("absent"),
+            (present - filled).alias("nulls"),
+            converted.alias("converted"),
+            (filled - converted).alias("unconvertible"),
         )
-    totals = _raw_states(messages).where("state IS NOT NULL").agg(*counts)
-    return totals.selectExpr(f"inline(array({', '.join(outcomes)}))")
+
+    fields = F.array(*(outcomes(field) for field in STATE_FIELDS if field.kind != "string"))
+    return _raw_states(messages).where("state IS NOT NULL").agg(fields.alias("fields")).select(F.inline("fields"))
 
 
 def message_vitals(messages: DataFrame) -> DataFrame:
     """Per message: `received_at`, its number of `states` and its `delay_seconds`."""
-    return (
-        _parsed(messages)
-        .withColumn("sent_at", from_epoch_seconds(F.col("snapshot.time")))
-        .select(
-            "received_at",
-            F.expr("coalesce(array_size(snapshot.states), 0) AS states"),
-            seconds_between("sent_at", "received_at").alias("delay_seconds"),
-        )
+    return _parsed(messages).select(
+        "received_at",
+        F.coalesce(F.array_size("snapshot.states"), F.lit(0)).alias("states"),
+        seconds_between(from_epoch_seconds(F.col("snapshot.time")), "received_at").alias("delay_seconds"),
     )
 
 
 def encode_position_records(positions: DataFrame) -> DataFrame:
     """Each position as a record for a topic: its address as `key` and one line of JSON as `value`."""
-    return positions.select(
-        F.col("icao24").alias("key"), F.to_json(F.struct(*POSITIONS), _JSON_INSTANTS).alias("value")
-    )
+    value = F.to_json(F.struct(*POSITIONS), _JSON_INSTANTS)
+    return positions.select(F.col("icao24").alias("key"), value.alias("value"))
 
 
 def decode_position_records(records: DataFrame) -> DataFrame:
     """The inverse of `encode_position_records`: `message_key` and the position's columns."""
-    position = F.from_json("value", ddl(POSITIONS), _JSON_INSTANTS)
+    position = F.from_json("value", ddl(POSITIONS))
     return records.select(F.col("key").alias("message_key"), F.inline(F.array(position)))
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("snapshot", parse_document("string(json_value)", _SNAPSHOT))
+    return messages.withColumn("snapshot", parse_document(F.col("json_value").cast("string"), _SNAPSHOT))
 
 
 def _raw_states(messages: DataFrame) -> DataFrame:
     # Given a bare field, Spark would put a filter for empty arrays in front and parse the payload again for it.
-    return _parsed(messages).selectExpr("*", "posexplode(coalesce(snapshot.states, array())) AS (state_index, state)")
+    states = F.coalesce("snapshot.states", F.array())
+    return _parsed(messages).select("*", F.posexplode(states).alias("state_index", "state"))
+
+
+def _converted(field: StateField) -> Column:
+    text = F.get("state", field.place)
+    return whole_number(text) if field.kind == "bigint" else text.try_cast(field.kind)
 
 
-def _converted(field: Field) -> Column:
-    text = f"get(state, {field.source})"
-    return whole_number(text) if field.kind == "bigint" else F.expr(f"try_cast({text} AS {field.kind})")
+def _status() -> Column:
+    """The verdict on a parsed message. Good ones are settled first, so only the others are parsed again."""
+    payload, state_count = F.col("json_value"), F.array_size("snapshot.states")
+    lacks_states = F.from_json(payload, "states string")["states"].isNull()
+    return (
+        F.when(payload.isNull() | (payload == ""), "empty")
+        .when(state_count > 0, "ok")
+        .when(~is_well_formed(payload), "not_json")
+        .when((state_count == 0) | lacks_states, "no_states")
+        .otherwise("wrong_type")
+    )

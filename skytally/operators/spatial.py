@@ -1,52 +1,57 @@
 """Exact searches by distance, as equality joins on the cells of a grid.
 
 The grid cuts the globe into bands of latitude, and each band into as many columns as keep a cell no wider
-than it is high. Columns wrap around, so the date line and the poles need no special cases. A cell's size is
-in degrees of latitude.
+than it is high. Columns wrap around, so the date line and the poles need no special cases.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import KM_PER_DEGREE, distance_km
-from skytally.operators.graph import connected_components
+from skytally.operators.graph import with_component
 from skytally.operators.lookup import Lookup
 from skytally.workspace import materialize
 
+# Keeps floating-point error from losing a place that lies exactly on the edge of a search.
+_SLACK_DEGREES = 1e-6
+
 
-def grid_cell(size: float) -> Column:
-    """The number of the cell that holds a row's valid coordinates."""
-    band = f"floor(latitude / {size!r}D)"
-    columns = _columns_of(band, size)
-    return F.expr(_cell_number(band, _column_at("longitude", columns), columns))
+def grid_cell(cell_km: float) -> Column:
+    """The number of the cell that holds a row's valid coordinates, in the grid of cells `cell_km` high."""
+    height = cell_km / KM_PER_DEGREE
+    band = F.floor(F.col("latitude") / height)
+    columns = _columns_of(band, height)
+    return _cell_number(band, _column_at(F.col("longitude"), columns), columns)
 
 
-def with_cells_in_reach(rows: DataFrame, radius_km: float, size: float) -> DataFrame:
+def with_cells_in_reach(rows: DataFrame, radius_km: float, cell_km: float) -> DataFrame:
     """Repeat each row once for every `cell` that may hold a place within `radius_km` of it."""
-    # The slack keeps floating-point error from losing a place that lies exactly on the circle.
-    reach = f"{radius_km / KM_PER_DEGREE + 1e-6!r}D"
-    sideways = f"degrees(asin(least(sin(radians({reach})) / cos(radians(latitude)), 1)))"
-    sideways = f"if(abs(latitude) + {reach} >= 90, 180, {sideways})"
-    south, north = f"greatest(latitude - {reach}, -90)", f"least(latitude + {reach}, 90)"
+    height, reach = cell_km / KM_PER_DEGREE, radius_km / KM_PER_DEGREE + _SLACK_DEGREES
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    south, north = F.greatest(latitude - reach, F.lit(-90)), F.least(latitude + reach, F.lit(90))
+    # A circle spans more degrees of longitude the nearer it is to a pole, and all of them once it holds one.
+    sine = F.least(math.sin(math.radians(reach)) / F.cos(F.radians(latitude)), F.lit(1))
+    sideways = F.when(F.abs(latitude) + reach >= 90, 180).otherwise(F.degrees(F.asin(sine)))
+
+    band, columns = F.col("_band"), F.col("_columns")
+    west = _column_at(longitude - F.col("_sideways"), columns)
+    east = _column_at(longitude + F.col("_sideways"), columns)
     return (
-        rows.selectExpr("*", f"{sideways} AS _sideways")
-        .selectExpr("*", f"explode(sequence(floor({south} / {size!r}D), floor({north} / {size!r}D))) AS _band")
-        .selectExpr("*", f"{_columns_of('_band', size)} AS _columns")
-        .selectExpr(
-            "*",
-            f"{_column_at('longitude - _sideways', '_columns')} AS _west",
-            f"{_column_at('longitude + _sideways', '_columns')} AS _east",
-        )
-        .selectExpr("*", "explode(sequence(_west, least(_east, _west + _columns - 1))) AS _column")
-        .selectExpr(*rows.columns, f"{_cell_number('_band', '_column', '_columns')} AS cell")
+        rows.withColumn("_sideways", sideways)
+        .withColumn("_band", F.explode(F.sequence(F.floor(south / height), F.floor(north / height))))
+        .withColumn("_columns", _columns_of(band, height))
+        .withColumn("_column", F.explode(F.sequence(west, F.least(east, west + columns - 1))))
+        .select(*rows.columns, _cell_number(band, F.col("_column"), columns).alias("cell"))
     )
 
 
 def as_sites(rows: DataFrame) -> DataFrame:
-    """Rename the coordinates of the side of a join that is searched, for `distance_km("site_")`."""
-    return rows.withColumnsRenamed({"latitude": "site_latitude", "longitude": "site_longitude"})
+    """Move the coordinates of the side of a join that is searched into the struct `site`."""
+    return rows.withColumn("site", F.struct("latitude", "longitude")).drop("latitude", "longitude")
 
 
 def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
@@ -55,28 +60,23 @@ def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
     Cells are so small that all sites of one are linked. The graph is therefore one of cells, and a crowd of
     sites in one place is never expanded into pairs.
     """
-    size = link_km / KM_PER_DEGREE / 2
-    sites = materialize(sites.withColumn("node", grid_cell(size)))
+    cell_km = link_km / 2
+    sites = materialize(sites.withColumn("node", grid_cell(cell_km)))
     places = sites.select("node", "latitude", "longitude").distinct()
     index = Lookup(as_sites(places.withColumnRenamed("node", "cell")), ["cell"])
-    around = with_cells_in_reach(places, link_km, size).where("cell > node")
-    links = index.join(around, "semi", where=distance_km("site_") <= link_km).select("node", "cell")
-    return (
-        Lookup(connected_components(links), ["node"])
-        .join(sites)
-        .withColumn("cluster", F.coalesce("component", "node"))
-        .drop("node", "component")
-    )
+    around = with_cells_in_reach(places, link_km, cell_km).where("cell > node")
+    links = index.join(around, "semi", where=distance_km("site") <= link_km).select("node", "cell")
+    return with_component(sites, links).withColumnRenamed("component", "cluster").drop("node")
 
 
-def _columns_of(band: str, size: float) -> str:
-    widest_parallel = f"least(abs({band}), abs({band} + 1)) * {size!r}D"
-    return f"greatest(ceil(360 * cos(radians({widest_parallel})) / {size!r}D), 1)"
+def _columns_of(band: Column, height: float) -> Column:
+    widest_parallel = F.least(F.abs(band), F.abs(band + 1)) * height
+    return F.greatest(F.ceil(360 * F.cos(F.radians(widest_parallel)) / height), F.lit(1))
 
 
-def _column_at(longitude: str, columns: str) -> str:
-    return f"floor(({longitude} + 180) / 360 * {columns})"
+def _column_at(longitude: Column, columns: Column) -> Column:
+    return F.floor((longitude + 180) / 360 * columns)
 
 
-def _cell_number(band: str, column: str, columns: str) -> str:
-    return f"shiftleft({band}, 32) + pmod({column}, {columns})"
+def _cell_number(band: Column, column: Column, columns: Column) -> Column:
+    return F.shiftleft(band, 32) + F.pmod(column, columns)

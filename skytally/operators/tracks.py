@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, MINUTE, period_start, seconds_between
+from skytally.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, period_start, seconds_between
 from skytally.functions.geo import distance_km, is_located
 from skytally.functions.values import trimmed
 from skytally.operators.panels import newest_time
-from skytally.operators.sequences import steps, with_previous
+from skytally.operators.sequences import span, steps, with_previous
 
 # A longer silence ends a contact with an aircraft, and with it a flight.
 CONTACT_GAP_SECONDS = 900
 
 
+def sightings(positions: DataFrame) -> DataFrame:
+    """The rows that have an address and a place on the globe."""
+    return positions.where(is_located() & F.col("icao24").isNotNull())
+
+
 def track_points(positions: DataFrame) -> DataFrame:
-    """One place per address and snapshot: of several, the southernmost, then the westernmost."""
+    """One place per address and snapshot: of several, the southernmost, then the westernmost.
+
+    However many aircraft share an address, it has no more points than there are snapshots.
+    """
     return (
-        positions.where(is_located() & F.expr("icao24 IS NOT NULL"))
+        sightings(positions)
         .groupBy("icao24", "ingestion_time")
-        .agg(F.expr("min(struct(latitude, longitude)) AS point"))
-        .selectExpr("icao24", "ingestion_time", "point.*")
+        .agg(F.min(F.struct("latitude", "longitude")).alias("point"))
+        .select("icao24", "ingestion_time", "point.*")
     )
 
 
@@ -30,39 +38,33 @@ def hourly_lines(positions: DataFrame) -> DataFrame:
     return (
         track_points(positions)
         .groupBy("icao24", period_start("ingestion_time", HOUR).alias("hour"))
-        .agg(F.expr("sort_array(collect_list(struct(ingestion_time, longitude, latitude))) AS points"))
-        .selectExpr(
-            "icao24",
-            "hour",
-            "bigint(size(points)) AS n_points",
-            "element_at(points, 1).ingestion_time AS first_seen",
-            "element_at(points, -1).ingestion_time AS last_seen",
-            "points.longitude AS longitudes",
-            "points.latitude AS latitudes",
+        .agg(
+            F.count("*").alias("n_points"),
+            *span("ingestion_time"),
+            F.sort_array(F.collect_list(F.struct("ingestion_time", "longitude", "latitude"))).alias("points"),
         )
+        .withColumns({"longitudes": F.col("points.longitude"), "latitudes": F.col("points.latitude")})
+        .drop("points")
     )
 
 
 def last_known(positions: DataFrame) -> DataFrame:
     """When each address was seen, and its latest usable place and callsign, which may come from two rows."""
-    named = positions.withColumns({"callsign": trimmed("callsign"), "age": F.expr("-unix_micros(ingestion_time)")})
+    # With the time negated, the smallest struct is the newest row, and of several the smallest.
+    age = (-F.unix_micros("ingestion_time")).alias("age")
+    placed = F.min(F.when(is_located(), F.struct(age, "latitude", "longitude", "ingestion_time")))
+    named = F.min(F.when(F.col("callsign").isNotNull(), F.struct(age, "callsign")))
     return (
-        named.where("icao24 IS NOT NULL")
+        positions.where("icao24 IS NOT NULL")
+        .withColumn("callsign", trimmed("callsign"))
         .groupBy("icao24")
-        .agg(
-            F.expr("min(ingestion_time) AS first_seen"),
-            F.expr("max(ingestion_time) AS last_seen"),
-            F.min(F.when(is_located(), F.expr("struct(age, latitude, longitude, ingestion_time)"))).alias("placed"),
-            F.expr("min(if(callsign IS NULL, NULL, struct(age, callsign))) AS named"),
-        )
-        .withColumn("newest", newest_time(positions))
-        .withColumn("silent_seconds", seconds_between("last_seen", "newest"))
-        .selectExpr(
+        .agg(*span("ingestion_time"), placed.alias("placed"), named.alias("named"))
+        .select(
             "icao24",
             "first_seen",
             "last_seen",
-            "silent_seconds",
-            "placed.ingestion_time AS position_time",
+            seconds_between("last_seen", newest_time(positions)).alias("silent_seconds"),
+            F.col("placed.ingestion_time").alias("position_time"),
             "placed.latitude",
             "placed.longitude",
             "named.callsign",
@@ -74,9 +76,9 @@ def jumps(positions: DataFrame, min_km: float = 20.0, max_speed: float = 700.0)
     """Consecutive points more than `min_km` apart that imply more than `max_speed` metres a second."""
     pairs = with_previous(track_points(positions), ["icao24"], "ingestion_time").select(
         "icao24",
-        F.expr("ingestion_time AS to_time"),
-        F.expr("previous.ingestion_time AS from_time"),
-        distance_km("previous.").alias("distance_km"),
+        F.col("ingestion_time").alias("to_time"),
+        F.col("previous.ingestion_time").alias("from_time"),
+        distance_km("previous").alias("distance_km"),
     )
     speed = F.try_divide(F.col("distance_km") * 1000, seconds_between("from_time", "to_time"))
     return pairs.where(F.col("distance_km") > min_km).withColumn("speed", speed).where(F.col("speed") > max_speed)
@@ -84,30 +86,27 @@ def jumps(positions: DataFrame, min_km: float = 20.0, max_speed: float = 700.0)
 
 def resample(positions: DataFrame, step_seconds: int = MINUTE, max_gap: int = 300) -> DataFrame:
     """Interpolate each track at the ticks of a clock, the short way across the date line."""
-    step = step_seconds * 1_000_000
-    segments = steps(track_points(positions), ["icao24"], "ingestion_time", max_gap).selectExpr(
-        "icao24",
-        "previous.latitude",
-        "previous.longitude",
-        "latitude - previous.latitude AS north",
-        "longitude - previous.longitude AS east",
-        "unix_micros(previous.ingestion_time) AS departure",
-        "unix_micros(ingestion_time) AS arrival",
-    )
-    longitude = "longitude + progress * if(abs(east) > 180, east - 360 * sign(east), east)"
+    step = F.lit(step_seconds * MICROS_PER_SECOND).cast("bigint")
+    departure, arrival = F.unix_micros("previous.ingestion_time"), F.unix_micros("ingestion_time")
+    first_tick = departure + F.pmod(-departure, step)
+    progress = (F.col("tick") - departure) / (arrival - departure)
+
+    north = F.col("latitude") - F.col("previous.latitude")
+    east = F.col("longitude") - F.col("previous.longitude")
+    short_way_east = F.when(F.abs(east) > 180, east - 360 * F.sign(east)).otherwise(east)
     return (
-        segments.selectExpr("*", f"departure + pmod(-departure, {step}) AS first_tick")
-        .where("first_tick < arrival")
-        .selectExpr("*", f"explode(sequence(first_tick, arrival - 1, {step}L)) AS tick")
-        .selectExpr("*", "(tick - departure) / (arrival - departure) AS progress")
-        .selectExpr(
+        steps(track_points(positions), ["icao24"], "ingestion_time", max_gap)
+        .where(first_tick < arrival)
+        .withColumn("tick", F.explode(F.sequence(first_tick, arrival - 1, step)))
+        .select(
             "icao24",
-            "timestamp_micros(tick) AS minute",
-            "latitude + progress * north AS latitude",
-            f"{longitude} AS longitude",
-        )
-        .withColumn(
-            "longitude",
-            F.expr("longitude + CASE WHEN longitude >= 180 THEN -360 WHEN longitude < -180 THEN 360 ELSE 0 END"),
+            F.timestamp_micros("tick").alias("minute"),
+            (F.col("previous.latitude") + progress * north).alias("latitude"),
+            _wrapped(F.col("previous.longitude") + progress * short_way_east).alias("longitude"),
         )
     )
+
+
+def _wrapped(longitude: Column) -> Column:
+    """A longitude up to one turn out of range, brought into [-180, 180)."""
+    return longitude + F.when(longitude >= 180, -360).when(longitude < -180, 360).otherwise(0)

@@ -1,13 +1,15 @@
-"""Traffic by geographic zone: speeds, densities, map tiles and flows."""
+"""Traffic by geographic zone: speeds, densities, map tiles, flows and busy regions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import is_located, zone
 from skytally.functions.values import is_finite
-from skytally.operators.graph import connected_components
+from skytally.operators.graph import with_component
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import steps
 from skytally.operators.tracks import CONTACT_GAP_SECONDS, track_points
@@ -16,6 +18,9 @@ from skytally.workspace import materialize
 # Web maps end at about this latitude.
 _MERCATOR_LIMIT = 85
 
+# Steps north and east to half of a cell's eight neighbours, which names every pair of neighbours once.
+_ONWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+
 
 def zoned_speeds(positions: DataFrame, degrees: int) -> DataFrame:
     """Zone, time and `velocity` of the rows that have a place and a finite speed."""
@@ -25,52 +30,47 @@ def zoned_speeds(positions: DataFrame, degrees: int) -> DataFrame:
 def mean_speeds(positions: DataFrame, degrees: int = 5) -> DataFrame:
     """The plain mean speed and the number of reports per zone."""
     per_zone = zoned_speeds(positions, degrees).groupBy("zone_lat", "zone_lon")
-    return per_zone.agg(F.expr("avg(velocity) AS avg_velocity"), F.expr("count(*) AS reports"))
+    return per_zone.agg(F.avg("velocity").alias("avg_velocity"), F.count("*").alias("reports"))
 
 
 def densities(positions: DataFrame, degrees: int = 1) -> DataFrame:
     """Reports and distinct aircraft per zone."""
     per_zone = positions.where(is_located()).groupBy(*zone(degrees))
-    return per_zone.agg(F.expr("count(*) AS reports"), F.expr("count(DISTINCT icao24) AS aircraft"))
+    return per_zone.agg(F.count("*").alias("reports"), F.count_distinct("icao24").alias("aircraft"))
 
 
 def tile_pyramid(positions: DataFrame, max_zoom: int = 12) -> DataFrame:
     """Reports per Web Mercator tile at every zoom. Only the deepest zoom is counted from the positions."""
     tiles = 2**max_zoom
-    deepest = (
-        positions.where(is_located())
-        .where(f"latitude BETWEEN -{_MERCATOR_LIMIT} AND {_MERCATOR_LIMIT}")
-        .groupBy(
-            F.expr(f"least(floor({tiles} * (longitude + 180) / 360), {tiles - 1}) AS x"),
-            F.expr(f"floor({tiles} * (1 - asinh(tan(radians(latitude))) / pi()) / 2) AS y"),
-        )
-        .agg(F.expr("count(*) AS reports"))
-    )
+    x = F.least(F.floor(tiles * (F.col("longitude") + 180) / 360), F.lit(tiles - 1))
+    y = F.floor(tiles * (1 - F.asinh(F.tan(F.radians("latitude"))) / math.pi) / 2)
     return (
-        deepest.selectExpr("*", f"explode(sequence(0, {max_zoom})) AS levels_up")
+        positions.where(is_located() & F.col("latitude").between(-_MERCATOR_LIMIT, _MERCATOR_LIMIT))
+        .groupBy(x.alias("x"), y.alias("y"))
+        .agg(F.count("*").alias("reports"))
+        .withColumn("levels_up", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .groupBy(
-            F.expr(f"{max_zoom}L - levels_up AS zoom"),
-            F.expr("shiftright(x, levels_up) AS tile_x"),
-            F.expr("shiftright(y, levels_up) AS tile_y"),
+            (max_zoom - F.col("levels_up")).cast("bigint").alias("zoom"),
+            F.expr("shiftright(x, levels_up)").alias("tile_x"),
+            F.expr("shiftright(y, levels_up)").alias("tile_y"),
         )
-        .agg(F.expr("sum(reports) AS reports"))
+        .agg(F.sum("reports").alias("reports"))
     )
 
 
 def flows(positions: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) -> DataFrame:
     """Crossings and distinct aircraft per directed pair of one-degree zones."""
+    zoned = track_points(positions).select("icao24", "ingestion_time", *zone(1))
     return (
-        steps(track_points(positions), ["icao24"], "ingestion_time", max_gap)
-        .selectExpr(
-            "icao24",
-            "floor(previous.latitude) AS from_lat",
-            "floor(previous.longitude) AS from_lon",
-            "floor(latitude) AS to_lat",
-            "floor(longitude) AS to_lon",
+        steps(zoned, ["icao24"], "ingestion_time", max_gap)
+        .where("zone_lat != previous.zone_lat OR zone_lon != previous.zone_lon")
+        .groupBy(
+            F.col("previous.zone_lat").alias("from_lat"),
+            F.col("previous.zone_lon").alias("from_lon"),
+            F.col("zone_lat").alias("to_lat"),
+            F.col("zone_lon").alias("to_lon"),
         )
-        .where("from_lat != to_lat OR from_lon != to_lon")
-        .groupBy("from_lat", "from_lon", "to_lat", "to_lon")
-        .agg(F.expr("count(*) AS crossings"), F.expr("count(DISTINCT icao24) AS aircraft"))
+        .agg(F.count("*").alias("crossings"), F.count_distinct("icao24").alias("aircraft"))
     )
 
 
@@ -78,58 +78,29 @@ def busy_cells_by_region(positions: DataFrame, cells_per_degree: int = 4, min_ai
     """Each busy cell with its region: the busy cells that it reaches over sides and corners."""
     half, width = 180 * cells_per_degree, 360 * cells_per_degree
 
-    def node(y: str, x: str) -> str:
-        """A cell's number, which orders cells by row, then column. Columns wrap at the date line."""
-        return f"({y}) * {width} + pmod({x} + {half}, {width})"
+    def node(north: int = 0, east: int = 0) -> Column:
+        """The number of a cell or its neighbour, which orders cells by row, then column. Columns wrap around."""
+        return (F.col("cell_y") + north) * width + F.pmod(F.col("cell_x") + (east + half), F.lit(width))
 
+    cell_y = F.floor(cells_per_degree * F.col("latitude"))
+    cell_x = F.pmod(F.floor(cells_per_degree * F.col("longitude")) + half, F.lit(width)) - half
     busy = materialize(
         positions.where(is_located())
-        .groupBy(
-            F.expr(f"floor({cells_per_degree} * latitude) AS cell_y"),
-            F.expr(f"pmod(floor({cells_per_degree} * longitude) + {half}, {width}) - {half} AS cell_x"),
-        )
-        .agg(F.expr("count(DISTINCT icao24) AS aircraft"))
+        .groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"))
+        .agg(F.count_distinct("icao24").alias("aircraft"))
         .where(F.col("aircraft") >= min_aircraft)
-        .selectExpr("*", f"{node('cell_y', 'cell_x')} AS node")
+        .withColumn("node", node())
     )
-    # Half of the eight directions name every pair of neighbours once.
-    onward = ", ".join(node(f"cell_y + {dy}", f"cell_x + {dx}") for dy, dx in ((0, 1), (1, -1), (1, 0), (1, 1)))
-    links = busy.selectExpr("node AS origin", f"explode(array({onward})) AS node").join(busy, "node", "semi")
-    cells = busy.join(connected_components(links), "node", "left").withColumn("region", F.coalesce("component", "node"))
-    sizes = Lookup(cells.groupBy("region").agg(F.expr("count(*) AS region_cells")), ["region"])
-    return sizes.join(cells).selectExpr(
+    neighbours = F.explode(F.array(*(node(*step) for step in _ONWARD_NEIGHBOURS)))
+    links = busy.select(F.col("node").alias("origin"), neighbours.alias("node")).join(busy, "node", "semi")
+    # Sorted links reach each task as a band of the map, within which most regions are settled at once.
+    cells = with_component(busy, links.orderBy("node"))
+    sizes = Lookup(cells.groupBy("component").agg(F.count("*").alias("region_cells")), ["component"])
+    return sizes.join(cells).select(
         "cell_y",
         "cell_x",
         "aircraft",
-        f"floor(region / {width}) AS region_y",
-        f"pmod(region, {width}) - {half} AS region_x",
+        F.floor(F.col("component") / width).alias("region_y"),
+        (F.pmod("component", F.lit(width)) - half).alias("region_x"),
         "region_cells",
     )
-
-
-def weighted_sample(positions: DataFrame, per_zone: int = 50, degrees: int = 10, seed: int = 0) -> DataFrame:
-    """Up to `per_zone` rows of each zone, drawn evenly, each with the `weight` of the rows it stands for.
-
-    Every row gets an exponentially distributed ticket, and a zone's lowest tickets win. Tickets are hashes
-    of the values, so the draw does not depend on how the table is partitioned. For `m` identical rows only
-    the lowest tickets are made: the gaps between them are exponential with rates m, m - 1, and so on.
-    """
-    drawn = ["icao24", "ingestion_time", "longitude", "latitude"]
-    located = positions.where(is_located()).select(*zone(degrees), *drawn)
-    uniform = f"(shiftrightunsigned(xxhash64({seed:d}L, copy, {', '.join(drawn)}), 11) + 0.5D) / {2**53}D"
-    gaps = f"transform(sequence(0, least(copies, {per_zone:d}) - 1), copy -> -ln({uniform}) / (copies - copy))"
-    tickets = (
-        located.groupBy(*located.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"{gaps} AS gaps")
-        .selectExpr(
-            *located.columns,
-            "explode(transform(gaps, (gap, i) -> aggregate(slice(gaps, 1, i), gap, (a, b) -> a + b))) AS ticket",
-        )
-    )
-    place = F.row_number().over(Window.partitionBy("zone_lat", "zone_lon").orderBy("ticket", *drawn))
-    sample = tickets.withColumn("place", place).where(f"place <= {per_zone:d}")
-    sizes = located.groupBy("zone_lat", "zone_lon").agg(F.expr("count(*) AS reports"))
-    return sample.join(sizes, ["zone_lat", "zone_lon"]).selectExpr(
-        *located.columns, f"reports / least(reports, {per_zone:d}) AS weight"
-    )

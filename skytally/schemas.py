@@ -9,32 +9,41 @@ from typing import NamedTuple
 CODES = "codes"
 
 
+class StateField(NamedTuple):
+    """A column decoded from an aircraft state, which is an array: its name, its type and its place."""
+
+    name: str
+    kind: str
+    place: int
+
+
 class Field(NamedTuple):
-    """A decoded column: its name, its type and its place in a state array or its JSON path."""
+    """A column decoded from a JSON object: its name, its type, its path and, in a list there, its element."""
 
     name: str
     kind: str
-    source: int | str
+    path: str
+    element: int | None = None
 
 
 # Layout of an aircraft state in a snapshot message.
 STATE_LENGTH = 17
 REPORT_TIME_PLACE = 3
 STATE_FIELDS = (
-    Field("icao24", "string", 0),
-    Field("callsign", "string", 1),
-    Field("origin_country", "string", 2),
-    Field("longitude", "double", 5),
-    Field("latitude", "double", 6),
-    Field("baro_altitude", "double", 7),
-    Field("on_ground", "boolean", 8),
-    Field("velocity", "double", 9),
-    Field("true_track", "double", 10),
-    Field("vertical_rate", "double", 11),
-    Field("geo_altitude", "double", 13),
-    Field("squawk", "string", 14),
-    Field("spi", "boolean", 15),
-    Field("position_source", "bigint", 16),
+    StateField("icao24", "string", 0),
+    StateField("callsign", "string", 1),
+    StateField("origin_country", "string", 2),
+    StateField("longitude", "double", 5),
+    StateField("latitude", "double", 6),
+    StateField("baro_altitude", "double", 7),
+    StateField("on_ground", "boolean", 8),
+    StateField("velocity", "double", 9),
+    StateField("true_track", "double", 10),
+    StateField("vertical_rate", "double", 11),
+    StateField("geo_altitude", "double", 13),
+    StateField("squawk", "string", 14),
+    StateField("spi", "boolean", 15),
+    StateField("position_source", "bigint", 16),
 )
 
 # JSON paths of an item on an airport page.
@@ -45,8 +54,8 @@ AIRPORT_FIELDS = (
     Field("traffic_type", CODES, "trafficType"),
     Field("magnetic_declination", "double", "magneticDeclination"),
     Field("country", "string", "country"),
-    Field("longitude", "double", "geometry.coordinates[0]"),
-    Field("latitude", "double", "geometry.coordinates[1]"),
+    Field("longitude", "double", "geometry.coordinates", 0),
+    Field("latitude", "double", "geometry.coordinates", 1),
     Field("elevation_value", "double", "elevation.value"),
     Field("elevation_unit", "bigint", "elevation.unit"),
     Field("elevation_reference_datum", "bigint", "elevation.referenceDatum"),
@@ -100,7 +109,7 @@ CONTACT_FIELDS = (
 )
 
 
-def _stored(fields: Iterable[Field]) -> dict[str, str]:
+def _stored(fields: Iterable[Field | StateField]) -> dict[str, str]:
     return {field.name: "string" if field.kind == CODES else field.kind for field in fields}
 
 

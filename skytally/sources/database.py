@@ -10,13 +10,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from py4j.protocol import Py4JError, Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from skytally.functions.values import finite
+from skytally.functions.values import finite, is_finite
 from skytally.sources.delivery import Delivery, TargetUnreachable
 from skytally.workspace import cached
 
@@ -58,6 +60,7 @@ class DatabaseSettings:
         )
 
     def spark_options(self) -> dict[str, str]:
+        """The connection as options of Spark's JDBC source."""
         options = {"url": self.url, "user": self.user, "password": self.password, "driver": self.jdbc_class}
         return {key: value for key, value in options.items() if value is not None}
 
@@ -131,6 +134,7 @@ class DatabaseTable:
             pass
 
     def exists(self) -> bool:
+        """Whether the database has the table."""
         with self._connect() as connection:
             return connection.has_table(self.name)
 
@@ -151,6 +155,7 @@ class DatabaseTable:
                         raise
 
     def has_taken(self, delivery: Delivery) -> bool:
+        """Whether a delivery's rows are in the table."""
         with self._connect() as connection:
             return connection.has_table(_LEDGER) and connection.finds_row(
                 f"SELECT 1 FROM {_LEDGER}"
@@ -213,6 +218,7 @@ class DatabaseTable:
     def _publish(
         self, staging: str, columns: list[str], expected: int, delivery: Delivery | None, replace: bool
     ) -> None:
+        """Move the staged rows into the table in one transaction, provided that they are as many as expected."""
         with self._connect() as connection:
             names = ", ".join(map(connection.quoted, columns))
             with connection.transaction():
@@ -242,7 +248,7 @@ class DatabaseTable:
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self.settings.spark_options())
-        writer.save(mode=mode, dbtable=table, batchsize=10_000, numPartitions=self.settings.connections)
+        writer.save(mode=mode, dbtable=table, numPartitions=self.settings.connections)
 
     def _connect(self) -> closing[_Connection]:
         jvm, settings = self.spark._jvm, self.settings
@@ -266,28 +272,37 @@ class DatabaseTable:
 
 
 def _set_special_doubles_aside(rows: DataFrame) -> DataFrame:
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    """Where a row holds a double that the database would refuse or change, add all its doubles as JSON text."""
+    doubles = _double_columns(rows)
     if not doubles:
         return rows
-    special = [f"NOT abs(`{name}`) < double('inf') OR `{name}` = 0 AND string(`{name}`) = '-0.0'" for name in doubles]
-    as_text = ", ".join(f"string(`{name}`) AS `{name}`" for name in doubles)
-    aside = F.expr(f"if({' OR '.join(special)}, to_json(struct({as_text})), NULL)")
-    return rows.withColumns({_SPECIAL_DOUBLES: aside, **{name: finite(f"`{name}`") for name in doubles}})
+    as_text = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in doubles)))
+    aside = F.when(reduce(or_, map(_is_special, doubles)), as_text)
+    return rows.withColumns({_SPECIAL_DOUBLES: aside, **{name: finite(name) for name in doubles}})
 
 
 def _restore_special_doubles(rows: DataFrame) -> DataFrame:
+    """The inverse of `_set_special_doubles_aside`."""
     if _SPECIAL_DOUBLES not in rows.columns:
         return rows
+    aside = F.col(_SPECIAL_DOUBLES)
     restored = {
-        name: F.expr(
-            f"if({_SPECIAL_DOUBLES} IS NULL, `{name}`, double(get_json_object({_SPECIAL_DOUBLES}, '$.{name}')))"
-        )
-        for name, kind in rows.dtypes
-        if kind == "double"
+        name: F.when(aside.isNull(), F.col(name)).otherwise(F.get_json_object(aside, f"$.{name}").cast("double"))
+        for name in _double_columns(rows)
     }
     return rows.withColumns(restored).drop(_SPECIAL_DOUBLES)
 
 
+def _double_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "double"]
+
+
+def _is_special(name: str) -> Column:
+    number = F.col(name)
+    is_negative_zero = (number == 0) & (number.cast("string") == "-0.0")
+    return ~is_finite(number) | is_negative_zero
+
+
 def _whole_bound(number: str) -> int:
     """A range bound as the integer that Spark asks for. Databases sort NaN above every number."""
     value = float(number)

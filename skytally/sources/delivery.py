@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 
 class TargetUnreachable(RuntimeError):
     """A job cannot reach the place that it is meant to write to."""
@@ -17,9 +15,3 @@ class Delivery:
 
     writer: str
     number: int = 0
-
-    @classmethod
-    def of_backlog(cls, messages: DataFrame) -> Delivery:
-        """Identify a set of messages by their ids and arrival times, whatever their order or location."""
-        count, digest = messages.selectExpr("count(*)", "bit_xor(xxhash64(message_id, received_at))").first()
-        return cls(f"backlog-{count}-{digest}")

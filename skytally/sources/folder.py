@@ -18,9 +18,11 @@ class Folder:
         self._own: set[str] = set()
 
     def child(self, name: str) -> str:
+        """The full path of an entry."""
         return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        """Whether an entry exists, or without a name the folder itself."""
         return self._files.exists(self._locate(name))
 
     def names(self, name: str = "") -> list[str]:
@@ -37,10 +39,12 @@ class Folder:
         return name
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         with closing(self._files.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small file that does not exist yet."""
         with closing(self._files.create(self._locate(name), False)) as stream:
             stream.write(text.encode())
 

@@ -31,8 +31,8 @@ def stream_messages(spark: SparkSession, source: str, options: Mapping[str, str]
     if source.startswith(_LANDING):
         return reader.text(source.removeprefix(_LANDING), wholetext=True).select(
             _file_number().alias("message_id"),
-            F.expr("_metadata.file_modification_time AS received_at"),
-            F.expr("value AS json_value"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("json_value"),
         )
     # Parquet holds text and bytes alike, so this schema reads both kinds of payload.
     return reader.schema(ddl(MESSAGES)).parquet(source)
@@ -51,10 +51,10 @@ def topic_options(source: str) -> dict[str, str]:
 
 def from_records(records: DataFrame) -> DataFrame:
     """Topic records as messages. Ids are unique and rise with the offset in each partition."""
-    return records.selectExpr(
-        f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition` AS message_id",
-        "`timestamp` AS received_at",
-        "string(value) AS json_value",
+    return records.select(
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("json_value"),
     )
 
 
@@ -62,9 +62,9 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of delivered files, one row each: `file_id`, `file_type`, `received_at` and `content`."""
     return spark.read.text(folder, wholetext=True).select(
         _file_number().alias("file_id"),
-        F.expr("lower(substring_index(_metadata.file_name, '.', -1)) AS file_type"),
-        F.expr("_metadata.file_modification_time AS received_at"),
-        F.expr("value AS content"),
+        F.lower(F.substring_index("_metadata.file_name", ".", -1)).alias("file_type"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("content"),
     )
 
 
@@ -90,7 +90,7 @@ def read_published(spark: SparkSession, destination: str) -> DataFrame:
         return ParquetTable(spark, destination).read()
     options = topic_options(destination) | {"startingOffsets": "earliest"}
     records = spark.read.format("kafka").options(**options).load()
-    return records.selectExpr("string(key) AS key", "string(value) AS value")
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
 def _split_topic(source: str) -> tuple[str, str]:

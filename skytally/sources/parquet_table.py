@@ -18,14 +18,15 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.functions.clock import HOUR, period_number, utc_date
+from skytally.functions.clock import HOUR
 from skytally.schemas import ddl
 from skytally.sources.delivery import Delivery, TargetUnreachable
 from skytally.sources.folder import Folder
+from skytally.sources.partitioning import Partitioning
 from skytally.workspace import cached, observed
 
 Change = Callable[[DataFrame], DataFrame]
@@ -38,36 +39,26 @@ class ConcurrentChange(RuntimeError):
     """Another job replaced rows that this one was about to replace. Nothing was changed."""
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """How a table is divided into folders. `seconds` is the length of a numbered period, if it has them."""
-
-    name: str
-    label: Callable[[], Column]
-    seconds: int | None = None
-
-
-BY_INGESTION_DATE = Partitioning("ingestion_date", lambda: utc_date("ingestion_time"))
-
-
-def by_period(time_column: str, seconds: int) -> Partitioning:
-    """One partition per period of the clock, for tables that change only near the present."""
-    return Partitioning(f"period_of_{seconds}s", lambda: period_number(time_column, seconds), seconds)
-
-
-def by_bucket(key: str, buckets: int) -> Partitioning:
-    """Partitions by the hash of a key, so that a few changed keys rewrite only part of a table."""
-    return Partitioning(f"bucket_of_{buckets}", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
-
-
 @dataclass
 class _Version:
+    """The content of a version file. `deliveries` holds the number of each writer's last batch."""
+
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    divided_by: str | None = None
+    partitioning: Partitioning | None = None
     folders: list[str] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> _Version:
+        values = json.loads(text)
+        partitioning = values.pop("partitioning")
+        return cls(partitioning=Partitioning(**partitioning) if partitioning else None, **values)
+
+    @property
+    def file_name(self) -> str:
+        return f"{_VERSIONS}/{self.number:012d}.json"
+
     def holds(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.writer, -1) >= delivery.number
 
@@ -79,16 +70,14 @@ class _Version:
 class ParquetTable:
     """A table in a folder. Every write returns its number of rows; a repeated delivery writes none.
 
+    Partitions are named by their labels as text. A table without a partitioning has one, labelled "".
+
     Replaced files stay readable for `keep_seconds`. After that this object removes those it wrote itself;
     what earlier runs left behind is only listed, by `unused_folders`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitioning: Partitioning | None = None,
-        keep_seconds: float = HOUR,
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, keep_seconds: float = HOUR
     ):
         self.spark = spark
         self.name = path
@@ -107,6 +96,7 @@ class ParquetTable:
         self._folder.discard(probe)
 
     def exists(self) -> bool:
+        """Whether anything, even an empty table, has been written."""
         return bool(self._folder.names(_VERSIONS))
 
     def create(self, schema: StructType) -> None:
@@ -115,16 +105,24 @@ class ParquetTable:
             self._publish(_column_types(schema), [], [], None)
 
     def has_taken(self, delivery: Delivery) -> bool:
+        """Whether a delivery's write is part of the table."""
         return self._current().holds(delivery)
 
-    def divided_by(self) -> str | None:
-        """The name of the partitioning with which the table was written."""
-        return self._current().divided_by
+    def next_delivery(self, writer: str) -> Delivery:
+        """The first delivery of a writer that the table has not taken yet."""
+        return Delivery(writer, self._current().deliveries.get(writer, -1) + 1)
+
+    def stored_partitioning(self) -> Partitioning | None:
+        """The partitioning with which the table was written."""
+        return self._current().partitioning
+
+    def partitions(self, unless_tagged: tuple[str, ...] = ()) -> list[str]:
+        """The labels of the partitions that hold rows, in order.
 
-    def partitions(self, not_written_by: str | None = None) -> list[str]:
-        """In order, the labels of the partitions that hold rows, or rows from other than one kind of rewrite."""
-        folders = (name for name in self._current().folders if name.partition("-")[0] != not_written_by)
-        return sorted(set(map(_partition_of, folders)), key=lambda label: (len(label), label))
+        `unless_tagged` leaves out those that are unchanged since a `rewrite` with a tag that begins so.
+        """
+        labels = {_partition_of(folder) for folder in self._current().folders if not folder.startswith(unless_tagged)}
+        return sorted(labels, key=lambda label: (len(label), label))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the stored partitions into which `rows` fall."""
@@ -144,22 +142,25 @@ class ParquetTable:
     def append(self, rows: DataFrame, delivery: Delivery | None = None, gather: bool = False) -> int:
         """Add rows. `gather` first brings each partition's rows together, which avoids many small files."""
         version = self._current()
-        return 0 if version.holds(delivery) else self._write(version, rows, [], delivery, gather)
+        if version.holds(delivery):
+            return 0
+        return self._write(version, rows, replaced=[], delivery=delivery, gather=gather)
 
     def replace(self, rows: DataFrame, gather: bool = False) -> int:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table. For rows derived from this table use `rewrite`, which loses no append."""
         version = self._current()
-        return self._write(version, rows, version.folders, None, gather)
+        return self._write(version, rows, replaced=version.folders, gather=gather)
 
     def rewrite(
-        self, partitions: Iterable[str], change: Change, delivery: Delivery | None = None, written_by: str = "write"
+        self, partitions: Iterable[str], change: Change, delivery: Delivery | None = None, tag: str = "write"
     ) -> int:
         """Replace the rows of some partitions by `change` of them. Rows appended meanwhile are kept."""
         version = self._current()
         if version.holds(delivery):
             return 0
         folders = version.folders_of(partitions)
-        return self._write(version, change(self._scan(version, folders)), folders, delivery, True, written_by)
+        rows = change(self._scan(version, folders))
+        return self._write(version, rows, replaced=folders, delivery=delivery, gather=True, tag=tag)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> int:
         """Put `rows` in place of the stored rows with the same keys, which must decide the partition."""
@@ -167,10 +168,10 @@ class ParquetTable:
             return self.append(rows, gather=True)
         # Spark 4.1 cannot cache a batch straight from a sorted streaming aggregate; after a shuffle it can.
         with cached(rows.repartition(F.xxhash64(*keys))) as rows:
-            fresh = rows.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
-            same_keys = F.expr(" AND ".join(f"`{key}` <=> `_new_{key}`" for key in keys))
+            new_keys = rows.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
+            same_keys = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
             return self.rewrite(
-                self.partitions_of(rows), lambda stored: stored.join(fresh, same_keys, "anti").unionByName(rows)
+                self.partitions_of(rows), lambda stored: stored.join(new_keys, same_keys, "anti").unionByName(rows)
             )
 
     def unused_folders(self) -> list[str]:
@@ -181,9 +182,7 @@ class ParquetTable:
 
     def _current(self) -> _Version:
         names = self._folder.names(_VERSIONS)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")))
+        return _Version.from_json(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")) if names else _Version()
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if not folders:
@@ -196,33 +195,40 @@ class ParquetTable:
         version: _Version,
         rows: DataFrame,
         replaced: list[str],
-        delivery: Delivery | None,
-        gather: bool,
-        written_by: str = "write",
+        delivery: Delivery | None = None,
+        gather: bool = False,
+        tag: str = "write",
     ) -> int:
+        """Have Spark write `rows` to a new subfolder, then publish that in place of the `replaced` ones."""
         columns = _column_types(rows.schema)
-        divided_by = self.partitioning and self.partitioning.name
         rows_remain = len(version.folders) > len(replaced)
-        if rows_remain and (columns, divided_by) != (version.columns, version.divided_by):
+        if rows_remain and (columns, self.partitioning) != (version.columns, version.partitioning):
             raise ValueError(f"{self.name} has other columns or partitions than the rows written to it")
-        labels = [divided_by] if divided_by else []
-        if divided_by:
-            rows = rows.withColumn(divided_by, self.partitioning.label())
+        labels = []
+        if self.partitioning:
+            labels = [self.partitioning.name]
+            rows = rows.withColumn(self.partitioning.name, self.partitioning.label())
         if gather:
             rows = rows.hint("rebalance", *labels)
+
+        name = self._folder.new_name(tag)
         rows, written = observed(rows, count=F.count("*"))
-        name = self._folder.new_name(written_by)
         rows.write.partitionBy(*labels).parquet(self._folder.child(name))
         count = written.get["count"]
-        added = [f"{name}/{part}" for part in self._folder.names(name)] if divided_by else [name]
-        self._publish(columns, added if count else [], replaced, delivery)
         if not count:
             self._folder.discard(name)
+            added = []
+        elif self.partitioning:
+            added = [f"{name}/{partition}" for partition in self._folder.names(name)]
+        else:
+            added = [name]
+        self._publish(columns, added, replaced, delivery)
         return count
 
     def _publish(
         self, columns: dict[str, str], added: list[str], replaced: list[str], delivery: Delivery | None
     ) -> None:
+        """Write the next version file. If another job takes its number first, try again on top of that."""
         gone = set(replaced)
         for _ in range(_PUBLISH_ATTEMPTS):
             old = self._current()
@@ -231,13 +237,13 @@ class ParquetTable:
             new = _Version(
                 number=old.number + 1,
                 columns=columns,
-                divided_by=self.partitioning and self.partitioning.name,
+                partitioning=self.partitioning,
                 folders=[folder for folder in old.folders if folder not in gone] + added,
                 deliveries=old.deliveries | ({delivery.writer: delivery.number} if delivery else {}),
             )
-            if self._folder.publish_text(_version_file(new), json.dumps(asdict(new))):
+            if self._folder.publish_text(new.file_name, json.dumps(asdict(new))):
                 unused = set(map(_write_of, gone)) - set(map(_write_of, new.folders))
-                self._expire([_version_file(old), *unused])
+                self._expire([old.file_name, *unused])
                 return
         raise ConcurrentChange(f"{self.name} was changed by another job; run this one again")
 
@@ -252,10 +258,6 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
-def _version_file(version: _Version) -> str:
-    return f"{_VERSIONS}/{version.number:012d}.json"
-
-
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 

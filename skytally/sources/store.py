@@ -10,7 +10,8 @@ from skytally.schemas import TABLES, ddl
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.folder import Folder
 from skytally.sources.messages import read_delivered_files
-from skytally.sources.parquet_table import BY_INGESTION_DATE, ParquetTable, Partitioning
+from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.partitioning import BY_INGESTION_DATE, Partitioning
 from skytally.workspace import fresh_folder, run_together
 
 Table = ParquetTable | DatabaseTable
@@ -33,13 +34,26 @@ class FolderStore:
         self.folder = Folder(spark, path)
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> ParquetTable:
+        """The table that jobs write under a name. It need not exist yet."""
         return ParquetTable(self.spark, self.folder.child(name), partitioning)
 
+    def written_table(self, name: str) -> ParquetTable:
+        """A table that a job has written, divided as that job divided it."""
+        if not self.is_written(name):
+            raise FileNotFoundError(f"no job has written {name} in {self.folder.path}")
+        return self.table(name, self.table(name).stored_partitioning())
+
+    def is_written(self, name: str) -> bool:
+        """Whether a job has written a table of that name."""
+        return self.folder.exists(name) and self.table(name).exists()
+
     def has(self, name: str) -> bool:
-        return self._is_written(name) or self._is_delivered(name) or self.folder.exists(f"{name}.parquet")
+        """Whether `read` would find a table of that name."""
+        return self.is_written(name) or self._is_delivered(name) or self.folder.exists(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        if self._is_written(name):
+        """A table's rows. A written table takes the place of plain Parquet of the same name."""
+        if self.is_written(name):
             return self.table(name).read()
         if self._is_delivered(name):
             return read_delivered_files(self.spark, self.folder.child(name)).select(*TABLES[name])
@@ -55,9 +69,6 @@ class FolderStore:
         # As a pattern the path may name a single file, which the file source otherwise refuses.
         return reader.parquet(self.folder.child(f"{{{name}.parquet}}"))
 
-    def _is_written(self, name: str) -> bool:
-        return self.folder.exists(name) and self.table(name).exists()
-
     def _is_delivered(self, name: str) -> bool:
         return "content" in TABLES.get(name, ()) and self.folder.exists(name)
 
@@ -74,12 +85,15 @@ class DatabaseStore:
         self.settings = settings
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> DatabaseTable:
+        """The table of that name. It need not exist yet, and the partitioning is ignored."""
         return DatabaseTable(self.spark, self.settings, name)
 
     def has(self, name: str) -> bool:
+        """Whether the database has a table of that name."""
         return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows; the large tables are fetched over several connections at once."""
         table = self.table(name)
         table.check()
         return table.read(_SPLIT_COLUMNS.get(name))
@@ -111,7 +125,7 @@ def read_recent_positions(spark: SparkSession, location: str, dates: int = 1) ->
     """At least the positions of the newest `dates`. Of a table divided by date, nothing else is opened."""
     store = open_store(spark, location)
     table = store.table("positions")
-    if isinstance(table, ParquetTable) and table.divided_by() == BY_INGESTION_DATE.name:
+    if isinstance(table, ParquetTable) and table.stored_partitioning() == BY_INGESTION_DATE:
         return table.read(table.partitions()[-dates:])
     return store.read("positions")
 

@@ -9,15 +9,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators import indicators, pages, snapshots
+from skytally.functions.clock import DAY, utc_date
+from skytally.operators import cleaning, indicators, pages, snapshots
 from skytally.operators.lookup import Lookup
+from skytally.sources.backlog import deliver_new_messages
 from skytally.sources.delivery import Delivery
 from skytally.sources.messages import spread
 from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.partitioning import BY_INGESTION_DATE
 from skytally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Tags by which later runs recognise the partitions that need no further work.
+_COMPACTED = "compacted"
+_THINNED = "thinned"
+
 
 class Compacted(NamedTuple):
     """What compaction did to one partition."""
@@ -29,41 +36,43 @@ class Compacted(NamedTuple):
     rows_after: int
 
 
-def compact_closed(table: ParquetTable, partitions_per_step: int = 32) -> list[Compacted]:
-    """Rewrite the closed partitions of a table divided by time into few files without repeated rows.
+class Thinned(NamedTuple):
+    """What became of the rows that a thinning looked at."""
+
+    kept: int
+    removed: int
+
+
+def backfill_positions(table: ParquetTable, messages: DataFrame) -> int:
+    """Append the states of those snapshot messages that no earlier backfill has loaded, and count the messages."""
+
+    def append(new: DataFrame, delivery: Delivery) -> None:
+        rows = table.append(snapshots.decode_positions(spread(new)), delivery)
+        log.info("backfill: added %d rows to %s", rows, table.name)
+
+    return deliver_new_messages(table, messages, append)
+
+
+def merge_hourly_totals(summary: ParquetTable, messages: DataFrame) -> int:
+    """Add those snapshot messages to a table of hourly totals that it lacks, and count the messages.
 
-    All but the newest partition are closed. The load job may go on appending meanwhile. Partitions that
-    have not changed since their last compaction are skipped, so an interrupted run resumes where it was.
+    Only the partitions that the messages fall into are read and rewritten.
     """
-    closed = set(table.partitions()[:-1])
-    due = [label for label in table.partitions(not_written_by="compaction") if label in closed]
-    done = []
-    for first in range(0, len(due), partitions_per_step):
-        step = due[first : first + partitions_per_step]
-        before = _files_and_rows(table, step)
-        table.rewrite(step, lambda stored: stored.distinct(), written_by="compaction")
-        after = _files_and_rows(table, step)
-        for label in step:
-            done.append(Compacted(label, *before[label], *after[label]))
-            log.info("compacted %s from %d files and %d rows to %d files and %d rows", *done[-1])
-    return done
 
+    def merge(new: DataFrame, delivery: Delivery) -> None:
+        added = indicators.hourly_totals(snapshots.decode_positions(spread(new)))
+        touched = summary.partitions_of(new.select(F.col("received_at").alias("hour")))
+        rows = summary.rewrite(touched, lambda stored: indicators.add_hourly_totals(stored, added), delivery)
+        log.info("delivery %d: wrote %d rows to %s", delivery.number, rows, summary.name)
 
-def merge_hourly_totals(summary: ParquetTable, messages: DataFrame) -> bool:
-    """Add a delivery of snapshot messages to a table of hourly totals. False if it has been added before."""
-    delivery = Delivery.of_backlog(messages)
-    if summary.has_taken(delivery):
-        return False
-    added = indicators.hourly_totals(snapshots.decode_positions(spread(messages)))
-    touched = summary.partitions_of(messages.selectExpr("received_at AS hour"))
-    summary.rewrite(touched, lambda stored: indicators.add_hourly_totals(stored, added), delivery)
-    return True
+    return deliver_new_messages(summary, messages, merge)
 
 
 def sync_runways(table: ParquetTable, messages: DataFrame) -> None:
     """Replace all runways of each delivered airport by its newest list, in a table divided by airport."""
     lists = materialize(pages.newest_runway_lists(messages))
-    delivered = Lookup(lists.selectExpr("api_id AS airport_api_id"), ["airport_api_id"], airports=F.count("*"))
+    airport_ids = lists.select(F.col("api_id").alias("airport_api_id"))
+    delivered = Lookup(airport_ids, ["airport_api_id"], airports=F.count("*"))
     rows = table.rewrite(
         table.partitions_of(delivered.table),
         lambda stored: delivered.join(stored, "anti").unionByName(pages.runways_of(lists).distinct()),
@@ -71,8 +80,56 @@ def sync_runways(table: ParquetTable, messages: DataFrame) -> None:
     log.info("replaced the runways of %d airports, rewriting %d rows", delivered.measured["airports"], rows)
 
 
+def compact_closed(table: ParquetTable, drop_repeats: bool = True, partitions_per_step: int = 32) -> list[Compacted]:
+    """Rewrite the closed partitions of a table into few files, by default without repeated rows.
+
+    Of a table divided by time, all but the newest partition are closed; of any other table, all are. The
+    load job may go on appending meanwhile. Partitions that have not changed since their last compaction
+    are skipped, so an interrupted run resumes where it was.
+    """
+    by_time = table.partitioning is not None and table.partitioning.seconds is not None
+    still_open = table.partitions()[-1:] if by_time else []
+    due = [label for label in table.partitions(unless_tagged=(_COMPACTED, _THINNED)) if label not in still_open]
+    done = []
+    for first in range(0, len(due), partitions_per_step):
+        step = due[first : first + partitions_per_step]
+        before = _files_and_rows(table, step)
+        table.rewrite(step, lambda stored: stored.distinct() if drop_repeats else stored, tag=_COMPACTED)
+        after = _files_and_rows(table, step)
+        for label in step:
+            done.append(Compacted(label, *before[label], *after[label]))
+            log.info("compacted %r from %d files and %d rows to %d files and %d rows", *done[-1])
+    return done
+
+
+def thin_old_dates(table: ParquetTable, full_hours: int, interval_seconds: int) -> Thinned:
+    """Thin the positions in place, as `cleaning.thin_history` describes.
+
+    Dates that an earlier run has thinned completely are not read again, so a daily run costs about two
+    days of data however long the history is. The load job may go on appending meanwhile.
+    """
+    if table.partitioning != BY_INGESTION_DATE or DAY % interval_seconds:
+        raise ValueError("thinning in place needs a table divided by date, and intervals that divide a day")
+    newest_date = table.read(table.partitions()[-1:])
+    cutoff = cleaning.retention_cutoff(F.max("ingestion_time"), full_hours)
+    cutoff_second, cutoff_date = newest_date.agg(F.unix_seconds(cutoff), utc_date(cutoff).cast("string")).first()
+    if cutoff_second is None:
+        return Thinned(0, 0)
+    examined = []
+
+    def thinned(stored: DataFrame) -> DataFrame:
+        examined.append(stored.count())
+        return cleaning.thin_history(stored, F.timestamp_seconds(F.lit(cutoff_second)), interval_seconds)
+
+    tag = f"{_THINNED}_{interval_seconds}s"
+    whole_dates = [date for date in table.partitions(unless_tagged=(tag,)) if date < cutoff_date]
+    # The date of the cutoff keeps some rows in full, so it gets no tag and the next run returns to it.
+    kept = table.rewrite(whole_dates, thinned, tag=tag) + table.rewrite([cutoff_date], thinned)
+    return Thinned(kept, sum(examined) - kept)
+
+
 def _files_and_rows(table: ParquetTable, partitions: list[str]) -> dict[str, tuple[int, int]]:
     rows = table.read(partitions)
     files = Counter(path.split("/")[-2].partition("=")[2] for path in rows.inputFiles())
-    counts = rows.groupBy(table.partitioning.label()).count().collect()
-    return {str(label): (files[str(label)], count) for label, count in counts}
+    label = table.partitioning.label().cast("string") if table.partitioning else F.lit("")
+    return {partition: (files[partition], count) for partition, count in rows.groupBy(label).count().collect()}

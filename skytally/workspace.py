@@ -62,7 +62,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
-        }
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
         return {name: future.result() for name, future in running.items()}
