@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, vector_place
+from skytally.functions.geo import EARTH_RADIUS_KM, vector_place
 from skytally.operators.graph import connected_components
 from skytally.operators.lookup import Lookup
 from skytally.operators.profiles import FLIGHT, WAYPOINTS
@@ -32,7 +32,7 @@ class Corridors(NamedTuple):
 
 def find_corridors(profiles: DataFrame, width_km: float = 30.0, min_flights: int = 3) -> Corridors:
     """Group `flight_profiles` into corridors of at least `min_flights`."""
-    size = width_km / KM_PER_DEGREE
+    size = width_km
     marks = {**_ENDS, "middle_cell": WAYPOINTS // 2}
     flights = profiles.select(*FLIGHT, "arrived", "length_km", *_PATH)
     flights = materialize(_with_cells(flights, marks, size).withColumn("node", F.xxhash64(*marks)).drop(*marks))
@@ -75,7 +75,7 @@ def _leanings(bundles: DataFrame, width_km: float, size: float) -> DataFrame:
 
 def _at_waypoint(paths: DataFrame, waypoint: int) -> DataFrame:
     vector = {axis: F.expr(f"{axis}s[{waypoint}]") for axis in "xyz"}
-    return paths.withColumns(vector).withColumns(vector_place()).drop(*vector)
+    return paths.withColumns(vector_place(**vector))
 
 
 def _with_cells(paths: DataFrame, waypoints: dict[str, int], size: float) -> DataFrame:

@@ -28,7 +28,7 @@ from skytally.workspace import materialize
 _CONFLICTS_PER_HOUR = 3
 _TWO_PLACES_KM = 10.0
 
-_BLOCK_DEGREES = 15.0
+_BLOCK_KM = 1600.0
 _MARGIN_KM = 250.0
 
 # A report continues a track if its misfit stays below 1. Its distance from the predicted place and altitude
@@ -102,11 +102,11 @@ def _split(reports: DataFrame) -> DataFrame:
     columns = reports.columns
     numbered = reports.distinct().withColumn("report", F.xxhash64(*columns))
     blocks = with_margins(
-        with_cells_in_reach(numbered, _MARGIN_KM, _BLOCK_DEGREES), "ingestion_time", CONTACT_GAP_SECONDS
+        with_cells_in_reach(numbered, _MARGIN_KM, _BLOCK_KM), "ingestion_time", CONTACT_GAP_SECONDS
     )
     blocks = blocks.withColumns(
         {
-            "_own": F.col("_own") & (F.col("cell") == grid_cell(_BLOCK_DEGREES)),
+            "_own": F.col("_own") & (F.col("cell") == grid_cell(_BLOCK_KM)),
             "ingestion_time": F.unix_micros("ingestion_time"),
         }
     )

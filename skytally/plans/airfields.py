@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import airports, routes
-from skytally.sources.store import read_table, read_tables
+from skytally.sources.store import read_recent_positions, read_table, read_tables
 from skytally.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def runways_with_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct runway with its airport's name and place. Runways without an airport are only counted."""
     joined = airports.runways_and_airports(*read_tables(spark, data_dir, "runways", "airports"))
-    joined, measured = materialize_and_measure(joined, orphans=F.expr("count_if(NOT has_airport)"))
+    joined, measured = materialize_and_measure(joined, orphans=F.count_if(~F.col("has_airport")))
     log.info("%d distinct runways have no airport", measured["orphans"])
     return joined.where("has_airport").drop("has_airport")
 
@@ -39,7 +39,8 @@ def positions_nearest_airport(spark: SparkSession, data_dir: str, radius_km: flo
 
 def diversion_airports(spark: SparkSession, data_dir: str, choices: int = 3, min_length_m: float = 1500.0) -> DataFrame:
     """For each aircraft now in the air, the nearest airports with a long enough runway."""
-    return routes.diversions(*read_tables(spark, data_dir, "positions", "airports", "runways"), choices, min_length_m)
+    recent = read_recent_positions(spark, data_dir)
+    return routes.diversions(recent, *read_tables(spark, data_dir, "airports", "runways"), choices, min_length_m)
 
 
 def airport_movements_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

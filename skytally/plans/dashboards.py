@@ -33,7 +33,7 @@ def positions_selection(
     spark: SparkSession, data_dir: str, country: str = ALL, plane: str = FOLLOWED_PLANE
 ) -> DataFrame:
     """The map's route layer: the selection's whole history."""
-    return panels.by_address(panels.selected(read_table(spark, data_dir, "positions"), country, plane))
+    return panels.history_of(read_table(spark, data_dir, "positions"), country, plane)
 
 
 def positions_latest_per_aircraft(

@@ -81,6 +81,5 @@ def stream_emergency_to_ground(spark: SparkSession, data_dir: str, output: str |
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The position feed's volume, useless answers and delays per minute."""
-    return replay_through(
-        spark, data_dir, "position_messages", aggregates.start_feed_health, output
-    ).read("feed_health")
+    store = replay_through(spark, data_dir, "position_messages", aggregates.start_feed_health, output)
+    return store.read("feed_health")

@@ -9,10 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally import upkeep
 from skytally.operators import coverage, pages, snapshots
-from skytally.sources.delivery import Delivery
 from skytally.sources.messages import publish, read_published, spread
-from skytally.sources.parquet_table import BY_INGESTION_DATE
+from skytally.sources.partitioning import BY_INGESTION_DATE
 from skytally.sources.store import Store, Table, open_folder, open_store, read_table
 from skytally.streaming import loads
 from skytally.streaming.replay import catch_up_settings, replay_through
@@ -83,15 +83,11 @@ def endpoint_load_and_count(
 def positions_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add a backlog of snapshot messages to the positions in one batch, and summarise the table per hour.
 
-    The backlog is offered twice, which confirms that the table has recorded it and a rerun is safe.
+    A rerun with the same `output` adds only the messages that have joined the backlog since.
     """
     source = open_store(spark, data_dir)
-    target = _seeded(open_store(spark, output), source, "positions")
-    backlog = source.read("position_messages")
-    states = snapshots.decode_positions(spread(backlog))
-    log.info("backfill: added %d rows to %s", target.append(states, Delivery.of_backlog(backlog)), target.name)
-    if target.append(states, Delivery.of_backlog(backlog)):
-        raise RuntimeError(f"{target.name} took the same backlog twice")
+    target = _seeded(open_folder(spark, output), source, "positions")
+    log.info("backfill: %d messages were new", upkeep.backfill_positions(target, source.read("position_messages")))
     return coverage.per_hour(target.read())
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from skytally import upkeep
 from skytally.functions.clock import DAY
-from skytally.operators import airports, cleaning, deliveries, fleet, indicators
+from skytally.operators import airports, cleaning, delivered_files, fleet, indicators
 from skytally.sources.messages import spread
-from skytally.sources.parquet_table import BY_INGESTION_DATE, by_bucket, by_period
+from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket, by_period
 from skytally.sources.store import open_folder, open_store, read_table, replace_tables, saved
 from skytally.streaming.replay import replay_through
 from skytally.streaming.upserts import start_airport_upsert
@@ -23,34 +23,34 @@ log = logging.getLogger(__name__)
 def positions_retention_thinning(
     spark: SparkSession, data_dir: str, output: str | None = None, full_hours: int = 1, interval_seconds: int = 300
 ) -> DataFrame:
-    """Write `positions` with the recent rows in full and older ones thinned to one snapshot per interval."""
-    positions = read_table(spark, data_dir, "positions")
-    target = open_store(spark, output).table("positions", BY_INGESTION_DATE)
-    stored = positions.count()
-    kept = target.replace(
-        cleaning.thin_history(positions, cleaning.retention_cutoff(positions, full_hours), interval_seconds)
-    )
-    log.info("thinning: kept %d rows, removed %d", kept, stored - kept)
-    return target.read()
-
+    """Write `positions` with the recent rows in full and older ones thinned to one snapshot per interval.
 
-def hourly_rollup_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the waiting snapshot messages into `hourly_traffic` without reading the positions again.
+    If the output already has that table, it is thinned in place, and only where earlier runs left work.
+    """
+    store = open_folder(spark, output)
+    if store.is_written("positions"):
+        thinned = upkeep.thin_old_dates(store.written_table("positions"), full_hours, interval_seconds)
+    else:
+        target = store.table("positions", BY_INGESTION_DATE)
+        thinned = upkeep.write_thinned(target, read_table(spark, data_dir, "positions"), full_hours, interval_seconds)
+    log.info("thinning: kept %d rows, removed %d", thinned.kept, thinned.removed)
+    return store.read("positions")
+
+
+def hourly_rollup_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, up_to_message: int | None = None
+) -> DataFrame:
+    """Merge the snapshot messages that `hourly_traffic` lacks into it, without reading the positions again.
 
-    The backlog is merged in two deliveries, so a failure costs at most half of it. The first is then
-    offered again, which confirms that the table has recorded it and a rerun is safe.
+    `up_to_message` leaves the messages with greater ids to a later run.
     """
     summary = open_folder(spark, output).table("hourly_traffic", by_period("hour", DAY))
     if not summary.exists():
         summary.replace(indicators.hourly_totals(read_table(spark, data_dir, "positions")), gather=True)
     backlog = read_table(spark, data_dir, "position_messages")
-    (middle,) = backlog.selectExpr("coalesce(percentile_approx(unix_micros(received_at), 0.5), 0)").first()
-    is_early = F.expr(f"received_at <= timestamp_micros({middle})")
-    early, late = backlog.where(is_early), backlog.where(~is_early)
-    upkeep.merge_hourly_totals(summary, early)
-    upkeep.merge_hourly_totals(summary, late)
-    if upkeep.merge_hourly_totals(summary, early):
-        raise RuntimeError(f"{summary.name} took the same delivery twice")
+    if up_to_message is not None:
+        backlog = backlog.where(F.col("message_id") <= up_to_message)
+    log.info("merged %d new messages into %s", upkeep.merge_hourly_totals(summary, backlog), summary.name)
     return indicators.hourly_figures(summary.read())
 
 
@@ -86,7 +86,8 @@ def aircraft_refs_upsert(spark: SparkSession, data_dir: str, output: str | None
     store = open_store(spark, output)
     merged_before = store.has("current_aircraft")
     stored = store.read("current_aircraft") if merged_before else read_table(spark, data_dir, "aircraft_refs")
-    records = materialize(deliveries.aircraft_records(read_table(spark, data_dir, "aircraft_files")))
+    records = materialize(delivered_files.aircraft_records(read_table(spark, data_dir, "aircraft_files")))
     merged = materialize(fleet.merge_entries(stored, records.where("status = 'ok'")))
-    replace_tables(store, current_aircraft=merged.drop("action"), aircraft_quarantine=deliveries.bad_lines(records))
+    rejected = delivered_files.bad_lines(records)
+    replace_tables(store, current_aircraft=merged.drop("action"), aircraft_quarantine=rejected)
     return merged

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import cleaning, coverage, deliveries, indicators, pages, snapshots
+from skytally.operators import cleaning, coverage, delivered_files, indicators, pages, snapshots
 from skytally.schemas import AIRCRAFT_REFS, AIRPORTS
 from skytally.sources.messages import spread
 from skytally.sources.store import open_store, read_table, replace_tables
@@ -30,13 +30,13 @@ def state_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_item_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort airport items into `accepted_airports` and `airport_quarantine`, and list the rejected ones."""
-    items = pages.decode_items(spread(read_table(spark, data_dir, "airport_messages")), list(AIRPORTS))
-    judged = items.withColumn("reason", pages.item_fault())
-    judged = materialize(judged.selectExpr("* EXCEPT (item_json)", "if(reason IS NULL, NULL, item_json) AS item_json"))
-    rejected = judged.where("reason IS NOT NULL").select("message_id", "item_index", "api_id", "reason", "item_json")
+    judged = materialize(pages.judge_items(spread(read_table(spark, data_dir, "airport_messages"))))
+    accepted, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
     store = open_store(spark, output)
     replace_tables(
-        store, accepted_airports=judged.where("reason IS NULL").selectExpr(*AIRPORTS), airport_quarantine=rejected
+        store,
+        accepted_airports=accepted.select(*AIRPORTS),
+        airport_quarantine=rejected.select("message_id", "item_index", "api_id", "reason", "item_json"),
     )
     return store.read("airport_quarantine").drop("item_json")
 
@@ -55,26 +55,25 @@ def positions_clean(spark: SparkSession, data_dir: str, output: str | None = Non
         clean_positions=cleaning.usable_positions(positions).distinct(),
         position_quarantine=cleaning.rejected_positions(positions),
     ).values()
-    log.info(
-        "cleaning: kept %d rows, rejected %d, dropped %d repeats", kept, rejected, positions.count() - kept - rejected
-    )
+    repeats = positions.count() - kept - rejected
+    log.info("cleaning: kept %d rows, rejected %d, dropped %d repeats", kept, rejected, repeats)
     return store.read("clean_positions")
 
 
 def aircraft_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the lines of delivered CSV files into `aircraft_records` and `aircraft_quarantine`, and list them."""
-    records = materialize(deliveries.aircraft_records(read_table(spark, data_dir, "aircraft_files")))
+    records = materialize(delivered_files.aircraft_records(read_table(spark, data_dir, "aircraft_files")))
     replace_tables(
         open_store(spark, output),
-        aircraft_records=records.where("status = 'ok'").selectExpr("file_id", *AIRCRAFT_REFS),
-        aircraft_quarantine=deliveries.bad_lines(records),
+        aircraft_records=records.where("status = 'ok'").select("file_id", *AIRCRAFT_REFS),
+        aircraft_quarantine=delivered_files.bad_lines(records),
     )
     return records.drop("line")
 
 
 def contacts_email_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people of the JSON contact files, with the newest address that a CSV file gives for each."""
-    return deliveries.people_with_emails(read_table(spark, data_dir, "contact_files"))
+    return delivered_files.people_with_emails(read_table(spark, data_dir, "contact_files"))
 
 
 def ingestion_gaps(spark: SparkSession, data_dir: str, longer_than: float = 60) -> DataFrame:

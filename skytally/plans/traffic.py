@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skytally.operators import fleet, indicators, sketches, zones
-from skytally.sources.parquet_table import Partitioning
+from skytally.operators import fleet, indicators, sampling, sketches, zones
+from skytally.sources.partitioning import Partitioning
 from skytally.sources.store import read_recent_positions, read_table, read_tables, saved
 
-_BY_ZOOM = Partitioning("zoom_level", lambda: F.col("zoom"))
+_BY_ZOOM = Partitioning("zoom_level", "zoom")
 
 
 def active_flights_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +61,13 @@ def density_tile_pyramid(
     spark: SparkSession, data_dir: str, output: str | None = None, max_zoom: int = 12
 ) -> DataFrame:
     """Write `density_tiles`, divided by zoom: the reports in every web map tile."""
-    return saved(
-        zones.tile_pyramid(read_table(spark, data_dir, "positions"), max_zoom), output, "density_tiles", _BY_ZOOM
-    )
+    tiles = zones.tile_pyramid(read_table(spark, data_dir, "positions"), max_zoom)
+    return saved(tiles, output, "density_tiles", _BY_ZOOM)
 
 
 def heatmap_weighted_sample(spark: SparkSession, data_dir: str, per_zone: int = 50, seed: int = 0) -> DataFrame:
     """A small sample from every ten-degree zone, weighted so that it draws a faithful heat map."""
-    return zones.weighted_sample(read_table(spark, data_dir, "positions"), per_zone, seed=seed)
+    return sampling.weighted_sample(read_table(spark, data_dir, "positions"), per_zone, seed=seed)
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.clock import DAY
 from skytally.operators import panels, sketches, snapshots, zones
 from skytally.sources.delivery import Delivery
-from skytally.sources.parquet_table import Partitioning, by_bucket, by_period
+from skytally.sources.partitioning import Partitioning, by_bucket, by_period
 from skytally.sources.store import FolderStore
 from skytally.streaming.runner import StreamSettings, prepared, report, start
 
+_BY_WINDOW_DATE = by_period("window_start", DAY)
+
 
 def start_latest_per_aircraft(
     positions: DataFrame, store: FolderStore, settings: StreamSettings, buckets: int = 8
@@ -33,11 +35,14 @@ def start_speed_by_zone(
     speeds = (
         _watermarked(zones.zoned_speeds(positions, degrees), "ingestion_time", lateness)
         .groupBy(F.window("ingestion_time", "10 minutes", "5 minutes"), "zone_lat", "zone_lon")
-        .agg(*map(F.expr, ("count(*) AS reports", "avg(velocity) AS avg_velocity", "max(velocity) AS max_velocity")))
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+        .agg(
+            F.count("*").alias("reports"),
+            F.avg("velocity").alias("avg_velocity"),
+            F.max("velocity").alias("max_velocity"),
+        )
     )
     keys = ["window_start", "zone_lat", "zone_lon"]
-    return _start_upserts("speed_by_zone", speeds, keys, by_period("window_start", DAY), store, settings)
+    return _start_upserts("speed_by_zone", _by_start(speeds), keys, _BY_WINDOW_DATE, store, settings)
 
 
 def start_aircraft_estimates(
@@ -47,11 +52,10 @@ def start_aircraft_estimates(
     estimates = (
         _watermarked(positions, "ingestion_time", lateness)
         .groupBy(F.window("ingestion_time", "1 minute"))
-        .agg(F.expr("count(*) AS reports"), F.hll_sketch_estimate(sketches.aircraft_sketch()).alias("nb_avions"))
-        .selectExpr("window.start AS window_start", "reports", "nb_avions")
+        .agg(F.count("*").alias("reports"), F.hll_sketch_estimate(sketches.aircraft_sketch()).alias("nb_avions"))
     )
-    by_day = by_period("window_start", DAY)
-    return _start_upserts("aircraft_estimates", estimates, ["window_start"], by_day, store, settings)
+    keys = ["window_start"]
+    return _start_upserts("aircraft_estimates", _by_start(estimates), keys, _BY_WINDOW_DATE, store, settings)
 
 
 def start_feed_health(
@@ -66,19 +70,25 @@ def start_feed_health(
         _watermarked(snapshots.message_vitals(messages), "received_at", lateness)
         .groupBy(F.window("received_at", "1 minute"))
         .agg(
-            *map(F.expr, ("count(*) AS messages", "sum(states) AS states", "count_if(states = 0) AS empty_messages")),
+            F.count("*").alias("messages"),
+            F.sum("states").alias("states"),
+            F.count_if(F.col("states") == 0).alias("empty_messages"),
             F.count_if(F.col("delay_seconds") > late_seconds).alias("late_messages"),
-            F.expr("max(delay_seconds) AS max_delay_seconds"),
+            F.max("delay_seconds").alias("max_delay_seconds"),
         )
-        .selectExpr("window.start AS minute", "* EXCEPT (window)")
     )
-    return _start_upserts("feed_health", health, ["minute"], by_period("minute", DAY), store, settings)
+    by_date = by_period("minute", DAY)
+    return _start_upserts("feed_health", _by_start(health, "minute"), ["minute"], by_date, store, settings)
 
 
 def _watermarked(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
     return rows if lateness is None else rows.withWatermark(time, lateness)
 
 
+def _by_start(windows: DataFrame, name: str = "window_start") -> DataFrame:
+    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
+
+
 def _start_upserts(
     name: str,
     changes: DataFrame,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,8 @@ class Period:
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> Period:
         """The period that holds all `rows`. A few late rows add short spans, not the time since."""
-        hours = rows.groupBy(period_number(time, HOUR)).agg(
-            F.expr(f"unix_seconds(min({time}))"), F.expr(f"unix_seconds(max({time}))")
-        )
+        # One row per hour of the calendar is collected, however many rows the batch has.
+        hours = rows.groupBy(period_number(time, HOUR)).agg(F.unix_seconds(F.min(time)), F.unix_seconds(F.max(time)))
         spans = sorted((first, last) for _, first, last in hours.collect())
         gaps = sorted((spans[i][0] - spans[i - 1][1], i) for i in range(1, len(spans)))
         cuts = [0, *sorted(i for gap, i in gaps[1 - _MAX_SPANS :] if gap > HOUR), len(spans)]
@@ -41,11 +42,12 @@ class Period:
         )
 
     def contains(self, time: str) -> Column:
-        inside = (
-            f"({time} >= timestamp_seconds({first}) AND {time} < timestamp_seconds({last + 1}))"
-            for first, last in self.spans
-        )
-        return F.expr(" OR ".join(inside) or "false")
+        """Whether a row lies in this period, in a form that Spark pushes into a Parquet scan."""
+
+        def since(second: int) -> Column:
+            return F.col(time) >= F.timestamp_seconds(F.lit(second))
+
+        return reduce(or_, (since(first) & ~since(last + 1) for first, last in self.spans), F.lit(False))
 
     def partitions(self, table: ParquetTable) -> list[str]:
         """The stored partitions that the period overlaps, of a table divided `by_period`."""

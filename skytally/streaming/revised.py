@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.clock import DAY, HOUR, MINUTE, period_start, seconds_between
+from skytally.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_start, plus_seconds, seconds_between
 from skytally.operators import cleaning, flights, indicators, snapshots
 from skytally.sources.delivery import Delivery
 from skytally.sources.messages import spread
-from skytally.sources.parquet_table import ParquetTable, by_period
+from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.partitioning import by_period
 from skytally.sources.store import FolderStore
 from skytally.streaming.periods import Period
 from skytally.streaming.runner import StreamSettings, prepared, report, start
-from skytally.workspace import cached
+from skytally.workspace import cached, observed
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,7 @@ class _Derived:
         derive: Callable[[DataFrame], DataFrame],
         result_time: str,
     ) -> _Derived:
+        """Create both tables where they are missing; the facts get the columns of `like`."""
         facts = prepared(store.table(facts_name, by_period(_TIME, HOUR)), like.schema)
         result = prepared(store.table(result_name, by_period(result_time, DAY)), derive(facts.read([])).schema)
         return cls(facts, derive, result, result_time)
@@ -70,8 +72,8 @@ def start_aircraft_per_minute(positions: DataFrame, store: FolderStore, settings
     sightings = positions.select("icao24", period_start(_TIME, MINUTE).alias(_TIME))
 
     def count(seen: DataFrame) -> DataFrame:
-        counts = seen.groupBy(_TIME).agg(F.expr("count(DISTINCT icao24) AS nb_avions"))
-        return counts.selectExpr(f"{_TIME} AS window_start", f"{_TIME} + INTERVAL 1 MINUTE AS window_end", "nb_avions")
+        window = F.col(_TIME).alias("window_start"), plus_seconds(_TIME, MINUTE).alias("window_end")
+        return seen.groupBy(*window).agg(F.count_distinct("icao24").alias("nb_avions"))
 
     minutes = _Derived.prepare(store, "minute_sightings", sightings, "aircraft_per_minute", count, "window_start")
 
@@ -125,13 +127,8 @@ def start_altitude_alerts(
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
         with cached(flights.altitude_readings(batch)) as new:
-            altitudes = new.select("baro_altitude").unionByName(extremes.read())
-            extremes.replace(
-                altitudes.selectExpr("explode(array(min(baro_altitude), max(baro_altitude))) AS baro_altitude")
-            )
             # Readings farther apart than the time it takes to cross the whole range cannot raise an alert.
-            (span_m,) = extremes.read().selectExpr("coalesce(max(baro_altitude) - min(baro_altitude), 0)").first()
-            alerts.add(new, delivery, looks_back=span_m / max_rate + 2)
+            alerts.add(new, delivery, looks_back=_widen_range(extremes, new) / max_rate + 2)
 
     return start("altitude_alerts", readings, add, settings)
 
@@ -181,19 +178,28 @@ def start_contact_sessions(
     def add(batch: DataFrame, delivery: Delivery) -> None:
         # With the newest time so far among them, the earliest also covers the sessions that are still open.
         times = batch.select(_TIME).unionByName(clock.read())
-        earliest, newest = times.selectExpr(f"unix_seconds(min({_TIME}))", f"unix_micros(max({_TIME}))").first()
+        earliest, newest = times.agg(F.unix_seconds(F.min(_TIME)), F.unix_micros(F.max(_TIME))).first()
         if newest is None:
             return
-        now = f"timestamp_micros({newest})"
+        now = F.timestamp_micros(F.lit(newest))
+        is_closed = seconds_between("last_seen", now) > max_gap
 
         def joined(stored: DataFrame) -> DataFrame:
             spans = stored.drop("closed").unionByName(flights.contact_spans(batch, max_gap))
-            return flights.join_contacts(spans, max_gap).withColumn(
-                "closed", seconds_between("last_seen", now) > max_gap
-            )
+            return flights.join_contacts(spans, max_gap).withColumn("closed", is_closed)
 
-        reachable = Period(((earliest - max_gap, newest // 1_000_000),)).partitions(sessions)
+        reachable = Period(((earliest - max_gap, newest // MICROS_PER_SECOND),)).partitions(sessions)
         report(sessions, delivery, sessions.rewrite(reachable, joined, delivery))
-        clock.replace(batch.sparkSession.sql(f"SELECT {now} AS {_TIME}"))
+        clock.replace(batch.sparkSession.range(1, numPartitions=1).select(now.alias(_TIME)))
 
     return start("contact_sessions", reports, add, settings)
+
+
+def _widen_range(extremes: ParquetTable, readings: DataFrame) -> float:
+    """Keep the lowest and the highest altitude ever read in a table, and return how far apart they are."""
+    lowest, highest = F.min("baro_altitude"), F.max("baro_altitude")
+    altitudes = readings.select("baro_altitude").unionByName(extremes.read())
+    both = altitudes.select(F.explode(F.array(lowest, highest)).alias("baro_altitude"))
+    both, measured = observed(both, metres=highest - lowest)
+    extremes.replace(both)
+    return measured.get["metres"] or 0.0

@@ -71,4 +71,5 @@ def prepared(table: Table, schema: StructType) -> Table:
 
 
 def report(table: Table, delivery: Delivery, rows: int) -> None:
+    """Log how many rows a batch wrote to a table."""
     log.info("batch %d: wrote %d rows to %s", delivery.number, rows, table.name)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators import pages
 from skytally.operators.airports import changed_airports, current
 from skytally.sources.delivery import Delivery
 from skytally.sources.messages import spread
-from skytally.sources.parquet_table import by_bucket
+from skytally.sources.partitioning import by_bucket
 from skytally.sources.store import FolderStore
 from skytally.streaming.runner import StreamSettings, start
 from skytally.workspace import cached
@@ -35,9 +36,10 @@ def start_airport_upsert(
         with cached(pages.decode_airports(spread(batch))) as delivered:
             stored = target.read(target.partitions_of(delivered))
             with cached(changed_airports(stored, delivered)) as changes:
-                inserted, updated = changes.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+                is_new = F.col("action") == "inserted"
+                inserted, updated = changes.agg(F.count_if(is_new), F.count_if(~is_new)).first()
                 if inserted or updated:
-                    target.upsert(changes.drop("is_new"), ["api_id"])
+                    target.upsert(changes.drop("action"), ["api_id"])
         log.info("batch %d: inserted %d and updated %d rows in %s", delivery.number, inserted, updated, target.name)
 
     return start("airport_upsert", messages, merge, settings)

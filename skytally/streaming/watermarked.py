@@ -25,8 +25,8 @@ def start_closed_minutes(
         .select(F.window("ingestion_time", "1 minute"), "icao24")
         .dropDuplicates()
         .groupBy("window")
-        .agg(F.expr("count(icao24) AS nb_avions"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "nb_avions")
+        .agg(F.count("icao24").alias("nb_avions"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "nb_avions")
     )
     return _start_appends("closed_minutes", counts, store, settings)
 

@@ -6,7 +6,7 @@ import logging
 from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, utc_date
@@ -102,6 +102,14 @@ def compact_closed(table: ParquetTable, drop_repeats: bool = True, partitions_pe
     return done
 
 
+def write_thinned(table: ParquetTable, positions: DataFrame, full_hours: int, interval_seconds: int) -> Thinned:
+    """Make a table a thinned copy of `positions`, as `cleaning.thin_history` describes."""
+    cutoff_second, examined = positions.agg(F.unix_seconds(_cutoff(full_hours)), F.count("*")).first()
+    cutoff = F.timestamp_seconds(F.lit(cutoff_second))
+    kept = table.replace(cleaning.thin_history(positions, cutoff, interval_seconds))
+    return Thinned(kept, examined - kept)
+
+
 def thin_old_dates(table: ParquetTable, full_hours: int, interval_seconds: int) -> Thinned:
     """Thin the positions in place, as `cleaning.thin_history` describes.
 
@@ -111,7 +119,7 @@ def thin_old_dates(table: ParquetTable, full_hours: int, interval_seconds: int)
     if table.partitioning != BY_INGESTION_DATE or DAY % interval_seconds:
         raise ValueError("thinning in place needs a table divided by date, and intervals that divide a day")
     newest_date = table.read(table.partitions()[-1:])
-    cutoff = cleaning.retention_cutoff(F.max("ingestion_time"), full_hours)
+    cutoff = _cutoff(full_hours)
     cutoff_second, cutoff_date = newest_date.agg(F.unix_seconds(cutoff), utc_date(cutoff).cast("string")).first()
     if cutoff_second is None:
         return Thinned(0, 0)
@@ -128,6 +136,10 @@ def thin_old_dates(table: ParquetTable, full_hours: int, interval_seconds: int)
     return Thinned(kept, sum(examined) - kept)
 
 
+def _cutoff(full_hours: int) -> Column:
+    return cleaning.retention_cutoff(F.max("ingestion_time"), full_hours)
+
+
 def _files_and_rows(table: ParquetTable, partitions: list[str]) -> dict[str, tuple[int, int]]:
     rows = table.read(partitions)
     files = Counter(path.split("/")[-2].partition("=")[2] for path in rows.inputFiles())

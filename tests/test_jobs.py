@@ -3,7 +3,7 @@
 from collections import Counter
 
 from skytally.cli import JOBS
-from skytally.operators import cleaning, sketches, zones
+from skytally.operators import cleaning, sampling, sketches
 from skytally.plans import dashboards, loading, maintenance, quality, traffic
 from tests import odd_rows
 from tests.support import assert_same_rows, at, data_folder, frame, position, query_duckdb, records, tuples
@@ -130,10 +130,10 @@ def test_copies_are_drawn_as_often_as_other_rows_whatever_the_partitioning(spark
         for number in range(300)
     ]
     positions = frame(spark, "positions", rows)
-    sample = sorted(tuples(zones.weighted_sample(positions)))
+    sample = sorted(tuples(sampling.weighted_sample(positions)))
     assert abs(sum(row[2] == "copy" for row in sample) / len(sample) - 1 / 3) < 0.02
-    assert sorted(tuples(zones.weighted_sample(positions.repartition(5)))) == sample
-    assert sorted(tuples(zones.weighted_sample(positions, seed=1))) != sample
+    assert sorted(tuples(sampling.weighted_sample(positions.repartition(5)))) == sample
+    assert sorted(tuples(sampling.weighted_sample(positions, seed=1))) != sample
 
 
 def test_summaries_estimate_any_countries_and_period(spark, store):

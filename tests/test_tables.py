@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from skytally import upkeep
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.delivery import Delivery, TargetUnreachable
-from skytally.sources.parquet_table import BY_INGESTION_DATE, ConcurrentChange, ParquetTable, by_bucket
+from skytally.sources.parquet_table import ConcurrentChange, ParquetTable
+from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket
 from skytally.sources.store import open_store
 from tests import odd_rows
 from tests.feeds import airport_item, fail_once, message
