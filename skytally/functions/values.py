@@ -43,6 +43,11 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def plausible_speed() -> Column:
+    """A row's `velocity` if an aircraft can have it, otherwise null."""
+    return F.when(F.col("velocity").between(0, TOP_SPEED), F.col("velocity"))
+
+
 def whole_number(text: Column) -> Column:
     """The integer that text such as `3` or `3.0` stands for; null for `3.5` and for words."""
     number = text.try_cast("double")

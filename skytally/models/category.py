@@ -5,67 +5,71 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.values import is_finite
-from skytally.models.evaluation import HELD_OUT, Trained, in_fixed_order, with_features
+from skytally.functions.values import is_airborne, plausible_speed
+from skytally.models.evaluation import Trained, in_fixed_order, is_held_out, with_features
 from skytally.operators.fleet import addressed
 from skytally.operators.ranking import greatest_per_key
 from skytally.workspace import materialize_and_measure
 
-# An aircraft is described by three quantiles of each of these, which spikes do not move.
-_HABITS = {
-    "speed": "if(NOT on_ground, velocity, NULL)",
-    "altitude": "if(NOT on_ground, baro_altitude, NULL)",
-    "climb": "if(vertical_rate > 1, vertical_rate, NULL)",
-    "descent": "if(vertical_rate < -1, -vertical_rate, NULL)",
-}
-_FEATURES = [f"coalesce({habit}[{quantile}], -1)" for habit in _HABITS for quantile in range(3)]
+# Readings beyond these, in metres and metres a second, are spikes.
+_CEILING_M = 16_000
+_STEEPEST = 40
+
+# A vertical rate within this many metres a second is level flight.
+_LEVEL = 1
+
+_NEVER_SEEN = -1.0
 
 
 def flying_habits(positions: DataFrame) -> DataFrame:
-    """`icao24` and `features` of every address: the input of the saved model."""
-    quantiles = (
-        F.percentile_approx(F.when(is_finite(value), F.expr(value)), [0.1, 0.5, 0.9], 200).alias(habit)
-        for habit, value in _HABITS.items()
-    )
-    return with_features(addressed(positions).groupBy("icao24").agg(*quantiles), _FEATURES).select("icao24", "features")
+    """`icao24` and `features` of every address: the input of the saved model.
+
+    The features are the mean speed, altitude and vertical rate in climb, level flight and descent.
+    """
+    rate, altitude = F.col("vertical_rate"), F.col("baro_altitude")
+    phases = (rate.between(_LEVEL, _STEEPEST), rate.between(-_LEVEL, _LEVEL), rate.between(-_STEEPEST, -_LEVEL))
+    readings = (plausible_speed(), F.when(F.abs(altitude) <= _CEILING_M, altitude), rate)
+    means = [F.avg(F.when(is_airborne() & phase, reading)) for phase in phases for reading in readings]
+    habits = addressed(positions).groupBy("icao24").agg(F.array(*means).alias("means"))
+    # Rounding hides the order in which a mean was added up.
+    features = (F.coalesce(F.round(F.col("means")[place], 3), F.lit(_NEVER_SEEN)) for place in range(len(means)))
+    return with_features(habits, features).drop("means")
 
 
 def train(positions: DataFrame, aircraft_refs: DataFrame, seed: int = 0) -> Trained:
     """Learn from the listed aircraft that are not held out, and classify all aircraft."""
-    listed = addressed(aircraft_refs).where("category IS NOT NULL").selectExpr(
-        "icao24", "updated_at", "category AS label"
-    )
-    labels = greatest_per_key(listed, ["icao24"], ["updated_at"]).drop("updated_at")
-    split = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END"
+    listed = addressed(aircraft_refs).select("icao24", "updated_at", F.col("category").alias("label"))
+    labels = greatest_per_key(listed.where("label IS NOT NULL"), ["icao24"], ["updated_at"]).drop("updated_at")
+    split = F.when(F.col("label").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
     aircraft, measured = materialize_and_measure(
-        flying_habits(positions).join(labels, "icao24", "left").withColumn("split", F.expr(split)),
-        examples=F.expr("count_if(split = 'train')"),
+        flying_habits(positions).join(labels, "icao24", "left").withColumn("split", split),
+        examples=F.count_if(F.col("split") == "train"),
     )
-    model, commonest = None, None
-    classified = aircraft.withColumn("predicted", F.lit(None).cast("string"))
     if measured["examples"]:
-        examples = aircraft.where("split = 'train'")
-        classes = StringIndexer(inputCol="label", outputCol="class").fit(examples)
-        # A forest of fewer than three classes keeps a summary that Spark 4.1 fails to send to executors.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes.labels), 3)}}
-        numbered = classes.transform(examples).withMetadata("class", declared)
-        forest = RandomForestClassifier(labelCol="class", numTrees=30, maxDepth=6, seed=seed).fit(
-            in_fixed_order(numbered, ["icao24"], measured["examples"])
-        )
-        model = PipelineModel(
-            [forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)]
-        )
-        classified, commonest = model.transform(aircraft), classes.labels[0]
-
-    def accuracy(guess):
-        return F.avg(F.when(F.col("split") == "test", (F.col("label") == guess).cast("double")))
-
+        model = _fit(aircraft.where("split = 'train'"), measured["examples"], seed)
+        classified, commonest = model.transform(aircraft), model.stages[-1].getLabels()[0]
+    else:
+        model, classified, commonest = None, aircraft.withColumn("predicted", F.lit(None).cast("string")), None
     predictions, scores = materialize_and_measure(
         classified.select("icao24", "label", "split", "predicted"),
-        test=accuracy(F.col("predicted")),
-        baseline=accuracy(F.lit(commonest)),
+        test=_accuracy(F.col("predicted")),
+        baseline=_accuracy(F.lit(commonest)),
     )
     return Trained(model, predictions, "accuracy", **scores)
+
+
+def _fit(examples: DataFrame, count: int, seed: int) -> PipelineModel:
+    """A forest, followed by the stage that names its classes, the commonest first."""
+    classes = StringIndexer(inputCol="label", outputCol="class").fit(examples)
+    # A forest of fewer than three classes keeps a summary that Spark 4.1 fails to send to executors.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes.labels), 3)}}
+    numbered = in_fixed_order(classes.transform(examples).withMetadata("class", declared), ["icao24"], count)
+    forest = RandomForestClassifier(labelCol="class", numTrees=30, maxDepth=6, seed=seed).fit(numbered)
+    return PipelineModel([forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)])
+
+
+def _accuracy(guess: Column) -> Column:
+    return F.avg(F.when(F.col("split") == "test", (F.col("label") == guess).cast("double")))

@@ -12,15 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import EARTH_RADIUS_KM, vector_place
-from skytally.operators.graph import connected_components
+from skytally.functions.geo import AXES, EARTH_RADIUS_KM, as_struct, squared_distance, vector_place
+from skytally.operators.graph import with_component
 from skytally.operators.lookup import Lookup
 from skytally.operators.profiles import FLIGHT, WAYPOINTS
 from skytally.operators.spatial import grid_cell, with_cells_in_reach
 from skytally.workspace import materialize
 
-_PATH = ["xs", "ys", "zs"]
 _ENDS = {"start_cell": 0, "end_cell": WAYPOINTS - 1}
+_MARKS = {**_ENDS, "middle_cell": WAYPOINTS // 2}
 
 
 class Corridors(NamedTuple):
@@ -32,65 +32,60 @@ class Corridors(NamedTuple):
 
 def find_corridors(profiles: DataFrame, width_km: float = 30.0, min_flights: int = 3) -> Corridors:
     """Group `flight_profiles` into corridors of at least `min_flights`."""
-    size = width_km
-    marks = {**_ENDS, "middle_cell": WAYPOINTS // 2}
-    flights = profiles.select(*FLIGHT, "arrived", "length_km", *_PATH)
-    flights = materialize(_with_cells(flights, marks, size).withColumn("node", F.xxhash64(*marks)).drop(*marks))
-    bundles = materialize(flights.groupBy("node").agg(F.expr("count(*) AS flights"), *_mean_path()))
-    trees = Lookup(connected_components(_leanings(bundles, width_km, 2 * size)), ["node"])
-    flights = trees.join(flights).withColumn("corridor_id", F.coalesce("component", "node"))
-
-    corridors = flights.groupBy("corridor_id").agg(F.expr("count(*) AS corridor_flights"), *_mean_path("line_"))
-    corridors = Lookup(corridors.where(F.col("corridor_flights") >= min_flights), ["corridor_id"])
+    described = [*FLIGHT, "arrived", "length_km"]
+    marked = _with_cells(profiles, _MARKS, width_km)
+    flights = materialize(marked.select(*described, "path", F.xxhash64(*_MARKS).alias("node")))
+    bundles = materialize(flights.groupBy("node").agg(F.count("*").alias("flights"), _mean_path().alias("path")))
+    flights = with_component(flights, _leanings(bundles, width_km)).withColumnRenamed("component", "corridor_id")
+
+    trees = flights.groupBy("corridor_id").agg(F.count("*").alias("corridor_flights"), _mean_path().alias("line"))
+    corridors = Lookup(trees.where(F.col("corridor_flights") >= min_flights), ["corridor_id"])
     members = corridors.join(flights).select(
-        *FLIGHT,
-        "arrived",
-        "length_km",
-        F.expr("if(corridor_flights IS NULL, NULL, corridor_id) AS corridor_id"),
-        _path_distance_km("", "line_").alias("deviation_km"),
+        *described,
+        F.when(F.col("line").isNotNull(), F.col("corridor_id")).alias("corridor_id"),
+        _path_distance_km("path", "line").alias("deviation_km"),
     )
-    lines = corridors.table.selectExpr(
-        "corridor_id",
-        "corridor_flights",
-        "transform(line_xs, (x, i) -> degrees(atan2(line_ys[i], x))) AS longitudes",
-        "transform(line_zs, (z, i) -> degrees(atan2(z, hypot(line_xs[i], line_ys[i])))) AS latitudes",
+    places = F.transform("line", lambda point: as_struct(_place_of(point)))
+    lines = corridors.table.select(
+        "corridor_id", "corridor_flights", places["longitude"].alias("longitudes"), places["latitude"].alias("latitudes")
     )
     return Corridors(members, lines)
 
 
-def _leanings(bundles: DataFrame, width_km: float, size: float) -> DataFrame:
+def _leanings(bundles: DataFrame, width_km: float) -> DataFrame:
     """Each bundle with the busiest bundle near it, which may be itself."""
-    around = bundles
+    around, cell_km = bundles, 2 * width_km
     for name, waypoint in _ENDS.items():
-        around = with_cells_in_reach(_at_waypoint(around, waypoint), width_km, size).withColumnRenamed("cell", name)
+        around = with_cells_in_reach(_at_waypoint(around, waypoint), width_km, cell_km).withColumnRenamed("cell", name)
     return (
-        _with_cells(bundles, _ENDS, size)
+        _with_cells(bundles, _ENDS, cell_km)
         .alias("own")
         .join(around.alias("other"), list(_ENDS))
-        .where(_path_distance_km("own.", "other.") <= width_km)
+        .where(_path_distance_km("own.path", "other.path") <= width_km)
         .groupBy("own.node")
-        .agg(F.expr("max(struct(other.flights, other.node)).node AS leans_on"))
+        .agg(F.max(F.struct("other.flights", "other.node"))["node"].alias("leans_on"))
     )
 
 
+def _place_of(point: Column) -> dict[str, Column]:
+    return vector_place(*(point[axis] for axis in AXES))
+
+
 def _at_waypoint(paths: DataFrame, waypoint: int) -> DataFrame:
-    vector = {axis: F.expr(f"{axis}s[{waypoint}]") for axis in "xyz"}
-    return paths.withColumns(vector_place(**vector))
+    return paths.withColumns(_place_of(F.col("path")[waypoint]))
 
 
-def _with_cells(paths: DataFrame, waypoints: dict[str, int], size: float) -> DataFrame:
+def _with_cells(paths: DataFrame, waypoints: dict[str, int], cell_km: float) -> DataFrame:
     for name, waypoint in waypoints.items():
-        paths = _at_waypoint(paths, waypoint).withColumn(name, grid_cell(size))
-    return paths.drop("latitude", "longitude")
+        paths = _at_waypoint(paths, waypoint).withColumn(name, grid_cell(cell_km))
+    return paths
 
 
-def _mean_path(prefix: str = "") -> list[Column]:
-    return [
-        F.expr(f"array({', '.join(f'avg({axis}[{i}])' for i in range(WAYPOINTS))}) AS {prefix}{axis}") for axis in _PATH
-    ]
+def _mean_path() -> Column:
+    points = (F.col("path")[waypoint] for waypoint in range(WAYPOINTS))
+    return F.array(*(as_struct({axis: F.avg(point[axis]) for axis in AXES}) for point in points))
 
 
 def _path_distance_km(one: str, other: str) -> Column:
-    """The greatest distance between corresponding waypoints of two paths, named by their prefixes."""
-    squares = (" + ".join(f"pow({one}{axis}[{i}] - {other}{axis}[{i}], 2)" for axis in _PATH) for i in range(WAYPOINTS))
-    return F.expr(f"{EARTH_RADIUS_KM}D * sqrt(greatest({', '.join(squares)}))")
+    """The greatest distance between corresponding waypoints of two paths."""
+    return EARTH_RADIUS_KM * F.sqrt(F.array_max(F.zip_with(one, other, squared_distance)))

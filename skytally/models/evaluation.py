@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.sources.store import FolderStore
 
 log = logging.getLogger(__name__)
 
-# Whole aircraft are held out, by the last digit of their address: about a quarter of them.
-HELD_OUT = "right(icao24, 1) IN ('0', '1', '2', '3')"
-
+_HELD_OUT_DIGITS = ("0", "1", "2", "3")
 _ROWS_PER_TRAINING_TASK = 2_000_000
 
 
@@ -36,9 +35,7 @@ def keep(trained: Trained, store: FolderStore, name: str) -> DataFrame:
     if trained.model is not None:
         path = store.folder.child(store.folder.new_name(f"models/{name}"))
         trained.model.save(path)
-    log.info(
-        "%s: %s is %s on the test rows and %s for the baseline", name, trained.metric, trained.test, trained.baseline
-    )
+    log.info("%s: %s is %s in the test and %s for the baseline", name, trained.metric, trained.test, trained.baseline)
     entry = store.spark.range(1, numPartitions=1).select(
         F.lit(name).alias("model"),
         F.current_timestamp().alias("trained_at"),
@@ -51,14 +48,17 @@ def keep(trained: Trained, store: FolderStore, name: str) -> DataFrame:
     return trained.predictions
 
 
-def with_features(rows: DataFrame, expressions: list[str]) -> DataFrame:
-    """Add `features`, a vector of SQL expressions."""
-    return rows.withColumn(
-        "features", array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in expressions)})"))
-    )
+def is_held_out() -> Column:
+    """Whether a row's aircraft is kept for testing. The last digit of the address picks about a quarter."""
+    return F.substring("icao24", -1, 1).isin(*_HELD_OUT_DIGITS)
+
+
+def with_features(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
+    """Add `features`, the vector that MLlib's models take."""
+    return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
 
 
 def in_fixed_order(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Arrange training rows by their keys alone, so that a seeded forest does not depend on file layout."""
+    """Arrange training rows by their keys alone, so that a seeded model does not depend on file layout."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_PER_TRAINING_TASK)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

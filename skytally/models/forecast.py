@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import MINUTE, period_number
-from skytally.functions.geo import is_located, zone
+from skytally.functions.geo import zone
+from skytally.functions.values import is_airborne
 from skytally.models.evaluation import Trained, with_features
+from skytally.operators.tracks import sightings
 from skytally.workspace import materialize, materialize_and_measure
 
 PERIOD_SECONDS = 10 * MINUTE
@@ -16,74 +18,80 @@ PERIOD_SECONDS = 10 * MINUTE
 _ZONE = ["zone_lat", "zone_lon"]
 _MEMORY_PERIODS = 6
 
-# The model learns the change from the previous period, so with little to learn from it repeats that period.
-_FEATURES = ["previous", "usual - previous", "before_previous - previous", "landed"]
-
 
 def train(positions: DataFrame, degrees: int = 5, test_periods: int = 6) -> Trained:
-    """Learn from the periods before the last complete ones, and forecast each of these one period ahead."""
+    """Learn from the periods before the last complete ones, and forecast each of these one period ahead.
+
+    The model learns the change from the previous period, so with little to learn from it repeats that period.
+    """
     (running,) = positions.agg(F.max(period_number("ingestion_time", PERIOD_SECONDS))).first()
     first_test = (running or 0) - test_periods
-    counts = materialize(_counts(positions, degrees).where(f"period < {first_test + test_periods}"))
-    asked = (
-        counts.where(f"period < {first_test}")
-        .select(*_ZONE)
-        .distinct()
-        .selectExpr(
-            "*", f"explode(sequence({first_test}L, {first_test + test_periods - 1}L)) AS period", "true AS asked"
-        )
+    is_example = (F.col("period") < first_test) & (F.col("usual") > 0)
+    cases, measured = materialize_and_measure(
+        _cases(_counts(positions, degrees), first_test, test_periods), examples=F.count_if(is_example)
     )
-    is_example = f"period < {first_test} AND usual > 0"
-    cases, measured = materialize_and_measure(_with_past(counts, asked), examples=F.expr(f"count_if({is_example})"))
-    cases = with_features(cases, _FEATURES)
-    model, forecasts = None, cases.where("asked").withColumn("prediction", F.lit(0.0))
+    actual, previous = F.col("actual"), F.col("previous")
+    cases = with_features(cases, [previous, F.col("usual") - previous, F.col("older") - previous, F.col("landed")])
     if measured["examples"]:
         # The variance of a count grows with its size.
-        examples = cases.where(is_example).selectExpr(
-            "features", "actual - previous AS label", "1 / (usual + 1) AS weight"
-        )
+        examples = cases.where(is_example).withColumns({"label": actual - previous, "weight": 1 / (F.col("usual") + 1)})
         model = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight", regParam=0.02).fit(examples)
-        forecasts = model.transform(cases.where("asked"))
+        changes = model.transform(cases.where("asked"))
+    else:
+        model, changes = None, cases.where("asked").withColumn("prediction", F.lit(0.0))
+
+    period_start = F.timestamp_seconds(F.col("period") * PERIOD_SECONDS).alias("period_start")
+    forecast = F.rint(F.greatest(previous + F.col("prediction"), F.lit(0.0))).alias("forecast")
     forecasts, errors = materialize_and_measure(
-        forecasts.selectExpr(
-            *_ZONE,
-            f"timestamp_seconds(period * {PERIOD_SECONDS}) AS period_start",
-            "actual",
-            "greatest(rint(previous + prediction), 0) + 0 AS forecast",
-            "previous",
-        ),
-        test=F.expr("avg(abs(actual - forecast))"),
-        baseline=F.expr("avg(abs(actual - previous))"),
+        changes.select(*_ZONE, period_start, actual, forecast, previous),
+        test=F.avg(F.abs(actual - F.col("forecast"))),
+        baseline=F.avg(F.abs(actual - previous)),
     )
     return Trained(model, forecasts.drop("previous"), "mean absolute error", **errors)
 
 
 def _counts(positions: DataFrame, degrees: int) -> DataFrame:
     """Per zone and period: its `aircraft`, and how many of them `landed` and are about to fall silent."""
-    last_seen = "max(if({}, ingestion_time, NULL))"
+    time = F.col("ingestion_time")
+    landed = F.max(F.when(F.col("on_ground"), time)) > F.max(F.when(is_airborne(), time))
     return (
-        positions.where(is_located() & F.expr("icao24 IS NOT NULL"))
-        .groupBy(*zone(degrees), period_number("ingestion_time", PERIOD_SECONDS).alias("period"), "icao24")
-        .agg(F.expr(f"{last_seen.format('on_ground')} > {last_seen.format('NOT on_ground')} AS landed"))
+        sightings(positions)
+        .groupBy(*zone(degrees), period_number(time, PERIOD_SECONDS).alias("period"), "icao24")
+        .agg(landed.alias("landed"))
         .groupBy(*_ZONE, "period")
-        .agg(F.expr("count(*) AS aircraft"), F.expr("count_if(landed) AS landed"))
+        .agg(F.count("*").alias("aircraft"), F.count_if("landed").alias("landed"))
     )
 
 
-def _with_past(counts: DataFrame, asked: DataFrame) -> DataFrame:
-    """Each zone and period with its recent past. Counts are handed forward, so empty stretches cost nothing."""
-    handed_on = counts.selectExpr("*", f"explode(sequence(0, {_MEMORY_PERIODS})) AS age").withColumn(
-        "period", F.expr("period + age")
+def _cases(counts: DataFrame, first_test: int, test_periods: int) -> DataFrame:
+    """Each zone and period with its recent past; `asked` marks the test periods of the zones known before.
+
+    Counts are handed forward to the periods that remember them, so empty stretches cost nothing.
+    """
+    period, last_test = F.col("period"), first_test + test_periods - 1
+    counts = materialize(counts.where(period <= last_test))
+    asked = (
+        counts.where(period < first_test)
+        .select(*_ZONE, F.lit(True).alias("asked"))
+        .distinct()
+        .withColumn("period", F.explode(F.sequence(F.lit(first_test), F.lit(last_test))))
     )
+    age = F.col("age")
+
+    def total(name: str, ages: Column) -> Column:
+        return F.sum(F.when(ages, F.col(name)).otherwise(0))
+
     return (
-        handed_on.unionByName(asked, allowMissingColumns=True)
+        counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_MEMORY_PERIODS))))
+        .withColumn("period", period + age)
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy(*_ZONE, "period")
         .agg(
-            F.expr("sum(if(age = 0, aircraft, 0)) AS actual"),
-            F.expr("sum(if(age = 1, aircraft, 0)) AS previous"),
-            F.expr("sum(if(age = 2, aircraft, 0)) AS before_previous"),
-            F.expr(f"sum(if(age > 0, aircraft, 0)) / {_MEMORY_PERIODS} AS usual"),
-            F.expr("sum(if(age = 1, landed, 0)) AS landed"),
-            F.expr("any(asked) AS asked"),
+            total("aircraft", age == 0).alias("actual"),
+            total("aircraft", age == 1).alias("previous"),
+            total("aircraft", age == 2).alias("older"),
+            (total("aircraft", age > 0) / _MEMORY_PERIODS).alias("usual"),
+            total("landed", age == 1).alias("landed"),
+            F.bool_or("asked").alias("asked"),
         )
     )

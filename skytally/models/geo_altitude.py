@@ -6,36 +6,35 @@ The two altitudes drift apart with height, and more so in warm air, for which la
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR
-from skytally.functions.values import finite, is_finite
+from skytally.functions.clock import HOUR, plus_seconds
+from skytally.functions.values import finite, is_airborne, is_finite
 from skytally.models.evaluation import Trained, with_features
 from skytally.workspace import materialize_and_measure
 
-_FEATURES = [
-    "baro_altitude / 1000",
-    "cos(radians(latitude))",
-    "baro_altitude / 1000 * cos(radians(latitude))",
-    "baro_altitude / 1000 * pow(cos(radians(latitude)), 2)",
-]
+# Barometric altitudes outside these, in metres, are errors from which nothing can be predicted.
+_LOWEST_M, _HIGHEST_M = -500, 20_000
 
 # Each fit discounts rows that the one before missed by much more than this many metres.
 _OUTLIER_SCALES_M = (500, 100, 50)
 
+_BIN_WIDTHS = {"baro_altitude": 250, "latitude": 2, "label": 10}
+
 
 def train(positions: DataFrame, test_seconds: int = HOUR) -> Trained:
     """Learn from airborne rows before the last `test_seconds`, and predict the rows within them."""
-    flying = positions.where(
-        "icao24 IS NOT NULL AND NOT on_ground AND latitude BETWEEN -90 AND 90 AND baro_altitude BETWEEN -500 AND 20000"
-    ).select("icao24", "ingestion_time", "latitude", "baro_altitude", "geo_altitude")
-    test_begins = positions.agg(F.expr(f"max(ingestion_time) - INTERVAL {test_seconds:d} SECONDS")).scalar()
+    usable = F.col("latitude").between(-90, 90) & F.col("baro_altitude").between(_LOWEST_M, _HIGHEST_M)
+    flying = positions.where(F.col("icao24").isNotNull() & is_airborne() & usable).select(
+        "icao24", "ingestion_time", "latitude", "baro_altitude", "geo_altitude"
+    )
+    test_begins = positions.agg(plus_seconds(F.max("ingestion_time"), -test_seconds)).scalar()
     model = fit(flying.where((F.col("ingestion_time") < test_begins) & is_finite("geo_altitude")))
     predictions, errors = materialize_and_measure(
         predict(model, flying.where(F.col("ingestion_time") >= test_begins)),
-        test=F.percentile_approx(F.abs(finite("geo_altitude") - F.col("predicted")), 0.5),
-        baseline=F.percentile_approx(F.abs(finite("geo_altitude") - F.col("baro_altitude")), 0.5),
+        test=_median_error("predicted"),
+        baseline=_median_error("baro_altitude"),
     )
     return Trained(model, predictions, "median absolute error", **errors)
 
@@ -45,22 +44,22 @@ def fit(rows: DataFrame) -> LinearRegressionModel | None:
 
     The rows are read once, into a fine histogram; the repeated fits run on its weighted bins.
     """
+    difference = F.col("geo_altitude") - F.col("baro_altitude")
     bins, measured = materialize_and_measure(
-        rows.withColumn("label", F.expr("greatest(least(geo_altitude - baro_altitude, 1e5), -1e5)"))
-        .groupBy(*map(F.expr, ("floor(baro_altitude / 250)", "floor(latitude / 2)", "floor(label / 10)")))
-        .agg(
-            F.count("*").alias("reports"), *(F.avg(name).alias(name) for name in ("baro_altitude", "latitude", "label"))
-        )
-        .select("reports", "baro_altitude", "latitude", "label"),
+        rows.withColumn("label", F.greatest(F.least(difference, F.lit(_HIGHEST_M)), F.lit(-_HIGHEST_M)))
+        .groupBy(*(F.floor(F.col(name) / width) for name, width in _BIN_WIDTHS.items()))
+        .agg(F.count("*").alias("reports"), *(F.avg(name).alias(name) for name in _BIN_WIDTHS))
+        .select("reports", *_BIN_WIDTHS),
         bins=F.count("*"),
     )
     if not measured["bins"]:
         return None
-    bins = with_features(bins, _FEATURES)
+    bins = with_features(bins, _features())
     model, judged = None, bins.withColumn("prediction", F.lit(0.0))
     for scale in _OUTLIER_SCALES_M:
-        weighted = judged.withColumn("weight", F.expr(f"reports / pow(1 + pow((label - prediction) / {scale}, 2), 2)"))
-        model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3).fit(weighted.drop("prediction"))
+        miss = (F.col("label") - F.col("prediction")) / scale
+        weighted = judged.withColumn("weight", F.col("reports") / (1 + miss**2) ** 2).drop("prediction")
+        model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3).fit(weighted)
         judged = model.transform(bins)
     return model
 
@@ -69,6 +68,14 @@ def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     """Add `predicted` to rows that have a latitude and a barometric altitude."""
     if model is None:
         return rows.withColumn("predicted", F.col("baro_altitude"))
-    return model.transform(with_features(rows, _FEATURES)).selectExpr(
-        *rows.columns, "baro_altitude + prediction AS predicted"
-    )
+    predicted = (F.col("baro_altitude") + F.col("prediction")).alias("predicted")
+    return model.transform(with_features(rows, _features())).select(*rows.columns, predicted)
+
+
+def _features() -> list[Column]:
+    height_km, warmth = F.col("baro_altitude") / 1000, F.cos(F.radians("latitude"))
+    return [height_km, warmth, height_km * warmth, height_km * warmth**2]
+
+
+def _median_error(estimate: str) -> Column:
+    return F.percentile_approx(F.abs(finite("geo_altitude") - F.col(estimate)), 0.5)

@@ -1,97 +1,83 @@
 """A few centres around which the traffic gathers: k-means on the sphere in two scans.
 
-The first scan sums the positions into one-degree cells. There are at most 65,341 of those however large the
-table is, so many starts can be tried on them at no further cost. The second scan assigns every position.
+The first scan sums the positions into one-degree cells, on which the iterations run, so their number does not
+multiply the cost of reading the table. The second scan assigns every position to its nearest centre.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.arrays import EARTH_RADIUS_M, coordinates, lengths, places_in_space
-from skytally.functions.geo import is_located, unit_vector, zone
+from skytally.functions.geo import AXES, as_struct, is_located, squared_distance, unit_vector, vector_place, zone
+from skytally.models.evaluation import in_fixed_order, with_features
+from skytally.workspace import materialize_and_measure
+
+Centres = Sequence[Sequence[float]]
 
-_STARTS = 8
-_MAX_ITERATIONS = 100
+_ZONE = ["zone_lat", "zone_lon"]
+_CELLS_ON_EARTH = 181 * 361
+_PARTS_OF_A_MEAN_CELL = 10
+_PLAIN_ZONE_DEGREES = 10
 _SCHEMA = "cluster bigint, latitude double, longitude double, reports bigint, cost double"
 
 
 def find_hotspots(positions: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
     """Up to `count` centres, busiest first, with their `reports` and the sum of their squared distances.
 
-    The middles of the fullest ten-degree zones are measured in the same scan, so the result is never worse.
+    K-means can get stuck, so the middles of the fullest ten-degree zones compete with it in the second scan.
     """
-    points = positions.where(is_located()).withColumns(unit_vector())
-    sums = (F.sum(axis).alias(axis) for axis in "xyz")
-    cells = points.groupBy(*zone(1)).agg(F.count("*").alias("reports"), *sums).toArrow().to_pandas()
-    if cells.empty:
+    points = positions.where(is_located()).withColumn("point", as_struct(unit_vector()))
+    means = (F.avg(f"point.{axis}").alias(axis) for axis in AXES)
+    cells = points.groupBy(*zone(1)).agg(F.count("*").alias("reports"), *means)
+    cells, measured = materialize_and_measure(in_fixed_order(cells, _ZONE, _CELLS_ON_EARTH), mean=F.avg("reports"))
+    if measured["mean"] is None:
         return positions.sparkSession.createDataFrame([], _SCHEMA)
-    cells = cells.sort_values(["zone_lat", "zone_lon"])
-    masses, plain = cells[["x", "y", "z"]].to_numpy(), _fullest_zones(cells, count)
-    random = np.random.default_rng(seed)
-    starts = [plain, *(_spread_start(masses, count, random) for _ in range(_STARTS))]
-    learned = max(
-        (_settle(masses, start) for start in starts), key=lambda centres: (masses @ centres.T).max(axis=1).sum()
-    )
 
-    proposals = [learned, plain]
-    measured = _measure(points, proposals)
-    winner = measured.groupby("proposal")["cost"].sum().idxmin()
-    chosen = measured[measured["proposal"] == winner].sort_values(["reports", "centre"], ascending=[False, True])
-    latitude, longitude = coordinates(proposals[winner][chosen["centre"]])
-    chosen = chosen.assign(cluster=np.arange(len(chosen)) + 1, latitude=latitude, longitude=longitude)
-    return positions.sparkSession.createDataFrame(
-        chosen[["cluster", "latitude", "longitude", "reports", "cost"]], _SCHEMA
-    )
-
-
-def _fullest_zones(cells: pd.DataFrame, count: int) -> np.ndarray:
-    middles = cells.assign(latitude=cells["zone_lat"] // 10 * 10 + 5, longitude=cells["zone_lon"] // 10 * 10 + 5)
-    fullest = middles.groupby(["latitude", "longitude"], as_index=False)["reports"].sum().nlargest(count, "reports")
-    return places_in_space(fullest) / EARTH_RADIUS_M
-
-
-def _spread_start(masses: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ start: cells drawn by their weight and their distance from those drawn before."""
-    weights = lengths(masses)
-    directions = masses / weights[:, None]
-    centres, gap = [], np.full(len(masses), 4.0)
-    while len(centres) < count and gap.any():
-        centres.append(directions[random.choice(len(masses), p=weights * gap / (weights @ gap))])
-        gap = np.minimum(gap, lengths(directions - centres[-1]) ** 2)
-    return np.array(centres)
-
-
-def _settle(masses: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean direction of its cells until no cell changes sides."""
-    sides = None
-    for _ in range(_MAX_ITERATIONS):
-        nearest = (masses @ centres.T).argmax(axis=1)
-        if np.array_equal(nearest, sides):
-            break
-        sides = nearest
-        pulls = np.column_stack([np.bincount(nearest, axis) for axis in masses.T])
-        pulls = pulls[lengths(pulls) > 0]
-        centres = pulls / lengths(pulls)[:, None]
-    return centres
-
-
-def _measure(points: DataFrame, proposals: list[np.ndarray]) -> pd.DataFrame:
-    """The exact `reports` and `cost` of each `centre` of each `proposal`."""
-    distances = (
-        ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2) + pow(z - {z!r}D, 2)" for x, y, z in centres.tolist())
-        for centres in proposals
+    proposals = {"learned": _k_means(cells, measured["mean"], count, seed), "plain": _fullest_zones(cells, count)}
+    clusters, costs = materialize_and_measure(
+        points.select(F.inline(F.array(*(_nearest(name, centres) for name, centres in proposals.items()))))
+        .groupBy("proposal", "centre")
+        .agg(F.count("*").alias("reports"), F.sum("cost").alias("cost")),
+        **{name: F.sum(F.when(F.col("proposal") == name, F.col("cost"))) for name in proposals},
     )
+    winner = min(costs, key=costs.get)
+    centre = F.array(*map(_as_point, proposals[winner]))[F.col("centre")]
+    # There are at most `count` rows to number.
+    busiest_first = F.row_number().over(Window.orderBy(F.desc("reports"), "centre")).cast("bigint")
     return (
-        points.selectExpr(
-            f"posexplode(array({', '.join(f'array({each})' for each in distances)})) AS (proposal, squares)"
-        )
-        .selectExpr("*", "array_min(squares) AS cost")
-        .groupBy("proposal", F.expr("array_position(squares, cost) - 1 AS centre"))
-        .agg(F.expr("count(*) AS reports"), F.expr("sum(cost) AS cost"))
-        .toArrow()
-        .to_pandas()
+        clusters.where(F.col("proposal") == winner)
+        .withColumns(vector_place(*(centre[axis] for axis in AXES)))
+        .select(busiest_first.alias("cluster"), "latitude", "longitude", "reports", "cost")
     )
+
+
+def _fullest_zones(cells: DataFrame, count: int) -> Centres:
+    corners = cells.withColumnsRenamed({"zone_lat": "latitude", "zone_lon": "longitude"})
+    zones = corners.groupBy(*zone(_PLAIN_ZONE_DEGREES)).agg(F.sum("reports").alias("reports"))
+    fullest = zones.orderBy(F.desc("reports"), *_ZONE).limit(count)
+    middles = fullest.select(*(F.col(name) + _PLAIN_ZONE_DEGREES / 2 for name in _ZONE)).toDF("latitude", "longitude")
+    return middles.select(*unit_vector().values()).collect()
+
+
+def _k_means(cells: DataFrame, mean_reports: float, count: int, seed: int) -> Centres:
+    """Between unit vectors, the cosine distance is half the squared straight-line distance."""
+    # MLlib draws its first centres without regard to weights, so busy cells are offered in several parts.
+    parts = F.ceil(_PARTS_OF_A_MEAN_CELL * F.col("reports") / mean_reports)
+    weighted = cells.select(*AXES, (F.col("reports") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)))
+    k_means = KMeans(k=count, distanceMeasure="cosine", weightCol="weight", tol=1e-6, seed=seed)
+    return k_means.fit(with_features(weighted, map(F.col, AXES))).clusterCenters()
+
+
+def _nearest(proposal: str, centres: Centres) -> Column:
+    """The `proposal`, the place in it of a point's nearest `centre`, and the squared distance as `cost`."""
+    squares = F.array(*(squared_distance(F.col("point"), _as_point(centre)) for centre in centres))
+    place = F.array_position(squares, F.array_min(squares)) - 1
+    return F.struct(F.lit(proposal).alias("proposal"), place.alias("centre"), F.array_min(squares).alias("cost"))
+
+
+def _as_point(centre: Sequence[float]) -> Column:
+    return as_struct({axis: F.lit(float(part)) for axis, part in zip(AXES, centre)})

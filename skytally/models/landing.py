@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, seconds_between
 from skytally.functions.values import finite
-from skytally.models.evaluation import HELD_OUT, Trained, in_fixed_order, with_features
+from skytally.models.evaluation import Trained, in_fixed_order, is_held_out, with_features
 from skytally.operators.flights import with_next_ground
 from skytally.operators.sequences import with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
@@ -16,16 +16,13 @@ from skytally.workspace import materialize_and_measure
 
 HORIZON_SECONDS = HOUR
 
-_SITUATION = ["altitude", "climb", "speed", "seconds_flown", "from_ground", "top_altitude", "top_speed", "top_climb"]
-_FEATURES = [
-    f"coalesce({feature}, -1000)"
-    for feature in (
-        *_SITUATION,
-        "if(climb < -1, altitude / -climb, 1e5)",
-        "top_altitude - altitude",
-        "speed / greatest(top_speed, 1)",
-    )
-]
+_SNAPSHOT = ["icao24", "ingestion_time"]
+_READINGS = {"altitude": "baro_altitude", "climb": "vertical_rate", "speed": "velocity"}
+_SITUATION = [*_READINGS, "seconds_flown", "from_ground", *(f"top_{name}" for name in _READINGS)]
+
+# Stand-ins outside the range of real values, which a tree can split off.
+_MISSING = -1000.0
+_NOT_DESCENDING = 1e5
 
 
 def situations(positions: DataFrame) -> DataFrame:
@@ -33,66 +30,48 @@ def situations(positions: DataFrame) -> DataFrame:
 
     `actual_seconds` is the wait for its next ground report, null if none comes within the horizon.
     """
-    others = ", ".join(name for name in positions.columns if name not in ("icao24", "ingestion_time"))
-    snapshots = (
-        positions.where("icao24 IS NOT NULL")
-        .groupBy("icao24", "ingestion_time")
-        .agg(
-            F.expr(f"min(struct({others})) <=> max(struct({others})) AS unambiguous"),
-            F.expr("any(on_ground) AS on_ground"),
-            F.max(finite("baro_altitude")).alias("altitude"),
-            F.max(finite("vertical_rate")).alias("climb"),
-            F.max(finite("velocity")).alias("speed"),
-        )
-    )
     in_slice = Window.partitionBy("icao24", "_slice").orderBy("ingestion_time")
     in_flight = Window.partitionBy("icao24", "_slice", "flight_began").orderBy("ingestion_time")
-    goes_on = ~F.col("on_ground").eqNullSafe(True) & (
-        seconds_between("seen_before", "ingestion_time") <= CONTACT_GAP_SECONDS
-    )
+    in_contact = seconds_between("seen_before", "ingestion_time") <= CONTACT_GAP_SECONDS
+    goes_on = in_contact & ~F.col("on_ground").eqNullSafe(True)
+    flight_so_far = {
+        "seconds_flown": seconds_between("flight_began", "ingestion_time"),
+        "from_ground": F.max(F.col("on_ground").cast("int")).over(in_flight),
+        **{f"top_{name}": F.max(name).over(in_flight) for name in _READINGS},
+    }
     described = (
-        with_margins(snapshots, "ingestion_time", HORIZON_SECONDS, HORIZON_SECONDS)
+        with_margins(_snapshots(positions), "ingestion_time", HORIZON_SECONDS, HORIZON_SECONDS)
         .withColumn("seen_before", F.lag("ingestion_time").over(in_slice))
         .withColumn("flight_began", F.max(F.when(goes_on, None).otherwise(F.col("ingestion_time"))).over(in_slice))
-        .withColumns(
-            {
-                "seconds_flown": seconds_between("flight_began", "ingestion_time"),
-                "from_ground": F.expr("max(int(on_ground))").over(in_flight),
-                **{f"top_{name}": F.max(name).over(in_flight) for name in ("altitude", "speed", "climb")},
-            }
-        )
+        .withColumns(flight_so_far)
     )
     return (
         with_next_ground(described, HORIZON_SECONDS)
         .where("_own AND unambiguous AND NOT on_ground")
-        .select(
-            "icao24",
-            "ingestion_time",
-            seconds_between("ingestion_time", "ground_time").alias("actual_seconds"),
-            *_SITUATION,
-        )
+        .select(*_SNAPSHOT, seconds_between("ingestion_time", "ground_time").alias("actual_seconds"), *_SITUATION)
     )
 
 
 def train(positions: DataFrame, seed: int = 0) -> Trained:
     """Learn from the aircraft that are not held out, and predict the waits of the others."""
+    wait = F.col("actual_seconds")
     cases, measured = materialize_and_measure(
-        situations(positions).where("actual_seconds IS NOT NULL"),
-        examples=F.expr(f"count_if(NOT {HELD_OUT})"),
-        median=F.expr(f"percentile_approx(if({HELD_OUT}, NULL, actual_seconds), 0.5)"),
+        situations(positions).where(wait.isNotNull()),
+        examples=F.count_if(~is_held_out()),
+        median=F.percentile_approx(F.when(~is_held_out(), wait), 0.5),
     )
     model = None
     if measured["examples"]:
-        examples = in_fixed_order(cases.where(f"NOT {HELD_OUT}"), ["icao24", "ingestion_time"], measured["examples"])
+        examples = in_fixed_order(cases.where(~is_held_out()), _SNAPSHOT, measured["examples"])
         forest = RandomForestRegressor(
             numTrees=12, maxDepth=8, minInstancesPerNode=20, featureSubsetStrategy="0.5", seed=seed
         )
         # Means of square roots lie near the median wait, which is what a small absolute error asks for.
-        model = forest.fit(with_features(examples, _FEATURES).withColumn("label", F.sqrt("actual_seconds")))
+        model = forest.fit(with_features(examples, _features()).withColumn("label", F.sqrt(wait)))
     predictions, errors = materialize_and_measure(
-        predict(model, cases.where(HELD_OUT)).drop(*_SITUATION),
-        test=F.expr("avg(abs(actual_seconds - predicted_seconds))"),
-        baseline=F.avg(F.abs(F.col("actual_seconds") - F.lit(measured["median"]))),
+        predict(model, cases.where(is_held_out())).drop(*_SITUATION),
+        test=F.avg(F.abs(wait - F.col("predicted_seconds"))),
+        baseline=F.avg(F.abs(wait - F.lit(measured["median"]))),
     )
     return Trained(model, predictions, "mean absolute error", **errors)
 
@@ -101,5 +80,31 @@ def predict(model: RandomForestRegressionModel | None, rows: DataFrame) -> DataF
     """Add `predicted_seconds` to `situations`."""
     if model is None:
         return rows.withColumn("predicted_seconds", F.lit(HORIZON_SECONDS / 2))
-    predicted = f"least(prediction * prediction, {HORIZON_SECONDS}) AS predicted_seconds"
-    return model.transform(with_features(rows, _FEATURES)).selectExpr(*rows.columns, predicted)
+    predicted = F.least(F.col("prediction") ** 2, F.lit(HORIZON_SECONDS)).alias("predicted_seconds")
+    return model.transform(with_features(rows, _features())).select(*rows.columns, predicted)
+
+
+def _snapshots(positions: DataFrame) -> DataFrame:
+    """One row per address and snapshot, which is `unambiguous` if all its rows there are the same."""
+    others = [name for name in positions.columns if name not in _SNAPSHOT]
+    # The hash skips nulls, so it is also told which values they are.
+    content = F.xxhash64(*others, *map(F.isnull, others))
+    return (
+        positions.where("icao24 IS NOT NULL")
+        .groupBy(*_SNAPSHOT)
+        .agg(
+            (F.min(content) == F.max(content)).alias("unambiguous"),
+            F.bool_or("on_ground").alias("on_ground"),
+            *(F.max(finite(column)).alias(name) for name, column in _READINGS.items()),
+        )
+    )
+
+
+def _features() -> list[Column]:
+    altitude, climb, speed = map(F.col, _READINGS)
+    derived = (
+        F.when(climb < -1, altitude / -climb).otherwise(_NOT_DESCENDING),
+        F.col("top_altitude") - altitude,
+        speed / F.greatest("top_speed", F.lit(1.0)),
+    )
+    return [F.coalesce(feature, F.lit(_MISSING)) for feature in (*_SITUATION, *derived)]

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators import fleet
 from skytally.operators.lookup import Lookup
 from skytally.operators.profiles import FLIGHT, WAYPOINTS
+from skytally.operators.ranking import first_per_key
 from skytally.workspace import materialize
 
 # Peers, from the most alike to the least. Flights whose ends were not seen have other shapes, so they are
 # always compared among themselves.
 _PEER_GROUPS = {
-    "category_and_length": "takeoff_seen, landing_seen, category, floor(log2(length_km + 1))",
-    "category": "takeoff_seen, landing_seen, category",
-    "all": "takeoff_seen, landing_seen",
+    "category_and_length": ["takeoff_seen", "landing_seen", "category", "length_class"],
+    "category": ["takeoff_seen", "landing_seen", "category"],
+    "all": ["takeoff_seen", "landing_seen"],
 }
 
-# Smaller differences are never remarkable, however alike the peers are.
+# Smaller differences, in metres and metres a second, are never remarkable, however alike the peers are.
 _LEAST_SPREAD = {"altitude": 150.0, "speed": 5.0}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
+_QUARTILE_ACCURACY = 1000
 
 
 def score_flights(profiles: DataFrame, aircraft_refs: DataFrame, min_peers: int = 15) -> DataFrame:
@@ -32,42 +34,61 @@ def score_flights(profiles: DataFrame, aircraft_refs: DataFrame, min_peers: int
     without any measurement.
     """
     details = fleet.aircraft_details(aircraft_refs, ["category"])
-    flights = materialize(fleet.with_details(profiles.drop("xs", "ys", "zs"), details))
-    described = [*FLIGHT, "arrived", "category", "length_km"]
-    measures = ", ".join(
-        f"struct('{measure}' AS measure, {i} AS waypoint, {measure}s[{i}] AS value, {least}D AS least_spread)"
-        for measure, least in _LEAST_SPREAD.items()
-        for i in range(WAYPOINTS)
+    memberships = _in_peer_groups(materialize(fleet.with_details(profiles.drop("path"), details)))
+    norms = (
+        memberships.groupBy("peer_group", "group_id")
+        .agg(F.count("*").alias("peers"), *map(_quartiles, _LEAST_SPREAD))
+        .where((F.col("peers") >= min_peers) | (F.col("peer_group") == "all"))
     )
-    groups = ", ".join(
-        f"struct({breadth} AS breadth, '{name}' AS peer_group, xxhash64({breadth}, {keys}) AS group_id)"
-        for breadth, (name, keys) in enumerate(_PEER_GROUPS.items())
+    deviations = F.filter(F.concat(*map(_deviations, _LEAST_SPREAD)), lambda each: each["size"].isNotNull())
+    squares = F.aggregate("deviations.size", F.lit(0.0), lambda total, size: total + size * size)
+    worst = F.array_max("deviations")
+    scores = (
+        Lookup(norms, ["peer_group", "group_id"])
+        .join(memberships, "inner")
+        .withColumn("deviations", deviations)
+        .select(
+            *FLIGHT,
+            "arrived",
+            "category",
+            "length_km",
+            "breadth",
+            "peer_group",
+            "peers",
+            F.sqrt(F.try_divide(squares, F.size("deviations"))).alias("score"),
+            *(worst[name].alias(f"worst_{name}") for name in ("measure", "progress", "sigmas")),
+        )
     )
-    values = flights.selectExpr("*", f"inline(array({measures}))").selectExpr("*", f"inline(array({groups}))")
-    norm_keys = ["group_id", "measure", "waypoint"]
-    norms = values.groupBy(*norm_keys).agg(
-        F.expr("count(*) AS peers"), F.expr("percentile_approx(value, array(0.25, 0.5, 0.75), 1000) AS quartiles")
+    return first_per_key(scores, FLIGHT, ["breadth"], 1).drop("breadth", "rank")
+
+
+def _in_peer_groups(flights: DataFrame) -> DataFrame:
+    groups = (
+        F.struct(F.lit(breadth).alias("breadth"), F.lit(name).alias("peer_group"), F.xxhash64(*keys).alias("group_id"))
+        for breadth, (name, keys) in enumerate(_PEER_GROUPS.items())
     )
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE_IN_SIGMAS}D, least_spread)"
-    return (
-        Lookup(norms, norm_keys)
-        .join(values, "inner")
-        .where(f"peers >= {min_peers:d} OR peer_group = 'all'")
-        .withColumn("sigmas", F.expr(f"(value - quartiles[1]) / {spread}"))
-        .groupBy(*described, "breadth", "peer_group", "peers")
-        .agg(
-            F.expr("sqrt(avg(sigmas * sigmas)) AS score"),
-            F.expr("max(struct(abs(sigmas), measure, waypoint, sigmas)) FILTER (WHERE sigmas IS NOT NULL) AS worst"),
-        )
-        .groupBy(*described)
-        .agg(F.expr("min(struct(breadth, peer_group, peers, score, worst)) AS judged"))
-        .selectExpr(
-            *described,
-            "judged.peer_group",
-            "judged.peers",
-            "judged.score",
-            "judged.worst.measure AS worst_measure",
-            f"judged.worst.waypoint / {WAYPOINTS - 1} AS worst_progress",
-            "judged.worst.sigmas AS worst_sigmas",
+    classed = flights.withColumn("length_class", F.floor(F.log2(F.col("length_km") + 1)))
+    return classed.select("*", F.inline(F.array(*groups)))
+
+
+def _quartiles(measure: str) -> Column:
+    values = (F.col(f"{measure}s")[waypoint] for waypoint in range(WAYPOINTS))
+    quartiles = (F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY) for value in values)
+    return F.array(*quartiles).alias(f"{measure}_quartiles")
+
+
+def _deviations(measure: str) -> Column:
+    """Per waypoint, by how many `sigmas` a measure misses its peers' median. Structs compare by its `size`."""
+
+    def deviation(value: Column, waypoint: Column) -> Column:
+        lower, median, upper = (F.col(f"{measure}_quartiles")[waypoint][place] for place in range(3))
+        spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(_LEAST_SPREAD[measure]))
+        sigmas = (value - median) / spread
+        return F.struct(
+            F.abs(sigmas).alias("size"),
+            F.lit(measure).alias("measure"),
+            (waypoint / (WAYPOINTS - 1)).alias("progress"),
+            sigmas.alias("sigmas"),
         )
-    )
+
+    return F.transform(f"{measure}s", deviation)

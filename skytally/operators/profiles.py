@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skytally.functions.arrays import TOP_SPEED, filled, lengths, places_in_space, surroundings
-from skytally.functions.clock import MINUTE, period_number
+from skytally.functions.arrays import filled, lengths, places_in_space, surroundings
+from skytally.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
+from skytally.functions.geo import AXES
+from skytally.functions.values import TOP_SPEED, plausible_speed
 from skytally.operators.ranking import greatest_per_key
 from skytally.operators.sequences import map_ordered_groups
 
@@ -17,7 +20,7 @@ WAYPOINTS = 8
 FLIGHT = ["icao24", "track_id", "departed"]
 
 _SHORTEST_FLIGHT_MINUTES = 3
-_LISTS = ("xs", "ys", "zs", "altitudes", "speeds")
+_LISTS = (*AXES, "altitudes", "speeds")
 _SCHEMA = (
     "icao24 string, track_id bigint, departed bigint, arrived bigint, length_km double,"
     f" takeoff_seen boolean, landing_seen boolean, {', '.join(f'{name} array<double>' for name in _LISTS)}"
@@ -27,27 +30,24 @@ _SCHEMA = (
 def flight_profiles(tracks: DataFrame) -> DataFrame:
     """One row per airborne stretch of a track that was seen in at least three minutes.
 
-    `xs`, `ys` and `zs` (on the unit sphere), `altitudes` and `speeds` hold one value for each of the
-    waypoints, which are evenly spaced along the path. A task sees one report per track and minute.
+    `path` (points on the unit sphere), `altitudes` and `speeds` hold one value for each of the waypoints,
+    which are evenly spaced along the way. A task sees one report per track and minute.
     """
     keys = ["icao24", "track_id"]
-    reports = tracks.withColumn("minute", period_number("ingestion_time", MINUTE)).selectExpr(
+    reports = tracks.select(
         *keys,
-        "minute",
-        "unix_micros(ingestion_time) AS micros",
+        period_number("ingestion_time", MINUTE).alias("minute"),
+        F.unix_micros("ingestion_time").alias("micros"),
         "latitude",
         "longitude",
         "baro_altitude",
-        f"if(velocity BETWEEN 0 AND {TOP_SPEED}, velocity, NULL) AS velocity",
-        "double(on_ground) AS on_ground",
+        plausible_speed().alias("velocity"),
+        F.col("on_ground").cast("double"),
     )
     minutes = greatest_per_key(reports, [*keys, "minute"], ["micros"])
-    return map_ordered_groups(minutes, keys, ["minute"], _profiles, _SCHEMA).selectExpr(
-        *keys,
-        "timestamp_micros(departed) AS departed",
-        "timestamp_micros(arrived) AS arrived",
-        "* EXCEPT (icao24, track_id, departed, arrived)",
-    )
+    profiles = map_ordered_groups(minutes, keys, ["minute"], _profiles, _SCHEMA)
+    instants = {name: F.timestamp_micros(name) for name in ("departed", "arrived")}
+    return profiles.withColumns({**instants, "path": F.arrays_zip(*AXES)}).drop(*AXES)
 
 
 def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
@@ -59,7 +59,7 @@ def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
 
     place = places_in_space(frame)
     usual_place = np.median(place[near], axis=1)
-    stray = lengths(place - usual_place) > TOP_SPEED * np.ptp(micros[near], axis=1) / 1e6
+    stray = lengths(place - usual_place) > TOP_SPEED * np.ptp(micros[near], axis=1) / MICROS_PER_SECOND
     place[stray] = usual_place[stray]
 
     flying, last = ~(steadied("on_ground") > 0.5), np.roll(first, -1)
@@ -72,14 +72,12 @@ def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
     flown = np.cumsum(np.where(first, 0, lengths(place - np.roll(place, 1, axis=0))) + 1)
     waypoints = np.linspace(flown[begins], flown[ends], WAYPOINTS, axis=1)
     series = (*(place / lengths(place)[:, None]).T, steadied("baro_altitude"), steadied("velocity"))
-    return (
-        frame.loc[begins, ["icao24", "track_id"]]
-        .assign(departed=micros[begins], arrived=micros[ends], length_km=(flown[ends] - flown[begins]) / 1000)
-        .assign(takeoff_seen=~first[begins], landing_seen=~last[ends])
-        .assign(
-            **{
-                name: pd.Series(list(np.interp(waypoints, flown, values)), begins, object)
-                for name, values in zip(_LISTS, series)
-            }
-        )
+    sampled = (pd.Series(list(np.interp(waypoints, flown, values)), begins, object) for values in series)
+    return frame.loc[begins, ["icao24", "track_id"]].assign(
+        departed=micros[begins],
+        arrived=micros[ends],
+        length_km=(flown[ends] - flown[begins]) / 1000,
+        takeoff_seen=~first[begins],
+        landing_seen=~last[ends],
+        **dict(zip(_LISTS, sampled)),
     )

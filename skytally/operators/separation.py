@@ -1,72 +1,52 @@
 """Telling physical aircraft apart where many send the same transponder address.
 
-A shared address is cut into blocks of airspace and time. Within a block, each report continues the track
-that predicts it best. A block also sees a margin of its neighbours' reports, so it can name the report that
-a track came from, and connected components join these pieces into whole tracks.
+The cheapest evidence that suffices is used. An address that is never in two places at once is one aircraft.
+Under a shared address, so is a callsign that is never in two places at once. Only the remaining reports
+are followed by their motion.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.arrays import TOP_SPEED, lengths, places_in_space, velocities_in_space
 from skytally.functions.clock import HOUR, period_number, seconds_between
-from skytally.functions.geo import EARTH_RADIUS_KM, is_located, unit_vector
+from skytally.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, unit_vector
 from skytally.functions.values import finite, trimmed
+from skytally.operators import tracking
 from skytally.operators.fleet import addressed
-from skytally.operators.graph import connected_components
 from skytally.operators.lookup import Lookup
-from skytally.operators.sequences import as_of_join, map_ordered_groups, number_sessions, session_slot, with_margins
-from skytally.operators.spatial import grid_cell, with_cells_in_reach
+from skytally.operators.sequences import number_sessions, session_slot, span, with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize
+from skytally.workspace import materialize, materialize_and_measure
 
-# An address is shared once it has been in two places, or had two callsigns, this often within an hour.
+# A name is shared once it has been in two places, or had two callsigns, this often within an hour.
 _CONFLICTS_PER_HOUR = 3
 _TWO_PLACES_KM = 10.0
 
-_BLOCK_KM = 1600.0
-_MARGIN_KM = 250.0
-
-# A report continues a track if its misfit stays below 1. Its distance from the predicted place and altitude
-# counts relative to what is possible; the other evidence counts as follows.
-_OTHER_CALLSIGN = 0.95
-_OTHER_SQUAWK = 0.3
-_SAME_SNAPSHOT = 0.3
-_LONGEST_SILENCE = 0.3
-_SAME_CALLSIGN_DISCOUNT = 0.3
-
-_MATRIX_CELLS = 1_000_000
+# A shorter chain is more likely a few reports that some other track has lost than an aircraft of its own.
+_SHORTEST_CHAIN = 5
 
 
 def split_shared_addresses(positions: DataFrame) -> DataFrame:
     """The distinct located reports of all shared addresses, each with the `track_id` of its aircraft.
 
-    A report that continues no track and that none continues is `stray`. It is given to the track that flew
-    under its callsign at the time, if there is one.
+    A report is `stray` if its aircraft cannot have flown between it and any of its nearest neighbours.
     """
     reports = _reports(positions)
-    return _split(_shared_addresses(reports).join(reports, "semi"))
+    return _with_strays(_split(_shared(reports, ["icao24"]).join(reports, "semi")))
 
 
 def physical_tracks(positions: DataFrame) -> DataFrame:
     """All located reports with a `track_id`, which stands for one contact with one physical aircraft."""
     reports = _reports(positions)
-    shared = _shared_addresses(reports)
-    own = shared.join(reports, "anti").select("*", session_slot("ingestion_time", CONTACT_GAP_SECONDS))
-    slots = own.groupBy("icao24", "slot").agg(
-        F.expr("min(ingestion_time) AS first_seen"), F.expr("max(ingestion_time) AS last_seen")
-    )
-    contacts = number_sessions(slots, ["icao24"], CONTACT_GAP_SECONDS, "contact").selectExpr(
-        "icao24", "slot", "xxhash64(icao24, contact) AS track_id"
-    )
-    tracks = Lookup(contacts, ["icao24", "slot"]).join(own, "inner").drop("slot")
-    if not shared.measured["addresses"]:
-        return tracks
-    return tracks.unionByName(_split(shared.join(reports, "semi")).drop("stray"))
+    shared = _shared(reports, ["icao24"])
+    if not shared.measured["count"]:
+        return _with_contacts(reports, ["icao24"])
+    return _with_contacts(shared.join(reports, "anti"), ["icao24"]).unionByName(_split(shared.join(reports, "semi")))
 
 
 def _reports(positions: DataFrame) -> DataFrame:
@@ -84,166 +64,66 @@ def _reports(positions: DataFrame) -> DataFrame:
     )
 
 
-def _shared_addresses(reports: DataFrame) -> Lookup:
-    extent = f"{EARTH_RADIUS_KM}D * greatest(max(x) - min(x), max(y) - min(y), max(z) - min(z))"
-    shared = (
-        reports.withColumns({**unit_vector(), "named": F.expr("if(callsign IS NULL, NULL, xxhash64(callsign))")})
-        .groupBy("icao24", "ingestion_time")
-        .agg(F.expr(f"{extent} > {_TWO_PLACES_KM}D OR min(named) != max(named) AS conflict"))
+def _shared(reports: DataFrame, name: list[str]) -> Lookup:
+    """The values of the `name` columns that several aircraft send at once, and their `count`."""
+    extent_km = EARTH_RADIUS_KM * F.greatest(*(F.max(part) - F.min(part) for part in unit_vector().values()))
+    # Extremes of numbers, unlike those of text, are aggregated in a hash table without sorting.
+    callsign = F.when(F.col("callsign").isNotNull(), F.xxhash64("callsign"))
+    conflicts = (
+        reports.groupBy(*name, "ingestion_time")
+        .agg(((extent_km > _TWO_PLACES_KM) | (F.min(callsign) != F.max(callsign))).alias("conflict"))
         .where("conflict")
-        .groupBy("icao24", period_number("ingestion_time", HOUR))
+        .groupBy(*name, period_number("ingestion_time", HOUR))
         .count()
-        .where(F.col("count") >= _CONFLICTS_PER_HOUR)
     )
-    return Lookup(shared.select("icao24").distinct(), ["icao24"], addresses=F.count("*"))
+    shared = conflicts.where(F.col("count") >= _CONFLICTS_PER_HOUR).select(*name).distinct()
+    return Lookup(shared, name, count=F.count("*"))
 
 
-def _split(reports: DataFrame) -> DataFrame:
-    columns = reports.columns
-    numbered = reports.distinct().withColumn("report", F.xxhash64(*columns))
-    blocks = with_margins(
-        with_cells_in_reach(numbered, _MARGIN_KM, _BLOCK_KM), "ingestion_time", CONTACT_GAP_SECONDS
-    )
-    blocks = blocks.withColumns(
-        {
-            "_own": F.col("_own") & (F.col("cell") == grid_cell(_BLOCK_KM)),
-            "ingestion_time": F.unix_micros("ingestion_time"),
-        }
-    )
+def _with_contacts(reports: DataFrame, name: list[str]) -> DataFrame:
+    """Add a `track_id` for each unbroken contact with a name that only one aircraft sends at a time."""
+    slotted = reports.select("*", session_slot("ingestion_time", CONTACT_GAP_SECONDS))
+    slots = slotted.groupBy(*name, "slot").agg(*span("ingestion_time"))
+    contacts = number_sessions(slots, name, CONTACT_GAP_SECONDS, "contact")
+    tracks = contacts.select(*name, "slot", F.xxhash64(*name, "contact").alias("track_id"))
+    return Lookup(tracks, [*name, "slot"]).join(slotted, "inner").drop("slot")
 
-    def follow(frame: pd.DataFrame) -> pd.DataFrame:
-        previous, piece = _Tracker(frame).follow()
-        own, report = frame["_own"].to_numpy(), frame["report"].to_numpy()
-        found = frame[[*columns, "report"]].assign(node=report[piece], continues=report[previous])
-        return found[own]
 
-    schema = f"{blocks.select(*columns, 'report').schema.toDDL()}, node bigint, continues bigint"
-    pieces = materialize(
-        map_ordered_groups(blocks, ["icao24", "cell", "_slice"], ["ingestion_time", "report"], follow, schema)
-    )
-    entries = pieces.where("report = node AND continues != report").selectExpr(
-        "continues AS report", "node AS entering"
-    )
-    links = entries.join(pieces, "report").select("entering", "node")
-    tracks = (
-        pieces.join(connected_components(links), "node", "left")
-        .withColumn("ingestion_time", F.timestamp_micros("ingestion_time"))
-        .select(*columns, F.coalesce("component", "node").alias("track_id"))
-    )
-    return _adopt_strays(tracks)
-
-
-def _adopt_strays(tracks: DataFrame) -> DataFrame:
-    spans = materialize(
-        tracks.groupBy("icao24", "track_id")
-        .agg(
-            F.expr("min(ingestion_time) AS first_seen"),
-            F.expr("max(ingestion_time) AS last_seen"),
-            F.expr("max(callsign) AS callsign"),
-            F.expr("min(latitude) = max(latitude) AND min(longitude) = max(longitude) AS one_place"),
-        )
-        .selectExpr("*", "struct(icao24, callsign) AS flight")
-    )
-    hosts = spans.where("NOT one_place AND callsign IS NOT NULL").selectExpr(
-        "flight", f"first_seen - INTERVAL {CONTACT_GAP_SECONDS} SECONDS AS opens", "last_seen", "track_id"
-    )
-    strays = spans.where("one_place").select("flight", "first_seen", "track_id")
-    host = F.when(seconds_between("entry.last_seen", "first_seen") <= CONTACT_GAP_SECONDS, F.col("entry.track_id"))
-    adopted = as_of_join(strays, hosts, "flight", "first_seen", "opens").select(
-        "track_id", F.coalesce(host, "track_id").alias("host")
+def _split(reports: DataFrame) -> DataFrame:
+    reports = materialize(reports.distinct())
+    named = reports.where("callsign IS NOT NULL")
+    shared = _shared(named, ["icao24", "callsign"])
+    by_callsign = _with_contacts(shared.join(named, "anti"), ["icao24", "callsign"])
+    unnamed, measured = materialize_and_measure(
+        reports.where("callsign IS NULL").unionByName(shared.join(named, "semi")), count=F.count("*")
     )
-    return Lookup(adopted, ["track_id"]).join(tracks).selectExpr(
-        "* EXCEPT (track_id, host)", "coalesce(host, track_id) AS track_id", "host IS NOT NULL AS stray"
+    if not measured["count"]:
+        return by_callsign
+    return by_callsign.unionByName(_without_fragments(tracking.with_chains(unnamed), by_callsign))
+
+
+def _without_fragments(chains: DataFrame, other_tracks: DataFrame) -> DataFrame:
+    """Give the reports of very short chains to the longer track on whose path they lie, if there is one."""
+    lengths = chains.groupBy("track_id").count()
+    short = Lookup(lengths.where(F.col("count") < _SHORTEST_CHAIN).drop("count"), ["track_id"])
+    numbered = chains.withColumn("report", F.xxhash64(*chains.columns))
+    hosts = tracking.hosts_of(short.join(numbered, "semi"), other_tracks.unionByName(short.join(chains, "anti")))
+    hosted = Lookup(hosts, ["report"]).join(numbered)
+    return hosted.withColumn("track_id", F.coalesce("host", "track_id")).select(*chains.columns)
+
+
+def _with_strays(tracks: DataFrame) -> DataFrame:
+    point = ["ingestion_time", "latitude", "longitude"]
+    in_track = Window.partitionBy("track_id", "_slice").orderBy(*point)
+    neighbours = {f"_near_{step + 2}": F.lag(F.struct(*point), step).over(in_track) for step in (-2, -1, 1, 2)}
+
+    def can_reach(neighbour: str) -> Column:
+        seconds = F.abs(seconds_between(f"{neighbour}.ingestion_time", "ingestion_time"))
+        return distance_km(neighbour) <= tracking.reach_km(seconds)
+
+    return (
+        with_margins(tracks, "ingestion_time", CONTACT_GAP_SECONDS, CONTACT_GAP_SECONDS)
+        .withColumns(neighbours)
+        .where("_own")
+        .select(*tracks.columns, (~reduce(or_, map(can_reach, neighbours)).eqNullSafe(True)).alias("stray"))
     )
-
-
-class _Tracker:
-    """Nearest-neighbour tracking within the blocks of one frame, whose rows are in time order per block."""
-
-    def __init__(self, frame: pd.DataFrame):
-        self.first, self.own = frame["_first"].to_numpy(), frame["_own"].to_numpy()
-        self.time = frame["ingestion_time"].to_numpy() / 1e6
-        # A stale report repeats a place, which then dates from the report that it repeats.
-        self.placed_at = self.time.copy()
-        self.place = places_in_space(frame)
-        velocity = velocities_in_space(frame)
-        self.speed = np.nan_to_num(lengths(velocity), nan=TOP_SPEED)
-        self.velocity = np.nan_to_num(velocity)
-        self.altitude = frame["baro_altitude"].to_numpy()
-        self.callsign, self.squawk = (pd.factorize(frame[name])[0] for name in ("callsign", "squawk"))
-        self.previous, self.piece = np.arange(len(frame)), np.arange(len(frame))
-
-    def follow(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, the row it continues and the row at which its track last entered the block proper."""
-        rows = np.arange(len(self.time))
-        for snapshot in np.split(rows, np.flatnonzero(self.first | (np.diff(self.time, prepend=0) != 0))[1:]):
-            if self.first[snapshot[0]]:
-                ends = rows[:0]
-            ends = ends[self.time[snapshot[0]] - self.time[ends] <= CONTACT_GAP_SECONDS]
-            waiting = self._continue_by_callsign(snapshot, ends) if len(ends) else snapshot
-            ends = self._continue_by_motion(waiting, ends) if len(waiting) else ends
-        return self.previous, self.piece
-
-    def _continue_by_callsign(self, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Settle the rows that fit the one track with their callsign, as nearly all do, and return the rest."""
-        order = np.argsort(self.callsign[ends])
-        names, wanted = self.callsign[ends][order], self.callsign[rows]
-        found = np.searchsorted(names, wanted)
-        named = np.flatnonzero((wanted >= 0) & (np.searchsorted(names, wanted, "right") == found + 1))
-        named = named[self._misfit(rows[named], ends[order[found[named]]]) < 1]
-        choices, firsts = np.unique(order[found[named]], return_index=True)
-        self._link(rows[named[firsts]], ends, choices)
-        return np.delete(rows, named[firsts])
-
-    def _continue_by_motion(self, rows: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Let each row, the surest first, continue its best track or begin one. Returns the new track ends."""
-        choices, misfits = self._best(rows, ends)
-        for turn in np.argsort(misfits, kind="stable"):
-            row, choice, misfit = rows[turn : turn + 1], choices[turn : turn + 1], misfits[turn]
-            if misfit >= 1 or self.time[ends[choice]] == self.time[row]:
-                choice, (misfit,) = self._best(row, ends)
-            if misfit < 1:
-                self._link(row, ends, choice)
-            else:
-                ends = np.append(ends, row)
-        return ends
-
-    def _link(self, rows: np.ndarray, ends: np.ndarray, choices: np.ndarray) -> None:
-        """Make `rows` the new ends of the chosen tracks."""
-        before = ends[choices]
-        self.previous[rows], ends[choices] = before, rows
-        self.piece[rows] = np.where(self.own[before], self.piece[before], rows)
-        stale = (self.place[rows] == self.place[before]).all(axis=1)
-        self.placed_at[rows[stale]] = self.placed_at[before[stale]]
-
-    def _best(self, rows: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, which of the track ends it fits best, and how badly."""
-        choices, misfits = np.zeros(len(rows), int), np.full(len(rows), np.inf)
-        step = _MATRIX_CELLS // max(len(ends), 1) + 1
-        for begin in range(0, len(rows) if len(ends) else 0, step):
-            misfit = self._misfit(rows[begin : begin + step, None], ends)
-            choices[begin : begin + step], misfits[begin : begin + step] = misfit.argmin(axis=1), misfit.min(axis=1)
-        return choices, misfits
-
-    def _misfit(self, new: np.ndarray, old: np.ndarray) -> np.ndarray:
-        seconds = self.time[new] - self.placed_at[old]
-        moved = self.place[new] - self.place[old]
-        miss = lengths(
-            moved - (self.velocity[new] + self.velocity[old]) * (seconds / 2)[..., None]
-        ) * moved.any(axis=-1)
-        # Room for a report that is some seconds old, for a turn, and for a change of speed.
-        possible = 500 + np.maximum(self.speed[new], self.speed[old]) * (20 + seconds / 2)
-        possible += np.minimum(seconds * seconds / 10, 50 * seconds)
-        climb = np.fmax(np.abs(self.altitude[new] - self.altitude[old]), 0) / (500 + 30 * seconds)
-        named = np.minimum(self.callsign[new], self.callsign[old]) >= 0
-        same_name = self.callsign[new] == self.callsign[old]
-        other_squawk = (np.minimum(self.squawk[new], self.squawk[old]) >= 0) & (self.squawk[new] != self.squawk[old])
-        misfit = (
-            miss / possible
-            + np.minimum(climb, 0.5)
-            + _OTHER_CALLSIGN * (named & ~same_name)
-            + _OTHER_SQUAWK * other_squawk
-            + _SAME_SNAPSHOT * (self.time[new] == self.time[old])
-            + _LONGEST_SILENCE * (self.time[new] - self.time[old]) / CONTACT_GAP_SECONDS
-        )
-        return np.where(named & same_name, _SAME_CALLSIGN_DISCOUNT * misfit, misfit)

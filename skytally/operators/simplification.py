@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import MICROS_PER_SECOND
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import SLICE_SECONDS, map_ordered_groups, with_recent
 from skytally.operators.tracks import CONTACT_GAP_SECONDS, track_points
@@ -21,7 +22,7 @@ POINTS_PER_TASK = 200_000
 
 _LINE = ["icao24", "line_no"]
 _POINT = ["micros", "longitude", "latitude"]
-_SLICE_MICROS = SLICE_SECONDS * 1_000_000
+_SCHEMA = "icao24 string, line_no bigint, micros bigint, longitude double, latitude double"
 
 
 def simplify(
@@ -33,7 +34,7 @@ def simplify(
     """The points needed to draw every line within `tolerance` degrees on a plain longitude-latitude map."""
     points, measured = materialize_and_measure(_line_points(positions, max_gap), longest=F.max("line_points"))
     fits = F.col("line_points") <= points_per_task
-    pieces = points.where(fits).selectExpr(*_LINE, *_POINT, "0L AS piece", "false AS borrowed")
+    pieces = points.where(fits).select(*_LINE, *_POINT, F.lit(0).alias("piece"), F.lit(False).alias("borrowed"))
     if (measured["longest"] or 0) > points_per_task:
         pieces = pieces.unionByName(_split_long_lines(points.where(~fits), tolerance, points_per_task))
 
@@ -41,97 +42,99 @@ def simplify(
         needed = _needed(*(frame[name].to_numpy() for name in ("longitude", "latitude", "_first")), tolerance)
         return frame.loc[needed & ~frame["borrowed"].to_numpy(), _LINE + _POINT]
 
-    schema = "icao24 string, line_no bigint, micros bigint, longitude double, latitude double"
-    return map_ordered_groups(pieces, [*_LINE, "piece"], ["micros"], keep_needed, schema).selectExpr(
-        "icao24", "timestamp_micros(micros) AS ingestion_time", "line_no", "longitude", "latitude"
-    )
+    kept = map_ordered_groups(pieces, [*_LINE, "piece"], ["micros"], keep_needed, _SCHEMA)
+    time = F.timestamp_micros("micros").alias("ingestion_time")
+    return kept.select("icao24", time, "line_no", "longitude", "latitude")
 
 
 def _line_points(positions: DataFrame, max_gap: int) -> DataFrame:
     """Points with `line_no` and `line_points`. A silence or the date line ends a line."""
-    begins = F.expr("if(abs(longitude - previous.longitude) <= 180, 0, 1)")
+    goes_on = F.abs(F.col("longitude") - F.col("previous.longitude")) <= 180
     in_slice = Window.partitionBy("icao24", "_slice").orderBy("ingestion_time")
-    points = with_recent(track_points(positions), ["icao24"], "ingestion_time", max_gap).withColumn(
-        "begun", F.sum(begins).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    part = ["icao24", "_slice", "begun"]
+    points = with_recent(track_points(positions), ["icao24"], "ingestion_time", max_gap)
+    # A line's part in a slice is known by how many lines have begun there; 0 continues the slice before.
+    points = points.withColumn("begun", F.count_if(~goes_on.eqNullSafe(True)).over(in_slice))
+    in_history = Window.partitionBy("icao24").orderBy("_slice", "begun")
+    lines = F.sort_array(F.collect_list(F.struct("line_no", "line_points")))
     parts = (
-        points.groupBy(*part)
+        points.groupBy("icao24", "_slice", "begun")
         .count()
-        .withColumn(
-            "line_no", F.count_if(F.col("begun") > 0).over(Window.partitionBy("icao24").orderBy("_slice", "begun"))
-        )
+        .withColumn("line_no", F.count_if(F.col("begun") > 0).over(in_history))
         .withColumn("line_points", F.sum("count").over(Window.partitionBy(*_LINE)))
         .groupBy("icao24", "_slice")
-        .agg(F.expr("min(begun) AS lowest"), F.expr("sort_array(collect_list(struct(line_no, line_points))) AS lines"))
+        .agg(F.min("begun").alias("lowest"), lines.alias("lines"))
     )
     # One row per slice lets the join keep the partitioning that the points already have.
     return (
         points.join(parts, ["icao24", "_slice"])
-        .withColumn("line", F.expr("lines[int(begun - lowest)]"))
-        .selectExpr("icao24", "line.*", "unix_micros(ingestion_time) AS micros", "longitude", "latitude")
+        .withColumn("line", F.col("lines")[F.col("begun") - F.col("lowest")])
+        .select("icao24", "line.*", F.unix_micros("ingestion_time").alias("micros"), "longitude", "latitude")
     )
 
 
 def _split_long_lines(points: DataFrame, tolerance: float, points_per_task: int) -> DataFrame:
     """Cut lines into pieces that fit a task. A piece `borrowed` its last point if the next begins with it."""
-    points = points.selectExpr(*_LINE, f"struct({', '.join(_POINT)}) AS point", f"micros div {_SLICE_MICROS} AS slice")
-    segments = points.groupBy(*_LINE).agg(
-        F.expr("min(point) AS head"),
-        F.expr("max(point) AS tail"),
-        F.expr("true AS ends_line"),
-        F.expr("'open' AS state"),
-    )
+    points = points.select(*_LINE, F.struct(*_POINT).alias("point")).withColumn("slice", _slice_of("point"))
+    whole_line = _segment(F.min("point"), F.max("point"), F.lit(True), "open")
+    segments = points.groupBy(*_LINE).agg(whole_line.alias("segment")).select(*_LINE, "segment.*")
+    is_open = F.col("state") == "open"
     while True:
-        segments, measured = materialize_and_measure(
-            segments.hint("rebalance"), open=F.expr("count_if(state = 'open')")
-        )
+        segments, measured = materialize_and_measure(segments.hint("rebalance"), open=F.count_if(is_open))
         if not measured["open"]:
             break
-        examined = _split_once(_points_on(segments.where("state = 'open'"), points), tolerance, points_per_task)
-        segments = segments.where("state != 'open'").unionByName(examined)
+        examined = _split_once(_points_on(segments.where(is_open), points), tolerance, points_per_task)
+        segments = segments.where(~is_open).unionByName(examined)
+    borrowed = (F.col("point.micros") == F.col("tail.micros")) & ~F.col("ends_line")
     return (
         _points_on(segments, points)
-        .where("state = 'fits' OR point.micros IN (head.micros, tail.micros)")
-        .selectExpr(
-            *_LINE, "point.*", "head.micros AS piece", "point.micros = tail.micros AND NOT ends_line AS borrowed"
-        )
+        .where((F.col("state") == "fits") | _is_end())
+        .select(*_LINE, "point.*", F.col("head.micros").alias("piece"), borrowed.alias("borrowed"))
+    )
+
+
+def _split_once(points: DataFrame, tolerance: float, points_per_task: int) -> DataFrame:
+    """Mark each open segment as one that `fits` a task or is `flat`, or replace it by its open halves."""
+    farthest = F.min(F.when(~_is_end(), F.struct((-_distance_from_segment()).alias("nearness"), "point")))
+    judged = points.groupBy(*_LINE, "head", "tail", "ends_line").agg(
+        F.count("*").alias("points"), farthest.alias("farthest")
+    )
+    head, middle, tail, ends_line = map(F.col, ("head", "farthest.point", "tail", "ends_line"))
+    halves = F.array(_segment(head, middle, F.lit(False), "open"), _segment(middle, tail, ends_line, "open"))
+    outcome = (
+        F.when(F.col("points") <= points_per_task, F.array(_segment(head, tail, ends_line, "fits")))
+        .when(-F.col("farthest.nearness") > tolerance, halves)
+        .otherwise(F.array(_segment(head, tail, ends_line, "flat")))
     )
+    return judged.select(*_LINE, F.inline(outcome))
+
+
+def _segment(head: Column, tail: Column, ends_line: Column, state: str) -> Column:
+    return F.struct(head.alias("head"), tail.alias("tail"), ends_line.alias("ends_line"), F.lit(state).alias("state"))
 
 
 def _points_on(segments: DataFrame, points: DataFrame) -> DataFrame:
-    slices = f"explode(sequence(head.micros div {_SLICE_MICROS}, tail.micros div {_SLICE_MICROS})) AS slice"
-    between = F.expr("point.micros BETWEEN head.micros AND tail.micros")
-    return Lookup(segments.selectExpr("*", slices), [*_LINE, "slice"]).join(points, "inner", where=between)
+    sliced = segments.withColumn("slice", F.explode(F.sequence(_slice_of("head"), _slice_of("tail"))))
+    between = F.col("point.micros").between(F.col("head.micros"), F.col("tail.micros"))
+    return Lookup(sliced, [*_LINE, "slice"]).join(points, "inner", where=between)
 
 
-def _split_once(points: DataFrame, tolerance: float, points_per_task: int) -> DataFrame:
-    """Mark each open segment as one that `fits` a task or is `flat`, or replace it by its open halves."""
-    projection = "(point.longitude - head.longitude) * dx + (point.latitude - head.latitude) * dy"
-    judged = (
-        points.selectExpr("*", "tail.longitude - head.longitude AS dx", "tail.latitude - head.latitude AS dy")
-        .selectExpr("*", f"least(greatest(try_divide({projection}, dx * dx + dy * dy), 0), 1) AS along")
-        .selectExpr(
-            "*",
-            "point.longitude - (head.longitude + along * dx) AS off_x",
-            "point.latitude - (head.latitude + along * dy) AS off_y",
-        )
-        .groupBy(*_LINE, "head", "tail", "ends_line")
-        .agg(
-            F.expr("count(*) AS points"),
-            F.expr(
-                "min(struct(-sqrt(off_x * off_x + off_y * off_y) AS nearness, point))"
-                " FILTER (WHERE point.micros NOT IN (head.micros, tail.micros)) AS farthest"
-            ),
-        )
+def _slice_of(point: str) -> Column:
+    return F.floor(F.col(f"{point}.micros") / (SLICE_SECONDS * MICROS_PER_SECOND))
+
+
+def _is_end() -> Column:
+    return F.col("point.micros").isin(F.col("head.micros"), F.col("tail.micros"))
+
+
+def _distance_from_segment() -> Column:
+    """The arithmetic is that of `_needed`, step for step, so that both pick the very same points."""
+    (x, y), (x0, y0), (x1, y1) = (
+        (F.col(f"{name}.longitude"), F.col(f"{name}.latitude")) for name in ("point", "head", "tail")
     )
-    outcome = f"""CASE
-        WHEN points <= {points_per_task} THEN array(struct(head, tail, ends_line, 'fits' AS state))
-        WHEN -farthest.nearness > {tolerance!r}D THEN array(
-            struct(head, farthest.point AS tail, false AS ends_line, 'open' AS state),
-            struct(farthest.point AS head, tail, ends_line, 'open' AS state))
-        ELSE array(struct(head, tail, ends_line, 'flat' AS state)) END"""
-    return judged.selectExpr(*_LINE, f"inline({outcome})")
+    dx, dy = x1 - x0, y1 - y0
+    along = F.least(F.greatest(F.try_divide((x - x0) * dx + (y - y0) * dy, dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    off_x, off_y = x - (x0 + along * dx), y - (y0 + along * dy)
+    return F.sqrt(off_x * off_x + off_y * off_y)
 
 
 def _needed(x: np.ndarray, y: np.ndarray, first: np.ndarray, tolerance: float) -> np.ndarray:

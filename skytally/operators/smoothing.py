@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.arrays import (
-    TOP_SPEED,
     coordinates,
     filled,
     lengths,
@@ -22,6 +21,8 @@ from skytally.functions.arrays import (
     track_bounds,
     velocities_in_space,
 )
+from skytally.functions.clock import MICROS_PER_SECOND
+from skytally.functions.values import TOP_SPEED
 from skytally.operators.ranking import greatest_per_key
 from skytally.operators.sequences import map_ordered_groups, with_margins
 
@@ -47,9 +48,8 @@ def smooth(tracks: DataFrame) -> DataFrame:
     keys = ["icao24", "track_id"]
     measured = ["latitude", "longitude", "velocity", "true_track"]
     reports = greatest_per_key(tracks.select(*keys, "ingestion_time", *measured), [*keys, "ingestion_time"], measured)
-    sliced = with_margins(reports, "ingestion_time", _MEMORY_SECONDS, _MEMORY_SECONDS).selectExpr(
-        "* EXCEPT (ingestion_time)", "unix_micros(ingestion_time) AS micros"
-    )
+    sliced = with_margins(reports, "ingestion_time", _MEMORY_SECONDS, _MEMORY_SECONDS)
+    sliced = sliced.withColumn("micros", F.unix_micros("ingestion_time")).drop("ingestion_time")
     estimates = map_ordered_groups(sliced, [*keys, "_slice"], ["micros"], _estimate, _SCHEMA)
     return estimates.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "ingestion_time")
 
@@ -93,7 +93,7 @@ def _dead_reckoning(frame: pd.DataFrame, first: np.ndarray, stale: np.ndarray) -
     unknown = np.isnan(velocity[:, 0])
     velocity[unknown] = 0
 
-    seconds = np.where(first, 0, np.diff(frame["micros"].to_numpy(), prepend=0) / 1e6)
+    seconds = np.where(first, 0, np.diff(frame["micros"].to_numpy(), prepend=0) / MICROS_PER_SECOND)
     before, speed = np.roll(velocity, 1, axis=0), lengths(velocity)
     # The mean velocity of a step is the less certain, the more its ends differ and the longer it lasts.
     velocity_error = 0.5 + 0.3 * lengths(velocity - before) + speed * (0.01 + seconds / 2000) + TOP_SPEED * unknown

@@ -23,9 +23,8 @@ def track_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_altitude_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn geometric altitude from older rows, and estimate it for the airborne rows of the last hour."""
-    return keep(
-        geo_altitude.train(read_table(spark, data_dir, "positions")), open_folder(spark, output), "geo_altitude"
-    )
+    trained = geo_altitude.train(read_table(spark, data_dir, "positions"))
+    return keep(trained, open_folder(spark, output), "geo_altitude")
 
 
 def aircraft_category_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
