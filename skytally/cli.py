@@ -21,7 +21,6 @@ from skytally.schemas import TABLES
 from skytally.session import build_session
 from skytally.sources.delivery import TargetUnreachable
 from skytally.sources.messages import stream_messages
-from skytally.sources.partitioning import BY_INGESTION_DATE
 from skytally.sources.store import open_folder, open_store, read_table
 from skytally.streaming import aggregates, loads, revised, upserts, watermarked
 from skytally.streaming.runner import StreamSettings, await_all
@@ -62,6 +61,7 @@ class UsageError(ValueError):
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -125,12 +125,13 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = open_folder(spark, options.data).table("positions", BY_INGESTION_DATE)
-    if not table.exists():
-        raise FileNotFoundError(f"no load job has written {table.name}")
-    upkeep.compact_closed(table)
-    for folder in table.unused_folders():
-        print(folder)
+    store = open_folder(spark, options.data)
+    for name in options.tables:
+        table = store.written_table(name)
+        # In the other tables repeated rows count: the dashboard counts every poll of an airport.
+        upkeep.compact_closed(table, drop_repeats=name == "positions")
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _stream_settings(options: argparse.Namespace) -> StreamSettings:
@@ -198,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     keep.add_argument("--set", help="a parameter of the job", **pairs)
     keep.set_defaults(execute=_live)
 
-    compact = commands.add_parser("compact", help="compact closed dates of the positions and list unused folders")
+    compact = commands.add_parser("compact", help="merge the small files of tables and list their unused folders")
+    compact.add_argument("tables", nargs="*", default=["positions"], metavar="TABLE")
     compact.add_argument("--data", required=True, metavar="FOLDER")
     compact.set_defaults(execute=_compact)
     return parser

@@ -46,10 +46,8 @@ def find_corridors(profiles: DataFrame, width_km: float = 30.0, min_flights: int
         _path_distance_km("path", "line").alias("deviation_km"),
     )
     places = F.transform("line", lambda point: as_struct(_place_of(point)))
-    lines = corridors.table.select(
-        "corridor_id", "corridor_flights", places["longitude"].alias("longitudes"), places["latitude"].alias("latitudes")
-    )
-    return Corridors(members, lines)
+    lines = corridors.table.withColumns({"longitudes": places["longitude"], "latitudes": places["latitude"]})
+    return Corridors(members, lines.drop("line"))
 
 
 def _leanings(bundles: DataFrame, width_km: float) -> DataFrame:

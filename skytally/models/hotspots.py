@@ -6,23 +6,25 @@ multiply the cost of reading the table. The second scan assigns every position t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import AXES, as_struct, is_located, squared_distance, unit_vector, vector_place, zone
+from skytally.functions.arrays import coordinates, lengths, places_in_space
+from skytally.functions.geo import AXES, EARTH_RADIUS_M, is_located, unit_vector, zone
 from skytally.models.evaluation import in_fixed_order, with_features
 from skytally.workspace import materialize_and_measure
 
-Centres = Sequence[Sequence[float]]
-
 _ZONE = ["zone_lat", "zone_lon"]
 _CELLS_ON_EARTH = 181 * 361
 _PARTS_OF_A_MEAN_CELL = 10
 _PLAIN_ZONE_DEGREES = 10
-_SCHEMA = "cluster bigint, latitude double, longitude double, reports bigint, cost double"
+_FIGURES = "latitude double, longitude double, reports bigint, cost double"
 
 
 def find_hotspots(positions: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
@@ -30,54 +32,59 @@ def find_hotspots(positions: DataFrame, count: int = 12, seed: int = 0) -> DataF
 
     K-means can get stuck, so the middles of the fullest ten-degree zones compete with it in the second scan.
     """
-    points = positions.where(is_located()).withColumn("point", as_struct(unit_vector()))
-    means = (F.avg(f"point.{axis}").alias(axis) for axis in AXES)
+    points = positions.where(is_located()).select("latitude", "longitude")
+    means = (F.avg(part).alias(axis) for axis, part in unit_vector().items())
     cells = points.groupBy(*zone(1)).agg(F.count("*").alias("reports"), *means)
     cells, measured = materialize_and_measure(in_fixed_order(cells, _ZONE, _CELLS_ON_EARTH), mean=F.avg("reports"))
     if measured["mean"] is None:
-        return positions.sparkSession.createDataFrame([], _SCHEMA)
+        return positions.sparkSession.createDataFrame([], f"cluster bigint, {_FIGURES}")
 
     proposals = {"learned": _k_means(cells, measured["mean"], count, seed), "plain": _fullest_zones(cells, count)}
+    place = (F.first(name).alias(name) for name in points.columns)
     clusters, costs = materialize_and_measure(
-        points.select(F.inline(F.array(*(_nearest(name, centres) for name, centres in proposals.items()))))
+        points.mapInPandas(partial(_assign, proposals), f"proposal string, centre bigint, {_FIGURES}")
         .groupBy("proposal", "centre")
-        .agg(F.count("*").alias("reports"), F.sum("cost").alias("cost")),
+        .agg(*place, F.sum("reports").alias("reports"), F.sum("cost").alias("cost")),
         **{name: F.sum(F.when(F.col("proposal") == name, F.col("cost"))) for name in proposals},
     )
-    winner = min(costs, key=costs.get)
-    centre = F.array(*map(_as_point, proposals[winner]))[F.col("centre")]
+    chosen = clusters.where((F.col("proposal") == min(costs, key=costs.get)) & (F.col("reports") > 0))
     # There are at most `count` rows to number.
     busiest_first = F.row_number().over(Window.orderBy(F.desc("reports"), "centre")).cast("bigint")
-    return (
-        clusters.where(F.col("proposal") == winner)
-        .withColumns(vector_place(*(centre[axis] for axis in AXES)))
-        .select(busiest_first.alias("cluster"), "latitude", "longitude", "reports", "cost")
-    )
+    return chosen.select(busiest_first.alias("cluster"), "latitude", "longitude", "reports", "cost")
 
 
-def _fullest_zones(cells: DataFrame, count: int) -> Centres:
+def _fullest_zones(cells: DataFrame, count: int) -> np.ndarray:
     corners = cells.withColumnsRenamed({"zone_lat": "latitude", "zone_lon": "longitude"})
     zones = corners.groupBy(*zone(_PLAIN_ZONE_DEGREES)).agg(F.sum("reports").alias("reports"))
     fullest = zones.orderBy(F.desc("reports"), *_ZONE).limit(count)
     middles = fullest.select(*(F.col(name) + _PLAIN_ZONE_DEGREES / 2 for name in _ZONE)).toDF("latitude", "longitude")
-    return middles.select(*unit_vector().values()).collect()
+    return np.array(middles.select(*unit_vector().values()).collect())
 
 
-def _k_means(cells: DataFrame, mean_reports: float, count: int, seed: int) -> Centres:
+def _k_means(cells: DataFrame, mean_reports: float, count: int, seed: int) -> np.ndarray:
     """Between unit vectors, the cosine distance is half the squared straight-line distance."""
     # MLlib draws its first centres without regard to weights, so busy cells are offered in several parts.
     parts = F.ceil(_PARTS_OF_A_MEAN_CELL * F.col("reports") / mean_reports)
     weighted = cells.select(*AXES, (F.col("reports") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)))
     k_means = KMeans(k=count, distanceMeasure="cosine", weightCol="weight", tol=1e-6, seed=seed)
-    return k_means.fit(with_features(weighted, map(F.col, AXES))).clusterCenters()
-
-
-def _nearest(proposal: str, centres: Centres) -> Column:
-    """The `proposal`, the place in it of a point's nearest `centre`, and the squared distance as `cost`."""
-    squares = F.array(*(squared_distance(F.col("point"), _as_point(centre)) for centre in centres))
-    place = F.array_position(squares, F.array_min(squares)) - 1
-    return F.struct(F.lit(proposal).alias("proposal"), place.alias("centre"), F.array_min(squares).alias("cost"))
-
-
-def _as_point(centre: Sequence[float]) -> Column:
-    return as_struct({axis: F.lit(float(part)) for axis, part in zip(AXES, centre)})
+    return np.array(k_means.fit(with_features(weighted, map(F.col, AXES))).clusterCenters())
+
+
+def _assign(proposals: dict[str, np.ndarray], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum each batch of points into one row per centre of each proposal."""
+    for batch in batches:
+        points = places_in_space(batch) / EARTH_RADIUS_M
+        for name, vectors in proposals.items():
+            centres = vectors / lengths(vectors)[:, None]
+            nearest = np.einsum("pa,ca->pc", points, centres).argmax(axis=1)
+            latitude, longitude = coordinates(centres)
+            yield pd.DataFrame(
+                {
+                    "proposal": name,
+                    "centre": np.arange(len(centres)),
+                    "latitude": latitude,
+                    "longitude": longitude,
+                    "reports": np.bincount(nearest, minlength=len(centres)),
+                    "cost": np.bincount(nearest, lengths(points - centres[nearest]) ** 2, len(centres)),
+                }
+            )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import distance_km, is_located
@@ -17,6 +17,8 @@ SEPARATION_M = 300.0
 # Boxes five separations wide copy a report 1.7 times. Smaller ones would shuffle more, larger ones compare more.
 _BOX_TO_SEPARATION = 5
 
+_BOX = ["ingestion_time", "cell", "layer"]
+
 
 def close_pairs(positions: DataFrame, within_km: float = SEPARATION_KM, within_m: float = SEPARATION_M) -> DataFrame:
     """Per pair of addresses: when and how closely both limits were undercut in one snapshot.
@@ -26,23 +28,17 @@ def close_pairs(positions: DataFrame, within_km: float = SEPARATION_KM, within_m
     spreads a crowded snapshot or a shared address over as many join keys as it has occupied boxes. Both
     sides of the join are the same rows and share one shuffle. A pair found in two boxes still counts once.
     """
-    reports = (
-        addressed(positions.where(is_located() & is_airborne() & is_finite("baro_altitude")))
-        .select("ingestion_time", "icao24", "latitude", "longitude", "baro_altitude")
-        .distinct()
-    )
-    altitude, layer_m = F.col("baro_altitude"), _BOX_TO_SEPARATION * within_m
-    layers = F.sequence(F.floor((altitude - within_m / 2) / layer_m), F.floor((altitude + within_m / 2) / layer_m))
-    boxed = with_cells_in_reach(reports, within_km / 2, cell_km=_BOX_TO_SEPARATION * within_km)
-    boxed = boxed.withColumn("layer", F.explode(layers))
+    boxed = _with_majority(_in_boxes(positions, within_km, within_m))
+    addresses = F.col("a.icao24"), F.col("b.icao24")
     return (
-        boxed.alias("a")
-        .join(boxed.alias("b").hint("merge"), ["ingestion_time", "cell", "layer"])
-        .where("a.icao24 < b.icao24")
+        boxed.where("NOT majority")
+        .alias("a")
+        .join(boxed.alias("b").hint("merge"), _BOX)
+        .where("b.majority OR a.icao24 < b.icao24")
         .where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) < within_m)
         .withColumn("distance_km", distance_km("a", "b"))
         .where(F.col("distance_km") < within_km)
-        .groupBy(F.col("a.icao24").alias("icao24_a"), F.col("b.icao24").alias("icao24_b"))
+        .groupBy(F.least(*addresses).alias("icao24_a"), F.greatest(*addresses).alias("icao24_b"))
         .agg(
             F.count_distinct("ingestion_time").alias("snapshots"),
             F.min("ingestion_time").alias("first_time"),
@@ -50,3 +46,26 @@ def close_pairs(positions: DataFrame, within_km: float = SEPARATION_KM, within_m
             F.min("distance_km").alias("min_distance_km"),
         )
     )
+
+
+def _in_boxes(positions: DataFrame, within_km: float, within_m: float) -> DataFrame:
+    reports = (
+        addressed(positions.where(is_located() & is_airborne() & is_finite("baro_altitude")))
+        .select("ingestion_time", "icao24", "latitude", "longitude", "baro_altitude")
+        .distinct()
+    )
+    altitude, layer_m = F.col("baro_altitude"), _BOX_TO_SEPARATION * within_m
+    layers = F.sequence(F.floor((altitude - within_m / 2) / layer_m), F.floor((altitude + within_m / 2) / layer_m))
+    in_cells = with_cells_in_reach(reports, within_km / 2, cell_km=_BOX_TO_SEPARATION * within_km)
+    return in_cells.withColumn("layer", F.explode(layers))
+
+
+def _with_majority(boxed: DataFrame) -> DataFrame:
+    """Mark the reports of an address that holds most of its box.
+
+    They stay off one side of the join, so a crowd under one address is never paired with itself.
+    """
+    by_address = Window.partitionBy(*_BOX).orderBy("icao24")
+    own = F.count("*").over(by_address) - F.rank().over(by_address) + 1
+    everyone = F.count("*").over(by_address.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return boxed.withColumn("majority", 2 * own > everyone)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.lookup import Lookup
-from skytally.workspace import materialize, materialize_and_measure
+from skytally.workspace import materialize
 
 # A task holds this many Arrow batches of edges at a time: five million edges at Spark's default batch size.
 _BATCHES_PER_CONTRACTION = 500
@@ -20,35 +20,15 @@ _BATCHES_PER_CONTRACTION = 500
 _LEVELS_PER_MERGE = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component`, the smallest node connected to it, for a table of two bigint columns.
+def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `component`: the smallest node that `edges`, two bigint columns, connect with each row's `node`.
 
     Each pass contracts what every partition can see by itself, then applies the large-star and small-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
     grows with the logarithm of a component's size, not with the length of its chains, and is smallest if
     neighbouring edges arrive in the same partition.
     """
-    edges = edges.toDF("child", "parent")
-    while True:
-        forest = materialize(edges.mapInArrow(_contract, "child bigint, parent bigint"))
-        as_child = forest.select(F.col("child").alias("node"), "parent")
-        as_parent = forest.select(F.col("parent").alias("node"))
-        nodes, measured = materialize_and_measure(
-            as_child.unionByName(as_parent, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("parent").alias("parent"), F.count("*").alias("links")),
-            unsettled=F.count_if(F.col("parent").isNotNull() & (F.col("links") > 1)),
-        )
-        # Once every node that has a parent has no other link, each component is one star around its root.
-        if not measured["unsettled"]:
-            return nodes.select("node", F.coalesce("parent", "node").alias("component"))
-        edges = _small_star(_large_star(forest, nodes)).distinct()
-
-
-def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the `component` of each row's `node`. A node without edges is a component of its own."""
-    components = Lookup(connected_components(edges), ["node"])
-    return components.join(rows).withColumn("component", F.coalesce("component", "node"))
+    return _stars(edges).join(rows).select(*rows.columns, F.coalesce("smallest", "node").alias("component"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -103,11 +83,29 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
         found = known.where("hops IS NULL").select("node")
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _stars(edges: DataFrame) -> Lookup:
+    """Each `node` with the `smallest` of its component, which is null for that smallest node itself."""
+    edges = edges.toDF("child", "parent")
+    while True:
+        forest = materialize(edges.mapInArrow(_contract, "child bigint, parent bigint"))
+        as_child = forest.select(F.col("child").alias("node"), "parent")
+        as_parent = forest.select(F.col("parent").alias("node"))
+        neighbours = (
+            as_child.unionByName(as_parent, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("parent").alias("smallest"), F.count("*").alias("links"))
+        )
+        # Once every node that has a parent has no other link, each component is one star around its root.
+        nodes = Lookup(neighbours, ["node"], unsettled=F.count(F.when(F.col("links") > 1, F.col("smallest"))))
+        if not nodes.measured["unsettled"]:
+            return nodes
+        edges = _small_star(_large_star(forest, nodes)).distinct()
+
+
+def _large_star(edges: DataFrame, nodes: Lookup) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
-    parents = nodes.where("parent IS NOT NULL").select(F.col("node").alias("parent"), F.col("parent").alias("smallest"))
-    handed = Lookup(parents, ["parent"]).join(edges)
-    return materialize(handed.select("child", F.coalesce("smallest", "parent").alias("parent")))
+    handed = nodes.join(edges.withColumnRenamed("parent", "node"), "inner")
+    return materialize(handed.select("child", F.coalesce("smallest", "node").alias("parent")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

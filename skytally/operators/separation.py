@@ -90,16 +90,14 @@ def _with_contacts(reports: DataFrame, name: list[str]) -> DataFrame:
 
 
 def _split(reports: DataFrame) -> DataFrame:
-    reports = materialize(reports.distinct())
-    named = reports.where("callsign IS NOT NULL")
-    shared = _shared(named, ["icao24", "callsign"])
-    by_callsign = _with_contacts(shared.join(named, "anti"), ["icao24", "callsign"])
-    unnamed, measured = materialize_and_measure(
-        reports.where("callsign IS NULL").unionByName(shared.join(named, "semi")), count=F.count("*")
-    )
-    if not measured["count"]:
+    is_named = F.col("callsign").isNotNull()
+    reports, measured = materialize_and_measure(reports.distinct(), nameless=F.count_if(~is_named))
+    shared = _shared(reports.where(is_named), ["icao24", "callsign"])
+    by_callsign = _with_contacts(shared.join(reports.where(is_named), "anti"), ["icao24", "callsign"])
+    if not measured["nameless"] and not shared.measured["count"]:
         return by_callsign
-    return by_callsign.unionByName(_without_fragments(tracking.with_chains(unnamed), by_callsign))
+    others = reports.where(~is_named).unionByName(shared.join(reports.where(is_named), "semi"))
+    return by_callsign.unionByName(_without_fragments(materialize(tracking.with_chains(others)), by_callsign))
 
 
 def _without_fragments(chains: DataFrame, other_tracks: DataFrame) -> DataFrame:

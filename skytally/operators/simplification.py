@@ -16,10 +16,12 @@ from skytally.functions.clock import MICROS_PER_SECOND
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import SLICE_SECONDS, map_ordered_groups, with_recent
 from skytally.operators.tracks import CONTACT_GAP_SECONDS, track_points
-from skytally.workspace import materialize_and_measure
+from skytally.workspace import materialize, materialize_and_measure
 
 POINTS_PER_TASK = 200_000
 
+# A line's part in a slice is known by how many lines have begun there; 0 continues the slice before.
+_PART = ["icao24", "_slice", "begun"]
 _LINE = ["icao24", "line_no"]
 _POINT = ["micros", "longitude", "latitude"]
 _SCHEMA = "icao24 string, line_no bigint, micros bigint, longitude double, latitude double"
@@ -32,10 +34,12 @@ def simplify(
     points_per_task: int = POINTS_PER_TASK,
 ) -> DataFrame:
     """The points needed to draw every line within `tolerance` degrees on a plain longitude-latitude map."""
-    points, measured = materialize_and_measure(_line_points(positions, max_gap), longest=F.max("line_points"))
+    points = materialize(_points_in_parts(positions, max_gap))
+    lines = Lookup(_lines_of_parts(points), _PART, longest=F.max("line_points"))
+    points = lines.join(points, "inner")
     fits = F.col("line_points") <= points_per_task
     pieces = points.where(fits).select(*_LINE, *_POINT, F.lit(0).alias("piece"), F.lit(False).alias("borrowed"))
-    if (measured["longest"] or 0) > points_per_task:
+    if (lines.measured["longest"] or 0) > points_per_task:
         pieces = pieces.unionByName(_split_long_lines(points.where(~fits), tolerance, points_per_task))
 
     def keep_needed(frame: pd.DataFrame) -> pd.DataFrame:
@@ -47,28 +51,25 @@ def simplify(
     return kept.select("icao24", time, "line_no", "longitude", "latitude")
 
 
-def _line_points(positions: DataFrame, max_gap: int) -> DataFrame:
-    """Points with `line_no` and `line_points`. A silence or the date line ends a line."""
+def _points_in_parts(positions: DataFrame, max_gap: int) -> DataFrame:
+    """Each point with the part of a line that it belongs to. A silence or the date line ends a line."""
     goes_on = F.abs(F.col("longitude") - F.col("previous.longitude")) <= 180
     in_slice = Window.partitionBy("icao24", "_slice").orderBy("ingestion_time")
-    points = with_recent(track_points(positions), ["icao24"], "ingestion_time", max_gap)
-    # A line's part in a slice is known by how many lines have begun there; 0 continues the slice before.
-    points = points.withColumn("begun", F.count_if(~goes_on.eqNullSafe(True)).over(in_slice))
+    return (
+        with_recent(track_points(positions), ["icao24"], "ingestion_time", max_gap)
+        .withColumn("begun", F.count_if(~goes_on.eqNullSafe(True)).over(in_slice))
+        .select(*_PART, F.unix_micros("ingestion_time").alias("micros"), "longitude", "latitude")
+    )
+
+
+def _lines_of_parts(points: DataFrame) -> DataFrame:
+    """Each part with `line_no` and with `line_points`, the length of its whole line."""
     in_history = Window.partitionBy("icao24").orderBy("_slice", "begun")
-    lines = F.sort_array(F.collect_list(F.struct("line_no", "line_points")))
-    parts = (
-        points.groupBy("icao24", "_slice", "begun")
+    return (
+        points.groupBy(*_PART)
         .count()
         .withColumn("line_no", F.count_if(F.col("begun") > 0).over(in_history))
-        .withColumn("line_points", F.sum("count").over(Window.partitionBy(*_LINE)))
-        .groupBy("icao24", "_slice")
-        .agg(F.min("begun").alias("lowest"), lines.alias("lines"))
-    )
-    # One row per slice lets the join keep the partitioning that the points already have.
-    return (
-        points.join(parts, ["icao24", "_slice"])
-        .withColumn("line", F.col("lines")[F.col("begun") - F.col("lowest")])
-        .select("icao24", "line.*", F.unix_micros("ingestion_time").alias("micros"), "longitude", "latitude")
+        .select(*_PART, "line_no", F.sum("count").over(Window.partitionBy(*_LINE)).alias("line_points"))
     )
 
 

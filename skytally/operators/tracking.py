@@ -28,6 +28,12 @@ REPORTED = ["icao24", "callsign", "squawk", "latitude", "longitude", "baro_altit
 # Each pass bridges longer silences. It searches farther, but only among the fixes that are still loose.
 _SILENCES = (40, 180, CONTACT_GAP_SECONDS)
 
+# A fix can be linked once in each of these roles.
+_SIDES = ["earlier", "later"]
+
+# Every transponder that does not know its place reports 0/0, so nearness means nothing there.
+_HAS_PLACE = "latitude != 0 OR longitude != 0"
+
 _PLACE_ERROR_M = 500
 _REPORT_AGE_SECONDS = 20
 _HOST_SECONDS = 180
@@ -49,15 +55,16 @@ def with_chains(reports: DataFrame) -> DataFrame:
     reports = reports.withColumn("node", F.xxhash64(*REPORTED, period_number("ingestion_time", HOUR)))
     fixes = reports.groupBy("node", *REPORTED).agg(*span("ingestion_time"))
     fixes = fixes.select("icao24", "node", "latitude", "longitude", _fix("first_seen", "last_seen"))
-    loose = fixes.withColumn("side", F.explode(F.lit(["earlier", "later"])))
-    found = []
+    loose = materialize(fixes).withColumn("side", F.explode(F.lit(_SIDES)))
+    links = []
     for silence in _SILENCES:
-        loose = materialize(loose)
-        found.append(materialize(_links(loose, silence, within_snapshots=bool(found))))
-        loose = loose.join(found[-1].unpivot([], ["earlier", "later"], "side", "node"), ["side", "node"], "anti")
+        taken = _links(loose, silence, within_snapshots=bool(links)).unpivot("earlier", _SIDES, "side", "node")
+        matched = materialize(loose.join(taken, ["side", "node"], "left"))
+        links.append(matched.where("earlier != node").select("earlier", "node", "fix.first_seen"))
+        loose = matched.where("earlier IS NULL").drop("earlier")
     # In time order, long pieces of each chain reach the same task and are settled there.
-    links = reduce(DataFrame.unionByName, found).orderBy("linked_at").drop("linked_at")
-    return with_component(reports, links).withColumnRenamed("component", "track_id").drop("node")
+    in_order = reduce(DataFrame.unionByName, links).orderBy("first_seen").drop("first_seen")
+    return with_component(reports, in_order).withColumnRenamed("component", "track_id").drop("node")
 
 
 def hosts_of(lost: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def _fix(first_seen: str, last_seen: str) -> Column:
 
 
 def _links(loose: DataFrame, silence: int, within_snapshots: bool) -> DataFrame:
-    """One pass: `earlier`, `later` and `linked_at`. A snapshot made of two polls can hold an aircraft twice."""
+    """One pass: pairs of `earlier` and `later`. A snapshot made of two polls can hold an aircraft twice."""
     ends = _placed(loose.where("side = 'earlier'"), silence).alias("end")
     starts = _around(loose.where("side = 'later'"), silence, ahead=False).alias("start")
     gap = seconds_between("end.fix.last_seen", "start.fix.first_seen")
@@ -115,25 +122,24 @@ def _links(loose: DataFrame, silence: int, within_snapshots: bool) -> DataFrame:
         .select(
             F.col("end.node").alias("earlier"),
             F.col("start.node").alias("later"),
-            F.col("start.fix.first_seen").alias("linked_at"),
             (F.col("misfit") + _DOUBLED_SILENCE * F.log2(gap + _REPORT_AGE_SECONDS / 2)).alias("cost"),
         )
     )
     asked = first_per_key(pairs, ["later"], ["cost", "earlier"], 1)
-    return first_per_key(asked, ["earlier"], ["cost", "later"], 1).select("earlier", "later", "linked_at")
+    return first_per_key(asked, ["earlier"], ["cost", "later"], 1).select("earlier", "later")
 
 
 def _placed(fixes: DataFrame, seconds: int) -> DataFrame:
     """Each fix with its own `slot` and `cell`, in place of its coordinates."""
     keys = {"slot": period_number("fix.last_seen", 2 * seconds), "cell": grid_cell(3 * reach_km(seconds))}
-    return fixes.withColumns(keys).drop("latitude", "longitude")
+    return fixes.where(_HAS_PLACE).withColumns(keys).drop("latitude", "longitude")
 
 
 def _around(fixes: DataFrame, seconds: int, ahead: bool) -> DataFrame:
     """Each fix in every slot and cell of `_placed` where its aircraft can be up to `seconds` before or `ahead`."""
     second = F.unix_seconds("fix.first_seen")
     first, last = (F.floor((second + shift) / (2 * seconds)) for shift in (-seconds, seconds if ahead else 0))
-    in_cells = with_cells_in_reach(fixes, reach_km(seconds), cell_km=3 * reach_km(seconds))
+    in_cells = with_cells_in_reach(fixes.where(_HAS_PLACE), reach_km(seconds), cell_km=3 * reach_km(seconds))
     return in_cells.withColumn("slot", F.explode(F.sequence(first, last))).drop("latitude", "longitude")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally import upkeep
 from skytally.functions.clock import DAY
-from skytally.operators import airports, cleaning, delivered_files, fleet, indicators
+from skytally.operators import airports, delivered_files, fleet, indicators
 from skytally.sources.messages import spread
 from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket, by_period
 from skytally.sources.store import open_folder, open_store, read_table, replace_tables, saved

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _CONTEXT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch can need more generated classes than the default hundred, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -52,14 +52,12 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "airport_messages": messages(choose, page_payloads(choose)),
         "aircraft_refs": aircraft_refs(choose),
         "aircraft_files": [
-            {
-                "file_id": number, "received_at": at(number), "content": content
-            } for number, content in enumerate(AIRCRAFT_FILES)
+            {"file_id": number, "received_at": at(number), "content": content}
+            for number, content in enumerate(AIRCRAFT_FILES)
         ],
         "contact_files": [
-            {
-                "file_id": number, "file_type": kind, "content": content
-            } for number, (kind, content) in enumerate(CONTACT_FILES)
+            {"file_id": number, "file_type": kind, "content": content}
+            for number, (kind, content) in enumerate(CONTACT_FILES)
         ],
         "airlines": [
             {"airline_code": code, "airline_name": name, "active": active}

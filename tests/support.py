@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.schemas import TABLES
 
 MIDNIGHT = datetime(2025, 3, 15, tzinfo=UTC)
+YESTERDAY, TODAY = "2025-03-14", "2025-03-15"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -51,6 +52,16 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def reports_of(spark: SparkSession, *rows: tuple[str, float]) -> DataFrame:
+    """Positions from pairs of an address and a second."""
+    return frame(spark, "positions", [position(address, seconds) for address, seconds in rows])
+
+
+def addresses(rows: DataFrame) -> str:
+    """The one-letter addresses of some positions, in order."""
+    return "".join(sorted(address for (address,) in rows.select("icao24").collect()))
+
+
 def write_tables(folder: Path, without: str | None = None, **tables: Iterable[dict]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -73,16 +84,13 @@ def records(rows: DataFrame) -> list[dict]:
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetched(rows).columns)))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows."""
-    table = actual.toArrow()
-    assert [(field.name, _kind(field.type)) for field in table.schema] == [
-        (field.name, _kind(field.type)) for field in expected.schema
-    ], f"{table.schema} is not {expected.schema}"
+    table = _fetched(actual)
+    assert _columns(table) == _columns(expected), f"{table.schema} is not {expected.schema}"
     assert_same_rows(tuples(table), tuples(expected))
 
 
@@ -102,6 +110,14 @@ def unit_vector(latitude: float, longitude: float) -> tuple[float, float, float]
     return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
 
 
+def _fetched(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, _kind(field.type)) for field in table.schema]
+
+
 def _kind(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"list of {_kind(kind.value_type)}"

@@ -53,9 +53,8 @@ def test_nameless_aircraft_under_one_address_are_told_apart_by_their_motion(spar
 
 
 def test_a_stray_report_goes_to_the_track_with_its_callsign(spark):
-    rows = flight("000001", 0, 10.0, 20.0, 90, 30, callsign="ONE") + flight(
-        "000001", 0, 10.0, 20.01, 90, 30, callsign="TWO"
-    )
+    rows = flight("000001", 0, 10.0, 20.0, 90, 30, callsign="ONE")
+    rows += flight("000001", 0, 10.0, 20.01, 90, 30, callsign="TWO")
     rows[10]["latitude"] = -50.0
     rows[45]["callsign"] = None
     found = records(separation.split_shared_addresses(frame(spark, "positions", rows)))
@@ -63,6 +62,22 @@ def test_a_stray_report_goes_to_the_track_with_its_callsign(spark):
     assert [row["latitude"] for row in found if row["stray"]] == [-50.0]
 
 
+def test_a_shared_callsign_is_split_in_spite_of_stale_doubled_and_placeless_reports(spark):
+    north, south = (flight("000001", -300, latitude, 20.0, 90, 60, callsign="TEST") for latitude in (10.5, 10.0))
+    for stale in north[11:17]:
+        stale.update(latitude=north[10]["latitude"], longitude=north[10]["longitude"])
+    south[21]["ingestion_time"] = south[20]["ingestion_time"]
+    placeless = [position("000001", second, 0.0, 0.0, velocity=float(second)) for second in range(20)]
+    found = records(separation.split_shared_addresses(frame(spark, "positions", north + south + placeless)))
+    tracks = Counter((round(row["latitude"], 1), row["track_id"], row["stray"]) for row in found)
+    assert sorted((latitude, stray, size) for (latitude, _, stray), size in tracks.items()) == [
+        *[(0.0, True, 1)] * 20,
+        (10.0, False, 60),
+        (10.5, False, 60),
+    ]
+    assert len({row["track_id"] for row in found}) == 22
+
+
 @pytest.mark.parametrize(("hidden", "least"), [((), 0.99), (("callsign", "squawk"), 0.85)])
 def test_tracks_of_the_sample_traffic_agree_with_its_callsigns(spark, hidden, least):
     positions = read_table(spark, data_folder("sf0.01"), "positions")

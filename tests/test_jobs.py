@@ -2,19 +2,27 @@
 
 from collections import Counter
 
+import pytest
+
 from skytally.cli import JOBS
 from skytally.operators import cleaning, sampling, sketches
 from skytally.plans import dashboards, loading, maintenance, quality, traffic
 from tests import odd_rows
 from tests.support import assert_same_rows, at, data_folder, frame, position, query_duckdb, records, tuples
 
+REPEATABLE = [
+    "positions_backfill",
+    "hourly_rollup_merge",
+    "runways_sync",
+    "traffic_dashboard_refresh",
+    "airport_history",
+]
+
 
 def test_every_position_is_kept_rejected_or_a_repeat(spark, odd_data, store, reports):
     clean = quality.positions_clean(spark, odd_data, store.folder.path)
     rejected = store.read("position_quarantine")
-    assert {
-        reason for (reason,) in rejected.select("reason").collect()
-    } == {"no_address", "bad_latitude", "bad_longitude"}
+    assert {row["reason"] for row in records(rejected)} == {"no_address", "bad_latitude", "bad_longitude"}
     repeats = len(odd_rows.tables()["positions"]) - clean.count() - rejected.count()
     assert repeats > 0
     assert f"kept {clean.count()} rows, rejected {rejected.count()}, dropped {repeats} repeats" in reports.text
@@ -32,12 +40,10 @@ def test_quarantines_keep_the_text_that_was_rejected(spark, odd_data, store):
     assert_same_rows(tuples(store.read("message_quarantine")), expected)
 
     rejected = quality.airport_item_quarantine(spark, odd_data, output)
-    assert rejected.count() + store.read(
-        "accepted_airports"
-    ).count() == loading.airports_decode(spark, odd_data).count()
-    assert all(
-        row["item_json"].startswith("{") for row in records(store.read("airport_quarantine").where("reason = 'no_id'"))
-    )
+    accepted = store.read("accepted_airports")
+    assert rejected.count() + accepted.count() == loading.airports_decode(spark, odd_data).count()
+    nameless = store.read("airport_quarantine").where("reason = 'no_id'")
+    assert all(row["item_json"].startswith("{") for row in records(nameless))
 
     lines = quality.aircraft_csv_load(spark, odd_data, output)
     assert store.read("aircraft_records").count() == lines.where("status = 'ok'").count()
@@ -53,16 +59,10 @@ def test_delivered_files_can_be_read_from_a_folder(spark, odd_data, tmp_path):
     assert_same_rows(tuples(from_files), tuples(quality.contacts_email_join(spark, odd_data)))
 
 
-def test_reruns_change_nothing(spark, odd_data, tmp_path):
-    for name in [
-        "positions_backfill",
-        "hourly_rollup_merge",
-        "runways_sync",
-        "traffic_dashboard_refresh",
-        "airport_history",
-    ]:
-        first = tuples(JOBS[name](spark, odd_data, str(tmp_path / name)))
-        assert_same_rows(tuples(JOBS[name](spark, odd_data, str(tmp_path / name))), first)
+@pytest.mark.parametrize("name", REPEATABLE)
+def test_a_rerun_changes_nothing(spark, odd_data, store, name):
+    first = tuples(JOBS[name](spark, odd_data, store.folder.path))
+    assert_same_rows(tuples(JOBS[name](spark, odd_data, store.folder.path)), first)
 
 
 def test_merging_the_same_files_again_keeps_every_aircraft(spark, odd_data, store):

@@ -97,9 +97,8 @@ def test_time_to_landing(spark, folder, odd_data):
     assert all(0 <= guess <= 3600 for *_, guess in rows)
     if folder != odd_data:
         usual = median(wait for address, _, wait in cases if not address.endswith(tuple("0123")))
-        assert mean(
-            abs(wait - guess) for *_, wait, guess in rows
-        ) < 0.7 * mean(abs(wait - usual) for *_, wait, _ in rows)
+        baseline = mean(abs(wait - usual) for *_, wait, _ in rows)
+        assert mean(abs(wait - guess) for *_, wait, guess in rows) < 0.7 * baseline
 
 
 def test_a_situation_is_described_by_its_past_alone(positions):
@@ -151,9 +150,8 @@ def test_hotspots_beat_the_fullest_zones(spark, folder):
     assert [row[0] for row in found] == list(range(1, 13))
     assert [row[3] for row in found] == sorted(np.bincount(distances.argmin(axis=1)), reverse=True)
     assert [row[4] for row in found] == pytest.approx(np.bincount(distances.argmin(axis=1), distances.min(axis=1)))
-    fullest = Counter(
-        (latitude // 10 * 10 + 5, longitude // 10 * 10 + 5) for latitude, longitude in places
-    ).most_common(12)
+    middles = Counter((latitude // 10 * 10 + 5, longitude // 10 * 10 + 5) for latitude, longitude in places)
+    fullest = middles.most_common(12)
     assert sum(row[4] for row in found) < squares([middle for middle, _ in fullest]).min(axis=1).sum()
 
 

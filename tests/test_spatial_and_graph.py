@@ -5,9 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from skytally.operators import graph, nearest, spatial
+from skytally.operators import encounters, graph, nearest, spatial
 from tests import odd_rows
-from tests.support import assert_same_rows, great_circle_km, tuples
+from tests.support import assert_same_rows, at, frame, great_circle_km, position, tuples
 
 
 def scattered(seed, count, spread):
@@ -76,6 +76,19 @@ def test_clusters_follow_chains_of_links(spark):
     assert {site: min(group) for group in members.values() for site in group} == components_of(links)
 
 
+def test_a_crowd_under_one_address_meets_its_neighbours_without_being_paired_with_itself(spark):
+    crowd = [position("m", 0, 10 + number / 1e7, baro_altitude=900.0) for number in range(200_000)]
+    neighbours = [position("a", 0, 9.95, baro_altitude=900.0), position("z", 0, 10.06, baro_altitude=900.0)]
+    found = encounters.close_pairs(frame(spark, "positions", crowd + neighbours))
+    assert_same_rows(
+        tuples(found),
+        [
+            ("a", "m", 1, at(0), at(0), great_circle_km((9.95, 20), (10, 20))),
+            ("m", "z", 1, at(0), at(0), great_circle_km((10.0199999, 20), (10.06, 20))),
+        ],
+    )
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_components_of_a_graph_spread_over_partitions(spark, configure, threshold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -85,8 +98,10 @@ def test_components_of_a_graph_spread_over_partitions(spark, configure, threshol
     star = [(5000, leaf) for leaf in range(4000, 4999)]
     tangle = [(choose.randrange(10_000, 11_000), choose.randrange(11_000, 12_000)) for _ in range(900)]
     edges = [*zip(chain, chain[1:]), *star, *tangle]
-    found = graph.connected_components(spark.createDataFrame(edges, "one bigint, other bigint"))
-    assert dict(found.collect()) == components_of(edges)
+    expected = components_of(edges) | {99_999: 99_999}
+    nodes = spark.createDataFrame([(node,) for node in expected], "node bigint")
+    found = graph.with_component(nodes, spark.createDataFrame(edges, "one bigint, other bigint"))
+    assert dict(found.collect()) == expected
 
 
 def test_page_rank_with_dead_ends_and_unreached_nodes(spark):

@@ -6,17 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skytally import upkeep
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.delivery import Delivery, TargetUnreachable
 from skytally.sources.parquet_table import ConcurrentChange, ParquetTable
 from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket
 from skytally.sources.store import open_store
 from tests import odd_rows
-from tests.feeds import airport_item, fail_once, message
-from tests.support import assert_same_rows, at, frame, position, tuples
-
-YESTERDAY, TODAY = "2025-03-14", "2025-03-15"
+from tests.support import TODAY, YESTERDAY, addresses, assert_same_rows, at, frame, reports_of, tuples
 
 
 @pytest.fixture
@@ -24,14 +20,6 @@ def table(store):
     return store.table("positions", BY_INGESTION_DATE)
 
 
-def reports_of(spark, *rows):
-    return frame(spark, "positions", [position(address, seconds) for address, seconds in rows])
-
-
-def addresses(rows):
-    return "".join(sorted(address for (address,) in rows.select("icao24").collect()))
-
-
 @pytest.mark.parametrize("kind", ["store", "database"])
 def test_deliveries_are_taken_once_and_replace_is_whole(spark, request, kind):
     table, rows = request.getfixturevalue(kind).table("positions"), reports_of(spark, ("a", 0))
@@ -88,49 +76,10 @@ def test_only_a_table_objects_own_replaced_files_are_removed(spark, tmp_path):
     assert list(map(Path, table.unused_folders())) == [earlier]
 
 
-def test_compaction_merges_closed_dates_and_resumes_after_a_crash(spark, table, monkeypatch):
-    for _ in range(3):
-        table.append(reports_of(spark, ("a", -90_000), ("b", -5), ("c", 5)))
-    open_files = sorted(table.read([TODAY]).inputFiles())
-    fail_once(monkeypatch, ParquetTable, "_publish", lambda _, columns, added, *rest: YESTERDAY in added[0], False)
-    with pytest.raises(OSError):
-        upkeep.compact_closed(table, partitions_per_step=1)
-    assert addresses(table.read()) == "abbbccc"
-    assert upkeep.compact_closed(table) == [upkeep.Compacted(YESTERDAY, 3, 3, 1, 1)]
-    assert addresses(table.read()) == "abccc"
-    assert sorted(table.read([TODAY]).inputFiles()) == open_files
-    assert upkeep.compact_closed(table) == []
-    table.append(reports_of(spark, ("b", -5)))
-    assert upkeep.compact_closed(table) == [upkeep.Compacted(YESTERDAY, 2, 2, 1, 1)]
-
-
-def test_an_interrupted_runway_sync_changes_no_airport(spark, store, monkeypatch):
-    table = store.table("runways", by_bucket("airport_api_id", 8))
-    before = [("kept", "1"), ("x", "1"), ("x", "2"), ("y", "1")]
-    table.append(
-        frame(spark, "runways", [{"airport_api_id": airport, "runway_api_id": runway} for airport, runway in before])
-    )
-    pages = frame(
-        spark, "airport_messages", [message(1, {"items": [airport_item("x", runways="233"), airport_item("y")]})]
-    )
-
-    def stored():
-        return sorted(tuples(table.read().select("airport_api_id", "runway_api_id")))
-
-    fail_once(monkeypatch, ParquetTable, "_publish", after_it_ran=False)
-    with pytest.raises(OSError):
-        upkeep.sync_runways(table, pages)
-    assert stored() == before
-    for _ in range(2):
-        upkeep.sync_runways(table, pages)
-        assert stored() == [("kept", "1"), ("x", "2"), ("x", "3")]
-
-
 @pytest.mark.parametrize("name", ["positions", "airports"])
 def test_every_value_survives_the_database(spark, database, name):
-    rows = frame(
-        spark, name, [*odd_rows.tables()[name], {"name": "x" * 40_000, "longitude": -0.0, "ingestion_time": at(0)}]
-    )
+    extreme = {"name": "x" * 40_000, "longitude": -0.0, "ingestion_time": at(0)}
+    rows = frame(spark, name, [*odd_rows.tables()[name], extreme])
     database.table(name).append(rows)
     stored = database.read(name)
     assert stored.dtypes == rows.dtypes
@@ -139,10 +88,8 @@ def test_every_value_survives_the_database(spark, database, name):
 
 @pytest.mark.parametrize(("split_by", "ranges"), [("longitude", 7), ("updated_at", 3), ("version", 2)])
 def test_ranges_neither_lose_nor_double_rows(spark, database, split_by, ranges):
-    rows = frame(
-        spark, "airports", [row for row in odd_rows.tables()["airports"] if math.isfinite(row["longitude"] or 0)]
-    )
-    table = database.table("airports")
+    airports = [row for row in odd_rows.tables()["airports"] if math.isfinite(row["longitude"] or 0)]
+    rows, table = frame(spark, "airports", airports), database.table("airports")
     table.append(rows)
     scan = table.read(split_by, ranges)
     assert scan.rdd.getNumPartitions() == ranges
