@@ -119,8 +119,8 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
         parameters[name] = read_table(spark, options.data or options.output, name)
     stream = stream_messages(spark, options.source, dict(options.source_option))
     stream = decode_positions(stream) if takes == "positions" else stream
-    appends_only = inspect.getmodule(start_job) in (loads, watermarked)
-    store = (open_store if appends_only else open_folder)(spark, options.output)
+    rewrites_partitions = inspect.getmodule(start_job) in (revised, upserts)
+    store = (open_folder if rewrites_partitions else open_store)(spark, options.output)
     await_all([start_job(stream, store, _stream_settings(options), **parameters)])
 
 
@@ -130,8 +130,8 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         table = store.written_table(name)
         # In the other tables repeated rows count: the dashboard counts every poll of an airport.
         upkeep.compact_closed(table, drop_repeats=name == "positions")
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_folders() + table.outdated_versions():
+            print(path)
 
 
 def _stream_settings(options: argparse.Namespace) -> StreamSettings:
@@ -199,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     keep.add_argument("--set", help="a parameter of the job", **pairs)
     keep.set_defaults(execute=_live)
 
-    compact = commands.add_parser("compact", help="merge the small files of tables and list their unused folders")
+    compact = commands.add_parser("compact", help="merge the small files of tables and list what they no longer use")
     compact.add_argument("tables", nargs="*", default=["positions"], metavar="TABLE")
     compact.add_argument("--data", required=True, metavar="FOLDER")
     compact.set_defaults(execute=_compact)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.lookup import Lookup
-from skytally.workspace import materialize
+from skytally.workspace import materialize, write_aside
 
 # A task holds this many Arrow batches of edges at a time: five million edges at Spark's default batch size.
 _BATCHES_PER_CONTRACTION = 500
@@ -87,7 +87,7 @@ def _stars(edges: DataFrame) -> Lookup:
     """Each `node` with the `smallest` of its component, which is null for that smallest node itself."""
     edges = edges.toDF("child", "parent")
     while True:
-        forest = materialize(edges.mapInArrow(_contract, "child bigint, parent bigint"))
+        forest = write_aside(edges.mapInArrow(_contract, "child bigint, parent bigint"))
         as_child = forest.select(F.col("child").alias("node"), "parent")
         as_parent = forest.select(F.col("parent").alias("node"))
         neighbours = (

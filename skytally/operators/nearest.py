@@ -19,7 +19,7 @@ from skytally.functions.geo import EARTH_RADIUS_KM, as_struct, distance_km, squa
 from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import first_per_key
 from skytally.operators.spatial import as_sites, grid_cell, with_cells_in_reach
-from skytally.workspace import materialize, materialize_and_measure
+from skytally.workspace import materialize, materialize_and_measure, write_aside
 
 # A cell or box with more candidates than this is divided further.
 CROWD = 200
@@ -98,7 +98,7 @@ def _refine(probes: DataFrame, candidates: DataFrame, k: int, first_depth: int,
             settled.append(kept)
             break
         settled.append(kept.where("NOT crowded"))
-        candidates = kept.where("crowded").drop("crowded")
+        candidates = write_aside(kept.where("crowded").drop("crowded"))
     return reduce(DataFrame.unionByName, settled).drop("crowded"), F.array(*nested[1:])
 
 

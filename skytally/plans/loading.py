@@ -16,7 +16,7 @@ from skytally.sources.partitioning import BY_INGESTION_DATE
 from skytally.sources.store import Store, Table, open_folder, open_store, read_table
 from skytally.streaming import loads
 from skytally.streaming.replay import catch_up_settings, replay_through
-from skytally.workspace import fresh_folder, run_together
+from skytally.workspace import fresh_folder, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -68,16 +68,12 @@ def endpoint_load_and_count(
     source, store = open_folder(spark, data_dir), open_folder(spark, output)
     tables = _tables_of(endpoints)
     run_together(spark, {name: partial(_seeded, store, source, name) for name in tables})
-    before = dict(_row_counts(store, tables).collect())
-    loads.run_endpoints(
-        endpoints, lambda name: source.replay(loads.ENDPOINTS[name].feed), store, catch_up_settings(store)
-    )
-    rows_before = F.create_map(*(F.lit(value) for pair in before.items() for value in pair))[F.col("table_name")]
-    return (
-        _row_counts(store, tables)
-        .withColumn("rows_before", rows_before.cast("bigint"))
-        .selectExpr("table_name", "rows_before", "`rows` - rows_before AS rows_added", "`rows` AS rows_after")
-    )
+    before = materialize(_row_counts(store, tables).withColumnRenamed("rows", "rows_before"))
+    settings = catch_up_settings(store)
+    loads.run_endpoints(endpoints, lambda name: source.replay(loads.ENDPOINTS[name].feed), store, settings)
+    after = _row_counts(store, tables).withColumnRenamed("rows", "rows_after")
+    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
+    return before.join(after, "table_name").select("table_name", "rows_before", added, "rows_after")
 
 
 def positions_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.clock import HOUR
 from skytally.operators import fleet, indicators, sampling, sketches, zones
 from skytally.sources.partitioning import Partitioning
 from skytally.sources.store import read_recent_positions, read_table, read_tables, saved
 
-_BY_ZOOM = Partitioning("zoom_level", "zoom")
+_BY_ZOOM = Partitioning("zoom_level", column="zoom", expression="zoom")
 
 
 def active_flights_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def active_flights_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft, active flights and mean speed for each of the last sixty minutes, silent ones too."""
-    return indicators.recent_minutes(read_recent_positions(spark, data_dir, dates=2))
+    return indicators.recent_minutes(read_recent_positions(spark, data_dir, seconds=2 * HOUR))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

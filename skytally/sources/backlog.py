@@ -12,7 +12,7 @@ from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.partitioning import Partitioning
 
 _WRITER = "backlog"
-_BY_DELIVERY = Partitioning("delivery_number", "delivery")
+_BY_DELIVERY = Partitioning("delivery_number", column="delivery", expression="delivery")
 
 # Two feeds may hand out the same id, but hardly in the same microsecond.
 _MESSAGE_KEY = ["message_id", "received_at"]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from skytally.functions.clock import plus_seconds
 from skytally.functions.values import finite, is_finite
 from skytally.sources.delivery import Delivery, TargetUnreachable
 from skytally.workspace import cached
@@ -168,34 +169,47 @@ class DatabaseTable:
         """Add rows and return their number; a repeated delivery adds none."""
         if delivery is not None and self.has_taken(delivery):
             return 0
-        return self._write(rows, delivery, replace=False)
+        return self._write(rows, delivery)
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return their number."""
-        return self._write(rows, None, replace=True)
+        return self._write(rows, replace_by=[])
 
-    def read(self, split_by: str | None = None, ranges: int | None = None) -> DataFrame:
-        """The whole table, fetched in concurrent ranges of a numeric or timestamp column.
-
-        The outer ranges are open and the first takes the nulls, so the bounds only balance the work.
-        """
-        return _restore_special_doubles(self._scan(split_by, ranges or self.settings.connections))
+    def upsert(self, rows: DataFrame, keys: list[str]) -> int:
+        """Put `rows` in place of the stored rows with the same keys, which must not be null."""
+        return self._write(rows.repartition(self.settings.connections, F.xxhash64(*keys)), replace_by=keys)
 
-    def _scan(self, split_by: str | None, ranges: int) -> DataFrame:
-        whole = self._load(self.name)
+    def read(self, split_by: str | None = None, ranges: int | None = None) -> DataFrame:
+        """The whole table, fetched in concurrent ranges of a numeric or timestamp column."""
         if split_by is None:
-            return whole
+            return _restore_special_doubles(self._load(self.name))
+        return self._in_ranges(split_by, self._extremes(split_by), ranges or self.settings.connections)
+
+    def read_latest(self, time: str, seconds: int) -> DataFrame:
+        """The rows from `seconds` before the greatest `time` on. The database picks them, so no others travel."""
+        (newest,) = self._extremes(time).select(F.unix_micros("high")).first()
+        last = F.timestamp_micros(F.lit(newest))
+        first = plus_seconds(last, -seconds)
+        bounds = self.spark.range(1, numPartitions=1).select(first.alias("low"), last.alias("high"))
+        return self._in_ranges(time, bounds, self.settings.connections).where(F.col(time) >= first)
+
+    def _extremes(self, name: str) -> DataFrame:
         with self._connect() as connection:
-            column = connection.quoted(split_by)
-        extremes = self._load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) extremes")
-        low, high = extremes.selectExpr("string(low)", "string(high)").first()
+            column = connection.quoted(name)
+        return self._load(f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) extremes")
+
+    def _in_ranges(self, column: str, bounds: DataFrame, ranges: int) -> DataFrame:
+        """The outer ranges are open and the first takes the nulls, so the two bounds only balance the work."""
+        low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         if low == high:
-            return whole
-        if not isinstance(whole.schema[split_by].dataType, TimestampType):
+            return self.read()
+        if not isinstance(bounds.schema[0].dataType, TimestampType):
             low, high = _whole_bound(low), _whole_bound(high) + 1
-        return self._load(self.name, partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=ranges)
+        rows = self._load(self.name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=ranges)
+        return _restore_special_doubles(rows)
 
-    def _write(self, rows: DataFrame, delivery: Delivery | None, replace: bool) -> int:
+    def _write(self, rows: DataFrame, delivery: Delivery | None = None, replace_by: list[str] | None = None) -> int:
+        """Add `rows` in place of the stored rows that equal one in `replace_by`; an empty list replaces all."""
         self.create(rows.schema)
         if _SPECIAL_DOUBLES in self._load(self.name).columns:
             rows = _set_special_doubles_aside(rows)
@@ -207,7 +221,7 @@ class DatabaseTable:
             for attempt in range(1, _STAGING_ATTEMPTS + 1):
                 self._save(rows, staging, "overwrite")
                 try:
-                    self._publish(staging, rows.columns, expected, delivery, replace)
+                    self._publish(staging, rows.columns, expected, delivery, replace_by)
                     break
                 except StagingMismatch as mismatch:
                     if attempt == _STAGING_ATTEMPTS:
@@ -216,7 +230,7 @@ class DatabaseTable:
         return expected
 
     def _publish(
-        self, staging: str, columns: list[str], expected: int, delivery: Delivery | None, replace: bool
+        self, staging: str, columns: list[str], expected: int, delivery: Delivery | None, replace_by: list[str] | None
     ) -> None:
         """Move the staged rows into the table in one transaction, provided that they are as many as expected."""
         with self._connect() as connection:
@@ -224,13 +238,18 @@ class DatabaseTable:
             with connection.transaction():
                 if delivery is not None:
                     self._note(connection, delivery)
-                if replace:
-                    connection.update(f"DELETE FROM {self.name}")
+                if replace_by is not None:
+                    self._delete_replaced(connection, staging, replace_by)
                 moved = connection.update(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
                 if moved != expected:
                     raise StagingMismatch(f"{moved} rows were staged for {self.name} instead of {expected}")
             connection.update(f"DROP TABLE {staging}")
 
+    def _delete_replaced(self, connection: _Connection, staging: str, keys: list[str]) -> None:
+        same = " AND ".join(f"{staging}.{key} = {self.name}.{key}" for key in map(connection.quoted, keys))
+        matching = f" WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same})" if keys else ""
+        connection.update(f"DELETE FROM {self.name}{matching}")
+
     def _note(self, connection: _Connection, delivery: Delivery) -> None:
         """Advance the ledger. If a rival got there first, its key makes the transaction fail."""
         advanced = connection.update(

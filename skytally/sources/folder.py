@@ -32,6 +32,11 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last file name that a glob pattern matches, found without fetching all the others."""
+        matches = self._files.globStatus(self._locate(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def new_name(self, prefix: str) -> str:
         """A name that nobody else uses, and that `discard` may therefore remove."""
         name = f"{prefix}-{uuid.uuid4().hex}"

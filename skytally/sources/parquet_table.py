@@ -32,6 +32,7 @@ from skytally.workspace import cached, observed
 Change = Callable[[DataFrame], DataFrame]
 
 _VERSIONS = "_versions"
+_VERSION_FILES = f"{_VERSIONS}/*.json"
 _PUBLISH_ATTEMPTS = 10
 
 
@@ -73,7 +74,7 @@ class ParquetTable:
     Partitions are named by their labels as text. A table without a partitioning has one, labelled "".
 
     Replaced files stay readable for `keep_seconds`. After that this object removes those it wrote itself;
-    what earlier runs left behind is only listed, by `unused_folders`.
+    what earlier runs left behind is only listed, by `unused_folders` and `outdated_versions`.
     """
 
     def __init__(
@@ -97,7 +98,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written."""
-        return bool(self._folder.names(_VERSIONS))
+        return self._folder.last_match(_VERSION_FILES) is not None
 
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
@@ -180,9 +181,13 @@ class ParquetTable:
         written = (name for name in self._folder.names() if re.fullmatch(r"\w+-[0-9a-f]{32}", name))
         return [self._folder.child(name) for name in written if name not in used]
 
+    def outdated_versions(self) -> list[str]:
+        """The version files before the newest, which nothing reads any more."""
+        return [self._folder.child(f"{_VERSIONS}/{name}") for name in self._folder.names(_VERSIONS)[:-1]]
+
     def _current(self) -> _Version:
-        names = self._folder.names(_VERSIONS)
-        return _Version.from_json(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")) if names else _Version()
+        newest = self._folder.last_match(_VERSION_FILES)
+        return _Version.from_json(self._folder.read_text(f"{_VERSIONS}/{newest}")) if newest else _Version()
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if not folders:
@@ -210,6 +215,8 @@ class ParquetTable:
             rows = rows.withColumn(self.partitioning.name, self.partitioning.label())
         if gather:
             rows = rows.hint("rebalance", *labels)
+        if gather and self.partitioning:
+            rows = rows.sortWithinPartitions(*labels, self.partitioning.column)
 
         name = self._folder.new_name(tag)
         rows, written = observed(rows, count=F.count("*"))

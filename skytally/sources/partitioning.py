@@ -12,12 +12,15 @@ from skytally.functions.clock import DAY
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder name and the SQL that labels a row. `seconds` is the time that a folder covers, if it does.
+    """A folder name, the column that decides a row's folder, and the SQL that labels the row from it.
 
     The expression is text so that it can be stored with the table, and upkeep need not be told again.
+    Rewritten files are sorted by the column, so that filters on it skip most of a folder too. `seconds` is
+    the time that a folder covers, if it does.
     """
 
     name: str
+    column: str
     expression: str
     seconds: int | None = None
 
@@ -27,15 +30,15 @@ class Partitioning:
 
 
 BY_INGESTION_DATE = Partitioning(
-    "ingestion_date", f"date_from_unix_date(int(floor(unix_seconds(ingestion_time) / {DAY})))", DAY
+    "ingestion_date", "ingestion_time", f"date_from_unix_date(int(floor(unix_seconds(ingestion_time) / {DAY})))", DAY
 )
 
 
-def by_period(time_column: str, seconds: int) -> Partitioning:
+def by_period(time: str, seconds: int) -> Partitioning:
     """One numbered partition per period of the clock, for tables that change only near the present."""
-    return Partitioning(f"period_of_{seconds}s", f"floor(unix_seconds({time_column}) / {seconds})", seconds)
+    return Partitioning(f"period_of_{seconds}s", time, f"floor(unix_seconds({time}) / {seconds})", seconds)
 
 
 def by_bucket(key: str, buckets: int) -> Partitioning:
     """Partitions by the hash of a key, so that a few changed keys rewrite only part of a table."""
-    return Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64({key}), {buckets})")
+    return Partitioning(f"bucket_of_{buckets}", key, f"pmod(xxhash64({key}), {buckets})")

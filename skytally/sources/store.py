@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.clock import DAY
 from skytally.schemas import TABLES, ddl
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.folder import Folder
@@ -61,6 +63,14 @@ class FolderStore:
         reader = self.spark.read.schema(ddl(TABLES[name])) if name in TABLES else self.spark.read
         return reader.parquet(self.folder.child(f"{name}.parquet"))
 
+    def recent_positions(self, seconds: int) -> DataFrame:
+        """At least the newest positions. Of a table divided by date, only the dates that hold them are opened."""
+        table = self.table("positions")
+        if table.stored_partitioning() != BY_INGESTION_DATE:
+            return self.read("positions")
+        dates = 1 + math.ceil(seconds / DAY)
+        return table.read(table.partitions()[-dates:])
+
     def replay(self, name: str) -> DataFrame:
         """The files of the plain table `NAME.parquet` as a stream."""
         self._require(f"{name}.parquet")
@@ -98,6 +108,10 @@ class DatabaseStore:
         table.check()
         return table.read(_SPLIT_COLUMNS.get(name))
 
+    def recent_positions(self, seconds: int) -> DataFrame:
+        """The newest positions, which the database picks out itself."""
+        return self.table("positions").read_latest("ingestion_time", seconds)
+
 
 Store = FolderStore | DatabaseStore
 
@@ -121,13 +135,9 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return open_store(spark, location).read(name)
 
 
-def read_recent_positions(spark: SparkSession, location: str, dates: int = 1) -> DataFrame:
-    """At least the positions of the newest `dates`. Of a table divided by date, nothing else is opened."""
-    store = open_store(spark, location)
-    table = store.table("positions")
-    if isinstance(table, ParquetTable) and table.stored_partitioning() == BY_INGESTION_DATE:
-        return table.read(table.partitions()[-dates:])
-    return store.read("positions")
+def read_recent_positions(spark: SparkSession, location: str, seconds: int = 0) -> DataFrame:
+    """At least the newest snapshot and the `seconds` before it, with as little else as the store allows."""
+    return open_store(spark, location).recent_positions(seconds)
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

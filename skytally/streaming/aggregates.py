@@ -1,7 +1,7 @@
 """Running aggregates whose state is small enough for Spark's state store: one row per aircraft or window.
 
-Each batch's changed rows are upserted into a table. By default no row is too late. With `lateness`, such as
-`"2 hours"`, a watermark lets Spark forget older windows and ignore rows that arrive for them.
+Each batch's changed rows are upserted into a table in a folder or a database. By default no row is too late.
+With `lateness`, such as `"2 hours"`, a watermark lets Spark forget older windows and ignore their rows.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from skytally.functions.clock import DAY
 from skytally.operators import panels, sketches, snapshots, zones
 from skytally.sources.delivery import Delivery
 from skytally.sources.partitioning import Partitioning, by_bucket, by_period
-from skytally.sources.store import FolderStore
+from skytally.sources.store import Store
 from skytally.streaming.runner import StreamSettings, prepared, report, start
 
 _BY_WINDOW_DATE = by_period("window_start", DAY)
 
 
 def start_latest_per_aircraft(
-    positions: DataFrame, store: FolderStore, settings: StreamSettings, buckets: int = 8
+    positions: DataFrame, store: Store, settings: StreamSettings, buckets: int = 8
 ) -> StreamingQuery:
     """Keep `latest_per_aircraft` at every address's newest report, in whatever order reports arrive."""
     latest = panels.latest_per_aircraft(positions.where("icao24 IS NOT NULL"))
@@ -29,7 +29,7 @@ def start_latest_per_aircraft(
 
 
 def start_speed_by_zone(
-    positions: DataFrame, store: FolderStore, settings: StreamSettings, degrees: int = 5, lateness: str | None = None
+    positions: DataFrame, store: Store, settings: StreamSettings, degrees: int = 5, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep `speed_by_zone`: mean and top speed per zone in ten-minute windows that begin every five."""
     speeds = (
@@ -46,7 +46,7 @@ def start_speed_by_zone(
 
 
 def start_aircraft_estimates(
-    positions: DataFrame, store: FolderStore, settings: StreamSettings, lateness: str | None = None
+    positions: DataFrame, store: Store, settings: StreamSettings, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep `aircraft_estimates`: distinct aircraft per minute, from one sketch of bounded size per minute."""
     estimates = (
@@ -60,7 +60,7 @@ def start_aircraft_estimates(
 
 def start_feed_health(
     messages: DataFrame,
-    store: FolderStore,
+    store: Store,
     settings: StreamSettings,
     late_seconds: float = 30,
     lateness: str | None = None,
@@ -94,7 +94,7 @@ def _start_upserts(
     changes: DataFrame,
     keys: list[str],
     partitioning: Partitioning,
-    store: FolderStore,
+    store: Store,
     settings: StreamSettings,
 ) -> StreamingQuery:
     target = prepared(store.table(name, partitioning), changes.schema)

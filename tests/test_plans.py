@@ -72,6 +72,17 @@ def test_the_newest_snapshot_opens_only_the_newest_date(spark, store):
     assert JOBS["last_hour_traffic"](spark, store.folder.path).agg(F.sum("aircraft")).first()[0] == 2
 
 
+def test_a_database_sends_only_the_newest_snapshot(spark, database, job, plan_of):
+    rows = frame(spark, "positions", [position("old", -5), position("new", 5.000001)])
+    database.table("positions").create(rows.schema)
+    assert JOBS["active_flights_total"](spark, database.settings.url).collect() == [(None, 0)]
+    database.table("positions").append(rows)
+    newest = JOBS["positions_latest_per_aircraft"](spark, database.settings.url)
+    assert [row.icao24 for row in newest.collect()] == ["new"]
+    assert "*GreaterThanOrEqual(ingestion_time" in plan_of(newest)
+    assert JOBS["last_hour_traffic"](spark, database.settings.url).agg(F.sum("aircraft")).first()[0] == 2
+
+
 def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_spread(spark, configure, monkeypatch, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     configure("spark.sql.adaptive.enabled", "false")
@@ -90,6 +101,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert workspace.fresh_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_loop_of_self_joins_does_not_inflate_its_size_estimate(spark, capsys):
+    rows = spark.range(1000)
+    for _ in range(3):
+        rows = workspace.write_aside(rows.join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

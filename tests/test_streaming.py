@@ -156,6 +156,19 @@ def test_a_watermark_makes_running_aggregates_ignore_old_rows(positions, store,
     assert sorted(tuples(store.read("aircraft_estimates"))) == [(at(0), 1, 1), (at(7200), 1, 1)]
 
 
+def test_running_aggregates_are_kept_current_in_a_database(positions, database, settings, monkeypatch):
+    def run(*speeds):
+        positions.send(position("a", 0, latitude, velocity=velocity) for latitude, velocity in speeds)
+        await_all([aggregates.start_speed_by_zone(positions.stream(), database, settings)])
+        return sorted(tuples(database.read("speed_by_zone").select("zone_lat", "reports", "avg_velocity")))
+
+    assert run((10.0, 100.0), (20.0, 50.0)) == [(10, 1, 100)] * 2 + [(20, 1, 50)] * 2
+    fail_once(monkeypatch, type(database.table("speed_by_zone")), "upsert")
+    with pytest.raises(StreamingQueryException):
+        run((10.0, 200.0))
+    assert run((30.0, 7.0)) == [(10, 2, 150)] * 2 + [(20, 1, 50)] * 2 + [(30, 1, 7)] * 2
+
+
 def test_closed_minutes_reach_a_database_once(positions, database, settings, monkeypatch):
     def run(*rows):
         if rows:

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skytally.sources.database import DatabaseSettings, DatabaseTable
@@ -32,6 +33,19 @@ def test_deliveries_are_taken_once_and_replace_is_whole(spark, request, kind):
     assert addresses(table.read()) == "b"
 
 
+@pytest.mark.parametrize("kind", ["store", "database"])
+def test_a_task_that_dies_halfway_neither_doubles_rows_nor_counts(spark, request, kind):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    rows = spark.range(3000, numPartitions=3).mapInArrow(dying_once, "id bigint")
+    table = request.getfixturevalue(kind).table("numbers")
+    assert table.append(rows, Delivery("one")) == 3000
+    assert sorted(tuples(table.read())) == [(number,) for number in range(3000)]
+
+
 def test_a_rewrite_keeps_rows_that_are_appended_meanwhile(spark, store, table):
     table.append(reports_of(spark, ("a", -5), ("a", -5), ("b", 5)))
 
@@ -74,6 +88,19 @@ def test_only_a_table_objects_own_replaced_files_are_removed(spark, tmp_path):
     assert addresses(table.read()) == "d"
     assert len(list(tmp_path.glob("write-*"))) == 2 and (tmp_path / "notes.txt").exists()
     assert list(map(Path, table.unused_folders())) == [earlier]
+    assert [Path(path).name for path in table.outdated_versions()] == ["000000000001.json"]
+
+
+def test_the_newest_of_many_versions_counts(spark, store):
+    table = store.table("numbers")
+    for number in range(12):
+        table.replace(spark.range(number, number + 1, numPartitions=1))
+    assert tuples(store.read("numbers")) == [(11,)]
+
+
+def test_gathered_files_are_in_time_order(spark, table):
+    table.append(reports_of(spark, ("c", 3), ("a", 1), ("d", 4), ("b", 2)), gather=True)
+    assert [row.icao24 for row in table.read().collect()] == list("abcd")
 
 
 @pytest.mark.parametrize("name", ["positions", "airports"])
