@@ -22,7 +22,7 @@ from skytally.session import build_session
 from skytally.sources.delivery import TargetUnreachable
 from skytally.sources.messages import stream_messages
 from skytally.sources.store import open_folder, open_store, read_table
-from skytally.streaming import aggregates, loads, revised, upserts, watermarked
+from skytally.streaming import aggregates, alerts, loads, revised, upserts, watermarked
 from skytally.streaming.runner import StreamSettings, await_all
 
 log = logging.getLogger("skytally")
@@ -47,7 +47,7 @@ LIVE_TABLES = {
     "feed_health": aggregates.start_feed_health,
     "aircraft_per_minute": revised.start_aircraft_per_minute,
     "live_indicators": revised.start_live_indicators,
-    "altitude_alerts": revised.start_altitude_alerts,
+    "altitude_alerts": alerts.start_altitude_alerts,
     "emergency_landings": revised.start_emergency_landings,
     "contact_sessions": revised.start_contact_sessions,
     "reports": revised.start_report_dedup,
@@ -119,7 +119,7 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
         parameters[name] = read_table(spark, options.data or options.output, name)
     stream = stream_messages(spark, options.source, dict(options.source_option))
     stream = decode_positions(stream) if takes == "positions" else stream
-    rewrites_partitions = inspect.getmodule(start_job) in (revised, upserts)
+    rewrites_partitions = inspect.getmodule(start_job) in (alerts, revised, upserts)
     store = (open_folder if rewrites_partitions else open_store)(spark, options.output)
     await_all([start_job(stream, store, _stream_settings(options), **parameters)])
 

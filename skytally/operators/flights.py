@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, seconds_between
@@ -112,21 +112,24 @@ def join_contacts(spans: DataFrame, max_gap: int = CONTACT_GAP_SECONDS) -> DataF
 
 def altitude_readings(positions: DataFrame) -> DataFrame:
     """One finite `baro_altitude` per address and snapshot, the greatest of several."""
-    usable = positions.where(is_finite("baro_altitude") & F.col("icao24").isNotNull())
-    return usable.groupBy("icao24", "ingestion_time").agg(F.max("baro_altitude").alias("baro_altitude"))
+    return _highest_per_snapshot(positions.where(is_finite("baro_altitude") & F.col("icao24").isNotNull()))
 
 
-def altitude_jumps(positions: DataFrame, min_change_m: float = 500.0, max_rate: float = 50.0) -> DataFrame:
-    """Consecutive readings that differ by more than `min_change_m` and `max_rate` metres a second."""
-    pairs = with_previous(altitude_readings(positions), ["icao24"], "ingestion_time").select(
+def altitude_steps(readings: DataFrame) -> DataFrame:
+    """Each address's `altitude` at each `alert_time`, beside its `previous_altitude` and `previous_time`."""
+    return with_previous(_highest_per_snapshot(readings), ["icao24"], "ingestion_time").select(
         "icao24",
         F.col("ingestion_time").alias("alert_time"),
         F.col("previous.ingestion_time").alias("previous_time"),
         F.col("baro_altitude").alias("altitude"),
         F.col("previous.baro_altitude").alias("previous_altitude"),
     )
+
+
+def is_altitude_jump(min_change_m: float, max_rate: float) -> Column:
+    """Whether one of the `altitude_steps` is larger than `min_change_m` and faster than `max_rate` metres a second."""
     change = F.abs(F.col("altitude") - F.col("previous_altitude"))
-    return pairs.where((change > min_change_m) & (change > max_rate * seconds_between("previous_time", "alert_time")))
+    return (change > min_change_m) & (change > max_rate * seconds_between("previous_time", "alert_time"))
 
 
 def signals_and_ground_reports(positions: DataFrame) -> DataFrame:
@@ -162,6 +165,10 @@ def with_next_ground(sliced: DataFrame, max_wait: int) -> DataFrame:
     return sliced.withColumn("ground_time", next_ground).withColumn("ground_time", soon)
 
 
+def _highest_per_snapshot(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("icao24", "ingestion_time").agg(F.max("baro_altitude").alias("baro_altitude"))
+
+
 def _leg_slots(reports: DataFrame, max_gap: int) -> DataFrame:
     """Per address and slot: its span, its top altitude, its end points and the distance flown between them."""
     snapshots = reports.groupBy("icao24", "ingestion_time").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sources.store import read_table
-from skytally.streaming import aggregates, loads, revised, watermarked
+from skytally.streaming import aggregates, alerts, loads, revised, watermarked
 from skytally.streaming.replay import replay_through
 
 
@@ -70,7 +70,7 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_altitude_jump_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts for altitudes that change faster than an aircraft can fly."""
-    return replay_through(spark, data_dir, "positions", revised.start_altitude_alerts, output).read("altitude_alerts")
+    return replay_through(spark, data_dir, "positions", alerts.start_altitude_alerts, output).read("altitude_alerts")
 
 
 def stream_emergency_to_ground(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skytally.schemas import MESSAGES, ddl
 from skytally.sources.parquet_table import ParquetTable
 
+_CONNECTOR = "kafka"
 _TOPIC = "kafka://"
 _LANDING = "landing:"
 _PARTITION_BITS = 16
@@ -26,7 +27,7 @@ def stream_messages(spark: SparkSession, source: str, options: Mapping[str, str]
     """The messages of a source as they arrive. `options` go to Spark's reader and win over the defaults."""
     options = dict(options or {})
     if source.startswith(_TOPIC):
-        return from_records(spark.readStream.format("kafka").options(**(topic_options(source) | options)).load())
+        return from_records(spark.readStream.format(_CONNECTOR).options(**(topic_options(source) | options)).load())
     reader = spark.readStream.options(**options)
     if source.startswith(_LANDING):
         return reader.text(source.removeprefix(_LANDING), wholetext=True).select(
@@ -76,10 +77,13 @@ def spread(messages: DataFrame) -> DataFrame:
 
 
 def publish(records: DataFrame, destination: str) -> None:
-    """Send `key` and `value` records to a topic, or append them to a folder that stands for one."""
+    """Send `key` and `value` records to a topic, or append them to a folder that stands for one.
+
+    A topic gets the records of a repeated task again; a folder gets each record once.
+    """
     if destination.startswith(_TOPIC):
         servers, topic = _split_topic(destination)
-        records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        records.write.format(_CONNECTOR).option("kafka.bootstrap.servers", servers).save(mode="append", topic=topic)
     else:
         ParquetTable(records.sparkSession, destination).append(records)
 
@@ -89,7 +93,7 @@ def read_published(spark: SparkSession, destination: str) -> DataFrame:
     if not destination.startswith(_TOPIC):
         return ParquetTable(spark, destination).read()
     options = topic_options(destination) | {"startingOffsets": "earliest"}
-    records = spark.read.format("kafka").options(**options).load()
+    records = spark.read.format(_CONNECTOR).options(**options).load()
     return records.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 

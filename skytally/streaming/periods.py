@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import EARLIEST_SECOND, HOUR, LATEST_SECOND, period_number
+from skytally.functions.clock import HOUR, LATEST_SECOND, period_number
 from skytally.sources.parquet_table import ParquetTable
 
 # A batch scattered over more stretches has its narrowest gaps filled, which costs work but never a row.
@@ -32,22 +32,23 @@ class Period:
         cuts = [0, *sorted(i for gap, i in gaps[1 - _MAX_SPANS :] if gap > HOUR), len(spans)]
         return cls(tuple((spans[begin][0], spans[end - 1][1]) for begin, end in zip(cuts, cuts[1:]) if spans))
 
-    def widened(self, before: float, after: float) -> Period:
-        """This period and so many seconds before and after it; either may be infinite."""
-        return Period(
-            tuple(
-                (int(max(first - before, EARLIEST_SECOND)), int(min(last + after, LATEST_SECOND)))
-                for first, last in self.spans
-            )
-        )
+    def widened(self, before: int, after: int) -> Period:
+        """This period and so many seconds before and after it."""
+        return Period(tuple((first - before, last + after) for first, last in self.spans))
+
+    def onwards(self) -> Period:
+        """This period and all time after it."""
+        return Period(tuple((first, LATEST_SECOND) for first, _ in self.spans))
 
     def contains(self, time: str) -> Column:
         """Whether a row lies in this period, in a form that Spark pushes into a Parquet scan."""
+        inside = (_since(time, first) & ~_since(time, last + 1) for first, last in self.spans)
+        return reduce(or_, inside, F.lit(False))
 
-        def since(second: int) -> Column:
-            return F.col(time) >= F.timestamp_seconds(F.lit(second))
-
-        return reduce(or_, (since(first) & ~since(last + 1) for first, last in self.spans), F.lit(False))
+    def overlaps(self, begin: str, end: str) -> Column:
+        """Whether the time from a row's `begin` to its `end` meets this period. A null `begin` is long ago."""
+        meets = (_since(end, first) & (F.isnull(begin) | ~_since(begin, last + 1)) for first, last in self.spans)
+        return reduce(or_, meets, F.lit(False))
 
     def partitions(self, table: ParquetTable) -> list[str]:
         """The stored partitions that the period overlaps, of a table divided `by_period`."""
@@ -68,3 +69,7 @@ class Period:
         return table.rewrite(
             self.partitions(table), lambda stored: stored.where(~inside).unionByName(rows.where(inside))
         )
+
+
+def _since(time: str, second: int) -> Column:
+    return F.col(time) >= F.timestamp_seconds(F.lit(second))

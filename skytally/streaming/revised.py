@@ -24,7 +24,7 @@ from skytally.sources.partitioning import by_period
 from skytally.sources.store import FolderStore
 from skytally.streaming.periods import Period
 from skytally.streaming.runner import StreamSettings, prepared, report, start
-from skytally.workspace import cached, observed
+from skytally.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +55,15 @@ class _Derived:
         result = prepared(store.table(result_name, by_period(result_time, DAY)), derive(facts.read([])).schema)
         return cls(facts, derive, result, result_time)
 
-    def add(self, new_facts: DataFrame, delivery: Delivery, looks_back: float = 0, looks_ahead: float = 0) -> None:
-        """Store facts and derive again every result that looks at their period.
+    def add(self, new_facts: DataFrame, delivery: Delivery, looks_ahead: int = 0) -> None:
+        """Store facts and derive again the results of their period, and of the `looks_ahead` seconds before.
 
         The facts are stored once per delivery and deriving is repeatable, so a crash in between is harmless.
         """
         report(self.facts, delivery, self.facts.append(new_facts, delivery, gather=True))
-        stale = Period.of(new_facts, _TIME).widened(looks_ahead, looks_back)
+        stale = Period.of(new_facts, _TIME).widened(before=looks_ahead, after=0)
         if stale.spans:
-            context = stale.widened(looks_back, looks_ahead).read(self.facts, _TIME)
+            context = stale.widened(before=0, after=looks_ahead).read(self.facts, _TIME)
             report(self.result, delivery, stale.replace(self.result, self.result_time, self.derive(context)))
 
 
@@ -106,33 +106,6 @@ def start_live_indicators(
     return start("live_indicators", messages, add, settings)
 
 
-def start_altitude_alerts(
-    positions: DataFrame,
-    store: FolderStore,
-    settings: StreamSettings,
-    min_change_m: float = 500.0,
-    max_rate: float = 50.0,
-) -> StreamingQuery:
-    """Keep `altitude_alerts`: changes faster than an aircraft can fly. A late reading can withdraw one."""
-    readings = positions.select("icao24", _TIME, "baro_altitude")
-    alerts = _Derived.prepare(
-        store,
-        "altitude_readings",
-        readings,
-        "altitude_alerts",
-        lambda stored: flights.altitude_jumps(stored, min_change_m, max_rate),
-        "alert_time",
-    )
-    extremes = prepared(store.table("altitude_extremes"), readings.select("baro_altitude").schema)
-
-    def add(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(flights.altitude_readings(batch)) as new:
-            # Readings farther apart than the time it takes to cross the whole range cannot raise an alert.
-            alerts.add(new, delivery, looks_back=_widen_range(extremes, new) / max_rate + 2)
-
-    return start("altitude_alerts", readings, add, settings)
-
-
 def start_emergency_landings(
     positions: DataFrame, store: FolderStore, settings: StreamSettings, max_wait: int = HOUR
 ) -> StreamingQuery:
@@ -193,13 +166,3 @@ def start_contact_sessions(
         clock.replace(batch.sparkSession.range(1, numPartitions=1).select(now.alias(_TIME)))
 
     return start("contact_sessions", reports, add, settings)
-
-
-def _widen_range(extremes: ParquetTable, readings: DataFrame) -> float:
-    """Keep the lowest and the highest altitude ever read in a table, and return how far apart they are."""
-    lowest, highest = F.min("baro_altitude"), F.max("baro_altitude")
-    altitudes = readings.select("baro_altitude").unionByName(extremes.read())
-    both = altitudes.select(F.explode(F.array(lowest, highest)).alias("baro_altitude"))
-    both, measured = observed(both, metres=highest - lowest)
-    extremes.replace(both)
-    return measured.get["metres"] or 0.0

@@ -142,27 +142,6 @@ def test_each_landed_file_is_one_message_and_is_read_once(spark, tmp_path, store
     assert load()[2:] == [(10, 0, at(0), "c")]
 
 
-def test_a_topic_starts_at_the_latest_record_and_tolerates_expired_ones():
-    assert messages.topic_options("kafka://one:9092,two:9092/snapshots") == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "subscribe": "snapshots",
-        "startingOffsets": "latest",
-        "failOnDataLoss": "false",
-    }
-    with pytest.raises(ValueError, match="SERVERS/TOPIC"):
-        messages.topic_options("kafka://one:9092")
-
-
-def test_topic_records_become_messages_with_distinct_ids(spark):
-    records = spark.createDataFrame(
-        [(partition, offset, at(offset), "é".encode()) for partition in (0, 1) for offset in (0, 1)],
-        "partition int, offset bigint, timestamp timestamp, value binary",
-    )
-    converted = tuples(messages.from_records(records))
-    assert len({row[0] for row in converted}) == 4
-    assert {row[1:] for row in converted} == {(at(0), "é"), (at(1), "é")}
-
-
 def test_an_outdated_page_rewrites_nothing(spark, feed, store, settings, reports):
     stored = frame(spark, "airports", [{"api_id": "x", "version": 1}, {"api_id": "y", "version": 1}])
 

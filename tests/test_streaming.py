@@ -2,6 +2,8 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from skytally.cli import JOBS
 from skytally.plans.statements import statement
 from skytally.sources.parquet_table import ParquetTable
 from skytally.streaming import aggregates, revised, watermarked
+from skytally.streaming.alerts import start_altitude_alerts
 from skytally.streaming.periods import Period
 from skytally.streaming.runner import await_all
 from tests import odd_rows
@@ -90,13 +93,28 @@ def test_a_late_row_joins_two_sessions_and_time_closes_them(positions, store, se
 def test_a_late_reading_withdraws_an_alert(positions, store, settings):
     def alerts(*readings):
         positions.send(position("a", seconds, baro_altitude=altitude) for seconds, altitude in readings)
-        await_all([revised.start_altitude_alerts(positions.stream(), store, settings)])
+        await_all([start_altitude_alerts(positions.stream(), store, settings)])
         return sorted(tuples(store.read("altitude_alerts").select("previous_time", "alert_time")))
 
     assert alerts((-5, 1000.0), (5, 1800.0)) == [(at(-5), at(5))]
     assert alerts((-1, 1400.0)) == []
     assert alerts((200_000, 1e9)) == [(at(5), at(200_000))]
     assert alerts((100_000, 1800.0)) == [(at(100_000), at(200_000))]
+    assert alerts((-90_000, -1e9), (5, 3000.0)) == [(at(-90_000), at(-5)), (at(-1), at(5)), (at(100_000), at(200_000))]
+
+
+def test_a_wild_altitude_does_not_make_later_batches_read_the_history(positions, store, settings):
+    def run(*readings):
+        positions.send(position("a", seconds, baro_altitude=altitude) for seconds, altitude in readings)
+        await_all([start_altitude_alerts(positions.stream(), store, settings)])
+
+    run((0, 900.0), (10, 1e12))
+    # The stored readings are corrupted on purpose, so that opening them would fail the job.
+    for path in store.read("altitude_readings").inputFiles():
+        Path(urlparse(path).path).write_text("unreadable")
+    run((900_000, 900.0))
+    alerts = store.read("altitude_alerts").select("previous_time", "alert_time")
+    assert sorted(tuples(alerts)) == [(at(0), at(10)), (at(10), at(900_000))]
 
 
 def test_a_signal_is_shown_at_once_and_completed_later(positions, store, settings):
