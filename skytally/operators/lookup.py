@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from skytally.workspace import materialize_and_measure
 
+# The session setting that says how large a measured table may be and still be broadcast, and its default.
+BROADCAST_SETTING = "spark.skytally.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
+# The default where Spark's own broadcasts are turned off. Even there, a list of countries is worth no shuffle.
+_CAUTIOUS_BROADCAST_BYTES = 64 * 2**10
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
-_RAREST_HOT_SHARE = 1e-3
+
+# Any rarer key holds under a thousandth of the rows, and is left to Spark's own handling of skewed joins.
+_MOST_HOT_KEYS = 1000
+
+# Pieces smaller than a task's fair share even out where several of them hash to one task.
+_PIECES_PER_TASK = 4
 
 
 class Lookup:
     """A table that is computed and measured once, to be joined on `keys` any number of times.
 
-    Up to `BROADCAST_BYTES` it is broadcast, and the large side is not shuffled. Beyond that, or if the
-    session has broadcasts turned off, both sides are shuffled and the large side's hot keys are salted.
-    Further `metrics` are computed in the same pass and kept in `measured`.
+    Up to the size in `BROADCAST_SETTING` it is broadcast, and the large side is not shuffled. Beyond that,
+    both sides are shuffled and the large side's hot keys are salted. Further `metrics` are computed in the
+    same pass and kept in `measured`.
     """
 
     def __init__(self, table: DataFrame, keys: list[str], **metrics: Column):
         self.keys = keys
         self.table, self.measured = materialize_and_measure(table, bytes=_total_bytes(table), **metrics)
-        turned_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.is_broadcast = not turned_off and self.measured["bytes"] <= BROADCAST_BYTES
+        self.is_broadcast = self.measured["bytes"] <= _broadcast_limit(table.sparkSession)
         self._table_keys = [f"_match_{key}" for key in keys]
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
@@ -48,19 +58,33 @@ class Lookup:
         return joined.drop(*self._table_keys)
 
     def _salted_join(self, rows: DataFrame, table: DataFrame, matches: list[Column], how: str) -> DataFrame:
-        """Spread the rows of each hot key over all tasks, and copy the table's rows for that key to each."""
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        row_key, table_key = F.xxhash64(*self.keys), F.xxhash64(*self._table_keys)
-        hot_share = max(_RAREST_HOT_SHARE, 0.5 / salts)
-        (hot,) = rows.select(row_key.alias("key")).freqItems(["key"], hot_share).first()
+        """Spread the rows of each hot key over several tasks, and copy the table's rows for that key to each."""
+        hot = _pieces_of_hot_keys(rows, F.xxhash64(*self.keys))
         if not hot:
             return rows.join(table, matches, how)
+        pieces_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+
+        def pieces(key: Column) -> Column:
+            return F.when(key.isin(*hot), pieces_by_key[key]).otherwise(1)
+
         # The input partition is the salt: it parts identical rows and, unlike a random one, survives a retry.
-        salt = F.when(row_key.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-        copies = F.explode(F.sequence(F.lit(0), F.when(table_key.isin(hot), salts - 1).otherwise(0)))
-        same_salt = F.col("_salt") == F.col("_copy")
-        joined = rows.withColumn("_salt", salt).join(table.withColumn("_copy", copies), [*matches, same_salt], how)
-        return joined.drop("_salt", "_copy")
+        salted = rows.withColumn("_salt", F.spark_partition_id() % pieces(F.xxhash64(*self.keys)))
+        copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), pieces(F.xxhash64(*self._table_keys)) - 1)))
+        return salted.join(copied, [*matches, F.col("_salt") == F.col("_copy")], how).drop("_salt", "_copy")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = _CAUTIOUS_BROADCAST_BYTES if turned_off else BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
+
+
+def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """Into how many pieces each frequent key must be cut, judged in one scan from a sketch of bounded size."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent, total = rows.agg(F.call_function("approx_top_k", key, F.lit(_MOST_HOT_KEYS)), F.count("*")).first()
+    pieces = {item: min(math.ceil(_PIECES_PER_TASK * tasks * count / total), tasks) for item, count in frequent}
+    return {item: count for item, count in pieces.items() if count > 1}
 
 
 def _total_bytes(table: DataFrame) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally import workspace
 from skytally.cli import JOBS
-from skytally.operators import lookup
-from skytally.operators.lookup import Lookup
+from skytally.operators.lookup import BROADCAST_SETTING, Lookup
 from skytally.sources.partitioning import BY_INGESTION_DATE
 from tests.support import data_folder, frame, position
 
@@ -83,13 +82,13 @@ def test_a_database_sends_only_the_newest_snapshot(spark, database, job, plan_of
     assert JOBS["last_hour_traffic"](spark, database.settings.url).agg(F.sum("aircraft")).first()[0] == 2
 
 
-def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_spread(spark, configure, monkeypatch, plan_of):
+def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_spread(spark, configure, plan_of):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     configure("spark.sql.adaptive.enabled", "false")
     table = spark.range(1000).selectExpr("id AS key", "repeat('x', 100) AS text")
     rows = spark.range(0, 24_000, numPartitions=8).selectExpr("array(7, NULL, id div 24)[int(id % 3)] AS key")
     assert Lookup(table, ["key"]).is_broadcast
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100_000)
+    configure(BROADCAST_SETTING, "100000")
     joined = Lookup(table, ["key"]).join(rows)
     assert "Broadcast" not in plan_of(joined)
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("text")).collect()
@@ -97,6 +96,11 @@ def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_spread(spark, co
     assert max(task[1] for task in tasks) < 7000
 
 
+def test_without_sparks_own_broadcasts_only_tiny_tables_are_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert [Lookup(spark.range(rows), ["id"]).is_broadcast for rows in (200, 20_000)] == [True, False]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert workspace.fresh_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from skytally.operators import encounters, graph, nearest, spatial
+from skytally.operators.lookup import BROADCAST_SETTING
 from tests import odd_rows
 from tests.support import assert_same_rows, at, frame, great_circle_km, position, tuples
 
@@ -89,10 +90,11 @@ def test_a_crowd_under_one_address_meets_its_neighbours_without_being_paired_wit
     )
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+@pytest.mark.parametrize("threshold", ["10000000", "-1"])
 def test_components_of_a_graph_spread_over_partitions(spark, configure, threshold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure(BROADCAST_SETTING, threshold)
     choose = random.Random(7)
     chain = choose.sample(range(-1000, 1000), 2000)
     star = [(5000, leaf) for leaf in range(4000, 4999)]
