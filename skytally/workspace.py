@@ -19,11 +19,11 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if configured:
-        if in_use is None or urlparse(configured).path not in in_use:
-            context.setCheckpointDir(configured)
-        return configured
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if in_use is None or urlparse(named).path not in in_use:
+            context.setCheckpointDir(named)
+        return named
     if in_use is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
@@ -65,10 +65,25 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows), observation.get
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are computed again."""
-    rows.persist()
+    # By default cached rows keep every shuffle partition, and each becomes a task and, if written, a tiny file.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

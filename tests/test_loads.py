@@ -61,6 +61,13 @@ def test_a_restart_brings_airports_and_runways_back_in_step(feed, target, settin
     assert column(target, "runways", "runway_api_id") == ["09", "27"]
 
 
+def test_a_small_batch_becomes_one_file_however_many_shuffle_partitions_there_are(feed, store, settings, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    feed.send(message(number, {"items": [airport_item(str(number), runways=["09"])]}) for number in range(50))
+    await_all([loads.start_airport_load(feed.stream(), store, settings)])
+    assert [len(store.read(name).inputFiles()) for name in ("airports", "runways")] == [1, 1]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, store):
     for name in "ab":
         feed = Feed(spark, tmp_path / name)
