@@ -21,7 +21,7 @@ from skytally.schemas import TABLES
 from skytally.session import build_session
 from skytally.sources.delivery import TargetUnreachable
 from skytally.sources.messages import stream_messages
-from skytally.sources.store import open_folder, open_store, read_table
+from skytally.sources.store import FolderStore, open_folder, open_store, read_table
 from skytally.streaming import aggregates, alerts, loads, revised, upserts, watermarked
 from skytally.streaming.runner import StreamSettings, await_all
 
@@ -97,7 +97,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     store = open_store(spark, options.data)
     for name in options.table or filter(store.has, TABLES):
-        store.read(name).createOrReplaceTempView(name)
+        may_be_divided = isinstance(store, FolderStore) and store.is_written(name)
+        rows = store.table(name).read_with_labels() if may_be_divided else store.read(name)
+        rows.createOrReplaceTempView(name)
     spark.sql(options.statement, args=dict(options.set)).show(options.rows, truncate=False)
 
 

@@ -23,7 +23,7 @@ from skytally.operators.tracks import CONTACT_GAP_SECONDS
 from skytally.workspace import materialize
 
 # The values that a stale report repeats.
-REPORTED = ["icao24", "callsign", "squawk", "latitude", "longitude", "baro_altitude", "velocity", "true_track"]
+_REPORTED = ["icao24", "callsign", "squawk", "latitude", "longitude", "baro_altitude", "velocity", "true_track"]
 
 # Each pass bridges longer silences. It searches farther, but only among the fixes that are still loose.
 _SILENCES = (40, 180, CONTACT_GAP_SECONDS)
@@ -52,8 +52,8 @@ def with_chains(reports: DataFrame) -> DataFrame:
     In each pass, every fix without a predecessor asks for the likeliest one that has no successor, and that
     one accepts the likeliest of those who ask. Connected components then name the chains.
     """
-    reports = reports.withColumn("node", F.xxhash64(*REPORTED, period_number("ingestion_time", HOUR)))
-    fixes = reports.groupBy("node", *REPORTED).agg(*span("ingestion_time"))
+    reports = reports.withColumn("node", F.xxhash64(*_REPORTED, period_number("ingestion_time", HOUR)))
+    fixes = reports.groupBy("node", *_REPORTED).agg(*span("ingestion_time"))
     fixes = fixes.select("icao24", "node", "latitude", "longitude", _fix("first_seen", "last_seen"))
     loose = materialize(fixes).withColumn("side", F.explode(F.lit(_SIDES)))
     links = []

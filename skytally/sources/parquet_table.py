@@ -140,6 +140,15 @@ class ParquetTable:
             raise FileNotFoundError(f"there is no table at {self.name}")
         return self._scan(version, version.folders_of(partitions))
 
+    def read_with_labels(self) -> DataFrame:
+        """All rows and, as text, their partition's label. A filter on that leaves other partitions unopened."""
+        version = self._current()
+        rows = self._scan(version, version.folders)
+        if version.partitioning is None:
+            return rows
+        path = F.col("_metadata.file_path") if version.folders else F.lit("")
+        return rows.withColumn(version.partitioning.name, F.regexp_extract(path, "=([^/]*)/[^/]*$", 1))
+
     def append(self, rows: DataFrame, delivery: Delivery | None = None, gather: bool = False) -> int:
         """Add rows. `gather` first brings each partition's rows together, which avoids many small files."""
         version = self._current()

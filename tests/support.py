@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -70,6 +71,12 @@ def write_tables(folder: Path, without: str | None = None, **tables: Iterable[di
     return str(folder)
 
 
+def spoil_files(rows: DataFrame) -> None:
+    """Corrupt the files behind some rows on purpose, so that a job which opens them fails."""
+    for path in rows.inputFiles():
+        Path(urlparse(path).path).write_text("unreadable")
+
+
 def query_duckdb(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from skytally.cli import JOBS, LIVE_TABLES, main
+from skytally.sources.partitioning import BY_INGESTION_DATE
 from tests.feeds import Feed, airport_item, message, snapshot
+from tests.support import YESTERDAY, reports_of, spoil_files
 
 
 def test_loaded_tables_can_be_queried_and_compacted(spark, tmp_path, store, capsys):
@@ -28,6 +30,15 @@ def test_loaded_tables_can_be_queried_and_compacted(spark, tmp_path, store, caps
     assert "|40|0|3|3|" in printed and "|101|" in printed
 
 
+def test_a_statement_opens_only_the_dates_that_it_asks_for(spark, store, capsys):
+    table = store.table("positions", BY_INGESTION_DATE)
+    table.append(reports_of(spark, ("old", -5), ("new", 5)))
+    spoil_files(table.read([YESTERDAY]))
+    statement = "SELECT icao24 FROM positions WHERE ingestion_date > :date"
+    assert main(["sql", statement, "--data", store.folder.path, "--set", f"date={YESTERDAY}"]) == 0
+    assert "|new " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("table", LIVE_TABLES)
 def test_every_live_table_can_be_kept_from_a_feed(spark, odd_data, tmp_path, store, table):
     feed = Feed(spark, tmp_path / "feed")

@@ -2,8 +2,6 @@
 
 import random
 from datetime import timedelta
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,6 +23,7 @@ from tests.support import (
     position,
     query_duckdb,
     records,
+    spoil_files,
     tuples,
     write_tables,
 )
@@ -109,9 +108,7 @@ def test_a_wild_altitude_does_not_make_later_batches_read_the_history(positions,
         await_all([start_altitude_alerts(positions.stream(), store, settings)])
 
     run((0, 900.0), (10, 1e12))
-    # The stored readings are corrupted on purpose, so that opening them would fail the job.
-    for path in store.read("altitude_readings").inputFiles():
-        Path(urlparse(path).path).write_text("unreadable")
+    spoil_files(store.read("altitude_readings"))
     run((900_000, 900.0))
     alerts = store.read("altitude_alerts").select("previous_time", "alert_time")
     assert sorted(tuples(alerts)) == [(at(0), at(10)), (at(10), at(900_000))]
