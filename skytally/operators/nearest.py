@@ -48,8 +48,8 @@ def nearest_within(
         cells = F.when(F.col("crowded"), boxes).otherwise(F.array("cell"))
         probes = crowded.join(probes).withColumn("cell", F.explode(cells))
 
-    distance = distance_km("site")
-    match = F.when(F.col("site").isNotNull(), F.struct(distance.alias("distance_km"), site_id))
+    distance = distance_km("_site")
+    match = F.when(F.col("_site").isNotNull(), F.struct(distance.alias("distance_km"), site_id))
     return (
         index.join(probes, where=distance <= radius_km)
         .groupBy(*points.columns)
@@ -70,7 +70,7 @@ def k_nearest(points: DataFrame, sites: DataFrame, site_id: str, k: int, crowd:
     candidates = materialize(as_sites(sites.drop("rank")).withColumn("cell", globe))
     boxed, boxes = _refine(probes, candidates, k, 1, k * crowd)
     met = Lookup(boxed, ["cell"]).join(probes.withColumn("cell", F.explode(boxes)), "inner")
-    measured = met.select(*points.columns, site_id, distance_km("site").alias("distance_km"))
+    measured = met.select(*points.columns, site_id, distance_km("_site").alias("distance_km"))
     ranked = first_per_key(measured, points.columns, ["distance_km", site_id], k)
     return ranked.select(*points.columns, F.col("rank").cast("bigint").alias("choice"), site_id, "distance_km")
 
@@ -109,7 +109,7 @@ def _contenders(inherited: DataFrame, k: int, width: float, crowd: int) -> DataF
     the two. `crowded` says whether the box inherited more than `crowd` candidates.
     """
     vector, square = F.col("vector"), F.col("square")
-    pairs = inherited.withColumn("vector", as_struct(unit_vector("site")))
+    pairs = inherited.withColumn("vector", as_struct(unit_vector("_site")))
     pairs = pairs.withColumn("square", squared_distance(vector, F.col("middle")))
     rivals = (
         first_per_key(pairs, ["box", "middle"], ["square"], crowd + 1)

@@ -50,8 +50,8 @@ def with_cells_in_reach(rows: DataFrame, radius_km: float, cell_km: float) -> Da
 
 
 def as_sites(rows: DataFrame) -> DataFrame:
-    """Move the coordinates of the side of a join that is searched into the struct `site`."""
-    return rows.withColumn("site", F.struct("latitude", "longitude")).drop("latitude", "longitude")
+    """Move the coordinates of the side of a join that is searched into the struct `_site`."""
+    return rows.withColumn("_site", F.struct("latitude", "longitude")).drop("latitude", "longitude")
 
 
 def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
@@ -65,7 +65,7 @@ def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
     places = sites.select("node", "latitude", "longitude").distinct()
     index = Lookup(as_sites(places.withColumnRenamed("node", "cell")), ["cell"])
     around = with_cells_in_reach(places, link_km, cell_km).where("cell > node")
-    links = index.join(around, "semi", where=distance_km("site") <= link_km).select("node", "cell")
+    links = index.join(around, "semi", where=distance_km("_site") <= link_km).select("node", "cell")
     return with_component(sites, links).withColumnRenamed("component", "cluster").drop("node")
 
 
