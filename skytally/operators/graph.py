@@ -83,6 +83,16 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
         found = known.where("hops IS NULL").select("node")
 
 
+def smallest_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """Within a task: for `count` nodes, the smallest that two rows of edge `ends` connect each with."""
+    root = np.arange(count)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _stars(edges: DataFrame) -> Lookup:
     """Each `node` with the `smallest` of its component, which is null for that smallest node itself."""
     edges = edges.toDF("child", "parent")
@@ -120,11 +130,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while held := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         edges = pa.Table.from_batches(held)
         nodes, ends = np.unique([edges["child"].to_numpy(), edges["parent"].to_numpy()], return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_connected(ends.reshape(2, -1), len(nodes))
         has_parent = nodes != nodes[root]
         yield pa.record_batch({"child": nodes[has_parent], "parent": nodes[root][has_parent]})
