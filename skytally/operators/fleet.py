@@ -28,7 +28,8 @@ def current_entries(aircraft_refs: DataFrame) -> DataFrame:
 
 def aircraft_details(aircraft_refs: DataFrame, columns: list[str]) -> Lookup:
     """Some columns of the current entries, for `with_details`."""
-    return Lookup(current_entries(aircraft_refs).select(F.col("icao24").alias("address"), *columns), ["address"])
+    entries = current_entries(aircraft_refs).select(F.col("icao24").alias("address"), *columns)
+    return Lookup(entries, ["address"], [aircraft_refs])
 
 
 def with_details(rows: DataFrame, details: Lookup) -> DataFrame:
@@ -40,7 +41,7 @@ def airline_names(airlines: DataFrame) -> Lookup:
     """`airline_name` by `airline_code`. Of several airlines with one code, an active one wins, then a named one."""
     preference = F.struct(~F.col("active").eqNullSafe(True), F.col("airline_name").isNull(), "airline_name")
     names = airlines.groupBy("airline_code").agg(F.min(preference)["airline_name"].alias("airline_name"))
-    return Lookup(names, ["airline_code"])
+    return Lookup(names, ["airline_code"], [airlines])
 
 
 def enrich(positions: DataFrame, aircraft_refs: DataFrame, airlines: DataFrame, countries: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def enrich(positions: DataFrame, aircraft_refs: DataFrame, airlines: DataFrame,
     )
     # The airline is added to the list, not to the positions, which saves the large table one join.
     operated = airline_names(airlines).join(entries.withColumn("airline_code", F.col("operator_code")))
-    details = Lookup(operated.drop("airline_code"), ["address"])
+    details = Lookup(operated.drop("airline_code"), ["address"], [aircraft_refs, airlines])
     return continents(countries).join(with_details(positions, details))
 
 

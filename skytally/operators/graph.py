@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.lookup import Lookup
-from skytally.workspace import materialize, write_aside
+from skytally.workspace import materialize, passes
 
 # A task holds this many Arrow batches of edges at a time: five million edges at Spark's default batch size.
 _BATCHES_PER_CONTRACTION = 500
@@ -96,20 +96,21 @@ def smallest_connected(ends: np.ndarray, count: int) -> np.ndarray:
 def _stars(edges: DataFrame) -> Lookup:
     """Each `node` with the `smallest` of its component, which is null for that smallest node itself."""
     edges = edges.toDF("child", "parent")
-    while True:
-        forest = write_aside(edges.mapInArrow(_contract, "child bigint, parent bigint"))
-        as_child = forest.select(F.col("child").alias("node"), "parent")
-        as_parent = forest.select(F.col("parent").alias("node"))
-        neighbours = (
-            as_child.unionByName(as_parent, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("parent").alias("smallest"), F.count("*").alias("links"))
-        )
-        # Once every node that has a parent has no other link, each component is one star around its root.
-        nodes = Lookup(neighbours, ["node"], unsettled=F.count(F.when(F.col("links") > 1, F.col("smallest"))))
-        if not nodes.measured["unsettled"]:
-            return nodes
-        edges = _small_star(_large_star(forest, nodes)).distinct()
+    with passes(edges.sparkSession) as write_aside:
+        while True:
+            forest = write_aside(edges.mapInArrow(_contract, "child bigint, parent bigint"))
+            as_child = forest.select(F.col("child").alias("node"), "parent")
+            as_parent = forest.select(F.col("parent").alias("node"))
+            neighbours = (
+                as_child.unionByName(as_parent, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.min("parent").alias("smallest"), F.count("*").alias("links"))
+            )
+            # Once every node that has a parent has no other link, each component is one star around its root.
+            nodes = Lookup(neighbours, ["node"], unsettled=F.count(F.when(F.col("links") > 1, F.col("smallest"))))
+            if not nodes.measured["unsettled"]:
+                return nodes
+            edges = _small_star(_large_star(forest, nodes)).distinct()
 
 
 def _large_star(edges: DataFrame, nodes: Lookup) -> DataFrame:

@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 2000
 def continents(countries: DataFrame) -> Lookup:
     """`continent` by `origin_country`."""
     names = countries.groupBy(F.col("country_name").alias("origin_country"))
-    return Lookup(names.agg(F.min("continent").alias("continent")), ["origin_country"])
+    return Lookup(names.agg(F.min("continent").alias("continent")), ["origin_country"], [countries])
 
 
 def active_by_country(positions: DataFrame) -> DataFrame:

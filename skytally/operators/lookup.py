@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -19,6 +20,9 @@ BROADCAST_BYTES = 64 * 2**20
 # The default where Spark's own broadcasts are turned off. Even there, a list of countries is worth no shuffle.
 _CAUTIOUS_BROADCAST_BYTES = 64 * 2**10
 
+# Distinct rows take at most so many times the memory that they take in Parquet.
+_MOST_COMPRESSION = 100
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -35,13 +39,24 @@ class Lookup:
     Up to the size in `BROADCAST_SETTING` it is broadcast, and the large side is not shuffled. Beyond that,
     both sides are shuffled and the large side's hot keys are salted. Further `metrics` are computed in the
     same pass and kept in `measured`.
+
+    A table that holds no more than the tables it is `reduced_from` needs no measuring where their files are small.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str], **metrics: Column):
+    def __init__(self, table: DataFrame, keys: list[str], reduced_from: Sequence[DataFrame] = (), **metrics: Column):
         self.keys = keys
-        self.table, self.measured = materialize_and_measure(table, bytes=_total_bytes(table), **metrics)
-        self.is_broadcast = self.measured["bytes"] <= _broadcast_limit(table.sparkSession)
         self._table_keys = [f"_match_{key}" for key in keys]
+        self._hot_keys: dict[int, dict[int, int]] = {}
+        limit = _broadcast_limit(table.sparkSession)
+        if reduced_from and not metrics and _MOST_COMPRESSION * sum(map(_stored_bytes, reduced_from)) <= limit:
+            self.table, self.measured, self.is_broadcast = table, {}, True
+        else:
+            self.table, self.measured = materialize_and_measure(table, bytes=_total_bytes(table), **metrics)
+            self.is_broadcast = self.measured["bytes"] <= limit
+
+    def pinned(self) -> Lookup:
+        """This table as it is now, for a job that may outlive the files that it comes from."""
+        return self if self.measured else Lookup(self.table, self.keys)
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """`rows` with the table's other columns, matched on equal keys and, if given, on `where`."""
@@ -59,8 +74,10 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, table: DataFrame, matches: list[Column], how: str) -> DataFrame:
         """Spread the rows of each hot key over several tasks, and copy the table's rows for that key to each."""
-        hot = _pieces_of_hot_keys(rows, F.xxhash64(*self.keys))
-        if not hot:
+        keys = rows.select(*self.keys)
+        if (plan := keys.semanticHash()) not in self._hot_keys:
+            self._hot_keys[plan] = _pieces_of_hot_keys(keys, F.xxhash64(*self.keys))
+        if not (hot := self._hot_keys[plan]):
             return rows.join(table, matches, how)
         pieces_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
 
@@ -79,6 +96,13 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
+def _stored_bytes(table: DataFrame) -> float:
+    """The size that Spark's statistics give a table in files; infinite for any other."""
+    if not table.inputFiles():
+        return math.inf
+    return float(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Into how many pieces each frequent key must be cut, judged in one scan from a sketch of bounded size."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

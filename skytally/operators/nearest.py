@@ -19,7 +19,7 @@ from skytally.functions.geo import EARTH_RADIUS_KM, as_struct, distance_km, squa
 from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import first_per_key
 from skytally.operators.spatial import as_sites, grid_cell, with_cells_in_reach
-from skytally.workspace import materialize, materialize_and_measure, write_aside
+from skytally.workspace import materialize, materialize_and_measure, passes
 
 # A cell or box with more candidates than this is divided further.
 CROWD = 200
@@ -84,21 +84,22 @@ def _refine(probes: DataFrame, candidates: DataFrame, k: int, first_depth: int,
     site_columns = [name for name in candidates.columns if name != "cell"]
     occupied = materialize(probes.select("cell", "latitude", "longitude").distinct())
     nested, settled = [F.col("cell")], []
-    for depth in range(first_depth, _DEEPEST + 1):
-        width = 2 / 4**depth
-        middle = as_struct({axis: (F.floor(at / width) + 0.5) * width for axis, at in unit_vector().items()})
-        nested.append(F.xxhash64("cell", middle))
-        boxes = occupied.select(nested[-2].alias("cell"), nested[-1].alias("box"), middle.alias("middle")).distinct()
-        inherited = Lookup(boxes, ["cell"]).join(candidates, "inner")
-        kept, measured = materialize_and_measure(
-            _contenders(inherited, k, width, crowd).select(F.col("box").alias("cell"), *site_columns, "crowded"),
-            crowded=F.bool_or("crowded"),
-        )
-        if not measured["crowded"] or depth == _DEEPEST:
-            settled.append(kept)
-            break
-        settled.append(kept.where("NOT crowded"))
-        candidates = write_aside(kept.where("crowded").drop("crowded"))
+    with passes(probes.sparkSession) as write_aside:
+        for depth in range(first_depth, _DEEPEST + 1):
+            width = 2 / 4**depth
+            middle = as_struct({axis: (F.floor(at / width) + 0.5) * width for axis, at in unit_vector().items()})
+            nested.append(F.xxhash64("cell", middle))
+            boxes = occupied.select(nested[-2].alias("cell"), nested[-1].alias("box"), middle.alias("middle")).distinct()
+            inherited = Lookup(boxes, ["cell"]).join(candidates, "inner")
+            kept, measured = materialize_and_measure(
+                _contenders(inherited, k, width, crowd).select(F.col("box").alias("cell"), *site_columns, "crowded"),
+                crowded=F.bool_or("crowded"),
+            )
+            if not measured["crowded"] or depth == _DEEPEST:
+                settled.append(kept)
+                break
+            settled.append(kept.where("NOT crowded"))
+            candidates = write_aside(kept.where("crowded").drop("crowded"))
     return reduce(DataFrame.unionByName, settled).drop("crowded"), F.array(*nested[1:])
 
 

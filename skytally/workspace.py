@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -12,12 +14,18 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from skytally.sources.folder import Folder
 
 T = TypeVar("T")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session without separate executors may leave it unset. It gets a folder that goes when the program ends.
+    """
     context = spark.sparkContext
     named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if named:
@@ -25,9 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(named)
         return named
     if in_use is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skytally-"))
+        own = tempfile.mkdtemp(prefix="skytally-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -39,18 +49,31 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # Told that the rows already lie in one partition, Spark groups and joins them without any exchange.
+    return saved.coalesce(1) if saved._jdf.queryExecution().toRdd().getNumPartitions() == 1 else saved
 
 
-def write_aside(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for a loop in which each pass joins the result of the last with itself.
+@contextmanager
+def passes(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for a loop in which each pass joins the result of the last with itself.
 
     A checkpoint inherits the optimizer's size estimate, which such a join squares. After a dozen passes,
     multiplying those numbers takes longer than the work. A written table starts again from its real size.
+    The tables are removed at the end of the block.
     """
-    path = fresh_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, shared_folder(spark))
+    own = folder.new_name("passes")
+
+    def write_aside(rows: DataFrame) -> DataFrame:
+        path = folder.child(f"{own}/{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield write_aside
+    finally:
+        folder.discard(own)
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -65,6 +88,12 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows), observation.get
 
 
+def materialize_compactly(rows: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
+    """Materialize narrow rows, and let later steps read them in no more tasks than their number calls for."""
+    saved, measured = materialize_and_measure(rows, count=F.count("*"))
+    return saved.coalesce(measured["count"] // rows_per_task + 1)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's settings for the length of a block."""
