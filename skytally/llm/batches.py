@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,23 @@ def slices(*columns: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by integer keys so that none ends inside a group. Groups must be bounded."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        last = group_slices(rows, keys)[-1]
+        yield rows[: last.start]
+        waiting = [rows[last]]
+    yield from waiting
+
+
+def group_slices(batch: pa.RecordBatch, keys: Sequence[str]) -> list[slice]:
+    """The runs of rows with equal integer keys."""
+    starts = run_starts(*(batch[key].to_numpy() for key in keys))
+    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(batch)])]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

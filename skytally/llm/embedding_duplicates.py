@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import owners, run_starts
+from skytally.llm.batches import group_slices, owners, whole_groups
 from skytally.llm.cap_filters import ProductCodes
 from skytally.llm.columns import digest, once
 from skytally.operators.graph import smallest_connected, with_component
 from skytally.operators.lookup import Lookup
-from skytally.workspace import materialize
+from skytally.operators.tiles import TILE, in_tiles
+from skytally.workspace import materialize, materialize_compactly
 
-_TILE = ["space", "cap", "low", "high"]
+_TILE = ["space", "cap", *TILE]
 
 # Keeps rounding from letting a pair below the threshold into a clique.
 _CLIQUE_MARGIN = 1e-9
@@ -51,15 +51,14 @@ def link_embeddings(
     largest = originals.groupBy("space", F.size("unit").alias("dimension")).count().groupBy("dimension").max("count")
     codes = {size: ProductCodes.design(size, count, threshold, recall, seed) for size, count in largest.collect()}
     neighbours = materialize(originals.join(_shared_caps(originals, codes), "node"))
-    neighbours = _with_cliques(neighbours, threshold, block_rows)
+    neighbours = materialize(_with_cliques(neighbours, threshold, block_rows))
 
-    compared = (
-        _tiles(neighbours, block_rows)
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-        .mapInArrow(lambda batches: _compare_tiles(batches, threshold), "node bigint, links bigint, root bigint")
-    )
-    found = materialize(compared.unionByName(_clique_links(neighbours)))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_links_within_tiles(batch, threshold) for batch in whole_groups(batches, _TILE))
+
+    tiles = _tiles(neighbours, block_rows).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    compared = tiles.mapInArrow(compare, "node bigint, links bigint, root bigint")
+    found = materialize_compactly(compared.unionByName(_clique_links(neighbours)))
     counts = Lookup(found.groupBy("node").agg(F.sum("links").alias("n_links")), ["node"])
     linked = with_component(counts.join(vectors.select("vec_id", "node", "copies")), found.select("node", "root"))
     return linked.select(
@@ -157,53 +156,16 @@ def _clique_links(vectors: DataFrame) -> DataFrame:
 
 
 def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once per tile, a pair of blocks `low` and `high` of a cap, with the `earlier` caps that hold it.
-
-    A cap's largest clique is its core and has the last blocks, which are never paired with each other.
-    """
+    """Each vector once per tile of each of its caps, with the `earlier` caps that hold it."""
     entries = vectors.select("*", F.posexplode("caps").alias("place", "cap"))
-    crowded = (
-        entries.groupBy("cap", "clique")
-        .count()
-        .groupBy("cap")
-        .agg(
-            F.sum("count").alias("size"),
-            F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))).alias("core"),
-        )
-        .where(F.col("size") > block_rows)
-    )
-    in_core = F.coalesce("core.count", F.lit(0))
-    loose_blocks = F.coalesce(F.ceil((F.col("size") - in_core) / block_rows), F.lit(1))
-    core_blocks = F.ceil(in_core / block_rows)
-    is_core, noise = F.col("clique") == F.col("core.clique"), F.xxhash64("node")
-    block = F.when(is_core, loose_blocks + F.pmod(noise, core_blocks)).otherwise(F.pmod(noise, loose_blocks))
-    partners = F.when(is_core, loose_blocks).otherwise(loose_blocks + core_blocks)
     return (
-        Lookup(crowded, ["cap"])
-        .join(entries)
-        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
-        .withColumn("block", block)
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .withColumns({"group": F.coalesce("clique", noise), "earlier": F.slice("caps", 1, F.col("place"))})
+        in_tiles(entries, ["cap"], "clique", F.xxhash64("node"), block_rows)
+        .withColumn("group", F.coalesce("clique", F.xxhash64("node")))
+        .withColumn("earlier", F.slice("caps", 1, F.col("place")))
         .select(*_TILE, "block", "node", "copies", "group", "unit", "earlier")
     )
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Compare the tiles of sorted rows. A batch's last tile may go on in the next, and waits for it."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        last = _tile_starts(rows)[-1]
-        yield _links_within_tiles(rows[:last], threshold)
-        waiting = [rows[last:]]
-    yield from (_links_within_tiles(rows, threshold) for rows in waiting)
-
-
-def _tile_starts(rows: pa.RecordBatch) -> list[int]:
-    return run_starts(*(rows[name].to_numpy() for name in _TILE)).tolist()
-
-
 def _links_within_tiles(rows: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """For each vector with links in a tile, their number and the first vector that they connect it with there.
 
@@ -216,8 +178,8 @@ def _links_within_tiles(rows: pa.RecordBatch, threshold: float) -> pa.RecordBatc
         (rows[name].values.to_numpy(), rows[name].offsets.to_numpy()) for name in ("unit", "earlier")
     )
     found = [np.empty((3, 0), np.int64)]
-    for start, end in pairwise([*_tile_starts(rows), len(rows)]):
-        tile = slice(start, end)
+    for tile in group_slices(rows, _TILE):
+        start, end = tile.start, tile.stop
         vectors = units[unit_offsets[start] : unit_offsets[end]].reshape(end - start, -1)
         linked = np.triu(vectors @ vectors.T >= threshold, 1) & (group[tile, None] != group[tile])
         if low[start] != high[start]:
