@@ -7,7 +7,7 @@ quartiles of its own group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
 _QUARTILES = {"lower": 0.25, "upper": 0.75}
+_START_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -154,26 +155,40 @@ def _group(*names: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a repeated window. Only a text in which two windows hash alike has its windows sorted."""
+    """How many words lie in a window that occurs more than once.
+
+    Sorted hashes, with each window's start in their low bits, find the windows that may have a twin. Only those are
+    then compared as text.
+    """
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
+    def window(values: Column, start: Column) -> list[Column]:
+        return [F.get(values, start + step) for step in range(REPEAT_WINDOW)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"])
+    def hashed(hashes: Column) -> Column:
+        return F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(hashes, start)), _START_BITS) + start)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(words, start)).alias("text"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
         fresh = F.transform(ordered, lambda start, at: F.least(start - F.get(ordered, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    texts = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(once(once(F.sort_array(texts), repeated_starts), covered))
-    )
+    entries = once(F.transform(words, lambda word: F.xxhash64(word)), hashed)
+    suspects = _with_twins(entries, lambda entry: F.shiftright(entry, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["text"])
+    return F.when(F.size(words) > REPEAT_WINDOW, once(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by their key first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return once(F.sort_array(values), twins)
