@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise, product
+from itertools import cycle, islice, pairwise, product
 from random import Random
 
 import numpy as np
@@ -57,7 +57,7 @@ def standard_model() -> LicenseModel:
 
 
 def train(
-    wordings: Mapping[str, Sequence[str]], lookalikes: Sequence[str], examples_per_family: int = 200, seed: int = 0
+    wordings: Mapping[str, Sequence[str]], lookalikes: Sequence[str], examples_per_family: int = 300, seed: int = 0
 ) -> LicenseModel:
     """Fit on three quarters of the examples, and calibrate on the others.
 
@@ -103,9 +103,7 @@ def _examples(
 
     examples = []
     for family, group in phrases.items():
-        # The few long notices count as much as the many short sentences.
-        shares = [len(words) ** 2 for words in group]
-        for words in [*group, *group, *random.choices(group, shares, k=count)]:
+        for words in islice(cycle(group), max(count, len(group))):
             reserves = family != RESERVED and random.random() < 0.15
             examples.append((family, words_of(NOTICES[RESERVED][0]) * reserves + worn(words)))
     examples += [(UNKNOWN, worn(words)) for words in random.choices(lookalikes or [[]], k=2 * count)]
