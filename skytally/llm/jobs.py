@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,5 +129,10 @@ def surrogate_secret() -> str:
     return _PUBLIC_SECRET
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement of that name, which says independently of the Spark code what a job must return."""
+    return (resources.files("skytally.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
