@@ -27,7 +27,7 @@ STOP_WORDS = ("", *"a an and are as at be by for in is it of on or that the this
 # Stands for any word that no template holds.
 _OTHER_WORD = "?"
 
-_STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 150, 4.0, 0.9, 2e-5
+_STEPS, _LEARNING_RATE, _MOMENTUM, _PENALTY = 250, 2.0, 0.95, 2e-5
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def train(
 ) -> LicenseModel:
     """Fit on three quarters of the examples, and calibrate on the others.
 
-    The unknown class learns from `lookalikes` and from the templates' own words in random order. Calibration finds
+    The unknown class learns from `lookalikes` and from the templates' own words, out of order. Calibration finds
     the temperature and the offset of the unknown class under which the held-back examples are likeliest.
     """
     classes = [UNKNOWN, *wordings]
@@ -95,9 +95,9 @@ def _examples(
         return random.choices(words + [_OTHER_WORD] * (len(words) + 1), k=random.randint(0, most))
 
     def worn(words: Sequence[str]) -> list[str]:
-        losses = 0.1 if len(words) > 8 else 0.0
-        kept = [word for word in words if random.random() >= losses]
-        if random.random() < 0.3:
+        # A word that only one family uses may be all that tells two notices apart, and so it stays.
+        kept = [word for word in words if len(words) <= 8 or families[word] == 1 or random.random() >= 0.1]
+        if len(kept) > 3 and random.random() < 0.3:
             kept.insert(random.randint(0, len(kept)), _OTHER_WORD)
         return [*prose(common, 8), *kept, *prose(common, 8)]
 
@@ -108,6 +108,10 @@ def _examples(
             examples.append((family, words_of(NOTICES[RESERVED][0]) * reserves + worn(words)))
     examples += [(UNKNOWN, worn(words)) for words in random.choices(lookalikes or [[]], k=2 * count)]
     examples += [(UNKNOWN, prose(vocabulary, random.choice([4, 20, 80]))) for _ in range(2 * count)]
+    longer = [words for group in phrases.values() for words in group if len(words) > 3]
+    for words in islice(cycle(longer), 2 * count):
+        apart = [it for word in random.sample(words, 4) for it in (word, _OTHER_WORD)]
+        examples.append((UNKNOWN, apart))
     random.shuffle(examples)
     return examples
 
