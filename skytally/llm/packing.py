@@ -62,25 +62,23 @@ class Tiers:
     def steps(self, lengths: Sequence[int]) -> Iterator[tuple[int, list[Window]]]:
         """The context size and the windows of every step for documents of these lengths.
 
-        From the longest tier down, a tier takes the pieces that are too long for the next, packs them by best fit
-        and fills its gaps with shorter pieces. It keeps only whole steps and hands the rest down. Windows are
-        grouped into steps in order of attention cost, the sum of their pieces' squared lengths.
+        A piece belongs to the shortest tier that holds it. From the longest tier down, windows are opened with the
+        tier's own pieces and filled up with shorter ones. A tier makes only whole steps and hands the rest down.
+        Windows are grouped into steps in order of attention cost, the sum of their pieces' squared lengths.
         """
         sizes = sorted(set(self.sizes), reverse=True)
-        spare = [Piece(length, document, 0) for document, length in enumerate(lengths)]
+        pieces = [Piece(length, document, 0) for document, length in enumerate(lengths)]
+        left = sum(lengths)
         for size, next_size in zip(sizes, [*sizes[1:], 0]):
-            pieces = sorted(part for piece in spare for part in _cut_to_fit(piece, size))
-            border = bisect_right(pieces, next_size, key=_length)
-            windows = sorted(_best_fit(pieces[border:], size), key=_tokens, reverse=True)
-            if next_size:
-                count = min(len(windows), _tokens(pieces) // size) // self.replicas * self.replicas
-            else:
-                count = -(-_tokens(pieces) // size)
-            spare = sorted(pieces[:border] + [piece for window in windows[count:] for piece in window])
-            windows = windows[:count]
-            _fill_gaps(windows, spare, size, self.slack if next_size and size == sizes[0] else 0)
+            pieces, windows = sorted(part for piece in pieces for part in _cut_to_fit(piece, size)), []
+            while pieces:
+                wants_step = pieces[-1].length > next_size and (left >= size * self.replicas or not next_size)
+                if len(windows) % self.replicas == 0 and not wants_step:
+                    break
+                windows.append(_take_window(pieces, size, self.slack if next_size and size == sizes[0] else 0))
+                left -= sum(map(_length, windows[-1]))
             windows.sort(key=lambda window: sum(piece.length**2 for piece in window), reverse=True)
-            for first in range(0, count, self.replicas):
+            for first in range(0, len(windows), self.replicas):
                 yield size, windows[first : first + self.replicas]
 
 
@@ -144,10 +142,6 @@ def _placements(tiers: Tiers, lengths: list[int], first_id: int) -> Iterator[tup
             sequence += 1
 
 
-def _tokens(pieces: Sequence[Piece]) -> int:
-    return sum(map(_length, pieces))
-
-
 def _cut_to_fit(piece: Piece, size: int) -> Iterator[Piece]:
     while piece.length > size:
         head, piece = piece.cut(size)
@@ -155,37 +149,27 @@ def _cut_to_fit(piece: Piece, size: int) -> Iterator[Piece]:
     yield piece
 
 
-def _best_fit(ascending: Sequence[Piece], size: int) -> list[Window]:
-    """Put each piece, the longest first, into the window that it leaves the least room in."""
-    windows: list[Window] = []
-    gaps: list[tuple[int, int]] = []
-    for piece in reversed(ascending):
-        tightest = bisect_left(gaps, (piece.length, 0))
-        if tightest == len(gaps):
-            gap, number = size, len(windows)
-            windows.append([])
+def _take_window(pieces: list[Piece], size: int, slack: int) -> Window:
+    """Fill a window from sorted pieces: with whole ones while any fit, and then with the head of the longest."""
+    window, gap = [], size
+    while pieces and (gap > slack or gap >= pieces[0].length):
+        if gap >= pieces[0].length:
+            piece = pieces.pop(_best_fit(pieces, gap))
         else:
-            gap, number = gaps.pop(tightest)
-        windows[number].append(piece)
-        if gap > piece.length:
-            insort(gaps, (gap - piece.length, number))
-    return windows
-
-
-def _fill_gaps(windows: Sequence[Window], spare: list[Piece], size: int, slack: int) -> None:
-    """Move pieces from the sorted `spare` into the windows: whole ones where any fit, and only then cut ones."""
-    gaps = []
-    for window in windows:
-        gap = size - _tokens(window)
-        while fitting := bisect_right(spare, gap, key=_length):
-            window.append(spare.pop(fitting - 1))
-            gap -= window[-1].length
-        gaps.append(gap)
-    for window, gap in zip(windows, gaps):
-        while gap > slack and spare:
-            piece = spare.pop()
-            if piece.length > gap:
-                piece, rest = piece.cut(gap)
-                insort(spare, rest)
-            window.append(piece)
-            gap -= piece.length
+            piece, rest = pieces.pop().cut(gap)
+            insort(pieces, rest)
+        window.append(piece)
+        gap -= piece.length
+    return window
+
+
+def _best_fit(pieces: Sequence[Piece], gap: int) -> int:
+    """The place of the longest piece that fits, unless it leaves a useless gap where two others would leave none."""
+    longest = place = bisect_right(pieces, gap, key=_length) - 1
+    if 0 < gap - pieces[longest].length < pieces[0].length:
+        while place > 0 and 2 * pieces[place].length >= gap:
+            partner = bisect_left(pieces, gap - pieces[place].length, key=_length)
+            if partner < place and pieces[partner].length + pieces[place].length == gap:
+                return place
+            place = bisect_left(pieces, pieces[place].length, key=_length) - 1
+    return longest
