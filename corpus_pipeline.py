@@ -37,7 +37,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets."""
-    return _with_new_text(replace_entities(docs.select("text", F.struct("*").alias("original")), jobs.surrogate_secret()))
+    texts = docs.select("text", F.struct("*").alias("original"))
+    return _with_new_text(replace_entities(texts, jobs.surrogate_secret()))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

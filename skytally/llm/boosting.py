@@ -6,6 +6,7 @@ It is fitted on a bounded sample of dense features, and is a handful of arrays t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -74,7 +75,7 @@ class CalibratedForest:
     chances: np.ndarray
 
     @staticmethod
-    def fit(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, settings: Boosting = Boosting()) -> CalibratedForest:
+    def fit(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, settings: Boosting = Boosting()) -> Self:
         """Calibrate on each fold's margins under trees that have not seen it. Without rows, every chance is 0."""
         held_back = np.zeros(len(rows))
         for fold in np.unique(folds):

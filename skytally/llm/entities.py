@@ -81,7 +81,8 @@ def mention_pattern(text: Column) -> Column:
     )
     # In descending order a double name stands before its first half, and so is tried first.
     names = F.array_join(F.sort_array(parts, asc=False), "|")
-    choice = once(names, lambda any_of: F.concat(F.lit(r"(?=\p{Lu})(?:"), F.nullif(any_of, F.lit("")), F.lit("|"), F.upper(any_of), F.lit(")")))
+    spellings = once(names, lambda any_of: F.when(any_of != "", F.concat_ws("|", any_of, F.upper(any_of))))
+    choice = F.concat(F.lit(r"(?=\p{Lu})(?:"), spellings, F.lit(")"))
     fixed = rf"{_any_of(_WORD_FORMS)}|(?=[\d+(])(?:{_any_of(_NUMBER_FORMS)})"
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(fixed), choice), F.lit(f"){_END}"))
 
@@ -99,7 +100,8 @@ def mentions(texts: DataFrame, key: str) -> DataFrame:
         whole = f"^({form.prefix})(?:{form.value})$"
         return F.when(mention.rlike(whole), F.array(F.lit(form.kind), F.regexp_extract(mention, whole, 1)))
 
-    identity = F.when(kind.isin(*GROUPED), F.translate(value, SEPARATORS, "")).when(kind.isin(*CASELESS), F.lower(value))
+    identity = F.when(kind.isin(*GROUPED), F.translate(value, SEPARATORS, ""))
+    identity = identity.when(kind.isin(*CASELESS), F.lower(value))
     is_sound = (
         F.when(kind == "card", (value == F.col("identity")) | (luhn_sum(F.col("identity")) == 0))
         .when(kind == "iban", account_remainder(F.col("identity")) == 1)

@@ -76,7 +76,9 @@ class Vocabulary:
 
     def fallback(self, character: int) -> list[int]:
         """The ids for a character that is no piece: its bytes, or the unknown id if the model has none."""
-        return [self._byte_ids[byte] for byte in chr(character).encode()] if self._byte_ids else [self._processor.unk_id()]
+        if not self._byte_ids:
+            return [self._processor.unk_id()]
+        return [self._byte_ids[byte] for byte in chr(character).encode()]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for a null list, or one with a null or an id that the model lacks."""
@@ -126,7 +128,8 @@ class Lattice:
         """Continue each text's beginning, a list of edges, at random to its end. All words advance together."""
         starts, ends = self._text_bounds[:-1], self._text_bounds[1:]
         resume = np.array([
-            end if edges is None else start + self._length[edges].sum() for edges, start, end in zip(beginnings, starts, ends)
+            end if edges is None else start + self._length[edges].sum()
+            for edges, start, end in zip(beginnings, starts, ends)
         ])
         place = np.maximum(self._bounds[:-1], resume[self._text_of_word])
         words = np.flatnonzero(place < self._bounds[1:])

@@ -40,8 +40,8 @@ def scan_licenses(
     notices = classify_paragraphs(documents, model).where(
         (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
     )
-    details = ["family", "paragraph", "probability", "template", "similarity"]
-    merit = F.struct(F.col("family") != RESERVED, "probability", -F.col("paragraph"), F.struct(*details).alias("notice"))
+    notice = F.struct("family", "paragraph", "probability", "template", "similarity").alias("notice")
+    merit = F.struct(F.col("family") != RESERVED, "probability", -F.col("paragraph"), notice)
     found = notices.groupBy("doc_id").agg(
         F.max(merit)["notice"].alias("best"), F.sort_array(F.collect_set("family")).alias("families")
     )
@@ -64,7 +64,8 @@ def classify_paragraphs(documents: DataFrame, model: LicenseModel | None = None)
     """
     model, spark = model or standard_model(), documents.sparkSession
     weights = [
-        {"gram": gram, "weights": [round(weight / _SCORE_UNIT) for weight in row]} for gram, row in model.weights.items()
+        {"gram": gram, "weights": [round(weight / _SCORE_UNIT) for weight in row]}
+        for gram, row in model.weights.items()
     ]
     templates = [
         {"family": family, "templates": [{"template": text, "pairs": pairs} for text, pairs in group.items() if pairs]}
@@ -107,7 +108,8 @@ def _grams(documents: DataFrame, vocabulary: Collection[str]) -> DataFrame:
 
     def grams(words: Column, single: Column) -> Column:
         paired = once(F.filter(words, lambda word: ~word.isin(*STOP_WORDS)), pairs)
-        return F.when(F.size(single) > 1, once(paired, lambda found: F.when(F.size(found) > 0, F.concat(single, found))))
+        both = once(paired, lambda found: F.when(F.size(found) > 0, F.concat(single, found)))
+        return F.when(F.size(single) > 1, both)
 
     split = F.split(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), SEPARATORS)
     listed = once(split, lambda words: once(among(words, known_words), lambda single: grams(words, single)))
@@ -141,4 +143,5 @@ def _comparison(template: Column) -> Column:
 
 def _table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A small constant table that is part of the plan itself, so executors need no Python to read it."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

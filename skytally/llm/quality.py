@@ -117,7 +117,8 @@ def limits(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.
     lower, upper = (trust * F.col(name) + (1 - trust) * F.col("language")[name] for name in _QUARTILES)
 
     def setting(name: str) -> Column:
-        return F.create_map(*(F.lit(item) for rule in rules for item in (rule.name, getattr(rule, name))))[F.col("rule")]
+        entries = (F.lit(item) for rule in rules for item in (rule.name, getattr(rule, name)))
+        return F.create_map(*entries)[F.col("rule")]
 
     margin = reach * F.greatest(upper - lower, setting("least_spread"))
     low, high = F.when(setting("low"), lower - margin), F.when(setting("high"), upper + margin)

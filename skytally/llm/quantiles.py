@@ -39,4 +39,5 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
     reached = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
     value = F.when(F.col("bucket") == _ZERO_BUCKET, 0.0).otherwise(2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1))
     picked = (F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items())
-    return merge(sketches, keys).withColumn("reached", reached).groupBy(*keys).agg(F.sum("count").alias("count"), *picked)
+    ranked = merge(sketches, keys).withColumn("reached", reached)
+    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *picked)

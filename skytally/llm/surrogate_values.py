@@ -34,7 +34,7 @@ def candidate(secret: str, kind: Column, identity: Column, attempt: Column) -> C
         return (
             F.when(attempt >= _FORMED_ATTEMPTS, F.format_string("<%s:%s>", kind, F.left(noise, F.lit(24))))
             .when(kind == "name", _name(identity, noise, attempt))
-            .when(kind == "email", F.concat(F.regexp_replace(random, r"[^.]+$", ""), F.substring_index(identity, ".", -1)))
+            .when(kind == "email", _email(identity, random))
             .when(kind == "card", _card(identity, random))
             .when(kind == "iban", _account(identity, random))
             .when(kind == "ssn", _social_security_number(noise))
@@ -93,6 +93,11 @@ def _scrambled(kind: Column, identity: Column, noise: Column) -> Column:
     return F.array_join(once(kind.isin("secret", "ipv6") & identity.rlike(r"^[\p{XDigit}:-]+$"), all_replaced), "")
 
 
+def _email(identity: Column, random: Column) -> Column:
+    """Only the top-level domain stays."""
+    return F.concat(F.regexp_replace(random, r"[^.]+$", ""), F.substring_index(identity, ".", -1))
+
+
 def _card(identity: Column, random: Column) -> Column:
     """The card's network digit, random ones, and the check digit that goes with them."""
     body = F.concat(F.left(identity, F.lit(1)), F.substr(random, F.lit(3)))
@@ -102,7 +107,8 @@ def _card(identity: Column, random: Column) -> Column:
 def _account(identity: Column, random: Column) -> Column:
     """The account's country, check digits, and a random national part."""
     country, national = F.left(identity, F.lit(2)), F.substr(random, F.lit(5))
-    return F.format_string("%s%02d%s", country, 98 - account_remainder(F.concat(country, F.lit("00"), national)), national)
+    check = 98 - account_remainder(F.concat(country, F.lit("00"), national))
+    return F.format_string("%s%02d%s", country, check, national)
 
 
 def _social_security_number(noise: Column) -> Column:

@@ -74,7 +74,8 @@ def train(
                     yield inside[rows].drop_columns("text").append_column("features", pa.array(list(features)))
 
     schema = "family bigint, fold int, toxic int, features array<double>"
-    described = examples.mapInArrow(describe, schema).toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
+    described = examples.mapInArrow(describe, schema).toArrow()
+    described = described.sort_by([("family", "ascending"), ("toxic", "ascending")])
     features = described["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     classifier = CalibratedForest.fit(features, described["toxic"].to_numpy(), described["fold"].to_numpy(), boosting)
     return ToxicityModel(whole, classifier)
@@ -114,7 +115,8 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         return pa.array(np.concatenate(smallest))
 
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    distinct = first_per_key(labelled.withColumn("family", family_of("text")), ["family", "toxic"], ["doc_id", "text"], 1)
+    in_families = labelled.withColumn("family", family_of("text"))
+    distinct = first_per_key(in_families, ["family", "toxic"], ["doc_id", "text"], 1)
     return distinct.select("family", F.pmod("family", _FOLDS).cast("int").alias("fold"), "toxic", "text")
 
 

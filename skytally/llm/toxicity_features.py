@@ -47,7 +47,9 @@ FEATURES = (
 _EDGES = "".join(sorted(set(punctuation) - set("$@"))) + "¡¿«»“”„‘’…"
 
 # Signs inside a word, letters spelled out with separators, or a letter held three times.
-_OBFUSCATED = "|".join([r"\pL[013457@$*!]+\pL|^[013457@$]\pL{3}|^(\pL[._-]){2,}\pL$", *(3 * c for c in ascii_lowercase)])
+_OBFUSCATED = "|".join(
+    [r"\pL[013457@$*!]+\pL|^[013457@$]\pL{3}", r"^(\pL[._-]){2,}\pL$", *(3 * letter for letter in ascii_lowercase)]
+)
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "._-*")
 _HELD_LETTER = re.compile(r"(.)\1{2,}")
 
@@ -71,7 +73,8 @@ class Wording:
         self._bare = pc.utf8_trim(self._written, _EDGES)
         lowered = pc.utf8_lower(self._bare)
         self._obfuscated = pc.match_substring_regex(lowered, _OBFUSCATED)
-        restored = [_HELD_LETTER.sub(r"\1", word.translate(_LOOKALIKES)) for word in lowered.filter(self._obfuscated).tolist()]
+        disguised = lowered.filter(self._obfuscated).to_pylist()
+        restored = [_HELD_LETTER.sub(r"\1", word.translate(_LOOKALIKES)) for word in disguised]
         self._plain = pc.replace_with_mask(lowered, self._obfuscated, pa.array(restored, pa.string()))
 
     def terms(self) -> list[pa.Array]:
@@ -86,7 +89,8 @@ class Wording:
         weights = np.maximum.reduce([known[place] for place in places])
         hits = np.flatnonzero((weights > 0)[self.word])
         weight, lengths = weights[self.word[hits]], np.maximum(self.counts, 1)
-        second_person, obfuscated = np.asarray(pc.is_in(self._plain, pa.array(SECOND_PERSON))), np.asarray(self._obfuscated)
+        second_person = np.asarray(pc.is_in(self._plain, pa.array(SECOND_PERSON)))
+        obfuscated = np.asarray(self._obfuscated)
         distance = self._distances(hits, np.flatnonzero(second_person[self.word]))
 
         def over_hits(values: np.ndarray) -> np.ndarray:

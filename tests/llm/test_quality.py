@@ -34,7 +34,8 @@ def test_counts_of_odd_and_repetitive_texts(spark):
 
 def test_merged_sketches_give_quantiles_within_their_accuracy(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(1000))
-    parts = [spark.createDataFrame([("k", float(value)) for value in part], "key string, value double") for part in np.split(values, 2)]
+    rows = [("k", value) for value in values.tolist()]
+    parts = [spark.createDataFrame(part, ["key", "value"]) for part in (rows[:2000], rows[2000:])]
     both = quantiles.sketch(parts[0], ["key"], "value").union(quantiles.sketch(parts[1], ["key"], "value"))
     ((_, count, *found),) = tuples(quantiles.quantiles(both, ["key"], low=0.1, middle=0.5, top=1.0))
     assert count == 4000

@@ -87,7 +87,8 @@ def test_odd_texts_come_back_and_depend_only_on_their_key(spark, path, processor
     assert [row["ids"] for row in groups[None] + groups[1]] == [(), ()]
     assert groups[3][0] == groups[3][1]
     for doc_id in (2, 3, 5, 6, 7, 8):
-        assert {(processor.decode(list(row["ids"])), row["round_trip"]) for row in groups[doc_id]} == {(texts[doc_id], True)}
+        decoded = {(processor.decode(list(row["ids"])), row["round_trip"]) for row in groups[doc_id]}
+        assert decoded == {(texts[doc_id], True)}
     assert not groups[9][0]["round_trip"]
     assert by_document(sample_segmentations(documents.coalesce(1), path)) == groups
     assert by_document(sample_segmentations(documents.where("doc_id = 7"), path, seed=1))[7] != groups[7]
@@ -95,9 +96,11 @@ def test_odd_texts_come_back_and_depend_only_on_their_key(spark, path, processor
 
 def test_decoding(spark, path, processor):
     texts = ODD_TEXTS[1:-1]
-    lists = [*processor.encode(texts, add_bos=True, add_eos=True), [processor.piece_to_id("<0xFF>")], None, [5, None], [10**6]]
+    lists = processor.encode(texts, add_bos=True, add_eos=True)
+    lists += [[processor.piece_to_id("<0xFF>")], None, [5, None], [10**6]]
     rows = with_clashes(spark.createDataFrame(list(enumerate(lists)), "number int, ids array<int>"), "text")
-    assert [text for _, text in sorted(tuples(decode(rows, path).select("number", "text")))] == [*texts, "�", None, None, None]
+    decoded = sorted(tuples(decode(rows, path).select("number", "text")))
+    assert [text for _, text in decoded] == [*texts, "\ufffd", None, None, None]
 
 
 def test_no_documents(spark, path):

@@ -2,6 +2,7 @@
 
 import hmac
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def test_every_kind_keeps_its_form_and_check_digits_and_follows_the_secret(spark
     *found, untouched = rewritten(spark, texts)
     surrogates = dict(zip(FORMS, (text.removeprefix("see ").removesuffix(", then stop") for text in found)))
     assert untouched == clean
-    assert {value: new for value, new in surrogates.items() if new == value or not re.fullmatch(FORMS[value], new)} == {}
+    for value, new in surrogates.items():
+        assert new != value and re.fullmatch(FORMS[value], new)
     for card in (surrogates["4111 1111 1111 1111"], surrogates["378282246310005"]):
         assert sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(digits(card)[::-1])) % 10 == 0
     account = surrogates["GB82 WEST 1234 5698 7654 32"].replace(" ", "")
@@ -80,7 +82,7 @@ def test_names_keep_gender_script_and_coreference(spark, configure, broadcast_by
 
 
 def test_surrogates_stay_distinct_where_values_are_scarce(spark):
-    addresses = [f"{1 + number // 729}.{1 + number // 81 % 9}.{1 + number // 9 % 9}.{1 + number % 9}" for number in range(3000)]
+    addresses = [".".join(octets) for octets in product("123456789", repeat=4)][:3000]
     people = [f"{name} Quillfeather" for name in LATIN.female.split()]
     found_addresses, *found_people = rewritten(spark, [" ".join(addresses), *people])
     new_addresses, new_names = set(found_addresses.split()), {person.split()[0] for person in found_people}

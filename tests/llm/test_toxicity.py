@@ -17,12 +17,17 @@ from tests.support import data_folder, records, tuples
 LABELS = "doc_id bigint, toxic int"
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(b"%d" % doc_id) % 4 == 2
+
+
 def test_held_out_documents_of_the_sample_corpus(spark):
     folder = data_folder("sf0.1")
     scores = jobs.toxicity_scores(spark, folder).toArrow()
     assert scores.num_rows == pq.read_metadata(f"{folder}/documents.parquet").num_rows
-    assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, held_out, _, _ in tuples(scores))
-    held_out = scores.filter(pc.field("held_out")).join(pq.read_table(f"{folder}/labels.parquet"), "doc_id", join_type="inner")
+    assert all(held_out == is_held_out(doc_id) for doc_id, held_out, _, _ in tuples(scores))
+    labels = pq.read_table(f"{folder}/labels.parquet")
+    held_out = scores.filter(pc.field("held_out")).join(labels, "doc_id", join_type="inner")
     score, predicted, toxic = (held_out[name].to_numpy() for name in ("score", "predicted", "toxic"))
     assert (predicted == (score >= 0.3)).all() and 0 <= score.min() and score.max() <= 1
     assert predicted[toxic == 1].mean() > 0.92 and toxic[predicted == 1].mean() > 0.92
@@ -32,10 +37,11 @@ def test_held_out_documents_of_the_sample_corpus(spark):
 def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path):
     folder = data_folder("sf0.01")
     documents, labels = (pq.read_table(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2)} for row in labels.to_pylist()]
+    flipped = [row | {"toxic": row["toxic"] ^ is_held_out(row["doc_id"])} for row in labels.to_pylist()]
     pq.write_table(pa.Table.from_pylist(flipped, labels.schema), tmp_path / "labels.parquet")
     pq.write_table(documents.select(["doc_id", "text"])[::-1], tmp_path / "documents.parquet")
-    assert sorted(tuples(jobs.toxicity_scores(spark, folder))) == sorted(tuples(jobs.toxicity_scores(spark, str(tmp_path))))
+    usual, changed = (sorted(tuples(jobs.toxicity_scores(spark, data))) for data in (folder, str(tmp_path)))
+    assert usual == changed
 
 
 def test_features_see_through_disguises_and_stay_within_their_text():
@@ -66,7 +72,8 @@ def test_an_insult_is_told_from_its_mention_anywhere_in_a_text(spark):
     texts = [f"{prose(number, 10 + number % 37)} {endings[number % 8]}" for number in range(800)]
     labels = [(number, int(text.endswith("you snorgle"))) for number, text in enumerate(texts)]
     model = toxicity.train(corpus(spark, texts), spark.createDataFrame([*labels, (0, 0), (1, None), (None, 1)], LABELS))
-    probes = [*ODD_TEXTS, f"{prose('new', 20)} a snorgle", f"{prose('new', 20)} you SN0RGLE!", f"{LONG_TEXT} you snorgle"]
+    unseen = prose("unseen", 20)
+    probes = [*ODD_TEXTS, f"{unseen} a snorgle", f"{unseen} you SN0RGLE!", f"{LONG_TEXT} you snorgle"]
     documents = with_clashes(corpus(spark, probes), "score", "features")
     scored = sorted(tuples(toxicity.with_scores(documents, model).select("doc_id", "score", "predicted")))
     assert [predicted for _, _, predicted in scored] == [0] * (len(probes) - 2) + [1, 1]
