@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytally.llm.batches import bytes_of, mix, offsets_of, owners, ranges, split_words
+from skytally.llm.batches import bytes_of, mix, offsets_of, owners, ranges, run_starts, split_words
 
 # The Poisson distribution with mean 1, as the 32-bit numbers from which an area holds one more dart.
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(12)]) * 2**32).astype(np.uint64)
 
 _NO_DART = np.iinfo(np.int64).max
+_MATRIX_COLUMNS = 8192
 
 
 @dataclass(frozen=True)
@@ -33,15 +34,25 @@ class WeightedSets:
         """The weight of each set."""
         return np.bincount(owners(np.diff(self.offsets)), self.weights, len(self)).astype(np.float64)
 
-    def similarities(self, others: WeightedSets) -> np.ndarray:
-        """The weighted Jaccard similarity of each set with the other one in its place; 0 if either is empty."""
-        shared = np.zeros(len(self))
-        for row, (mine, theirs) in enumerate(zip(self._spans(), others._spans())):
-            if theirs.stop > theirs.start:
-                places = theirs.start + np.searchsorted(others.elements[theirs][:-1], self.elements[mine])
-                found = others.elements[places] == self.elements[mine]
-                shared[row] = np.minimum(self.weights[mine], others.weights[places]) @ found
-        return np.divide(shared, self.totals() + others.totals() - shared, out=shared, where=shared > 0)
+    def similarities(self) -> np.ndarray:
+        """The weighted Jaccard similarity of every two different sets, as a matrix; 0 if either is empty."""
+        order = np.argsort(self.elements, kind="stable")
+        element, weight, owner = self.elements[order], self.weights[order], owners(np.diff(self.offsets))[order]
+        shared = np.zeros((len(self), len(self)))
+        # All holders of an element share its least weight. What some have left of it goes into the next round.
+        while (counts := np.diff(run_starts(element), append=len(element))).max(initial=0) > 1:
+            element, weight, owner = (values[np.repeat(counts > 1, counts)] for values in (element, weight, owner))
+            column, offsets = owners(counts[counts > 1]), offsets_of(counts[counts > 1])
+            least = np.minimum.reduceat(weight, offsets[:-1])
+            for first in range(0, len(least), _MATRIX_COLUMNS):
+                last = min(first + _MATRIX_COLUMNS, len(least))
+                holds, entries = np.zeros((len(self), last - first)), slice(offsets[first], offsets[last])
+                holds[owner[entries], column[entries] - first] = 1
+                shared += (holds * least[first:last]) @ holds.T
+            weight = weight - least[column]
+            element, weight, owner = (values[weight > 0] for values in (element, weight, owner))
+        totals = self.totals()
+        return np.divide(shared, totals[:, None] + totals - shared, out=shared, where=shared > 0)
 
     def signatures(self, length: int, seed: int = 0) -> np.ndarray:
         """One row of `length` numbers per set. Two rows agree in a place as often as their sets are similar.
@@ -64,7 +75,8 @@ class WeightedSets:
                 areas, column, layer = areas[holding], column[holding], layer[holding]
                 # A dart's 64 bits are its rank within the layer, its height and its coordinate.
                 darts = mix(areas + np.uint64(number)).view(np.int64)
-                rank = np.where(darts >> 16 & 0xFFFF < heights[column], layer << 32 | darts >> 32 & 0xFFFFFFFF, _NO_DART)
+                hits = (darts >> 16 & 0xFFFF) < heights[column]
+                rank = np.where(hits, layer << 32 | (darts >> 32 & 0xFFFFFFFF), _NO_DART)
                 np.minimum.at(earliest.reshape(-1), set_of[column] * length + ((darts & 0xFFFF) * length >> 16), rank)
             unfinished = (earliest == _NO_DART).any(axis=1)[set_of]
             columns, heights, set_of, stride, reached = (
@@ -78,10 +90,8 @@ class WeightedSets:
         element, level = owners(counts), ranges(0, counts)
         salts = mix(np.arange(counts.max(initial=0)) + (seed % 2**31 << 32))
         heights = np.minimum(self.weights[element] - level, 1) * 2**16
-        return mix(self.elements[element] ^ salts[level]), heights.astype(np.int32), owners(np.diff(self.offsets))[element]
-
-    def _spans(self) -> list[slice]:
-        return [slice(start, end) for start, end in pairwise(self.offsets.tolist())]
+        set_of = owners(np.diff(self.offsets))[element]
+        return mix(self.elements[element] ^ salts[level]), heights.astype(np.int32), set_of
 
 
 @dataclass(frozen=True)

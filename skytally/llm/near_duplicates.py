@@ -1,8 +1,9 @@
 """Classes of near-duplicate texts, from banded DartMinHash signatures.
 
-No bucket is ever expanded into its pairs, and none is capped. Each text is first compared with the hubs of its
-buckets, which connects a group of copies of any size in linear work. Texts that then still share buckets with
-another class go through a prefix filter, which is exact, and which a common passage does not get past.
+No bucket is capped, and pairs are never rows. Each text follows the hub of its buckets, and is compared with it and
+with a bounded block of its other followers, which connects a group of copies of any size in linear work. Texts that
+then still share buckets with another class go through an exact prefix filter, which a common passage does not get
+past. The few that remain are compared block against block.
 """
 
 from __future__ import annotations
@@ -15,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import owners, slices
+from skytally.llm.batches import group_slices, owners, slices, whole_groups
 from skytally.llm.columns import digest, text_or_empty
 from skytally.llm.darts import Shingling, band_keys
-from skytally.operators.graph import with_component
+from skytally.operators.graph import smallest_connected, with_component
 from skytally.operators.lookup import Lookup
-from skytally.operators.ranking import first_per_key
-from skytally.workspace import materialize, materialize_and_measure
+from skytally.operators.tiles import TILE, in_tiles
+from skytally.workspace import materialize, materialize_compactly
 
-# A second hub covers for a first that is only nearly similar enough. What both miss is left to the prefix filter.
-_HUBS_PER_TEXT = 2
+# A block has about this many texts, and fewer if they would weigh more than this.
+_BLOCK_TEXTS = 128
+_BLOCK_WEIGHT = 200_000
 
 # Darts are quickest on arrays that fit the processor's cache.
 _SLICE_BYTES = 2**18
@@ -67,9 +69,13 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     signed = Lookup(by_text.where("original < last").drop("last"), ["digest"]).join(signed)
     originals = signed.where("original IS NULL OR original = node")
 
-    members = materialize(_shared_buckets(originals.select("node", "weight", F.explode("buckets").alias("bucket"))))
-    links = _verified(_hub_pairs(members, similarity), texts, similarity)
-    links = _with_remaining_links(links, members, texts, similarity)
+    members = materialize(_members(originals, similarity))
+    followers = materialize_compactly(_followers(members, similarity))
+    with_hubs = followers.select(F.col("block").alias("group"), F.explode(F.array("node", "hub")).alias("node"))
+    links = _links_within(with_hubs.where("group IS NOT NULL").distinct(), texts, similarity)
+    if (unsettled := _unsettled(members, with_component(followers, links), similarity)).measured["count"]:
+        tiles = _remaining_tiles(unsettled.join(texts, "inner"), similarity)
+        links = materialize_compactly(links.unionByName(_links_within(tiles, texts, similarity)))
 
     ids = signed.select(F.col("node").alias("doc_id"), F.coalesce("original", "node").alias("node"))
     classes = with_component(ids, links).groupBy("doc_id").agg(F.min("component").alias("class_id"))
@@ -102,68 +108,86 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.withColumn("digest", digest(F.col("text"))).mapInArrow(sign, schema)
 
 
-def _shared_buckets(members: DataFrame, unit: str = "node") -> DataFrame:
-    """The rows of those buckets that hold more than one value of the column `unit`."""
-    shared = members.groupBy("bucket").agg((F.min(unit) < F.max(unit)).alias("shared")).where("shared")
-    return Lookup(shared.select("bucket"), ["bucket"]).join(members, "semi")
+def _members(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared buckets of the texts that have enough of them. `centrality` adds up a text's buckets' sizes."""
+    entries = signed.select("node", "weight", F.explode("buckets").alias("bucket"))
+    shared = Lookup(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), ["bucket"])
+    own = Window.partitionBy("node")
+    return (
+        shared.join(entries, "inner")
+        .withColumns({"bands": F.count("*").over(own), "centrality": F.sum("size").over(own)})
+        .where(F.col("bands") >= similarity.min_bands)
+        .select("node", "weight", "bucket", "centrality")
+    )
 
 
-def _hub_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each text with the hubs that it meets most often.
+def _followers(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text with its `hub` and its `block`, which is null for a text that follows nobody and has no followers.
 
-    A bucket's hub is its lightest text, which has the least besides what the bucket's texts have in common.
+    A bucket's hub is its most central text. A text follows the hub that it meets most often, if that is a candidate.
     """
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("weight", "node"))["node"].alias("other"))
-    met = (
-        Lookup(hubs, ["bucket"])
-        .join(members, "inner", F.col("node") != F.col("other"))
-        .groupBy("node", "other")
-        .agg((similarity.bands - F.count("*")).alias("differences"))
-        .where(F.col("differences") <= similarity.bands - similarity.min_bands)
+    hubs = Lookup(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub")), ["bucket"])
+    choice = F.max(F.when(F.col("count") >= similarity.min_bands, F.struct("count", "hub")))["hub"]["node"]
+    followers = materialize_compactly(
+        hubs.join(members, "inner")
+        .repartition("node")
+        .groupBy("node", "weight", "hub")
+        .count()
+        .groupBy("node")
+        .agg(F.max("weight").alias("weight"), F.coalesce(choice, "node").alias("hub"))
     )
-    return first_per_key(met, ["node"], ["differences", "other"], _HUBS_PER_TEXT).select("node", "other")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that reach the threshold. Only texts that occur in a pair are shuffled."""
-    pairs, measured = materialize_and_measure(pairs, count=F.count("*"))
-    if not measured["count"]:
-        return pairs
-    wanted = Lookup(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), ["node"])
-    texts = wanted.join(texts, "semi")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], batch["other_text"], most_bytes=_SLICE_BYTES):
-                one, other = (similarity.shingling(batch[name][rows]) for name in ("text", "other_text"))
-                yield batch[rows].select(["node", "other"]).filter(one.similarities(other) >= similarity.threshold)
-
-    # A hub's pairs are salted by the partition they lie in, and its text is sent once to each of those.
-    salted = materialize(pairs.withColumn("salt", F.spark_partition_id()))
-    hub_texts = salted.select("other", "salt").distinct().join(texts.toDF("other", "other_text"), "other")
-    both = salted.join(hub_texts, ["other", "salt"]).join(texts, "node")
-    return materialize(both.select("node", "other", "text", "other_text").mapInArrow(verify, pairs.schema))
-
-
-def _with_remaining_links(links: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the links between classes that the hubs have left apart."""
-    members = with_component(members, links)
-    # Leaving out the texts with too few contested buckets settles further buckets, so a second look pays.
-    for _ in range(2):
-        contested = _shared_buckets(members, "component").groupBy("node", "component").count()
-        enough = contested.where(F.col("count") >= similarity.min_bands).drop("count")
-        unsettled = Lookup(enough, ["node"], count=F.count("*"))
-        if not unsettled.measured["count"]:
-            return links
-        members = unsettled.join(members.drop("component"), "inner")
-
-    prefixes = materialize(_prefixes(unsettled.join(texts, "inner"), similarity))
-    # Classes that do belong together nearly always show it in their likeliest pairs, and then need no others.
-    likeliest = _verified(_prefix_pairs(prefixes, likeliest_only=True), texts, similarity)
-    if not likeliest.isEmpty():
-        links = links.unionByName(likeliest)
-        prefixes = with_component(prefixes.drop("component"), links)
-    return links.unionByName(_verified(_prefix_pairs(prefixes, likeliest_only=False), texts, similarity))
+    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("weight") / _BLOCK_WEIGHT))
+    circles = followers.groupBy("hub").agg(F.when(F.bool_or(F.col("node") != F.col("hub")), blocks).alias("blocks"))
+    block = F.when(F.col("blocks") > 0, F.xxhash64("hub", F.pmod(F.xxhash64("node"), "blocks")))
+    return Lookup(circles.where("blocks > 0"), ["hub"]).join(followers).select("node", "hub", block.alias("block"))
+
+
+def _links_within(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect what is similar within each bounded `group` of nodes. Only their texts are shuffled."""
+    groups = Lookup(groups, ["node"], count=F.count("*"))
+    if not groups.measured["count"]:
+        return groups.table.select("node", F.col("node").alias("root"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["group"]):
+            node = batch["node"].to_numpy()
+            root = node.copy()
+            for rows in group_slices(batch, ["group"]):
+                linked = similarity.shingling(batch["text"][rows]).similarities() >= similarity.threshold
+                root[rows] = node[rows][smallest_connected(np.array(np.nonzero(linked)), len(linked))]
+            yield pa.record_batch({"node": node, "root": root}).filter(node != root)
+
+    gathered = groups.join(texts, "inner").repartition("group").sortWithinPartitions("group", "node")
+    return materialize_compactly(gathered.mapInArrow(compare, "node bigint, root bigint"))
+
+
+def _unsettled(members: DataFrame, followers: DataFrame, similarity: Similarity) -> Lookup:
+    """The texts with enough buckets whose members are neither of one class nor were all compared in one block."""
+    members = Lookup(followers, ["node"]).join(members.select("node", "bucket"), "inner")
+    block = F.coalesce("block", F.xxhash64("node"))
+    is_contested = (F.min("component") < F.max("component")) & (F.min(block) < F.max(block))
+    contested = members.groupBy("bucket").agg(is_contested.alias("contested")).where("contested").select("bucket")
+    counted = Lookup(contested, ["bucket"]).join(members, "semi").groupBy("node", "component", "hub").count()
+    return Lookup(counted.where(F.col("count") >= similarity.min_bands).drop("count"), ["node"], count=F.count("*"))
+
+
+def _remaining_tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups of nodes in which any two similar texts of different classes meet.
+
+    At each shingle of its prefix, a text is held against one summary per hub. If it is within reach of that hub's
+    followers, it joins the meeting of the two hubs, as does any partner from the other side.
+    """
+    prefixes = materialize_compactly(_prefixes(texts, similarity))
+    summaries = prefixes.groupBy("shingle", F.col("hub").alias("other_hub")).agg(
+        F.min("weight").alias("lightest"),
+        F.max("reach").alias("farthest"),
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_class"),
+    )
+    in_reach = F.expr("lightest <= reach AND weight <= farthest AND NOT component <=> only_class")
+    meeting = F.xxhash64(F.least("hub", "other_hub"), F.greatest("hub", "other_hub")).alias("meeting")
+    met = Lookup(summaries, ["shingle"]).join(prefixes, "inner", in_reach).select(meeting, "node", "component")
+    tiles = in_tiles(materialize_compactly(met.distinct()), ["meeting"], "component", F.xxhash64("node"), _BLOCK_TEXTS)
+    return tiles.select(F.xxhash64("meeting", *TILE).alias("group"), "node")
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,12 +202,12 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for rows in slices(batch["text"], most_bytes=_SLICE_BYTES):
                 sets = similarity.shingling(batch["text"][rows])
                 text = owners(np.diff(sets.offsets))
-                keys = {name: batch[name][rows].take(text) for name in ("node", "component")}
+                keys = {name: batch[name][rows].take(text) for name in ("node", "component", "hub")}
                 own = {"weight": sets.totals()[text], "shingle": sets.elements.view(np.int64), "share": sets.weights}
                 yield pa.record_batch(keys | own)
 
-    schema = "node bigint, component bigint, weight double, shingle bigint, share double"
-    shingles = materialize(texts.hint("rebalance")).mapInArrow(explode, schema)
+    schema = "node bigint, component bigint, hub bigint, weight double, shingle bigint, share double"
+    shingles = materialize(texts.mapInArrow(explode, schema))
     counted = shingles.groupBy("shingle").agg(
         F.count("*").alias("texts"), (F.min("component") < F.max("component")).alias("contested")
     )
@@ -194,26 +218,5 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         contested.join(shingles, "inner")
         .withColumn("reach", overlap * (1 + 1 / similarity.threshold) - F.col("weight"))
         .where(F.col("reach") >= F.col("weight") * similarity.threshold)
-        .select("shingle", "node", "component", "weight", "reach")
-    )
-
-
-def _prefix_pairs(prefixes: DataFrame, likeliest_only: bool) -> DataFrame:
-    """Pairs from different classes that are within each other's reach at some shingle.
-
-    A text first meets one summary per class, so the texts of one class never meet each other.
-    """
-    lighter = prefixes.where("reach >= weight").select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("node", "component", "weight", "reach"))
-    )
-    classes = lighter.groupBy("shingle", "other_component").agg(
-        F.min("other_weight").alias("other_weight"),
-        F.max("other_reach").alias("other_reach"),
-        F.max(F.struct("other_reach", "other_node"))["other_node"].alias("other_node"),
+        .select("shingle", "node", "component", "hub", "weight", "reach")
     )
-    in_reach = "other_weight <= least(weight, reach) AND weight <= other_reach"
-    met = Lookup(classes, ["shingle"]).join(prefixes, "inner", F.expr(f"component != other_component AND {in_reach}"))
-    if not likeliest_only:
-        met = met.drop("other_node", "other_weight", "other_reach")
-        met = Lookup(lighter, ["shingle", "other_component"]).join(met, "inner", F.expr(in_reach))
-    return met.select("node", F.col("other_node").alias("other")).distinct()
