@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,37 +16,47 @@ from skytally.schemas import CODES, Field
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Ends the wrapper around a payload. It is new in every process, so no payload can end the wrapper itself.
+_MARKER = uuid.uuid4().hex
+
+# Where JSON text lacks all of these, none of its text values can itself be read as an object.
+_MAY_QUOTE_AN_OBJECT = ('"{', '\\"', "\\u0022", "\\u007")
+
 # Spark reads any JSON value as a string, so text is read as a variant, which keeps its JSON type.
 _PARSED_AS = {"string": "variant", "timestamp": "string", CODES: "array<bigint>"}
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """Text parsed with a schema; null unless all of it is one well-formed JSON value."""
+def parse_document(text: Column, schema: str, example: str) -> Column:
+    """Text parsed with a schema; null unless all of it is one well-formed JSON value.
+
+    `example` is any JSON of that schema with `%s` in place of one text value.
+    """
     # Testing the parsed value inside a lambda, rather than with `when`, parses the text only once.
-    whole = F.filter(F.array(_parse_to_the_end(text, schema)), lambda values: F.size(values) == 2)
-    return F.get(whole, 0)[0]
+    return F.get(F.filter(F.array(_parse_wrapped(text, schema, example)), _reached_the_end), 0)[0]
 
 
 def is_well_formed(text: Column) -> Column:
     """Whether text is one JSON value of any type; never null."""
-    return F.array_size(_parse_to_the_end(text, "string")).eqNullSafe(2)
+    return F.exists(F.array(_parse_wrapped(text, "string", "%s")), _reached_the_end).eqNullSafe(True)
 
 
-def array_elements(text: Column, key: str | None = None) -> Column:
+def array_elements(text: Column, key: str | None = None, as_strings: Column | None = None) -> Column:
     """The elements of a document's array, at its top or under `key`, each as text; null without one.
 
-    Exactly the elements that are objects begin with `{`.
+    Exactly the elements that are objects begin with `{`. A caller that has already parsed the array `as_strings`
+    saves parsing it again.
     """
 
     def elements(kind: str) -> Column:
         if key is None:
-            return parse_document(text, f"array<{kind}>")
-        return parse_document(text, f"struct<`{key}`: array<{kind}>>")[key]
+            return parse_document(text, f"array<{kind}>", "[%s]")
+        return parse_document(text, f"struct<`{key}`: array<{kind}>>", f'{{"{key}": [%s]}}')[key]
 
     # Read as strings, text elements lose their quotes. Where one might then pass for an object, the slower
     # route through variants keeps them.
-    quoted = F.when(text.contains('"{'), F.transform(elements("variant"), lambda value: F.to_json(value)))
-    return F.coalesce(quoted, elements("string"))
+    is_ambiguous = reduce(or_, map(text.contains, _MAY_QUOTE_AN_OBJECT))
+    quoted = F.when(is_ambiguous, F.transform(elements("variant"), lambda value: F.to_json(value)))
+    return F.coalesce(quoted, elements("string") if as_strings is None else as_strings)
 
 
 def is_object(element: Column) -> Column:
@@ -78,9 +91,14 @@ def field_value(parsed: str, field: Field) -> Column:
     return value.alias(field.name)
 
 
-def _parse_to_the_end(text: Column, schema: str) -> Column:
+def _parse_wrapped(text: Column, schema: str, example: str) -> Column:
     """`from_json` ignores whatever follows the first value. As the first of two elements, nothing may follow."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    end = "," + example % f'"{_MARKER}"' + "]"
+    return F.from_json(F.concat(F.lit("["), text, F.lit(end)), f"array<{schema}>", _STRICT)
+
+
+def _reached_the_end(values: Column) -> Column:
+    return (F.size(values) == 2) & F.get(values, 1).cast("string").contains(_MARKER)
 
 
 def _struct_type(tree: dict | str) -> str:

@@ -48,9 +48,19 @@ def plausible_speed() -> Column:
     return F.when(F.col("velocity").between(0, TOP_SPEED), F.col("velocity"))
 
 
+def decimal_number(text: Column) -> Column:
+    """The number that decimal text stands for. A plain cast would also accept `12f`, `0x1p3` and `inf`."""
+    return F.when(text.rlike(r"^[-+.\deE ]++\z"), text.try_cast("double"))
+
+
+def truth_value(text: Column) -> Column:
+    """What `true` or `false` says. A plain cast would also accept `n`, `yes` and `1`."""
+    return F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean"))
+
+
 def whole_number(text: Column) -> Column:
     """The integer that text such as `3` or `3.0` stands for; null for `3.5` and for words."""
-    number = text.try_cast("double")
+    number = decimal_number(text)
     return F.coalesce(text.try_cast("bigint"), F.when(number == F.rint(number), number.try_cast("bigint")))
 
 

@@ -36,7 +36,10 @@ def decode_items(messages: DataFrame, only: list[str] | None = None) -> DataFram
     items = page_items(messages)
     # Behind a generator the parse cannot be copied into later filters, so each item is parsed once.
     parsed = items.withColumn("item", F.explode(F.array(parse_object("item_json", fields))))
-    return parsed.select(*items.columns, *(field_value("item", field) for field in fields))
+    decoded = parsed.select(*items.columns, *(field_value("item", field) for field in fields))
+    if _RUNWAY_LIST not in fields:
+        return decoded
+    return decoded.withColumn("runways", array_elements(F.col("item_json"), "runways", F.col("runways")))
 
 
 def decode_airports(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import from_epoch_seconds, seconds_between
 from skytally.functions.documents import is_well_formed, parse_document
-from skytally.functions.values import whole_number
+from skytally.functions.values import decimal_number, truth_value, whole_number
 from skytally.operators.lookup import Lookup
 from skytally.schemas import POSITIONS, REPORT_TIME_PLACE, STATE_FIELDS, STATE_LENGTH, StateField, ddl
 from skytally.workspace import materialize
@@ -19,6 +19,8 @@ from skytally.workspace import materialize
 REPORT_COLUMNS = ["icao24", "report_time", "longitude", "latitude", "baro_altitude"]
 
 _SNAPSHOT = "struct<time: bigint, states: array<array<string>>>"
+_SMALLEST_SNAPSHOT = '{"states": [[%s]]}'
+_CONVERSIONS = {"double": decimal_number, "boolean": truth_value, "bigint": whole_number}
 _JSON_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -124,7 +126,8 @@ def decode_position_records(records: DataFrame) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("snapshot", parse_document(F.col("json_value").cast("string"), _SNAPSHOT))
+    payload = F.col("json_value").cast("string")
+    return messages.withColumn("snapshot", parse_document(payload, _SNAPSHOT, _SMALLEST_SNAPSHOT))
 
 
 def _raw_states(messages: DataFrame) -> DataFrame:
@@ -134,8 +137,7 @@ def _raw_states(messages: DataFrame) -> DataFrame:
 
 
 def _converted(field: StateField) -> Column:
-    text = F.get("state", field.place)
-    return whole_number(text) if field.kind == "bigint" else text.try_cast(field.kind)
+    return _CONVERSIONS.get(field.kind, lambda text: text)(F.get("state", field.place))
 
 
 def _status() -> Column:

@@ -1,13 +1,16 @@
 -- Every state of every snapshot message, decoded.
 SELECT message_id, state_index, snapshot_time, state,
        state ->> 0 AS icao24, state ->> 1 AS callsign, state ->> 2 AS origin_country,
-       try_cast(state ->> 5 AS DOUBLE) AS longitude, try_cast(state ->> 6 AS DOUBLE) AS latitude,
-       try_cast(state ->> 7 AS DOUBLE) AS baro_altitude, try_cast(state ->> 8 AS BOOLEAN) AS on_ground,
-       try_cast(state ->> 9 AS DOUBLE) AS velocity, try_cast(state ->> 10 AS DOUBLE) AS true_track,
-       try_cast(state ->> 11 AS DOUBLE) AS vertical_rate, try_cast(state ->> 13 AS DOUBLE) AS geo_altitude,
-       state ->> 14 AS squawk, try_cast(state ->> 15 AS BOOLEAN) AS spi,
+       numbers[6] AS longitude, numbers[7] AS latitude, numbers[8] AS baro_altitude, flags[9] AS on_ground,
+       numbers[10] AS velocity, numbers[11] AS true_track, numbers[12] AS vertical_rate, numbers[14] AS geo_altitude,
+       state ->> 14 AS squawk, flags[16] AS spi,
        try_cast(regexp_extract(state ->> 16, '^(-?\d+)(\.0*)?$', 1) AS BIGINT) AS position_source,
        received_at AS ingestion_time
-FROM (SELECT message_id, received_at, snapshot_time,
-             unnest(states) AS state, generate_subscripts(states, 1) - 1 AS state_index
-      FROM {{parts/snapshots}})
+FROM (SELECT *,
+             [CASE WHEN regexp_full_match(text, '[-+.\deE ]+') THEN try_cast(text AS DOUBLE) END
+              FOR text IN json_extract_string(state, '$[*]')] AS numbers,
+             [CASE lower(text) WHEN 'true' THEN true WHEN 'false' THEN false END
+              FOR text IN json_extract_string(state, '$[*]')] AS flags
+      FROM (SELECT message_id, received_at, snapshot_time,
+                   unnest(states) AS state, generate_subscripts(states, 1) - 1 AS state_index
+            FROM {{parts/snapshots}}))

@@ -39,6 +39,27 @@ def test_missing_and_unconvertible_values_are_null_and_the_row_stays(spark):
     ]
 
 
+def test_only_decimal_numbers_and_true_or_false_convert(spark):
+    values = ["12f", "0x1p3", "3d", "inf", "NaN", "n", "yes", "-1.5e1", "1", "false"]
+    states = [[*STATE[:5], value, *STATE[6:8], value, *STATE[9:16], value] for value in values]
+    assert tuples(positions_of(spark, *states).select("longitude", "on_ground", "position_source")) == [
+        *[(None, None, None)] * 7,
+        (-15, None, -15),
+        (1, None, 1),
+        (None, False, None),
+    ]
+
+
+@pytest.mark.parametrize("text", ['{"_id": "x"}', ' {"_id": "x"}'])
+def test_text_that_holds_json_is_neither_an_airport_nor_a_runway(spark, text):
+    page = page_of(spark, {"_id": "a", "runways": [text, {"_id": "09", "trueHeading": 90.5}]}, text)
+    assert [filled(row) for row in records(pages.decode_airports(page))] == [{"api_id": "a"}, {}]
+    assert [filled(row) for row in records(pages.decode_runways(page))] == [
+        {"airport_api_id": "a"},
+        {"airport_api_id": "a", "runway_api_id": "09", "true_heading": 90.5},
+    ]
+
+
 def test_a_position_source_is_any_whole_number(spark):
     states = [[*STATE[:16], source] for source in (3, 3.0, "3.0", 2.5, 2**62 + 1)]
     assert [row["position_source"] for row in records(positions_of(spark, *states))] == [3, 3, 3, None, 2**62 + 1]
@@ -49,6 +70,9 @@ def test_the_audit_says_why_a_payload_gives_no_row(spark):
         (None, "empty"),
         ('{"states": [["a"]]', "not_json"),
         ('{"states": [["a"]]} and more', "not_json"),
+        ('{"states": [["a"]]},null] junk', "not_json"),
+        ('{"states": [["a"]]},{"states": [["b"]]}]', "not_json"),
+        ('{"states": [["a"]]},null', "not_json"),
         ('{"states": []}', "no_states"),
         ('[{"states": [["a"]]}]', "no_states"),
         ('{"states": {"a": 1}}', "wrong_type"),
