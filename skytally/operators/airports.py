@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import is_located
 from skytally.functions.values import length_in_metres
+from skytally.operators.clusters import with_clusters
 from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import greatest_per_key, merge_greatest
 from skytally.operators.sequences import with_following, with_previous
-from skytally.operators.spatial import with_clusters
 from skytally.workspace import materialize
 
 # Of two rows of an airport, the one that is greater in these columns is the newer.

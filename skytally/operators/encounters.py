@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import distance_km, is_located
 from skytally.functions.values import is_airborne, is_finite
 from skytally.operators.fleet import addressed
 from skytally.operators.spatial import with_cells_in_reach
+from skytally.operators.tiles import TILE, in_tiles
 
 # The usual separation minima: five nautical miles and about a thousand feet.
 SEPARATION_KM = 9.26
@@ -19,22 +20,28 @@ _BOX_TO_SEPARATION = 5
 
 _BOX = ["ingestion_time", "cell", "layer"]
 
+# A box with more reports than this is cut into blocks, and each pair of blocks is a join key of its own.
+BLOCK_ROWS = 500
 
-def close_pairs(positions: DataFrame, within_km: float = SEPARATION_KM, within_m: float = SEPARATION_M) -> DataFrame:
+
+def close_pairs(
+    positions: DataFrame, within_km: float = SEPARATION_KM, within_m: float = SEPARATION_M, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Per pair of addresses: when and how closely both limits were undercut in one snapshot.
 
     Each report is entered in the boxes of airspace within half the limits of it, so two close reports both
     reach the box that holds the point between them. Reports meet only within a snapshot and a box, which
     spreads a crowded snapshot or a shared address over as many join keys as it has occupied boxes. Both
     sides of the join are the same rows and share one shuffle. A pair found in two boxes still counts once.
+    In a crowded box, the reports of the commonest address are not paired with each other.
     """
-    boxed = _with_majority(_in_boxes(positions, within_km, within_m))
+    noise = F.xxhash64("icao24", "latitude", "longitude", "baro_altitude")
+    boxed = in_tiles(_in_boxes(positions, within_km, within_m), _BOX, "icao24", noise, block_rows)
     addresses = F.col("a.icao24"), F.col("b.icao24")
     return (
-        boxed.where("NOT majority")
-        .alias("a")
-        .join(boxed.alias("b").hint("merge"), _BOX)
-        .where("b.majority OR a.icao24 < b.icao24")
+        boxed.alias("a")
+        .join(boxed.alias("b").hint("merge"), [*_BOX, *TILE])
+        .where("if(low = high, a.icao24 < b.icao24, a.block < b.block AND a.icao24 != b.icao24)")
         .where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) < within_m)
         .withColumn("distance_km", distance_km("a", "b"))
         .where(F.col("distance_km") < within_km)
@@ -58,14 +65,3 @@ def _in_boxes(positions: DataFrame, within_km: float, within_m: float) -> DataFr
     layers = F.sequence(F.floor((altitude - within_m / 2) / layer_m), F.floor((altitude + within_m / 2) / layer_m))
     in_cells = with_cells_in_reach(reports, within_km / 2, cell_km=_BOX_TO_SEPARATION * within_km)
     return in_cells.withColumn("layer", F.explode(layers))
-
-
-def _with_majority(boxed: DataFrame) -> DataFrame:
-    """Mark the reports of an address that holds most of its box.
-
-    They stay off one side of the join, so a crowd under one address is never paired with itself.
-    """
-    by_address = Window.partitionBy(*_BOX).orderBy("icao24")
-    own = F.count("*").over(by_address) - F.rank().over(by_address) + 1
-    everyone = F.count("*").over(by_address.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return boxed.withColumn("majority", 2 * own > everyone)

@@ -11,10 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import KM_PER_DEGREE, distance_km
-from skytally.operators.graph import with_component
-from skytally.operators.lookup import Lookup
-from skytally.workspace import materialize
+from skytally.functions.geo import KM_PER_DEGREE
 
 # Keeps floating-point error from losing a place that lies exactly on the edge of a search.
 _SLACK_DEGREES = 1e-6
@@ -54,21 +51,6 @@ def as_sites(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_site", F.struct("latitude", "longitude")).drop("latitude", "longitude")
 
 
-def with_clusters(sites: DataFrame, link_km: float) -> DataFrame:
-    """Add `cluster`, a number shared by the sites that chains of links of at most `link_km` connect.
-
-    Cells are so small that all sites of one are linked. The graph is therefore one of cells, and a crowd of
-    sites in one place is never expanded into pairs.
-    """
-    cell_km = link_km / 2
-    sites = materialize(sites.withColumn("node", grid_cell(cell_km)))
-    places = sites.select("node", "latitude", "longitude").distinct()
-    index = Lookup(as_sites(places.withColumnRenamed("node", "cell")), ["cell"])
-    around = with_cells_in_reach(places, link_km, cell_km).where("cell > node")
-    links = index.join(around, "semi", where=distance_km("_site") <= link_km).select("node", "cell")
-    return with_component(sites, links).withColumnRenamed("component", "cluster").drop("node")
-
-
 def _columns_of(band: Column, height: float) -> Column:
     widest_parallel = F.least(F.abs(band), F.abs(band + 1)) * height
     return F.greatest(F.ceil(360 * F.cos(F.radians(widest_parallel)) / height), F.lit(1))

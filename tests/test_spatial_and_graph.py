@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from skytally.operators import encounters, graph, nearest, spatial
+from skytally.operators import clusters, encounters, graph, nearest
 from skytally.operators.lookup import BROADCAST_SETTING
 from tests import odd_rows
 from tests.support import assert_same_rows, at, frame, great_circle_km, position, tuples
@@ -68,11 +68,34 @@ def test_k_nearest_at_any_distance(spark, site_count, spread, crowd):
     assert_same_rows(tuples(found.drop("latitude", "longitude")), expected)
 
 
+def two_crowds(count, gap_km, latitude):
+    """Two slanted rows of sites, a kilometre long and so far apart."""
+    choose, shift = random.Random(count), gap_km / 111.195 / 2**0.5
+    along = [choose.uniform(0, 0.0064) for _ in range(2 * count)]
+    return [(latitude + step + shift * (i % 2), step - shift * (i % 2)) for i, step in enumerate(along)]
+
+
+def test_twice_the_crowd_takes_at_most_about_twice_the_comparisons(spark, monkeypatch):
+    judged, compared = clusters._judged, []
+
+    def counting(pairs, boxes, link_km):
+        compared[-1] += pairs.join(boxes.toDF("one", "a"), "one").join(boxes.toDF("other", "b"), "other").count()
+        return judged(pairs, boxes, link_km)
+
+    monkeypatch.setattr(clusters, "_judged", counting)
+    for count in (2000, 4000):
+        compared.append(0)
+        found = clusters.with_clusters(numbered(spark, two_crowds(count, 1.02, 0.0), "site"), 1.0)
+        assert [size for _, size in tuples(found.groupBy("cluster").count())] == [count, count]
+    assert compared[1] < 2.2 * compared[0] < 2000**2 / 20
+
+
 def test_clusters_follow_chains_of_links(spark):
     sites = scattered(6, 400, 0.04) + [(30.0, (179.5 + 0.0103 * step + 180) % 360 - 180) for step in range(100)]
+    sites += two_crowds(60, 0.9998, 0.3) + two_crowds(60, 1.0002, 0.5)
     links = [(i, j) for i, one in enumerate(sites) for j, other in enumerate(sites) if great_circle_km(one, other) <= 1]
     members = defaultdict(list)
-    for site, cluster in tuples(spatial.with_clusters(numbered(spark, sites, "site"), 1.0).select("site", "cluster")):
+    for site, cluster in tuples(clusters.with_clusters(numbered(spark, sites, "site"), 1.0).select("site", "cluster")):
         members[cluster].append(site)
     assert {site: min(group) for group in members.values() for site in group} == components_of(links)
 
@@ -90,6 +113,17 @@ def test_a_crowd_under_one_address_meets_its_neighbours_without_being_paired_wit
     )
 
 
+def test_a_crowd_of_many_addresses_is_paired_in_even_tiles(spark, monkeypatch):
+    in_tiles, tiled, choose = encounters.in_tiles, [], random.Random(8)
+    monkeypatch.setattr(encounters, "in_tiles", lambda *given: tiled.append(in_tiles(*given)) or tiled[0])
+    places = {f"{number:03}": (choose.uniform(0.1, 0.2), choose.uniform(0.1, 0.2)) for number in range(240)}
+    crowd = [position(address, 0, *place, baro_altitude=900.0) for address, place in places.items()]
+    found = encounters.close_pairs(frame(spark, "positions", crowd), block_rows=30)
+    expected = [(a, b) for a in places for b in places if a < b and great_circle_km(places[a], places[b]) < 9.26]
+    assert sorted(tuples(found.select("icao24_a", "icao24_b"))) == expected
+    assert max(size for *_, size in tuples(tiled[0].groupBy("cell", "layer", "low", "high").count())) < 100
+
+
 @pytest.mark.parametrize("threshold", ["10000000", "-1"])
 def test_components_of_a_graph_spread_over_partitions(spark, configure, threshold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
