@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -36,26 +38,34 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=-1))
 
 
-def track_bounds(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the first and the last row of its track."""
-    starts = np.flatnonzero(first)
-    track = np.cumsum(first) - 1
-    return starts[track], (np.append(starts[1:], len(first)) - 1)[track]
-
-
-def surroundings(first: np.ndarray, width: int) -> np.ndarray:
-    """For each row, the `width` nearest rows of its track; a shorter track repeats some."""
-    head, tail = track_bounds(first)
+def surroundings(first: np.ndarray, seconds: np.ndarray, width: int, reach: float) -> np.ndarray:
+    """For each row, the `width` nearest rows of its track within `reach` seconds; fewer than that are repeated."""
+    head, tail = _bounds_within(first, seconds, reach)
     begin = np.maximum(np.minimum(np.arange(len(first)) - width // 2, tail - width + 1), head)
     return begin[:, None] + np.arange(width) % (tail - head + 1)[:, None]
 
 
-def filled(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Replace NaN by the mean of the nearest known values before and after it in its track, if there are any."""
-    head, tail = track_bounds(first)
+def filled(values: np.ndarray, first: np.ndarray, seconds: np.ndarray, reach: float) -> np.ndarray:
+    """Replace NaN by the mean of its track's nearest known values before and after, within `reach` seconds."""
+    head, tail = _bounds_within(first, seconds, reach)
     rows = np.arange(len(first))
     known = ~np.isnan(values.reshape(len(first), -1)[:, 0])
     before = np.maximum.accumulate(np.where(known, rows, -1))
     after = np.minimum.accumulate(np.where(known, rows, len(rows))[::-1])[::-1]
     before = np.where(before >= head, before, np.where(after <= tail, after, rows))
     return (values[before] + values[np.where(after <= tail, after, before)]) / 2
+
+
+def in_step(first: np.ndarray) -> Iterator[np.ndarray]:
+    """The second rows of all tracks, then their third rows, and so on."""
+    goes_on = np.append(~first, False)
+    rows = np.flatnonzero(first)
+    while len(rows := rows[goes_on[rows + 1]] + 1):
+        yield rows
+
+
+def _bounds_within(first: np.ndarray, seconds: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the first and the last row of its track that are at most `reach` seconds away."""
+    gaps = np.where(first, 2 * reach, np.minimum(np.diff(seconds, prepend=0), 2 * reach))
+    clock, limit = np.cumsum(np.rint(1000 * gaps)), 1000 * reach
+    return np.searchsorted(clock, clock - limit), np.searchsorted(clock, clock + limit, "right") - 1

@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions import ColumnOrName
+
 EARTH_RADIUS_KM = 6371.0
 EARTH_RADIUS_M = 1000 * EARTH_RADIUS_KM
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
@@ -23,7 +25,7 @@ def is_located() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def distance_km(one: str, other: str | None = None) -> Column:
+def distance_km(one: ColumnOrName, other: ColumnOrName | None = None) -> Column:
     """The great-circle distance between two places of a row, null if either is missing."""
     latitude, longitude = _coordinates(one)
     other_latitude, other_longitude = _coordinates(other)
@@ -78,6 +80,8 @@ def squared_distance(one: Column, other: Column) -> Column:
     return x + y + z
 
 
-def _coordinates(place: str | None) -> tuple[Column, Column]:
+def _coordinates(place: ColumnOrName | None) -> tuple[Column, Column]:
+    if isinstance(place, Column):
+        return place["latitude"], place["longitude"]
     prefix = f"{place}." if place else ""
     return F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")

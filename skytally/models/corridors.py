@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import AXES, EARTH_RADIUS_KM, as_struct, squared_distance, vector_place
 from skytally.operators.graph import with_component
 from skytally.operators.lookup import Lookup
-from skytally.operators.profiles import FLIGHT, WAYPOINTS
+from skytally.operators.profiles import FLIGHT, Profiles, stage
 from skytally.operators.spatial import grid_cell, with_cells_in_reach
 from skytally.workspace import materialize
 
+# A path is a flight's origin, its mean place in each of so many equal parts, and its destination.
+STAGES = 20
+WAYPOINTS = STAGES + 2
+
 _ENDS = {"start_cell": 0, "end_cell": WAYPOINTS - 1}
 _MARKS = {**_ENDS, "middle_cell": WAYPOINTS // 2}
 
@@ -30,24 +34,74 @@ class Corridors(NamedTuple):
     lines: DataFrame
 
 
-def find_corridors(profiles: DataFrame, width_km: float = 30.0, min_flights: int = 3) -> Corridors:
-    """Group `flight_profiles` into corridors of at least `min_flights`."""
-    described = [*FLIGHT, "arrived", "length_km"]
-    marked = _with_cells(profiles, _MARKS, width_km)
-    flights = materialize(marked.select(*described, "path", F.xxhash64(*_MARKS).alias("node")))
-    bundles = materialize(flights.groupBy("node").agg(F.count("*").alias("flights"), _mean_path().alias("path")))
-    flights = with_component(flights, _leanings(bundles, width_km)).withColumnRenamed("component", "corridor_id")
+def find_corridors(profiles: Profiles, width_km: float = 30.0, min_flights: int = 3) -> Corridors:
+    """Group all flights into corridors of at least `min_flights`. One that never moves has no path and no corridor.
 
-    trees = flights.groupBy("corridor_id").agg(F.count("*").alias("corridor_flights"), _mean_path().alias("line"))
-    corridors = Lookup(trees.where(F.col("corridor_flights") >= min_flights), ["corridor_id"])
-    members = corridors.join(flights).select(
-        *described,
-        F.when(F.col("line").isNotNull(), F.col("corridor_id")).alias("corridor_id"),
-        _path_distance_km("path", "line").alias("deviation_km"),
+    Every report goes into its flight's path, and `deviation_km` is the farthest that any lies from the corridor's line.
+    """
+    paths = profiles.flights.join(_stage_means(profiles.reports), "flight").select(
+        "flight", F.concat(F.array("origin"), "means", F.array("destination")).alias("path")
     )
+    marked = _with_cells(paths, _MARKS, width_km)
+    paths = materialize(marked.select("flight", "path", F.xxhash64(*_MARKS).alias("node")))
+    bundles = materialize(_mean_paths(paths, "node"))
+    paths = with_component(paths, _leanings(bundles, width_km)).withColumnRenamed("component", "corridor_id")
+
+    trees = _mean_paths(paths, "corridor_id").toDF("corridor_id", "corridor_flights", "line")
+    corridors = Lookup(trees.where(F.col("corridor_flights") >= min_flights), ["corridor_id"])
+    members = corridors.join(paths.select("flight", "corridor_id").join(profiles.reports, "flight"), "inner")
+    deviations = members.groupBy("flight", "corridor_id").agg(F.max(_off_the_line_km()).alias("deviation_km"))
+    flights = profiles.flights.join(deviations, "flight", "left")
     places = F.transform("line", lambda point: as_struct(_place_of(point)))
     lines = corridors.table.withColumns({"longitudes": places["longitude"], "latitudes": places["latitude"]})
-    return Corridors(members, lines.drop("line"))
+    return Corridors(flights.select(*FLIGHT, "arrived", "length_km", "corridor_id", "deviation_km"), lines.drop("line"))
+
+
+def _stage_means(reports: DataFrame) -> DataFrame:
+    """Per flight, the list of the `means` of its line over each stage. A long step counts in all that it crosses."""
+    begin, end, number = F.col("previous_progress"), F.col("progress"), F.col("stage")
+    low, high = F.greatest(begin, number / STAGES), F.least(end, (number + 1) / STAGES)
+    along = ((low + high) / 2 - begin) / (end - begin)
+    middle = {axis: F.col("previous_place")[axis] * (1 - along) + F.col("place")[axis] * along for axis in AXES}
+    mean = as_struct({axis: F.sum(part * (high - low)) * STAGES for axis, part in middle.items()})
+    return (
+        reports.where(end > begin)
+        .withColumn("stage", F.explode(F.sequence(stage("previous_progress", STAGES), stage("progress", STAGES))))
+        .groupBy("flight", "stage")
+        .agg(mean.alias("point"))
+        .groupBy("flight")
+        .agg(_in_order("stage").alias("means"))
+    )
+
+
+def _mean_paths(paths: DataFrame, key: str) -> DataFrame:
+    """Per key, the number of `flights` and their mean `path`."""
+    mean = as_struct({axis: F.avg(F.col("point")[axis]) for axis in AXES})
+    return (
+        paths.select(key, F.posexplode("path").alias("waypoint", "point"))
+        .groupBy(key, "waypoint")
+        .agg(F.count("*").alias("flights"), mean.alias("point"))
+        .groupBy(key, "flights")
+        .agg(_in_order("waypoint").alias("path"))
+    )
+
+
+def _in_order(number: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(number, "point")))["point"]
+
+
+def _off_the_line_km() -> Column:
+    """How far a report's `place` is from the two segments of `line` around the waypoint of its stage."""
+    waypoint, place = stage("progress", STAGES) + 1, F.col("place")
+
+    def square_to(neighbour: Column) -> Column:
+        start, end = F.col("line")[waypoint], F.col("line")[neighbour]
+        from_start, length = squared_distance(place, start), squared_distance(start, end)
+        overlap = (from_start + length - squared_distance(place, end)) / 2
+        along = F.least(F.greatest(F.try_divide(overlap, length), F.lit(0)), F.lit(1))
+        return F.abs(from_start - along * (2 * overlap - along * length))
+
+    return EARTH_RADIUS_KM * F.sqrt(F.least(square_to(waypoint - 1), square_to(waypoint + 1)))
 
 
 def _leanings(bundles: DataFrame, width_km: float) -> DataFrame:
@@ -79,11 +133,6 @@ def _with_cells(paths: DataFrame, waypoints: dict[str, int], cell_km: float) ->
     return paths
 
 
-def _mean_path() -> Column:
-    points = (F.col("path")[waypoint] for waypoint in range(WAYPOINTS))
-    return F.array(*(as_struct({axis: F.avg(point[axis]) for axis in AXES}) for point in points))
-
-
 def _path_distance_km(one: str, other: str) -> Column:
     """The greatest distance between corresponding waypoints of two paths."""
     return EARTH_RADIUS_KM * F.sqrt(F.array_max(F.zip_with(one, other, squared_distance)))

@@ -10,15 +10,17 @@ from skytally.functions.clock import HOUR, seconds_between
 from skytally.functions.values import finite
 from skytally.models.evaluation import Trained, in_fixed_order, is_held_out, with_features
 from skytally.operators.flights import with_next_ground
+from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize_and_measure
+from skytally.workspace import materialize, materialize_and_measure
 
 HORIZON_SECONDS = HOUR
 
 _SNAPSHOT = ["icao24", "ingestion_time"]
 _READINGS = {"altitude": "baro_altitude", "climb": "vertical_rate", "speed": "velocity"}
-_SITUATION = [*_READINGS, "seconds_flown", "from_ground", *(f"top_{name}" for name in _READINGS)]
+_PEAKS = {"from_ground": "int(on_ground)", **{f"top_{name}": name for name in _READINGS}}
+_SITUATION = [*_READINGS, "seconds_flown", *_PEAKS]
 
 # Stand-ins outside the range of real values, which a tree can split off.
 _MISSING = -1000.0
@@ -31,23 +33,24 @@ def situations(positions: DataFrame) -> DataFrame:
     `actual_seconds` is the wait for its next ground report, null if none comes within the horizon.
     """
     in_slice = Window.partitionBy("icao24", "_slice").orderBy("ingestion_time")
-    in_flight = Window.partitionBy("icao24", "_slice", "flight_began").orderBy("ingestion_time")
+    in_flight = Window.partitionBy("icao24", "_slice", "began").orderBy("ingestion_time")
     in_contact = seconds_between("seen_before", "ingestion_time") <= CONTACT_GAP_SECONDS
     goes_on = in_contact & ~F.col("on_ground").eqNullSafe(True)
-    flight_so_far = {
-        "seconds_flown": seconds_between("flight_began", "ingestion_time"),
-        "from_ground": F.max(F.col("on_ground").cast("int")).over(in_flight),
-        **{f"top_{name}": F.max(name).over(in_flight) for name in _READINGS},
-    }
-    described = (
-        with_margins(_snapshots(positions), "ingestion_time", HORIZON_SECONDS, HORIZON_SECONDS)
+    sliced = with_margins(_snapshots(positions), "ingestion_time", CONTACT_GAP_SECONDS, HORIZON_SECONDS)
+    within_slices = materialize(
+        with_next_ground(sliced, HORIZON_SECONDS)
         .withColumn("seen_before", F.lag("ingestion_time").over(in_slice))
-        .withColumn("flight_began", F.max(F.when(goes_on, None).otherwise(F.col("ingestion_time"))).over(in_slice))
-        .withColumns(flight_so_far)
+        .where("_own")
+        .withColumn("began", F.max(F.when(goes_on, None).otherwise(F.col("ingestion_time"))).over(in_slice))
+        .withColumns({name: F.max(F.expr(value)).over(in_flight) for name, value in _PEAKS.items()})
     )
+    # A flight that has not begun within its slice goes on from the state in which the slice before left it.
+    inherited = F.when(F.col("began").isNull(), F.col("opening"))
     return (
-        with_next_ground(described, HORIZON_SECONDS)
-        .where("_own AND unambiguous AND NOT on_ground")
+        Lookup(_openings(within_slices), ["icao24", "_slice"])
+        .join(within_slices.where("unambiguous AND NOT on_ground"))
+        .withColumns({name: F.greatest(name, inherited[name]) for name in ("began", *_PEAKS)})
+        .withColumn("seconds_flown", seconds_between("began", "ingestion_time"))
         .select(*_SNAPSHOT, seconds_between("ingestion_time", "ground_time").alias("actual_seconds"), *_SITUATION)
     )
 
@@ -84,6 +87,23 @@ def predict(model: RandomForestRegressionModel | None, rows: DataFrame) -> DataF
     return model.transform(with_features(rows, _features())).select(*rows.columns, predicted)
 
 
+def _openings(within_slices: DataFrame) -> DataFrame:
+    """For each slice that a flight runs into, its `opening`: when the flight `began`, and its peaks so far."""
+    last = F.max(F.struct("ingestion_time", "began", *_PEAKS))
+    by_slice = Window.partitionBy("icao24").orderBy("_slice")
+    in_flight = Window.partitionBy("icao24", "began").orderBy("_slice")
+    return (
+        within_slices.groupBy("icao24", "_slice")
+        .agg(last.alias("last"), F.bool_or(F.col("began").isNull()).alias("continues"))
+        .select("icao24", "_slice", "continues", "last.*")
+        .withColumn("began", F.max("began").over(by_slice))
+        .withColumns({name: F.max(name).over(in_flight) for name in _PEAKS})
+        .withColumn("opening", F.lag(F.struct("began", *_PEAKS)).over(by_slice))
+        .where("continues")
+        .select("icao24", "_slice", "opening")
+    )
+
+
 def _snapshots(positions: DataFrame) -> DataFrame:
     """One row per address and snapshot, which is `unambiguous` if all its rows there are the same."""
     others = [name for name in positions.columns if name not in _SNAPSHOT]

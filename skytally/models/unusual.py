@@ -2,93 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators import fleet
 from skytally.operators.lookup import Lookup
-from skytally.operators.profiles import FLIGHT, WAYPOINTS
-from skytally.operators.ranking import first_per_key
+from skytally.operators.profiles import FLIGHT, Profiles, stage
 from skytally.workspace import materialize
 
-# Peers, from the most alike to the least. Flights whose ends were not seen have other shapes, so they are
-# always compared among themselves.
-_PEER_GROUPS = {
-    "category_and_length": ["takeoff_seen", "landing_seen", "category", "length_class"],
-    "category": ["takeoff_seen", "landing_seen", "category"],
-    "all": ["takeoff_seen", "landing_seen"],
-}
+# Norms are learned for so many equal parts of a flight. Every report is held against the norm of its part.
+STAGES = 20
+
+# Peers, from the least alike to the most. Flights whose ends were not seen have other shapes, so they are always
+# compared among themselves.
+_ALIKE = ["takeoff_seen", "landing_seen", "stage", "measure"]
+_CLOSER = ["category_key", "length_class"]
 
 # Smaller differences, in metres and metres a second, are never remarkable, however alike the peers are.
 _LEAST_SPREAD = {"altitude": 150.0, "speed": 5.0}
+
+# No altitude is farther from sea level than this, in metres. The limit keeps squares of junk finite.
+_WILDEST = 1e9
+
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 _QUARTILE_ACCURACY = 1000
 
 
-def score_flights(profiles: DataFrame, aircraft_refs: DataFrame, min_peers: int = 15) -> DataFrame:
-    """Each of the `flight_profiles` with its `score` and the measurement that contributes most to it.
+def score_flights(profiles: Profiles, aircraft_refs: DataFrame, prior_peers: float = 3.0) -> DataFrame:
+    """Every flight with its `score`, and the measure and the progress at which it is farthest from its peers.
 
-    At every waypoint, altitude and speed are compared with the median of the narrowest peer group that has
-    `min_peers` flights, in units of that group's spread. Medians and quartiles are not moved by the odd
-    flights themselves. The score is the root mean square: about 1 for an ordinary flight, and null for one
-    without any measurement.
+    Each report's altitude and speed are compared with the peers' median at that stage, in units of their spread.
+    Medians and quartiles are not moved by the odd flights themselves. The peers are the flights of the same category
+    and length, blended with the next wider group, which weighs as much as `prior_peers` flights.
+
+    The score is the root mean square over all reports: about 1 for an ordinary flight, and null for one without any
+    measurement or movement.
     """
-    details = fleet.aircraft_details(aircraft_refs, ["category"])
-    memberships = _in_peer_groups(materialize(fleet.with_details(profiles.drop("path"), details)))
-    norms = (
-        memberships.groupBy("peer_group", "group_id")
-        .agg(F.count("*").alias("peers"), *map(_quartiles, _LEAST_SPREAD))
-        .where((F.col("peers") >= min_peers) | (F.col("peer_group") == "all"))
-    )
-    deviations = F.filter(F.concat(*map(_deviations, _LEAST_SPREAD)), lambda each: each["size"].isNotNull())
-    squares = F.aggregate("deviations.size", F.lit(0.0), lambda total, size: total + size * size)
-    worst = F.array_max("deviations")
-    scores = (
-        Lookup(norms, ["peer_group", "group_id"])
-        .join(memberships, "inner")
-        .withColumn("deviations", deviations)
-        .select(
-            *FLIGHT,
-            "arrived",
-            "category",
-            "length_km",
-            "breadth",
-            "peer_group",
-            "peers",
-            F.sqrt(F.try_divide(squares, F.size("deviations"))).alias("score"),
-            *(worst[name].alias(f"worst_{name}") for name in ("measure", "progress", "sigmas")),
+    flights = fleet.with_details(profiles.flights, fleet.aircraft_details(aircraft_refs, ["category"]))
+    classes = {"category_key": F.xxhash64("category"), "length_class": F.floor(F.log2(F.col("length_km") + 1))}
+    flights = flights.drop("origin", "destination").withColumns(classes)
+    stages = materialize(flights.join(_stages(profiles.reports), "flight", "left"))
+
+    norm, spread = F.col("norm"), F.col("spread")
+    squares = F.col("reports") * (F.col("variance") + (F.col("mean") - norm) ** 2) / spread**2
+    sigmas = F.expr("if(highest - norm > norm - lowest, highest, lowest) - norm") / spread
+    progress = (F.col("stage") + 0.5) / STAGES
+    departure = F.struct(F.abs(sigmas), "measure", progress.alias("progress"), sigmas.alias("sigmas"))
+    return (
+        Lookup(_norms(stages.where("reports > 0"), prior_peers), _ALIKE + _CLOSER)
+        .join(stages)
+        .groupBy(*FLIGHT, "arrived", "category", "length_km")
+        .agg(
+            F.max("peers").alias("peers"),
+            F.sqrt(F.sum(squares) / F.sum("reports")).alias("score"),
+            *(F.max(departure)[name].alias(f"worst_{name}") for name in ("measure", "progress", "sigmas")),
         )
     )
-    return first_per_key(scores, FLIGHT, ["breadth"], 1).drop("breadth", "rank")
 
 
-def _in_peer_groups(flights: DataFrame) -> DataFrame:
-    groups = (
-        F.struct(F.lit(breadth).alias("breadth"), F.lit(name).alias("peer_group"), F.xxhash64(*keys).alias("group_id"))
-        for breadth, (name, keys) in enumerate(_PEER_GROUPS.items())
-    )
-    classed = flights.withColumn("length_class", F.floor(F.log2(F.col("length_km") + 1)))
-    return classed.select("*", F.inline(F.array(*groups)))
+def _stages(reports: DataFrame) -> DataFrame:
+    """Per flight, stage and measure, the figures from which all its reports' distances to any norm follow."""
 
+    def figures(measure: str) -> Column:
+        value = F.sign(measure) * F.least(F.abs(measure), F.lit(_WILDEST))
+        aggregates = {"reports": F.count, "mean": F.avg, "variance": F.var_pop, "lowest": F.min, "highest": F.max}
+        return F.struct(F.lit(measure).alias("measure"), *(of(value).alias(name) for name, of in aggregates.items()))
 
-def _quartiles(measure: str) -> Column:
-    values = (F.col(f"{measure}s")[waypoint] for waypoint in range(WAYPOINTS))
-    quartiles = (F.percentile_approx(value, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY) for value in values)
-    return F.array(*quartiles).alias(f"{measure}_quartiles")
-
+    return (
+        reports.where("progress IS NOT NULL")
+        .groupBy("flight", stage("progress", STAGES).alias("stage"))
+        .agg(F.array(*map(figures, _LEAST_SPREAD)).alias("measures"))
+        .select("flight", "stage", F.inline("measures"))
+        .where("reports > 0")
+    )
 
-def _deviations(measure: str) -> Column:
-    """Per waypoint, by how many `sigmas` a measure misses its peers' median. Structs compare by its `size`."""
 
-    def deviation(value: Column, waypoint: Column) -> Column:
-        lower, median, upper = (F.col(f"{measure}_quartiles")[waypoint][place] for place in range(3))
-        spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(_LEAST_SPREAD[measure]))
-        sigmas = (value - median) / spread
-        return F.struct(
-            F.abs(sigmas).alias("size"),
-            F.lit(measure).alias("measure"),
-            (waypoint / (WAYPOINTS - 1)).alias("progress"),
-            sigmas.alias("sigmas"),
-        )
-
-    return F.transform(f"{measure}s", deviation)
+def _norms(stages: DataFrame, prior_peers: float) -> DataFrame:
+    """The `norm`, `spread` and number of `peers` of every narrowest group, stage and measure."""
+    lower, median, upper = (F.percentile_approx("mean", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)[at] for at in range(3))
+    # Reports differ from the norm as their flights do, and as they do within a flight's own climb or descent.
+    within = F.sqrt(F.percentile_approx("variance", 0.5, _QUARTILE_ACCURACY))
+    spread = F.hypot((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, within)
+    levels = [_ALIKE + _CLOSER[:depth] for depth in range(len(_CLOSER) + 1)]
+    groups = stages.groupingSets(levels, *levels[-1]).agg(
+        sum(1 - F.grouping(name) for name in _CLOSER).alias("depth"),
+        (F.count("*") - 1).alias("peers"),
+        median.alias("norm"),
+        spread.alias("spread"),
+    )
+    trust = F.col("peers") / (F.col("peers") + prior_peers)
+    for depth, wider in enumerate(levels[:-1]):
+        for name in ("norm", "spread"):
+            inherited = F.max(F.when(F.col("depth") == depth, F.col(name))).over(Window.partitionBy(*wider))
+            blended = trust * F.col(name) + (1 - trust) * inherited
+            groups = groups.withColumn(name, F.when(F.col("depth") == depth + 1, blended).otherwise(F.col(name)))
+    least = F.coalesce(*(F.when(F.col("measure") == measure, value) for measure, value in _LEAST_SPREAD.items()))
+    return groups.where(F.col("depth") == len(_CLOSER)).drop("depth").withColumn("spread", F.greatest("spread", least))

@@ -1,83 +1,153 @@
-"""Flights reduced to a fixed number of waypoints, which makes any two of them comparable."""
+"""Flights, and how far along its flight each report is, which makes any two flights comparable.
+
+Windows cover one slice of the clock of a track. What a flight has flown in earlier slices comes from one summary
+row per slice, so no task holds a whole track.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
-from skytally.functions.arrays import filled, lengths, places_in_space, surroundings
-from skytally.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
-from skytally.functions.geo import AXES
-from skytally.functions.values import TOP_SPEED, plausible_speed
-from skytally.operators.ranking import greatest_per_key
-from skytally.operators.sequences import map_ordered_groups
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-WAYPOINTS = 8
+from skytally.functions.clock import seconds_between
+from skytally.functions.geo import EARTH_RADIUS_KM, as_struct, squared_distance, unit_vector
+from skytally.functions.values import plausible_speed
+from skytally.operators.fixes import reach_km
+from skytally.operators.lookup import Lookup
+from skytally.operators.sequences import with_margins
+from skytally.operators.tracks import CONTACT_GAP_SECONDS
+from skytally.workspace import materialize
 
 # A flight is known by its track and its first report from the air.
 FLIGHT = ["icao24", "track_id", "departed"]
 
-_SHORTEST_FLIGHT_MINUTES = 3
-_LISTS = (*AXES, "altitudes", "speeds")
-_SCHEMA = (
-    "icao24 string, track_id bigint, departed bigint, arrived bigint, length_km double,"
-    f" takeoff_seen boolean, landing_seen boolean, {', '.join(f'{name} array<double>' for name in _LISTS)}"
-)
+_TRACK = ["icao24", "track_id"]
+_PIECE = ["track_id", "_slice", "takeoffs"]
+_READINGS = ("altitude", "speed")
 
+# A report's step begins at the steadied report before it, which in turn may look two reports further.
+_MARGIN_SECONDS = 3 * CONTACT_GAP_SECONDS
 
-def flight_profiles(tracks: DataFrame) -> DataFrame:
-    """One row per airborne stretch of a track that was seen in at least three minutes.
 
-    `path` (points on the unit sphere), `altitudes` and `speeds` hold one value for each of the waypoints,
-    which are evenly spaced along the way. A task sees one report per track and minute.
+class Profiles(NamedTuple):
+    """`flights` has one row per `flight` number, and `reports` one per distinct airborne report.
+
+    A report has its `place` on the unit sphere, `altitude`, `speed`, and its `progress` from 0 to 1 by distance. The
+    step that leads to it begins at `previous_place` and `previous_progress`. A flight that never moves has no progress.
     """
-    keys = ["icao24", "track_id"]
+
+    flights: DataFrame
+    reports: DataFrame
+
+
+def flight_profiles(tracks: DataFrame) -> Profiles:
+    """Every airborne stretch of the tracks, however short, with all its reports."""
+    steps = materialize(_airborne_steps(tracks))
+    pieces = Lookup(_pieces(steps), _PIECE)
+    flown_km = F.col("earlier_km") + F.col("flown_km")
+    reports = pieces.join(steps.drop("icao24", "takeoff_seen", "landing_seen"), "inner").select(
+        "flight",
+        "place",
+        "previous_place",
+        *_READINGS,
+        F.try_divide(flown_km, "length_km").alias("progress"),
+        F.try_divide(flown_km - F.col("step_km"), "length_km").alias("previous_progress"),
+    )
+    described = ["arrived", "length_km", "takeoff_seen", "landing_seen", "origin", "destination"]
+    return Profiles(pieces.table.where("is_first").select("flight", *FLIGHT, *described), reports)
+
+
+def stage(progress: str, stages: int) -> Column:
+    """In which of so many equal parts of its flight a progress lies, from 0."""
+    return F.least((F.col(progress) * stages).cast("int"), F.lit(stages - 1))
+
+
+def _airborne_steps(tracks: DataFrame) -> DataFrame:
+    """The airborne reports without lone spikes, with the `takeoffs` and the `flown_km` since, within their slice."""
     reports = tracks.select(
-        *keys,
-        period_number("ingestion_time", MINUTE).alias("minute"),
-        F.unix_micros("ingestion_time").alias("micros"),
-        "latitude",
-        "longitude",
-        "baro_altitude",
-        plausible_speed().alias("velocity"),
-        F.col("on_ground").cast("double"),
+        *_TRACK,
+        "ingestion_time",
+        as_struct(unit_vector()).alias("place"),
+        F.col("baro_altitude").alias("altitude"),
+        plausible_speed().alias("speed"),
+        "on_ground",
     )
-    minutes = greatest_per_key(reports, [*keys, "minute"], ["micros"])
-    profiles = map_ordered_groups(minutes, keys, ["minute"], _profiles, _SCHEMA)
-    instants = {name: F.timestamp_micros(name) for name in ("departed", "arrived")}
-    return profiles.withColumns({**instants, "path": F.arrays_zip(*AXES)}).drop(*AXES)
-
-
-def _profiles(frame: pd.DataFrame) -> pd.DataFrame:
-    first, micros = frame["_first"].to_numpy(), frame["micros"].to_numpy()
-    near = surroundings(first, 3)
-
-    def steadied(column: str) -> np.ndarray:
-        return np.median(filled(frame[column].to_numpy(), first)[near], axis=1)
-
-    place = places_in_space(frame)
-    usual_place = np.median(place[near], axis=1)
-    stray = lengths(place - usual_place) > TOP_SPEED * np.ptp(micros[near], axis=1) / MICROS_PER_SECOND
-    place[stray] = usual_place[stray]
-
-    flying, last = ~(steadied("on_ground") > 0.5), np.roll(first, -1)
-    begins = np.flatnonzero(flying & (first | ~np.roll(flying, 1)))
-    ends = np.flatnonzero(flying & (last | ~np.roll(flying, -1)))
-    long_enough = ends - begins + 1 >= _SHORTEST_FLIGHT_MINUTES
-    begins, ends = begins[long_enough], ends[long_enough]
-
-    # The extra metre keeps the distance rising, as interpolation needs, while an aircraft hovers.
-    flown = np.cumsum(np.where(first, 0, lengths(place - np.roll(place, 1, axis=0))) + 1)
-    waypoints = np.linspace(flown[begins], flown[ends], WAYPOINTS, axis=1)
-    series = (*(place / lengths(place)[:, None]).T, steadied("baro_altitude"), steadied("velocity"))
-    sampled = (pd.Series(list(np.interp(waypoints, flown, values)), begins, object) for values in series)
-    return frame.loc[begins, ["icao24", "track_id"]].assign(
-        departed=micros[begins],
-        arrived=micros[ends],
-        length_km=(flown[ends] - flown[begins]) / 1000,
-        takeoff_seen=~first[begins],
-        landing_seen=~last[ends],
-        **dict(zip(_LISTS, sampled)),
+    values = reports.columns[len(_TRACK) :]
+    in_slice = Window.partitionBy(*_TRACK, "_slice").orderBy("report")
+    report, before, after = F.col("report"), F.col("before"), F.col("after")
+
+    def within_contact(neighbour: Column) -> Column:
+        seconds = F.abs(seconds_between(neighbour["ingestion_time"], "ingestion_time"))
+        return F.when(seconds <= CONTACT_GAP_SECONDS, neighbour)
+
+    # At either end of a track, the second neighbour on the one side stands in for the missing one.
+    one, other = F.coalesce(before, "second_after"), F.coalesce(after, "second_before")
+    is_stray = ~_can_reach(report, one) & ~_can_reach(report, other) & _can_reach(one, other)
+    is_down = F.coalesce(report["on_ground"], before["on_ground"], after["on_ground"], F.lit(False))
+    steadied = {
+        "place": F.when(is_stray, F.coalesce(before, after)["place"]).otherwise(report["place"]),
+        **{name: _median(report[name], one[name], other[name]) for name in _READINGS},
+        "flying": ~is_down | (~before["on_ground"] & ~after["on_ground"]).eqNullSafe(True),
+    }
+    offsets = {"second_before": 2, "before": 1, "after": -1, "second_after": -2}
+    goes_on = F.col("flying") & before.isNotNull() & F.lag("flying").over(in_slice)
+    return (
+        with_margins(reports.distinct(), "ingestion_time", _MARGIN_SECONDS, _MARGIN_SECONDS)
+        .withColumn("report", F.struct(*values))
+        .withColumns({name: F.lag(report, offset).over(in_slice) for name, offset in offsets.items()})
+        .withColumns({name: within_contact(F.col(name)) for name in offsets})
+        .withColumns(steadied)
+        .withColumn("previous_place", F.when(goes_on, F.lag("place").over(in_slice)))
+        .where("_own AND flying")
+        .withColumn("takeoffs", F.count_if(F.col("previous_place").isNull()).over(in_slice))
+        .withColumn("step_km", F.coalesce(_chord_km(F.col("previous_place"), F.col("place")), F.lit(0.0)))
+        .withColumn("flown_km", F.sum("step_km").over(Window.partitionBy("icao24", *_PIECE).orderBy("report")))
+        .withColumns({"takeoff_seen": before.isNotNull(), "landing_seen": after.isNotNull()})
+        .drop("report", "on_ground", "flying", "_own", *offsets)
+    )
+
+
+def _pieces(steps: DataFrame) -> DataFrame:
+    """Each flight's part in each slice, with the `earlier_km` before it and the figures of its whole flight."""
+    opening = F.min(F.struct("ingestion_time", "flown_km", "takeoff_seen", "place"))
+    closing = F.max(F.struct("ingestion_time", "flown_km", (~F.col("landing_seen")).alias("is_lost"), "place"))
+    in_track = Window.partitionBy(*_TRACK).orderBy("_slice", "takeoffs")
+    so_far = Window.partitionBy(*FLIGHT).orderBy("_slice", "takeoffs")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last, own_km = F.min("opening").over(whole), F.max("closing").over(whole), F.col("closing.flown_km")
+    return (
+        steps.groupBy("icao24", *_PIECE)
+        .agg(opening.alias("opening"), closing.alias("closing"))
+        .withColumn("departed", F.max(F.when(F.col("takeoffs") > 0, F.col("opening.ingestion_time"))).over(in_track))
+        .select(
+            *FLIGHT,
+            "_slice",
+            "takeoffs",
+            F.xxhash64(*FLIGHT).alias("flight"),
+            (F.row_number().over(so_far) == 1).alias("is_first"),
+            (F.sum(own_km).over(so_far) - own_km).alias("earlier_km"),
+            F.sum(own_km).over(whole).alias("length_km"),
+            last["ingestion_time"].alias("arrived"),
+            first["takeoff_seen"].alias("takeoff_seen"),
+            (~last["is_lost"]).alias("landing_seen"),
+            first["place"].alias("origin"),
+            last["place"].alias("destination"),
+        )
     )
+
+
+def _chord_km(one: Column, other: Column) -> Column:
+    return EARTH_RADIUS_KM * F.sqrt(squared_distance(one, other))
+
+
+def _can_reach(one: Column, other: Column) -> Column:
+    seconds = F.abs(seconds_between(one["ingestion_time"], other["ingestion_time"]))
+    return _chord_km(one["place"], other["place"]) <= reach_km(seconds)
+
+
+def _median(own: Column, one: Column, other: Column) -> Column:
+    """The middle of three values, or the own one if any is missing."""
+    middle = F.greatest(F.least(one, other), F.least(F.greatest(one, other), own))
+    return F.when(own.isNull() | one.isNull() | other.isNull(), own).otherwise(middle)

@@ -13,22 +13,25 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, period_number, seconds_between
-from skytally.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, unit_vector
+from skytally.functions.clock import period_number, seconds_between
+from skytally.functions.geo import distance_km, is_located
 from skytally.functions.values import finite, trimmed
 from skytally.operators import tracking
+from skytally.operators.fixes import has_place, reach_km
 from skytally.operators.fleet import addressed
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import number_sessions, session_slot, span, with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
 from skytally.workspace import materialize, materialize_and_measure
 
-# A name is shared once it has been in two places, or had two callsigns, this often within an hour.
-_CONFLICTS_PER_HOUR = 3
-_TWO_PLACES_KM = 10.0
+# Reports within one tick of the clock are looked at together, so a name has a bounded number of ticks an hour.
+_TICK_SECONDS = 5
 
-# A shorter chain is more likely a few reports that some other track has lost than an aircraft of its own.
-_SHORTEST_CHAIN = 5
+# Later than this, an aircraft can have flown to wherever a stray report put it, so a return proves nothing.
+_RETURN_SECONDS = 180
+
+# A place is packed into one number at this many steps to the degree.
+_STEPS_PER_DEGREE = 100_000
 
 
 def split_shared_addresses(positions: DataFrame) -> DataFrame:
@@ -36,17 +39,16 @@ def split_shared_addresses(positions: DataFrame) -> DataFrame:
 
     A report is `stray` if its aircraft cannot have flown between it and any of its nearest neighbours.
     """
-    reports = _reports(positions)
-    return _with_strays(_split(_shared(reports, ["icao24"]).join(reports, "semi")))
+    reports, _ = _with_contacts(_reports(positions), ["icao24"])
+    return _with_strays(_split(reports.where("track_id IS NULL").drop("track_id")))
 
 
 def physical_tracks(positions: DataFrame) -> DataFrame:
     """All located reports with a `track_id`, which stands for one contact with one physical aircraft."""
-    reports = _reports(positions)
-    shared = _shared(reports, ["icao24"])
-    if not shared.measured["count"]:
-        return _with_contacts(reports, ["icao24"])
-    return _with_contacts(shared.join(reports, "anti"), ["icao24"]).unionByName(_split(shared.join(reports, "semi")))
+    reports, any_shared = _with_contacts(_reports(positions), ["icao24"])
+    if not any_shared:
+        return reports
+    return reports.where("track_id IS NOT NULL").unionByName(_split(reports.where("track_id IS NULL").drop("track_id")))
 
 
 def _reports(positions: DataFrame) -> DataFrame:
@@ -64,50 +66,88 @@ def _reports(positions: DataFrame) -> DataFrame:
     )
 
 
-def _shared(reports: DataFrame, name: list[str]) -> Lookup:
-    """The values of the `name` columns that several aircraft send at once, and their `count`."""
-    extent_km = EARTH_RADIUS_KM * F.greatest(*(F.max(part) - F.min(part) for part in unit_vector().values()))
-    # Extremes of numbers, unlike those of text, are aggregated in a hash table without sorting.
-    callsign = F.when(F.col("callsign").isNotNull(), F.xxhash64("callsign"))
-    conflicts = (
-        reports.groupBy(*name, "ingestion_time")
-        .agg(((extent_km > _TWO_PLACES_KM) | (F.min(callsign) != F.max(callsign))).alias("conflict"))
-        .where("conflict")
-        .groupBy(*name, period_number("ingestion_time", HOUR))
-        .count()
+def _split(reports: DataFrame) -> DataFrame:
+    is_named = F.col("callsign").isNotNull()
+    reports, measured = materialize_and_measure(reports.distinct(), count=F.count("*"), nameless=F.count_if(~is_named))
+    named, any_shared = _with_contacts(reports.where(is_named), ["icao24", "callsign"])
+    if not measured["nameless"] and not any_shared:
+        return named
+    others = reports.where(~is_named).unionByName(named.where("track_id IS NULL").drop("track_id"))
+    chains = materialize(tracking.with_chains(others))
+    return tracking.with_fragments_joined(chains, named.where("track_id IS NOT NULL"), measured["count"])
+
+
+def _with_contacts(reports: DataFrame, name: list[str]) -> tuple[DataFrame, bool]:
+    """Add a `track_id` for each unbroken contact with a name, null if several aircraft send it; and say if any do."""
+    slots = (
+        _with_rivals(_tick_extremes(reports, name), name)
+        .groupBy(*name, session_slot("first_seen", CONTACT_GAP_SECONDS))
+        .agg(*span("first_seen", "last_seen"), F.bool_or("rival").alias("rival"))
+    )
+    is_shared = F.bool_or("rival").over(Window.partitionBy(*name))
+    contacts = number_sessions(slots, name, CONTACT_GAP_SECONDS, "contact").select(
+        *name, "slot", F.when(~is_shared, F.xxhash64(*name, "contact")).alias("track_id")
+    )
+    tracks = Lookup(contacts, [*name, "slot"], shared=F.count_if(F.col("track_id").isNull()))
+    slotted = reports.select("*", session_slot("ingestion_time", CONTACT_GAP_SECONDS))
+    return tracks.join(slotted, "inner").drop("slot"), tracks.measured["shared"] > 0
+
+
+def _tick_extremes(reports: DataFrame, name: list[str]) -> DataFrame:
+    """A name's southernmost `point` of each tick, and its northernmost if that or a callsign differs."""
+    # Extremes of numbers, unlike those of text or structs, are aggregated in a hash table without sorting.
+    north, east = (F.floor((F.col(axis) + 180) * _STEPS_PER_DEGREE) for axis in ("latitude", "longitude"))
+    place = F.when(has_place(), F.shiftleft(north, 32) + east)
+    caller = F.when(F.col("callsign").isNotNull(), F.xxhash64("callsign"))
+    extremes = (F.struct(extreme(place).alias("place"), extreme(caller).alias("caller")) for extreme in (F.min, F.max))
+    point = F.struct(
+        "first_seen",
+        (F.shiftright("place", 32) / _STEPS_PER_DEGREE - 180).alias("latitude"),
+        (F.col("place") % 2**32 / _STEPS_PER_DEGREE - 180).alias("longitude"),
+        "caller",
+    )
+    return (
+        reports.groupBy(*name, period_number("ingestion_time", _TICK_SECONDS))
+        .agg(*span("ingestion_time"), F.array_distinct(F.array(*extremes)).alias("extremes"))
+        .select(*name, "first_seen", "last_seen", F.inline("extremes"))
+        .select(*name, "first_seen", "last_seen", point.alias("point"))
     )
-    shared = conflicts.where(F.col("count") >= _CONFLICTS_PER_HOUR).select(*name).distinct()
-    return Lookup(shared, name, count=F.count("*"))
 
 
-def _with_contacts(reports: DataFrame, name: list[str]) -> DataFrame:
-    """Add a `track_id` for each unbroken contact with a name that only one aircraft sends at a time."""
-    slotted = reports.select("*", session_slot("ingestion_time", CONTACT_GAP_SECONDS))
-    slots = slotted.groupBy(*name, "slot").agg(*span("ingestion_time"))
-    contacts = number_sessions(slots, name, CONTACT_GAP_SECONDS, "contact")
-    tracks = contacts.select(*name, "slot", F.xxhash64(*name, "contact").alias("track_id"))
-    return Lookup(tracks, [*name, "slot"]).join(slotted, "inner").drop("slot")
+def _with_rivals(points: DataFrame, name: list[str]) -> DataFrame:
+    """Add `rival`: whether a point shows a second aircraft.
 
+    A point breaks with the one before if it is out of its reach or has another callsign. Both at once show a second
+    aircraft. Either alone may be a stray report or a new flight, but those return at most once to what they broke
+    with. Two aircraft take turns, and so return twice in a row.
+    """
+    in_slice = Window.partitionBy(*name, "_slice").orderBy("point")
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    point, previous = F.col("point"), F.col("previous")
 
-def _split(reports: DataFrame) -> DataFrame:
-    is_named = F.col("callsign").isNotNull()
-    reports, measured = materialize_and_measure(reports.distinct(), nameless=F.count_if(~is_named))
-    shared = _shared(reports.where(is_named), ["icao24", "callsign"])
-    by_callsign = _with_contacts(shared.join(reports.where(is_named), "anti"), ["icao24", "callsign"])
-    if not measured["nameless"] and not shared.measured["count"]:
-        return by_callsign
-    others = reports.where(~is_named).unionByName(shared.join(reports.where(is_named), "semi"))
-    return by_callsign.unionByName(_without_fragments(materialize(tracking.with_chains(others)), by_callsign))
+    def age(earlier: Column) -> Column:
+        return seconds_between(earlier["first_seen"], "first_seen")
 
+    def differences(earlier: Column) -> Column:
+        is_far = distance_km(earlier, point) > reach_km(age(earlier) + _TICK_SECONDS)
+        return sum(F.when(differs, 1).otherwise(0) for differs in (is_far, earlier["caller"] != point["caller"]))
 
-def _without_fragments(chains: DataFrame, other_tracks: DataFrame) -> DataFrame:
-    """Give the reports of very short chains to the longer track on whose path they lie, if there is one."""
-    lengths = chains.groupBy("track_id").count()
-    short = Lookup(lengths.where(F.col("count") < _SHORTEST_CHAIN).drop("count"), ["track_id"])
-    numbered = chains.withColumn("report", F.xxhash64(*chains.columns))
-    hosts = tracking.hosts_of(short.join(numbered, "semi"), other_tracks.unionByName(short.join(chains, "anti")))
-    hosted = Lookup(hosts, ["report"]).join(numbered)
-    return hosted.withColumn("track_id", F.coalesce("host", "track_id")).select(*chains.columns)
+    def is_resumed(left: Column) -> Column:
+        return (left < previous) & (age(left) <= _RETURN_SECONDS) & (differences(left) == 0)
+
+    breaks = F.col("differences") > 0
+    returned_before = F.last("returns", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        with_margins(points, "first_seen", before=CONTACT_GAP_SECONDS)
+        .withColumn("previous", F.lag(point).over(in_slice))
+        .withColumn("differences", differences(previous))
+        .withColumn("left", F.collect_list(F.when(breaks, previous)).over(whole_slice))
+        .withColumn("returns", F.when(breaks, F.struct(F.exists("left", is_resumed).alias("does"), "first_seen")))
+        .withColumn("before", returned_before)
+        .withColumn("takes_turns", F.expr("returns.does AND before.does") & (age(F.col("before")) <= _RETURN_SECONDS))
+        .where("_own")
+        .select(*points.columns, ((F.col("differences") == 2) | F.col("takes_turns").eqNullSafe(True)).alias("rival"))
+    )
 
 
 def _with_strays(tracks: DataFrame) -> DataFrame:
@@ -117,7 +157,7 @@ def _with_strays(tracks: DataFrame) -> DataFrame:
 
     def can_reach(neighbour: str) -> Column:
         seconds = F.abs(seconds_between(f"{neighbour}.ingestion_time", "ingestion_time"))
-        return distance_km(neighbour) <= tracking.reach_km(seconds)
+        return distance_km(neighbour) <= reach_km(seconds)
 
     return (
         with_margins(tracks, "ingestion_time", CONTACT_GAP_SECONDS, CONTACT_GAP_SECONDS)

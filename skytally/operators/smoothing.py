@@ -3,6 +3,9 @@
 Speed and heading alone give a path of the right shape that slowly drifts off. Reported places do not drift,
 but are noisy, stale or stray. The offset between the two is treated as a random walk and estimated by a
 Kalman filter run forwards and backwards, after stale and stray places have been set aside.
+
+A task holds one slice of the clock of a track. The filter's state is carried from slice to slice in both
+directions, so every estimate rests on its whole track, wherever the borders fall.
 """
 
 from __future__ import annotations
@@ -12,28 +15,38 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.arrays import (
-    coordinates,
-    filled,
-    lengths,
-    places_in_space,
-    surroundings,
-    track_bounds,
-    velocities_in_space,
-)
+from skytally.functions import kalman
+from skytally.functions.arrays import coordinates, filled, lengths, places_in_space, surroundings, velocities_in_space
 from skytally.functions.clock import MICROS_PER_SECOND
 from skytally.functions.values import TOP_SPEED
-from skytally.operators.ranking import greatest_per_key
+from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import map_ordered_groups, with_margins
-
-# Reports farther away in time than this no longer move an estimate, so long tracks can be cut into slices.
-_MEMORY_SECONDS = 600
+from skytally.operators.tracks import CONTACT_GAP_SECONDS
+from skytally.workspace import materialize
 
 _PLACE_ERROR_M = 30.0
 _TIMING_ERROR_SECONDS = 3.0
 _STRAY_MARGIN_M = 2000.0
 _STRAY_SIGMAS = 5.0
 
+# Weighing a report takes seven looks at neighbours, each of which builds on the last and reaches this far.
+_REACH = CONTACT_GAP_SECONDS
+_MARGIN_SECONDS = 7 * _REACH
+
+_TRACK = ["icao24", "track_id"]
+_SLICE = [*_TRACK, "_slice"]
+_REPORT = ["micros", "latitude", "longitude"]
+_STATUSES = np.array(["ok", "stale", "stray"], object)
+
+_STEP = ["jump_x", "jump_y", "jump_z", "drift", "weight"]
+_BEFORE, _AFTER = ([f"{side}_{part}" for part in range(kalman.BELIEF_SIZE)] for side in ("before", "after"))
+_SLICE_SCHEMA = "icao24 string, track_id bigint, _slice bigint"
+_WEIGHED_SCHEMA = ", ".join([
+    _SLICE_SCHEMA,
+    "micros bigint, latitude double, longitude double, status int, whole array<double>",
+    *(f"{name} double" for name in _STEP),
+])
+_BORDER_SCHEMA = ", ".join([_SLICE_SCHEMA, *(f"{name} double" for name in _BEFORE + _AFTER)])
 _SCHEMA = (
     "icao24 string, track_id bigint, micros bigint, latitude double, longitude double, uncertainty_m double,"
     " reported_latitude double, reported_longitude double, status string"
@@ -43,87 +56,106 @@ _SCHEMA = (
 def smooth(tracks: DataFrame) -> DataFrame:
     """One estimated place per track and snapshot, beside the reported one and its `status`.
 
-    `tracks` are reports with a `track_id`. The status is `ok`, `stale` or `stray`.
+    `tracks` are reports with a `track_id`. The status is `ok`, `stale` or `stray`. All places of a snapshot are
+    weighed, and the one shown is the best of them.
     """
-    keys = ["icao24", "track_id"]
-    measured = ["latitude", "longitude", "velocity", "true_track"]
-    reports = greatest_per_key(tracks.select(*keys, "ingestion_time", *measured), [*keys, "ingestion_time"], measured)
-    sliced = with_margins(reports, "ingestion_time", _MEMORY_SECONDS, _MEMORY_SECONDS)
-    sliced = sliced.withColumn("micros", F.unix_micros("ingestion_time")).drop("ingestion_time")
-    estimates = map_ordered_groups(sliced, [*keys, "_slice"], ["micros"], _estimate, _SCHEMA)
+    reports = tracks.select(*_TRACK, "ingestion_time", "latitude", "longitude", "velocity", "true_track")
+    sliced = with_margins(reports, "ingestion_time", _MARGIN_SECONDS, _MARGIN_SECONDS)
+    distinct = (
+        sliced.withColumn("micros", F.unix_micros("ingestion_time"))
+        .groupBy(*_SLICE, *_REPORT, "_own")
+        .agg(F.max("velocity").alias("velocity"), F.max("true_track").alias("true_track"))
+    )
+    weighed = materialize(map_ordered_groups(distinct, _SLICE, _REPORT, _weigh, _WEIGHED_SCHEMA))
+    wholes = weighed.where("whole IS NOT NULL").select(*_SLICE, "whole")
+    borders = Lookup(map_ordered_groups(wholes, _TRACK, ["_slice"], _carry, _BORDER_SCHEMA), _SLICE)
+    estimates = map_ordered_groups(borders.join(weighed.drop("whole")), _SLICE, _REPORT, _estimate, _SCHEMA)
     return estimates.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "ingestion_time")
 
 
-def _estimate(frame: pd.DataFrame) -> pd.DataFrame:
-    first = frame["_first"].to_numpy()
-    place = places_in_space(frame)
-    stale = ~first & (place == np.roll(place, 1, axis=0)).all(axis=1) & (frame["velocity"].to_numpy() != 0)
-    reckoned, drift, speed = _dead_reckoning(frame, first, stale)
-    offset = place - reckoned
+def _weigh(frame: pd.DataFrame) -> pd.DataFrame:
+    """Each own report's step from the one before, and on a slice's last report the `whole` slice as one stretch."""
+    first, micros, place = frame["_first"].to_numpy(), frame["micros"].to_numpy(), places_in_space(frame)
+    clock = micros / MICROS_PER_SECOND
+    seconds = np.where(first, 0, np.diff(micros, prepend=0) / MICROS_PER_SECOND)
+    # After a longer silence nothing leads from one report to the next, and the filter starts afresh.
+    fresh = first | (seconds > _REACH)
+    stale = ~fresh & (place == np.roll(place, 1, axis=0)).all(axis=1) & (frame["velocity"].to_numpy() != 0)
+    moved, drift, speed = _dead_reckoning(frame, fresh, stale, clock, np.where(fresh, 0, seconds))
+    jump = np.where(fresh[:, None], 0, place - np.roll(place, 1, axis=0) - moved)
     noise = _PLACE_ERROR_M**2 + (_TIMING_ERROR_SECONDS * speed) ** 2
 
     stray = np.zeros(len(frame), bool)
-    stray[~stale] = _stand_out(offset[~stale], np.cumsum(drift)[~stale], noise[~stale], first[~stale])
-    weight = np.where(stale | stray, 0, 1 / noise)
-    past_sum, past_weight = _evidence_so_far(offset, weight, drift, first)
-    future_sum, future_weight = _evidence_so_far(
-        offset[::-1], weight[::-1], np.roll(drift, -1)[::-1], np.roll(first, -1)[::-1]
-    )
-    total = past_weight + weight + future_weight[::-1]
-    best_offset = (past_sum + weight[:, None] * offset + future_sum[::-1]) / total[:, None]
+    evidence = (np.cumsum(jump, axis=0), np.cumsum(drift), noise, fresh, clock)
+    stray[~stale] = _stand_out(*(values[~stale] for values in evidence))
+    step = np.column_stack([jump, np.where(fresh, kalman.UNKNOWN, drift), np.where(stale | stray, 0, 1 / noise)])
+
+    own = frame["_own"].to_numpy()
+    weighed = frame.loc[own, _SLICE + _REPORT].assign(status=(stale + 2 * stray)[own], **dict(zip(_STEP, step[own].T)))
+    begins = np.diff(np.cumsum(first)[own], prepend=0) > 0
+    so_far, wholes = kalman.joined(_stretches(weighed), begins), np.full(len(weighed), None)
+    for row in np.flatnonzero(np.roll(begins, -1)):
+        wholes[row] = so_far[row]
+    return weighed.assign(whole=wholes)
+
+
+def _carry(slices: pd.DataFrame) -> pd.DataFrame:
+    """For the slices of tracks that have several, the beliefs from all the slices before and after."""
+    first, wholes = slices["_first"].to_numpy(), np.stack(slices["whole"])
+    nothing = np.zeros((len(slices), kalman.BELIEF_SIZE))
+    before = np.where(first[:, None], 0, np.roll(kalman.from_the_past(wholes, first, nothing), 1, axis=0))
+    beliefs = np.hstack([before, kalman.from_the_future(wholes, first, nothing)])
+    return slices[_SLICE].assign(**dict(zip(_BEFORE + _AFTER, beliefs.T)))[beliefs.any(axis=1)]
 
-    latitude, longitude = coordinates(reckoned + best_offset)
-    estimates = frame[["icao24", "track_id", "micros"]].assign(
+
+def _estimate(frame: pd.DataFrame) -> pd.DataFrame:
+    first, stretches, status = frame["_first"].to_numpy(), _stretches(frame), frame["status"].to_numpy()
+    before, after = (np.nan_to_num(frame[side].to_numpy(float)) for side in (_BEFORE, _AFTER))
+    belief = kalman.from_the_past(stretches, first, before) + kalman.from_the_future(stretches, first, after)
+    error = belief[:, 1:] / belief[:, :1]
+    latitude, longitude = coordinates(places_in_space(frame) + error)
+    estimates = frame[[*_TRACK, "micros"]].assign(
         latitude=latitude,
         longitude=longitude,
-        uncertainty_m=total**-0.5,
+        uncertainty_m=belief[:, 0] ** -0.5,
         reported_latitude=frame["latitude"],
         reported_longitude=frame["longitude"],
-        status=np.array(["ok", "stale", "stray"], object)[stale + 2 * stray],
+        status=_STATUSES[status],
     )
-    return estimates[frame["_own"].to_numpy()]
+    opens_snapshot = first | (np.diff(frame["micros"].to_numpy(), prepend=0) != 0)
+    return estimates.iloc[np.lexsort((lengths(error), status, np.cumsum(opens_snapshot)))[opens_snapshot]]
+
+
+def _stretches(frame: pd.DataFrame) -> np.ndarray:
+    step = frame[_STEP].to_numpy(float)
+    return kalman.single_steps(step[:, :3], step[:, 3], step[:, 4])
 
 
-def _dead_reckoning(frame: pd.DataFrame, first: np.ndarray, stale: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The path that the velocities trace, the variance that each step adds to it, and the speeds."""
+def _dead_reckoning(
+    frame: pd.DataFrame, first: np.ndarray, stale: np.ndarray, clock: np.ndarray, seconds: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """How far the velocities lead in each step, the variance of that, and the speeds."""
     velocity = np.where(stale[:, None], np.nan, velocities_in_space(frame))
-    usual_speed = np.median(filled(lengths(velocity), first)[surroundings(first, 3)], axis=1)
+    speeds = filled(lengths(velocity), first, clock, _REACH)
+    usual_speed = np.median(speeds[surroundings(first, clock, 3, _REACH)], axis=1)
     velocity[lengths(velocity) > 2 * usual_speed + 30] = np.nan
-    velocity = filled(velocity, first)
+    velocity = filled(velocity, first, clock, _REACH)
     unknown = np.isnan(velocity[:, 0])
     velocity[unknown] = 0
 
-    seconds = np.where(first, 0, np.diff(frame["micros"].to_numpy(), prepend=0) / MICROS_PER_SECOND)
     before, speed = np.roll(velocity, 1, axis=0), lengths(velocity)
     # The mean velocity of a step is the less certain, the more its ends differ and the longer it lasts.
     velocity_error = 0.5 + 0.3 * lengths(velocity - before) + speed * (0.01 + seconds / 2000) + TOP_SPEED * unknown
-    return np.cumsum((velocity + before) * (seconds / 2)[:, None], axis=0), (velocity_error * seconds) ** 2, speed
+    return (velocity + before) * (seconds / 2)[:, None], (velocity_error * seconds) ** 2, speed
 
 
-def _stand_out(offset: np.ndarray, drifted: np.ndarray, noise: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _stand_out(
+    offset: np.ndarray, drifted: np.ndarray, noise: np.ndarray, first: np.ndarray, clock: np.ndarray
+) -> np.ndarray:
     """Which offsets lie farther from the median of their neighbours than drift and noise can explain."""
-    near = surroundings(first, 5)
+    near = surroundings(first, clock, 5, _REACH)
     allowed = _STRAY_MARGIN_M + _STRAY_SIGMAS * np.sqrt(np.ptp(drifted[near], axis=1) + noise)
     far = lengths(offset - np.median(offset[near], axis=1)) > allowed
-    head, tail = track_bounds(first)
-    agreeing = np.bincount(head, ~far)[head]
-    # Without a majority in a track, nobody can say which of its reports are the wrong ones.
-    return far & (2 * agreeing > tail - head + 1)
-
-
-def _evidence_so_far(
-    offset: np.ndarray, weight: np.ndarray, drift: np.ndarray, first: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted sum and the weight of each row's predecessors, faded by the drift since.
-
-    This is the filter in information form. All tracks take their next step together.
-    """
-    sums, weights = np.zeros(offset.shape), np.zeros(len(offset))
-    goes_on = np.append(~first, False)
-    rows = np.flatnonzero(first)
-    while len(rows := rows[goes_on[rows + 1]] + 1):
-        gathered = weights[rows - 1] + weight[rows - 1]
-        fade = 1 / (1 + gathered * drift[rows])
-        weights[rows] = fade * gathered
-        sums[rows] = fade[:, None] * (sums[rows - 1] + weight[rows - 1, None] * offset[rows - 1])
-    return sums, weights
+    low, high, agreeing = near.min(axis=1), near.max(axis=1) + 1, np.append(0, np.cumsum(~far))
+    # Without a majority among the neighbours, nobody can say which of their reports are the wrong ones.
+    return far & (2 * (agreeing[high] - agreeing[low]) > high - low)

@@ -1,50 +1,32 @@
-"""Following aircraft by their motion, where address and callsign do not say which reports belong together.
-
-A fix is a report together with its stale repeats. Fixes meet only those of their own address that are near
-in both space and time, by an equality join on a grid cell and a slot of the clock.
-"""
+"""Following aircraft by their motion, where address and callsign do not say which reports belong together."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, period_number, seconds_between
-from skytally.functions.geo import AXES, EARTH_RADIUS_M, as_struct, heading_vector, squared_distance, unit_vector
-from skytally.functions.values import TOP_SPEED, finite, plausible_speed
+from skytally.functions.clock import HOUR, period_number
+from skytally.operators.fixes import Search, as_fix, has_place
 from skytally.operators.graph import with_component
 from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import first_per_key
 from skytally.operators.sequences import span
-from skytally.operators.spatial import grid_cell, with_cells_in_reach
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize
+from skytally.workspace import materialize_and_measure
 
 # The values that a stale report repeats.
 _REPORTED = ["icao24", "callsign", "squawk", "latitude", "longitude", "baro_altitude", "velocity", "true_track"]
 
-# Each pass bridges longer silences. It searches farther, but only among the fixes that are still loose.
-_SILENCES = (40, 180, CONTACT_GAP_SECONDS)
+# Each pass bridges longer silences. It searches farther, but only among the fixes that are still loose. A snapshot
+# made of two polls can hold an aircraft twice, which the later passes allow for.
+_PASSES = (Search(40, same_snapshot=False), Search(180), Search(CONTACT_GAP_SECONDS))
+_HOST_SEARCH = Search(180, same_snapshot=False)
 
 # A fix can be linked once in each of these roles.
 _SIDES = ["earlier", "later"]
 
-# Every transponder that does not know its place reports 0/0, so nearness means nothing there.
-_HAS_PLACE = "latitude != 0 OR longitude != 0"
-
-_PLACE_ERROR_M = 500
-_REPORT_AGE_SECONDS = 20
-_HOST_SECONDS = 180
-
-# What the evidence other than place can add to a misfit, and what each doubling of a silence adds to a cost.
-_OTHER_ALTITUDE = 0.5
-_OTHER_VELOCITY = 0.3
-_OTHER_SQUAWK = 0.3
-_OTHER_CALLSIGN = 1.0
-_DOUBLED_SILENCE = 0.3
-
 
 def with_chains(reports: DataFrame) -> DataFrame:
     """Add `track_id`, which the reports share that continue one another's motion.
@@ -53,13 +35,17 @@ def with_chains(reports: DataFrame) -> DataFrame:
     one accepts the likeliest of those who ask. Connected components then name the chains.
     """
     reports = reports.withColumn("node", F.xxhash64(*_REPORTED, period_number("ingestion_time", HOUR)))
-    fixes = reports.groupBy("node", *_REPORTED).agg(*span("ingestion_time"))
-    fixes = fixes.select("icao24", "node", "latitude", "longitude", _fix("first_seen", "last_seen"))
-    loose = materialize(fixes).withColumn("side", F.explode(F.lit(_SIDES)))
-    links = []
-    for silence in _SILENCES:
-        taken = _links(loose, silence, within_snapshots=bool(links)).unpivot("earlier", _SIDES, "side", "node")
-        matched = materialize(loose.join(taken, ["side", "node"], "left"))
+    fixes = reports.where(has_place()).groupBy("node", *_REPORTED).agg(*span("ingestion_time"))
+    fixes = fixes.select("icao24", "node", F.col("node").alias("owner"), as_fix("first_seen", "last_seen"))
+    fixes, measured = materialize_and_measure(fixes, loose=F.count("*"))
+    loose, links = fixes.withColumn("side", F.explode(F.lit(_SIDES))), []
+    for search in _PASSES:
+        asked = search.likeliest(loose.where("side = 'later'"), loose.where("side = 'earlier'"), measured["loose"])
+        accepted = first_per_key(asked, ["earlier"], ["cost", "later"], 1).select(*_SIDES)
+        matched, measured = materialize_and_measure(
+            loose.join(accepted.unpivot("earlier", _SIDES, "side", "node").hint("merge"), ["side", "node"], "left"),
+            loose=F.count_if(F.col("earlier").isNull() & (F.col("side") == "earlier")),
+        )
         links.append(matched.where("earlier != node").select("earlier", "node", "fix.first_seen"))
         loose = matched.where("earlier IS NULL").drop("earlier")
     # In time order, long pieces of each chain reach the same task and are settled there.
@@ -67,99 +53,41 @@ def with_chains(reports: DataFrame) -> DataFrame:
     return with_component(reports, in_order).withColumnRenamed("component", "track_id").drop("node")
 
 
-def hosts_of(lost: DataFrame, tracks: DataFrame) -> DataFrame:
-    """`report` and `host`: for each `lost` report, the track whose reports before and after it fit it best."""
-    fix = _fix("ingestion_time", "ingestion_time")
-    probes = lost.select("icao24", "report", "latitude", "longitude", fix)
-    around = _around(probes, _HOST_SECONDS, ahead=True).withColumnRenamed("fix", "lost")
-    placed = _placed(tracks.select("icao24", "track_id", "latitude", "longitude", fix), _HOST_SECONDS)
-    seconds = seconds_between("fix.first_seen", "lost.first_seen")
-    before, after = (F.min(F.when(side, F.col("misfit")).otherwise(1)) for side in (seconds >= 0, seconds < 0))
-    fits = (
-        Lookup(around, ["icao24", "slot", "cell"])
-        .join(placed, "inner", where=F.abs(seconds) <= _HOST_SECONDS)
-        .withColumn("misfit", _misfit(F.col("fix"), F.col("lost")))
-        .where("misfit < 1")
-        .groupBy("report", F.col("track_id").alias("host"))
-        .agg((before + after).alias("cost"))
-    )
-    return first_per_key(fits, ["report"], ["cost", "host"], 1).select("report", "host")
-
-
-def reach_km(seconds: Column | int) -> Column | float:
-    """How far apart two reports of one aircraft can lie that were stored so many seconds apart."""
-    return (_PLACE_ERROR_M + TOP_SPEED * (seconds + _REPORT_AGE_SECONDS)) / 1000
-
-
-def _fix(first_seen: str, last_seen: str) -> Column:
-    """What `_misfit` compares. An unknown velocity predicts nothing, and leaves room for the top speed."""
-    heading = finite("true_track")
-    speed = F.when(heading.isNotNull(), plausible_speed())
-    velocity = {axis: F.coalesce(speed * part, F.lit(0.0)) for axis, part in heading_vector(heading).items()}
-    return F.struct(
-        F.col(first_seen).alias("first_seen"),
-        F.col(last_seen).alias("last_seen"),
-        as_struct({axis: EARTH_RADIUS_M * part for axis, part in unit_vector().items()}).alias("place"),
-        as_struct(velocity).alias("velocity"),
-        F.coalesce(speed, F.lit(TOP_SPEED)).alias("speed"),
-        "baro_altitude",
-        "callsign",
-        "squawk",
-    ).alias("fix")
-
+def with_fragments_joined(chains: DataFrame, named_tracks: DataFrame, count: int) -> DataFrame:
+    """All `count` reports, with each chain joined to another track if it is only reports that this one has lost.
 
-def _links(loose: DataFrame, silence: int, within_snapshots: bool) -> DataFrame:
-    """One pass: pairs of `earlier` and `later`. A snapshot made of two polls can hold an aircraft twice."""
-    ends = _placed(loose.where("side = 'earlier'"), silence).alias("end")
-    starts = _around(loose.where("side = 'later'"), silence, ahead=False).alias("start")
-    gap = seconds_between("end.fix.last_seen", "start.fix.first_seen")
-    pairs = (
-        ends.join(starts, ["icao24", "slot", "cell"])
-        .where((gap >= 0 if within_snapshots else gap > 0) & (gap <= silence))
-        .where("end.node != start.node")
-        .withColumn("misfit", _misfit(F.col("end.fix"), F.col("start.fix")))
-        .where("misfit < 1")
-        .select(
-            F.col("end.node").alias("earlier"),
-            F.col("start.node").alias("later"),
-            (F.col("misfit") + _DOUBLED_SILENCE * F.log2(gap + _REPORT_AGE_SECONDS / 2)).alias("cost"),
-        )
+    That is so if the chain's first and last report both continue that track best, and the two are together in no
+    more than the one snapshot that a double poll explains.
+    """
+    tracks, fix = named_tracks.unionByName(chains), as_fix("ingestion_time", "ingestion_time")
+    fixes = tracks.where(has_place()).select(
+        "icao24", F.xxhash64(*tracks.columns).alias("node"), F.col("track_id").alias("owner"), fix
     )
-    asked = first_per_key(pairs, ["later"], ["cost", "earlier"], 1)
-    return first_per_key(asked, ["earlier"], ["cost", "later"], 1).select("earlier", "later")
-
-
-def _placed(fixes: DataFrame, seconds: int) -> DataFrame:
-    """Each fix with its own `slot` and `cell`, in place of its coordinates."""
-    keys = {"slot": period_number("fix.last_seen", 2 * seconds), "cell": grid_cell(3 * reach_km(seconds))}
-    return fixes.where(_HAS_PLACE).withColumns(keys).drop("latitude", "longitude")
-
-
-def _around(fixes: DataFrame, seconds: int, ahead: bool) -> DataFrame:
-    """Each fix in every slot and cell of `_placed` where its aircraft can be up to `seconds` before or `ahead`."""
-    second = F.unix_seconds("fix.first_seen")
-    first, last = (F.floor((second + shift) / (2 * seconds)) for shift in (-seconds, seconds if ahead else 0))
-    in_cells = with_cells_in_reach(fixes.where(_HAS_PLACE), reach_km(seconds), cell_km=3 * reach_km(seconds))
-    return in_cells.withColumn("slot", F.explode(F.sequence(first, last))).drop("latitude", "longitude")
-
-
-def _misfit(one: Column, other: Column) -> Column:
-    """How badly two fixes suit one aircraft: 0 if perfectly, and 1 or more if they cannot."""
-    signed_seconds = seconds_between(one["first_seen"], other["first_seen"])
-    seconds = F.abs(signed_seconds)
-    predicted = {
-        axis: one["place"][axis] + (one["velocity"][axis] + other["velocity"][axis]) * signed_seconds / 2
-        for axis in AXES
-    }
-    # There is room for a report that is some seconds old, for a turn, and for a change of speed.
-    room_m = _PLACE_ERROR_M + F.greatest(one["speed"], other["speed"]) * (_REPORT_AGE_SECONDS + seconds / 2)
-    room_m += F.least(seconds * seconds / 10, 50 * seconds)
-    climb = F.abs(one["baro_altitude"] - other["baro_altitude"]) / (500 + 30 * seconds)
-    swerve = F.sqrt(squared_distance(one["velocity"], other["velocity"])) / (100 + 5 * seconds)
-    return (
-        F.sqrt(squared_distance(as_struct(predicted), other["place"])) / room_m
-        + F.least(F.coalesce(climb, F.lit(0.0)), F.lit(_OTHER_ALTITUDE))
-        + F.least(swerve, F.lit(_OTHER_VELOCITY))
-        + F.when(one["squawk"] != other["squawk"], _OTHER_SQUAWK).otherwise(0.0)
-        + F.when(one["callsign"] != other["callsign"], _OTHER_CALLSIGN).otherwise(0.0)
+    tips = (
+        chains.where(has_place())
+        .groupBy("icao24", F.col("track_id").alias("owner"))
+        .agg(F.array(F.min(fix), F.max(fix)).alias("tips"))
+        .select("icao24", "owner", F.posexplode("tips").alias("tip", "fix"))
+        .withColumn("node", F.struct("owner", "tip"))
+    )
+    hosts = Lookup(
+        _HOST_SEARCH.likeliest(tips, fixes, count)
+        .groupBy(F.col("later.owner").alias("track_id"), F.col("earlier_owner").alias("host"))
+        .count()
+        .where("count = 2")
+        .drop("count"),
+        ["track_id"],
+        count=F.count("*"),
+    )
+    if not hosts.measured["count"]:
+        return tracks
+    presence = tracks.selectExpr("track_id AS host", "ingestion_time", "ingestion_time AS together")
+    fitting = (
+        hosts.join(chains.select("track_id", "ingestion_time"), "inner")
+        .join(presence, ["host", "ingestion_time"], "left")
+        .groupBy("track_id", "host")
+        .agg(F.min("together").eqNullSafe(F.max("together")).alias("fits"))
+        .where("fits")
     )
+    joined = with_component(tracks.withColumnRenamed("track_id", "node"), fitting.drop("fits"))
+    return joined.withColumnRenamed("component", "track_id").drop("node")

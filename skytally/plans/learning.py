@@ -58,10 +58,10 @@ def flight_corridor_clusters(
     return Lookup(store.read("corridor_lines"), ["corridor_id"]).join(store.read("corridor_flights"))
 
 
-def unusual_flight_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_flight_scores(spark: SparkSession, data_dir: str, prior_peers: float = 3.0) -> DataFrame:
     """Score each flight by how far its altitudes and speeds depart from those of similar flights."""
     flights = profiles.flight_profiles(_tracks(spark, data_dir))
-    return unusual.score_flights(flights, read_table(spark, data_dir, "aircraft_refs"))
+    return unusual.score_flights(flights, read_table(spark, data_dir, "aircraft_refs"), prior_peers)
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:

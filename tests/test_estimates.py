@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.models import corridors, unusual
-from skytally.operators import profiles, separation, smoothing
+from skytally.operators import fixes, profiles, separation, smoothing
 from skytally.plans import learning
 from skytally.sources.store import read_table
 from tests.support import at, data_folder, frame, great_circle_km, position, query_duckdb, records, tuples
@@ -52,6 +53,60 @@ def test_nameless_aircraft_under_one_address_are_told_apart_by_their_motion(spar
     assert len(pairs) == len({track for _, track in pairs}) == len(aircraft)
 
 
+@pytest.mark.parametrize("callsigns", [("ONE", "TWO"), (None, None)])
+def test_aircraft_that_report_in_turn_are_told_apart_but_strays_split_nothing(spark, callsigns):
+    rows = flight("a", 0, 10.0, 20.0, 90, 40, callsign=callsigns[0])[::2]
+    rows += flight("a", 0, 50.0, 20.0, 90, 40, callsign=callsigns[1])[1::2]
+    alone = flight("b", 0, 10.0, 20.0, 90, 40, callsign=callsigns[0])
+    alone[10]["latitude"], alone[12]["latitude"] = 60.0, -60.0
+    found = records(separation.split_shared_addresses(frame(spark, "positions", rows + alone)))
+    tracks = Counter((row["icao24"], round(row["latitude"]), row["track_id"]) for row in found)
+    assert sorted((*track[:2], size) for track, size in tracks.items()) == [("a", 10, 20), ("a", 50, 20)]
+    assert len({row["track_id"] for row in found}) == 2
+
+
+def test_a_chain_joins_another_track_by_its_fit_and_not_by_its_length(spark):
+    rows = flight("000001", 0, 10.0, 20.0, 90, 40, callsign="ONE")
+    rows += flight("000001", 0, 40.0, 20.0, 90, 40, callsign="TWO")
+    for row in rows[10:22]:
+        row["callsign"] = None
+    alongside = flight("000001", 300, 40.01, rows[70]["longitude"], 90, 3)
+    found = records(separation.split_shared_addresses(frame(spark, "positions", rows + alongside)))
+    assert sorted(Counter(row["track_id"] for row in found).values()) == [3, 40, 40]
+
+
+def test_a_crowd_is_searched_exactly_and_twice_the_crowd_takes_about_twice_the_comparisons(spark, monkeypatch):
+    def crowd(count):
+        choose, rows = random.Random(count), []
+        for _ in range(count):
+            start = (10 + choose.uniform(0, 0.1), 20 + choose.uniform(0, 0.1), choose.uniform(0, 360))
+            habits = {"turn": choose.uniform(-0.2, 0.2), "baro_altitude": choose.uniform(0, 9000)}
+            rows += flight("000001", 0, *start, 4, **habits)
+        for row in rows:
+            row["latitude"] += choose.gauss(0, 0.0005)
+        rows[5]["baro_altitude"], rows[9]["velocity"] = None, None
+        node = F.xxhash64("latitude")
+        fix = fixes.as_fix("ingestion_time", "ingestion_time")
+        return frame(spark, "positions", rows).select("icao24", node.alias("node"), node.alias("owner"), fix)
+
+    search, costs, compared = fixes.Search(40, same_snapshot=False), fixes.Search._costs, []
+
+    def counting(self, pairs):
+        compared[-1].append(pairs.count())
+        return costs(self, pairs)
+
+    monkeypatch.setattr(fixes.Search, "_costs", counting)
+    for count in (400, 200):
+        compared.append([])
+        found = search.likeliest(crowd(count), crowd(count), 4 * count)
+    pairs = crowd(200).alias("start").join(crowd(200).alias("end"), "icao24")
+    cost = search.cost(F.col("end.fix"), F.col("start.fix")).alias("cost")
+    priced = pairs.select("start.node", F.struct(cost, "end.node").alias("best"))
+    expected = priced.where("best.cost IS NOT NULL").groupBy("node").agg(F.min("best")["node"])
+    assert sorted(tuples(found.select("later", "earlier"))) == sorted(tuples(expected))
+    assert sum(compared[0]) < 2.6 * sum(compared[1]) < 800**2 / 10
+
+
 def test_a_stray_report_goes_to_the_track_with_its_callsign(spark):
     rows = flight("000001", 0, 10.0, 20.0, 90, 30, callsign="ONE")
     rows += flight("000001", 0, 10.0, 20.01, 90, 30, callsign="TWO")
@@ -121,6 +176,35 @@ def test_smoothing_recovers_a_known_path(spark):
     assert [i for i, row in enumerate(found) if row["status"] == "stale"] == list(stale)
 
 
+def test_smoothing_is_the_same_wherever_the_slices_fall(spark):
+    choose = random.Random(6)
+    path = flight("a", 0, 0.0, 0.0, 90, 20_000, speed=5.0)[::80]
+    for row in path:
+        row["latitude"] += choose.gauss(0, 0.002)
+    # For ten hours the reports are stale, so that estimates there rest on evidence from far away.
+    for row in path[100:145]:
+        row.update(latitude=path[99]["latitude"], longitude=path[99]["longitude"])
+    shifts = range(0, 100_000, 12_000)
+    rows = [
+        row | {"icao24": str(shift), "ingestion_time": at(shift + 800 * step)}
+        for shift in shifts
+        for step, row in enumerate(path)
+    ]
+    estimates = defaultdict(list)
+    for row in records(smoothing.smooth(tracks_of(spark, rows)).orderBy("ingestion_time")):
+        estimates[row["icao24"]] += [*place(row), row["uncertainty_m"]]
+    assert len(estimates["0"]) == 3 * len(path)
+    assert all(shifted == pytest.approx(estimates["0"], abs=1e-7) for shifted in estimates.values())
+
+
+@pytest.mark.parametrize("stray_latitude", [60.0, -60.0])
+def test_a_good_report_beats_a_stray_one_of_its_snapshot(spark, stray_latitude):
+    rows = flight("a", 0, 10.0, 20.0, 90, 30)
+    found = records(smoothing.smooth(tracks_of(spark, [*rows, rows[12] | {"latitude": stray_latitude}])))
+    shown = [(round(row["latitude"], 3), row["reported_latitude"], row["status"]) for row in found]
+    assert shown == [(10, 10, "ok")] * 30
+
+
 def test_smoothing_finds_held_out_places_of_the_sample_traffic(spark):
     tracks = separation.physical_tracks(read_table(spark, data_folder("sf0.01"), "positions"))
     held_out = "pmod(xxhash64(icao24, ingestion_time), 40) = 0"
@@ -163,7 +247,38 @@ def test_corridors_gather_parallel_flights_of_one_direction(spark):
     (east,) = [line for line in records(found.lines) if line["corridor_id"] == dict(assigned)["east"]]
     line = list(zip(east["latitudes"], east["longitudes"]))
     assert east["corridor_flights"] == 8
-    assert all(great_circle_km(point, (0, 178 + 3.95 * step / 7)) < 15 for step, point in enumerate(line))
+    marks = [0, *((stage + 0.5) / corridors.STAGES for stage in range(corridors.STAGES)), 1]
+    assert all(great_circle_km(point, (0, 178 + 3.95 * mark)) < 15 for mark, point in zip(marks, line, strict=True))
+
+
+def test_every_flight_has_a_row_and_every_report_counts_towards_its_deviation(spark):
+    rows = [row for number in range(6) for row in flight(f"jet{number}", 0, 0.0, 10.0, 90, 840)]
+    for step, row in enumerate(rows[400:409]):
+        row["latitude"] += 0.01 * min(step, 8 - step)
+    rows += flight("short", 0, 30.0, 10.0, 0, 12) + [position("once", 0)]
+    flights = profiles.flight_profiles(tracks_of(spark, rows))
+    deviations = dict(tuples(corridors.find_corridors(flights).flights.select("icao24", "deviation_km")))
+    assert deviations.pop("jet0") > 4 and (deviations.pop("short"), deviations.pop("once")) == (None, None)
+    assert len(deviations) == 5 and max(deviations.values()) < 1
+    scores = dict(tuples(unusual.score_flights(flights, frame(spark, "aircraft_refs", [])).select("icao24", "score")))
+    assert len(scores) == 8 and scores["short"] is not None and scores["once"] is None
+
+
+def test_a_dive_ranks_first_wherever_it_lies_in_a_long_flight(spark):
+    choose, rows, refs, beginnings = random.Random(2), [], [], range(0, 126, 9)
+    usual = flight("", 0, 0.0, 10.0, 90, 840)[::6]
+    for beginning in beginnings:
+        for number in range(20):
+            address, level = f"{beginning}-{number}", 10_000 * choose.uniform(0.95, 1.05)
+            refs.append({"icao24": address, "category": f"jets of {beginning}"})
+            for minute, row in enumerate(usual):
+                dives = number == 0 and beginning <= minute < beginning + 15
+                time, altitude = at(3000 * number + 60 * minute), 1500.0 if dives else level
+                rows.append(row | {"icao24": address, "ingestion_time": time, "baro_altitude": altitude})
+    flights = profiles.flight_profiles(tracks_of(spark, rows))
+    ranked = records(unusual.score_flights(flights, frame(spark, "aircraft_refs", refs)).orderBy(F.desc("score")))
+    assert {row["icao24"] for row in ranked[: len(beginnings)]} == {f"{beginning}-0" for beginning in beginnings}
+    assert [row["length_km"] for row in ranked] == pytest.approx([139 * 12] * len(refs), rel=1e-3)
 
 
 def test_a_flight_is_unusual_only_among_its_own_kind(spark):

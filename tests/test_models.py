@@ -109,6 +109,16 @@ def test_a_situation_is_described_by_its_past_alone(positions):
     assert_same_rows(tuples(with_future), tuples(without))
 
 
+def test_a_long_flight_keeps_its_whole_past_wherever_the_slices_fall(spark):
+    def situations(shift):
+        rows = [position("a", shift, on_ground=True, baro_altitude=0.0)]
+        rows += [position("a", shift + 600 * step, baro_altitude=9000.0 - step) for step in range(1, 240)]
+        found = landing.situations(frame(spark, "positions", rows))
+        return sorted(tuples(found.select("seconds_flown", "from_ground", "top_altitude")))
+
+    assert situations(0) == situations(12_345) == [(600 * step, 1, 8999) for step in range(1, 240)]
+
+
 def test_zone_forecast(spark, folder, odd_data):
     counts = {row[:3]: row[3] for row in tuples(query_duckdb(folder, ZONE_COUNTS))}
     ((running,),) = tuples(
