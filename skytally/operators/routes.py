@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, period_start, seconds_between
-from skytally.functions.values import is_airborne
+from skytally.functions.values import is_airborne, is_finite
 from skytally.operators.airports import places, with_long_runway
 from skytally.operators.graph import hops_from, page_rank
+from skytally.operators.lookup import Lookup
 from skytally.operators.nearest import k_nearest, nearest_within
 from skytally.operators.panels import newest_snapshot
 from skytally.operators.ranking import greatest_per_key
@@ -30,25 +33,42 @@ def hourly_movements(
     positions: DataFrame, airports: DataFrame, radius_km: float = FIELD_RADIUS_KM, max_gap: int = CONTACT_GAP_SECONDS
 ) -> DataFrame:
     """Departures and arrivals per airport and hour, placed and timed by their report from the ground."""
-    flagged = sightings(positions).select("icao24", "ingestion_time", "on_ground", "latitude", "longitude")
-    states = greatest_per_key(flagged.where("on_ground IS NOT NULL"), ["icao24", "ingestion_time"], ["on_ground"])
-    on_the_ground = [
-        F.when(F.col("on_ground"), F.col(name)).otherwise(F.col(f"previous.{name}")).alias(name)
-        for name in ("ingestion_time", "latitude", "longitude")
-    ]
-    movements = (
-        steps(states, ["icao24"], "ingestion_time", max_gap)
-        .where("on_ground != previous.on_ground")
-        .select("icao24", F.col("on_ground").alias("arrived"), *on_the_ground)
-    )
     return (
-        nearest_within(movements, places(airports), "api_id", radius_km)
-        .where("api_id IS NOT NULL")
+        _movements(positions, airports, radius_km, max_gap)
         .groupBy("api_id", period_start("ingestion_time", HOUR).alias("hour"))
         .agg(F.count_if(~F.col("arrived")).alias("departures"), F.count_if("arrived").alias("arrivals"))
     )
 
 
+def runway_use(
+    positions: DataFrame, airports: DataFrame, runways: DataFrame, max_gap: int = 120, max_degrees: float = 30.0
+) -> DataFrame:
+    """Take-offs and landings per airport and the runway direction nearest to their heading in the air.
+
+    The `designator` is null where no direction is within `max_degrees`. Ties go to the smallest.
+    """
+    headings = (
+        _movements(positions.where(is_finite("true_track")), airports, FIELD_RADIUS_KM, max_gap, ["true_track"])
+        .groupBy("api_id", "true_track")
+        .agg(F.count_if(~F.col("arrived")).alias("takeoffs"), F.count_if("arrived").alias("landings"))
+    )
+    directions = (
+        runways.where(F.col("designator").isNotNull() & is_finite("true_heading"))
+        .groupBy(F.col("airport_api_id").alias("api_id"), "true_heading")
+        .agg(F.min("designator").alias("designator"))
+    )
+    apart = F.abs(F.col("true_heading") - F.col("true_track")) % 360
+    off = F.least(apart, 360 - apart)
+    return (
+        Lookup(directions, ["api_id"], [runways])
+        .join(headings, where=off <= max_degrees)
+        .groupBy(*headings.columns)
+        .agg(F.min(F.struct(off, "designator"))["designator"].alias("designator"))
+        .groupBy("api_id", "designator")
+        .agg(F.sum("takeoffs").alias("takeoffs"), F.sum("landings").alias("landings"))
+    )
+
+
 def trips(
     positions: DataFrame, airports: DataFrame, radius_km: float = FIELD_RADIUS_KM, min_seconds: int = 300
 ) -> DataFrame:
@@ -97,3 +117,23 @@ def diversions(
     flying = track_points(newest_snapshot(positions).where(is_airborne())).drop("ingestion_time")
     suitable = with_long_runway(places(airports), runways, min_length_m)
     return k_nearest(flying, suitable, "api_id", choices).drop("latitude", "longitude")
+
+
+def _movements(
+    positions: DataFrame, airports: DataFrame, radius_km: float, max_gap: int, in_the_air: Sequence[str] = ()
+) -> DataFrame:
+    """Each change of the ground flag at an airport, with its ground report's time and some columns from the other."""
+    on_the_ground = ["ingestion_time", "latitude", "longitude"]
+    flagged = sightings(positions).select("icao24", "on_ground", *on_the_ground, *in_the_air)
+    states = greatest_per_key(flagged.where("on_ground IS NOT NULL"), ["icao24", "ingestion_time"], ["on_ground"])
+
+    def of_report(on_ground: bool, name: str) -> Column:
+        return F.when(F.col("on_ground") == on_ground, F.col(name)).otherwise(F.col(f"previous.{name}")).alias(name)
+
+    sides = [*(of_report(True, name) for name in on_the_ground), *(of_report(False, name) for name in in_the_air)]
+    movements = (
+        steps(states, ["icao24"], "ingestion_time", max_gap)
+        .where("on_ground != previous.on_ground")
+        .select("icao24", F.col("on_ground").alias("arrived"), *sides)
+    )
+    return nearest_within(movements, places(airports), "api_id", radius_km).where("api_id IS NOT NULL")

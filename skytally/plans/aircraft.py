@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import encounters, fleet, flights, simplification, tracks
+from skytally.operators import circling, encounters, fleet, flights, simplification, tracks
 from skytally.sources.store import read_table, read_tables
 
 
@@ -63,6 +63,11 @@ def emergency_episodes(spark: SparkSession, data_dir: str, max_gap: int = 600) -
     return flights.emergencies(read_table(spark, data_dir, "positions"), max_gap)
 
 
+def circling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where aircraft flew full circles, as in holding patterns and training circuits."""
+    return circling.circles(read_table(spark, data_dir, "positions"))
+
+
 def close_encounters(
     spark: SparkSession,
     data_dir: str,

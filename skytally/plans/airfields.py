@@ -48,6 +48,11 @@ def airport_movements_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.hourly_movements(*read_tables(spark, data_dir, "positions", "airports"))
 
 
+def runway_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many take-offs and landings each airport's runway directions had."""
+    return routes.runway_use(*read_tables(spark, data_dir, "positions", "airports", "runways"))
+
+
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which routes are flown, how often and how fast."""
     return routes.route_figures(_trips(spark, data_dir))

@@ -1,6 +1,6 @@
 """The two dashboards: each panel on its own, and jobs that store all panels at once.
 
-`country` and `plane` are the map's selectors, and `All` lifts one. Their defaults are example selections.
+`country` and `plane` are the map's selectors, and `All` lifts one.
 """
 
 from __future__ import annotations
@@ -13,35 +13,28 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import minute_label
 from skytally.operators import panels
 from skytally.operators.panels import ALL
-from skytally.sources.store import open_store, read_recent_positions, read_table, read_tables, replace_tables
+from skytally.sources.store import open_store, read_table, read_tables, replace_tables
 from skytally.workspace import materialize
 
-HOME_COUNTRY = "Veldoria"
-FOLLOWED_PLANE = "VQA101  "
 HEATMAP_ROWS = 50
 
 
-def positions_latest_snapshot(
-    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, plane: str = ALL
-) -> DataFrame:
+def positions_latest_snapshot(spark: SparkSession, data_dir: str, country: str = ALL, plane: str = ALL) -> DataFrame:
     """The map's aircraft layer: the selection's rows in the newest snapshot of the whole table."""
-    newest = panels.newest_snapshot(read_recent_positions(spark, data_dir))
-    return panels.by_address(panels.selected(newest, country, plane))
+    return panels.by_address(_newest_selected(spark, data_dir, country, plane))
 
 
-def positions_selection(
-    spark: SparkSession, data_dir: str, country: str = ALL, plane: str = FOLLOWED_PLANE
-) -> DataFrame:
+def positions_selection(spark: SparkSession, data_dir: str, country: str = ALL, plane: str = ALL) -> DataFrame:
     """The map's route layer: the selection's whole history."""
-    return panels.history_of(read_table(spark, data_dir, "positions"), country, plane)
+    positions = open_store(spark, data_dir).read("positions", panels.selection(country, plane))
+    return panels.history_of(positions, country, plane)
 
 
 def positions_latest_per_aircraft(
     spark: SparkSession, data_dir: str, country: str = ALL, plane: str = ALL
 ) -> DataFrame:
     """The map's table: one row for each selected aircraft of the newest snapshot."""
-    newest = panels.newest_snapshot(read_recent_positions(spark, data_dir))
-    return panels.by_address(panels.latest_per_aircraft(panels.selected(newest, country, plane)))
+    return panels.by_address(panels.latest_per_aircraft(_newest_selected(spark, data_dir, country, plane)))
 
 
 def airports_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +59,12 @@ def callsign_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_per_minute(spark: SparkSession, data_dir: str, since: str | None = None) -> DataFrame:
     """The distinct aircraft of each minute, over the whole history or from the instant `since` on."""
-    positions = read_table(spark, data_dir, "positions")
-    if since is not None:
-        positions = positions.where(F.col("ingestion_time") >= F.lit(since).cast("timestamp"))
+    store, start = open_store(spark, data_dir), F.lit(since).cast("timestamp")
+    if since is None:
+        positions = store.read("positions")
+    else:
+        (second,) = spark.range(1).select(F.unix_seconds(start)).first()
+        positions = store.positions_since(second).where(F.col("ingestion_time") >= start)
     return panels.aircraft_per_minute(positions).orderBy("time_bucket")
 
 
@@ -98,14 +94,13 @@ def on_ground_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, country: str = HOME_COUNTRY, plane: str = ALL
+    spark: SparkSession, data_dir: str, output: str | None = None, country: str = ALL, plane: str = ALL
 ) -> DataFrame:
     """Store each panel of the map dashboard as the table `map_PANEL`, and list how many rows each got."""
     positions, airports = read_tables(spark, data_dir, "positions", "airports")
     # Three panels ignore repeats, so they share one scan of the history.
     identities = materialize(positions.select("origin_country", "icao24", "callsign").distinct())
-    newest = panels.newest_snapshot(read_recent_positions(spark, data_dir))
-    latest = materialize(panels.selected(newest, country, plane))
+    latest = materialize(_newest_selected(spark, data_dir, country, plane))
     written = replace_tables(
         open_store(spark, output),
         map_selection=panels.selected(positions, country, plane),
@@ -146,3 +141,8 @@ def traffic_dashboard_refresh(spark: SparkSession, data_dir: str, output: str |
         for panel, (label, value) in labels_and_values.items()
     )
     return reduce(DataFrame.unionByName, figures)
+
+
+def _newest_selected(spark: SparkSession, data_dir: str, country: str, plane: str) -> DataFrame:
+    recent = open_store(spark, data_dir).recent_positions(0, panels.selection(country, plane))
+    return panels.selected(panels.newest_snapshot(recent), country, plane)

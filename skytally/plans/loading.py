@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from skytally import upkeep
 from skytally.operators import coverage, pages, snapshots
+from skytally.sources.append_table import AppendTable
+from skytally.sources.delivery import FIRST_COPY
 from skytally.sources.messages import publish, read_published, spread
-from skytally.sources.partitioning import BY_INGESTION_DATE
-from skytally.sources.store import Store, Table, open_folder, open_store, read_table
+from skytally.sources.partitioning import BY_INGESTION_HOUR
+from skytally.sources.store import FolderStore, Store, open_folder, open_store, read_table
 from skytally.streaming import loads
 from skytally.streaming.replay import catch_up_settings, replay_through
 from skytally.workspace import fresh_folder, materialize, run_together
@@ -103,9 +105,9 @@ def _row_counts(store: Store, tables: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts, store.spark.sql("SELECT '' AS table_name, 0L AS `rows` WHERE false"))
 
 
-def _seeded(store: Store, source: Store, name: str) -> Table:
-    """A target that starts as a copy of the stored table, unless it is there already."""
-    target = store.table(name, BY_INGESTION_DATE if name == "positions" else None)
-    if not target.exists():
-        target.append(source.read(name))
+def _seeded(store: FolderStore, source: Store, name: str) -> AppendTable:
+    """A target that starts as a copy of the stored table, unless it has rows already."""
+    target = store.append_table(name, BY_INGESTION_HOUR if name == "positions" else None)
+    if target.is_empty():
+        target.append(source.read(name), FIRST_COPY)
     return target

@@ -11,7 +11,7 @@ from skytally import upkeep
 from skytally.functions.clock import DAY
 from skytally.operators import airports, delivered_files, fleet, indicators
 from skytally.sources.messages import spread
-from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket, by_period
+from skytally.sources.partitioning import BY_INGESTION_HOUR, by_bucket, by_period
 from skytally.sources.store import open_folder, open_store, read_table, replace_tables, saved
 from skytally.streaming.replay import replay_through
 from skytally.streaming.upserts import start_airport_upsert
@@ -27,14 +27,13 @@ def positions_retention_thinning(
 
     If the output already has that table, it is thinned in place, and only where earlier runs left work.
     """
-    store = open_folder(spark, output)
-    if store.is_written("positions"):
-        thinned = upkeep.thin_old_dates(store.written_table("positions"), full_hours, interval_seconds)
-    else:
-        target = store.table("positions", BY_INGESTION_DATE)
+    target = open_folder(spark, output).append_table("positions", BY_INGESTION_HOUR)
+    if target.is_empty():
         thinned = upkeep.write_thinned(target, read_table(spark, data_dir, "positions"), full_hours, interval_seconds)
+    else:
+        thinned = upkeep.thin_old_dates(target, full_hours, interval_seconds)
     log.info("thinning: kept %d rows, removed %d", thinned.kept, thinned.removed)
-    return store.read("positions")
+    return target.read()
 
 
 def hourly_rollup_merge(

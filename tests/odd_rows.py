@@ -120,7 +120,23 @@ def positions(choose: random.Random) -> list[dict]:
         rows += [{**row, "ingestion_time": at(seconds)} for row in snapshot * choose.choice([1, 1, 2])]
     rows += [{**position_values(choose), "ingestion_time": at(seconds + 10)} for _ in range(60)]
     choose.shuffle(rows)
-    return rows
+    return rows + _circles()
+
+
+def _circles() -> list[dict]:
+    """Turns across a full hour: just a circle, half turns, a pause, a hundredth too little, and too long a gap."""
+    flights = {
+        None: (60, [350.0, 80.0, 80.004, 170.0, 260.0, 350.0]),
+        "HALF": (120, [0.0, 180.0, 360.0, 190.0, 20.0, 210.0, 211.0]),
+        "SHORT": (60, [0.0, 120.0, 240.0, 359.99]),
+        "SLOW": (61, [0.0, 120.0, 120.0, 240.0, 360.0]),
+    }
+    aloft = {"icao24": " Ring", "latitude": 48.0, "longitude": 11.0, "on_ground": False}
+    return [
+        {**aloft, "callsign": callsign, "true_track": heading, "ingestion_time": at(-28_930 + step * seconds)}
+        for callsign, (seconds, headings) in flights.items()
+        for step, heading in enumerate(headings)
+    ]
 
 
 def _any_values(choose: random.Random, columns: dict[str, str]) -> dict:
