@@ -16,9 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally import upkeep
 from skytally.operators.snapshots import decode_positions
-from skytally.plans import aircraft, airfields, dashboards, learning, live, loading, maintenance, quality, traffic
+from skytally.plans import (
+    aircraft,
+    airfields,
+    dashboards,
+    examples,
+    learning,
+    live,
+    loading,
+    maintenance,
+    quality,
+    traffic,
+)
 from skytally.schemas import TABLES
 from skytally.session import build_session
+from skytally.sources.append_table import AppendTable
 from skytally.sources.delivery import TargetUnreachable
 from skytally.sources.messages import stream_messages
 from skytally.sources.store import FolderStore, open_folder, open_store, read_table
@@ -29,7 +41,7 @@ log = logging.getLogger("skytally")
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loading, quality, maintenance, dashboards, traffic, aircraft, airfields, live, learning)
+    for module in (loading, quality, maintenance, dashboards, examples, traffic, aircraft, airfields, live, learning)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -82,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    parameters = _parameters(job, options.set)
+    parameters = _parameters([job], options.set)
     stores_its_own = "output" in inspect.signature(job).parameters
     if stores_its_own:
         parameters["output"] = options.output
@@ -97,8 +109,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     store = open_store(spark, options.data)
     for name in options.table or filter(store.has, TABLES):
-        may_be_divided = isinstance(store, FolderStore) and store.is_written(name)
-        rows = store.table(name).read_with_labels() if may_be_divided else store.read(name)
+        written = store.written_table(name) if isinstance(store, FolderStore) else None
+        rows = written.read(with_labels=True) if isinstance(written, AppendTable) else store.read(name)
         rows.createOrReplaceTempView(name)
     spark.sql(options.statement, args=dict(options.set)).show(options.rows, truncate=False)
 
@@ -110,13 +122,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         lambda name: stream_messages(spark, sources[name], dict(options.source_option)),
         open_store(spark, options.output),
         _stream_settings(options),
+        **_parameters([endpoint.start for endpoint in loads.ENDPOINTS.values()], options.set),
     )
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     start_job = LIVE_TABLES[options.table]
     takes, *others = inspect.signature(start_job).parameters
-    parameters = _parameters(start_job, options.set)
+    parameters = _parameters([start_job], options.set)
     for name in TABLES.keys() & others:
         parameters[name] = read_table(spark, options.data or options.output, name)
     stream = stream_messages(spark, options.source, dict(options.source_option))
@@ -129,10 +142,12 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     store = open_folder(spark, options.data)
     for name in options.tables:
-        table = store.written_table(name)
-        # In the other tables repeated rows count: the dashboard counts every poll of an airport.
-        upkeep.compact_closed(table, drop_repeats=name == "positions")
-        for path in table.unused_folders() + table.outdated_versions():
+        if (table := store.written_table(name)) is None:
+            raise FileNotFoundError(f"no job has written {name} in {options.data}")
+        if isinstance(table, AppendTable):
+            # In the other tables repeated rows count: the dashboard counts every poll of an airport.
+            upkeep.compact_closed(table, drop_repeats=name == "positions")
+        for path in table.unused_paths():
             print(path)
 
 
@@ -140,9 +155,10 @@ def _stream_settings(options: argparse.Namespace) -> StreamSettings:
     return StreamSettings(options.checkpoint, options.trigger, options.catch_up)
 
 
-def _parameters(job: Callable, given: list[tuple[str, str]]) -> dict:
+def _parameters(jobs: Sequence[Callable], given: list[tuple[str, str]]) -> dict:
     """Text parameters are taken as they are, all others are read as JSON."""
-    offered = {name: it for name, it in inspect.signature(job).parameters.items() if it.default is not it.empty}
+    taken = (parameter for job in jobs for parameter in inspect.signature(job).parameters.values())
+    offered = {parameter.name: parameter for parameter in taken if parameter.default is not parameter.empty}
     parameters = {}
     for name, text in given:
         if name not in offered:
@@ -192,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", parents=[stream], help="run the load jobs of some endpoints")
     load.add_argument("endpoints", type=_pair, nargs="+", metavar="ENDPOINT=SOURCE", help=" or ".join(loads.ENDPOINTS))
+    load.add_argument("--set", help="batch_clock, table, airports_table or runways_table", **pairs)
     load.set_defaults(execute=_load)
 
     keep = commands.add_parser("live", parents=[stream], help="keep a live table up to date")

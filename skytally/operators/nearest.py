@@ -89,7 +89,7 @@ def _refine(probes: DataFrame, candidates: DataFrame, k: int, first_depth: int,
             width = 2 / 4**depth
             middle = as_struct({axis: (F.floor(at / width) + 0.5) * width for axis, at in unit_vector().items()})
             nested.append(F.xxhash64("cell", middle))
-            boxes = occupied.select(nested[-2].alias("cell"), nested[-1].alias("box"), middle.alias("middle")).distinct()
+            boxes = occupied.select(nested[-2], nested[-1], middle).toDF("cell", "box", "middle").distinct()
             inherited = Lookup(boxes, ["cell"]).join(candidates, "inner")
             kept, measured = materialize_and_measure(
                 _contenders(inherited, k, width, crowd).select(F.col("box").alias("cell"), *site_columns, "crowded"),

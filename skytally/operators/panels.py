@@ -33,11 +33,16 @@ def newest_snapshot(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("ingestion_time") == newest_time(positions))
 
 
+def selection(country: str = ALL, plane: str = ALL) -> dict[str, str]:
+    """The value that each selector asks of its column, unless it is lifted."""
+    return {column: value for column, value in (("origin_country", country), ("callsign", plane)) if value != ALL}
+
+
 def selected(positions: DataFrame, country: str = ALL, plane: str = ALL) -> DataFrame:
     """The rows of one country of origin and one callsign. Both are values, never SQL."""
-    for column, value in (("origin_country", country), ("callsign", plane)):
-        if value != ALL:
-            positions = positions.where(F.col(column) == value)
+    for column, value in selection(country, plane).items():
+        # The equality is handed to the source. A database may ignore padding or case, so Spark tests once more.
+        positions = positions.where((F.col(column) == value) & F.array_contains(F.array(column), value))
     return positions
 
 

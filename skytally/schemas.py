@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 # A list of integer codes in the feed, stored as compact JSON text.
 CODES = "codes"
 
@@ -149,3 +152,14 @@ TABLES = {
 def ddl(columns: dict[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def column_types(schema: StructType) -> dict[str, str]:
+    """A schema in the form in which tables are declared here."""
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

@@ -7,19 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import DAY, period_number
+from skytally.sources.append_table import AppendTable
 from skytally.sources.delivery import Delivery
 from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.partitioning import Partitioning
 
 _WRITER = "backlog"
-_BY_DELIVERY = Partitioning("delivery_number", column="delivery", expression="delivery")
+_BY_DELIVERY_AND_DAY = Partitioning(
+    "delivery_and_day", "received_at", f"concat(delivery, '_', floor(unix_seconds(received_at) / {DAY}))"
+)
 
 # Two feeds may hand out the same id, but hardly in the same microsecond.
 _MESSAGE_KEY = ["message_id", "received_at"]
 
 
 def deliver_new_messages(
-    target: ParquetTable, messages: DataFrame, write: Callable[[DataFrame, Delivery], object]
+    target: AppendTable | ParquetTable, messages: DataFrame, write: Callable[[DataFrame, Delivery], object]
 ) -> int:
     """Hand `write` those of `messages` that `target` has not had yet, and return their number.
 
@@ -27,17 +31,26 @@ def deliver_new_messages(
     beforehand in a ledger beside the target, and that list counts only once the target has taken the
     delivery. A crash between the two writes therefore neither loses nor doubles a message.
 
-    Only one job at a time may deliver backlogs to a target.
+    Of the ledger, only the days within the offered range are read. Only one job at a time may
+    deliver backlogs to a target.
     """
     delivery = target.next_delivery(_WRITER)
     offered = messages.select(*_MESSAGE_KEY, F.lit(delivery.number).alias("delivery"))
-    ledger = ParquetTable(target.spark, f"{target.name}_ledger", _BY_DELIVERY)
+    ledger = ParquetTable(target.spark, f"{target.name}_ledger", _BY_DELIVERY_AND_DAY)
     ledger.create(offered.schema)
-    taken, pending = ledger.read(map(str, range(delivery.number))), [str(delivery.number)]
+    day = period_number("received_at", DAY)
+    count, first_day, last_day = offered.agg(F.count("*"), F.min(day), F.max(day)).first()
+    if not count:
+        return 0
+    entries = [(label, *map(int, label.split("_"))) for label in ledger.partitions()]
+    earlier = [label for label, number, day in entries if number < delivery.number and first_day <= day <= last_day]
+    taken = ledger.read(earlier)
+
+    def pending() -> list[str]:
+        return [label for label in ledger.partitions() if label.startswith(f"{delivery.number}_")]
 
     # Only the keys are compared, so the payloads of a repeated backlog are never read.
-    new = ledger.rewrite(pending, lambda _: offered.join(taken, _MESSAGE_KEY, "anti"))
+    new = ledger.rewrite(pending(), lambda _: offered.join(taken, _MESSAGE_KEY, "anti"))
     if new:
-        all_are_new = delivery.number == 0 or new == messages.count()
-        write(messages if all_are_new else messages.join(ledger.read(pending), _MESSAGE_KEY, "semi"), delivery)
+        write(messages if new == count else messages.join(ledger.read(pending()), _MESSAGE_KEY, "semi"), delivery)
     return new

@@ -7,19 +7,17 @@ import logging
 import math
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 from py4j.protocol import Py4JError, Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from skytally.functions.clock import plus_seconds
-from skytally.functions.values import finite, is_finite
+from skytally.sources import database_values
 from skytally.sources.delivery import Delivery, TargetUnreachable
 from skytally.workspace import cached
 
@@ -33,11 +31,6 @@ _LEDGER_COLUMNS = (
 _STAGING_ATTEMPTS = 3
 _WIDEST_BOUND = 2**61
 
-# These databases refuse NaN and the infinities, so one such value would stop a job for good. The tables
-# created there get a text column that carries those values, and is null for all ordinary rows.
-_FINITE_ONLY = ("jdbc:derby:", "jdbc:mysql:", "jdbc:mariadb:", "jdbc:sqlserver:", "jdbc:db2:")
-_SPECIAL_DOUBLES = "special_doubles"
-
 
 @dataclass(frozen=True)
 class DatabaseSettings:
@@ -145,9 +138,8 @@ class DatabaseTable:
             if not connection.has_table(self.name):
                 nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
                 empty = self.spark.range(0).select(*nulls)
-                if self.settings.url.startswith(_FINITE_ONLY):
-                    empty = _set_special_doubles_aside(empty)
-                self._save(empty, self.name, "ignore")
+                stored = database_values.set_aside(empty, database_values.columns_needed(self.settings.url))
+                self._save(stored, self.name, "ignore", database_values.IDENTIFIERS)
             if not connection.has_table(_LEDGER):
                 try:
                     connection.update(f"CREATE TABLE {_LEDGER} ({_LEDGER_COLUMNS})")
@@ -179,19 +171,26 @@ class DatabaseTable:
         """Put `rows` in place of the stored rows with the same keys, which must not be null."""
         return self._write(rows.repartition(self.settings.connections, F.xxhash64(*keys)), replace_by=keys)
 
-    def read(self, split_by: str | None = None, ranges: int | None = None) -> DataFrame:
-        """The whole table, fetched in concurrent ranges of a numeric or timestamp column."""
+    def read(
+        self, split_by: str | None = None, ranges: int | None = None, matching: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """The table, fetched in concurrent ranges of a numeric or timestamp column.
+
+        The database leaves out rows whose identifiers are not `matching`. It may compare more leniently than Spark.
+        """
         if split_by is None:
-            return _restore_special_doubles(self._load(self.name))
-        return self._in_ranges(split_by, self._extremes(split_by), ranges or self.settings.connections)
+            return database_values.restored(self._load(self.name), matching)
+        rows = self._in_ranges(split_by, self._extremes(split_by), ranges or self.settings.connections)
+        return database_values.restored(rows, matching)
 
-    def read_latest(self, time: str, seconds: int) -> DataFrame:
+    def read_latest(self, time: str, seconds: int, matching: Mapping[str, str] | None = None) -> DataFrame:
         """The rows from `seconds` before the greatest `time` on. The database picks them, so no others travel."""
         (newest,) = self._extremes(time).select(F.unix_micros("high")).first()
         last = F.timestamp_micros(F.lit(newest))
         first = plus_seconds(last, -seconds)
         bounds = self.spark.range(1, numPartitions=1).select(first.alias("low"), last.alias("high"))
-        return self._in_ranges(time, bounds, self.settings.connections).where(F.col(time) >= first)
+        rows = self._in_ranges(time, bounds, self.settings.connections).where(F.col(time) >= first)
+        return database_values.restored(rows, matching)
 
     def _extremes(self, name: str) -> DataFrame:
         with self._connect() as connection:
@@ -202,26 +201,24 @@ class DatabaseTable:
         """The outer ranges are open and the first takes the nulls, so the two bounds only balance the work."""
         low, high = bounds.select(F.col("low").cast("string"), F.col("high").cast("string")).first()
         if low == high:
-            return self.read()
+            return self._load(self.name)
         if not isinstance(bounds.schema[0].dataType, TimestampType):
             low, high = _whole_bound(low), _whole_bound(high) + 1
-        rows = self._load(self.name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=ranges)
-        return _restore_special_doubles(rows)
+        return self._load(self.name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=ranges)
 
     def _write(self, rows: DataFrame, delivery: Delivery | None = None, replace_by: list[str] | None = None) -> int:
         """Add `rows` in place of the stored rows that equal one in `replace_by`; an empty list replaces all."""
         self.create(rows.schema)
-        if _SPECIAL_DOUBLES in self._load(self.name).columns:
-            rows = _set_special_doubles_aside(rows)
+        rows = database_values.set_aside(rows, self._load(self.name).columns)
         # A writer reuses its staging table, so a crash leaves nothing behind once the writer is back.
         owner = f"{self.name}/{delivery.writer if delivery else uuid.uuid4()}"
         staging = f"skytally_staged_{hashlib.sha256(owner.encode()).hexdigest()[:16]}"
         with cached(rows):
             expected = rows.count()
             for attempt in range(1, _STAGING_ATTEMPTS + 1):
-                self._save(rows, staging, "overwrite")
+                self._save(rows, staging, "overwrite", replace_by or ())
                 try:
-                    self._publish(staging, rows.columns, expected, delivery, replace_by)
+                    self._publish(staging, dict(rows.dtypes), expected, delivery, replace_by)
                     break
                 except StagingMismatch as mismatch:
                     if attempt == _STAGING_ATTEMPTS:
@@ -230,7 +227,12 @@ class DatabaseTable:
         return expected
 
     def _publish(
-        self, staging: str, columns: list[str], expected: int, delivery: Delivery | None, replace_by: list[str] | None
+        self,
+        staging: str,
+        columns: Mapping[str, str],
+        expected: int,
+        delivery: Delivery | None,
+        replace_by: list[str] | None,
     ) -> None:
         """Move the staged rows into the table in one transaction, provided that they are as many as expected."""
         with self._connect() as connection:
@@ -239,14 +241,19 @@ class DatabaseTable:
                 if delivery is not None:
                     self._note(connection, delivery)
                 if replace_by is not None:
-                    self._delete_replaced(connection, staging, replace_by)
+                    self._delete_replaced(connection, staging, {key: columns[key] for key in replace_by})
                 moved = connection.update(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
                 if moved != expected:
                     raise StagingMismatch(f"{moved} rows were staged for {self.name} instead of {expected}")
             connection.update(f"DROP TABLE {staging}")
 
-    def _delete_replaced(self, connection: _Connection, staging: str, keys: list[str]) -> None:
-        same = " AND ".join(f"{staging}.{key} = {self.name}.{key}" for key in map(connection.quoted, keys))
+    def _delete_replaced(self, connection: _Connection, staging: str, keys: Mapping[str, str]) -> None:
+        def equal(key: str, form: str = "{}") -> str:
+            return " = ".join(form.format(f"{table}.{connection.quoted(key)}") for table in (staging, self.name))
+
+        # Many databases ignore trailing spaces when they compare text, but not once something follows them.
+        padding = (equal(key, "{{fn CONCAT({}, '.')}}") for key, kind in keys.items() if kind == "string")
+        same = " AND ".join([*map(equal, keys), *padding])
         matching = f" WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same})" if keys else ""
         connection.update(f"DELETE FROM {self.name}{matching}")
 
@@ -265,8 +272,10 @@ class DatabaseTable:
         reader = self.spark.read.format("jdbc").options(**self.settings.spark_options())
         return reader.load(dbtable=table, fetchsize=10_000, **options)
 
-    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _save(self, rows: DataFrame, table: str, mode: str, compared: Sequence[str] = ()) -> None:
         writer = rows.write.format("jdbc").options(**self.settings.spark_options())
+        if types := database_values.comparable_types(rows, compared):
+            writer = writer.option("createTableColumnTypes", types)
         writer.save(mode=mode, dbtable=table, numPartitions=self.settings.connections)
 
     def _connect(self) -> closing[_Connection]:
@@ -290,38 +299,6 @@ class DatabaseTable:
         return closing(_Connection(jdbc))
 
 
-def _set_special_doubles_aside(rows: DataFrame) -> DataFrame:
-    """Where a row holds a double that the database would refuse or change, add all its doubles as JSON text."""
-    doubles = _double_columns(rows)
-    if not doubles:
-        return rows
-    as_text = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in doubles)))
-    aside = F.when(reduce(or_, map(_is_special, doubles)), as_text)
-    return rows.withColumns({_SPECIAL_DOUBLES: aside, **{name: finite(name) for name in doubles}})
-
-
-def _restore_special_doubles(rows: DataFrame) -> DataFrame:
-    """The inverse of `_set_special_doubles_aside`."""
-    if _SPECIAL_DOUBLES not in rows.columns:
-        return rows
-    aside = F.col(_SPECIAL_DOUBLES)
-    restored = {
-        name: F.when(aside.isNull(), F.col(name)).otherwise(F.get_json_object(aside, f"$.{name}").cast("double"))
-        for name in _double_columns(rows)
-    }
-    return rows.withColumns(restored).drop(_SPECIAL_DOUBLES)
-
-
-def _double_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "double"]
-
-
-def _is_special(name: str) -> Column:
-    number = F.col(name)
-    is_negative_zero = (number == 0) & (number.cast("string") == "-0.0")
-    return ~is_finite(number) | is_negative_zero
-
-
 def _whole_bound(number: str) -> int:
     """A range bound as the integer that Spark asks for. Databases sort NaN above every number."""
     value = float(number)

@@ -9,9 +9,17 @@ class TargetUnreachable(RuntimeError):
     """A job cannot reach the place that it is meant to write to."""
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job replaced rows that this one was about to replace. Nothing was changed."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """One batch of one writer. A writer numbers its batches upwards and may repeat any of them."""
 
     writer: str
     number: int = 0
+
+
+# The write that starts a new table as a copy of a stored one.
+FIRST_COPY = Delivery("first_copy")

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# On these file systems a rename fails if its target exists.
+_EXCLUSIVE_RENAMES = ("hdfs", "webhdfs", "abfs", "abfss")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
@@ -29,14 +35,15 @@ class Folder:
         """The sorted entries of a subfolder, without hidden ones; none if it is missing."""
         if not self.exists(name):
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
+        statuses = self._files.listStatus(self._locate(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if not len(paths):
+            return []
+        # As one text, `{path,path,...}`, the listing takes one call from Python and not three per entry.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *entries = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last file name that a glob pattern matches, found without fetching all the others."""
-        matches = self._files.globStatus(self._locate(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def new_name(self, prefix: str) -> str:
         """A name that nobody else uses, and that `discard` may therefore remove."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -48,28 +55,74 @@ class Folder:
         with closing(self._files.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_text_if_present(self, name: str) -> str | None:
+        """The content of a small file, or None if it is not there, or no longer."""
+        try:
+            return self.read_text(name)
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small file that does not exist yet."""
         with closing(self._files.create(self._locate(name), False)) as stream:
             stream.write(text.encode())
 
+    def is_writable(self) -> bool:
+        """Whether a file can be made here."""
+        probe = self.new_name("_probe")
+        try:
+            self.write_text(probe, "")
+        except Py4JJavaError:
+            return False
+        self.discard(probe)
+        return True
+
+    def has_exclusive_names(self) -> bool:
+        """Whether only one of two jobs that publish the same name at the same moment can succeed."""
+        return self._files.getUri().getScheme() in ("file", *_EXCLUSIVE_RENAMES)
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear complete or not at all. False if the name is already taken."""
         draft = self.new_name("_draft")
         self.write_text(draft, text)
-        target = self._locate(name)
-        self._files.mkdirs(target.getParent())
-        published = not self._files.exists(target) and self._files.rename(self._locate(draft), target)
+        published = self._link(draft, name) if self._files.getUri().getScheme() == "file" else self.move(draft, name)
         self.discard(draft)
         if published:
             self._own.add(name)
         return published
 
-    def discard(self, name: str) -> None:
-        """Remove an entry that this object made. Anything else is left alone."""
-        if name in self._own:
-            self._files.delete(self._locate(name), True)
-            self._own.remove(name)
+    def move(self, name: str, target: str) -> bool:
+        """Give an entry another name. False if that is taken, or if another job has just moved the entry."""
+        self._files.mkdirs(self._locate(target).getParent())
+        try:
+            moved = not self.exists(target) and self._files.rename(self._locate(name), self._locate(target))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return False
+        if not moved and self.exists(name) and not self.exists(target):
+            raise OSError(f"cannot move {self.child(name)} to {self.child(target)}")
+        return moved
+
+    def discard(self, name: str) -> bool:
+        """Remove an entry if this object made it, and say whether it did. Anything else is left alone."""
+        if name not in self._own:
+            return False
+        self._files.delete(self._locate(name), True)
+        self._own = {own for own in self._own if not f"{own}/".startswith(f"{name}/")}
+        return True
+
+    def _link(self, name: str, target: str) -> bool:
+        """On a local disk a rename replaces its target, whereas a second link to a file refuses to."""
+        source, destination = (self._files.makeQualified(self._locate(it)).toUri().getPath() for it in (name, target))
+        os.makedirs(os.path.dirname(destination), exist_ok=True)
+        try:
+            os.link(source, destination)
+        except FileExistsError:
+            return False
+        return True
 
     def _locate(self, name: str):
         return self._as_path(self.child(name))

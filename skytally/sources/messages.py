@@ -9,13 +9,13 @@ A source is named by one string:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.schemas import MESSAGES, ddl
-from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.append_table import AppendTable
 
 _CONNECTOR = "kafka"
 _TOPIC = "kafka://"
@@ -76,6 +76,12 @@ def spread(messages: DataFrame) -> DataFrame:
     return messages.hint("rebalance")
 
 
+def decode_spread(messages: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Decode `spread` messages, and share out their rows again, since one message may hold most of them."""
+    shared = spread(messages)
+    return decode(messages) if shared is messages else decode(shared).hint("rebalance")
+
+
 def publish(records: DataFrame, destination: str) -> None:
     """Send `key` and `value` records to a topic, or append them to a folder that stands for one.
 
@@ -85,13 +91,13 @@ def publish(records: DataFrame, destination: str) -> None:
         servers, topic = _split_topic(destination)
         records.write.format(_CONNECTOR).option("kafka.bootstrap.servers", servers).save(mode="append", topic=topic)
     else:
-        ParquetTable(records.sparkSession, destination).append(records)
+        AppendTable(records.sparkSession, destination).append(records)
 
 
 def read_published(spark: SparkSession, destination: str) -> DataFrame:
     """All `key` and `value` records that `publish` has sent to a destination."""
     if not destination.startswith(_TOPIC):
-        return ParquetTable(spark, destination).read()
+        return AppendTable(spark, destination).read()
     options = topic_options(destination) | {"startingOffsets": "earliest"}
     records = spark.read.format(_CONNECTOR).options(**options).load()
     return records.select(F.col("key").cast("string"), F.col("value").cast("string"))

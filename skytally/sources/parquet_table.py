@@ -1,30 +1,29 @@
-"""Parquet tables that take each write completely, once, or not at all.
+"""Results that are rewritten while others read them, and that must never be seen half replaced.
 
-Overwriting a Parquet folder loses rows if the job dies halfway, and appending doubles them when a batch is
-repeated. So Spark writes every change to a new subfolder, and a small version file then names the
-subfolders that make up the table:
+Overwriting a Parquet folder loses rows if the job dies halfway. So Spark writes every change to a new subfolder,
+and a small pointer then names the subfolders that are current:
 
-    positions/_versions/000000000007.json
-    positions/write-3f9c.../ingestion_date=2025-03-14/part-....parquet
+    live_indicators/_versions/000000000007.json
+    live_indicators/write-3f9c.../period_of_86400s=20161/part-....parquet
+
+Tables that only grow need no pointer; see `append_table`.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import time
 from collections import deque
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 
-from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions.clock import HOUR
-from skytally.schemas import ddl
-from skytally.sources.delivery import Delivery, TargetUnreachable
+from skytally.schemas import column_types, ddl, no_rows
+from skytally.sources.delivery import ConcurrentChange, Delivery, TargetUnreachable
 from skytally.sources.folder import Folder
 from skytally.sources.partitioning import Partitioning
 from skytally.workspace import cached, observed
@@ -32,12 +31,6 @@ from skytally.workspace import cached, observed
 Change = Callable[[DataFrame], DataFrame]
 
 _VERSIONS = "_versions"
-_VERSION_FILES = f"{_VERSIONS}/*.json"
-_PUBLISH_ATTEMPTS = 10
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job replaced rows that this one was about to replace. Nothing was changed."""
 
 
 @dataclass
@@ -74,7 +67,7 @@ class ParquetTable:
     Partitions are named by their labels as text. A table without a partitioning has one, labelled "".
 
     Replaced files stay readable for `keep_seconds`. After that this object removes those it wrote itself;
-    what earlier runs left behind is only listed, by `unused_folders` and `outdated_versions`.
+    what earlier runs left behind is only listed, by `unused_paths`.
     """
 
     def __init__(
@@ -86,52 +79,36 @@ class ParquetTable:
         self._folder = Folder(spark, path)
         self._keep_seconds = keep_seconds
         self._replaced: deque[tuple[float, str]] = deque()
+        self._published: int | None = None
 
     def check(self) -> None:
         """Fail now if the folder cannot be written."""
-        probe = self._folder.new_name("_probe")
-        try:
-            self._folder.write_text(probe, "")
-        except Py4JError as error:
-            raise TargetUnreachable(f"cannot write to {self.name}") from error
-        self._folder.discard(probe)
+        if not self._folder.is_writable():
+            raise TargetUnreachable(f"cannot write to {self.name}")
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written."""
-        return self._folder.last_match(_VERSION_FILES) is not None
+        return bool(self._folder.names(_VERSIONS))
 
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.exists():
-            self._publish(_column_types(schema), [], [], None)
-
-    def has_taken(self, delivery: Delivery) -> bool:
-        """Whether a delivery's write is part of the table."""
-        return self._current().holds(delivery)
+            self._publish(_Version(), column_types(schema), [], [], None)
 
     def next_delivery(self, writer: str) -> Delivery:
         """The first delivery of a writer that the table has not taken yet."""
         return Delivery(writer, self._current().deliveries.get(writer, -1) + 1)
 
-    def stored_partitioning(self) -> Partitioning | None:
-        """The partitioning with which the table was written."""
-        return self._current().partitioning
-
-    def partitions(self, unless_tagged: tuple[str, ...] = ()) -> list[str]:
-        """The labels of the partitions that hold rows, in order.
-
-        `unless_tagged` leaves out those that are unchanged since a `rewrite` with a tag that begins so.
-        """
-        labels = {_partition_of(folder) for folder in self._current().folders if not folder.startswith(unless_tagged)}
-        return sorted(labels, key=lambda label: (len(label), label))
+    def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows, in order."""
+        return sorted(set(map(_partition_of, self._current().folders)), key=lambda label: (len(label), label))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the stored partitions into which `rows` fall."""
         stored = self.partitions()
         if not stored or self.partitioning is None:
             return stored
-        labels = rows.select(self.partitioning.label().cast("string")).distinct().collect()
-        return sorted({label for (label,) in labels}.intersection(stored))
+        return sorted(self._labels_of(rows).intersection(stored))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are now."""
@@ -140,15 +117,6 @@ class ParquetTable:
             raise FileNotFoundError(f"there is no table at {self.name}")
         return self._scan(version, version.folders_of(partitions))
 
-    def read_with_labels(self) -> DataFrame:
-        """All rows and, as text, their partition's label. A filter on that leaves other partitions unopened."""
-        version = self._current()
-        rows = self._scan(version, version.folders)
-        if version.partitioning is None:
-            return rows
-        path = F.col("_metadata.file_path") if version.folders else F.lit("")
-        return rows.withColumn(version.partitioning.name, F.regexp_extract(path, "=([^/]*)/[^/]*$", 1))
-
     def append(self, rows: DataFrame, delivery: Delivery | None = None, gather: bool = False) -> int:
         """Add rows. `gather` first brings each partition's rows together, which avoids many small files."""
         version = self._current()
@@ -161,16 +129,26 @@ class ParquetTable:
         version = self._current()
         return self._write(version, rows, replaced=version.folders, gather=gather)
 
-    def rewrite(
-        self, partitions: Iterable[str], change: Change, delivery: Delivery | None = None, tag: str = "write"
-    ) -> int:
-        """Replace the rows of some partitions by `change` of them. Rows appended meanwhile are kept."""
+    def rewrite(self, partitions: Iterable[str], change: Change, delivery: Delivery | None = None) -> int:
+        """Replace the rows of some partitions by `change` of them."""
         version = self._current()
         if version.holds(delivery):
             return 0
         folders = version.folders_of(partitions)
         rows = change(self._scan(version, folders))
-        return self._write(version, rows, replaced=folders, delivery=delivery, gather=True, tag=tag)
+        return self._write(version, rows, replaced=folders, delivery=delivery, gather=True)
+
+    def exchange(self, old: DataFrame, new: DataFrame, delivery: Delivery | None = None) -> int:
+        """Put distinct `new` rows in place of the stored rows `old`, rewriting only partitions where they differ."""
+        signed = old.withColumn("_gain", F.lit(-1)).unionByName(new.withColumn("_gain", F.lit(1)))
+        with cached(signed.groupBy(*old.columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0")) as changes:
+            labels = self._labels_of(changes)
+            added = changes.where("_gain > 0").drop("_gain")
+
+            def changed(stored: DataFrame) -> DataFrame:
+                return without_keys(stored, changes, old.columns).unionByName(added)
+
+            return self.rewrite(labels, changed, delivery) if labels else 0
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> int:
         """Put `rows` in place of the stored rows with the same keys, which must decide the partition."""
@@ -178,30 +156,26 @@ class ParquetTable:
             return self.append(rows, gather=True)
         # Spark 4.1 cannot cache a batch straight from a sorted streaming aggregate; after a shuffle it can.
         with cached(rows.repartition(F.xxhash64(*keys))) as rows:
-            new_keys = rows.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
-            same_keys = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-            return self.rewrite(
-                self.partitions_of(rows), lambda stored: stored.join(new_keys, same_keys, "anti").unionByName(rows)
-            )
-
-    def unused_folders(self) -> list[str]:
-        """Subfolders that hold no current rows: replaced ones, failed writes and writes still under way."""
+            touched = self.partitions_of(rows)
+            return self.rewrite(touched, lambda stored: without_keys(stored, rows, keys).unionByName(rows))
+
+    def unused_paths(self) -> list[str]:
+        """What holds no current rows: replaced subfolders, failed writes, writes under way, and earlier pointers."""
         used = {_write_of(folder) for folder in self._current().folders}
-        written = (name for name in self._folder.names() if re.fullmatch(r"\w+-[0-9a-f]{32}", name))
-        return [self._folder.child(name) for name in written if name not in used]
+        written = (name for name in self._folder.names() if name.startswith("write-") and name not in used)
+        pointers = (f"{_VERSIONS}/{name}" for name in self._folder.names(_VERSIONS)[:-1])
+        return [self._folder.child(name) for name in (*written, *pointers)]
 
-    def outdated_versions(self) -> list[str]:
-        """The version files before the newest, which nothing reads any more."""
-        return [self._folder.child(f"{_VERSIONS}/{name}") for name in self._folder.names(_VERSIONS)[:-1]]
+    def _labels_of(self, rows: DataFrame) -> set[str]:
+        return {label for (label,) in rows.select(self.partitioning.label().cast("string")).distinct().collect()}
 
     def _current(self) -> _Version:
-        newest = self._folder.last_match(_VERSION_FILES)
-        return _Version.from_json(self._folder.read_text(f"{_VERSIONS}/{newest}")) if newest else _Version()
+        pointers = self._folder.names(_VERSIONS)
+        return _Version.from_json(self._folder.read_text(f"{_VERSIONS}/{pointers[-1]}")) if pointers else _Version()
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return no_rows(self.spark, version.columns)
         return self.spark.read.schema(ddl(version.columns)).parquet(*map(self._folder.child, folders))
 
     def _write(
@@ -211,10 +185,9 @@ class ParquetTable:
         replaced: list[str],
         delivery: Delivery | None = None,
         gather: bool = False,
-        tag: str = "write",
     ) -> int:
         """Have Spark write `rows` to a new subfolder, then publish that in place of the `replaced` ones."""
-        columns = _column_types(rows.schema)
+        columns = column_types(rows.schema)
         rows_remain = len(version.folders) > len(replaced)
         if rows_remain and (columns, self.partitioning) != (version.columns, version.partitioning):
             raise ValueError(f"{self.name} has other columns or partitions than the rows written to it")
@@ -227,7 +200,7 @@ class ParquetTable:
         if gather and self.partitioning:
             rows = rows.sortWithinPartitions(*labels, self.partitioning.column)
 
-        name = self._folder.new_name(tag)
+        name = self._folder.new_name("write")
         rows, written = observed(rows, count=F.count("*"))
         rows.write.partitionBy(*labels).parquet(self._folder.child(name))
         count = written.get["count"]
@@ -238,30 +211,32 @@ class ParquetTable:
             added = [f"{name}/{partition}" for partition in self._folder.names(name)]
         else:
             added = [name]
-        self._publish(columns, added, replaced, delivery)
+        self._publish(version, columns, added, replaced, delivery)
         return count
 
     def _publish(
-        self, columns: dict[str, str], added: list[str], replaced: list[str], delivery: Delivery | None
+        self, old: _Version, columns: dict[str, str], added: list[str], replaced: list[str], delivery: Delivery | None
     ) -> None:
-        """Write the next version file. If another job takes its number first, try again on top of that."""
+        """Write the pointer that follows `old`, unless another job has.
+
+        Where two jobs could both believe that they wrote it, as on most object stores, a job that finds a rival's
+        pointer after one of its own stops instead of taking turns with it.
+        """
         gone = set(replaced)
-        for _ in range(_PUBLISH_ATTEMPTS):
-            old = self._current()
-            if old.holds(delivery) or not gone.issubset(old.folders):
-                break
-            new = _Version(
-                number=old.number + 1,
-                columns=columns,
-                partitioning=self.partitioning,
-                folders=[folder for folder in old.folders if folder not in gone] + added,
-                deliveries=old.deliveries | ({delivery.writer: delivery.number} if delivery else {}),
-            )
-            if self._folder.publish_text(new.file_name, json.dumps(asdict(new))):
-                unused = set(map(_write_of, gone)) - set(map(_write_of, new.folders))
-                self._expire([old.file_name, *unused])
-                return
-        raise ConcurrentChange(f"{self.name} was changed by another job; run this one again")
+        new = _Version(
+            number=old.number + 1,
+            columns=columns,
+            partitioning=self.partitioning,
+            folders=[folder for folder in old.folders if folder not in gone] + added,
+            deliveries=old.deliveries | ({delivery.writer: delivery.number} if delivery else {}),
+        )
+        if self._published not in (None, old.number) and not self._folder.has_exclusive_names():
+            raise ConcurrentChange(f"another job writes {self.name}, and this file system allows only one")
+        is_unchanged = self._current().number == old.number
+        if not (is_unchanged and self._folder.publish_text(new.file_name, json.dumps(asdict(new)))):
+            raise ConcurrentChange(f"{self.name} was changed by another job; run this one again")
+        self._published = new.number
+        self._expire([old.file_name, *(set(map(_write_of, gone)) - set(map(_write_of, new.folders)))])
 
     def _expire(self, names: list[str]) -> None:
         now = time.monotonic()
@@ -270,8 +245,10 @@ class ParquetTable:
             self._folder.discard(self._replaced.popleft()[1])
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def without_keys(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys no row of `others` has. Null keys are equal."""
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "anti")
 
 
 def _write_of(folder: str) -> str:

@@ -3,20 +3,61 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY
+from skytally.functions.clock import DAY, EARLIEST_SECOND, HOUR, LATEST_SECOND, period_number, utc_date
+
+# Rows that last longer than a period are kept in periods so many times as long, and so on.
+_TIER_FACTOR = 8
+
+
+@dataclass(frozen=True)
+class Hourly:
+    """The partition columns `PREFIX_date` and `PREFIX_hour` of a table that is only appended to, from its `time`.
+
+    Times before the `earliest` or after the `latest` epoch second share the first or last partition, so that junk in
+    a payload cannot make a folder each.
+    """
+
+    time: str
+    prefix: str
+    earliest: int = EARLIEST_SECOND
+    latest: int = LATEST_SECOND
+
+    @property
+    def date(self) -> str:
+        """The name of the outer partition column."""
+        return f"{self.prefix}_date"
+
+    @property
+    def hour(self) -> str:
+        """The name of the inner partition column."""
+        return f"{self.prefix}_hour"
+
+    def labels(self) -> dict[str, Column]:
+        """A row's UTC date and hour."""
+        second = F.least(F.greatest(F.unix_seconds(self.time), F.lit(self.earliest)), F.lit(self.latest))
+        time = F.timestamp_seconds(second)
+        return {self.date: utc_date(time), self.hour: F.pmod(period_number(time, HOUR), DAY // HOUR).cast("int")}
+
+    def partition_at(self, second: int) -> tuple[str, int]:
+        """The date and hour that hold an epoch second."""
+        time = datetime.fromtimestamp(0, UTC) + timedelta(seconds=min(max(second, self.earliest), self.latest))
+        return time.date().isoformat(), time.hour
+
+
+BY_INGESTION_HOUR = Hourly("ingestion_time", "ingestion")
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder name, the column that decides a row's folder, and the SQL that labels the row from it.
+    """For a table that is rewritten in parts: a folder name, the column to sort by, and the SQL that labels a row.
 
-    The expression is text so that it can be stored with the table, and upkeep need not be told again.
-    Rewritten files are sorted by the column, so that filters on it skip most of a folder too. `seconds` is
-    the time that a folder covers, if it does.
+    The expression is text so that it can be stored with the table. `seconds` is the time that a folder covers, if
+    it does.
     """
 
     name: str
@@ -28,10 +69,11 @@ class Partitioning:
         """The label of the partition that a row belongs to."""
         return F.expr(self.expression)
 
-
-BY_INGESTION_DATE = Partitioning(
-    "ingestion_date", "ingestion_time", f"date_from_unix_date(int(floor(unix_seconds(ingestion_time) / {DAY})))", DAY
-)
+    def reach(self, label: str) -> tuple[int, int]:
+        """The first and last epoch second that the rows of a partition by time can touch."""
+        tier, is_span, number = label.rpartition("_")
+        length = self.seconds * _TIER_FACTOR ** int(tier or 0)
+        return (int(number) - bool(is_span)) * length, (int(number) + 1) * length - 1
 
 
 def by_period(time: str, seconds: int) -> Partitioning:
@@ -39,6 +81,19 @@ def by_period(time: str, seconds: int) -> Partitioning:
     return Partitioning(f"period_of_{seconds}s", time, f"floor(unix_seconds({time}) / {seconds})", seconds)
 
 
+def by_span(begin: str, end: str, seconds: int, is_open: str = "false") -> Partitioning:
+    """For rows that last from `begin` to `end`: the period of their end, among periods that are longer than they are.
+
+    The rows that touch an instant thus lie in two partitions per tier, however long the history. Rows that are still
+    open, or that have no beginning, are the longest of all and have partitions of their own.
+    """
+    last = f"if({is_open}, {LATEST_SECOND}, unix_seconds({end}))"
+    duration = f"{last} - coalesce(unix_seconds({begin}), {EARLIEST_SECOND}) + 1"
+    tier = f"greatest(ceil(log({_TIER_FACTOR}, ({duration}) / {seconds})), 0)"
+    label = f"concat({tier}, '_', floor({last} / {seconds} / pow({_TIER_FACTOR}, {tier})))"
+    return Partitioning(f"span_of_{seconds}s", end, label, seconds)
+
+
 def by_bucket(key: str, buckets: int) -> Partitioning:
     """Partitions by the hash of a key, so that a few changed keys rewrite only part of a table."""
     return Partitioning(f"bucket_of_{buckets}", key, f"pmod(xxhash64({key}), {buckets})")

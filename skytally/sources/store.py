@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.functions.clock import DAY
 from skytally.schemas import TABLES, ddl
+from skytally.sources.append_table import AppendTable
 from skytally.sources.database import DatabaseSettings, DatabaseTable
 from skytally.sources.folder import Folder
+from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.messages import read_delivered_files
 from skytally.sources.parquet_table import ParquetTable
-from skytally.sources.partitioning import BY_INGESTION_DATE, Partitioning
+from skytally.sources.partitioning import BY_INGESTION_HOUR, Hourly, Partitioning
 from skytally.workspace import fresh_folder, run_together
 
-Table = ParquetTable | DatabaseTable
+Table = AppendTable | ParquetTable | KeyedTable | DatabaseTable
 
 # Bounds the work that a failed batch has to repeat when stored history is replayed as a stream.
 REPLAY_BYTES_PER_CORE = 512 * 2**20
@@ -36,40 +37,52 @@ class FolderStore:
         self.folder = Folder(spark, path)
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> ParquetTable:
-        """The table that jobs write under a name. It need not exist yet."""
+        """The table that a job replaces or rewrites under a name. It need not exist yet."""
         return ParquetTable(self.spark, self.folder.child(name), partitioning)
 
-    def written_table(self, name: str) -> ParquetTable:
-        """A table that a job has written, divided as that job divided it."""
-        if not self.is_written(name):
-            raise FileNotFoundError(f"no job has written {name} in {self.folder.path}")
-        return self.table(name, self.table(name).stored_partitioning())
+    def append_table(self, name: str, layout: Hourly | None = None) -> AppendTable:
+        """The table that jobs append to under a name. It need not exist yet."""
+        return AppendTable(self.spark, self.folder.child(name), layout)
 
-    def is_written(self, name: str) -> bool:
-        """Whether a job has written a table of that name."""
-        return self.folder.exists(name) and self.table(name).exists()
+    def keyed_table(self, name: str, partitioning: Partitioning | None = None) -> KeyedTable:
+        """The table that a job upserts scattered keys into under a name. It need not exist yet."""
+        return KeyedTable(self.spark, self.folder.child(name), partitioning)
+
+    def written_table(self, name: str) -> AppendTable | KeyedTable | None:
+        """The table that a job has written under a name, if any. One that is only ever replaced has no open changes."""
+        if not self.folder.exists(name):
+            return None
+        if loaded := AppendTable.open(self.spark, self.folder.child(name)):
+            return loaded
+        rewritten = self.keyed_table(name)
+        return rewritten if rewritten.exists() else None
 
     def has(self, name: str) -> bool:
         """Whether `read` would find a table of that name."""
-        return self.is_written(name) or self._is_delivered(name) or self.folder.exists(f"{name}.parquet")
+        return bool(self.written_table(name)) or self._is_delivered(name) or self.folder.exists(f"{name}.parquet")
+
+    def read(self, name: str, matching: Mapping[str, str] | None = None) -> DataFrame:
+        """A table's rows. A written table takes the place of plain Parquet of the same name.
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. A written table takes the place of plain Parquet of the same name."""
-        if self.is_written(name):
-            return self.table(name).read()
+        `matching` is a hint for databases. Spark pushes the caller's own filter into a Parquet scan without it.
+        """
+        if written := self.written_table(name):
+            return written.read()
         if self._is_delivered(name):
             return read_delivered_files(self.spark, self.folder.child(name)).select(*TABLES[name])
         self._require(f"{name}.parquet")
         reader = self.spark.read.schema(ddl(TABLES[name])) if name in TABLES else self.spark.read
         return reader.parquet(self.folder.child(f"{name}.parquet"))
 
-    def recent_positions(self, seconds: int) -> DataFrame:
-        """At least the newest positions. Of a table divided by date, only the dates that hold them are opened."""
-        table = self.table("positions")
-        if table.stored_partitioning() != BY_INGESTION_DATE:
-            return self.read("positions")
-        dates = 1 + math.ceil(seconds / DAY)
-        return table.read(table.partitions()[-dates:])
+    def recent_positions(self, seconds: int, matching: Mapping[str, str] | None = None) -> DataFrame:
+        """At least the newest positions. Of a loaded table, only the hours that hold them are opened."""
+        loaded = self._loaded_positions()
+        return loaded.read_newest(seconds) if loaded else self.read("positions")
+
+    def positions_since(self, second: int) -> DataFrame:
+        """At least the positions from an epoch second on. Of a loaded table, earlier hours are not opened."""
+        loaded = self._loaded_positions()
+        return loaded.read_since(second) if loaded else self.read("positions")
 
     def replay(self, name: str) -> DataFrame:
         """The files of the plain table `NAME.parquet` as a stream."""
@@ -79,6 +92,10 @@ class FolderStore:
         # As a pattern the path may name a single file, which the file source otherwise refuses.
         return reader.parquet(self.folder.child(f"{{{name}.parquet}}"))
 
+    def _loaded_positions(self) -> AppendTable | None:
+        loaded = AppendTable.open(self.spark, self.folder.child("positions"))
+        return loaded if loaded and loaded.layout == BY_INGESTION_HOUR else None
+
     def _is_delivered(self, name: str) -> bool:
         return "content" in TABLES.get(name, ()) and self.folder.exists(name)
 
@@ -94,23 +111,29 @@ class DatabaseStore:
         self.spark = spark
         self.settings = settings
 
-    def table(self, name: str, partitioning: Partitioning | None = None) -> DatabaseTable:
+    def table(self, name: str, partitioning: Partitioning | Hourly | None = None) -> DatabaseTable:
         """The table of that name. It need not exist yet, and the partitioning is ignored."""
         return DatabaseTable(self.spark, self.settings, name)
 
+    append_table = keyed_table = table
+
     def has(self, name: str) -> bool:
         """Whether the database has a table of that name."""
         return self.table(name).exists()
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows; the large tables are fetched over several connections at once."""
+    def read(self, name: str, matching: Mapping[str, str] | None = None) -> DataFrame:
+        """A table's rows, or at least those `matching` some texts. Large tables come over several connections."""
         table = self.table(name)
         table.check()
-        return table.read(_SPLIT_COLUMNS.get(name))
+        return table.read(_SPLIT_COLUMNS.get(name), matching=matching)
+
+    def recent_positions(self, seconds: int, matching: Mapping[str, str] | None = None) -> DataFrame:
+        """The newest positions of the whole table, or at least those `matching`. The database picks them out."""
+        return self.table("positions").read_latest("ingestion_time", seconds, matching)
 
-    def recent_positions(self, seconds: int) -> DataFrame:
-        """The newest positions, which the database picks out itself."""
-        return self.table("positions").read_latest("ingestion_time", seconds)
+    def positions_since(self, second: int) -> DataFrame:
+        """All positions, since Spark hands the caller's own filter on the time to the database."""
+        return self.read("positions")
 
 
 Store = FolderStore | DatabaseStore

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.clock import DAY
 from skytally.operators import panels, sketches, snapshots, zones
 from skytally.sources.delivery import Delivery
-from skytally.sources.partitioning import Partitioning, by_bucket, by_period
-from skytally.sources.store import Store
+from skytally.sources.partitioning import by_bucket, by_period
+from skytally.sources.store import Store, Table
 from skytally.streaming.runner import StreamSettings, prepared, report, start
 
 _BY_WINDOW_DATE = by_period("window_start", DAY)
@@ -25,7 +25,8 @@ def start_latest_per_aircraft(
 ) -> StreamingQuery:
     """Keep `latest_per_aircraft` at every address's newest report, in whatever order reports arrive."""
     latest = panels.latest_per_aircraft(positions.where("icao24 IS NOT NULL"))
-    return _start_upserts("latest_per_aircraft", latest, ["icao24"], by_bucket("icao24", buckets), store, settings)
+    target = store.keyed_table("latest_per_aircraft", by_bucket("icao24", buckets))
+    return _start_upserts("latest_per_aircraft", latest, ["icao24"], target, settings)
 
 
 def start_speed_by_zone(
@@ -41,8 +42,9 @@ def start_speed_by_zone(
             F.max("velocity").alias("max_velocity"),
         )
     )
+    target = store.table("speed_by_zone", _BY_WINDOW_DATE)
     keys = ["window_start", "zone_lat", "zone_lon"]
-    return _start_upserts("speed_by_zone", _by_start(speeds), keys, _BY_WINDOW_DATE, store, settings)
+    return _start_upserts("speed_by_zone", _by_start(speeds), keys, target, settings)
 
 
 def start_aircraft_estimates(
@@ -54,8 +56,8 @@ def start_aircraft_estimates(
         .groupBy(F.window("ingestion_time", "1 minute"))
         .agg(F.count("*").alias("reports"), F.hll_sketch_estimate(sketches.aircraft_sketch()).alias("nb_avions"))
     )
-    keys = ["window_start"]
-    return _start_upserts("aircraft_estimates", _by_start(estimates), keys, _BY_WINDOW_DATE, store, settings)
+    target = store.table("aircraft_estimates", _BY_WINDOW_DATE)
+    return _start_upserts("aircraft_estimates", _by_start(estimates), ["window_start"], target, settings)
 
 
 def start_feed_health(
@@ -77,8 +79,8 @@ def start_feed_health(
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
     )
-    by_date = by_period("minute", DAY)
-    return _start_upserts("feed_health", _by_start(health, "minute"), ["minute"], by_date, store, settings)
+    target = store.table("feed_health", by_period("minute", DAY))
+    return _start_upserts("feed_health", _by_start(health, "minute"), ["minute"], target, settings)
 
 
 def _watermarked(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
@@ -90,14 +92,9 @@ def _by_start(windows: DataFrame, name: str = "window_start") -> DataFrame:
 
 
 def _start_upserts(
-    name: str,
-    changes: DataFrame,
-    keys: list[str],
-    partitioning: Partitioning,
-    store: Store,
-    settings: StreamSettings,
+    name: str, changes: DataFrame, keys: list[str], target: Table, settings: StreamSettings
 ) -> StreamingQuery:
-    target = prepared(store.table(name, partitioning), changes.schema)
+    prepared(target, changes.schema)
 
     def upsert(batch: DataFrame, delivery: Delivery) -> None:
         # A repeated batch is written again: that is harmless, and Spark saves its state only as it is read.

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.clock import DAY, HOUR, LATEST_SECOND, MINUTE, seconds_between
+from skytally.functions.clock import DAY, LATEST_SECOND, MINUTE, seconds_between
 from skytally.operators import flights
+from skytally.sources.append_table import AppendTable
 from skytally.sources.delivery import Delivery
 from skytally.sources.parquet_table import ParquetTable
-from skytally.sources.partitioning import by_period
+from skytally.sources.partitioning import BY_INGESTION_HOUR, by_span
 from skytally.sources.store import FolderStore
 from skytally.streaming.periods import Period
 from skytally.streaming.runner import StreamSettings, prepared, report, start
@@ -36,10 +37,10 @@ def start_altitude_alerts(
 ) -> StreamingQuery:
     """Keep `altitude_alerts`: the steps that are too large and too fast. A late reading can withdraw one."""
     reports = positions.select(*_READING)
-    readings = prepared(store.table("altitude_readings", by_period("ingestion_time", HOUR)), reports.schema)
-    shape, by_end = flights.altitude_steps(readings.read([])).schema, by_period("alert_time", DAY)
-    alerts = prepared(store.table("altitude_alerts", by_end), shape)
-    silences = prepared(store.table("altitude_silences", by_end), shape)
+    readings = prepared(store.append_table("altitude_readings", BY_INGESTION_HOUR), reports.schema)
+    shape = flights.altitude_steps(readings.read([])).schema
+    alerts = prepared(store.table("altitude_alerts", by_span(*_STEP, DAY)), shape)
+    silences = prepared(store.table("altitude_silences", by_span(*_STEP, DAY)), shape)
     is_silence = F.col("previous_time").isNull() | (seconds_between(*_STEP) > _SILENCE_SECONDS)
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
@@ -48,26 +49,27 @@ def start_altitude_alerts(
             stale = Period.of(new, "ingestion_time")
             if not stale.spans:
                 return
-            with cached(_steps_over(stale, new, readings, silences)) as steps:
+            aircraft = new.select("icao24").distinct()
+            bridging = _stored_steps(silences, stale, aircraft)
+            with cached(_steps_over(stale, aircraft, readings, bridging)) as steps:
                 jumps = steps.where(flights.is_altitude_jump(min_change_m, max_rate))
-                report(alerts, delivery, _replace_steps(alerts, stale, jumps))
-                _replace_steps(silences, stale, steps.where(is_silence))
+                report(alerts, delivery, alerts.exchange(_stored_steps(alerts, stale, aircraft), jumps))
+                silences.exchange(bridging, steps.where(is_silence))
 
     return start("altitude_alerts", reports, add, settings)
 
 
-def _steps_over(period: Period, new: DataFrame, readings: ParquetTable, silences: ParquetTable) -> DataFrame:
-    """The steps that overlap a period, now that the `new` readings are stored."""
-    nearby = period.widened(_SILENCE_SECONDS, _SILENCE_SECONDS).read(readings, "ingestion_time")
-    bridging = silences.read(period.onwards().partitions(silences)).where(period.overlaps(*_STEP))
+def _stored_steps(table: ParquetTable, period: Period, aircraft: DataFrame) -> DataFrame:
+    """The stored steps of some aircraft that overlap a period."""
+    return table.read(period.partitions(table)).where(period.overlaps(*_STEP)).join(aircraft, "icao24", "semi")
+
+
+def _steps_over(period: Period, aircraft: DataFrame, readings: AppendTable, bridging: DataFrame) -> DataFrame:
+    """The steps of some aircraft that overlap a period, from the readings near it and the silences `bridging` it."""
+    nearby = period.widened(_SILENCE_SECONDS, _SILENCE_SECONDS).read(readings).join(aircraft, "icao24", "semi")
     beginnings = bridging.where("previous_time IS NOT NULL").select("icao24", "previous_time", "previous_altitude")
     ends = bridging.select("icao24", "alert_time", "altitude")
     # An aircraft's newest reading begins a silence too, which lasts until the end of the calendar.
-    open_ends = new.select("icao24", F.timestamp_seconds(F.lit(LATEST_SECOND)), F.lit(None))
+    open_ends = aircraft.select("icao24", F.timestamp_seconds(F.lit(LATEST_SECOND)), F.lit(None))
     known = nearby.union(beginnings).union(ends).union(open_ends)
     return flights.altitude_steps(known).where(period.overlaps(*_STEP))
-
-
-def _replace_steps(table: ParquetTable, period: Period, steps: DataFrame) -> int:
-    unaffected = ~period.overlaps(*_STEP)
-    return table.rewrite(period.onwards().partitions(table), lambda stored: stored.where(unaffected).unionByName(steps))

@@ -9,12 +9,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, LATEST_SECOND, period_number
+from skytally.functions.clock import HOUR
+from skytally.sources.append_table import AppendTable
 from skytally.sources.parquet_table import ParquetTable
 
 # A batch scattered over more stretches has its narrowest gaps filled, which costs work but never a row.
 _MAX_SPANS = 16
 
+# A scattered batch is examined in steps that grow by this factor with their distance from its bulk. The whole
+# calendar has about 1,200 such steps.
+_STEP_GROWTH = 1.03
+
 
 @dataclass(frozen=True)
 class Period:
@@ -25,21 +30,20 @@ class Period:
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> Period:
         """The period that holds all `rows`. A few late rows add short spans, not the time since."""
-        # One row per hour of the calendar is collected, however many rows the batch has.
-        hours = rows.groupBy(period_number(time, HOUR)).agg(F.unix_seconds(F.min(time)), F.unix_seconds(F.max(time)))
-        spans = sorted((first, last) for _, first, last in hours.collect())
+        second = F.unix_seconds(time)
+        first, bulk, last = rows.agg(F.min(second), F.percentile_approx(second, 0.5, 10), F.max(second)).first()
+        if first is None or last - first <= HOUR:
+            return cls(() if first is None else ((first, last),))
+        step = F.sign(second - bulk) * F.floor(F.log(_STEP_GROWTH, 1 + F.abs(second - bulk) / HOUR))
+        spans = sorted((low, high) for _, low, high in rows.groupBy(step).agg(F.min(second), F.max(second)).collect())
         gaps = sorted((spans[i][0] - spans[i - 1][1], i) for i in range(1, len(spans)))
         cuts = [0, *sorted(i for gap, i in gaps[1 - _MAX_SPANS :] if gap > HOUR), len(spans)]
-        return cls(tuple((spans[begin][0], spans[end - 1][1]) for begin, end in zip(cuts, cuts[1:]) if spans))
+        return cls(tuple((spans[begin][0], spans[end - 1][1]) for begin, end in zip(cuts, cuts[1:])))
 
     def widened(self, before: int, after: int) -> Period:
         """This period and so many seconds before and after it."""
         return Period(tuple((first - before, last + after) for first, last in self.spans))
 
-    def onwards(self) -> Period:
-        """This period and all time after it."""
-        return Period(tuple((first, LATEST_SECOND) for first, _ in self.spans))
-
     def contains(self, time: str) -> Column:
         """Whether a row lies in this period, in a form that Spark pushes into a Parquet scan."""
         inside = (_since(time, first) & ~_since(time, last + 1) for first, last in self.spans)
@@ -51,17 +55,17 @@ class Period:
         return reduce(or_, meets, F.lit(False))
 
     def partitions(self, table: ParquetTable) -> list[str]:
-        """The stored partitions that the period overlaps, of a table divided `by_period`."""
-        length = table.partitioning.seconds
+        """The stored partitions of a table divided by time whose rows can touch this period."""
+        reaches = {label: table.partitioning.reach(label) for label in table.partitions()}
         return [
             label
-            for label in table.partitions()
-            if any(first // length <= int(label) <= last // length for first, last in self.spans)
+            for label, (begin, end) in reaches.items()
+            if any(first <= end and begin <= last for first, last in self.spans)
         ]
 
-    def read(self, table: ParquetTable, time: str) -> DataFrame:
+    def read(self, table: AppendTable) -> DataFrame:
         """The table's rows in this period."""
-        return table.read(self.partitions(table)).where(self.contains(time))
+        return table.read_spans(self.spans).where(self.contains(table.layout.time))
 
     def replace(self, table: ParquetTable, time: str, rows: DataFrame) -> int:
         """Put those of `rows` that lie in this period in place of the table's rows there."""

@@ -15,27 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_start, plus_seconds, seconds_between
+from skytally.functions.clock import DAY, HOUR, MINUTE, period_start, plus_seconds, seconds_between
 from skytally.operators import cleaning, flights, indicators, snapshots
+from skytally.sources.append_table import AppendTable
 from skytally.sources.delivery import Delivery
 from skytally.sources.messages import spread
 from skytally.sources.parquet_table import ParquetTable
-from skytally.sources.partitioning import by_period
+from skytally.sources.partitioning import BY_INGESTION_HOUR, Hourly, by_period, by_span
 from skytally.sources.store import FolderStore
 from skytally.streaming.periods import Period
 from skytally.streaming.runner import StreamSettings, prepared, report, start
-from skytally.workspace import cached
+from skytally.workspace import cached, observed
 
 log = logging.getLogger(__name__)
 
 _TIME = "ingestion_time"
 
+# A report's time comes from its payload. Those outside the years 2000 to 2099 share two partitions.
+_BY_REPORT_HOUR = Hourly("report_time", "report", earliest=946_684_800, latest=4_102_444_799)
+
 
 @dataclass(frozen=True)
 class _Derived:
     """A table of facts by `ingestion_time`, and a result that a batch operator derives from nearby facts."""
 
-    facts: ParquetTable
+    facts: AppendTable
     derive: Callable[[DataFrame], DataFrame]
     result: ParquetTable
     result_time: str
@@ -51,7 +55,7 @@ class _Derived:
         result_time: str,
     ) -> _Derived:
         """Create both tables where they are missing; the facts get the columns of `like`."""
-        facts = prepared(store.table(facts_name, by_period(_TIME, HOUR)), like.schema)
+        facts = prepared(store.append_table(facts_name, BY_INGESTION_HOUR), like.schema)
         result = prepared(store.table(result_name, by_period(result_time, DAY)), derive(facts.read([])).schema)
         return cls(facts, derive, result, result_time)
 
@@ -63,7 +67,7 @@ class _Derived:
         report(self.facts, delivery, self.facts.append(new_facts, delivery, gather=True))
         stale = Period.of(new_facts, _TIME).widened(before=looks_ahead, after=0)
         if stale.spans:
-            context = stale.widened(before=0, after=looks_ahead).read(self.facts, _TIME)
+            context = stale.widened(before=0, after=looks_ahead).read(self.facts)
             report(self.result, delivery, stale.replace(self.result, self.result_time, self.derive(context)))
 
 
@@ -88,7 +92,7 @@ def start_live_indicators(
     messages: DataFrame, store: FolderStore, settings: StreamSettings, countries: DataFrame
 ) -> StreamingQuery:
     """Decode and clean snapshots into `clean_states`, and keep `live_indicators` per minute and country."""
-    continents = indicators.continents(countries)
+    continents = indicators.continents(countries).pinned()
     minutes = _Derived.prepare(
         store,
         "clean_states",
@@ -100,8 +104,9 @@ def start_live_indicators(
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
         with cached(cleaning.judge_positions(snapshots.decode_positions(spread(batch)))) as judged:
+            judged, counted = observed(judged, rejected=F.count("reason"))
             minutes.add(judged.where("reason IS NULL").drop("reason"), delivery, looks_ahead=MINUTE - 1)
-            log.info("batch %d: rejected %d states", delivery.number, judged.where("reason IS NOT NULL").count())
+            log.info("batch %d: rejected %d states", delivery.number, counted.get["rejected"])
 
     return start("live_indicators", messages, add, settings)
 
@@ -129,11 +134,11 @@ def start_emergency_landings(
 
 def start_report_dedup(messages: DataFrame, store: FolderStore, settings: StreamSettings) -> StreamingQuery:
     """Append each position report to `reports` once, however long after it a copy arrives."""
-    target = prepared(store.table("reports", by_period("report_time", HOUR)), snapshots.decode_reports(messages).schema)
+    target = prepared(store.append_table("reports", _BY_REPORT_HOUR), snapshots.decode_reports(messages).schema)
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
         with cached(snapshots.decode_reports(spread(batch)).distinct()) as arrived:
-            known = Period.of(arrived, "report_time").read(target, "report_time")
+            known = Period.of(arrived, "report_time").read(target)
             report(target, delivery, target.append(arrived.subtract(known), delivery, gather=True))
 
     return start("report_dedup", messages, add, settings)
@@ -142,27 +147,27 @@ def start_report_dedup(messages: DataFrame, store: FolderStore, settings: Stream
 def start_contact_sessions(
     positions: DataFrame, store: FolderStore, settings: StreamSettings, max_gap: int = flights.CONTACT_GAP_SECONDS
 ) -> StreamingQuery:
-    """Keep `contact_sessions`: unbroken contacts, `closed` once the feed has moved on without them."""
+    """Keep `contact_sessions`: unbroken contacts, `closed` once the feed has moved on without them.
+
+    A batch revises the open sessions, which have a partition of their own, and the closed ones that it adjoins.
+    """
     reports = positions.select("icao24", _TIME, "on_ground")
     shape = flights.contact_spans(reports).withColumn("closed", F.lit(False))
-    sessions = prepared(store.table("contact_sessions", by_period("last_seen", DAY)), shape.schema)
+    by_length_and_end = by_span("first_seen", "last_seen", DAY, is_open="NOT closed")
+    sessions = prepared(store.table("contact_sessions", by_length_and_end), shape.schema)
     clock = prepared(store.table("contact_clock"), reports.select(_TIME).schema)
 
     def add(batch: DataFrame, delivery: Delivery) -> None:
-        # With the newest time so far among them, the earliest also covers the sessions that are still open.
-        times = batch.select(_TIME).unionByName(clock.read())
-        earliest, newest = times.agg(F.unix_seconds(F.min(_TIME)), F.unix_micros(F.max(_TIME))).first()
+        (newest,) = batch.select(_TIME).unionByName(clock.read()).agg(F.unix_micros(F.max(_TIME))).first()
         if newest is None:
             return
         now = F.timestamp_micros(F.lit(newest))
-        is_closed = seconds_between("last_seen", now) > max_gap
-
-        def joined(stored: DataFrame) -> DataFrame:
-            spans = stored.drop("closed").unionByName(flights.contact_spans(batch, max_gap))
-            return flights.join_contacts(spans, max_gap).withColumn("closed", is_closed)
-
-        reachable = Period(((earliest - max_gap, newest // MICROS_PER_SECOND),)).partitions(sessions)
-        report(sessions, delivery, sessions.rewrite(reachable, joined, delivery))
+        near = Period.of(batch, _TIME).widened(max_gap, max_gap)
+        may_change = ~F.col("closed") | near.overlaps("first_seen", "last_seen")
+        old = sessions.read(near.partitions(sessions)).where(may_change)
+        joined = flights.join_contacts(old.drop("closed").unionByName(flights.contact_spans(batch, max_gap)), max_gap)
+        new = joined.withColumn("closed", seconds_between("last_seen", now) > max_gap)
+        report(sessions, delivery, sessions.exchange(old, new, delivery))
         clock.replace(batch.sparkSession.range(1, numPartitions=1).select(now.alias(_TIME)))
 
     return start("contact_sessions", reports, add, settings)

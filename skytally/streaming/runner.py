@@ -53,11 +53,15 @@ def start(
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all jobs have ended. If any of them fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all jobs have ended. If any of them fails, stop the others and raise its error.
+
+    Meanwhile, report for each batch of a job with a watermark how many rows it ignored as too late.
+    """
+    running, reported = list(queries), dict.fromkeys(queries, -1)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            reported = {query: _report_ignored_rows(query, batch) for query, batch in reported.items()}
     finally:
         for query in running:
             query.stop()
@@ -73,3 +77,18 @@ def prepared(table: Table, schema: StructType) -> Table:
 def report(table: Table, delivery: Delivery, rows: int) -> None:
     """Log how many rows a batch wrote to a table."""
     log.info("batch %d: wrote %d rows to %s", delivery.number, rows, table.name)
+
+
+def _report_ignored_rows(query: StreamingQuery, reported: int) -> int:
+    """Log the batches after the one last `reported`, and return the number of the newest."""
+    newest = query.lastProgress
+    if newest is None or newest.batchId <= reported or "watermark" not in newest.eventTime:
+        return reported
+    # A trigger that found no input also reports progress, under the number of the batch still to come.
+    for batch in query.recentProgress:
+        if batch.batchId > reported and "addBatch" in batch.durationMs:
+            ignored = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            level = logging.WARNING if ignored else logging.INFO
+            log.log(level, "batch %d: ignored %d late rows", batch.batchId, ignored)
+            reported = batch.batchId
+    return reported

@@ -25,16 +25,17 @@ def start_airport_upsert(
 ) -> StreamingQuery:
     """Keep `current_airports`, which starts from the stored `airports`, at each airport's best revision.
 
-    The best revision wins whatever the order of arrival, so repeated and outdated pages rewrite nothing.
+    The best revision wins whatever the order of arrival, so repeated and outdated pages write nothing. Only the
+    stored rows of a batch's own airports are compared, and only its changes are written.
     """
-    target = store.table("current_airports", by_bucket("api_id", buckets))
+    target = store.keyed_table("current_airports", by_bucket("api_id", buckets))
     target.check()
     if not target.exists():
-        target.replace(current(airports), gather=True)
+        target.upsert(current(airports), ["api_id"])
 
     def merge(batch: DataFrame, delivery: Delivery) -> None:
         with cached(pages.decode_airports(spread(batch))) as delivered:
-            stored = target.read(target.partitions_of(delivered))
+            stored = target.read().join(delivered.select("api_id").distinct(), "api_id", "semi")
             with cached(changed_airports(stored, delivered)) as changes:
                 is_new = F.col("action") == "inserted"
                 inserted, updated = changes.agg(F.count_if(is_new), F.count_if(~is_new)).first()

@@ -1,7 +1,7 @@
 """Append-only jobs for feeds whose lateness has a known limit.
 
 Unlike the jobs that revise their results, these write every row once and for good, so they can also feed a
-database. The price is that rows later than `lateness` are ignored.
+database. The price is that rows later than `lateness` are ignored; `runner.await_all` reports how many.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def start_recent_report_dedup(
 
 
 def _start_appends(name: str, results: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
-    target = prepared(store.table(name), results.schema)
+    target = prepared(store.append_table(name), results.schema)
 
     def append(batch: DataFrame, delivery: Delivery) -> None:
         if target.has_taken(delivery):

@@ -1,9 +1,8 @@
-"""Batch changes to existing tables. Each is published at once or not at all, and can safely be repeated."""
+"""Batch changes to existing tables. Each loses no row if it is interrupted, and can safely be repeated."""
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import DAY, utc_date
 from skytally.operators import cleaning, indicators, pages, snapshots
 from skytally.operators.lookup import Lookup
+from skytally.sources.append_table import AppendTable
 from skytally.sources.backlog import deliver_new_messages
-from skytally.sources.delivery import Delivery
-from skytally.sources.messages import spread
+from skytally.sources.delivery import FIRST_COPY, Delivery
+from skytally.sources.messages import decode_spread, spread
 from skytally.sources.parquet_table import ParquetTable
-from skytally.sources.partitioning import BY_INGESTION_DATE
+from skytally.sources.partitioning import BY_INGESTION_HOUR
 from skytally.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,9 @@ _THINNED = "thinned"
 
 
 class Compacted(NamedTuple):
-    """What compaction did to one partition."""
+    """What compaction did to one date."""
 
-    partition: str
+    date: str
     files_before: int
     rows_before: int
     files_after: int
@@ -43,11 +43,11 @@ class Thinned(NamedTuple):
     removed: int
 
 
-def backfill_positions(table: ParquetTable, messages: DataFrame) -> int:
+def backfill_positions(table: AppendTable, messages: DataFrame) -> int:
     """Append the states of those snapshot messages that no earlier backfill has loaded, and count the messages."""
 
     def append(new: DataFrame, delivery: Delivery) -> None:
-        rows = table.append(snapshots.decode_positions(spread(new)), delivery)
+        rows = table.append(decode_spread(new, snapshots.decode_positions), delivery)
         log.info("backfill: added %d rows to %s", rows, table.name)
 
     return deliver_new_messages(table, messages, append)
@@ -80,47 +80,48 @@ def sync_runways(table: ParquetTable, messages: DataFrame) -> None:
     log.info("replaced the runways of %d airports, rewriting %d rows", delivered.measured["airports"], rows)
 
 
-def compact_closed(table: ParquetTable, drop_repeats: bool = True, partitions_per_step: int = 32) -> list[Compacted]:
-    """Rewrite the closed partitions of a table into few files, by default without repeated rows.
+def compact_closed(table: AppendTable, drop_repeats: bool = True, partitions_per_step: int = 8) -> list[Compacted]:
+    """Rewrite the closed dates of a table into few files, by default without repeated rows.
 
-    Of a table divided by time, all but the newest partition are closed; of any other table, all are. The
-    load job may go on appending meanwhile. Partitions that have not changed since their last compaction
-    are skipped, so an interrupted run resumes where it was.
+    All but the newest date are closed, and an undivided table is compacted whole. The load job may go on
+    appending meanwhile. Dates that have not changed since their last compaction are skipped, so an
+    interrupted run resumes where it was.
     """
-    by_time = table.partitioning is not None and table.partitioning.seconds is not None
-    still_open = table.partitions()[-1:] if by_time else []
-    due = [label for label in table.partitions(unless_tagged=(_COMPACTED, _THINNED)) if label not in still_open]
+    table.finish_interrupted()
+    still_open = table.dates()[-1:] if table.layout else []
+    due = [date for date in table.dates(unless_tagged=(_COMPACTED, _THINNED)) if date not in still_open]
     done = []
     for first in range(0, len(due), partitions_per_step):
         step = due[first : first + partitions_per_step]
         before = _files_and_rows(table, step)
         table.rewrite(step, lambda stored: stored.distinct() if drop_repeats else stored, tag=_COMPACTED)
         after = _files_and_rows(table, step)
-        for label in step:
-            done.append(Compacted(label, *before[label], *after[label]))
+        for date in step:
+            done.append(Compacted(date, *before[date], *after[date]))
             log.info("compacted %r from %d files and %d rows to %d files and %d rows", *done[-1])
     return done
 
 
-def write_thinned(table: ParquetTable, positions: DataFrame, full_hours: int, interval_seconds: int) -> Thinned:
-    """Make a table a thinned copy of `positions`, as `cleaning.thin_history` describes."""
+def write_thinned(table: AppendTable, positions: DataFrame, full_hours: int, interval_seconds: int) -> Thinned:
+    """Fill a new table with a thinned copy of `positions`, as `cleaning.thin_history` describes."""
     cutoff_second, examined = positions.agg(F.unix_seconds(_cutoff(full_hours)), F.count("*")).first()
     cutoff = F.timestamp_seconds(F.lit(cutoff_second))
-    kept = table.replace(cleaning.thin_history(positions, cutoff, interval_seconds))
+    kept = table.append(cleaning.thin_history(positions, cutoff, interval_seconds), FIRST_COPY, gather=True)
     return Thinned(kept, examined - kept)
 
 
-def thin_old_dates(table: ParquetTable, full_hours: int, interval_seconds: int) -> Thinned:
+def thin_old_dates(table: AppendTable, full_hours: int, interval_seconds: int) -> Thinned:
     """Thin the positions in place, as `cleaning.thin_history` describes.
 
     Dates that an earlier run has thinned completely are not read again, so a daily run costs about two
     days of data however long the history is. The load job may go on appending meanwhile.
     """
-    if table.partitioning != BY_INGESTION_DATE or DAY % interval_seconds:
+    if table.layout != BY_INGESTION_HOUR or DAY % interval_seconds:
         raise ValueError("thinning in place needs a table divided by date, and intervals that divide a day")
-    newest_date = table.read(table.partitions()[-1:])
+    table.finish_interrupted()
+    newest_hour = table.read_newest(0)
     cutoff = _cutoff(full_hours)
-    cutoff_second, cutoff_date = newest_date.agg(F.unix_seconds(cutoff), utc_date(cutoff).cast("string")).first()
+    cutoff_second, cutoff_date = newest_hour.agg(F.unix_seconds(cutoff), utc_date(cutoff).cast("string")).first()
     if cutoff_second is None:
         return Thinned(0, 0)
     examined = []
@@ -130,7 +131,7 @@ def thin_old_dates(table: ParquetTable, full_hours: int, interval_seconds: int)
         return cleaning.thin_history(stored, F.timestamp_seconds(F.lit(cutoff_second)), interval_seconds)
 
     tag = f"{_THINNED}_{interval_seconds}s"
-    whole_dates = [date for date in table.partitions(unless_tagged=(tag,)) if date < cutoff_date]
+    whole_dates = [date for date in table.dates(unless_tagged=(tag,)) if date < cutoff_date]
     # The date of the cutoff keeps some rows in full, so it gets no tag and the next run returns to it.
     kept = table.rewrite(whole_dates, thinned, tag=tag) + table.rewrite([cutoff_date], thinned)
     return Thinned(kept, sum(examined) - kept)
@@ -140,8 +141,8 @@ def _cutoff(full_hours: int) -> Column:
     return cleaning.retention_cutoff(F.max("ingestion_time"), full_hours)
 
 
-def _files_and_rows(table: ParquetTable, partitions: list[str]) -> dict[str, tuple[int, int]]:
-    rows = table.read(partitions)
-    files = Counter(path.split("/")[-2].partition("=")[2] for path in rows.inputFiles())
-    label = table.partitioning.label().cast("string") if table.partitioning else F.lit("")
-    return {partition: (files[partition], count) for partition, count in rows.groupBy(label).count().collect()}
+def _files_and_rows(table: AppendTable, dates: list[str]) -> dict[str, tuple[int, int]]:
+    date = F.col(table.layout.date).cast("string") if table.layout else F.lit("")
+    counted = table.read(dates, with_labels=True).select(date.alias("date"), F.input_file_name().alias("file"))
+    per_date = counted.groupBy("date").agg(F.count_distinct("file"), F.count("*"))
+    return {date: (files, rows) for date, files, rows in per_date.collect()}

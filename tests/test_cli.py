@@ -5,7 +5,7 @@ import json
 import pytest
 
 from skytally.cli import JOBS, LIVE_TABLES, main
-from skytally.sources.partitioning import BY_INGESTION_DATE
+from skytally.sources.partitioning import BY_INGESTION_HOUR
 from tests.feeds import Feed, airport_item, message, snapshot
 from tests.support import YESTERDAY, reports_of, spoil_files
 
@@ -30,8 +30,16 @@ def test_loaded_tables_can_be_queried_and_compacted(spark, tmp_path, store, caps
     assert "|40|0|3|3|" in printed and "|101|" in printed
 
 
+def test_a_load_can_be_given_its_clock_and_its_table(spark, tmp_path, store):
+    feed = Feed(spark, tmp_path / "snapshots")
+    feed.send([message(1, snapshot("a"), seconds=-5), message(2, snapshot("b"), seconds=5)])
+    stream = ["--output", store.folder.path, "--checkpoint", str(tmp_path / "checkpoint"), "--catch-up"]
+    assert main(["load", f"positions={feed.folder}", *stream, "--set", "batch_clock=true", "--set", "table=live"]) == 0
+    assert store.read("live").groupBy("ingestion_time").count().first()["count"] == 2
+
+
 def test_a_statement_opens_only_the_dates_that_it_asks_for(spark, store, capsys):
-    table = store.table("positions", BY_INGESTION_DATE)
+    table = store.append_table("positions", BY_INGESTION_HOUR)
     table.append(reports_of(spark, ("old", -5), ("new", 5)))
     spoil_files(table.read([YESTERDAY]))
     statement = "SELECT icao24 FROM positions WHERE ingestion_date > :date"

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skytally.sources import messages
+from skytally.sources.append_table import AppendTable
 from skytally.sources.database import DatabaseSettings
 from skytally.sources.delivery import TargetUnreachable
-from skytally.sources.parquet_table import ParquetTable
 from skytally.sources.store import DatabaseStore, FolderStore
 from skytally.streaming import loads
 from skytally.streaming.runner import StreamSettings, await_all
@@ -38,7 +38,7 @@ def column(store, table, name):
 def test_a_failed_batch_stops_the_job_and_is_stored_once(feed, target, settings, monkeypatch, reports, after_it_ran):
     for number, address in enumerate("abc"):
         feed.send([message(number, snapshot(address, address))])
-    table_type = type(target.table("positions"))
+    table_type = type(target.append_table("positions"))
     fail_once(monkeypatch, table_type, "append", lambda _, rows, delivery: delivery.number == 1, after_it_ran)
     with pytest.raises(StreamingQueryException):
         await_all([loads.start_position_load(feed.stream(), target, settings)])
@@ -51,7 +51,7 @@ def test_a_failed_batch_stops_the_job_and_is_stored_once(feed, target, settings,
 
 def test_a_restart_brings_airports_and_runways_back_in_step(feed, target, settings, monkeypatch):
     feed.send([message(1, {"items": [airport_item("x", runways=["09", "27"]), airport_item("y")]})])
-    table_type = type(target.table("runways"))
+    table_type = type(target.append_table("runways"))
     fail_once(monkeypatch, table_type, "append", lambda table, *_: table.name.endswith("runways"), after_it_ran=False)
     with pytest.raises(StreamingQueryException):
         await_all([loads.start_airport_load(feed.stream(), target, settings)])
@@ -68,6 +68,12 @@ def test_a_small_batch_becomes_one_file_however_many_shuffle_partitions_there_ar
     assert [len(store.read(name).inputFiles()) for name in ("airports", "runways")] == [1, 1]
 
 
+def test_the_states_of_one_large_message_are_written_by_several_tasks(feed, store, settings):
+    feed.send([message(1, snapshot(*(f"{number**7 % 10**40:040}" for number in range(50_000, 130_000))))])
+    await_all([loads.start_position_load(feed.stream(), store, settings)])
+    assert store.read("positions").count() == 80_000 and len(store.read("positions").inputFiles()) > 1
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path, store):
     for name in "ab":
         feed = Feed(spark, tmp_path / name)
@@ -108,7 +114,7 @@ def test_an_unreachable_target_is_noticed_before_the_start(spark, feed, tmp_path
 
 def test_the_failure_of_any_endpoint_stops_all(spark, feed, store, tmp_path, monkeypatch, reports):
     feed.send([message(1, {"items": [airport_item("x")]})])
-    fail_once(monkeypatch, ParquetTable, "append", lambda table, *_: table.name.endswith("airports"))
+    fail_once(monkeypatch, AppendTable, "append", lambda table, *_: table.name.endswith("airports"))
     with pytest.raises(StreamingQueryException):
         loads.run_endpoints(
             ["positions", "weather", "airports"],

@@ -1,7 +1,9 @@
 """The properties of the physical plans that large tables depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from skytally import workspace
 from skytally.cli import JOBS
 from skytally.operators.lookup import BROADCAST_SETTING, Lookup
-from skytally.sources.partitioning import BY_INGESTION_DATE
-from tests.support import data_folder, frame, position
+from skytally.sources.partitioning import BY_INGESTION_HOUR
+from tests.support import assert_same_rows, at, data_folder, frame, position, spoil_files, tuples
 
 
 @pytest.fixture
@@ -32,7 +34,7 @@ def job(spark, configure):
 
 
 def test_selectors_and_columns_reach_the_scan(job, plan_of):
-    assert "EqualTo(callsign,VQA101  )" in plan_of(job("positions_selection"))
+    assert "EqualTo(callsign,VQA101  )" in plan_of(job("example_plane_history"))
     top = plan_of(job("aircraft_by_country_top20"))
     assert "ReadSchema: struct<icao24:string,origin_country:string>" in top and "TakeOrderedAndProject" in top
 
@@ -53,8 +55,10 @@ def test_both_halves_of_an_unbounded_lag_share_one_scan_and_shuffle(job, plan_of
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
-def test_enrichment_does_not_shuffle_the_positions(job, plan_of):
-    assert "hashpartitioning" not in plan_of(job("positions_enriched"))
+def test_enrichment_neither_shuffles_the_positions_nor_checkpoints_small_lists(job, plan_of):
+    plan = plan_of(job("positions_enriched"))
+    above_the_positions, _, _ = plan.partition("positions.parquet")
+    assert "Exchange" not in above_the_positions and "ExistingRDD" not in plan
 
 
 @pytest.mark.parametrize("name", ["close_encounters", "positions_nearest_airport", "diversion_airports"])
@@ -62,15 +66,41 @@ def test_searches_by_distance_are_equality_joins_in_the_jvm(job, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(job(name)))
 
 
-def test_the_newest_snapshot_opens_only_the_newest_date(spark, store):
-    rows = frame(spark, "positions", [position("old", -5), position("new", 5)])
-    store.table("positions", BY_INGESTION_DATE).append(rows)
+def test_the_newest_snapshot_opens_only_the_newest_hour(spark, store):
+    rows = frame(spark, "positions", [position("older", -5), position("old", 35_999), position("new", 36_005)])
+    store.append_table("positions", BY_INGESTION_HOUR).append(rows)
     newest = JOBS["positions_latest_per_aircraft"](spark, store.folder.path)
     assert [row.icao24 for row in newest.collect()] == ["new"]
-    assert ["ingestion_date=2025-03-15" in path for path in newest.inputFiles()] == [True]
+    assert ["ingestion_date=2025-03-15/ingestion_hour=10/" in path for path in newest.inputFiles()] == [True]
     assert JOBS["last_hour_traffic"](spark, store.folder.path).agg(F.sum("aircraft")).first()[0] == 2
 
 
+def test_a_time_filter_becomes_a_partition_filter(spark, store, job, plan_of):
+    table = store.append_table("positions", BY_INGESTION_HOUR)
+    table.append(frame(spark, "positions", [position("a", -5), position("a", 5)]))
+    spoil_files(table.read())
+    table.append(frame(spark, "positions", [position("a", 3600), position("a", 3700), position("a", 86_400)]))
+    minutes = JOBS["aircraft_per_minute"](spark, store.folder.path, since="2025-03-15T01:01:00Z")
+    assert tuples(minutes) == [(at(3660), 1), (at(86_400), 1)]
+    assert re.search(r"PartitionFilters: \[[^]]*ingestion_hour", plan_of(minutes))
+
+
+@pytest.mark.parametrize("name", ["positions_selection", "positions_latest_snapshot", "positions_latest_per_aircraft"])
+def test_a_database_applies_the_selectors_as_a_folder_does(spark, store, database, job, plan_of, name):
+    selections = [("Côte d'Ysmar", "All"), ("All", "VQA101"), ("Veldoria", "VQA101  "), ("Gone", "All"), ("All", "'")]
+    rows = [position("old", -5, origin_country="Gone")] + [
+        position(f"{country}{callsign}", 5, origin_country=country, callsign=callsign)
+        for country in ("Côte d'Ysmar", "Veldoria", None)
+        for callsign in ("VQA101", "VQA101  ", "vqa101", None)
+    ]
+    for target in (store, database):
+        target.append_table("positions", BY_INGESTION_HOUR).append(frame(spark, "positions", rows))
+    for selection in selections:
+        answer = JOBS[name](spark, database.settings.url, *selection)
+        assert_same_rows(tuples(answer), tuples(JOBS[name](spark, store.folder.path, *selection)))
+    assert "*EqualTo(origin_country,Côte d'Ysmar)" in plan_of(JOBS[name](spark, database.settings.url, *selections[0]))
+
+
 def test_a_database_sends_only_the_newest_snapshot(spark, database, job, plan_of):
     rows = frame(spark, "positions", [position("old", -5), position("new", 5.000001)])
     database.table("positions").create(rows.schema)
@@ -107,10 +137,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 def test_a_loop_of_self_joins_does_not_inflate_its_size_estimate(spark, capsys):
     rows = spark.range(1000)
-    for _ in range(3):
-        rows = workspace.write_aside(rows.join(rows, "id"))
+    with workspace.passes(spark) as write_aside:
+        for _ in range(3):
+            rows = write_aside(rows.join(rows, "id"))
     rows.explain("cost")
     assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+    assert not any(Path(urlparse(path).path).exists() for path in rows.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

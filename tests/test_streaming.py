@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from skytally.cli import JOBS
 from skytally.plans.statements import statement
-from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.folder import Folder
 from skytally.streaming import aggregates, revised, watermarked
 from skytally.streaming.alerts import start_altitude_alerts
 from skytally.streaming.periods import Period
@@ -63,7 +63,7 @@ def test_late_rows_restarts_and_a_crash_change_nothing(spark, odd_data, tmp_path
     for number, batch in enumerate(in_batches(tables[streamed])):
         feed.send(batch)
         if number == 1:
-            fail_once(monkeypatch, ParquetTable, "_publish")
+            fail_once(monkeypatch, Folder, "publish_text")
             with pytest.raises(StreamingQueryException, match="made up for the test"):
                 JOBS[name](spark, data, output)
         result = JOBS[name](spark, data, output)
@@ -134,6 +134,26 @@ def test_a_batch_leaves_the_files_of_other_days_alone(positions, store, settings
     assert files(-100) < files(100)
 
 
+@pytest.mark.parametrize(
+    ("start_job", "table", "late"),
+    [
+        (revised.start_contact_sessions, "contact_sessions", "7"),
+        (start_altitude_alerts, "altitude_silences", "7"),
+        (aggregates.start_latest_per_aircraft, "latest_per_aircraft", "new"),
+    ],
+)
+def test_one_late_row_leaves_a_month_of_history_alone(positions, store, settings, start_job, table, late):
+    def files(rows):
+        positions.send(rows)
+        await_all([start_job(positions.stream(), store, settings)])
+        return set(store.read(table).inputFiles())
+
+    times = range(40_000, 30 * 86_400, 43_200)
+    month = files(position(str(number), seconds, baro_altitude=900.0) for seconds in times for number in range(40))
+    revised_files = files([position(late, 86_400 + 40_300, baro_altitude=900.0)])
+    assert len(month) >= 8 and len(month - revised_files) <= 3 and revised_files - month
+
+
 def test_a_scattered_batch_is_covered_by_a_few_spans(spark):
     rows = frame(spark, "positions", [position("a", day**2 * 86_400 + 0.5) for day in range(40)])
     period = Period.of(rows, "ingestion_time")
@@ -184,7 +204,7 @@ def test_running_aggregates_are_kept_current_in_a_database(positions, database,
     assert run((30.0, 7.0)) == [(10, 2, 150)] * 2 + [(20, 1, 50)] * 2 + [(30, 1, 7)] * 2
 
 
-def test_closed_minutes_reach_a_database_once(positions, database, settings, monkeypatch):
+def test_closed_minutes_reach_a_database_once(positions, database, settings, monkeypatch, reports):
     def run(*rows):
         if rows:
             positions.send(rows)
@@ -198,6 +218,7 @@ def test_closed_minutes_reach_a_database_once(positions, database, settings, mon
         run(position("a", 700))
     assert run() == [(at(0), at(60), 3)]
     assert run(position("late", 5)) == [(at(0), at(60), 3)]
+    assert reports.text.count("ignored 1 late rows") == 1
 
 
 def test_copies_within_the_watermark_are_dropped(spark, tmp_path, store, settings):

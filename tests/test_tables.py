@@ -1,47 +1,58 @@
 """Parquet and database tables: complete, single and repeatable writes."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from skytally.sources.append_table import AppendTable
 from skytally.sources.database import DatabaseSettings, DatabaseTable
-from skytally.sources.delivery import Delivery, TargetUnreachable
-from skytally.sources.parquet_table import ConcurrentChange, ParquetTable
-from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket
+from skytally.sources.delivery import ConcurrentChange, Delivery, TargetUnreachable
+from skytally.sources.folder import Folder
+from skytally.sources.keyed_table import KeyedTable
+from skytally.sources.parquet_table import ParquetTable
+from skytally.sources.partitioning import BY_INGESTION_HOUR, by_bucket
 from skytally.sources.store import open_store
 from tests import odd_rows
+from tests.feeds import fail_once
 from tests.support import TODAY, YESTERDAY, addresses, assert_same_rows, at, frame, reports_of, tuples
 
 
 @pytest.fixture
 def table(store):
-    return store.table("positions", BY_INGESTION_DATE)
+    return store.append_table("positions", BY_INGESTION_HOUR)
 
 
-@pytest.mark.parametrize("kind", ["store", "database"])
-def test_deliveries_are_taken_once_and_replace_is_whole(spark, request, kind):
-    table, rows = request.getfixturevalue(kind).table("positions"), reports_of(spark, ("a", 0))
+KINDS = [("store", "append_table"), ("store", "table"), ("database", "table")]
+
+
+@pytest.mark.parametrize(("kind", "opener"), KINDS)
+def test_deliveries_are_taken_once_and_replace_is_whole(spark, request, kind, opener):
+    table, rows = getattr(request.getfixturevalue(kind), opener)("positions"), reports_of(spark, ("a", 0))
+    replace = (lambda new: table.rewrite([""], lambda _: new)) if isinstance(table, AppendTable) else table.replace
     deliveries = [Delivery("one", 0), Delivery("one", 1), Delivery("one", 1), Delivery("one", 0), Delivery("two"), None]
     assert [table.append(rows, delivery) for delivery in deliveries] == [1, 1, 0, 0, 1, 1]
     with pytest.raises(Exception, match="halfway"):
-        table.replace(rows.withColumn("squawk", F.raise_error("halfway").cast("string")))
+        replace(rows.withColumn("squawk", F.raise_error("halfway").cast("string")))
     assert addresses(table.read()) == "aaaa"
-    assert table.replace(reports_of(spark, ("b", 0))) == 1
+    assert replace(reports_of(spark, ("b", 0))) == 1
     assert addresses(table.read()) == "b"
 
 
-@pytest.mark.parametrize("kind", ["store", "database"])
-def test_a_task_that_dies_halfway_neither_doubles_rows_nor_counts(spark, request, kind):
+@pytest.mark.parametrize(("kind", "opener"), KINDS)
+def test_a_task_that_dies_halfway_neither_doubles_rows_nor_counts(spark, request, kind, opener):
     def dying_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("failure made up for the test")
 
     rows = spark.range(3000, numPartitions=3).mapInArrow(dying_once, "id bigint")
-    table = request.getfixturevalue(kind).table("numbers")
+    table = getattr(request.getfixturevalue(kind), opener)("numbers")
     assert table.append(rows, Delivery("one")) == 3000
     assert sorted(tuples(table.read())) == [(number,) for number in range(3000)]
 
@@ -50,7 +61,7 @@ def test_a_rewrite_keeps_rows_that_are_appended_meanwhile(spark, store, table):
     table.append(reports_of(spark, ("a", -5), ("a", -5), ("b", 5)))
 
     def change(stored):
-        store.table("positions", BY_INGESTION_DATE).append(reports_of(spark, ("c", -6)))
+        store.append_table("positions", BY_INGESTION_HOUR).append(reports_of(spark, ("c", -6)))
         return stored.distinct()
 
     table.rewrite([YESTERDAY], change)
@@ -61,7 +72,7 @@ def test_of_two_rival_rewrites_the_later_fails(spark, store, table):
     table.append(reports_of(spark, ("a", -5)))
 
     def change(stored):
-        store.table("positions", BY_INGESTION_DATE).replace(reports_of(spark, ("b", -5)))
+        store.append_table("positions", BY_INGESTION_HOUR).rewrite([YESTERDAY], lambda _: reports_of(spark, ("b", -5)))
         return stored
 
     with pytest.raises(ConcurrentChange):
@@ -69,13 +80,71 @@ def test_of_two_rival_rewrites_the_later_fails(spark, store, table):
     assert addresses(table.read()) == "b"
 
 
+def test_any_parquet_reader_can_read_a_loaded_table(spark, table):
+    for number in range(2):
+        table.append(reports_of(spark, ("a", -5), ("b", 5)), Delivery("load", number))
+    table.rewrite([YESTERDAY], lambda stored: stored.distinct())
+    plain = spark.read.parquet(table.name).selectExpr("icao24", "string(ingestion_date)", "ingestion_hour")
+    assert sorted(tuples(plain)) == [("a", YESTERDAY, 23), ("b", TODAY, 0), ("b", TODAY, 0)]
+    assert pq.read_table(table.name).num_rows == 3
+    (retired,) = table.unused_paths()
+    assert addresses(spark.read.option("recursiveFileLookup", True).parquet(retired)) == "aa"
+
+
+@pytest.mark.parametrize("step", ["ingestion_hour=23", "ingestion_hour=0"])
+@pytest.mark.parametrize("after_it_ran", [True, False])
+def test_a_batch_interrupted_between_two_hours_is_finished_once(spark, store, table, monkeypatch, step, after_it_ran):
+    rows = reports_of(spark, ("a", -5), ("b", 5))
+    fail_once(monkeypatch, Folder, "move", lambda _, name, target: step in target, after_it_ran)
+    with pytest.raises(OSError):
+        table.append(rows, Delivery("load"))
+    assert store.append_table("positions", BY_INGESTION_HOUR).append(rows, Delivery("load")) == 0
+    assert addresses(table.read()) == "ab"
+
+
+def test_a_name_is_published_only_once(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda number: Folder(spark, str(tmp_path)).publish_text("name", str(number)), range(32)))
+    assert sum(won) == 1 and (tmp_path / "name").read_text() == str(won.index(True))
+
+
+@pytest.mark.parametrize("exclusive", [True, False])
+def test_a_second_writer_is_refused_where_names_are_not_exclusive(spark, store, monkeypatch, exclusive):
+    monkeypatch.setattr(Folder, "has_exclusive_names", lambda _: exclusive)
+    first, second = store.table("numbers"), store.table("numbers")
+    first.replace(spark.range(1))
+    second.replace(spark.range(2))
+    with nullcontext() if exclusive else pytest.raises(ConcurrentChange):
+        first.replace(spark.range(3))
+    assert store.read("numbers").count() == (3 if exclusive else 2)
+
+
+def test_upserts_leave_the_settled_files_alone_until_they_are_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), by_bucket("id", 4), merge_every=3)
+    table.upsert(spark.range(100).withColumn("value", F.lit(0)), ["id"])
+    settled, expected = set(table.read().inputFiles()), dict.fromkeys(range(100), 0)
+    for value in range(1, 5):
+        table.upsert(spark.range(90 + value, 110, 2).withColumn("value", F.lit(-value)), ["id"])
+        expected |= dict.fromkeys(range(90 + value, 110, 2), -value)
+        assert sorted(tuples(table.read())) == sorted(expected.items())
+        assert (settled <= set(table.read().inputFiles())) == (value < 3)
+
+
+def test_a_database_upsert_tells_padded_keys_apart(spark, database):
+    table = database.table("latest")
+    table.upsert(reports_of(spark, ("a", 0), ("a ", 0), ("o'b", 0)), ["icao24"])
+    table.upsert(reports_of(spark, ("a", 1), ("o'b", 1)), ["icao24"])
+    stored = sorted(tuples(table.read().select("icao24", "ingestion_time")))
+    assert stored == [("a", at(1)), ("a ", at(0)), ("o'b", at(1))]
+
+
 def test_rows_of_another_shape_are_refused(spark, store, table):
     rows = reports_of(spark, ("a", 0))
     table.append(rows)
     with pytest.raises(ValueError, match="other columns"):
         table.append(rows.drop("spi"))
     with pytest.raises(ValueError, match="other columns or partitions"):
-        store.table("positions", by_bucket("icao24", 4)).append(rows)
+        store.append_table("positions").append(rows)
 
 
 def test_only_a_table_objects_own_replaced_files_are_removed(spark, tmp_path):
@@ -87,8 +156,7 @@ def test_only_a_table_objects_own_replaced_files_are_removed(spark, tmp_path):
         table.replace(reports_of(spark, (address, 0)))
     assert addresses(table.read()) == "d"
     assert len(list(tmp_path.glob("write-*"))) == 2 and (tmp_path / "notes.txt").exists()
-    assert list(map(Path, table.unused_folders())) == [earlier]
-    assert [Path(path).name for path in table.outdated_versions()] == ["000000000001.json"]
+    assert [Path(path).name for path in table.unused_paths()] == [earlier.name, "000000000001.json"]
 
 
 def test_the_newest_of_many_versions_counts(spark, store):
@@ -105,7 +173,7 @@ def test_gathered_files_are_in_time_order(spark, table):
 
 @pytest.mark.parametrize("name", ["positions", "airports"])
 def test_every_value_survives_the_database(spark, database, name):
-    extreme = {"name": "x" * 40_000, "longitude": -0.0, "ingestion_time": at(0)}
+    extreme = {"name": "x" * 40_000, "callsign": "😀" * 300 + " " * 40_000, "longitude": -0.0, "ingestion_time": at(0)}
     rows = frame(spark, name, [*odd_rows.tables()[name], extreme])
     database.table(name).append(rows)
     stored = database.read(name)
@@ -128,9 +196,9 @@ def test_a_task_that_commits_twice_does_not_double_rows(spark, database, monkeyp
     table.create(rows.schema)
     save = DatabaseTable._save
 
-    def save_with_a_repeated_task(self, staged, name, mode):
+    def save_with_a_repeated_task(self, staged, name, *how):
         monkeypatch.setattr(DatabaseTable, "_save", save)
-        save(self, staged, name, mode)
+        save(self, staged, name, *how)
         save(self, staged.limit(1), name, "append")
 
     monkeypatch.setattr(DatabaseTable, "_save", save_with_a_repeated_task)

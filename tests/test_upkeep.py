@@ -5,16 +5,18 @@ import pytest
 from skytally import upkeep
 from skytally.functions.clock import DAY
 from skytally.operators import indicators
+from skytally.sources.append_table import AppendTable
+from skytally.sources.folder import Folder
 from skytally.sources.parquet_table import ParquetTable
-from skytally.sources.partitioning import BY_INGESTION_DATE, by_bucket, by_period
+from skytally.sources.partitioning import BY_INGESTION_HOUR, by_bucket, by_period
 from tests import odd_rows
 from tests.feeds import airport_item, fail_once, message, snapshot
-from tests.support import TODAY, YESTERDAY, addresses, assert_same_rows, at, frame, reports_of, tuples
+from tests.support import TODAY, YESTERDAY, addresses, assert_same_rows, at, frame, reports_of, spoil_files, tuples
 
 
 @pytest.fixture
 def table(store):
-    return store.table("positions", BY_INGESTION_DATE)
+    return store.append_table("positions", BY_INGESTION_HOUR)
 
 
 def backlog(spark, *messages):
@@ -35,7 +37,7 @@ def test_a_growing_backlog_adds_only_its_new_messages(spark, table):
 
 @pytest.mark.parametrize("after_it_ran", [True, False])
 def test_a_crashed_backfill_neither_loses_nor_doubles_a_message(spark, table, monkeypatch, after_it_ran):
-    fail_once(monkeypatch, ParquetTable, "append", after_it_ran=after_it_ran)
+    fail_once(monkeypatch, AppendTable, "append", after_it_ran=after_it_ran)
     with pytest.raises(OSError):
         upkeep.backfill_positions(table, backlog(spark, ("a", 0), ("b", 0)))
     upkeep.backfill_positions(table, backlog(spark, ("c", 0)))
@@ -59,7 +61,7 @@ def test_hourly_totals_take_overlapping_deliveries_once_and_leave_other_days_alo
 
 def test_thinning_in_place_gives_the_rows_of_a_thinned_copy(spark, store, table):
     positions = frame(spark, "positions", odd_rows.tables()["positions"])
-    copy = store.table("copy", BY_INGESTION_DATE)
+    copy = store.append_table("copy", BY_INGESTION_HOUR)
     table.append(positions)
     assert upkeep.thin_old_dates(table, 1, 300) == upkeep.write_thinned(copy, positions, 1, 300)
     assert_same_rows(tuples(table.read()), tuples(copy.read()))
@@ -78,7 +80,7 @@ def test_compaction_merges_closed_dates_and_resumes_after_a_crash(spark, table,
     for _ in range(3):
         table.append(reports_of(spark, ("a", -90_000), ("b", -5), ("c", 5)))
     open_files = sorted(table.read([TODAY]).inputFiles())
-    fail_once(monkeypatch, ParquetTable, "_publish", lambda _, columns, added, *rest: YESTERDAY in added[0], False)
+    fail_once(monkeypatch, Folder, "publish_text", lambda _, name, text: YESTERDAY in text, after_it_ran=False)
     with pytest.raises(OSError):
         upkeep.compact_closed(table, partitions_per_step=1)
     assert addresses(table.read()) == "abbbccc"
@@ -90,8 +92,25 @@ def test_compaction_merges_closed_dates_and_resumes_after_a_crash(spark, table,
     assert upkeep.compact_closed(table) == [upkeep.Compacted(YESTERDAY, 2, 2, 1, 1)]
 
 
+def test_a_compaction_that_dies_while_it_swaps_folders_is_finished_by_the_next(spark, table, monkeypatch):
+    for address in "abb":
+        table.append(reports_of(spark, (address, -5), ("c", 5)))
+    fail_once(monkeypatch, Folder, "move", lambda _, name, target: "_retired" in target)
+    with pytest.raises(OSError):
+        upkeep.compact_closed(table)
+    assert set(addresses(table.read())) == set("abc")
+    assert upkeep.compact_closed(table) == []
+    assert addresses(table.read()) == "abccc"
+
+
+def test_a_backlog_is_compared_only_with_the_ledger_of_its_own_days(spark, store, table):
+    upkeep.backfill_positions(table, backlog(spark, ("a", -5)))
+    spoil_files(store.read("positions_ledger"))
+    assert [upkeep.backfill_positions(table, backlog(spark, ("b", 5))) for _ in range(2)] == [1, 0]
+
+
 def test_an_undivided_table_is_compacted_whole_and_may_keep_its_repeats(spark, store):
-    table = store.table("undivided")
+    table = store.append_table("undivided")
     for _ in range(2):
         table.append(reports_of(spark, ("a", 0)))
     assert upkeep.compact_closed(table, drop_repeats=False) == [upkeep.Compacted("", 2, 2, 1, 2)]
