@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -54,12 +55,12 @@ class Vocabulary:
         self._written = pa.array([written.get(i, b"") for i in numbers], pa.large_binary())
         self._prefix = self.normalise("a").removesuffix("a")
 
-        # A trie of the pieces read backwards. State 0 is its root, and the n-th transition leads to state n + 1.
+        # A trie of the pieces. State 0 is its root, and the n-th transition leads to state n + 1.
         transitions: dict[int, int] = {}
         ends = {}
         for i, piece in pieces.items():
             state = 0
-            for character in reversed(piece):
+            for character in piece:
                 state = transitions.setdefault(state * _CODE_POINTS + ord(character), len(transitions) + 1)
             ends[state] = i
         self._transitions = pd.Index(list(transitions))
@@ -71,7 +72,7 @@ class Vocabulary:
         return self._processor.normalize(text or "").replace(_SPACE_MARK, " ")
 
     def extended(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
-        """The trie's states after one more character in front; 0 where no piece ends like that."""
+        """The trie's states after one more character; 0 where no piece begins like that."""
         return self._transitions.get_indexer(states * _CODE_POINTS + characters) + 1
 
     def fallback(self, character: int) -> list[int]:
@@ -113,11 +114,15 @@ class Lattice:
         self._text_of_word, self._text_bounds = owners(np.diff(word_offsets)), self._bounds[word_offsets]
 
         characters = np.frombuffer(str(bytes_of(words)[0], "utf-8").encode("utf-32-le"), "<u4")
-        levels = self._levels(characters, np.cumsum(sizes)[longest_first], widths, alpha)
-        degrees, self._source, self._target, self._length, self._symbol, self._reached, self.log_chance = map(
-            np.concatenate, zip(*levels)
-        )
-        self._first = offsets_of(degrees)
+        level, word = owners(widths), ranges(0, widths)
+        place = np.cumsum(sizes)[longest_first][word] - level
+        self._source, self._length, self._symbol = _edges(vocabulary, characters, place, level)
+        self._target = (self._level_starts[level[self._source] - self._length] + word[self._source]).astype(np.int32)
+        self._first = offsets_of(np.bincount(self._source, minlength=len(level)))
+        # A character that is no piece weighs as much as the rarest piece.
+        log_weights = alpha * np.append(vocabulary.log_chances, vocabulary.log_chances.min())
+        self.log_chance = self._log_chances(log_weights[np.maximum(self._symbol, -1)])
+        self._reached = self._cumulative_chances()
 
     def siblings(self, edge: int) -> list[int]:
         """The other edges that leave the same node."""
@@ -165,52 +170,39 @@ class Lattice:
         ids = np.insert(symbols, after, values[ranges(starts[:-1] + 1, further)])
         return pa.ListArray.from_arrays((offsets + np.searchsorted(after, offsets, "right")).astype(np.int32), ids)
 
-    def _levels(
-        self, characters: np.ndarray, word_ends: np.ndarray, widths: np.ndarray, alpha: float
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """The backward pass: from the words' ends on, each level's node degrees and the columns of its edges."""
-        vocabulary, nothing = self._vocabulary, np.empty(0, np.int32)
-        yield np.zeros(widths[0], np.int64), nothing, nothing, np.empty(0, np.int16), nothing, nothing, np.empty(0)
-        # A character that is no piece has the number -1, and weighs as much as the rarest piece.
-        weights = alpha * np.append(vocabulary.log_chances, vocabulary.log_chances.min())
-        log_total = np.zeros(self._level_starts[-1])
-        word = state = length = np.empty(0, np.int64)
-        for level, width in enumerate(widths[1:].tolist(), 1):
-            # Every ending of a piece that matched so far grows by this character, and a new one starts with it.
-            alive, fresh = np.searchsorted(word, width), np.zeros(width, np.int64)
-            word, state = np.append(word[:alive], np.arange(width)), np.append(state[:alive], fresh)
-            length = np.append(length[:alive], fresh) + 1
-            character = characters[word_ends[:width] - level]
-            state = vocabulary.extended(state, character[word])
-            matching = np.flatnonzero((state > 0) | (length == 1))
-            matching = matching[np.argsort(word[matching], kind="stable")]
-            word, state, length = word[matching], state[matching], length[matching]
-
-            piece = vocabulary.piece_of_state[state]
-            edges = np.flatnonzero((piece >= 0) | (length == 1))
-            owner, span, piece = word[edges], length[edges], piece[edges]
-            target = self._level_starts[level - span] + owner
-            degrees = np.bincount(owner, minlength=width)
-            nodes = slice(self._level_starts[level], self._level_starts[level + 1])
-            log_total[nodes], log_chance, reached = _choices(weights[piece] + log_total[target], owner, degrees)
-            unknown = np.flatnonzero(piece < 0)
-            piece[unknown] = ~character[owner[unknown]].astype(np.int32)
-            source = (nodes.start + owner).astype(np.int32)
-            yield degrees, source, target.astype(np.int32), span.astype(np.int16), piece, reached, log_chance
-
-            if len(unknown):
-                word, state, length = word[state > 0], state[state > 0], length[state > 0]
-
-
-def _choices(log_weights: np.ndarray, node: np.ndarray, degrees: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each node's log total weight, and for its edges the log chance and the chance up to and with each."""
-    largest = np.full(len(degrees), -np.inf)
-    np.maximum.at(largest, node, log_weights)
-    shifted = log_weights - largest[node]
-    weights = np.exp(shifted)
-    totals = np.bincount(node, weights)
-    running, firsts = offsets_of((weights * (_CERTAIN / totals)[node]).astype(np.int64)), offsets_of(degrees)
-    reached = (running[1:] - running[firsts[:-1]][node]).astype(np.int32)
-    reached[firsts[1:] - 1] = _CERTAIN
-    log_totals = np.log(totals)
-    return largest + log_totals, shifted - log_totals[node], reached
+    def _log_chances(self, log_weights: np.ndarray) -> np.ndarray:
+        """The backward pass, level by level from the words' ends: each edge's share of all ways on from its node."""
+        log_totals = np.zeros(self._level_starts[-1])
+        for start, end in pairwise(self._level_starts[1:].tolist()):
+            edges = slice(self._first[start], self._first[end])
+            log_weights[edges] += log_totals[self._target[edges]]
+            log_totals[start:end] = np.logaddexp.reduceat(log_weights[edges], self._first[start:end] - edges.start)
+        return log_weights - log_totals[self._source]
+
+    def _cumulative_chances(self) -> np.ndarray:
+        """For each edge, the chance of taking it or an earlier edge of its node."""
+        running = offsets_of((np.exp(self.log_chance) * _CERTAIN).astype(np.int64))
+        reached = np.minimum(running[1:] - running[self._first[self._source]], _CERTAIN)
+        reached[self._first[self._level_starts[1] + 1 :] - 1] = _CERTAIN
+        return reached.astype(np.int32)
+
+
+def _edges(vocabulary: Vocabulary, characters: np.ndarray, place: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
+    """The node, length and symbol of all edges in order, for nodes at a `place` with so many characters `left`.
+
+    A symbol is a piece's id, or the complement of a character that is no piece.
+    """
+    found, node, length = [np.empty((3, 0), np.int32)], np.flatnonzero(left), 1
+    state = np.zeros(len(node), np.int64)
+    while len(node):
+        character = characters[place[node] + length - 1].astype(np.int32)
+        state = vocabulary.extended(state, character)
+        piece = vocabulary.piece_of_state[state]
+        ends = np.flatnonzero((piece >= 0) | (length == 1))
+        symbol = np.where(piece[ends] >= 0, piece[ends], ~character[ends])
+        found.append(np.array([node[ends], np.full(len(ends), length), symbol], np.int32))
+        going = np.flatnonzero((state > 0) & (left[node] > length))
+        node, state, length = node[going], state[going], length + 1
+    edges = np.concatenate(found[::-1], axis=1)
+    order = np.argsort(edges[0], kind="stable")
+    return [column[order] for column in edges]
