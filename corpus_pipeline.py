@@ -20,29 +20,41 @@ from skytally.workspace import fresh_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model that is learned from the folder's labels rejects."""
+    """Drop what the model that is learned from the folder's labels rejects.
+
+    Each row is judged by its whole text alone. Null and empty texts stay, and a score on the threshold goes.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that five or more documents share, and the documents that this leaves without a word."""
+    """Drop long lines that five or more documents share, and the documents that this leaves without a word.
+
+    Null and empty texts and rows without a `doc_id` stay as they are. Repeated rows count once and all stay.
+    """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")), **jobs.LINE_RULE)
     return _with_new_text(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every class of near duplicates."""
+    """Keep the first document of every class of near duplicates.
+
+    Null and empty texts form one class. The repeated rows of a kept document stay, and so do rows without a `doc_id`.
+    """
     return drop_near_duplicates(docs)
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets."""
+    """Replace personal data and secrets. Every row stays, and one without any, or without a text, is unchanged."""
     texts = docs.select("text", F.struct("*").alias("original"))
     return _with_new_text(replace_entities(texts, jobs.surrogate_secret()))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in sequences."""
+    """Tokenize the documents and lay their pieces out in sequences.
+
+    Every row is a document, repeated or not. A null or empty text is the end id alone, and a long one many pieces.
+    """
     return jobs.pack_documents(docs)
 
 
@@ -58,9 +70,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is stored in the shared folder for the next to read.
 
-    Each stage treats nulls, empty and long texts and repeated rows as its operator does. Null and empty texts thus
-    pass the first two stages, count as copies of each other in the third, and the one that stays is packed as the
-    end id alone. Further columns reach the last stage unchanged whatever their names, and no documents give no rows.
+    Further columns reach the last stage unchanged, whatever their names and values. No documents give no rows.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

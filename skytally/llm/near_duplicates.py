@@ -157,7 +157,7 @@ def _links_within(groups: DataFrame, texts: DataFrame, similarity: Similarity) -
                 root[rows] = node[rows][smallest_connected(np.array(np.nonzero(linked)), len(linked))]
             yield pa.record_batch({"node": node, "root": root}).filter(node != root)
 
-    gathered = groups.join(texts, "inner").repartition("group").sortWithinPartitions("group", "node")
+    gathered = groups.join(texts, "inner").repartition("group").distinct().sortWithinPartitions("group", "node")
     return materialize_compactly(gathered.mapInArrow(compare, "node bigint, root bigint"))
 
 
