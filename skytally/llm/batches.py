@@ -8,10 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays are some tens of times as large as their texts, so tasks take this much text at a time.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand Python about one slice of text at a time, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the executor's heap, so the default costs each core some 300 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def slices(*columns: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut the rows of text columns into runs of about `most_bytes`. A longer text stays whole."""

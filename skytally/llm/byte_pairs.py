@@ -44,11 +44,11 @@ class Encoder:
             ids = [self._encode_whole(text or "") for text in texts.to_pylist()]
             return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([len(part) for part in ids])
         chunks, numbers, offsets = distinct_chunks(texts, _WHITE_SPACE_ENDS)
-        ids, starts, counts = self._encode_chunks(chunks)
-        return ids[ranges(starts[numbers], counts[numbers])], offsets_of(counts[numbers])[offsets]
+        ids = self._encode_chunks(chunks).take(numbers)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and for each chunk where its own begin and how many they are."""
+    def _encode_chunks(self, chunks: pa.Array) -> pa.LargeListArray:
+        """The ids of each chunk."""
         data, offsets = bytes_of(chunks)
         sizes = np.diff(offsets)
         # Chunks that begin with a space and end without one do not merge with each other, so they share one call.
@@ -64,7 +64,8 @@ class Encoder:
         starts[inner], counts[inner] = bounds[:-1], np.diff(bounds)
         bounds = len(joined) + offsets_of([len(ids) for ids in others])
         starts[~inner], counts[~inner] = bounds[:-1], np.diff(bounds)
-        return np.concatenate([joined, *others]), starts, counts
+        ids = np.concatenate([joined, *others])[ranges(starts, counts)]
+        return pa.LargeListArray.from_arrays(offsets_of(counts), ids)
 
     def _merge(self, text: str) -> np.ndarray:
         return self._merger.encode_to_numpy(text, allowed_special="all", disallowed_special=())

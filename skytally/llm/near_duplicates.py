@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import group_slices, owners, slices, whole_groups
+from skytally.llm.batches import group_slices, keep_batches_small, owners, slices, whole_groups
 from skytally.llm.columns import digest, text_or_empty
 from skytally.llm.darts import Shingling, band_keys
 from skytally.operators.graph import smallest_connected, with_component
@@ -61,6 +61,7 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
     Null counts as the empty text. A text without words links only with its exact copies. Repeated rows count once,
     rows without a `doc_id` are left out, other columns are ignored, and an empty table gives no rows.
     """
+    keep_batches_small(documents.sparkSession)
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("node"), text_or_empty().alias("text")
     )

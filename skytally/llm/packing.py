@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import cut_at, offsets_of, ranges
+from skytally.llm.batches import keep_batches_small
 from skytally.llm.byte_pairs import Encoder
 from skytally.llm.columns import text_or_empty
 
@@ -98,6 +98,7 @@ def pack(
     A null or empty text is `end_id` alone. Each row is a document, also if it is repeated or has no `doc_id`, and
     ties in length go by `doc_id`. Other columns are ignored, and an empty table gives no rows.
     """
+    keep_batches_small(documents.sparkSession)
     encoder = Encoder(tokenizer_path)
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
@@ -110,8 +111,8 @@ def pack(
         placed = _placements(tiers, np.diff(offsets).tolist(), first_id=pool["pool"][0].as_py() << 32)
         document, *numbers = np.array(list(placed), np.int64).T
         start, length = numbers[:2]
-        packed = cut_at(ids[ranges(offsets[document] + start, length)], ids.itemsize * offsets_of(length))
-        columns = [pool["doc_id"].take(document), *numbers, packed.cast(pa.binary())]
+        packed = (ids[first : first + count].tobytes() for first, count in zip(offsets[document] + start, length))
+        columns = [pool["doc_id"].take(document), *numbers, pa.array(packed, pa.binary(), size=len(document))]
         return pa.table(columns, ["doc_id", *_NUMBERS, "ids"])
 
     schema = ", ".join([f"doc_id {texts.dtypes[0][1]}", *(f"{name} bigint" for name in _NUMBERS), "ids binary"])

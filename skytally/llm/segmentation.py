@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import slices
+from skytally.llm.batches import keep_batches_small, slices
 from skytally.llm.columns import text_or_empty
 from skytally.llm.lattice import Lattice, Vocabulary
 
@@ -46,6 +46,7 @@ def sample_segmentations(
     """
     if samples < 1 or alpha < 0:
         raise ValueError("sampling needs at least one sample and an alpha of at least 0")
+    keep_batches_small(documents.sparkSession)
     vocabulary = Vocabulary(model_path)
     texts = documents.select(
         F.col(key).alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), text_or_empty().alias("text")
@@ -65,6 +66,7 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "text
     Control ids give nothing, and bytes that are no UTF-8 give U+FFFD. The text is null if the list is null, or
     holds a null or an id that the model lacks.
     """
+    keep_batches_small(rows.sparkSession)
     vocabulary = Vocabulary(model_path)
 
     @F.arrow_udf("string")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import run_starts, slices
+from skytally.llm.batches import keep_batches_small, run_starts, slices
 from skytally.llm.boosting import Boosting, CalibratedForest
 from skytally.llm.darts import Shingling
 from skytally.llm.toxicity_features import FEATURES, GRADES, Lexicon, Wording
@@ -62,6 +62,7 @@ def train(
     terms, and the lower-case `known_terms` at full weight. Null labels and labels without a document are ignored,
     and a document with both labels is toxic. Without any toxic example, every score is 0.
     """
+    keep_batches_small(documents.sparkSession)
     examples, measured = materialize_and_measure(_examples(documents, labels, max_examples), share=F.avg("toxic"))
     *held_out, whole = _lexicons(examples, measured["share"] or 0.0, max_terms, known_terms)
 
@@ -87,12 +88,14 @@ def with_scores(documents: DataFrame, model: ToxicityModel, threshold: float = T
     Every row is scored by its text alone, so repeated rows score alike and other columns may hold anything. They
     pass through, except that the two new ones replace any of their names. An empty table gives no rows.
     """
+    keep_batches_small(documents.sparkSession)
     scored = documents.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below the threshold."""
+    keep_batches_small(documents.sparkSession)
     return documents.where(model.score(F.col("text")) < threshold)
 
 
