@@ -39,7 +39,7 @@ class WeightedSets:
         order = np.argsort(self.elements, kind="stable")
         element, weight, owner = self.elements[order], self.weights[order], owners(np.diff(self.offsets))[order]
         shared = np.zeros((len(self), len(self)))
-        # All holders of an element share its least weight. What some have left of it goes into the next round.
+        # All holders of an element share its least weight. What some have left of it goes into the next pass.
         while (counts := np.diff(run_starts(element), append=len(element))).max(initial=0) > 1:
             element, weight, owner = (values[np.repeat(counts > 1, counts)] for values in (element, weight, owner))
             column, offsets = owners(counts[counts > 1]), offsets_of(counts[counts > 1])

@@ -86,7 +86,7 @@ NOTICES = {
 
 # Sentences that use the same words but declare none of these licences.
 LOOKALIKES = (
-    "The driver had no license and was released under caution.",
+    "The pilot had no license and was released under caution.",
     "Researchers at MIT released a study of public software.",
     "The Apache helicopter was built under license.",
     "The Apache server is available in version 2.",
