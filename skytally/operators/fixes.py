@@ -105,7 +105,7 @@ class Search:
         placed, around = self._placed(ends, 1), self._around(starts, 1)
         full_cells = placed.groupBy(*_KEY).count().where(F.col("count") > self.crowd).drop("count")
         if count <= self.crowd or not (crowded := Lookup(full_cells, _KEY, cells=F.count("*"))).measured["cells"]:
-            return _cheapest(self._costs(around.join(placed, _KEY)))
+            return _cheapest(self._costs(around.join(placed.hint("merge"), _KEY)))
 
         found = self._costs(crowded.join(around, "anti").join(placed, _KEY))
         in_crowds = crowded.join(around, "semi").select(*starts.columns).distinct()

@@ -22,7 +22,7 @@ from skytally.operators.fleet import addressed
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import number_sessions, session_slot, span, with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize, materialize_and_measure
+from skytally.workspace import materialize_with_size
 
 # Reports within one tick of the clock are looked at together, so a name has a bounded number of ticks an hour.
 _TICK_SECONDS = 5
@@ -68,12 +68,12 @@ def _reports(positions: DataFrame) -> DataFrame:
 
 def _split(reports: DataFrame) -> DataFrame:
     is_named = F.col("callsign").isNotNull()
-    reports, measured = materialize_and_measure(reports.distinct(), count=F.count("*"), nameless=F.count_if(~is_named))
+    reports, measured = materialize_with_size(reports.distinct(), count=F.count("*"), nameless=F.count_if(~is_named))
     named, any_shared = _with_contacts(reports.where(is_named), ["icao24", "callsign"])
     if not measured["nameless"] and not any_shared:
         return named
     others = reports.where(~is_named).unionByName(named.where("track_id IS NULL").drop("track_id"))
-    chains = materialize(tracking.with_chains(others))
+    chains, _ = materialize_with_size(tracking.with_chains(others))
     return tracking.with_fragments_joined(chains, named.where("track_id IS NOT NULL"), measured["count"])
 
 

@@ -14,7 +14,7 @@ from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import first_per_key
 from skytally.operators.sequences import span
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize_and_measure
+from skytally.workspace import materialize_with_size
 
 # The values that a stale report repeats.
 _REPORTED = ["icao24", "callsign", "squawk", "latitude", "longitude", "baro_altitude", "velocity", "true_track"]
@@ -37,13 +37,14 @@ def with_chains(reports: DataFrame) -> DataFrame:
     reports = reports.withColumn("node", F.xxhash64(*_REPORTED, period_number("ingestion_time", HOUR)))
     fixes = reports.where(has_place()).groupBy("node", *_REPORTED).agg(*span("ingestion_time"))
     fixes = fixes.select("icao24", "node", F.col("node").alias("owner"), as_fix("first_seen", "last_seen"))
-    fixes, measured = materialize_and_measure(fixes, loose=F.count("*"))
+    fixes, measured = materialize_with_size(fixes, loose=F.count("*"))
     loose, links = fixes.withColumn("side", F.explode(F.lit(_SIDES))), []
+    both_ends = F.inline(F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in _SIDES)))
     for search in _PASSES:
         asked = search.likeliest(loose.where("side = 'later'"), loose.where("side = 'earlier'"), measured["loose"])
-        accepted = first_per_key(asked, ["earlier"], ["cost", "later"], 1).select(*_SIDES)
-        matched, measured = materialize_and_measure(
-            loose.join(accepted.unpivot("earlier", _SIDES, "side", "node").hint("merge"), ["side", "node"], "left"),
+        accepted = first_per_key(asked, ["earlier"], ["cost", "later"], 1).select("earlier", both_ends)
+        matched, measured = materialize_with_size(
+            loose.join(accepted.hint("merge"), ["side", "node"], "left"),
             loose=F.count_if(F.col("earlier").isNull() & (F.col("side") == "earlier")),
         )
         links.append(matched.where("earlier != node").select("earlier", "node", "fix.first_seen"))
@@ -84,7 +85,7 @@ def with_fragments_joined(chains: DataFrame, named_tracks: DataFrame, count: int
     presence = tracks.selectExpr("track_id AS host", "ingestion_time", "ingestion_time AS together")
     fitting = (
         hosts.join(chains.select("track_id", "ingestion_time"), "inner")
-        .join(presence, ["host", "ingestion_time"], "left")
+        .join(presence.hint("merge"), ["host", "ingestion_time"], "left")
         .groupBy("track_id", "host")
         .agg(F.min("together").eqNullSafe(F.max("together")).alias("fits"))
         .where("fits")

@@ -20,6 +20,9 @@ from skytally.sources.folder import Folder
 
 T = TypeVar("T")
 
+# One task joins so many rows sooner than several could exchange them.
+_FEW_ROWS = 20_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -88,6 +91,17 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows), observation.get
 
 
+def materialize_with_size(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_and_measure`, for rows that are often few and are joined with each other next.
+
+    Spark shuffles even a single partition if it is estimated to be large, as anything from a join is. A limit of
+    exactly the rows' number removes none of them and corrects the estimate.
+    """
+    saved, measured = materialize_and_measure(rows, rows_saved=F.count("*"), **metrics)
+    is_small = 0 < measured["rows_saved"] <= _FEW_ROWS
+    return saved.coalesce(1).limit(measured["rows_saved"]) if is_small else saved, measured
+
+
 def materialize_compactly(rows: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
     """Materialize narrow rows, and let later steps read them in no more tasks than their number calls for."""
     saved, measured = materialize_and_measure(rows, count=F.count("*"))
