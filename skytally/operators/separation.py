@@ -22,7 +22,7 @@ from skytally.operators.fleet import addressed
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import number_sessions, session_slot, span, with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize_with_size
+from skytally.workspace import configured, materialize_with_size
 
 # Reports within one tick of the clock are looked at together, so a name has a bounded number of ticks an hour.
 _TICK_SECONDS = 5
@@ -73,8 +73,11 @@ def _split(reports: DataFrame) -> DataFrame:
     if not measured["nameless"] and not any_shared:
         return named
     others = reports.where(~is_named).unionByName(named.where("track_id IS NULL").drop("track_id"))
-    chains, _ = materialize_with_size(tracking.with_chains(others))
-    return tracking.with_fragments_joined(chains, named.where("track_id IS NOT NULL"), measured["count"])
+    # Spark would copy the long expression behind every join key into a filter for nulls, which takes longer to plan
+    # and compile than most searches take to run.
+    with configured(reports.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
+        chains, _ = materialize_with_size(tracking.with_chains(others))
+        return tracking.with_fragments_joined(chains, named.where("track_id IS NOT NULL"), measured["count"])
 
 
 def _with_contacts(reports: DataFrame, name: list[str]) -> tuple[DataFrame, bool]:
