@@ -45,7 +45,6 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: list[str], reduced_from: Sequence[DataFrame] = (), **metrics: Column):
         self.keys = keys
-        self._table_keys = [f"_match_{key}" for key in keys]
         self._hot_keys: dict[int, dict[int, int]] = {}
         limit = _broadcast_limit(table.sparkSession)
         if reduced_from and not metrics and _MOST_COMPRESSION * sum(map(_stored_bytes, reduced_from)) <= limit:
@@ -60,8 +59,9 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """`rows` with the table's other columns, matched on equal keys and, if given, on `where`."""
-        table = self.table.withColumnsRenamed(dict(zip(self.keys, self._table_keys)))
-        matches = [F.col(key) == F.col(table_key) for key, table_key in zip(self.keys, self._table_keys)]
+        table_keys = [_unused_name(f"_match_{key}", rows) for key in self.keys]
+        table = self.table.withColumnsRenamed(dict(zip(self.keys, table_keys)))
+        matches = [F.col(key) == F.col(table_key) for key, table_key in zip(self.keys, table_keys)]
         if where is not None:
             matches.append(where)
         if self.is_broadcast:
@@ -69,10 +69,12 @@ class Lookup:
         elif rows.isStreaming:
             joined = rows.join(table, matches, how)
         else:
-            joined = self._salted_join(rows, table, matches, how)
-        return joined.drop(*self._table_keys)
+            joined = self._salted_join(rows, table, table_keys, matches, how)
+        return joined.drop(*table_keys)
 
-    def _salted_join(self, rows: DataFrame, table: DataFrame, matches: list[Column], how: str) -> DataFrame:
+    def _salted_join(
+        self, rows: DataFrame, table: DataFrame, table_keys: list[str], matches: list[Column], how: str
+    ) -> DataFrame:
         """Spread the rows of each hot key over several tasks, and copy the table's rows for that key to each."""
         keys = rows.select(*self.keys)
         if (plan := keys.semanticHash()) not in self._hot_keys:
@@ -84,10 +86,19 @@ class Lookup:
         def pieces(key: Column) -> Column:
             return F.when(key.isin(*hot), pieces_by_key[key]).otherwise(1)
 
+        salt, copy = _unused_name("_salt", rows, table), _unused_name("_copy", rows, table)
         # The input partition is the salt: it parts identical rows and, unlike a random one, survives a retry.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % pieces(F.xxhash64(*self.keys)))
-        copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), pieces(F.xxhash64(*self._table_keys)) - 1)))
-        return salted.join(copied, [*matches, F.col("_salt") == F.col("_copy")], how).drop("_salt", "_copy")
+        salted = rows.withColumn(salt, F.spark_partition_id() % pieces(F.xxhash64(*self.keys)))
+        copied = table.withColumn(copy, F.explode(F.sequence(F.lit(0), pieces(F.xxhash64(*table_keys)) - 1)))
+        return salted.join(copied, [*matches, F.col(salt) == F.col(copy)], how).drop(salt, copy)
+
+
+def _unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column, lengthened until none of the tables has a column of that name."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
