@@ -20,6 +20,14 @@ SEPARATORS = " .-()"
 GROUPED = ("card", "iban", "ssn", "phone")
 CASELESS = ("email", "ipv6", "name")
 
+# Words for a street: after its name in English, before it in French and Spanish, and joined to it in German.
+STREET_WORDS = {
+    "en": "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Terrace|Crescent",
+    "fr": "[Rr]ue|[Aa]venue|[Bb]oulevard|[Ii]mpasse|[Qq]uai",
+    "es": "Calle|Avenida|Paseo|Plaza",
+    "de": "straße|strasse|gasse|allee",
+}
+
 # The first look behind repeats part of the second, but is much quicker and rejects most places in a text.
 _START = r"(?<![a-z])(?<![\p{L}\p{N}])"
 _END = r"(?![\p{L}\p{N}])"
@@ -29,6 +37,11 @@ _HEXTETS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
 _MAILBOX = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
 _SECRET_LABEL = r"""(?=[pstaPSTA])(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]{0,4}"""
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_BIRTH_LABEL = r"(?=[bdgnBDGN])(?i:born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa] el)"
+_STREET_NAME = rf"(?:(?:de la|de|del|des|du) )?{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
+
+# A house number at the end of an address must not be the start of a phone number or an IP address.
+_LAST_NUMBER = r"\d{1,3}[a-z]?(?![.-]\d)"
 
 
 @dataclass(frozen=True)
@@ -53,6 +66,9 @@ _WORD_FORMS = (
     Form("secret", r"[\w-]{20,}", r"gh[opsu]_|xox[abp]-|[rs]k_live_|AIza"),
     Form("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}|[A-Z0-9]{1,3})?"),
     Form("ipv6", rf"(?=\p{{XDigit}}{{4}}:)(?:{_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})"),
+    Form("birth_date", r"\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4}", _BIRTH_LABEL + r"[:= \t]{1,4}"),
+    Form("street", rf"(?:{STREET_WORDS['es']}) {_STREET_NAME},? {_LAST_NUMBER}"),
+    Form("street", rf"\p{{Lu}}\p{{Ll}}{{7,36}}+(?<={STREET_WORDS['de']}) {_LAST_NUMBER}"),
 )
 _NUMBER_FORMS = (
     Form("card", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"),
@@ -61,6 +77,8 @@ _NUMBER_FORMS = (
     Form("phone", r"(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}", r"(?:\+?1[ .-]?)?"),
     Form("phone", r"\d{3}[ .-]?\d{3}[ .-]?\d{4}", r"\+1[ .-]?"),
     Form("phone", r"(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}", r"\+(?:7|[2-9]\d\d(?=[ .(-])|[2-9]\d)[ .-]?"),
+    Form("street", rf"\d{{1,5}} {_STREET_NAME} (?:{STREET_WORDS['en']})"),
+    Form("street", rf"\d{{1,3}},? (?:{STREET_WORDS['fr']}) {_STREET_NAME}"),
 )
 FORMS = _WORD_FORMS + _NUMBER_FORMS
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skytally.llm.columns import once
-from skytally.llm.entities import CASELESS, GROUPED, SEPARATORS, account_remainder, luhn_sum
+from skytally.llm.entities import CASELESS, GROUPED, SEPARATORS, STREET_WORDS, account_remainder, luhn_sum
 from skytally.llm.person_names import ALPHABETS, CUSTOMS, NamingCustom
 
-# From this attempt on, the forms with few values give way: given names are doubled and octets may change length.
+# From this attempt on, the forms with few values give way: given names are doubled, octets may change length, and
+# years of birth reach back a thousand years.
 _STRICT_ATTEMPTS = 8
 
 # From this attempt on, a form counts as used up, and the surrogate is a tag that cannot collide.
@@ -40,6 +41,8 @@ def candidate(secret: str, kind: Column, identity: Column, attempt: Column) -> C
             .when(kind == "ssn", _social_security_number(noise))
             .when(kind == "phone", _phone(random, noise))
             .when(kind == "ipv4", _address(identity, noise, attempt))
+            .when(kind == "birth_date", _birth_date(identity, noise, attempt))
+            .when(kind == "street", _street(identity, noise, attempt))
             .otherwise(random)
         )
 
@@ -135,6 +138,33 @@ def _address(identity: Column, noise: Column, attempt: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), octet), ".")
 
 
+def _birth_date(identity: Column, noise: Column, attempt: Column) -> Column:
+    """A date in the same layout. A number that could be the month stays below 13, so either order is valid."""
+
+    def field(old: Column, place: Column) -> Column:
+        digits, is_day = F.length(old), old.try_cast("int") > 12
+        first_year = F.when(attempt < _STRICT_ATTEMPTS, 1930).otherwise(1000)
+        low = F.when(digits == 4, first_year).when(is_day, 13).otherwise(1)
+        high = F.when(digits == 4, 2009).when(is_day, 28).when(digits == 2, 12).otherwise(9)
+        new = F.lpad((low + _below(high - low + 1, noise, place)).cast("string"), digits, "0")
+        return F.when(old.rlike(r"\d"), new).otherwise(old)
+
+    return F.array_join(F.transform(F.split(identity, r"\b"), field), "")
+
+
+def _street(identity: Column, noise: Column, attempt: Column) -> Column:
+    """An invented name and a house number of as many digits, around the same word for a street."""
+
+    def part(old: Column, place: Column) -> Column:
+        own_noise = F.concat_ws(":", noise, place)
+        number = F.overlay(_scrambled(F.lit("street"), old, own_noise), (1 + _below(9, noise, place)).cast("string"), 1)
+        is_name = old.rlike(rf"^(?!(?:{'|'.join(STREET_WORDS.values())})$)\p{{Lu}}")
+        name = F.initcap(_name(F.lower(old), own_noise, attempt))
+        return F.when(old.rlike(r"^\d"), number).when(is_name, name).otherwise(old)
+
+    return F.array_join(F.transform(F.split(identity, rf"(?<= )|(?=[ ,]|(?:{STREET_WORDS['de']}) )"), part), "")
+
+
 def _name(identity: Column, noise: Column, attempt: Column) -> Column:
     """A given name of the same gender and script, or an invented surname with an ending of the same gender."""
 

@@ -24,9 +24,9 @@ _ATTEMPTS_PER_PASS = 4
 def replace_entities(documents: DataFrame, secret: str) -> DataFrame:
     """Put surrogates into `text`, and add `n_entities`, the number of mentions replaced, and their `entity_kinds`.
 
-    Names, email addresses, phone, card, account and social security numbers, IP addresses and access secrets are
-    replaced. The same corpus and `secret` always give the same result. The secret is part of the query plan, so
-    plans and event logs must be guarded like it.
+    Names, dates of birth, street, email and IP addresses, phone, card, account and social security numbers and
+    access secrets are replaced. The same corpus and `secret` always give the same result. The secret is part of the
+    query plan, so plans and event logs must be guarded like it.
 
     Only mentions are shuffled, and the texts too if their replacements are too many to broadcast. Every row comes
     back and only `text` is looked at: a text that is null, empty or without entities is unchanged, and equal texts

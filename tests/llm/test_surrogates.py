@@ -30,6 +30,14 @@ FORMS = {
     'token = "00ff00ff12abcdef"': r'token = "\d\d[a-f]{2}\d\d[a-f]{2}\d\d[a-f]{6}"',
     "DB_PASSWORD=Made-up9": r"DB_PASSWORD=[A-Z][a-z]{3}-[a-z]{2}\d",
     "AKIA" + "MADEUP22" * 2: r"AKIA([A-Z]{6}\d\d){2}",
+    "born on 1984-07-23": r"born on (19|20)\d\d-(0[1-9]|1[0-2])-(1[3-9]|2[0-8])",
+    "DOB: 12/31/1975": r"DOB: (0[1-9]|1[0-2])/(1[3-9]|2[0-8])/(19|20)\d\d",
+    "geboren am 3.4.1990": r"geboren am [1-9]\.[1-9]\.(19|20)\d\d",
+    "221 Old Quillfeather Street": r"[1-9]\d\d (?!Old)[A-Z][a-z]+ (?!Quill)[A-Z][a-z]+ Street",
+    "Federkielstraße 12a": r"(?!Federkiel)[A-Z][a-z]+straße [1-9]\d[a-z]",
+    "8, rue de la Plume": r"[1-9], rue de la (?!Plume)[A-Z][a-z]+",
+    "Calle del Plumero, 140": r"Calle del (?!Plumero)[A-Z][a-z]+, [1-9]\d\d",
+    "Federgasse 198.51.100.24": r"Federgasse [12]\d\d\.\d\d\.[12]\d\d\.\d\d",
 }
 
 
@@ -49,6 +57,7 @@ def test_the_keyed_hash_is_hmac(spark, secret):
 
 def test_every_kind_keeps_its_form_and_check_digits_and_follows_the_secret(spark):
     clean = "Version 1.2.3.4.5 of 2019 2020 2021 2023, 999.1.1.1, at 12:30:45, a@b. The secret: patience. Anna Anna."
+    clean += " On 1984-07-23 the stubborn 3.4.1990 issue reached Quill Street and 3 Paper Stores."
     texts = [*(f"see {value}, then stop" for value in FORMS), clean]
     *found, untouched = rewritten(spark, texts)
     surrogates = dict(zip(FORMS, (text.removeprefix("see ").removesuffix(", then stop") for text in found)))
