@@ -1,6 +1,6 @@
 """Exact nearest-neighbour joins in which no point meets more than a few sites.
 
-A point is joined with the candidate sites of its cell. Where a cell has too many, the space that its points
+A point is joined with the list of its cell's candidate sites. Where a cell has too many, the space that its points
 occupy is cut into ever smaller boxes, and each box inherits only those candidates that can be among the
 nearest somewhere inside it. A crowd of sites is thus never paired with a crowd of points.
 
@@ -14,8 +14,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from skytally.functions.geo import EARTH_RADIUS_KM, as_struct, distance_km, squared_distance, unit_vector
+from skytally.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, as_struct, distance_km, squared_distance, unit_vector
 from skytally.operators.lookup import Lookup
 from skytally.operators.ranking import first_per_key
 from skytally.operators.spatial import as_sites, grid_cell, with_cells_in_reach
@@ -27,34 +28,41 @@ CROWD = 200
 # Boxes of this depth are about a centimetre wide. Sites that still crowd one are all but equally far away.
 _DEEPEST = 15
 
+# Keeps floating-point error from ruling out a site that is just as near as the best so far.
+_SLACK_KM = 1e-3
+
 
 def nearest_within(
     points: DataFrame, sites: DataFrame, site_id: str, radius_km: float, crowd: int = CROWD
 ) -> DataFrame:
     """Each distinct point with the id of its nearest site and `distance_km`, null beyond `radius_km`.
 
-    Ties go to the smallest id. Only the sites are copied to the cells around them.
+    Ties go to the smallest id. Only the sites are copied to the cells around them. A point picks its site from a
+    list, so it stays one row however many sites are in reach.
     """
     distinct_sites = sites.groupBy("latitude", "longitude").agg(F.min(site_id).alias(site_id))
-    index = Lookup(as_sites(with_cells_in_reach(distinct_sites, radius_km, cell_km=radius_km)), ["cell"])
-    probes = points.withColumn("cell", grid_cell(radius_km))
+    candidates = materialize(as_sites(with_cells_in_reach(distinct_sites, radius_km, cell_km=radius_km)))
+    located = points.withColumn("cell", grid_cell(radius_km))
+    probes = points.distinct().withColumns({"cell": grid_cell(radius_km), "crowded": F.lit(None).cast("boolean")})
 
-    crowded_cells = index.table.groupBy("cell").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
+    crowded_cells = candidates.groupBy("cell").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
     if not crowded_cells.isEmpty():
         crowded = Lookup(crowded_cells, ["cell"])
         depth = min(max(1, math.ceil(math.log(4 * EARTH_RADIUS_KM / radius_km, 4))), _DEEPEST)
-        boxed, boxes = _refine(crowded.join(probes, "semi"), crowded.join(index.table, "semi"), 1, depth, crowd)
-        index = Lookup(crowded.join(index.table, "anti").unionByName(boxed), ["cell"])
+        boxed, boxes = _refine(crowded.join(located, "semi"), crowded.join(candidates, "semi"), 1, depth, crowd)
+        candidates = crowded.join(candidates, "anti").unionByName(boxed)
         cells = F.when(F.col("crowded"), boxes).otherwise(F.array("cell"))
-        probes = crowded.join(probes).withColumn("cell", F.explode(cells))
+        probes = crowded.join(probes.drop("crowded")).withColumn("cell", F.explode(cells))
 
-    distance = distance_km("_site")
-    match = F.when(F.col("_site").isNotNull(), F.struct(distance.alias("distance_km"), site_id))
+    site = F.struct("_site.*", F.col(site_id).alias("id"))
+    index = Lookup(candidates.groupBy("cell").agg(F.collect_list(site).alias("_sites")), ["cell"])
+    match = _nearest_listed("_sites", sites.schema[site_id].dataType, radius_km)
     return (
-        index.join(probes, where=distance <= radius_km)
-        .groupBy(*points.columns)
-        .agg(F.min(match).alias("_nearest"))
-        .select(*points.columns, f"_nearest.{site_id}", "_nearest.distance_km")
+        # A shuffled join reads the probes twice, first to find their hot cells.
+        index.join(probes if index.is_broadcast else materialize(probes))
+        .where("crowded IS NULL OR _sites IS NOT NULL")
+        .select(*points.columns, match.alias("_nearest"))
+        .select(*points.columns, F.col("_nearest.id").alias(site_id), "_nearest.distance_km")
     )
 
 
@@ -75,6 +83,23 @@ def k_nearest(points: DataFrame, sites: DataFrame, site_id: str, k: int, crowd:
     return ranked.select(*points.columns, F.col("rank").cast("bigint").alias("choice"), site_id, "distance_km")
 
 
+def _nearest_listed(sites: str, id_type: DataType, radius_km: float) -> Column:
+    """The `distance_km` and `id` of the nearest of a row's list of sites, null if none is within `radius_km`."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    narrowing = F.cos(F.radians(latitude))
+
+    def nearer(best: Column, site: Column) -> Column:
+        # No site is nearer than its parallel or its meridian, which rules out most before their distance is computed.
+        to_parallel = KM_PER_DEGREE * F.abs(site["latitude"] - latitude)
+        to_meridian = EARTH_RADIUS_KM * F.abs(F.sin(F.radians(site["longitude"] - longitude)) * narrowing)
+        limit_km = F.least(best["distance_km"], F.lit(radius_km)) + _SLACK_KM
+        match = F.struct(distance_km(site).alias("distance_km"), site["id"].alias("id"))
+        return F.when((to_parallel > limit_km) | (to_meridian > limit_km), best).otherwise(F.least(best, match))
+
+    nothing = F.lit(None).cast(StructType().add("distance_km", "double").add("id", id_type))
+    return F.aggregate(sites, nothing, nearer, lambda best: F.when(best["distance_km"] <= radius_km, best))
+
+
 def _refine(probes: DataFrame, candidates: DataFrame, k: int, first_depth: int, crowd: int) -> tuple[DataFrame, Column]:
     """Hand the candidates of cells down to the boxes in which `probes` lie.
 
