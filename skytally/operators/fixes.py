@@ -111,7 +111,7 @@ class Search:
         in_crowds = crowded.join(around, "semi").select(*starts.columns).distinct()
         waiting = materialize(self._with_least_cost(in_crowds, ends)).withColumn("doubt", F.lit(1.0))
         for tolerance in (*_TOLERANCES, 1):
-            met = Lookup(self._placed(ends, tolerance), _KEY).join(self._around(waiting, tolerance), "inner")
+            met = _meetings(self._around(waiting, tolerance), self._placed(ends, tolerance))
             found = materialize(_cheapest(self._costs(met).unionByName(found)))
             # An end that was not met misfits by more than the tolerance, after no shorter a silence than the least.
             doubted = waiting.join(found, "later", "left").withColumn("doubt", F.col("cost") - F.col("least_cost"))
@@ -213,6 +213,17 @@ class Search:
         )
 
 
+def _meetings(around: DataFrame, placed: DataFrame) -> DataFrame:
+    """The starts and ends with equal keys. In narrow cells most meet nobody, so the bare keys are compared first."""
+    sought = Lookup(_sharing_a_key(placed, around), _KEY)
+    return sought.join(around if sought.is_broadcast else _sharing_a_key(around, sought.table), "inner")
+
+
+def _sharing_a_key(rows: DataFrame, others: DataFrame) -> DataFrame:
+    digest = F.xxhash64(*_KEY).alias("digest")
+    return Lookup(others.select(digest).distinct(), ["digest"]).join(rows.select("*", digest), "semi").drop("digest")
+
+
 def _cheapest(pairs: DataFrame) -> DataFrame:
     return first_per_key(pairs, ["later"], ["cost", "earlier"], 1).drop("rank")
 

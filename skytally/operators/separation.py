@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import period_number, seconds_between
+from skytally.functions.clock import HOUR, period_number, seconds_between
 from skytally.functions.geo import distance_km, is_located
 from skytally.functions.values import finite, trimmed
 from skytally.operators import tracking
@@ -33,22 +33,23 @@ _RETURN_SECONDS = 180
 # A place is packed into one number at this many steps to the degree.
 _STEPS_PER_DEGREE = 100_000
 
+# A contact is listed once for each day that it touches, so a report meets few contacts however long the history is.
+_SLOTS_PER_DAY = 24 * HOUR // CONTACT_GAP_SECONDS
+
 
 def split_shared_addresses(positions: DataFrame) -> DataFrame:
     """The distinct located reports of all shared addresses, each with the `track_id` of its aircraft.
 
     A report is `stray` if its aircraft cannot have flown between it and any of its nearest neighbours.
     """
-    reports, _ = _with_contacts(_reports(positions), ["icao24"])
-    return _with_strays(_split(reports.where("track_id IS NULL").drop("track_id")))
+    _, shared, _ = _by_contact(_reports(positions), ["icao24"])
+    return _with_strays(_split(shared))
 
 
 def physical_tracks(positions: DataFrame) -> DataFrame:
     """All located reports with a `track_id`, which stands for one contact with one physical aircraft."""
-    reports, any_shared = _with_contacts(_reports(positions), ["icao24"])
-    if not any_shared:
-        return reports
-    return reports.where("track_id IS NOT NULL").unionByName(_split(reports.where("track_id IS NULL").drop("track_id")))
+    tracks, shared, any_shared = _by_contact(_reports(positions), ["icao24"])
+    return tracks.unionByName(_split(shared)) if any_shared else tracks
 
 
 def _reports(positions: DataFrame) -> DataFrame:
@@ -69,51 +70,73 @@ def _reports(positions: DataFrame) -> DataFrame:
 def _split(reports: DataFrame) -> DataFrame:
     is_named = F.col("callsign").isNotNull()
     reports, measured = materialize_with_size(reports.distinct(), count=F.count("*"), nameless=F.count_if(~is_named))
-    named, any_shared = _with_contacts(reports.where(is_named), ["icao24", "callsign"])
+    named, shared, any_shared = _by_contact(reports.where(is_named), ["icao24", "callsign"])
     if not measured["nameless"] and not any_shared:
         return named
-    others = reports.where(~is_named).unionByName(named.where("track_id IS NULL").drop("track_id"))
+    others = reports.where(~is_named).unionByName(shared)
     # Spark would copy the long expression behind every join key into a filter for nulls, which takes longer to plan
     # and compile than most searches take to run.
     with configured(reports.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
         chains, _ = materialize_with_size(tracking.with_chains(others))
-        return tracking.with_fragments_joined(chains, named.where("track_id IS NOT NULL"), measured["count"])
+        return tracking.with_fragments_joined(chains, named, measured["count"])
+
 
+def _by_contact(reports: DataFrame, name: list[str]) -> tuple[DataFrame, DataFrame, bool]:
+    """Part the reports by whether one aircraft sends their name or several do, and say if there are any of the latter.
 
-def _with_contacts(reports: DataFrame, name: list[str]) -> tuple[DataFrame, bool]:
-    """Add a `track_id` for each unbroken contact with a name, null if several aircraft send it; and say if any do."""
+    The former get a `track_id` for each unbroken contact with their name.
+    """
     slots = (
         _with_rivals(_tick_extremes(reports, name), name)
         .groupBy(*name, session_slot("first_seen", CONTACT_GAP_SECONDS))
         .agg(*span("first_seen", "last_seen"), F.bool_or("rival").alias("rival"))
     )
+    day = F.floor(F.col("slot") / _SLOTS_PER_DAY).alias("day")
     is_shared = F.bool_or("rival").over(Window.partitionBy(*name))
-    contacts = number_sessions(slots, name, CONTACT_GAP_SECONDS, "contact").select(
-        *name, "slot", F.when(~is_shared, F.xxhash64(*name, "contact")).alias("track_id")
+    track_id = F.when(~is_shared, F.xxhash64(*name, "contact")).alias("track_id")
+    contacts = Lookup(
+        number_sessions(slots, name, CONTACT_GAP_SECONDS, "contact")
+        .groupBy(*name, "contact", day)
+        .agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.bool_or("rival").alias("rival"))
+        .select(*name, "day", "first_slot", "last_slot", track_id),
+        [*name, "day"],
+        shared=F.count_if(F.col("track_id").isNull()),
     )
-    tracks = Lookup(contacts, [*name, "slot"], shared=F.count_if(F.col("track_id").isNull()))
-    slotted = reports.select("*", session_slot("ingestion_time", CONTACT_GAP_SECONDS))
-    return tracks.join(slotted, "inner").drop("slot"), tracks.measured["shared"] > 0
+
+    def with_track(rows: DataFrame) -> DataFrame:
+        slotted = rows.select("*", session_slot("ingestion_time", CONTACT_GAP_SECONDS)).select("*", day)
+        is_during = F.expr("slot BETWEEN first_slot AND last_slot")
+        return contacts.join(slotted, "inner", is_during).select(*rows.columns, "track_id")
+
+    any_shared = contacts.measured["shared"] > 0
+    if contacts.is_broadcast:
+        tracks = with_track(reports)
+        return tracks.where("track_id IS NOT NULL"), tracks.where("track_id IS NULL").drop("track_id"), any_shared
+    # Shared names are far fewer than contacts. Parted by them first, the reports are not all shuffled for each part.
+    shared = Lookup(contacts.table.where("track_id IS NULL").select(*name).distinct(), name)
+    return with_track(shared.join(reports, "anti")), shared.join(reports, "semi"), any_shared
 
 
 def _tick_extremes(reports: DataFrame, name: list[str]) -> DataFrame:
-    """A name's southernmost `point` of each tick, and its northernmost if that or a callsign differs."""
+    """A name's southernmost `place` of each tick, and its northernmost if that or the `caller` differs."""
     # Extremes of numbers, unlike those of text or structs, are aggregated in a hash table without sorting.
     north, east = (F.floor((F.col(axis) + 180) * _STEPS_PER_DEGREE) for axis in ("latitude", "longitude"))
     place = F.when(has_place(), F.shiftleft(north, 32) + east)
     caller = F.when(F.col("callsign").isNotNull(), F.xxhash64("callsign"))
     extremes = (F.struct(extreme(place).alias("place"), extreme(caller).alias("caller")) for extreme in (F.min, F.max))
-    point = F.struct(
-        "first_seen",
-        (F.shiftright("place", 32) / _STEPS_PER_DEGREE - 180).alias("latitude"),
-        (F.col("place") % 2**32 / _STEPS_PER_DEGREE - 180).alias("longitude"),
-        "caller",
-    )
     return (
         reports.groupBy(*name, period_number("ingestion_time", _TICK_SECONDS))
         .agg(*span("ingestion_time"), F.array_distinct(F.array(*extremes)).alias("extremes"))
         .select(*name, "first_seen", "last_seen", F.inline("extremes"))
-        .select(*name, "first_seen", "last_seen", point.alias("point"))
+    )
+
+
+def _point(first_seen: Column, place: Column, caller: Column) -> Column:
+    return F.struct(
+        first_seen.alias("first_seen"),
+        (F.shiftright(place, 32) / _STEPS_PER_DEGREE - 180).alias("latitude"),
+        (place % 2**32 / _STEPS_PER_DEGREE - 180).alias("longitude"),
+        caller.alias("caller"),
     )
 
 
@@ -124,7 +147,8 @@ def _with_rivals(points: DataFrame, name: list[str]) -> DataFrame:
     aircraft. Either alone may be a stray report or a new flight, but those return at most once to what they broke
     with. Two aircraft take turns, and so return twice in a row.
     """
-    in_slice = Window.partitionBy(*name, "_slice").orderBy("point")
+    packed = [F.col(part) for part in ("first_seen", "place", "caller")]
+    in_slice = Window.partitionBy(*name, "_slice").orderBy(*packed)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     point, previous = F.col("point"), F.col("previous")
 
@@ -142,7 +166,8 @@ def _with_rivals(points: DataFrame, name: list[str]) -> DataFrame:
     returned_before = F.last("returns", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
     return (
         with_margins(points, "first_seen", before=CONTACT_GAP_SECONDS)
-        .withColumn("previous", F.lag(point).over(in_slice))
+        .withColumn("previous", _point(*(F.lag(part).over(in_slice) for part in packed)))
+        .withColumn("point", _point(*packed))
         .withColumn("differences", differences(previous))
         .withColumn("left", F.collect_list(F.when(breaks, previous)).over(whole_slice))
         .withColumn("returns", F.when(breaks, F.struct(F.exists("left", is_resumed).alias("does"), "first_seen")))

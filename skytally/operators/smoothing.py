@@ -5,7 +5,8 @@ but are noisy, stale or stray. The offset between the two is treated as a random
 Kalman filter run forwards and backwards, after stale and stray places have been set aside.
 
 A task holds one slice of the clock of a track. The filter's state is carried from slice to slice in both
-directions, so every estimate rests on its whole track, wherever the borders fall.
+directions, so every estimate rests on its whole track, wherever the borders fall. A slice with nothing in its
+margins has no state to take over, and is finished as soon as it is weighed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from skytally.functions.values import TOP_SPEED
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import map_ordered_groups, with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize
+from skytally.workspace import materialize_in_small_tasks
 
 _PLACE_ERROR_M = 30.0
 _TIMING_ERROR_SECONDS = 3.0
@@ -36,21 +37,23 @@ _MARGIN_SECONDS = 7 * _REACH
 _TRACK = ["icao24", "track_id"]
 _SLICE = [*_TRACK, "_slice"]
 _REPORT = ["micros", "latitude", "longitude"]
-_STATUSES = np.array(["ok", "stale", "stray"], object)
+_STATUSES = ["ok", "stale", "stray"]
 
 _STEP = ["jump_x", "jump_y", "jump_z", "drift", "weight"]
 _BEFORE, _AFTER = ([f"{side}_{part}" for part in range(kalman.BELIEF_SIZE)] for side in ("before", "after"))
 _SLICE_SCHEMA = "icao24 string, track_id bigint, _slice bigint"
-_WEIGHED_SCHEMA = ", ".join([
+_ESTIMATE = ["likely_latitude", "likely_longitude", "uncertainty_m"]
+_ESTIMATED_SCHEMA = ", ".join([
     _SLICE_SCHEMA,
-    "micros bigint, latitude double, longitude double, status int, whole array<double>",
+    "micros bigint, latitude double, longitude double, status int",
+    *(f"{name} double" for name in _ESTIMATE),
+])
+_BEGUN_SCHEMA = ", ".join([
+    _ESTIMATED_SCHEMA,
+    "finished boolean, whole array<double>",
     *(f"{name} double" for name in _STEP),
 ])
 _BORDER_SCHEMA = ", ".join([_SLICE_SCHEMA, *(f"{name} double" for name in _BEFORE + _AFTER)])
-_SCHEMA = (
-    "icao24 string, track_id bigint, micros bigint, latitude double, longitude double, uncertainty_m double,"
-    " reported_latitude double, reported_longitude double, status string"
-)
 
 
 def smooth(tracks: DataFrame) -> DataFrame:
@@ -61,16 +64,40 @@ def smooth(tracks: DataFrame) -> DataFrame:
     """
     reports = tracks.select(*_TRACK, "ingestion_time", "latitude", "longitude", "velocity", "true_track")
     sliced = with_margins(reports, "ingestion_time", _MARGIN_SECONDS, _MARGIN_SECONDS)
+    # One shuffle serves both the removal of repeats and the ordering of each slice.
     distinct = (
-        sliced.withColumn("micros", F.unix_micros("ingestion_time"))
+        sliced.repartition(*_SLICE)
+        .withColumn("micros", F.unix_micros("ingestion_time"))
         .groupBy(*_SLICE, *_REPORT, "_own")
         .agg(F.max("velocity").alias("velocity"), F.max("true_track").alias("true_track"))
     )
-    weighed = materialize(map_ordered_groups(distinct, _SLICE, _REPORT, _weigh, _WEIGHED_SCHEMA))
-    wholes = weighed.where("whole IS NOT NULL").select(*_SLICE, "whole")
+    begun = materialize_in_small_tasks(map_ordered_groups(distinct, _SLICE, _REPORT, _begin, _BEGUN_SCHEMA))
+    wholes = begun.where("whole IS NOT NULL").select(*_SLICE, "whole")
     borders = Lookup(map_ordered_groups(wholes, _TRACK, ["_slice"], _carry, _BORDER_SCHEMA), _SLICE)
-    estimates = map_ordered_groups(borders.join(weighed.drop("whole")), _SLICE, _REPORT, _estimate, _SCHEMA)
-    return estimates.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "ingestion_time")
+    waiting = borders.join(begun.where("NOT finished").select(*_SLICE, *_REPORT, "status", *_STEP))
+    carried = map_ordered_groups(waiting, _SLICE, _REPORT, _estimate, _ESTIMATED_SCHEMA)
+    return carried.unionByName(begun.where("finished").select(*carried.columns)).select(
+        *_TRACK,
+        F.timestamp_micros("micros").alias("ingestion_time"),
+        F.col("likely_latitude").alias("latitude"),
+        F.col("likely_longitude").alias("longitude"),
+        "uncertainty_m",
+        F.col("latitude").alias("reported_latitude"),
+        F.col("longitude").alias("reported_longitude"),
+        F.lit(_STATUSES)[F.col("status")].alias("status"),
+    )
+
+
+def _begin(frame: pd.DataFrame) -> pd.DataFrame:
+    """The `finished` estimates of the slices with empty margins, and the weighed reports of the others."""
+    own, number = frame["_own"].to_numpy(), np.cumsum(frame["_first"].to_numpy())
+    alone = ~np.isin(number[own], number[~own])
+    weighed = _weigh(frame)
+    waiting = weighed[~alone].assign(finished=False, **dict.fromkeys(_ESTIMATE, np.nan))
+    if not alone.any():
+        return waiting
+    estimates = _estimate(weighed[alone].assign(_first=frame["_first"], **dict.fromkeys(_BEFORE + _AFTER, 0.0)))
+    return pd.concat([waiting, estimates.assign(finished=True, whole=None)], ignore_index=True)
 
 
 def _weigh(frame: pd.DataFrame) -> pd.DataFrame:
@@ -114,13 +141,8 @@ def _estimate(frame: pd.DataFrame) -> pd.DataFrame:
     belief = kalman.from_the_past(stretches, first, before) + kalman.from_the_future(stretches, first, after)
     error = belief[:, 1:] / belief[:, :1]
     latitude, longitude = coordinates(places_in_space(frame) + error)
-    estimates = frame[[*_TRACK, "micros"]].assign(
-        latitude=latitude,
-        longitude=longitude,
-        uncertainty_m=belief[:, 0] ** -0.5,
-        reported_latitude=frame["latitude"],
-        reported_longitude=frame["longitude"],
-        status=_STATUSES[status],
+    estimates = frame[[*_SLICE, *_REPORT, "status"]].assign(
+        likely_latitude=latitude, likely_longitude=longitude, uncertainty_m=belief[:, 0] ** -0.5
     )
     opens_snapshot = first | (np.diff(frame["micros"].to_numpy(), prepend=0) != 0)
     return estimates.iloc[np.lexsort((lengths(error), status, np.cumsum(opens_snapshot)))[opens_snapshot]]

@@ -23,6 +23,9 @@ T = TypeVar("T")
 # One task joins so many rows sooner than several could exchange them.
 _FEW_ROWS = 20_000
 
+# About 200,000 narrow rows in a shuffle.
+_SMALL_TASK_BYTES = "8m"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -108,6 +111,12 @@ def materialize_compactly(rows: DataFrame, rows_per_task: int = 200_000) -> Data
     return saved.coalesce(measured["count"] // rows_per_task + 1)
 
 
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are narrow in their shuffle, by which Spark sizes its tasks, but wide when sorted."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _SMALL_TASK_BYTES}):
+        return materialize(rows)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's settings for the length of a block."""
