@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.operators import fleet
 from skytally.operators.lookup import Lookup
 from skytally.operators.profiles import FLIGHT, Profiles, stage
-from skytally.workspace import materialize
+from skytally.workspace import materialize_in_small_tasks
 
 # Norms are learned for so many equal parts of a flight. Every report is held against the norm of its part.
 STAGES = 20
@@ -41,7 +41,7 @@ def score_flights(profiles: Profiles, aircraft_refs: DataFrame, prior_peers: flo
     flights = fleet.with_details(profiles.flights, fleet.aircraft_details(aircraft_refs, ["category"]))
     classes = {"category_key": F.xxhash64("category"), "length_class": F.floor(F.log2(F.col("length_km") + 1))}
     flights = flights.drop("origin", "destination").withColumns(classes)
-    stages = materialize(flights.join(_stages(profiles.reports), "flight", "left"))
+    stages = materialize_in_small_tasks(flights.join(_stages(profiles.reports), "flight", "left"))
 
     norm, spread = F.col("norm"), F.col("spread")
     squares = F.col("reports") * (F.col("variance") + (F.col("mean") - norm) ** 2) / spread**2
@@ -68,9 +68,12 @@ def _stages(reports: DataFrame) -> DataFrame:
         aggregates = {"reports": F.count, "mean": F.avg, "variance": F.var_pop, "lowest": F.min, "highest": F.max}
         return F.struct(F.lit(measure).alias("measure"), *(of(value).alias(name) for name, of in aggregates.items()))
 
+    # A stage's few readings are smaller than its figures, and one shuffle by flight also serves the join that follows.
     return (
         reports.where("progress IS NOT NULL")
-        .groupBy("flight", stage("progress", STAGES).alias("stage"))
+        .select("flight", stage("progress", STAGES).alias("stage"), *_LEAST_SPREAD)
+        .repartition("flight")
+        .groupBy("flight", "stage")
         .agg(F.array(*map(figures, _LEAST_SPREAD)).alias("measures"))
         .select("flight", "stage", F.inline("measures"))
         .where("reports > 0")

@@ -18,7 +18,7 @@ from skytally.operators.fixes import reach_km
 from skytally.operators.lookup import Lookup
 from skytally.operators.sequences import with_margins
 from skytally.operators.tracks import CONTACT_GAP_SECONDS
-from skytally.workspace import materialize
+from skytally.workspace import materialize, materialize_in_small_tasks
 
 # A flight is known by its track and its first report from the air.
 FLIGHT = ["icao24", "track_id", "departed"]
@@ -44,19 +44,21 @@ class Profiles(NamedTuple):
 
 def flight_profiles(tracks: DataFrame) -> Profiles:
     """Every airborne stretch of the tracks, however short, with all its reports."""
-    steps = materialize(_airborne_steps(tracks))
-    pieces = Lookup(_pieces(steps), _PIECE)
-    flown_km = F.col("earlier_km") + F.col("flown_km")
-    reports = pieces.join(steps.drop("icao24", "takeoff_seen", "landing_seen"), "inner").select(
-        "flight",
+    steps = materialize_in_small_tasks(_airborne_steps(tracks))
+    pieces = materialize(_pieces(steps))
+    # Most flights are a single piece, whose reports know all about it. Only the others are looked up.
+    parts = Lookup(pieces.where("NOT is_whole").select(*_PIECE, "flight", "earlier_km", "length_km"), _PIECE)
+    flown_km, length_km = F.coalesce("earlier_km", F.lit(0.0)) + F.col("flown_km"), F.coalesce("length_km", "piece_km")
+    reports = parts.join(steps.drop("icao24", "takeoff_seen", "landing_seen")).select(
+        F.coalesce("flight", "piece").alias("flight"),
         "place",
         "previous_place",
         *_READINGS,
-        F.try_divide(flown_km, "length_km").alias("progress"),
-        F.try_divide(flown_km - F.col("step_km"), "length_km").alias("previous_progress"),
+        F.try_divide(flown_km, length_km).alias("progress"),
+        F.try_divide(flown_km - F.col("step_km"), length_km).alias("previous_progress"),
     )
     described = ["arrived", "length_km", "takeoff_seen", "landing_seen", "origin", "destination"]
-    return Profiles(pieces.table.where("is_first").select("flight", *FLIGHT, *described), reports)
+    return Profiles(pieces.where("is_first").select("flight", *FLIGHT, *described), reports)
 
 
 def stage(progress: str, stages: int) -> Column:
@@ -65,16 +67,30 @@ def stage(progress: str, stages: int) -> Column:
 
 
 def _airborne_steps(tracks: DataFrame) -> DataFrame:
-    """The airborne reports without lone spikes, with the `takeoffs` and the `flown_km` since, within their slice."""
+    """The airborne reports without lone spikes, with the `takeoffs` and the `flown_km` since, within their slice.
+
+    `piece` and `piece_km` are the number and the length of a report's flight, provided that it is all in one piece.
+    """
     reports = tracks.select(
         *_TRACK,
         "ingestion_time",
-        as_struct(unit_vector()).alias("place"),
+        "latitude",
+        "longitude",
         F.col("baro_altitude").alias("altitude"),
         plausible_speed().alias("speed"),
         "on_ground",
     )
-    values = reports.columns[len(_TRACK) :]
+    values = ["ingestion_time", "place", *_READINGS, "on_ground"]
+    # One shuffle of the bare reports serves both the removal of repeats and the windows.
+    distinct = (
+        with_margins(reports, "ingestion_time", _MARGIN_SECONDS, _MARGIN_SECONDS)
+        .repartition(*_TRACK, "_slice")
+        .withColumn("place", as_struct(unit_vector()))
+        .select(*_TRACK, "_slice", "_own", *values)
+        .distinct()
+    )
+    in_piece = Window.partitionBy("icao24", *_PIECE).orderBy("report")
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_slice = Window.partitionBy(*_TRACK, "_slice").orderBy("report")
     report, before, after = F.col("report"), F.col("before"), F.col("after")
 
@@ -94,17 +110,18 @@ def _airborne_steps(tracks: DataFrame) -> DataFrame:
     offsets = {"second_before": 2, "before": 1, "after": -1, "second_after": -2}
     goes_on = F.col("flying") & before.isNotNull() & F.lag("flying").over(in_slice)
     return (
-        with_margins(reports.distinct(), "ingestion_time", _MARGIN_SECONDS, _MARGIN_SECONDS)
-        .withColumn("report", F.struct(*values))
+        distinct.withColumn("report", F.struct(*values))
         .withColumns({name: F.lag(report, offset).over(in_slice) for name, offset in offsets.items()})
         .withColumns({name: within_contact(F.col(name)) for name in offsets})
         .withColumns(steadied)
         .withColumn("previous_place", F.when(goes_on, F.lag("place").over(in_slice)))
         .where("_own AND flying")
+        .withColumns({"takeoff_seen": before.isNotNull(), "landing_seen": after.isNotNull()})
         .withColumn("takeoffs", F.count_if(F.col("previous_place").isNull()).over(in_slice))
         .withColumn("step_km", F.coalesce(_chord_km(F.col("previous_place"), F.col("place")), F.lit(0.0)))
-        .withColumn("flown_km", F.sum("step_km").over(Window.partitionBy("icao24", *_PIECE).orderBy("report")))
-        .withColumns({"takeoff_seen": before.isNotNull(), "landing_seen": after.isNotNull()})
+        .withColumn("flown_km", F.sum("step_km").over(in_piece))
+        .withColumn("piece_km", F.max("flown_km").over(whole_piece))
+        .withColumn("piece", F.xxhash64(*_TRACK, F.min("ingestion_time").over(whole_piece)))
         .drop("report", "on_ground", "flying", "_own", *offsets)
     )
 
@@ -127,6 +144,7 @@ def _pieces(steps: DataFrame) -> DataFrame:
             "takeoffs",
             F.xxhash64(*FLIGHT).alias("flight"),
             (F.row_number().over(so_far) == 1).alias("is_first"),
+            ((F.count("*").over(whole) == 1) & (F.col("takeoffs") > 0)).alias("is_whole"),
             (F.sum(own_km).over(so_far) - own_km).alias("earlier_km"),
             F.sum(own_km).over(whole).alias("length_km"),
             last["ingestion_time"].alias("arrived"),
