@@ -26,6 +26,9 @@ WAYPOINTS = STAGES + 2
 _ENDS = {"start_cell": 0, "end_cell": WAYPOINTS - 1}
 _MARKS = {**_ENDS, "middle_cell": WAYPOINTS // 2}
 
+# Bundles meet in cells of so many corridor widths. A path is then copied to about three pairs of cells.
+_WIDTHS_PER_CELL = 6
+
 
 class Corridors(NamedTuple):
     """`flights` names each flight's corridor, null if it has none; `lines` draws each corridor."""
@@ -49,7 +52,8 @@ def find_corridors(profiles: Profiles, width_km: float = 30.0, min_flights: int
 
     trees = _mean_paths(paths, "corridor_id").toDF("corridor_id", "corridor_flights", "line")
     corridors = Lookup(trees.where(F.col("corridor_flights") >= min_flights), ["corridor_id"])
-    members = corridors.join(paths.select("flight", "corridor_id").join(profiles.reports, "flight"), "inner")
+    # Lines are joined to flights, not to reports, so that the reports are shuffled only once.
+    members = corridors.join(paths.select("flight", "corridor_id"), "inner").join(profiles.reports, "flight")
     deviations = members.groupBy("flight", "corridor_id").agg(F.max(_off_the_line_km()).alias("deviation_km"))
     flights = profiles.flights.join(deviations, "flight", "left")
     places = F.transform("line", lambda point: as_struct(_place_of(point)))
@@ -63,31 +67,27 @@ def _stage_means(reports: DataFrame) -> DataFrame:
     low, high = F.greatest(begin, number / STAGES), F.least(end, (number + 1) / STAGES)
     along = ((low + high) / 2 - begin) / (end - begin)
     middle = {axis: F.col("previous_place")[axis] * (1 - along) + F.col("place")[axis] * along for axis in AXES}
-    mean = as_struct({axis: F.sum(part * (high - low)) * STAGES for axis, part in middle.items()})
+    shares = {axis: part * (high - low) for axis, part in middle.items()}
+
+    def mean(of_stage: int) -> Column:
+        return as_struct({axis: F.sum(F.when(number == of_stage, F.col(axis))) * STAGES for axis in AXES})
+
     return (
         reports.where(end > begin)
         .withColumn("stage", F.explode(F.sequence(stage("previous_progress", STAGES), stage("progress", STAGES))))
-        .groupBy("flight", "stage")
-        .agg(mean.alias("point"))
+        .withColumns(shares)
         .groupBy("flight")
-        .agg(_in_order("stage").alias("means"))
+        .agg(F.array(*map(mean, range(STAGES))).alias("means"))
     )
 
 
 def _mean_paths(paths: DataFrame, key: str) -> DataFrame:
     """Per key, the number of `flights` and their mean `path`."""
-    mean = as_struct({axis: F.avg(F.col("point")[axis]) for axis in AXES})
-    return (
-        paths.select(key, F.posexplode("path").alias("waypoint", "point"))
-        .groupBy(key, "waypoint")
-        .agg(F.count("*").alias("flights"), mean.alias("point"))
-        .groupBy(key, "flights")
-        .agg(_in_order("waypoint").alias("path"))
-    )
 
+    def mean(waypoint: int) -> Column:
+        return as_struct({axis: F.sum(F.col("path")[waypoint][axis]) / F.count("*") for axis in AXES})
 
-def _in_order(number: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(number, "point")))["point"]
+    return paths.groupBy(key).agg(F.count("*").alias("flights"), F.array(*map(mean, range(WAYPOINTS))).alias("path"))
 
 
 def _off_the_line_km() -> Column:
@@ -106,14 +106,17 @@ def _off_the_line_km() -> Column:
 
 def _leanings(bundles: DataFrame, width_km: float) -> DataFrame:
     """Each bundle with the busiest bundle near it, which may be itself."""
-    around, cell_km = bundles, 2 * width_km
+    around, cell_km = bundles, _WIDTHS_PER_CELL * width_km
     for name, waypoint in _ENDS.items():
         around = with_cells_in_reach(_at_waypoint(around, waypoint), width_km, cell_km).withColumnRenamed("cell", name)
+    # The two ends alone rule out most pairs of a cell, before whole paths are compared.
+    ends = (squared_distance(F.col("own.path")[waypoint], F.col("other.path")[waypoint]) for waypoint in _ENDS.values())
+    has_near_ends = EARTH_RADIUS_KM * F.sqrt(F.greatest(*ends)) <= width_km
     return (
         _with_cells(bundles, _ENDS, cell_km)
         .alias("own")
         .join(around.alias("other"), list(_ENDS))
-        .where(_path_distance_km("own.path", "other.path") <= width_km)
+        .where(has_near_ends & (_path_distance_km("own.path", "other.path") <= width_km))
         .groupBy("own.node")
         .agg(F.max(F.struct("other.flights", "other.node"))["node"].alias("leans_on"))
     )
