Shuffle reports once when looking for circles

Symptom: circling_episodes shuffled more than four times the bytes of its input.
Evidence: On 2 million positions it wrote 240 MB of shuffle and read 308 MB. Five shuffles of 49 to 68 MB each carried most of the reports, because every step partitioned them anew.
Fix: One shuffle by aircraft and hour now removes repeats and rules out the runs that cannot reach a circle. Only the remaining quarter of the reports is followed across hours. A shared address is still reduced before the shuffle.
Effect: at 1 GB of input CPU 456 -> 397 s, shuffle 2.54 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1668 -> 1207 s, shuffle 15.68 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 496 -> 419 s, shuffle 2.56 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import period_number, plus_seconds
@@ -42,21 +42,77 @@ def circles(positions: DataFrame, max_gap: int = 120) -> DataFrame:
 
 
 def _turns(positions: DataFrame, max_gap: int) -> DataFrame:
-    """Each change of heading the short way round, with the report at its `start` and its `end_time`."""
+    """Each change of heading that may be part of a circle, with the report at its `start` and its `end_time`."""
+    reports = _possibly_circling(_reports(positions), max_gap)
+    changes = with_previous(reports, _AIRCRAFT, "ingestion_time").where("resumes OR NOT heading <=> previous.heading")
+    turn = _turn_from(F.col("previous.heading")).alias("turn")
+    return (
+        steps(changes.drop("previous"), _AIRCRAFT, "ingestion_time", max_gap)
+        .where("NOT resumes")
+        .select(*_AIRCRAFT, F.col("previous").alias("start"), F.col("ingestion_time").alias("end_time"), turn)
+    )
+
+
+def _reports(positions: DataFrame) -> DataFrame:
+    """One place and `heading` per aircraft and time, partitioned by aircraft and `slice` and ordered by `instant`."""
     usable = addressed(positions.where(is_airborne() & is_located() & F.col("true_track").between(0, 360)))
+    # Grouped by a session, rows are reduced before the shuffle as usual, but dealt out by the other keys alone, so
+    # windows over a slice need no second shuffle. Doubling the clock keeps neighbouring microseconds apart.
+    doubled = F.timestamp_micros(2 * F.coalesce(F.unix_micros("ingestion_time"), F.lit(0)))
+    time = F.when(F.col("slice").isNotNull(), F.timestamp_micros(F.expr("unix_micros(instant.start) div 2")))
     heading = (F.round("report.true_track", 2) * _PER_DEGREE + 0.5).cast("bigint") % _CIRCLE
-    reports = (
-        usable.groupBy(*_AIRCRAFT, "ingestion_time")
+    return (
+        usable.withColumn("slice", period_number("ingestion_time", SLICE_SECONDS))
+        .groupBy(*_AIRCRAFT, "slice", F.session_window(doubled, "1 microsecond").alias("instant"))
         .agg(F.min(F.struct("latitude", "longitude", "true_track")).alias("report"))
-        .select(*_AIRCRAFT, "ingestion_time", "report.latitude", "report.longitude", heading.alias("heading"))
+        .withColumns({"ingestion_time": time, "heading": heading})
+        .select(*_AIRCRAFT, "slice", "instant", "ingestion_time", "report.latitude", "report.longitude", "heading")
+    )
+
+
+def _possibly_circling(reports: DataFrame, max_gap: int) -> DataFrame:
+    """Leave out the reports whose own slice shows that they are part of no circle, which is most of them.
+
+    A slice's last change of heading always stays, since the next slice may repeat it. A report that `resumes` is
+    known to be a change of heading, but the turn that led to it is ruled out.
+    """
+    in_order = Window.partitionBy(*_AIRCRAFT, "slice").orderBy("instant")
+    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    # A slice's first and last run may go on beyond a border that is near, and are then credited with a whole circle.
+    turned = F.sum(F.coalesce(F.abs("turn"), _credit_for_border(-max_gap))).over(so_far)
+    closes, reverses = F.isnull("next_turn"), F.sign("turn") != F.sign("next_turn")
+    at_run_end = F.when(closes, F.col("turned") + _credit_for_border(max_gap)).when(reverses, F.col("turned"))
+    changes = (
+        reports.withColumn("turn", _turn_from(F.lag("heading").over(in_order)))
+        .where("NOT turn <=> 0")
+        .withColumns({"next_turn": F.lead("turn").over(in_order), "turned": turned})
+        .withColumn("at_end", at_run_end)
+        .select(
+            "*",
+            F.coalesce(F.max("at_end").over(earlier), F.lit(0)).alias("at_last_end"),
+            F.expr("lead(at_end) IGNORE NULLS").over(in_order).alias("at_next_end"),
+        )
     )
-    changes = with_previous(reports, _AIRCRAFT, "ingestion_time").where("NOT heading <=> previous.heading")
-    turn = _CIRCLE // 2 - F.pmod(_CIRCLE // 2 - F.col("heading") + F.col("previous.heading"), _CIRCLE)
-    return steps(changes.drop("previous"), _AIRCRAFT, "ingestion_time", max_gap).select(
-        *_AIRCRAFT, F.col("previous").alias("start"), F.col("ingestion_time").alias("end_time"), turn.alias("turn")
+    # Gaps are ignored here, which can only make a run seem longer.
+    may_circle = F.coalesce("at_end", "at_next_end") - F.col("at_last_end") >= _CIRCLE
+    may_start_circle = F.col("at_next_end") - F.col("at_end") >= _CIRCLE
+    resumes = F.isnotnull("turn") & ~may_circle
+    return changes.where(may_circle | may_start_circle | closes).select(
+        *_AIRCRAFT, "ingestion_time", "latitude", "longitude", "heading", resumes.alias("resumes")
     )
 
 
+def _credit_for_border(seconds: int) -> Column:
+    """A circle if so many seconds lead from a report out of its slice, otherwise nothing."""
+    reached = period_number(plus_seconds("ingestion_time", seconds), SLICE_SECONDS)
+    return F.when(reached != F.col("slice"), _CIRCLE).otherwise(0)
+
+
+def _turn_from(heading: Column) -> Column:
+    """The change from an earlier heading to a row's own, the short way round."""
+    return _CIRCLE // 2 - F.pmod(_CIRCLE // 2 - F.col("heading") + heading, _CIRCLE)
+
+
 def _joined(turns: DataFrame, keys: list[str]) -> DataFrame:
     """Add up the turns of a key that follow on from each other to the same side. A run is again a turn."""
     in_order = Window.partitionBy(*keys).orderBy("end_time")

@@ -94,6 +94,19 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in _fetched(rows).columns)))
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many records each shuffle wrote for `rows`, which must have been collected and must not be empty."""
+
+    def written(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [count for index in range(children.size()) for count in written(children.apply(index))]
+
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows."""
     table = _fetched(actual)
