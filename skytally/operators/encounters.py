@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import distance_km, is_located
 from skytally.functions.values import is_airborne, is_finite
 from skytally.operators.fleet import addressed
+from skytally.operators.lookup import Lookup
 from skytally.operators.spatial import with_cells_in_reach
 from skytally.operators.tiles import TILE, in_tiles
+from skytally.workspace import materialize
 
 # The usual separation minima: five nautical miles and about a thousand feet.
 SEPARATION_KM = 9.26
@@ -32,15 +34,15 @@ def close_pairs(
     Each report is entered in the boxes of airspace within half the limits of it, so two close reports both
     reach the box that holds the point between them. Reports meet only within a snapshot and a box, which
     spreads a crowded snapshot or a shared address over as many join keys as it has occupied boxes. Both
-    sides of the join are the same rows and share one shuffle. A pair found in two boxes still counts once.
-    In a crowded box, the reports of the commonest address are not paired with each other.
+    sides of the join are the same rows and share one shuffle. A pair found in two boxes, or through a repeated
+    report, still counts once. In a crowded box, the reports of the commonest address are not paired with each other.
     """
-    noise = F.xxhash64("icao24", "latitude", "longitude", "baro_altitude")
-    boxed = in_tiles(_in_boxes(positions, within_km, within_m), _BOX, "icao24", noise, block_rows)
+    # One short key keeps the rows narrow. Boxes that share it only add candidates, which the limits then judge.
+    boxed = _tiled(_in_boxes(positions, within_km, within_m), block_rows).withColumn("box", F.hash("cell", "layer"))
     addresses = F.col("a.icao24"), F.col("b.icao24")
     return (
         boxed.alias("a")
-        .join(boxed.alias("b").hint("merge"), [*_BOX, *TILE])
+        .join(boxed.alias("b").hint("merge"), ["ingestion_time", "box", *TILE])
         .where("if(low = high, a.icao24 < b.icao24, a.block < b.block AND a.icao24 != b.icao24)")
         .where(F.abs(F.col("a.baro_altitude") - F.col("b.baro_altitude")) < within_m)
         .withColumn("distance_km", distance_km("a", "b"))
@@ -55,12 +57,25 @@ def close_pairs(
     )
 
 
+def _tiled(reports: DataFrame, block_rows: int) -> DataFrame:
+    """Cut the crowded boxes into tiles. Any other box is one tile.
+
+    Copies of a report would all fall into one block, so crowds are made distinct. Elsewhere copies are too few to be
+    worth that shuffle.
+    """
+    sizes = reports.groupBy(*_BOX).count()
+    crowded = Lookup(sizes.where(F.col("count") > block_rows), _BOX, boxes=F.count("*"))
+    one_tile = {name: F.lit(0).cast("bigint") for name in ("block", *TILE)}
+    if not crowded.measured["boxes"]:
+        return reports.withColumns(one_tile)
+    crowds, others = materialize(crowded.join(reports, "semi").distinct()), crowded.join(reports, "anti")
+    noise = F.xxhash64("icao24", "latitude", "longitude", "baro_altitude")
+    return others.withColumns(one_tile).unionByName(in_tiles(crowds, _BOX, "icao24", noise, block_rows))
+
+
 def _in_boxes(positions: DataFrame, within_km: float, within_m: float) -> DataFrame:
-    reports = (
-        addressed(positions.where(is_located() & is_airborne() & is_finite("baro_altitude")))
-        .select("ingestion_time", "icao24", "latitude", "longitude", "baro_altitude")
-        .distinct()
-    )
+    usable = addressed(positions.where(is_located() & is_airborne() & is_finite("baro_altitude")))
+    reports = usable.select("ingestion_time", "icao24", "latitude", "longitude", "baro_altitude")
     altitude, layer_m = F.col("baro_altitude"), _BOX_TO_SEPARATION * within_m
     layers = F.sequence(F.floor((altitude - within_m / 2) / layer_m), F.floor((altitude + within_m / 2) / layer_m))
     in_cells = with_cells_in_reach(reports, within_km / 2, cell_km=_BOX_TO_SEPARATION * within_km)
